@@ -1,12 +1,14 @@
 """Small helpers that the other expressions share."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DIGEST = ("digest_high", "digest_low")
+
 
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
@@ -20,6 +22,30 @@ def array_of(values: Iterable) -> Column:
     return F.array(*map(F.lit, values))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a costly value once for an expression that mentions it often.
+
+    Inside a conditional branch Spark would evaluate it again for every mention.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
+def digest(names: Sequence[str], seed: int = 0) -> list[Column]:
+    """Return a 128-bit hash of some columns as two bigints, to shuffle in place of rows that are only compared."""
+    # The hash function passes over nulls, so where they are is hashed as well.
+    values = [*names, *(F.isnull(name) for name in names)]
+    return [F.xxhash64(F.lit(f"{seed}/{half}"), *values).alias(half) for half in DIGEST]
+
+
+def sort_prefix(*names: str) -> Column:
+    """Return a hash of some keys to put in front of them where Spark groups by sorting.
+
+    Spark sorts by the first eight bytes of the first key and compares whole rows only on a tie. Labels and ids
+    each repeat a great deal, so without this nearly every comparison is a tie.
+    """
+    return F.xxhash64(*names)
+
+
 def divide_whole(number: Column, divisor: int) -> Column:
     """Divide in integers, rounding towards zero. Exact for every bigint, which ``/`` is not."""
     return F.call_function("div", number, F.lit(divisor))

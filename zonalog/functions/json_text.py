@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from zonalog.functions.basics import all_of, let
 from zonalog.functions.money import finite
 from zonalog.schema import FIELD, FIELD_NAMES, person_schema
 
@@ -68,23 +69,32 @@ def is_ill_typed(literal: Column, name: str) -> Column:
     return literal.isNotNull() & ~F.is_variant_null(literal) & literal_value(literal, name).isNull()
 
 
-def is_one_json_value(text: Column) -> Column:
-    """Tell whether text is exactly one standard JSON value, white space aside.
+def _whole_value(text: Column, spark_type: str) -> Column:
+    """Parse text that must be exactly one standard JSON value, white space aside, into a one-element array.
 
     The parser stops after the first value, so the text is set between two seals in an array: both are found
-    in their places only if it is one value. The seal is a hash of the text, which the text cannot contain.
+    in their places only if it is one value. The seal holds a hash of the text, which the text cannot contain.
     """
-    seal = F.xxhash64(text).cast("string")
+    stamp = F.xxhash64(text).cast("string")
+    seal = F.concat(F.lit('{"seal":'), stamp, F.lit("}"))
     sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
-    parsed = F.from_json(sealed, f"items array<string>, {_CORRUPT} string", _with_corrupt_field(STANDARD))
+    parsed = F.from_json(sealed, f"items array<{spark_type}>, {_CORRUPT} string", _with_corrupt_field(STANDARD))
 
-    def is_intact(result: Column) -> Column:
+    def content(result: Column) -> Column:
         items = result["items"]
-        in_place = (F.array_size(items) == 3) & (F.get(items, 0) == seal) & (F.get(items, 2) == seal)
-        return F.coalesce(~gave_trouble(result) & in_place, F.lit(False))
+        is_sealed = all_of(F.get(items, place).cast("string").contains(stamp) for place in (0, 2))
+        return F.when(~gave_trouble(result) & (F.array_size(items) == 3) & is_sealed, F.slice(items, 2, 1))
+
+    return let(parsed, content)
+
+
+def is_one_json_value(text: Column) -> Column:
+    return _whole_value(text, "string").isNotNull()
+
 
-    # Going through a one-element array makes Spark parse once instead of once per mention.
-    return F.exists(F.array(parsed), is_intact)
+def object_members(text: Column) -> Column:
+    """Map the top-level keys of one standard JSON object, repeats included, to their text; null for other text."""
+    return F.get(_whole_value(text, "map<string, string>"), 0)
 
 
 def opens_object(text: Column) -> Column:

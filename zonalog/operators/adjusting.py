@@ -7,16 +7,17 @@ with the state counts as preconditioner, keeps the occupation effects averaging
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonalog.functions.money import in_cents
 from zonalog.operators.joining import as_lookup
-from zonalog.workspace import checkpoint
+from zonalog.workspace import checkpoint, stage
 
 # The fit has converged when the states' mean residuals are this small relative to the incomes.
 _TOLERANCE = 1e-13
-_RESULT = "estado string, records bigint, raw_mean double, adjusted_mean double"
+_RESULT = ["estado", "records", "raw_mean", "adjusted_mean"]
 
 
 def _steps_allowed(states: int) -> range:
@@ -43,8 +44,8 @@ def _fit_in_memory(cells: DataFrame) -> DataFrame:
     for _ in _steps_allowed(len(states)):
         error = residual @ (residual / records)
         if error <= good_enough:
-            fitted = zip(states, map(int, records), map(float, raw_mean), map(float, level))
-            return cells.sparkSession.createDataFrame(list(fitted), _RESULT)
+            fitted = pa.table([states, records.astype(np.int64), raw_mean, level], names=_RESULT)
+            return cells.sparkSession.createDataFrame(fitted)
         direction = residual / records + error / previous * direction
         response = unexplained(rows * direction[state])
         step = error / (direction @ response)
@@ -55,13 +56,13 @@ def _fit_in_memory(cells: DataFrame) -> DataFrame:
 def _fit_distributed(cells: DataFrame) -> DataFrame:
     rows, residual = F.col("records"), F.col("residual")
 
-    def with_unexplained(states: DataFrame, per_row: str, cell_total, name: str) -> DataFrame:
+    def with_unexplained(states: DataFrame, per_row: str, cell_total: Column, name: str) -> DataFrame:
         spread = cells.join(as_lookup(states.select("estado", per_row)), "estado").withColumn("amount", cell_total)
         job_means = spread.groupBy("ocupacion").agg((F.sum("amount") / F.sum(rows)).alias("job_mean"))
         left = spread.join(as_lookup(job_means), "ocupacion").groupBy("estado").agg(
             F.sum(F.col("amount") - rows * F.col("job_mean")).alias(name)
         )
-        return checkpoint(states.join(left, "estado"))
+        return stage(states.join(left, "estado"))
 
     states = cells.groupBy("estado").agg(F.sum(rows).alias("records"), (F.sum("total") / F.sum(rows)).alias("raw_mean"))
     states = states.withColumns({"level": F.col("raw_mean"), "direction": F.lit(0.0)})
@@ -71,7 +72,7 @@ def _fit_distributed(cells: DataFrame) -> DataFrame:
     for _ in _steps_allowed(count):
         error = states.agg(F.sum(residual**2 / rows)).first()[0]
         if error <= _TOLERANCE**2 * scale:
-            return states.select("estado", "records", "raw_mean", F.col("level").alias("adjusted_mean"))
+            return states.select("estado", "records", "raw_mean", "level").toDF(*_RESULT)
         states = states.withColumn("direction", residual / rows + error / previous * F.col("direction"))
         states = with_unexplained(states, "direction", rows * F.col("direction"), "response")
         step = error / states.agg(F.sum(F.col("direction") * F.col("response"))).first()[0]
@@ -95,5 +96,5 @@ def adjusted_state_income(people: DataFrame, cells_in_memory: int = 100_000) ->
     ))
     count = cells.count()
     if count == 0:
-        return people.sparkSession.createDataFrame([], _RESULT)
+        return cells.select("estado", "records", "total", "total").toDF(*_RESULT)
     return _fit_in_memory(cells) if count <= cells_in_memory else _fit_distributed(cells)

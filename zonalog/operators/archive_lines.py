@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonalog.functions import literals
-from zonalog.functions.basics import all_of
-from zonalog.functions.json_text import record_json
+from zonalog.functions.basics import DIGEST, all_of, digest
 from zonalog.functions.sql_text import INSERT_CLOSING, INSERT_OPENING
 from zonalog.operators.decoding import add_parsed, validate
 from zonalog.schema import FIELD, FIELD_NAMES, PERSON, TYPED_FIELDS, Field
@@ -116,10 +115,9 @@ def reconcile_formats(lines: DataFrame) -> DataFrame:
 
 def compare_subscribers(lines: DataFrame) -> DataFrame:
     """Tell for each subscriber's JSON archive how many records it replays, lacks, or alone has under its label."""
-    # Records are only compared, never returned, so a 32-byte digest is shuffled in their place.
-    record = F.unhex(F.sha2(record_json(), 256)).alias("record")
-    held = load(lines, "json").where("is_valid").groupBy(*ARCHIVE, record).agg(F.count("*").alias("lines"))
-    holders = Window.partitionBy("archive_label", "record")
+    records = load(lines, "json").where("is_valid")
+    held = records.groupBy(*digest(FIELD_NAMES), *ARCHIVE).agg(F.count("*").alias("lines"))
+    holders = Window.partitionBy(*DIGEST, "archive_label")
     shared = held.withColumns({
         "is_alone": F.count("*").over(holders) == 1,
         "is_first_holder": F.min("subscriber").over(holders) == F.col("subscriber"),

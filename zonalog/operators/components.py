@@ -1,9 +1,9 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonalog.workspace import checkpoint
+from zonalog.workspace import stage
 
 
 def _representatives(links: DataFrame, step: int) -> DataFrame:
@@ -13,7 +13,7 @@ def _representatives(links: DataFrame, step: int) -> DataFrame:
         F.struct(F.col("other").alias("node"), F.col("one").alias("neighbour")),
     )
 
-    def ranked(name: str):
+    def ranked(name: str) -> Column:
         # The first step uses the nodes' own order, which collapses a star around its least node at once.
         # Later steps shuffle the order, so that a long chain shrinks by a constant share each time.
         rank = F.xxhash64(F.lit(step), name) if step else F.lit(0)
@@ -33,17 +33,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Given links (one, other), return (node, component), naming each component by one of its nodes.
 
     Every step merges nodes into a neighbour and drops the links that became loops, so the work shrinks
-    geometrically and the number of steps grows with the logarithm of the largest component.
+    geometrically and the number of steps grows with the logarithm of the largest component. Each step is
+    stored as a table, because a checkpoint would hand its ever larger size estimates on to the next.
     """
 
     def proper(pairs: DataFrame) -> DataFrame:
         ordered = pairs.select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
-        return checkpoint(ordered.where(F.col("one") != F.col("other")).distinct())
+        return stage(ordered.where(F.col("one") != F.col("other")).distinct())
 
     links = proper(links)
     steps = []
     while not links.isEmpty():
-        representatives = checkpoint(_representatives(links, len(steps)))
+        representatives = stage(_representatives(links, len(steps)))
         steps.append(representatives)
         links = proper(_renamed(_renamed(links, "one", representatives), "other", representatives))
 

@@ -5,16 +5,24 @@ from pyspark.sql import functions as F
 
 from zonalog.functions.times import microsecond, period_number, seconds
 from zonalog.operators.decoding import WRONG_TYPE, in_topics, validate
-from zonalog.operators.ordered import least_of, neighbours, number_chunk, sum_of, with_count_between, with_totals_from
+from zonalog.operators.ordered import (
+    Total,
+    least_of,
+    neighbours,
+    offset_axis,
+    sum_of,
+    time_axis,
+    with_count_between,
+    with_totals_from,
+)
 from zonalog.operators.subscriptions import GROUP_PARTITION, current_positions, from_positions, in_every_partition
 from zonalog.schema import PARTITION
 from zonalog.workspace import checkpoint
 
 
-def _with_totals_from_offset(marks: DataFrame, offset: str, messages: DataFrame, **totals) -> DataFrame:
+def _with_totals_from_offset(marks: DataFrame, offset: str, messages: DataFrame, **totals: Total) -> DataFrame:
     marks = marks.withColumn("msg_offset", F.col(offset))
-    chunk = number_chunk(F.col("msg_offset"))
-    return with_totals_from(marks, messages, PARTITION, "msg_offset", chunk, totals).drop("msg_offset")
+    return with_totals_from(marks, messages, PARTITION, offset_axis(), totals).drop("msg_offset")
 
 
 def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
@@ -74,8 +82,7 @@ def subscriber_outages(commits: DataFrame, messages: DataFrame, silence_seconds:
         F.col("silent_to") - F.col("silent_from") > seconds(silence_seconds)
     )
     bounds = (F.col("silent_from") + microsecond(), F.col("silent_to") + microsecond())
-    minute = period_number(F.col("msg_time"), 60)
-    return with_count_between(outages, in_topics(messages), (), "msg_time", minute, bounds, "backlog")
+    return with_count_between(outages, in_topics(messages), (), time_axis(), bounds, "backlog")
 
 
 def commit_rewinds(commits: DataFrame, messages: DataFrame) -> DataFrame:
@@ -90,5 +97,4 @@ def commit_rewinds(commits: DataFrame, messages: DataFrame) -> DataFrame:
         F.col("previous_highest").alias("from_offset"), F.col("lowest").alias("to_offset"),
     )
     bounds = (F.col("to_offset"), F.col("from_offset"))
-    chunk = number_chunk(F.col("msg_offset"))
-    return with_count_between(rewinds, messages, PARTITION, "msg_offset", chunk, bounds, "replayed")
+    return with_count_between(rewinds, messages, PARTITION, offset_axis(), bounds, "replayed")

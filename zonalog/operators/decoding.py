@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonalog.functions import json_text
-from zonalog.functions.basics import any_of
+from zonalog.functions.basics import any_of, let
 from zonalog.schema import FIELD, FIELD_NAMES, TYPED_FIELDS
 from zonalog.vocabulary import DEFAULT_LABEL, ZONE_TOPICS
 
@@ -41,8 +41,8 @@ def add_parsed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     Spark moves a filter below a projection by copying the projected expressions into it, which would parse
     each text again for every mention. It cannot move one below a generator.
     """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    computed = rows.withColumn("_values", F.struct(*(value.alias(name) for name, value in columns.items())))
+    return computed.select(*rows.columns, F.inline(F.array("_values")))
 
 
 def _parse(rows: DataFrame, text: Column, names: Sequence[str], dialect: Mapping[str, str]) -> DataFrame:
@@ -55,33 +55,26 @@ def _parse(rows: DataFrame, text: Column, names: Sequence[str], dialect: Mapping
     return parsed.withColumn("_literals", F.when(doubtful, json_text.parse_literals(text, typed, dialect)))
 
 
-def _field(name: str) -> Column:
-    first_reading = F.col(f"_parsed.{name}")
-    if FIELD[name].is_text:
-        return first_reading
-    second_reading = json_text.literal_value(F.col(f"_literals.{name}"), name)
-    return F.when(F.col("_literals").isNull(), first_reading).otherwise(second_reading)
-
-
 def decode(messages: DataFrame, fields: Sequence[str] = FIELD_NAMES) -> DataFrame:
     """Add the named fields to every message, reading its value leniently.
 
     Single quotes, bare NaN and text after the object are tolerated. A field that is absent or ill-typed is
     null, and all are null if the value holds no complete object. Of a repeated key the last counts.
     """
-    parsed = _parse(messages, payload_text(), fields, json_text.LENIENT)
-    return add_parsed(parsed, {name: _field(name) for name in fields}).drop("_parsed", "_literals")
 
+    def reading(name: str) -> Column:
+        first = F.col(f"_parsed.{name}")
+        if FIELD[name].is_text:
+            return first
+        return F.when(F.isnull("_literals"), first).otherwise(json_text.literal_value(F.col(f"_literals.{name}"), name))
 
-def validate(messages: DataFrame, fields: Sequence[str] = FIELD_NAMES, text: Column | None = None) -> DataFrame:
-    """Add ``reason`` and the named fields to every message, reading its value (or ``text``) strictly.
+    parsed = _parse(messages, payload_text(), fields, json_text.LENIENT)
+    return add_parsed(parsed, {name: reading(name) for name in fields}).drop("_parsed", "_literals")
 
-    ``reason`` is null if the value is exactly one standard UTF-8 JSON object whose numbers and flag are well
-    typed, and names the first fault otherwise. The fields of a refused message are null.
-    """
-    text = payload_text() if text is None else text
+
+def _strictly(rows: DataFrame, text: Column, fields: Sequence[str], record: Column) -> DataFrame:
+    """Add ``reason`` and, where that is null, the fields of ``record``, a struct built from ``_parsed``."""
     names = [name for name in FIELD_NAMES if name in fields or name in TYPED_FIELDS]
-    parsed = _parse(messages, text, names, json_text.STANDARD)
     doubtful = json_text.needs_second_look(F.col("_parsed"), names) | json_text.may_have_trailing_text(text)
     ill_typed = any_of(json_text.is_ill_typed(F.col(f"_literals.{name}"), name) for name in TYPED_FIELDS)
     reason = (
@@ -92,9 +85,20 @@ def validate(messages: DataFrame, fields: Sequence[str] = FIELD_NAMES, text: Col
         .when(~json_text.opens_object(text), NOT_OBJECT)
         .when(ill_typed | json_text.gave_trouble(F.col("_literals")), WRONG_TYPE)
     )
-    accepted = F.col("_reason").isNull()
-    columns = {"reason": F.col("_reason"), **{name: F.when(accepted, _field(name)) for name in fields}}
-    return add_parsed(parsed.withColumn("_reason", reason), columns).drop("_parsed", "_literals", "_reason")
+    judged = _parse(rows, text, names, json_text.STANDARD).withColumn("_reason", reason)
+    columns = {"reason": F.col("_reason")}
+    if fields:
+        columns["_record"] = F.when(F.isnull("_reason"), record)
+    return add_parsed(judged, columns).select(*rows.columns, "reason", *(f"_record.{name}" for name in fields))
+
+
+def validate(messages: DataFrame, fields: Sequence[str] = FIELD_NAMES, text: Column | None = None) -> DataFrame:
+    """Add ``reason`` and the named fields to every message, reading its value (or ``text``) strictly.
+
+    ``reason`` is null if the value is exactly one standard UTF-8 JSON object whose numbers and flag are well
+    typed, and names the first fault otherwise. The fields of a refused message are null.
+    """
+    return _strictly(messages, payload_text() if text is None else text, fields, F.col("_parsed"))
 
 
 def _default(name: str, label: str) -> Column:
@@ -105,21 +109,30 @@ def _default(name: str, label: str) -> Column:
     return F.lit("") if FIELD[name].is_text else F.lit(0).cast(FIELD[name].type)
 
 
-def lacks_key(name: str) -> Column:
-    """Tell whether a validated message was accepted without that key. An explicit null is not a lack."""
-    absent = ~F.array_contains(F.json_object_keys(payload_text()), name)
-    # The keys are listed only for the rare message in which the field came out null.
-    return F.when(F.col(name).isNotNull() | F.col("reason").isNotNull(), False).otherwise(absent)
-
-
 def normalize(messages: DataFrame, fields: Sequence[str] = FIELD_NAMES, label: str = DEFAULT_LABEL) -> DataFrame:
     """Validate messages and give the accepted ones a default for each key that they lack.
 
     The defaults are ``label`` for demo_id, the message's topic for topic_destino and zona, and otherwise 0,
     false or empty text. An explicit null stays null.
     """
-    filled = {name: F.when(lacks_key(name), _default(name, label)).otherwise(F.col(name)) for name in fields}
-    return validate(messages, fields).withColumns(filled)
+    sent = {name: F.col(f"_parsed.{name}") for name in fields}
+
+    def filled(keys: Column) -> Column:
+        return F.struct(*(
+            F.when(F.array_contains(keys, name), value).otherwise(_default(name, label)).alias(name)
+            for name, value in sent.items()
+        ))
+
+    # Listing the keys is a second parse, which only a message with a null field needs.
+    has_null = any_of(value.isNull() for value in sent.values())
+    record = F.when(has_null, let(F.json_object_keys(payload_text()), filled)).otherwise(F.struct(*sent.values()))
+    return _strictly(messages, payload_text(), fields, record)
+
+
+def lacks_key(name: str) -> Column:
+    """Tell whether a validated message was accepted without that key. An explicit null is not a lack."""
+    absent = ~F.array_contains(F.json_object_keys(payload_text()), name)
+    return F.when(F.col(name).isNotNull() | F.col("reason").isNotNull(), False).otherwise(absent)
 
 
 def accepted(checked: DataFrame) -> DataFrame:

@@ -5,8 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonalog.functions.basics import all_of
-from zonalog.functions.json_text import record_json
+from zonalog.functions.basics import DIGEST, all_of, digest
 from zonalog.functions.money import in_cents, income_bucket, mean_amount
 from zonalog.functions.times import parse_clock_text
 from zonalog.operators.joining import as_lookup, join_null_safe
@@ -129,8 +128,9 @@ def income_correlations(people: DataFrame) -> DataFrame:
 
 def daily_registrations(people: DataFrame) -> DataFrame:
     """Count the distinct rows with a real registration time per zone and day, with 7-day and running totals."""
-    dated = people.distinct().select("zona", parse_clock_text(F.col("fecha_registro")).cast("date").alias("reg_date"))
-    days = dated.groupBy("zona", "reg_date").agg(F.count("reg_date").alias("registrations"))
+    day = parse_clock_text(F.col("fecha_registro")).cast("date").alias("reg_date")
+    rows = people.select("zona", day, *digest(FIELD_NAMES)).distinct()
+    days = rows.groupBy("zona", "reg_date").agg(F.count("reg_date").alias("registrations"))
     by_day = Window.partitionBy("zona").orderBy(F.unix_date("reg_date"))
     return days.where(F.col("registrations") > 0).withColumns({
         "last_7_days": F.sum("registrations").over(by_day.rangeBetween(-6, Window.currentRow)),
@@ -142,12 +142,14 @@ def stratified_sample(people: DataFrame, per_state: int = 100, seed: int = 0) ->
     """Draw up to ``per_state`` distinct rows of each state, with the weight that each one stands for.
 
     The rows with the lowest seeded hash of their content are drawn, so the sample does not depend on the order
-    or division of the input. Each task passes on only its own lowest, so a large state is never gathered.
+    or division of the input. Only hashes are shuffled to find them, and each task passes on only its own
+    lowest, so a large state is never gathered. A second scan then picks up the rows themselves.
     """
-    rows = people.distinct()
-    ticket = F.xxhash64(F.lit(seed).cast("long"), record_json())
-    draw = F.row_number().over(Window.partitionBy("estado").orderBy("ticket", *FIELD_NAMES))
-    drawn = rows.withColumn("ticket", ticket).withColumn("draw", draw).where(F.col("draw") <= per_state)
-    strata = rows.groupBy("estado").agg(F.count("*").alias("stratum_rows"))
+    ticketed = people.select(*FIELD_NAMES, *digest(FIELD_NAMES, seed))
+    tickets = ticketed.select("estado", *DIGEST).distinct()
+    draw = F.row_number().over(Window.partitionBy("estado").orderBy(*DIGEST))
+    drawn = tickets.withColumn("draw", draw).where(F.col("draw") <= per_state)
+    strata = tickets.groupBy("estado").agg(F.count("*").alias("stratum_rows"))
+    winners = as_lookup(join_null_safe(drawn, strata, ["estado"]).select(*DIGEST, "stratum_rows"))
     weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(per_state))
-    return join_null_safe(drawn, strata, ["estado"]).select(*FIELD_NAMES, "stratum_rows", weight.alias("weight"))
+    return ticketed.join(winners, list(DIGEST)).select(*FIELD_NAMES, "stratum_rows", weight.alias("weight")).distinct()

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from zonalog.functions.basics import sort_prefix
 from zonalog.operators.decoding import accepted, normalize
 from zonalog.operators.joining import as_lookup
 from zonalog.operators.merging import names_a_person
@@ -28,10 +29,9 @@ def _busy_buckets(changes: DataFrame, busy_rows: int) -> list[int]:
 
 def _versions(changes: DataFrame, *within: str) -> DataFrame:
     """Collapse each person's runs of equal values into numbered versions, separately ``within`` some columns."""
-    scope = Window.partitionBy(*PERSON_KEY, *within)
-    in_order = scope.orderBy(*CHRONOLOGY)
+    in_order = Window.partitionBy("prefix", *PERSON_KEY, *within).orderBy(*CHRONOLOGY)
     values = F.struct(*TRACKED)
-    openers = changes.withColumns({
+    openers = changes.withColumn("prefix", sort_prefix(*PERSON_KEY, *within)).withColumns({
         "opens": ~values.eqNullSafe(F.lag(values).over(in_order)),
         "place": F.row_number().over(in_order).cast("long"),
         "end": F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) + 1,

@@ -1,20 +1,20 @@
 """Recognising one person behind the ids of different runs.
 
 Neither method compares all records that look alike with each other. Records are reduced to match keys whose
-equality is itself the matching rule, and each is linked only to the first record with the same key. That
+equality is itself the matching rule, and each is linked only to one record with the same key. That
 connects exactly the same records as all pairs would, with one link per record and key.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonalog.functions.basics import all_of
-from zonalog.functions.text import fold
+from zonalog.functions.basics import all_of, digest, sort_prefix
+from zonalog.functions.text import fold, standard_spelling
 from zonalog.operators.components import connected_components
 from zonalog.operators.joining import as_lookup
 from zonalog.operators.merging import names_a_person
-from zonalog.operators.ordered import in_slices
 from zonalog.schema import PERSON_KEY
+from zonalog.vocabulary import CATEGORIES
 from zonalog.workspace import checkpoint, stage
 
 _NAMES = ("nombre", "apellido")
@@ -32,8 +32,8 @@ def _positive(name: str) -> Column:
 
 def _links_to_first(members: DataFrame, member: str) -> DataFrame:
     """Given rows of a match ``key`` and a member, link each member (one) to the least with that key (other)."""
-    groups = members.groupBy("key").agg(F.min(member).alias("other"), F.max(member).alias("last"))
-    firsts = as_lookup(groups.where(F.col("other") != F.col("last")).drop("last"))
+    groups = members.groupBy(sort_prefix("key"), "key").agg(F.min(member).alias("other"), F.count("*").alias("size"))
+    firsts = as_lookup(groups.where(F.col("size") > 1).select("key", "other"))
     links = members.join(firsts, "key").select(F.col(member).alias("one"), "other")
     return links.where(F.col("one") != F.col("other"))
 
@@ -76,22 +76,20 @@ def identity_clusters(people: DataFrame) -> DataFrame:
 
 
 def _profiles(people: DataFrame) -> DataFrame:
-    """Return the distinct comparable forms of named people, numbered in order of label and id."""
+    """Return the distinct comparable forms of the rows that name a person, each with a hash as its ``number``."""
 
     def comparable(name: str) -> Column:
         return F.when(~F.col(name).isin("", "none"), F.col(name))
 
-    texts = (*_NAMES, "ciudad", "estado", "ocupacion", "nivel_estudios")
-    numbers = ("edad", "antiguedad_anos", "ingreso_mensual")
-    distinct = people.where(names_a_person()).select(*PERSON_KEY, *texts, *numbers).distinct()
-    ordered = in_slices(distinct, *distinct.columns)
-    folded = ordered.withColumns({name: fold(F.col(name)) for name in texts})
-    return stage(folded.select(
-        (F.shiftleft(F.col("slice").cast("long"), 33) + F.col("row_in_slice")).alias("number"),
+    texts, categories = (*_NAMES, "ciudad"), ("estado", "ocupacion", "nivel_estudios")
+    folded = people.where(names_a_person()).withColumns({name: fold(F.col(name)) for name in texts})
+    profiles = folded.select(
         *PERSON_KEY,
         *(comparable(name).alias(name) for name in texts),
-        *(_positive(name).alias(name) for name in numbers),
-    ))
+        *(standard_spelling(F.col(name), {value: value for value in CATEGORIES[name]}).alias(name) for name in categories),
+        *(_positive(name).alias(name) for name in ("edad", "antiguedad_anos", "ingreso_mensual")),
+    ).distinct()
+    return stage(profiles.withColumn("number", digest(profiles.columns)[0]))
 
 
 def _evidence() -> list[Column]:
@@ -135,31 +133,43 @@ def _score() -> Column:
     return earned / possible
 
 
-def probable_matches(people: DataFrame) -> DataFrame:
-    """Link ids to the earliest ids that probably belong to the same person, with a score from 0 to 1.
-
-    Two records match if one of their names is equal, the other is at most one slip apart (a letter added,
-    dropped, changed or swapped), and they share an income, a home and an age, a home and a career, or a
-    career and an age within a year. Case, accents and white space are ignored.
-    """
-    profiles = _profiles(people)
+def _candidate_links(profiles: DataFrame) -> DataFrame:
+    """Link profile numbers (one, other) that share a fact and one name, and whose other name is within a slip."""
     blocks = [
         F.struct(F.when(fact.isNotNull(), F.xxhash64(F.lit(sound), sound, fact)).alias("block"), F.col(loose).alias("loose"))
         for sound, loose in (_NAMES, _NAMES[::-1])
         for fact in _evidence()
     ]
     blocked = profiles.dropna(subset=list(_NAMES)).select("number", F.inline(F.array(*blocks))).dropna(subset=["block"])
-    # Most blocks hold a single profile; misspellings are only generated for the others.
-    shared = as_lookup(blocked.groupBy("block").count().where(F.col("count") > 1).select("block"))
-    forms = blocked.join(shared, "block").withColumn("form", F.explode(_with_one_letter_dropped(F.col("loose"))))
-    members = stage(forms.select("number", F.xxhash64("block", "form").alias("key")))
+    spelling = F.xxhash64("loose")
+    sizes = blocked.groupBy("block").agg(
+        F.count("*").alias("size"), F.min("number").alias("other"), (F.min(spelling) < F.max(spelling)).alias("is_mixed")
+    )
+    shared = stage(blocked.join(as_lookup(sizes.where(F.col("size") > 1).drop("size")), "block"))
+
+    # Nearly all blocks hold one spelling. Dropped-letter forms are only generated for the others.
+    alike = shared.where(~F.col("is_mixed")).select(F.col("number").alias("one"), "other")
+    forms = shared.where("is_mixed").withColumn("form", F.explode(_with_one_letter_dropped(F.col("loose"))))
+    similar = _links_to_first(forms.select("number", F.xxhash64("block", "form").alias("key")), "number")
+    return alike.where(F.col("one") != F.col("other")).union(similar).distinct()
 
-    pairs = checkpoint(_links_to_first(members, "number").distinct())
+
+def probable_matches(people: DataFrame) -> DataFrame:
+    """Link ids to lower ones that probably belong to the same person, with a score from 0 to 1.
+
+    Two records match if one of their names is equal, the other is at most one slip apart (a letter added,
+    dropped, changed or moved), and they share an income, a home and an age, a home and a career, or a
+    career and an age within a year. Case, accents and white space are ignored. Matching ids are always
+    connected by links, but not always directly.
+    """
+    profiles = _profiles(people)
+    pairs = _candidate_links(profiles).toDF("_one", "_other")
     for side in ("one", "other"):
-        described = profiles.select(F.col("number").alias(f"_{side}"), F.struct("*").alias(side))
-        pairs = pairs.withColumnRenamed(side, f"_{side}").join(described, f"_{side}")
-    keys = {name: F.col(f"one.{name}") for name in PERSON_KEY}
-    keys |= {f"match_{name}": F.col(f"other.{name}") for name in PERSON_KEY}
-    scored = pairs.select(*(key.alias(name) for name, key in keys.items()), _score().alias("score"))
-    is_other_id = (F.col("demo_id") != F.col("match_demo_id")) | (F.col("id_persona") != F.col("match_id_persona"))
-    return scored.where(is_other_id).groupBy(*keys).agg(F.max("score").alias("score"))
+        pairs = pairs.join(profiles.select(F.col("number").alias(f"_{side}"), F.struct("*").alias(side)), f"_{side}")
+    one, other = (F.struct(*(f"{side}.{name}" for name in PERSON_KEY)) for side in ("one", "other"))
+    # Links were found through hashes. Checking the names again removes any that a collision has made.
+    is_real = sum(F.levenshtein(f"one.{name}", f"other.{name}") for name in _NAMES) <= 2
+    scored = pairs.where((one != other) & is_real).groupBy(
+        F.greatest(one, other).alias("person"), F.least(one, other).alias("match")
+    ).agg(F.max(_score()).alias("score"))
+    return scored.select("person.*", *(F.col(f"match.{name}").alias(f"match_{name}") for name in PERSON_KEY), "score")

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from zonalog.functions.basics import all_of
+from zonalog.functions.basics import all_of, or_zero
 from zonalog.workspace import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.zonalog.broadcastBytes"
@@ -19,9 +19,10 @@ def as_lookup(table: DataFrame) -> DataFrame:
     A larger one is joined by shuffling. Because it is read from a checkpoint, both sides then start from a
     plain exchange, which is the shape in which adaptive execution can split a hot key's partition.
     """
-    stored = checkpoint(table)
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
+    row_bytes = sum((or_zero(F.octet_length(F.col(name).cast("string"))) for name in table.columns), _ROW_OVERHEAD_BYTES)
+    measured = Observation()
+    stored = checkpoint(table.observe(measured, or_zero(F.sum(row_bytes)).alias("bytes")))
+    size = measured.get["bytes"]
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
     return F.broadcast(stored) if size <= limit else stored.hint("merge")
 

@@ -7,7 +7,7 @@ from zonalog.functions import json_text
 from zonalog.functions.basics import any_of, array_of, or_zero
 from zonalog.functions.routing import key_for_id, topic_for_id, zone_for_topic
 from zonalog.functions.times import seconds
-from zonalog.operators.decoding import WRONG_TYPE, decode, payload_text, validate, value_bytes
+from zonalog.operators.decoding import add_parsed, decode, payload_text, value_bytes
 from zonalog.operators.ordered import greatest_of, neighbours, number_chunk, with_running_totals
 from zonalog.schema import FIELD_NAMES, PARTITION, POSITION
 from zonalog.workspace import checkpoint
@@ -36,7 +36,7 @@ def late_messages(messages: DataFrame, tolerance_seconds: int = 600) -> DataFram
     # The running maximum includes the message itself, which only matters if it is the newest and so not late.
     newest = {"newest_before": greatest_of(F.col("msg_time"))}
     timed = with_running_totals(
-        messages.select(*POSITION, "msg_time"), PARTITION, "msg_offset", number_chunk(F.col("msg_offset")), newest
+        messages.select(*POSITION, "msg_time"), PARTITION, ["msg_offset"], number_chunk(F.col("msg_offset")), newest
     )
     lateness = F.col("newest_before") - F.col("msg_time")
     return timed.where(lateness > seconds(tolerance_seconds)).select(
@@ -108,10 +108,10 @@ def payload_key_profile(messages: DataFrame) -> DataFrame:
 
     Messages are first grouped by their shape, of which there are few, and only the shapes are taken apart.
     """
-    objects = validate(messages, ()).where(F.col("reason").isNull() | (F.col("reason") == WRONG_TYPE))
-    members = F.from_json(payload_text(), "map<string, string>", json_text.STANDARD)
+    members = F.when(F.is_valid_utf8(payload_text()), json_text.object_members(payload_text()))
     shapes = checkpoint(
-        objects.select("msg_time", members.alias("members"))
+        add_parsed(messages, {"members": members})
+        .where(F.col("members").isNotNull())
         .groupBy(
             F.map_keys("members").alias("keys"),
             F.transform(F.map_values("members"), lambda value: value.isNull()).alias("nulls"),

@@ -7,10 +7,10 @@ from zonalog.functions import json_text
 from zonalog.functions.basics import any_of
 from zonalog.operators.decoding import accepted, normalize, payload_text
 from zonalog.operators.joining import as_lookup
+from zonalog.operators.ordered import newest_per_key
 from zonalog.schema import CHRONOLOGY, FIELD, FIELD_NAMES, MONEY, PERSON_KEY, POSITION, TEXT_FIELDS
 
 _INCOME = "ingreso_mensual"
-_ATTRIBUTES = [name for name in FIELD_NAMES if name not in PERSON_KEY]
 
 
 def names_a_person() -> Column:
@@ -57,21 +57,24 @@ def table_fit(messages: DataFrame) -> DataFrame:
 
 
 def screen_changes(messages: DataFrame) -> DataFrame:
-    """Turn messages into changes typed like the table.
+    """Reduce messages to each person's newest usable change, typed like the table, and the unusable ones.
 
-    ``set_aside`` is null for a usable change. Otherwise it holds the reason for refusing the message, or
+    ``set_aside`` is null for the former. For the latter it holds the reason for refusing the message, or
     'no_key' or 'does_not_fit', and the raw key and value are kept.
     """
-    set_aside = F.coalesce("reason", F.when(~names_a_person(), "no_key").when(any_of(_misfits().values()), "does_not_fit"))
+    does_not_fit = any_of(_misfits().values())
+    set_aside = F.coalesce("reason", F.when(~names_a_person(), "no_key").when(does_not_fit, "does_not_fit"))
     screened = _with_stored_income(normalize(messages)).withColumn("set_aside", set_aside)
-    as_stored = {"id_persona": F.col("id_persona").cast("long"), _INCOME: F.col("stored_income")}
-    raw = [F.when(F.col("set_aside").isNotNull(), F.col(name)).alias(name) for name in ("msg_key", "msg_value")]
-    return screened.withColumns(as_stored).select(*CHRONOLOGY, "set_aside", *raw, *FIELD_NAMES)
-
-
-def newest_per_person(changes: DataFrame) -> DataFrame:
-    newest = F.max_by(F.struct(*_ATTRIBUTES), F.struct(*CHRONOLOGY))
-    return changes.groupBy(*PERSON_KEY).agg(newest.alias("newest")).select(*PERSON_KEY, "newest.*")
+    is_unusable = F.col("set_aside").isNotNull()
+    changes = screened.withColumns({
+        "id_persona": F.col("id_persona").cast("long"),
+        _INCOME: F.col("stored_income"),
+        **{name: F.when(is_unusable, F.col(name)) for name in ("msg_key", "msg_value")},
+    })
+    # An unusable change is a group of its own, so one pass over the log yields both kinds.
+    alone = F.when(is_unusable, F.struct(*POSITION)).alias("alone")
+    columns = (*CHRONOLOGY, "set_aside", "msg_key", "msg_value", *FIELD_NAMES)
+    return newest_per_key(changes.select(*columns, alone), (*PERSON_KEY, "alone"), CHRONOLOGY).drop("alone")
 
 
 def merge(table: DataFrame, winners: DataFrame) -> DataFrame:

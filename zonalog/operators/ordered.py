@@ -13,12 +13,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonalog.functions.basics import array_of, or_zero
+from zonalog.functions.basics import array_of, divide_whole, or_zero, sort_prefix
+from zonalog.functions.times import period_number
 from zonalog.operators.joining import as_lookup
 from zonalog.workspace import checkpoint
 
 # Offsets and ids are unique within their group, so a chunk of this many holds at most this many rows.
 _CHUNK_BITS = 16
+_CELL_BITS = 8
 # ``monotonically_increasing_id`` counts the rows of a task in its lower 33 bits.
 _ROW_IN_TASK_MASK = 2**33 - 1
 
@@ -43,11 +45,34 @@ def greatest_of(value: Column) -> Total:
     return Total(value, F.max, F.greatest)
 
 
+class Axis(NamedTuple):
+    """A column that orders rows, divided into short cells, which in turn make up chunks."""
+
+    column: str
+    cell: Column
+    cells_per_chunk: int
+
+
+def offset_axis() -> Axis:
+    return Axis("msg_offset", F.shiftright("msg_offset", _CELL_BITS), 2 ** (_CHUNK_BITS - _CELL_BITS))
+
+
+def time_axis() -> Axis:
+    return Axis("msg_time", period_number(F.col("msg_time"), 60), 1)
+
+
 def number_chunk(number: Column) -> Column:
     """Return the chunk for an offset, an id or another whole number that is unique within its group."""
     return F.shiftright(number, _CHUNK_BITS)
 
 
+def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep for each key the row that is last in ``order``. Every task reduces its own rows before the shuffle."""
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    newest = F.max(F.struct(*order, *others)).alias("_newest")
+    return rows.groupBy(sort_prefix(*keys), *keys).agg(newest).select(*keys, "_newest.*").select(*rows.columns)
+
+
 def neighbours(rows: DataFrame, keys: Sequence[str], order: str, chunk: Column) -> DataFrame:
     """Give every row but a group's first the values of the row before it, as ``previous_<column>``.
 
@@ -75,7 +100,7 @@ def neighbours(rows: DataFrame, keys: Sequence[str], order: str, chunk: Column)
 def with_running_totals(
     rows: DataFrame,
     keys: Sequence[str],
-    order: str,
+    order: Sequence[str],
     chunk: Column,
     totals: Mapping[str, Total],
     *,
@@ -95,7 +120,7 @@ def with_running_totals(
         *(total.aggregate(F.col(name)).over(earlier).alias(f"_carried_{name}") for name, total in totals.items()),
     )
 
-    so_far = Window.partitionBy(*keys, "_chunk").orderBy(direction(order))
+    so_far = Window.partitionBy(*keys, "_chunk").orderBy(*map(direction, order))
     local = chunked.withColumns({name: total.aggregate(total.value).over(so_far) for name, total in totals.items()})
     return (
         local.join(carried, [*keys, "_chunk"])
@@ -105,50 +130,39 @@ def with_running_totals(
 
 
 def with_totals_from(
-    marks: DataFrame,
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: str,
-    chunk: Column,
-    totals: Mapping[str, Total],
+    marks: DataFrame, rows: DataFrame, keys: Sequence[str], axis: Axis, totals: Mapping[str, Total]
 ) -> DataFrame:
-    """Give each mark the totals over the rows of its group whose ``position`` is at or above its own.
+    """Give each mark the totals over the rows of its group that lie at or above it on an axis.
 
     This is a range join and aggregate that never pairs marks with rows. Rows are scanned once and summed per
-    chunk before the shuffle; only in chunks that hold a mark are their positions kept apart.
+    cell before the shuffle; only in cells that hold a mark are their positions kept apart.
     """
     marks = checkpoint(marks)
-    marked = as_lookup(marks.select(*keys, chunk.alias("_part"), F.lit(True).alias("_marked")).distinct())
+    marked = as_lookup(marks.select(*keys, axis.cell.alias("_cell"), F.lit(True).alias("_marked")).distinct())
     cells = (
-        rows.withColumn("_part", chunk)
-        .join(marked, [*keys, "_part"], "left")
-        .groupBy(*keys, "_part", F.when(F.col("_marked"), F.col(position)).alias(position))
+        rows.withColumn("_cell", axis.cell)
+        .join(marked, [*keys, "_cell"], "left")
+        .groupBy(*keys, "_cell", F.when(F.col("_marked"), F.col(axis.column)).alias(axis.column))
         .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
     )
-    flagged = marks.withColumns({"_part": chunk, "_is_mark": F.lit(True)})
+    flagged = marks.withColumns({"_cell": axis.cell, "_is_mark": F.lit(True)})
     line = checkpoint(cells.unionByName(flagged, allowMissingColumns=True))
     of_cells = {name: total._replace(value=F.col(name)) for name, total in totals.items()}
-    summed = with_running_totals(line, keys, position, F.col("_part"), of_cells, descending=True)
+    chunk = divide_whole(F.col("_cell"), axis.cells_per_chunk)
+    summed = with_running_totals(line, keys, ["_cell", axis.column], chunk, of_cells, descending=True)
     return summed.where("_is_mark").select(*marks.columns, *totals)
 
 
 def with_count_between(
-    spans: DataFrame,
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: str,
-    chunk: Column,
-    bounds: tuple[Column, Column],
-    name: str,
+    spans: DataFrame, rows: DataFrame, keys: Sequence[str], axis: Axis, bounds: tuple[Column, Column], name: str
 ) -> DataFrame:
     """Count for each distinct span the rows of its group from its lower bound up to, but without, its upper."""
     low, high = bounds
     ends = F.array(
-        F.struct(low.alias(position), F.lit(1).alias("_sign")),
-        F.struct(high.alias(position), F.lit(-1).alias("_sign")),
+        F.struct(low.alias(axis.column), F.lit(1).alias("_sign")),
+        F.struct(high.alias(axis.column), F.lit(-1).alias("_sign")),
     )
-    marks = spans.select("*", F.inline(ends))
-    counted = with_totals_from(marks, rows, keys, position, chunk, {name: sum_of(F.lit(1))})
+    counted = with_totals_from(spans.select("*", F.inline(ends)), rows, keys, axis, {name: sum_of(F.lit(1))})
     return counted.groupBy(*spans.columns).agg(F.sum(F.col("_sign") * F.col(name)).alias(name))
 
 

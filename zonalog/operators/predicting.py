@@ -1,9 +1,11 @@
 """Models that estimate a missing income or activity flag from the rest of a person's profile.
 
-Both are ordinary MLlib pipelines that take raw records. They are fitted on the distinct profiles, weighted
-by their rows, which gives the same coefficients as the rows themselves from far less data.
+Both are ordinary MLlib pipelines that take raw records. One pass over the table reduces the training rows to
+distinct profiles, weighted by their number, and the solvers only ever see those.
 """
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
@@ -11,7 +13,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonalog.functions.money import mean_amount
+from zonalog.functions.basics import array_of
+from zonalog.functions.money import income_bucket, mean_amount
 from zonalog.operators.quality import in_range
 from zonalog.operators.segmenting import FEATURES, plausible
 from zonalog.vocabulary import CATEGORIES
@@ -33,6 +36,13 @@ def _row_use(needs_filling: Column) -> Column:
     return F.when(needs_filling, FILL).when(F.col("id_persona") % _TEST_EVERY == 0, TEST).otherwise(TRAIN)
 
 
+def _linear_part(model: PipelineModel, numbers: Sequence[str]) -> Column:
+    """Spell a model's intercept and numeric terms as an expression, which scores without building vectors."""
+    fitted = model.stages[-1]
+    terms = (F.col(name).cast("double") * float(weight) for name, weight in zip(numbers, fitted.coefficients.toArray()))
+    return sum(terms, F.lit(fitted.intercept))
+
+
 def income_rows(people: DataFrame) -> DataFrame:
     """Keep the rows with a plausible age and tenure and add ``row_use``; implausible incomes are to be filled."""
     usable = people.where(in_range("edad") & in_range("antiguedad_anos"))
@@ -62,7 +72,13 @@ def predict_income(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     """Add ``predicted_income`` to rows that have an age and a tenure. It is null without a model."""
     if model is None:
         return rows.withColumn("predicted_income", F.lit(None).cast("double"))
-    return model.transform(rows).select(*rows.columns, F.col("prediction").alias("predicted_income"))
+    score = _linear_part(model, _INCOME_NUMBERS)
+    weights = dict(zip(model.stages[1].vocabulary, model.stages[-1].coefficients.toArray()[len(_INCOME_NUMBERS) :]))
+    for name in CATEGORIES:
+        own = {token.partition("=")[2]: float(weight) for token, weight in weights.items() if token.startswith(f"{name}=")}
+        effect = F.try_element_at(F.map_from_arrays(array_of(own), array_of(own.values())), F.col(name)) if own else F.lit(0.0)
+        score += F.when(F.isnull(name), float(weights.get(name, 0.0))).otherwise(F.coalesce(effect, F.lit(0.0)))
+    return rows.withColumn("predicted_income", score)
 
 
 def income_error(predicted: DataFrame) -> DataFrame:
@@ -78,11 +94,16 @@ def activity_rows(people: DataFrame) -> DataFrame:
 
 
 def fit_activity(rows: DataFrame) -> PipelineModel | None:
-    """Fit the flag logistically to age, tenure and income, on the training rows if there are any."""
+    """Fit the flag logistically to age, tenure and income, on the training rows if there are any.
+
+    Incomes in the same band of 100 are pooled at their mean, which bounds the number of profiles.
+    """
+    income = F.col("ingreso_mensual")
     profiles = checkpoint(
         rows.where(F.col("row_use") == TRAIN)
-        .groupBy(*FEATURES, F.col("activo").cast("double").alias("active"))
-        .agg(F.count("*").alias("rows"))
+        .groupBy("edad", "antiguedad_anos", income_bucket(income), F.col("activo").cast("double").alias("active"))
+        .agg(mean_amount(income).alias("ingreso_mensual"), F.count("*").alias("rows"))
+        .select(*FEATURES, "active", "rows")
     )
     if profiles.isEmpty():
         return None
@@ -96,10 +117,7 @@ def predict_activity(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     """Add ``active_probability`` to rows that have all three numbers. It is null without a model."""
     if model is None:
         return rows.withColumn("active_probability", F.lit(None).cast("double"))
-    fitted = model.stages[-1]
-    terms = (F.col(name).cast("double") * float(weight) for name, weight in zip(FEATURES, fitted.coefficients.toArray()))
-    # Spelt as an expression, scoring stays in generated code and no vectors are built.
-    return rows.withColumn("active_probability", 1 / (1 + F.exp(-sum(terms, F.lit(fitted.intercept)))))
+    return rows.withColumn("active_probability", 1 / (1 + F.exp(-_linear_part(model, FEATURES))))
 
 
 def activity_loss(predicted: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonalog.functions.basics import array_of, or_zero
+from zonalog.functions.basics import array_of, digest, or_zero
 from zonalog.functions.money import income_bucket
 from zonalog.functions.text import standard_spelling
 from zonalog.functions.times import parse_clock_text
@@ -64,7 +64,8 @@ def domain_report(offenders: DataFrame, all_rows: int) -> DataFrame:
 
 def id_reuse(people: DataFrame) -> DataFrame:
     """Classify each key that occurs more than once: a replay of one row, a revision, or different people."""
-    variants = people.dropna(subset=list(PERSON_KEY)).groupBy(*FIELD_NAMES).agg(F.count("*").alias("copies"))
+    keyed = people.dropna(subset=list(PERSON_KEY))
+    variants = keyed.groupBy(*PERSON_KEY, "nombre", "apellido", *digest(FIELD_NAMES)).agg(F.count("*").alias("copies"))
     keys = variants.groupBy(*PERSON_KEY).agg(
         F.sum("copies").alias("row_count"),
         F.count("*").alias("variants"),

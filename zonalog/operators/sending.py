@@ -58,7 +58,8 @@ def running_totals(sends: DataFrame) -> DataFrame:
         F.max(person).alias("id_persona"), *(count_ids(zone).alias(zone) for zone in ZONES)
     )
     totals = {zone: sum_of(F.col(zone)) for zone in ZONES}
-    running = with_running_totals(checkpoint(thousands), ["run_id"], "thousand", number_chunk(F.col("thousand")), totals)
+    chunk = number_chunk(F.col("thousand"))
+    running = with_running_totals(checkpoint(thousands), ["run_id"], ["thousand"], chunk, totals)
     return running.where((person > 0) & (person % _REPORT_EVERY == 0)).select("run_id", "id_persona", *ZONES)
 
 

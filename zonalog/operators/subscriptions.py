@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from zonalog.functions.basics import array_of, or_zero
 from zonalog.functions.text import strip_space
-from zonalog.functions.times import period_number
 from zonalog.operators.decoding import in_topics
 from zonalog.operators.joining import as_lookup
-from zonalog.operators.ordered import least_of, with_totals_from
+from zonalog.operators.ordered import least_of, time_axis, with_totals_from
 from zonalog.schema import PARTITION
 from zonalog.vocabulary import ZONE_TOPICS
 
@@ -51,9 +50,8 @@ def positions_on_joining(subscribers: DataFrame, messages: DataFrame) -> DataFra
     nothing has been sent since.
     """
     marks = in_every_partition(subscribers, messages).withColumnRenamed("joined_at", "msg_time")
-    hour = period_number(F.col("msg_time"), 3600)
     totals = {"first_offset": least_of(F.col("msg_offset"))}
-    found = with_totals_from(marks, in_topics(messages), PARTITION, "msg_time", hour, totals)
+    found = with_totals_from(marks, in_topics(messages), PARTITION, time_axis(), totals)
     next_offset = F.coalesce("first_offset", "end_offset").alias("next_offset")
     return found.select(*SUBSCRIBER, *PARTITION, "first_offset", next_offset)
 

@@ -78,9 +78,9 @@ def upsert_personas(spark: SparkSession, data_dir: str, output: str | None = Non
     """Merge each person's newest record into a new copy of the person table, and set unusable changes aside."""
     output = output or new_folder(spark, "upsert")
     changes = stage(merging.screen_changes(_zone_messages(spark, data_dir)))
-    changes.where(F.col("set_aside").isNotNull()).drop(*FIELD_NAMES).write.parquet(f"{output}/set_aside")
-    winners = stage(merging.newest_per_person(changes.where(F.col("set_aside").isNull())))
-    merged = merging.merge(read_table(spark, data_dir, "personas_demo"), winners)
+    is_usable = F.col("set_aside").isNull()
+    changes.where(~is_usable).drop(*FIELD_NAMES).write.parquet(f"{output}/set_aside")
+    merged = merging.merge(read_table(spark, data_dir, "personas_demo"), changes.where(is_usable))
     return save_table(merged, f"{output}/personas_demo.parquet")
 
 

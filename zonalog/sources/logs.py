@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from zonalog.functions.times import utc_clock
 from zonalog.operators.decoding import in_topics
 from zonalog.operators.subscriptions import end_positions, from_positions
-from zonalog.schema import HEADERS_SCHEMA, MESSAGE_SCHEMA, PARTITION
+from zonalog.schema import HEADERS_SCHEMA, MESSAGE_SCHEMA
 from zonalog.sources.folders import Folder
 from zonalog.sources.tables import ANY_LAYOUT
 from zonalog.vocabulary import PARTITIONS_PER_TOPIC, ZONE_TOPICS
@@ -41,19 +41,20 @@ class FolderLog:
 
     Each append is one folder that appears atomically; there must be one publisher at a time. Offsets are
     unique and rise from append to append, but are not dense, as that would take a shuffle of all payloads.
+    ``options`` go to Spark's file stream source: ``maxBytesPerTrigger``, say.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
+        options: Mapping[str, str] | None = None,
         partitions: int = PARTITIONS_PER_TOPIC,
-        max_bytes_per_batch: int | None = None,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._partitions = partitions
-        self._limits = {} if max_bytes_per_batch is None else {"maxBytesPerTrigger": str(max_bytes_per_batch)}
+        self._options = dict(options or {})
 
     def _read(self, folder: Folder) -> DataFrame:
         reader = self._spark.read.schema(f"{MESSAGE_SCHEMA}, {HEADERS_SCHEMA}").options(**ANY_LAYOUT)
@@ -67,7 +68,10 @@ class FolderLog:
     ) -> DataFrame:
         if start not in (EARLIEST, LATEST):
             raise ValueError(f"start must be {EARLIEST!r} or {LATEST!r}, not {start!r}")
-        reader = self._spark.readStream.schema(MESSAGE_SCHEMA).options(**ANY_LAYOUT, **self._limits)
+        if not self._folder.exists():
+            # Subscribers may come up before the first producer does.
+            self._folder.create()
+        reader = self._spark.readStream.schema(MESSAGE_SCHEMA).options(**ANY_LAYOUT, **self._options)
         messages = in_topics(reader.parquet(self._folder.path), topics)
         if start == EARLIEST:
             return messages
@@ -131,7 +135,7 @@ def from_kafka_columns(rows: DataFrame, *extra: str) -> DataFrame:
 
 def to_kafka_columns(messages: DataFrame) -> DataFrame:
     """Name the columns as the connector wants them. Without a partition column, it partitions by key."""
-    return messages.drop(*PARTITION[1:]).withColumnsRenamed({"msg_key": "key", "msg_value": "value"})
+    return messages.withColumnsRenamed({"msg_key": "key", "msg_value": "value"})
 
 
 class KafkaLog:
@@ -172,8 +176,8 @@ class KafkaLog:
         to_kafka_columns(messages).write.format("kafka").options(**self.writer_options()).save()
 
 
-def open_log(spark: SparkSession, address: str, kafka_options: Mapping[str, str] | None = None) -> MessageLog:
+def open_log(spark: SparkSession, address: str, options: Mapping[str, str] | None = None) -> MessageLog:
     """Open ``kafka://host:port[,host:port...]`` as a Kafka cluster and any other address as a folder."""
     if address.startswith(_KAFKA_PREFIX):
-        return KafkaLog(spark, address.removeprefix(_KAFKA_PREFIX), kafka_options)
-    return FolderLog(spark, address)
+        return KafkaLog(spark, address.removeprefix(_KAFKA_PREFIX), options)
+    return FolderLog(spark, address, options)

@@ -1,12 +1,18 @@
-"""Streaming aggregates kept as tables that survive restarts and can be read at any time."""
+"""Results of streaming queries, kept as tables that survive restarts and can be read at any time.
+
+None of them has a watermark, so a message counts however late it comes. They differ in how large the result
+may grow: ``LiveTable`` stores it whole after every batch, ``UpdatedTable`` stores the rows that changed, and
+``NewestTable`` needs no streaming state at all.
+"""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from zonalog.operators.ordered import newest_per_key
 from zonalog.sources.folders import Folder, batch_ids, batch_name, batch_paths, read_parquet
 from zonalog.streaming.running import start_query, wait_for
 
@@ -30,50 +36,42 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 
 class LiveTable:
-    """One streaming aggregate, its checkpoint and its stored result.
-
-    Without ``keys`` the aggregate is small and is stored whole after every batch. With ``keys`` it may be
-    large: each batch stores only the rows that it changed, a reader takes the newest row per key, and every
-    ``snapshot_every`` batches that merge is stored so that reading does not slow down over time.
+    """A small streaming aggregate with its checkpoint, stored whole after every batch.
 
-    There is no watermark, so a message counts however late it comes and state is never dropped.
-    ``large_state`` keeps it on disk instead of the heap. ``view`` turns stored rows into the result that
-    readers see, and ``after_batch`` is called with this table and the batch id once a batch is stored.
+    ``view`` turns the stored rows into the result that readers see. ``after_batch`` is called with this table
+    and the batch id once a batch is stored.
     """
 
+    _mode = "complete"
+    _output = _SNAPSHOTS
+
     def __init__(
         self,
         name: str,
-        aggregate: DataFrame,
+        stream: DataFrame,
         folder: str,
         *,
-        keys: Sequence[str] = (),
-        large_state: bool = False,
         view: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         after_batch: Callable[["LiveTable", int], None] | None = None,
-        snapshot_every: int = 50,
     ):
         self.name = name
-        self._spark = aggregate.sparkSession
-        self._aggregate = aggregate
+        self._spark = stream.sparkSession
+        self._stream = stream
         self._folder = Folder(self._spark, folder)
-        self._keys = list(keys)
-        self._large_state = large_state
         self._view = view
         self._after_batch = after_batch
-        self._snapshot_every = snapshot_every
-        self._stored_schema = aggregate.withColumn("batch_id", F.lit(0).cast("long")).schema
+        self._stored_schema = stream.withColumn("batch_id", F.lit(0).cast("long")).schema
 
     def start(self, follow: bool = False) -> StreamingQuery:
-        def start_now() -> StreamingQuery:
-            mode = "update" if self._keys else "complete"
-            outputs = (_SNAPSHOTS, _CHANGES)
-            return start_query(self._aggregate, self.name, self._folder, outputs, self._store, mode=mode, follow=follow)
+        """Start or resume the query. Without ``follow`` it ends once it has caught up with its source."""
+
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            self._store(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+            if self._after_batch is not None:
+                self._after_batch(self, batch_id)
 
-        if not self._large_state:
-            return start_now()
-        with _state_on_disk(self._spark):
-            return start_now()
+        outputs = (_SNAPSHOTS, _CHANGES)
+        return start_query(self._stream, self.name, self._folder, outputs, on_batch, mode=self._mode, follow=follow)
 
     def catch_up(self) -> DataFrame:
         """Process all that the source holds now, stop, and return the result."""
@@ -84,10 +82,6 @@ class LiveTable:
         """Return the result as of the last stored batch."""
         return self._view(self._current_rows().drop("batch_id"))
 
-    def changes(self, batch_id: int) -> DataFrame:
-        """Return the rows that one batch changed, for a table with keys."""
-        return self._stored(batch_paths(self._folder / _CHANGES, [batch_id])).drop("batch_id")
-
     def history(self) -> DataFrame:
         """Return every whole version that was stored, told apart by ``batch_id``."""
         return self._stored(batch_paths(self._folder / _SNAPSHOTS))
@@ -95,25 +89,75 @@ class LiveTable:
     def _stored(self, paths: list[str]) -> DataFrame:
         return read_parquet(self._spark, paths, self._stored_schema)
 
+    def _current_rows(self) -> DataFrame:
+        return self._stored(batch_paths(self._folder / _SNAPSHOTS)[-1:])
+
+    def _store(self, rows: DataFrame, batch_id: int) -> None:
+        if not self._folder.add_once(f"{self._output}/{batch_name(batch_id)}", rows.write.parquet):
+            # A replayed batch is stored already, but must still run for Spark to commit its state.
+            rows.write.format("noop").mode("append").save()
+
+
+class UpdatedTable(LiveTable):
+    """A streaming aggregate that may be large. Each batch stores only the rows that it changed.
+
+    A reader takes the last stored row for each of the ``keys``. Every ``snapshot_every`` batches that merge
+    is stored too, so reading does not slow down over time. ``large_state`` keeps the state off the heap.
+    """
+
+    _mode = "update"
+    _output = _CHANGES
+    _order: Sequence[str] = ("batch_id",)
+
+    def __init__(
+        self,
+        name: str,
+        stream: DataFrame,
+        folder: str,
+        keys: Sequence[str],
+        *,
+        large_state: bool = False,
+        snapshot_every: int = 50,
+        **options,
+    ):
+        super().__init__(name, stream, folder, **options)
+        self._keys = keys
+        self._large_state = large_state
+        self._snapshot_every = snapshot_every
+
+    def start(self, follow: bool = False) -> StreamingQuery:
+        with _state_on_disk(self._spark) if self._large_state else nullcontext():
+            return super().start(follow)
+
+    def changes(self, batch_id: int) -> DataFrame:
+        """Return the rows that one batch stored."""
+        return self._stored(batch_paths(self._folder / _CHANGES, [batch_id])).drop("batch_id")
+
     def _current_rows(self) -> DataFrame:
         snapshots, changes = self._folder / _SNAPSHOTS, self._folder / _CHANGES
         newest = batch_ids(snapshots)[-1:]
         later = [number for number in batch_ids(changes) if not newest or number > newest[0]]
         paths = batch_paths(snapshots, newest) + batch_paths(changes, later)
         rows = self._stored(paths)
-        if len(paths) <= 1:
-            return rows
-        values = [name for name in rows.columns if name not in self._keys]
-        merged = rows.groupBy(*self._keys).agg(*(F.max_by(name, "batch_id").alias(name) for name in values))
-        return merged.select(*rows.columns)
-
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        output = _CHANGES if self._keys else _SNAPSHOTS
-        if not self._folder.add_once(f"{output}/{batch_name(batch_id)}", rows.write.parquet):
-            # A replayed batch is stored already, but must still run for Spark to commit its state.
-            rows.write.format("noop").mode("append").save()
-        if self._keys and (batch_id + 1) % self._snapshot_every == 0:
+        return rows if len(paths) <= 1 else newest_per_key(rows, self._keys, self._order)
+
+    def _store(self, rows: DataFrame, batch_id: int) -> None:
+        super()._store(rows, batch_id)
+        if (batch_id + 1) % self._snapshot_every == 0:
             self._folder.add_once(f"{_SNAPSHOTS}/{batch_name(batch_id)}", self._current_rows().write.parquet)
-        if self._after_batch is not None:
-            self._after_batch(self, batch_id)
+
+
+class NewestTable(UpdatedTable):
+    """The newest row per key of a stream, by the columns of ``order``, for keys too many to hold in state.
+
+    Each batch stores its own newest rows and readers merge them, so the table is the only copy of the data.
+    """
+
+    _mode = "append"
+
+    def __init__(self, name: str, stream: DataFrame, folder: str, keys: Sequence[str], order: Sequence[str], **options):
+        super().__init__(name, stream, folder, keys, **options)
+        self._order = order
+
+    def _store(self, rows: DataFrame, batch_id: int) -> None:
+        super()._store(newest_per_key(rows, self._keys, self._order), batch_id)

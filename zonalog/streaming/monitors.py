@@ -16,7 +16,7 @@ from zonalog.operators import sending
 from zonalog.operators.decoding import WRONG_TYPE, decode, validate, value_bytes
 from zonalog.operators.totals import mean_income
 from zonalog.schema import CHRONOLOGY, FIELD_NAMES, PARTITION, PERSON_KEY
-from zonalog.streaming.live_table import LiveTable
+from zonalog.streaming.live_table import LiveTable, NewestTable, UpdatedTable
 
 logger = logging.getLogger(__name__)
 
@@ -61,7 +61,7 @@ def zone_throughput(messages: DataFrame, folder: str) -> LiveTable:
         F.count("id_persona").alias("with_id"),
         F.sum(F.coalesce(value_bytes(), F.lit(0))).alias("value_bytes"),
     )
-    return LiveTable("zone_throughput", minutes, folder, keys=keys)
+    return UpdatedTable("zone_throughput", minutes, folder, keys)
 
 
 def sliding_income(messages: DataFrame, folder: str) -> LiveTable:
@@ -83,16 +83,13 @@ def sliding_income(messages: DataFrame, folder: str) -> LiveTable:
         )
         return windows.select(F.col("window.start").alias("window_start"), *windows.columns[1:])
 
-    return LiveTable("sliding_income", quarters, folder, keys=keys, view=hours)
+    return UpdatedTable("sliding_income", quarters, folder, keys, view=hours)
 
 
 def current_people(messages: DataFrame, folder: str) -> LiveTable:
     """Per person: the newest record, taken whole. A late, older message changes nothing."""
-    attributes = [name for name in FIELD_NAMES if name not in PERSON_KEY]
-    people = decode(messages).dropna(subset=list(PERSON_KEY))
-    newest = people.groupBy(*PERSON_KEY).agg(F.max(F.struct(*CHRONOLOGY, *attributes)).alias("newest"))
-    records = newest.select(*PERSON_KEY, "newest.*")
-    return LiveTable("current_people", records, folder, keys=PERSON_KEY, large_state=True)
+    people = decode(messages).dropna(subset=list(PERSON_KEY)).select(*FIELD_NAMES, *CHRONOLOGY)
+    return NewestTable("current_people", people, folder, PERSON_KEY, CHRONOLOGY)
 
 
 def income_of_people(current: DataFrame) -> DataFrame:
@@ -126,7 +123,7 @@ def run_sessions(messages: DataFrame, folder: str, gap_seconds: int = 600) -> Li
         merged = summary("first_time", "last_time", F.sum("messages"), "lowest_id", "highest_id")
         return numbered.groupBy("demo_id", "session").agg(*merged).drop("session")
 
-    return LiveTable("run_sessions", windows, folder, keys=keys, view=sessions)
+    return UpdatedTable("run_sessions", windows, folder, keys, large_state=True, view=sessions)
 
 
 def reject_alerts(messages: DataFrame, folder: str, percent: int = 5, least_messages: int = 20) -> LiveTable:
@@ -143,14 +140,14 @@ def reject_alerts(messages: DataFrame, folder: str, percent: int = 5, least_mess
     is_alert = (F.col("messages") >= least_messages) & (F.col("rejected") * 100 > F.col("messages") * percent)
     judged = windows.where(F.col("rejected") > 0).withColumn("is_alert", is_alert)
 
-    def raise_alerts(table: LiveTable, batch_id: int) -> None:
+    def raise_alerts(table: UpdatedTable, batch_id: int) -> None:
         alerts = table.changes(batch_id).where("is_alert").orderBy(F.desc("window_start"), "topic")
         for alert in alerts.take(_ALERTS_LOGGED):
             logger.warning(
                 "%s refused %d of %d messages from %s on", alert.topic, alert.rejected, alert.messages, alert.window_start
             )
 
-    return LiveTable("reject_alerts", judged, folder, keys=keys, after_batch=raise_alerts)
+    return UpdatedTable("reject_alerts", judged, folder, keys, after_batch=raise_alerts)
 
 
 def run_completion(messages: DataFrame, folder: str, runs: DataFrame) -> LiveTable:
@@ -158,9 +155,9 @@ def run_completion(messages: DataFrame, folder: str, runs: DataFrame) -> LiveTab
 
     The state holds ids as bits, fifty to a row, and meets ``runs`` only when it is read.
     """
-    return LiveTable(
-        "run_completion", sending.arrived_ids(messages), folder,
-        keys=("demo_id", "word"), large_state=True, view=lambda arrived: sending.run_completion(arrived, runs),
+    return UpdatedTable(
+        "run_completion", sending.arrived_ids(messages), folder, ("demo_id", "word"),
+        large_state=True, view=lambda arrived: sending.run_completion(arrived, runs),
     )
 
 
@@ -181,7 +178,7 @@ def distinct_people(messages: DataFrame, folder: str) -> LiveTable:
         estimate = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
         return merged.select("is_total", "estado", "messages", estimate.alias("approx_people"))
 
-    return LiveTable("distinct_people", sketches, folder, keys=["estado"], view=estimates)
+    return UpdatedTable("distinct_people", sketches, folder, ["estado"], view=estimates)
 
 
 def income_quantiles(messages: DataFrame, folder: str) -> LiveTable:
@@ -191,4 +188,4 @@ def income_quantiles(messages: DataFrame, folder: str) -> LiveTable:
     estimates = F.percentile_approx("ingreso_mensual", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
     states = earners.groupBy("estado").agg(F.count("*").alias("incomes"), estimates.alias("estimates"))
     named = [F.col("estimates")[place].alias(f"p{percent}") for place, percent in enumerate(percents)]
-    return LiveTable("income_quantiles", states.select("estado", "incomes", *named), folder, keys=["estado"])
+    return UpdatedTable("income_quantiles", states.select("estado", "incomes", *named), folder, ["estado"])

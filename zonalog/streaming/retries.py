@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from zonalog.functions.basics import DIGEST, digest
 from zonalog.schema import MESSAGE_SCHEMA
 from zonalog.sources.folders import Folder, batch_ids, batch_name, batch_paths, read_parquet
 from zonalog.streaming.running import start_query
@@ -30,27 +31,26 @@ class RetryFilter:
 
     def read(self) -> DataFrame:
         """Return the messages that have been passed on, each at the position of one of its copies."""
-        return self._passed(batch_ids(self._folder / _MESSAGES)).drop("digest")
+        return self._passed(batch_ids(self._folder / _MESSAGES)).drop(*DIGEST)
 
     def _passed(self, ids: list[int]) -> DataFrame:
-        return read_parquet(self._spark, batch_paths(self._folder / _MESSAGES, ids), f"{MESSAGE_SCHEMA}, digest binary")
+        schema = ", ".join([MESSAGE_SCHEMA, *(f"{half} bigint" for half in DIGEST)])
+        return read_parquet(self._spark, batch_paths(self._folder / _MESSAGES, ids), schema)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        # Hashing key and value apart, with a mark for null, keeps different pairs from spelling the same text.
-        parts = (F.coalesce(F.sha2(name, 256), F.lit("null")) for name in ("msg_key", "msg_value"))
         fresh = batch.groupBy(*_CONTENT).agg(
             F.min_by("msg_partition", "msg_offset").alias("msg_partition"), F.min("msg_offset").alias("msg_offset")
-        ).withColumn("digest", F.unhex(F.sha2(F.concat_ws(" ", *parts), 256)))
-
+        ).select("*", *digest(_CONTENT))
+        name = f"{_MESSAGES}/{batch_name(batch_id)}"
         earlier = [number for number in batch_ids(self._folder / _MESSAGES) if number < batch_id]
-        if earlier:
-            fresh = fresh.persist()
-            span = fresh.agg(F.min("msg_time").cast("string"), F.max("msg_time").cast("string")).first()
-            seen = self._passed(earlier).where(F.col("msg_time").between(*(F.lit(end).cast("timestamp_ntz") for end in span)))
-            unseen = fresh.join(seen, ["topic", "msg_time", "digest"], "left_anti")
-        else:
-            unseen = fresh
+        if not earlier:
+            self._folder.add_once(name, fresh.write.parquet)
+            return
+        fresh.persist()
         try:
-            self._folder.add_once(f"{_MESSAGES}/{batch_name(batch_id)}", unseen.write.parquet)
+            span = fresh.agg(F.min("msg_time").cast("string"), F.max("msg_time").cast("string")).first()
+            in_span = F.col("msg_time").between(*(F.lit(end).cast("timestamp_ntz") for end in span))
+            unseen = fresh.join(self._passed(earlier).where(in_span), ["msg_time", *DIGEST], "left_anti")
+            self._folder.add_once(name, unseen.write.parquet)
         finally:
             fresh.unpersist()
