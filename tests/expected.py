@@ -24,7 +24,7 @@ def _ids(rows):
     return [row["id_persona"] for row in rows if row["id_persona"] is not None]
 
 
-def _incomes(rows):
+def finite_incomes(rows):
     return [row["ingreso_mensual"] for row in rows if row["ingreso_mensual"] is not None and math.isfinite(row["ingreso_mensual"])]
 
 
@@ -94,7 +94,7 @@ def count_by_zone(tables):
 
 def income_by_state(tables):
     states = [
-        {"estado": state, "promedio_ingreso": mean(_incomes(rows)), "total_personas": len(_ids(rows))}
+        {"estado": state, "promedio_ingreso": mean(finite_incomes(rows)), "total_personas": len(_ids(rows))}
         for (state,), rows in grouped(decoded(_log(tables)), "estado").items()
     ]
     states.sort(key=lambda row: (row["promedio_ingreso"] is None, -(row["promedio_ingreso"] or 0), _nulls_first(row["estado"])))
@@ -116,8 +116,8 @@ def default_bias_by_state(tables):
     return [
         {
             "estado": state[0],
-            "live_incomes": len(_incomes(live[state])), "live_mean": mean(_incomes(live[state])),
-            "archive_incomes": len(_incomes(archive[state])), "archive_mean": mean(_incomes(archive[state])),
+            "live_incomes": len(finite_incomes(live[state])), "live_mean": mean(finite_incomes(live[state])),
+            "archive_incomes": len(finite_incomes(archive[state])), "archive_mean": mean(finite_incomes(archive[state])),
             "defaulted_incomes": sum("ingreso_mensual" not in row["members"] for row in archive[state]),
         }
         for state in {*live, *archive}
@@ -310,7 +310,7 @@ def stream_sliding_income(tables):
         for back in (0, 15, 30, 45)
     )
     return [
-        {"window_start": start, "estado": state, "promedio_ingreso": mean(_incomes(rows)), "total_personas": len(_ids(rows))}
+        {"window_start": start, "estado": state, "promedio_ingreso": mean(finite_incomes(rows)), "total_personas": len(_ids(rows))}
         for (start, state), rows in grouped(members, "start", "estado").items()
     ]
 
@@ -319,7 +319,7 @@ def stream_current_income(tables):
     people = grouped(decoded(_log(tables)), *PERSON_KEY)
     current = [max(rows, key=chronology) for key, rows in people.items() if None not in key]
     return [
-        {"estado": state, "people": len(rows), "active_people": sum(row["activo"] is True for row in rows), "promedio_ingreso": mean(_incomes(rows))}
+        {"estado": state, "people": len(rows), "active_people": sum(row["activo"] is True for row in rows), "promedio_ingreso": mean(finite_incomes(rows))}
         for (state,), rows in grouped(current, "estado").items()
     ]
 

@@ -76,7 +76,8 @@ def hot_keys(messages: DataFrame, share: float = 0.0015) -> DataFrame:
         F.call_function("approx_top_k_accumulate", F.hex("msg_key"), F.lit(_KEYS_TRACKED)).alias("sketch"),
         F.count("*").alias("messages"),
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row for an empty log, where there is no sketch to estimate from.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(_KEYS_TRACKED)).alias("sketch"),
         F.sum("messages").alias("keyed_messages"),
     )
