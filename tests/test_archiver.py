@@ -81,7 +81,8 @@ def test_a_new_subscriber_can_start_at_the_end_of_the_log(odd, deliver, run):
     assert_same_rows(run(start=LATEST).records().select(*POSITION), positions)
 
 
-def test_output_without_its_checkpoint_is_refused(spark, tmp_path, run):
+def test_output_without_its_checkpoint_is_refused(spark, tmp_path, deliver, run):
+    deliver("none", [])
     Path(Archive(spark, tmp_path / "archives", ANA).folder.path, "json", "batch-000000000000").mkdir(parents=True)
     with pytest.raises(FileExistsError):
         run()

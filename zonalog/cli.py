@@ -144,7 +144,7 @@ def _parser() -> argparse.ArgumentParser:
 
     produce = command("produce", _produce, "generate a run of records and publish it", log, label, output)
     produce.add_argument("--count", type=int, default=os.environ.get("TOTAL_REGISTROS", DEFAULT_RECORD_COUNT))
-    produce.add_argument("--seed", type=int, default=0)
+    produce.add_argument("--seed", type=int, help="makes the run repeatable (default: from the clock)")
     command("publish", _publish, "route and publish stored records", records, log, output)
     archive = command("archive", _archive, "archive the log as JSON Lines, CSV and SQL", log, label, subscriber, stream)
     archive.add_argument("--output", required=True, help="folder that holds all subscribers' archives")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from zonalog.functions.basics import all_of, let
 from zonalog.functions.money import finite
+from zonalog.functions.text import without_ends
 from zonalog.schema import FIELD, FIELD_NAMES, person_schema
 
 LENIENT = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "true"}
@@ -48,8 +49,7 @@ def needs_second_look(parsed: Column, names: Sequence[str]) -> Column:
 
 def may_have_trailing_text(text: Column) -> Column:
     """Tell whether a closing brace comes before the last byte. If none does, nothing follows the object."""
-    all_but_last = F.substring(text.cast("binary"), F.lit(1), F.octet_length(text) - 1)
-    return all_but_last.cast("string").contains("}")
+    return without_ends(text, 0, 1).contains("}")
 
 
 def parse_literals(text: Column, names: Sequence[str], dialect: Mapping[str, str]) -> Column:

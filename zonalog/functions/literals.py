@@ -1,43 +1,20 @@
-"""Numbers and flags written as bare text, as in CSV fields and SQL statements.
-
-Spark's casts also take padding, a plus sign, "NaN" or "yes", so each reader checks the form first.
-"""
+"""Values written as plain text, as in CSV fields and SQL statements."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHOLE = r"-?[0-9]+"
-_FRACTION = r"(\.[0-9]+)?"
-_EXPONENT = r"([eE][+-]?[0-9]+)?"
-
-
-def _read(text: Column, form: str, spark_type: str) -> Column:
-    return F.when(text.rlike(rf"\A{form}\z"), text.try_cast(spark_type))
-
-
-def read_int(text: Column) -> Column:
-    """Read digits with an optional minus, within 32 bits; anything else is null."""
-    return _read(text, _WHOLE, "int")
-
-
-def read_plain_amount(text: Column) -> Column:
-    """Read digits with an optional minus and fraction; anything else is null."""
-    return _read(text, _WHOLE + _FRACTION, "double")
-
+from zonalog.functions.text import without_ends
 
-def read_amount(text: Column) -> Column:
-    """Read digits with an optional minus, fraction and exponent; anything else is null."""
-    return _read(text, _WHOLE + _FRACTION + _EXPONENT, "double")
+# Spark's casts also take padding, a plus sign, "NaN" or "yes", so text is checked against a form first.
+WHOLE = r"-?[0-9]++"
+PLAIN_AMOUNT = rf"{WHOLE}(?:\.[0-9]++)?"
+AMOUNT = rf"{PLAIN_AMOUNT}(?:[eE][+-]?[0-9]++)?"
+FLAG = "(?i:true|false)"
 
 
-def read_flag(text: Column) -> Column:
-    """Read true or false in any case; anything else is null."""
-    return _read(text, "(?i:true|false)", "boolean")
-
-
-def read_bit(text: Column) -> Column:
-    """Read 1 or 0 as a flag; anything else is null."""
-    return F.when(text == "1", True).when(text == "0", False)
+def read_form(text: Column, form: str, spark_type: str) -> Column:
+    """Cast text that is wholly of a form. Any other text, and a number out of the type's range, gives null."""
+    return F.when(text.rlike(rf"\A(?:{form})\z"), text.try_cast(spark_type))
 
 
 def amount_text(amount: Column) -> Column:
@@ -47,18 +24,11 @@ def amount_text(amount: Column) -> Column:
     return F.when(cents == amount, cents.cast("string")).otherwise(in_full)
 
 
-def unquote(literal: Column, quote: str) -> Column:
-    """Strip the quotes around a literal and halve those inside."""
-    inside = F.substring(literal.cast("binary"), F.lit(2), F.octet_length(literal) - 2).cast("string")
-    return F.replace(inside, F.lit(quote * 2), F.lit(quote))
-
-
 def quoted_pattern(quote: str) -> str:
     """Return a pattern for one quoted literal. It never backtracks, so the literal may be of any length."""
     return f"{quote}[^{quote}]*+(?:{quote}{quote}[^{quote}]*+)*+{quote}"
 
 
-def split_list(text: Column, item_pattern: str, separator: str) -> Column:
-    """Split a separated list into its items as written, up to the first that does not fit the pattern."""
-    each_item = rf"\G({item_pattern}){separator}"
-    return F.regexp_extract_all(F.concat(text, F.lit(separator)), F.lit(each_item), 1)
+def unquote(literal: Column, quote: str) -> Column:
+    """Strip the quotes around a literal and halve those inside."""
+    return F.replace(without_ends(literal, 1, 1), F.lit(quote * 2), F.lit(quote))

@@ -1,4 +1,4 @@
-"""Ways to compare text that people have typed."""
+"""Cutting text, and comparing text that people have typed."""
 
 import string
 import unicodedata
@@ -15,6 +15,12 @@ _SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 _LAST_COMPOSED_LATIN_LETTER = 0x212B
 
 
+def without_ends(text: Column, leading: int, trailing: int) -> Column:
+    """Cut a number of bytes off each end. Unlike cutting characters, this does not walk through the text."""
+    length = F.octet_length(text) - (leading + trailing)
+    return F.substring(text.cast("binary"), F.lit(leading + 1), length).cast("string")
+
+
 def strip_space(text: Column) -> Column:
     """Remove leading and trailing white space of every kind; ``trim`` only removes blanks."""
     return F.regexp_replace(text, rf"\A{_SPACE}+|{_SPACE}+\z", "")

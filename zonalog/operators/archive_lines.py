@@ -4,26 +4,64 @@ Crashes have torn, glued and replayed lines in these files, so each parser check
 ``is_valid`` and the fields that were asked for, which are null for an invalid line.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonalog.functions import literals
 from zonalog.functions.basics import DIGEST, all_of, digest
+from zonalog.functions.literals import AMOUNT, FLAG, WHOLE, quoted_pattern, unquote
 from zonalog.functions.sql_text import INSERT_CLOSING, INSERT_OPENING
+from zonalog.functions.text import without_ends
 from zonalog.operators.decoding import add_parsed, validate
-from zonalog.schema import FIELD, FIELD_NAMES, PERSON, TYPED_FIELDS, Field
+from zonalog.schema import FIELD, FIELD_NAMES, PERSON
 
 FILE_FORMATS = ("json", "csv", "sql")
 ARCHIVE = ("archive_label", "subscriber")
 CSV_HEADER = ",".join(FIELD_NAMES)
 
-_NUMBER_READERS = {"int": literals.read_int, "double": literals.read_amount}
+_INTEGERS = [field.name for field in PERSON if field.type == "int"]
 
-# Given a field and its item as written: the value, and whether the item is of an allowed form.
-_ItemReader = Callable[[Field, Column], tuple[Column, Column]]
+
+class _ListSyntax(NamedTuple):
+    """How a format writes a record as a list: what separates and quotes items, and what each type may look like."""
+
+    separator: str
+    quote: str
+    forms: Mapping[str, str]
+    # The bare items that stand for null.
+    nulls: tuple[str, ...]
+
+
+def _maybe_quoted(form: str) -> str:
+    return f'(?:{form})?|"(?:{form})?"'
+
+
+_CSV = _ListSyntax(
+    separator=",",
+    quote='"',
+    forms={
+        "string": quoted_pattern('"') + r'|[^",\r\n]*+',
+        "int": _maybe_quoted(WHOLE),
+        "double": _maybe_quoted(AMOUNT),
+        "boolean": _maybe_quoted(FLAG),
+    },
+    nulls=(),
+)
+# Older archivers wrote a null number as a bare None. A quoted 'None' is text.
+_SQL = _ListSyntax(
+    separator=", ",
+    quote="'",
+    forms={
+        "string": quoted_pattern("'") + "|NULL",
+        "int": f"{WHOLE}|None|NULL",
+        "double": f"{AMOUNT}|None|NULL",
+        "boolean": "[01]",
+    },
+    nulls=("None", "NULL"),
+)
 
 
 def parse_json(lines: DataFrame, column: str, fields: Sequence[str] = FIELD_NAMES) -> DataFrame:
@@ -31,62 +69,37 @@ def parse_json(lines: DataFrame, column: str, fields: Sequence[str] = FIELD_NAME
     return validate(lines, fields, F.col(column)).withColumn("is_valid", F.col("reason").isNull()).drop("reason")
 
 
-def _parse_list(
-    lines: DataFrame, text: Column, item_pattern: str, separator: str, read: _ItemReader, fields: Sequence[str]
-) -> DataFrame:
-    """Parse text that must consist of exactly one item per field, each of a form that the field allows."""
-    items = F.col("_items")
-    split = lines.withColumn("_items", literals.split_list(text, item_pattern, separator))
-    readings = {field.name: read(field, F.get(items, place)) for place, field in enumerate(PERSON)}
-    typed = split.withColumns({f"_{name}": readings[name][0] for name in TYPED_FIELDS})
-
-    is_whole = (F.array_size(items) == len(PERSON)) & (F.concat_ws(separator, items) == text)
-    is_allowed = all_of(
-        allowed if FIELD[name].is_text else allowed | F.col(f"_{name}").isNotNull()
-        for name, (_, allowed) in readings.items()
-    )
-    judged = typed.withColumn("_is_valid", F.coalesce(is_whole & is_allowed, F.lit(False)))
-    values = {
-        name: F.when(F.col("_is_valid"), readings[name][0] if FIELD[name].is_text else F.col(f"_{name}"))
-        for name in fields
-    }
-    parsed = add_parsed(judged, {"is_valid": F.col("_is_valid"), **values})
-    return parsed.select(*lines.columns, "is_valid", *fields)
+def _parse_list(lines: DataFrame, text: Column, syntax: _ListSyntax, fields: Sequence[str]) -> DataFrame:
+    """Parse text that must consist of exactly one item per field, each of a form that the field's type allows."""
+    whole_list = syntax.separator.join(f"(?:{syntax.forms[field.type]})" for field in PERSON)
+    each_item = rf"\G({quoted_pattern(syntax.quote)}|[^,]*+){syntax.separator}"
+    items = F.regexp_extract_all(F.concat(text, F.lit(syntax.separator)), F.lit(each_item), 1)
 
+    def content(item: Column) -> Column:
+        return F.when(item.startswith(syntax.quote), unquote(item, syntax.quote)).when(~item.isin(*syntax.nulls), item)
 
-def _read_csv_item(field: Field, item: Column) -> tuple[Column, Column]:
-    text = F.when(item.startswith('"'), literals.unquote(item, '"')).otherwise(item)
-    if field.is_text:
-        return text, F.lit(True)
-    return _NUMBER_READERS.get(field.type, literals.read_flag)(text), text == ""
+    split = lines.withColumn("_items", F.when(text.rlike(rf"\A{whole_list}\z"), F.transform(items, content)))
+    written = {name: F.get("_items", place) for place, name in enumerate(FIELD_NAMES)}
+    values = {name: written[name].try_cast(FIELD[name].type) for name in FIELD_NAMES}
+    # An integer of the right form can still be too large.
+    fit = (values[name].isNotNull() | (F.coalesce(written[name], F.lit("")) == "") for name in _INTEGERS)
+    is_valid = F.col("_items").isNotNull() & all_of(fit)
+    record = F.when(is_valid, F.struct(*(values[name].alias(name) for name in fields)))
+    parsed = add_parsed(split, {"is_valid": is_valid, "_record": record})
+    return parsed.select(*lines.columns, "is_valid", "_record.*")
 
 
 def parse_csv(lines: DataFrame, column: str, fields: Sequence[str] = FIELD_NAMES) -> DataFrame:
     """Parse lines that must each be one standard CSV record. An empty field is null, or '' in a text field."""
-    item = literals.quoted_pattern('"') + r'|[^",\r\n]*+'
-    return _parse_list(lines, F.col(column), item, ",", _read_csv_item, fields)
-
-
-def _read_sql_item(field: Field, item: Column) -> tuple[Column, Column]:
-    if field.is_text:
-        is_quoted = item.startswith("'")
-        return F.when(is_quoted, literals.unquote(item, "'")), is_quoted | (item == "NULL")
-    if field.type == "boolean":
-        return literals.read_bit(item), F.lit(False)
-    return _NUMBER_READERS[field.type](item), item.isin("None", "NULL")
+    return _parse_list(lines, F.col(column), _CSV, fields)
 
 
 def parse_sql(lines: DataFrame, column: str, fields: Sequence[str] = FIELD_NAMES) -> DataFrame:
-    """Parse, without executing them, lines that must each be one INSERT as the archiver spells it.
-
-    Older archivers wrote a null number as a bare None, which is read as null; a quoted 'None' stays text.
-    """
+    """Parse, without executing them, lines that must each be one INSERT as the archiver spells it."""
     line = F.col(column)
-    length = F.octet_length(line) - len(INSERT_OPENING) - len(INSERT_CLOSING)
-    inside = F.substring(line.cast("binary"), F.lit(len(INSERT_OPENING) + 1), length).cast("string")
+    inside = without_ends(line, len(INSERT_OPENING), len(INSERT_CLOSING))
     values = F.when(line.startswith(INSERT_OPENING) & line.endswith(INSERT_CLOSING), inside)
-    item = literals.quoted_pattern("'") + "|[^', ]++"
-    return _parse_list(lines, values, item, ", ", _read_sql_item, fields)
+    return _parse_list(lines, values, _SQL, fields)
 
 
 def load(lines: DataFrame, file_format: str, fields: Sequence[str] = FIELD_NAMES) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from zonalog.functions import json_text
 from zonalog.functions.basics import any_of
-from zonalog.operators.decoding import accepted, normalize, payload_text
+from zonalog.operators.decoding import normalize, payload_text
 from zonalog.operators.joining import as_lookup
 from zonalog.operators.ordered import newest_per_key
 from zonalog.schema import CHRONOLOGY, FIELD, FIELD_NAMES, MONEY, PERSON_KEY, POSITION, TEXT_FIELDS
@@ -42,18 +42,14 @@ def _misfits() -> dict[str, Column]:
 
 def table_fit(messages: DataFrame) -> DataFrame:
     """List the fields of archived records that the table cannot hold: text too long, or an income too large."""
-    misfits = _misfits()
-    records = _with_stored_income(accepted(normalize(messages))).where(any_of(misfits.values()))
-    findings = [
-        F.struct(
-            F.lit(name).alias("field_name"),
-            F.lit("overflow" if name == _INCOME else "too_long").alias("problem"),
-            (F.lit(None).cast("int") if name == _INCOME else F.length(name)).alias("text_length"),
-            misfit.alias("applies"),
-        )
-        for name, misfit in misfits.items()
-    ]
-    return records.select(*POSITION, F.inline(F.array(*findings))).where("applies").drop("applies")
+
+    def finding(name: str) -> Column:
+        problem, length = ("overflow", F.lit(None).cast("int")) if name == _INCOME else ("too_long", F.length(name))
+        return F.struct(F.lit(name).alias("field_name"), F.lit(problem).alias("problem"), length.alias("text_length"))
+
+    findings = F.array_compact(F.array(*(F.when(misfit, finding(name)) for name, misfit in _misfits().items())))
+    records = _with_stored_income(normalize(messages)).withColumn("findings", findings)
+    return records.select(*POSITION, F.inline("findings"))
 
 
 def screen_changes(messages: DataFrame) -> DataFrame:

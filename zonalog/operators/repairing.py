@@ -3,19 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonalog.functions import json_text, literals
+from zonalog.functions import json_text
 from zonalog.functions.basics import all_of
+from zonalog.functions.literals import FLAG, PLAIN_AMOUNT, WHOLE, read_form
 from zonalog.operators.decoding import WRONG_TYPE, add_parsed, payload_text
 from zonalog.schema import FIELD, TYPED_FIELDS
 
-_STRING_READERS = {"int": literals.read_int, "double": literals.read_plain_amount, "boolean": literals.read_flag}
+_QUOTED_FORMS = {"int": WHOLE, "double": PLAIN_AMOUNT, "boolean": FLAG}
 
 
 def _converted(literal: Column, name: str) -> Column:
     """Read a quoted number or flag, or 1 or 0 for the flag. Anything else is null."""
-    kind, text = F.schema_of_variant(literal), literal.try_cast("string")
-    from_string = F.when(kind == "STRING", _STRING_READERS[FIELD[name].type](text))
-    return from_string.when(kind == "BIGINT", literals.read_bit(text)) if name == "activo" else from_string
+    spark_type, kind, text = FIELD[name].type, F.schema_of_variant(literal), literal.try_cast("string")
+    unquoted = F.when(kind == "STRING", read_form(text, _QUOTED_FORMS[spark_type], spark_type))
+    return unquoted.when(kind == "BIGINT", read_form(text, "[01]", spark_type)) if name == "activo" else unquoted
 
 
 def repair(quarantine: DataFrame) -> DataFrame:

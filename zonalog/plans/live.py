@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from zonalog.operators import subscriptions
 from zonalog.operators.decoding import decode, in_topics, value_bytes
 from zonalog.schema import PERSON_KEY, POSITION
+from zonalog.sources.logs import EARLIEST, FolderLog
 from zonalog.sources.replay import Replay
-from zonalog.sources.tables import read_table, stream_table
+from zonalog.sources.tables import read_table, stream_table, table_path
 from zonalog.streaming import monitors
 from zonalog.streaming.analytics import LiveAnalytics
 from zonalog.streaming.live_table import LiveTable
@@ -24,7 +25,8 @@ def _zone_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_analytics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep records per zone and mean income per state live, and return the leading rows that they show."""
-    analytics = LiveAnalytics(_zone_stream(spark, data_dir), output or new_folder(spark, "live"))
+    log = FolderLog(spark, table_path(data_dir, "zone_messages"))
+    analytics = LiveAnalytics.subscribe(log, output or new_folder(spark, "live"), start=EARLIEST)
     wait_for(*analytics.start())
     return analytics.display()
 

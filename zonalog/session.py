@@ -9,8 +9,10 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording a Python call site for every column expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # JSON payloads shrink eightfold in Parquet, and floods of copies far more, so splits are kept small.
+    "spark.sql.files.maxPartitionBytes": str(32 * 2**20),
 }
-# JSON payloads shrink about eightfold in Parquet, so on one machine even a few megabytes are worth several tasks.
+# On one machine even a few megabytes of payloads are worth several tasks.
 _LOCAL_SETTINGS = {"spark.sql.files.openCostInBytes": str(256 * 2**10)}
 
 

@@ -68,9 +68,6 @@ class FolderLog:
     ) -> DataFrame:
         if start not in (EARLIEST, LATEST):
             raise ValueError(f"start must be {EARLIEST!r} or {LATEST!r}, not {start!r}")
-        if not self._folder.exists():
-            # Subscribers may come up before the first producer does.
-            self._folder.create()
         reader = self._spark.readStream.schema(MESSAGE_SCHEMA).options(**ANY_LAYOUT, **self._options)
         messages = in_topics(reader.parquet(self._folder.path), topics)
         if start == EARLIEST:
@@ -177,7 +174,12 @@ class KafkaLog:
 
 
 def open_log(spark: SparkSession, address: str, options: Mapping[str, str] | None = None) -> MessageLog:
-    """Open ``kafka://host:port[,host:port...]`` as a Kafka cluster and any other address as a folder."""
+    """Open ``kafka://host:port[,host:port...]`` as a Kafka cluster and any other address as a folder.
+
+    A missing folder is made, since subscribers may come up before the first producer does.
+    """
     if address.startswith(_KAFKA_PREFIX):
         return KafkaLog(spark, address.removeprefix(_KAFKA_PREFIX), options)
+    if not Folder(spark, address).exists():
+        Folder(spark, address).create()
     return FolderLog(spark, address, options)

@@ -5,41 +5,25 @@ may grow: ``LiveTable`` stores it whole after every batch, ``UpdatedTable`` stor
 ``NewestTable`` needs no streaming state at all.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from zonalog.operators.ordered import newest_per_key
 from zonalog.sources.folders import Folder, batch_ids, batch_name, batch_paths, read_parquet
-from zonalog.streaming.running import start_query, wait_for
+from zonalog.streaming.running import start_query, state_sized, wait_for
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _SNAPSHOTS = "snapshots"
 _CHANGES = "changes"
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Make queries started inside keep their state in RocksDB, unless the session has chosen a store."""
-    chosen = spark.conf.get(_STATE_STORE_SETTING, None)
-    if chosen is None:
-        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        if chosen is None:
-            spark.conf.unset(_STATE_STORE_SETTING)
-
-
 class LiveTable:
     """A small streaming aggregate with its checkpoint, stored whole after every batch.
 
     ``view`` turns the stored rows into the result that readers see. ``after_batch`` is called with this table
-    and the batch id once a batch is stored.
+    and the batch id once a batch is stored. ``large_state`` says that the groups grow with the data.
     """
 
     _mode = "complete"
@@ -53,6 +37,7 @@ class LiveTable:
         *,
         view: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         after_batch: Callable[["LiveTable", int], None] | None = None,
+        large_state: bool = False,
     ):
         self.name = name
         self._spark = stream.sparkSession
@@ -60,6 +45,7 @@ class LiveTable:
         self._folder = Folder(self._spark, folder)
         self._view = view
         self._after_batch = after_batch
+        self._large_state = large_state
         self._stored_schema = stream.withColumn("batch_id", F.lit(0).cast("long")).schema
 
     def start(self, follow: bool = False) -> StreamingQuery:
@@ -71,7 +57,8 @@ class LiveTable:
                 self._after_batch(self, batch_id)
 
         outputs = (_SNAPSHOTS, _CHANGES)
-        return start_query(self._stream, self.name, self._folder, outputs, on_batch, mode=self._mode, follow=follow)
+        with state_sized(self._spark, self._large_state):
+            return start_query(self._stream, self.name, self._folder, outputs, on_batch, mode=self._mode, follow=follow)
 
     def catch_up(self) -> DataFrame:
         """Process all that the source holds now, stop, and return the result."""
@@ -102,7 +89,7 @@ class UpdatedTable(LiveTable):
     """A streaming aggregate that may be large. Each batch stores only the rows that it changed.
 
     A reader takes the last stored row for each of the ``keys``. Every ``snapshot_every`` batches that merge
-    is stored too, so reading does not slow down over time. ``large_state`` keeps the state off the heap.
+    is stored too, so reading does not slow down over time.
     """
 
     _mode = "update"
@@ -110,25 +97,12 @@ class UpdatedTable(LiveTable):
     _order: Sequence[str] = ("batch_id",)
 
     def __init__(
-        self,
-        name: str,
-        stream: DataFrame,
-        folder: str,
-        keys: Sequence[str],
-        *,
-        large_state: bool = False,
-        snapshot_every: int = 50,
-        **options,
+        self, name: str, stream: DataFrame, folder: str, keys: Sequence[str], *, snapshot_every: int = 50, **options
     ):
         super().__init__(name, stream, folder, **options)
         self._keys = keys
-        self._large_state = large_state
         self._snapshot_every = snapshot_every
 
-    def start(self, follow: bool = False) -> StreamingQuery:
-        with _state_on_disk(self._spark) if self._large_state else nullcontext():
-            return super().start(follow)
-
     def changes(self, batch_id: int) -> DataFrame:
         """Return the rows that one batch stored."""
         return self._stored(batch_paths(self._folder / _CHANGES, [batch_id])).drop("batch_id")
@@ -156,7 +130,7 @@ class NewestTable(UpdatedTable):
     _mode = "append"
 
     def __init__(self, name: str, stream: DataFrame, folder: str, keys: Sequence[str], order: Sequence[str], **options):
-        super().__init__(name, stream, folder, keys, **options)
+        super().__init__(name, stream, folder, keys, large_state=True, **options)
         self._order = order
 
     def _store(self, rows: DataFrame, batch_id: int) -> None:

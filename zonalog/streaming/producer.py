@@ -87,12 +87,16 @@ def produce(
     totals_path: str,
     label: str = DEFAULT_LABEL,
     count: int = DEFAULT_RECORD_COUNT,
-    seed: int = 0,
+    seed: int | None = None,
 ) -> tuple[PublishReport, DataFrame]:
-    """Generate and publish one run of ``count`` records that starts now."""
+    """Generate and publish one run of ``count`` records that starts now.
+
+    The seed is also the run's id. Without one it is taken from the clock, so each run has new people.
+    """
     now = time.time()
+    seed = int(now * 1000) if seed is None else seed
     run = spark.range(1).select(
-        F.lit(int(now * 1000)).cast("long").alias("run_id"),
+        F.lit(seed).cast("long").alias("run_id"),
         F.lit(label).alias("demo_id"),
         F.lit(count).cast("long").alias("total_registros"),
         utc_clock(F.timestamp_seconds(F.lit(int(now)))).alias("started_at"),

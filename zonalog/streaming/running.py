@@ -1,14 +1,42 @@
 """Starting streaming queries and waiting for them."""
 
+import threading
 import zlib
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from zonalog.sources.folders import Folder, batch_ids
 
 _POLL_SECONDS = 0.05
+_SMALL_STATE_PARTITIONS = 8
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_starting = threading.RLock()
+
+
+@contextmanager
+def state_sized(spark: SparkSession, large: bool) -> Iterator[None]:
+    """Fit the state store to the queries started inside, which copy the session's settings as they start.
+
+    Large state goes to RocksDB, off the heap, unless the session has chosen a store. Small state gets few
+    partitions: each one costs a commit per batch, and a cluster's thousands would nearly all be empty.
+    """
+    setting = _STATE_STORE_SETTING if large else _PARTITIONS_SETTING
+    with _starting:
+        chosen = spark.conf.get(setting, None)
+        fitted = (chosen or _ROCKSDB) if large else min(int(spark.conf.get(setting)), _SMALL_STATE_PARTITIONS)
+        spark.conf.set(setting, str(fitted))
+        try:
+            yield
+        finally:
+            if chosen is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, chosen)
 
 
 def start_query(
@@ -35,7 +63,8 @@ def start_query(
         .option("checkpointLocation", position.path)
         .foreachBatch(write_batch)
     )
-    return (writer if follow else writer.trigger(availableNow=True)).start()
+    with _starting:
+        return (writer if follow else writer.trigger(availableNow=True)).start()
 
 
 def wait_for(*queries: StreamingQuery) -> None:
