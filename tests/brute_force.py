@@ -28,7 +28,9 @@ def _typed(name, value):
     if value is None:
         return None
     if FIELD[name].is_text:
-        return value if isinstance(value, str) else json.dumps(value, ensure_ascii=False, separators=(",", ":"), default=float)
+        return value if isinstance(value, str) else json.dumps(
+            value, ensure_ascii=False, separators=(",", ":"), default=float
+        )
     if not fits(name, value):
         return None
     return float(value) if FIELD[name].type == "double" else value
@@ -156,7 +158,9 @@ def _csv_line(text):
         if FIELD[name].is_text or content == "":
             record[name] = content if FIELD[name].is_text else None
         else:
-            record[name] = {"true": True, "false": False}[content.lower()] if name == "activo" else _number(name, content)
+            record[name] = {
+                "true": True, "false": False
+            }[content.lower()] if name == "activo" else _number(name, content)
     return record
 
 
@@ -182,7 +186,9 @@ def loaded(lines, file_format):
     rows = []
     for line in lines:
         text = line["line_text"]
-        is_furniture = {"json": False, "csv": text == ",".join(FIELD_NAMES), "sql": text.startswith(("--", "CREATE TABLE"))}
+        is_furniture = {
+            "json": False, "csv": text == ",".join(FIELD_NAMES), "sql": text.startswith(("--", "CREATE TABLE"))
+        }
         if line["file_format"] != file_format or not text or is_furniture[file_format]:
             continue
         try:

@@ -25,7 +25,11 @@ def _ids(rows):
 
 
 def finite_incomes(rows):
-    return [row["ingreso_mensual"] for row in rows if row["ingreso_mensual"] is not None and math.isfinite(row["ingreso_mensual"])]
+    return [
+        row["ingreso_mensual"]
+        for row in rows
+        if row["ingreso_mensual"] is not None and math.isfinite(row["ingreso_mensual"])
+    ]
 
 
 def _nulls_first(text):
@@ -58,7 +62,9 @@ def archive_stream(tables):
 
 
 def reject_invalid_payloads(tables):
-    return [{**pick(row, *POSITION, "reason"), "value_bytes": _size(row)} for row in checked(_log(tables)) if row["reason"]]
+    return [
+        {**pick(row, *POSITION, "reason"), "value_bytes": _size(row)} for row in checked(_log(tables)) if row["reason"]
+    ]
 
 
 def repair_rejected_messages(tables):
@@ -77,7 +83,11 @@ def repair_rejected_messages(tables):
     for row in checked(_log(tables)):
         if row["reason"] == "wrong_type":
             sent = {name: row["members"].get(name) for name in TYPED_FIELDS}
-            fixes = {name: converted(name, value) for name, value in sent.items() if value is not None and not fits(name, value)}
+            fixes = {
+                name: converted(name, value)
+                for name, value in sent.items()
+                if value is not None and not fits(name, value)
+            }
             values = {**sent, **fixes}
             values["ingreso_mensual"] = None if values["ingreso_mensual"] is None else float(values["ingreso_mensual"])
             rows.append({**pick(row, *POSITION), "repaired": None not in fixes.values(), **values})
@@ -85,7 +95,10 @@ def repair_rejected_messages(tables):
 
 
 def count_by_zone(tables):
-    groups = sorted(grouped(decoded(_log(tables)), "zona", "topic_destino").items(), key=lambda group: list(map(_nulls_first, group[0])))
+    groups = sorted(
+        grouped(decoded(_log(tables)), "zona", "topic_destino").items(),
+        key=lambda group: list(map(_nulls_first, group[0])),
+    )
     return [
         {"zona": zone, "topic_destino": topic, "total_registros": len(_ids(rows)), "place": place}
         for place, ((zone, topic), rows) in enumerate(groups, 1)
@@ -97,18 +110,31 @@ def income_by_state(tables):
         {"estado": state, "promedio_ingreso": mean(finite_incomes(rows)), "total_personas": len(_ids(rows))}
         for (state,), rows in grouped(decoded(_log(tables)), "estado").items()
     ]
-    states.sort(key=lambda row: (row["promedio_ingreso"] is None, -(row["promedio_ingreso"] or 0), _nulls_first(row["estado"])))
+    states.sort(
+        key=lambda row: (row["promedio_ingreso"] is None, -(row["promedio_ingreso"] or 0), _nulls_first(row["estado"]))
+    )
     return [{**row, "place": place} for place, row in enumerate(states, 1)]
 
 
 def both_live_results(tables):
     blank = dict.fromkeys(("zona", "topic_destino", "estado", "promedio_ingreso"))
-    results = (("conteo_por_zona", count_by_zone, "total_registros"), ("ingresos_por_estado", income_by_state, "total_personas"))
-    return [{"result_name": name, **blank, "total": row.pop(count), **row} for name, job, count in results for row in job(tables)]
+    results = (
+        ("conteo_por_zona", count_by_zone, "total_registros"),
+        ("ingresos_por_estado", income_by_state, "total_personas"),
+    )
+    return [
+        {"result_name": name, **blank, "total": row.pop(count), **row}
+        for name, job, count in results
+        for row in job(tables)
+    ]
 
 
 def live_analytics(tables):
-    return [row for row in both_live_results(tables) if row["place"] <= (20 if row["result_name"] == "conteo_por_zona" else 10)]
+    return [
+        row
+        for row in both_live_results(tables)
+        if row["place"] <= (20 if row["result_name"] == "conteo_por_zona" else 10)
+    ]
 
 
 def default_bias_by_state(tables):
@@ -117,7 +143,8 @@ def default_bias_by_state(tables):
         {
             "estado": state[0],
             "live_incomes": len(finite_incomes(live[state])), "live_mean": mean(finite_incomes(live[state])),
-            "archive_incomes": len(finite_incomes(archive[state])), "archive_mean": mean(finite_incomes(archive[state])),
+            "archive_incomes": len(finite_incomes(archive[state])),
+            "archive_mean": mean(finite_incomes(archive[state])),
             "defaulted_incomes": sum("ingreso_mensual" not in row["members"] for row in archive[state]),
         }
         for state in {*live, *archive}
@@ -148,7 +175,8 @@ def payload_key_profile(tables):
         having = [row for row in objects if key in row["members"]]
         times = [row["msg_time"] for row in having]
         profile.append({
-            "key_name": key, "is_known": key in FIELD_NAMES, "present": len(having), "absent": len(objects) - len(having),
+            "key_name": key, "is_known": key in FIELD_NAMES, "present": len(having),
+            "absent": len(objects) - len(having),
             "explicit_nulls": sum(row["members"][key] is None for row in having),
             "first_seen": min(times, default=None), "last_seen": max(times, default=None),
         })
@@ -170,14 +198,19 @@ def upsert_personas(tables):
     for key, rows in usable.items():
         winner = max(rows, key=chronology)
         action = "updated" if key in table else "inserted"
-        merged.append({**pick(winner, *FIELD_NAMES), "ingreso_mensual": income_in_cents(winner), "merge_action": action})
+        merged.append(
+            {**pick(winner, *FIELD_NAMES), "ingreso_mensual": income_in_cents(winner), "merge_action": action}
+        )
     return merged
 
 
 def person_history(tables):
     versions = []
     for rows in grouped(_changes(tables), *PERSON_KEY).values():
-        tracked = groupby(sorted(rows, key=chronology), lambda row: pick(row, "estado", "ciudad", "ocupacion", "ingreso_mensual", "activo"))
+        tracked = groupby(
+            sorted(rows, key=chronology),
+            lambda row: pick(row, "estado", "ciudad", "ocupacion", "ingreso_mensual", "activo"),
+        )
         runs = [(values, list(run)) for values, run in tracked]
         for number, (values, run) in enumerate(runs, 1):
             versions.append({
@@ -215,7 +248,9 @@ def blocking_messages(tables):
     partitions, blocked = grouped(checked(_log(tables)), *PARTITION), []
     for (group, *partition), commits in grouped(tables.rows("offset_commits"), "group_id", *PARTITION).items():
         _, position = max((commit["committed_at"], commit["next_offset"]) for commit in commits)
-        unread = sorted((row["msg_offset"], row["reason"]) for row in partitions[tuple(partition)] if row["msg_offset"] >= position)
+        unread = sorted(
+            (row["msg_offset"], row["reason"]) for row in partitions[tuple(partition)] if row["msg_offset"] >= position
+        )
         place = next((place for place, (_, reason) in enumerate(unread) if reason not in (None, "wrong_type")), None)
         if place is not None:
             blocked.append({
@@ -257,7 +292,11 @@ def _valid_lines(tables, file_format):
 def reconcile_archive_formats(tables):
     key = ("archive_label", "subscriber", "id_persona")
     lines = {f"{name}_lines": grouped(_valid_lines(tables, name), *key) for name in ("json", "csv", "sql")}
-    counts = {found: {name: len(groups.get(found, ())) for name, groups in lines.items()} for groups in lines.values() for found in groups}
+    counts = {
+        found: {name: len(groups.get(found, ())) for name, groups in lines.items()}
+        for groups in lines.values()
+        for found in groups
+    }
     return [{**dict(zip(key, found)), **count} for found, count in counts.items() if len(set(count.values())) > 1]
 
 
@@ -268,7 +307,8 @@ def compare_subscriber_archives(tables):
     for archive, own in records.items():
         others = set().union(*(held for other, held in records.items() if other != archive and other[0] == archive[0]))
         rows.append({
-            "archive_label": archive[0], "subscriber": archive[1], "valid_lines": len(archives[archive]), "records": len(own),
+            "archive_label": archive[0], "subscriber": archive[1], "valid_lines": len(archives[archive]),
+            "records": len(own),
             "replayed": len(archives[archive]) - len(own), "missing": len(others - own), "only_here": len(own - others),
         })
     return rows
@@ -276,7 +316,11 @@ def compare_subscriber_archives(tables):
 
 def consolidate_archives(tables):
     return [
-        {**pick(lines[0], "archive_label", *FIELD_NAMES), "copies": len(lines), "holders": len(grouped(lines, "subscriber"))}
+        {
+            **pick(lines[0], "archive_label", *FIELD_NAMES),
+            "copies": len(lines),
+            "holders": len(grouped(lines, "subscriber")),
+        }
         for lines in grouped(_valid_lines(tables, "json"), "archive_label", *FIELD_NAMES).values()
     ]
 
@@ -293,7 +337,9 @@ def ingest_progress(tables):
 
 
 def stream_zone_throughput(tables):
-    minutes = grouped(({**row, "start": _window(row["msg_time"], 1)} for row in decoded(_log(tables))), "topic", "start")
+    minutes = grouped(
+        ({**row, "start": _window(row["msg_time"], 1)} for row in decoded(_log(tables))), "topic", "start"
+    )
     return [
         {
             "topic": topic, "window_start": start, "messages": len(rows), "with_id": len(_ids(rows)),
@@ -310,7 +356,12 @@ def stream_sliding_income(tables):
         for back in (0, 15, 30, 45)
     )
     return [
-        {"window_start": start, "estado": state, "promedio_ingreso": mean(finite_incomes(rows)), "total_personas": len(_ids(rows))}
+        {
+            "window_start": start,
+            "estado": state,
+            "promedio_ingreso": mean(finite_incomes(rows)),
+            "total_personas": len(_ids(rows)),
+        }
         for (start, state), rows in grouped(members, "start", "estado").items()
     ]
 
@@ -319,7 +370,12 @@ def stream_current_income(tables):
     people = grouped(decoded(_log(tables)), *PERSON_KEY)
     current = [max(rows, key=chronology) for key, rows in people.items() if None not in key]
     return [
-        {"estado": state, "people": len(rows), "active_people": sum(row["activo"] is True for row in rows), "promedio_ingreso": mean(finite_incomes(rows))}
+        {
+            "estado": state,
+            "people": len(rows),
+            "active_people": sum(row["activo"] is True for row in rows),
+            "promedio_ingreso": mean(finite_incomes(rows)),
+        }
         for (state,), rows in grouped(current, "estado").items()
     ]
 
@@ -334,21 +390,25 @@ def stream_run_sessions(tables):
     return [
         {
             "demo_id": rows[0]["demo_id"], "first_time": rows[0]["msg_time"], "last_time": rows[-1]["msg_time"],
-            "messages": len(rows), "lowest_id": min(_ids(rows), default=None), "highest_id": max(_ids(rows), default=None),
+            "messages": len(rows), "lowest_id": min(_ids(rows), default=None),
+            "highest_id": max(_ids(rows), default=None),
         }
         for rows in sessions
     ]
 
 
 def stream_reject_alerts(tables):
-    windows = grouped(({**row, "start": _window(row["msg_time"], 10)} for row in checked(_log(tables))), "topic", "start")
+    windows = grouped(
+        ({**row, "start": _window(row["msg_time"], 10)} for row in checked(_log(tables))), "topic", "start"
+    )
     rows = []
     for (topic, start), messages in windows.items():
         reasons = [message["reason"] for message in messages if message["reason"]]
         if reasons:
             rows.append({
                 "topic": topic, "window_start": start, "messages": len(messages), "rejected": len(reasons),
-                "wrong_type": reasons.count("wrong_type"), "is_alert": len(messages) >= 20 and len(reasons) * 20 > len(messages),
+                "wrong_type": reasons.count("wrong_type"),
+                "is_alert": len(messages) >= 20 and len(reasons) * 20 > len(messages),
             })
     return rows
 
@@ -382,6 +442,11 @@ def person_identity_clusters(tables):
                 joined = cluster[node] | cluster[other]
                 cluster.update(dict.fromkeys(joined, joined))
     return [
-        dict(zip((*PERSON_KEY, "cluster_demo_id", "cluster_id_persona", "cluster_size"), (*node, *min(members), len(members))))
+        dict(
+            zip(
+                (*PERSON_KEY, "cluster_demo_id", "cluster_id_persona", "cluster_size"),
+                (*node, *min(members), len(members)),
+            )
+        )
         for node, members in cluster.items()
     ]

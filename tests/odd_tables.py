@@ -29,8 +29,10 @@ AWKWARD_TEXT = [
 ]
 
 AWKWARD_PAYLOADS = [
-    None, b"", b" ", b"{}", b" \n{ }\t\r\n", b"null", b"7", b'"text"', b"true", b"[]", b"[1, 2]", b'[{"id_persona": 1}]',
-    b'[{"a": 1, "a": 2}]', b"plain words", b"{", b'{"id_persona":', b'{"id_persona": 4, "estado": "Jal', b"7 8", b"[1] x",
+    None, b"", b" ", b"{}", b" \n{ }\t\r\n", b"null", b"7", b'"text"', b"true", b"[]", b"[1, 2]",
+    b'[{"id_persona": 1}]',
+    b'[{"a": 1, "a": 2}]', b"plain words", b"{", b'{"id_persona":', b'{"id_persona": 4, "estado": "Jal', b"7 8",
+    b"[1] x",
     b'{"id_persona": 8} x', b'{"id_persona": 8}{}', b'{"id_persona": 8},{"id_persona": 9}', b'{"id_persona": 8}]}',
     b'{"id_persona": 8}, "x": 1', b'{"id_persona": 8}],"items":[1,2', b'{"id_persona": 8,}', b'{id_persona: 8}',
     b"{'id_persona': 11, 'estado': 'CDMX'}", b'{"id_persona": 12, "estado": "a\nb"}', b'{"id_persona": 012}',
@@ -44,19 +46,23 @@ AWKWARD_PAYLOADS = [
     b'{"id_persona": 7, "origen": {"edad": "x", "estado": "CDMX"}, "_corrupt_record": "x", "": 0}',
     b'{"id_persona": 7, "ciudad": "cierra } aqu\xc3\xad", "estado": "Quer\\u00e9taro \\ud83c\\udf2e"}',
     b'{"id_persona": "9", "edad": "30", "antiguedad_anos": "-007", "ingreso_mensual": "-12.50", "activo": "TRUE"}',
-    b' {"id_persona": 9, "edad": "30", "nota": 1.50}\n', b'{"id_persona": 9, "edad": " 30"}', b'{"id_persona": 9, "edad": ""}',
+    b' {"id_persona": 9, "edad": "30", "nota": 1.50}\n', b'{"id_persona": 9, "edad": " 30"}',
+    b'{"id_persona": 9, "edad": ""}',
     b'{"id_persona": 9, "edad": "30\\n"}', b'{"id_persona": 9, "edad": "3000000000", "activo": 1}',
     b'{"id_persona": 9, "edad": 30.0}', b'{"id_persona": 9, "edad": 3e1}', b'{"id_persona": 9, "edad": true}',
-    b'{"id_persona": 9, "edad": [30], "estado": "Puebla"}', b'{"id_persona": 9, "edad": {"a": 1, "a": 2}, "estado": "Puebla"}',
+    b'{"id_persona": 9, "edad": [30], "estado": "Puebla"}',
+    b'{"id_persona": 9, "edad": {"a": 1, "a": 2}, "estado": "Puebla"}',
     b'{"id_persona": 10, "activo": 0}', b'{"id_persona": 10, "activo": 2}', b'{"id_persona": 10, "activo": "1"}',
     b'{"id_persona": 10, "activo": 1.0}', b'{"id_persona": 2147483647}', b'{"id_persona": -2147483648}',
     b'{"id_persona": 2147483648, "estado": "CDMX", "ingreso_mensual": 5}', b'{"id_persona": 99999999999999999999999}',
-    b'{"id_persona": -0}', b'{"id_persona": 20, "ingreso_mensual": NaN}', b'{"id_persona": 20, "ingreso_mensual": -Infinity}',
+    b'{"id_persona": -0}', b'{"id_persona": 20, "ingreso_mensual": NaN}',
+    b'{"id_persona": 20, "ingreso_mensual": -Infinity}',
     b'{"id_persona": 20, "ingreso_mensual": "NaN"}', b'{"id_persona": 20, "ingreso_mensual": "Infinity"}',
     b'{"id_persona": 20, "ingreso_mensual": "$1,000.00"}', b'{"id_persona": 20, "ingreso_mensual": "1e3"}',
     b'{"id_persona": 20, "otro": NaN}', b'{"id_persona": 21, "ingreso_mensual": 1e999}',
     b'{"id_persona": 921, "ingreso_mensual": 1.005}', b'{"id_persona": 922, "ingreso_mensual": -2.675}',
-    b'{"id_persona": 923, "ingreso_mensual": 100.00499999999999999999}', b'{"id_persona": 924, "ingreso_mensual": 99999999.995}',
+    b'{"id_persona": 923, "ingreso_mensual": 100.00499999999999999999}',
+    b'{"id_persona": 924, "ingreso_mensual": 99999999.995}',
     b'{"id_persona": 925, "ingreso_mensual": 99999999.994}', b'{"id_persona": 926, "ingreso_mensual": 12345678.9012}',
     b'{"id_persona": 927, "ingreso_mensual": 25e-6}', b'{"id_persona": 928, "ingreso_mensual": 1234}',
     b'{"id_persona": 929, "ingreso_mensual": 123456789012345678901234567890, "estado": "enorme"}',
@@ -122,7 +128,9 @@ def _log(rng):
         if number % 9 == 0:
             value, topic = AWKWARD_PAYLOADS[number // 9 % len(AWKWARD_PAYLOADS)], ZONE_TOPICS[0]
         key = rng.choice([None, b"", b"\xff", b"01"]) if rng.random() < 0.06 else str(person_id).encode()
-        time = clock - timedelta(microseconds=rng.choices([0, 600 * 10**6, 600 * 10**6 + 1, 4 * 10**9], [92, 3, 3, 2])[0])
+        time = clock - timedelta(
+            microseconds=rng.choices([0, 600 * 10**6, 600 * 10**6 + 1, 4 * 10**9], [92, 3, 3, 2])[0]
+        )
         part = rng.randrange(2)
         store(topic, part, key, value, time)
         sent_at = time - timedelta(microseconds=rng.choices([0, -1, 120 * 10**6, 120 * 10**6 + 1], [85, 5, 5, 5])[0])
@@ -164,9 +172,9 @@ def _spelt(record, file_format):
         text = io.StringIO()
         csv.writer(text).writerow(record.values())
         return text.getvalue()[:-2]
+    values = {**record, "activo": int(bool(record["activo"]))}
     literals = (
-        "'" + str(value).replace("'", "''") + "'" if FIELD[name].is_text else int(bool(value)) if name == "activo" else value
-        for name, value in record.items()
+        "'" + str(value).replace("'", "''") + "'" if FIELD[name].is_text else value for name, value in values.items()
     )
     return INSERT + ", ".join(map(str, literals)) + ");"
 
@@ -185,19 +193,34 @@ def _archive_lines(rng):
         + [sound.replace("True", text) for text in ("FALSE", "1", "", '"true"', "yes")],
         "sql": ["", "-- note", "CREATE TABLE x (\n);", INSERT + ");", insert + " ", insert.lower(), insert[:-1]]
         + [insert.replace("30", text) for text in numbers] + [insert.replace("10.5", text) for text in amounts]
-        + [insert.replace("'f'", text) for text in texts] + [insert.replace(", 30", ",30"), insert.replace("'j'", "'j', ")]
+        + [insert.replace("'f'", text) for text in texts] + [
+            insert.replace(", 30", ",30"), insert.replace("'j'", "'j', ")
+        ]
         + [insert.replace("3, 1,", f"3, {text},") for text in ("0", "2", "True", "NULL")],
     }
     lines = []
     for label, subscribers in (("censo", ["a", "b", "B"]), ("", ["a"]), ("007", ["a"]), ("a/b=c: ñ", ["a", "b"])):
-        records = [_person(rng, rng.choice([1, number])) | ({"id_persona": None} if number == 3 else {}) for number in range(25)]
+        records = [
+            _person(rng, rng.choice([1, number])) | ({"id_persona": None} if number == 3 else {})
+            for number in range(25)
+        ]
         for subscriber in subscribers:
             for file_format in ("json", "csv", "sql")[: 2 if subscriber == "B" else 3]:
-                texts = [_spelt(record, file_format) for record in records for _ in range(rng.choices([0, 1, 2], [1, 8, 1])[0])]
+                texts = [
+                    _spelt(record, file_format)
+                    for record in records
+                    for _ in range(rng.choices([0, 1, 2], [1, 8, 1])[0])
+                ]
                 texts += [texts[0][:40] + texts[1], texts[2] + texts[3], texts[4][:-3]]
                 texts += awkward[file_format] if (label, subscriber) == ("censo", "a") else []
                 lines += [
-                    {"archive_label": label, "subscriber": subscriber, "file_format": file_format, "line_no": number, "line_text": text}
+                    {
+                        "archive_label": label,
+                        "subscriber": subscriber,
+                        "file_format": file_format,
+                        "line_no": number,
+                        "line_text": text,
+                    }
                     for number, text in enumerate(texts, 1)
                 ]
     return lines
@@ -208,7 +231,9 @@ def build(seed=7):
     messages, sends = _log(rng)
 
     people = [_person(rng, rng.choice([1, rng.randint(-1, 400), rng.randint(1, 400), 2**40])) for _ in range(1600)]
-    people += [{**people[0], "ciudad": text, "nombre": text, "fecha_registro": text and text[:30]} for text in AWKWARD_TEXT]
+    people += [
+        {**people[0], "ciudad": text, "nombre": text, "fecha_registro": text and text[:30]} for text in AWKWARD_TEXT
+    ]
     people += [{**person, "id_persona": None} for person in people[:9]] + [dict.fromkeys(FIELD_NAMES)] * 2
     people += rng.choices(people, k=120)
     outbox = [*people[-300:], *({**people[1], "ingreso_mensual": float(text)} for text in ("nan", "inf", "-inf"))]
@@ -218,16 +243,31 @@ def build(seed=7):
         income = person["ingreso_mensual"]
         return {**person, "ingreso_mensual": None if income is None else Decimal(f"{income:.2f}")}
 
-    runs = [(1, "presentacion_1", 120), (2, "presentacion_1", 2100), (3, "censo", 50), (4, "silent", 7), (5, "", 0), (6, "007", -4)]
+    runs = [
+        (1, "presentacion_1", 120),
+        (2, "presentacion_1", 2100),
+        (3, "censo", 50),
+        (4, "silent", 7),
+        (5, "", 0),
+        (6, "007", -4),
+    ]
     starts = [(" Tablero\t", 100), ("tablero", 20), ("AUDITORÍA ", 150), ("auditoría", 160), ("../a*b", 10**5)]
     return {
         "zone_messages": messages,
         "send_log": sends,
-        "producer_runs": [dict(zip(("run_id", "demo_id", "total_registros"), run), started_at=START + timedelta(hours=2)) for run in runs],
+        "producer_runs": [
+            dict(zip(("run_id", "demo_id", "total_registros"), run), started_at=START + timedelta(hours=2))
+            for run in runs
+        ],
         "person_outbox": outbox,
         "personas_demo": list(map(in_cents, people)),
         "subscribers": [
-            {"subscriber_id": number, "demo_id": LABELS[number // 2], "consumer_name": name, "joined_at": START + timedelta(minutes=minutes)}
+            {
+                "subscriber_id": number,
+                "demo_id": LABELS[number // 2],
+                "consumer_name": name,
+                "joined_at": START + timedelta(minutes=minutes),
+            }
             for number, (name, minutes) in enumerate(starts)
         ],
         "offset_commits": _commits(rng, messages),

@@ -11,7 +11,9 @@ def test_job_returns_what_brute_force_finds(spark, tables, name):
     assert_same_rows(JOBS[name](spark, tables.path), getattr(expected, name)(tables))
 
 
-@pytest.mark.parametrize("name", ["blocking_messages", "missing_id_ranges", "person_identity_clusters", "upsert_personas"])
+@pytest.mark.parametrize(
+    "name", ["blocking_messages", "missing_id_ranges", "person_identity_clusters", "upsert_personas"]
+)
 def test_result_is_the_same_when_nothing_may_be_broadcast(spark, odd, settings, name):
     settings({BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert_same_rows(JOBS[name](spark, odd.path), getattr(expected, name)(odd))

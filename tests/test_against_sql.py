@@ -19,7 +19,14 @@ def test_job_returns_what_its_sql_states(spark, tables, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["consumer_lag", "income_outliers", "resume_from_commits", "run_drift", "subscribe_from_join_time", "top_earners_by_state"],
+    [
+        "consumer_lag",
+        "income_outliers",
+        "resume_from_commits",
+        "run_drift",
+        "subscribe_from_join_time",
+        "top_earners_by_state",
+    ],
 )
 def test_result_is_the_same_when_nothing_may_be_broadcast(spark, odd, settings, name):
     settings({BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})

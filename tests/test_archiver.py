@@ -61,7 +61,9 @@ def test_every_message_is_archived_once_across_a_stop_and_a_crash(odd, deliver,
     records = [pick(record, *FIELD_NAMES) for record in archived]
     assert_same_rows(archive.records(), [pick(record, *POSITION, *FIELD_NAMES) for record in archived])
     assert_same_rows(archive.read_format("json"), records)
-    assert_same_rows(archive.read_format("csv"), [{**row, **{name: row[name] or "" for name in TEXT_FIELDS}} for row in records])
+    assert_same_rows(
+        archive.read_format("csv"), [{**row, **{name: row[name] or "" for name in TEXT_FIELDS}} for row in records]
+    )
     assert_same_rows(archive.read_format("sql"), [{**row, "activo": bool(row["activo"])} for row in records])
     refused = [row for row in brute_force.checked(messages) if row["reason"]]
     assert_same_rows(archive.quarantine(), [pick(row, *archive.quarantine().columns) for row in refused])

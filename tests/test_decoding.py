@@ -19,7 +19,14 @@ TOPIC = ZONE_TOPICS[2]
 
 def rows_of(payloads):
     return [
-        {"msg_key": None, "msg_value": value, "topic": TOPIC, "msg_partition": 0, "msg_offset": offset, "msg_time": START}
+        {
+            "msg_key": None,
+            "msg_value": value,
+            "topic": TOPIC,
+            "msg_partition": 0,
+            "msg_offset": offset,
+            "msg_time": START,
+        }
         for offset, value in enumerate(payloads)
     ]
 
@@ -33,17 +40,22 @@ def test_refusals_name_the_first_fault(spark):
         None: "no_value", b"": "no_value", b"{\xff}": "bad_utf8", b'{"id_persona":': "bad_json",
         b"{'id_persona': 1}": "bad_json", b'{"ingreso_mensual": NaN}': "bad_json", b"{} x": "bad_json",
         b"[1]": "not_object", b"null": "not_object", b'{"edad": "30"}': "wrong_type", b'{"activo": 1}': "wrong_type",
-        b'{"id_persona": 3000000000}': "wrong_type", b"{}": None, b'{"edad": "x", "edad": 3}': None, b'{"nombre": 7}': None,
+        b'{"id_persona": 3000000000}': "wrong_type", b"{}": None, b'{"edad": "x", "edad": 3}': None,
+        b'{"nombre": 7}': None,
     }
     assert [row["reason"] for row in read(spark, validate, *reasons)] == list(reasons.values())
 
 
 def test_defaults_fill_absent_keys_but_not_explicit_nulls(spark):
-    empty, nulled = read(spark, lambda rows: normalize(rows, label="mine"), b"{}", b'{"edad": null, "demo_id": "other"}')
+    empty, nulled = read(
+        spark, lambda rows: normalize(rows, label="mine"), b"{}", b'{"edad": null, "demo_id": "other"}'
+    )
     assert pick(empty, "id_persona", "demo_id", "zona", "nombre", "ingreso_mensual", "activo") == {
         "id_persona": 0, "demo_id": "mine", "zona": TOPIC, "nombre": "", "ingreso_mensual": 0.0, "activo": False,
     }
-    assert pick(nulled, "edad", "demo_id", "antiguedad_anos") == {"edad": None, "demo_id": "other", "antiguedad_anos": 0}
+    assert pick(nulled, "edad", "demo_id", "antiguedad_anos") == {
+        "edad": None, "demo_id": "other", "antiguedad_anos": 0
+    }
 
 
 def test_an_ill_typed_field_is_null_and_the_others_survive(spark):
@@ -57,7 +69,9 @@ def test_an_ill_typed_field_is_null_and_the_others_survive(spark):
 def test_reading_fewer_fields_gives_the_same_values(spark, fields):
     messages = frame(spark, rows_of(AWKWARD_PAYLOADS), MESSAGE_SCHEMA)
     for reading in (decode, validate, normalize):
-        assert_same_rows(reading(messages, fields).select("msg_offset", *fields), reading(messages).select("msg_offset", *fields))
+        assert_same_rows(
+            reading(messages, fields).select("msg_offset", *fields), reading(messages).select("msg_offset", *fields)
+        )
 
 
 def test_only_exact_topic_names_are_united_and_repeats_stay(spark):
@@ -70,11 +84,15 @@ def test_repaired_messages_pass_validation_and_keep_their_other_text(spark):
     (attempt,) = read(spark, lambda rows: repair(validate(rows, ())), payload)
     assert attempt["repaired_value"].startswith(payload.rstrip()[:-1])
     (again,) = read(spark, validate, attempt["repaired_value"])
-    assert pick(again, "reason", "edad", "activo", "nombre") == {"reason": None, "edad": 30, "activo": True, "nombre": "Ana"}
+    assert pick(again, "reason", "edad", "activo", "nombre") == {
+        "reason": None, "edad": 30, "activo": True, "nombre": "Ana"
+    }
 
 
 _TEXT = st.text(st.characters(codec="utf-8", exclude_characters="'"), max_size=5)
-_VALUES = st.one_of(st.none(), st.booleans(), st.integers(-(2**32), 2**32), st.sampled_from([0.5, -1.25, [], {"a": 1}]), _TEXT)
+_VALUES = st.one_of(
+    st.none(), st.booleans(), st.integers(-(2**32), 2**32), st.sampled_from([0.5, -1.25, [], {"a": 1}]), _TEXT
+)
 _MEMBERS = st.lists(st.tuples(st.sampled_from([*TYPED_FIELDS, "estado", "otro"]), _VALUES), max_size=5)
 
 
@@ -92,5 +110,9 @@ def test_torn_and_glued_payloads_are_read_as_python_reads_them(spark, payloads):
     rows = rows_of(payloads)
     messages, columns = frame(spark, rows, MESSAGE_SCHEMA), ("msg_offset", *FIELD_NAMES)
     assert_same_rows(decode(messages).select(*columns), [pick(row, *columns) for row in brute_force.decoded(rows)])
-    assert_same_rows(accepted(normalize(messages)).select(*columns), [pick(row, *columns) for row in brute_force.archived(rows)])
-    assert [row["reason"] for row in read(spark, validate, *payloads)] == [row["reason"] for row in brute_force.checked(rows)]
+    assert_same_rows(
+        accepted(normalize(messages)).select(*columns), [pick(row, *columns) for row in brute_force.archived(rows)]
+    )
+    assert [row["reason"] for row in read(spark, validate, *payloads)] == [
+        row["reason"] for row in brute_force.checked(rows)
+    ]

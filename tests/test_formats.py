@@ -52,7 +52,9 @@ def test_csv_is_standard_with_one_header_per_file(spark, odd, tmp_path):
     def spelt(name, value):
         return "" if value is None else str(value).lower() if name == "activo" else str(value)
 
-    assert_same_rows(records, [{name: spelt(name, value) for name, value in row.items()} for row in odd.rows("personas_demo")])
+    assert_same_rows(
+        records, [{name: spelt(name, value) for name, value in row.items()} for row in odd.rows("personas_demo")]
+    )
 
 
 def test_a_database_loads_the_sql_script_into_the_same_rows(spark, odd, tmp_path):
@@ -67,7 +69,9 @@ def test_a_database_loads_the_sql_script_into_the_same_rows(spark, odd, tmp_path
     assert all(column in script for column in ("genero VARCHAR(10)", "ingreso_mensual DECIMAL(10,2)", "activo BOOLEAN"))
     with duckdb.connect() as database:
         loaded = database.execute(script + "SELECT * FROM personas_demo").fetchall()
-    assert_same_rows([dict(zip(FIELD_NAMES, row)) for row in loaded], [{**row, "activo": bool(row["activo"])} for row in rows])
+    assert_same_rows(
+        [dict(zip(FIELD_NAMES, row)) for row in loaded], [{**row, "activo": bool(row["activo"])} for row in rows]
+    )
 
 
 def test_amounts_have_two_decimals_or_all_of_theirs(spark):
@@ -76,7 +80,9 @@ def test_amounts_have_two_decimals_or_all_of_theirs(spark):
     assert dict(amounts.select("amount", amount_text(amounts.amount)).collect()) == spellings
 
 
-@pytest.mark.parametrize("job", [publishing.export_jsonl, messages.reject_invalid_payloads, people.standardize_personas])
+@pytest.mark.parametrize(
+    "job", [publishing.export_jsonl, messages.reject_invalid_payloads, people.standardize_personas]
+)
 def test_existing_output_is_never_overwritten(spark, odd, tmp_path, job):
     (tmp_path / "keep.txt").write_text("mine")
     with pytest.raises(AnalysisException, match="already exists"):

@@ -35,25 +35,45 @@ def indicators(rows, name):
 
 
 def use_of(row, needs_filling):
-    return "fill" if needs_filling else "test" if row["id_persona"] is not None and row["id_persona"] % 7 == 0 else "train"
+    is_held_out = row["id_persona"] is not None and row["id_persona"] % 7 == 0
+    return "fill" if needs_filling else "test" if is_held_out else "train"
 
 
 def test_adjusted_means_are_the_least_squares_levels(spark, tables):
-    rows = [row for row in tables.rows("personas_demo") if (row["ingreso_mensual"] or 0) > 0 and None not in (row["estado"], row["ocupacion"])]
+    rows = [
+        row
+        for row in tables.rows("personas_demo")
+        if (row["ingreso_mensual"] or 0) > 0 and None not in (row["estado"], row["ocupacion"])
+    ]
     (states, names), (occupations, _) = indicators(rows, "estado"), indicators(rows, "ocupacion")
     income = matrix(rows, ["ingreso_mensual"])[:, 0]
     fitted = np.linalg.lstsq(np.hstack([states, occupations]), income, rcond=None)[0]
     levels = fitted[: len(names)] + (occupations @ fitted[len(names) :]).mean()
     assert_same_rows(jobs.adjusted_state_income(spark, tables.path), [
-        {"estado": name, "records": int(member.sum()), "raw_mean": float(income[member > 0].mean()), "adjusted_mean": float(level)}
+        {
+            "estado": name,
+            "records": int(member.sum()),
+            "raw_mean": float(income[member > 0].mean()),
+            "adjusted_mean": float(level),
+        }
         for name, member, level in zip(names, states.T, levels)
     ])
 
 
 @pytest.mark.parametrize("cells_in_memory", [0, 100])
 def test_unconnected_sets_of_states_are_each_adjusted_on_their_own(spark, cells_in_memory):
-    cells = [("a", "x", 100), ("a", "y", 300), ("b", "y", 400), ("b", "y", 400), ("c", "z", 900), ("d", "z", 500), (None, "x", 7)]
-    rows = table_of(spark, [{"estado": state, "ocupacion": job, "ingreso_mensual": Decimal(income)} for state, job, income in cells])
+    cells = [
+        ("a", "x", 100),
+        ("a", "y", 300),
+        ("b", "y", 400),
+        ("b", "y", 400),
+        ("c", "z", 900),
+        ("d", "z", 500),
+        (None, "x", 7),
+    ]
+    rows = table_of(
+        spark, [{"estado": state, "ocupacion": job, "ingreso_mensual": Decimal(income)} for state, job, income in cells]
+    )
     levels = dict(adjusting.adjusted_state_income(rows, cells_in_memory).select("estado", "adjusted_mean").collect())
     assert levels == pytest.approx({"a": 250, "b": 350, "c": 900, "d": 500})
 
@@ -61,12 +81,17 @@ def test_unconnected_sets_of_states_are_each_adjusted_on_their_own(spark, cells_
 def test_segments_are_as_tight_as_the_best_of_ten_plain_runs(spark, tables, tmp_path):
     assigned = as_dicts(jobs.person_segments(spark, tables.path, f"{tmp_path}/model"))
     columns = (*PERSON_KEY, *segmenting.FEATURES)
-    assert_same_rows([pick(row, *columns) for row in assigned], [pick(row, *columns) for row in tables.rows("personas_demo") if within(row, *RANGES)])
+    assert_same_rows(
+        [pick(row, *columns) for row in assigned],
+        [pick(row, *columns) for row in tables.rows("personas_demo") if within(row, *RANGES)],
+    )
     points = matrix(assigned, segmenting.FEATURES)
     points /= points.std(axis=0)
 
     def spread(labels):
-        return sum(((points[labels == label] - points[labels == label].mean(axis=0)) ** 2).sum() for label in set(labels))
+        return sum(
+            ((points[labels == label] - points[labels == label].mean(axis=0)) ** 2).sum() for label in set(labels)
+        )
 
     def plain_run(seed):
         centres = points[np.random.default_rng(seed).choice(len(points), 5, replace=False)]
@@ -85,8 +110,12 @@ def test_segments_are_as_tight_as_the_best_of_ten_plain_runs(spark, tables, tmp_
 
 @pytest.mark.parametrize("cents", [[0], [0, 1, 2], [0, 1, 2, 3, 5_000_000], [0, 1, 2, 3, 4, 5, 5_000_000]])
 def test_all_five_segments_are_used_unless_there_are_fewer_points(spark, cents):
-    rows = table_of(spark, [{"edad": 30, "antiguedad_anos": 2, "ingreso_mensual": 8000 + Decimal(cent) / 100} for cent in cents * 3])
-    assigned = sorted(segmenting.fit_segments(rows).assign(rows).select("ingreso_mensual", "segment").distinct().collect())
+    rows = table_of(
+        spark, [{"edad": 30, "antiguedad_anos": 2, "ingreso_mensual": 8000 + Decimal(cent) / 100} for cent in cents * 3]
+    )
+    assigned = sorted(
+        segmenting.fit_segments(rows).assign(rows).select("ingreso_mensual", "segment").distinct().collect()
+    )
     segments = [segment for _, segment in assigned]
     assert len(segments) == len(cents) and segments == sorted(segments)
     assert set(segments) == set(range(1, min(len(cents), 5) + 1))
@@ -134,7 +163,9 @@ def test_activity_model_is_as_good_as_a_plain_logistic_fit_and_reusable(spark, t
     loss = log_loss(*matrix([row for row in predicted if row["row_use"] == "test"], ["activo", "active_probability"]).T)
     assert loss <= 1.01 * log_loss(active[uses == "test"], probability[uses == "test"])
     assert spark.read.parquet(f"{tmp_path}/test_result").first().log_loss == pytest.approx(loss)
-    assert predicting.predict_activity(PipelineModel.load(f"{tmp_path}/model"), table_of(spark, rows[:1])).first().active_probability > 0
+    assert predicting.predict_activity(
+        PipelineModel.load(f"{tmp_path}/model"), table_of(spark, rows[:1])
+    ).first().active_probability > 0
 
 
 def test_models_learn_from_a_single_training_row_and_from_no_other(spark):
@@ -144,8 +175,13 @@ def test_models_learn_from_a_single_training_row_and_from_no_other(spark):
         {**person, "id_persona": 7, "ingreso_mensual": Decimal(60000), "activo": True},
     ])
     incomes, flags = predicting.income_rows(rows), predicting.activity_rows(rows)
-    assert [row.predicted_income for row in predicting.predict_income(predicting.fit_income(incomes), incomes).collect()] == [9000, 9000]
-    assert all(row.active_probability < 0.01 for row in predicting.predict_activity(predicting.fit_activity(flags), flags).collect())
+    assert [
+        row.predicted_income for row in predicting.predict_income(predicting.fit_income(incomes), incomes).collect()
+    ] == [9000, 9000]
+    assert all(
+        row.active_probability < 0.01
+        for row in predicting.predict_activity(predicting.fit_activity(flags), flags).collect()
+    )
     untrained = incomes.where("id_persona = 7")
     assert predicting.predict_income(predicting.fit_income(untrained), untrained).first().predicted_income is None
 
@@ -164,7 +200,9 @@ def test_sample_draws_distinct_rows_per_state_with_their_weights(spark, tables):
 
 
 def test_sample_favours_neither_ids_nor_repeated_rows(spark):
-    rows = table_of(spark, [{"id_persona": number, "estado": str(number % 20)} for number in [*range(4000), *list(range(1000)) * 5]])
+    rows = table_of(
+        spark, [{"id_persona": number, "estado": str(number % 20)} for number in [*range(4000), *list(range(1000)) * 5]]
+    )
     quarters = Counter(row.id_persona // 1000 for row in demographics.stratified_sample(rows, 40, seed=5).collect())
     assert all(160 < quarters[quarter] < 240 for quarter in range(4))
 
@@ -179,12 +217,15 @@ def test_fuzzy_matching_finds_re_registrations_and_few_strangers(spark):
 
     def slipped(name):
         at = rng.randrange(1, len(name) - 1)
-        return name[:at] + rng.choice([name[at + 1] + name[at], name[at], "x" + name[at : at + 2], "x" + name[at + 1]]) + name[at + 2 :]
+        return name[:at] + rng.choice(
+            [name[at + 1] + name[at], name[at], "x" + name[at : at + 2], "x" + name[at + 1]]
+        ) + name[at + 2 :]
 
     originals = [
         {"demo_id": "first", "id_persona": number, "nombre": rng.choice(given_names), "apellido": rng.choice(surnames),
          "ciudad": rng.choice(cities), "edad": rng.randint(18, 65), "antiguedad_anos": rng.randint(1, 15),
-         "ingreso_mensual": Decimal(rng.randint(800_000, 6_500_000)) / 100, **{name: rng.choice(values) for name, values in CATEGORIES.items()}}
+         "ingreso_mensual": Decimal(rng.randint(800_000, 6_500_000)) / 100,
+         **{name: rng.choice(values) for name, values in CATEGORIES.items()}}
         for number in range(1, 2001)
     ]
     changes = [
@@ -195,7 +236,9 @@ def test_fuzzy_matching_finds_re_registrations_and_few_strangers(spark):
         lambda person: {},
     ]
     again = [{**person, "demo_id": "second", **changes[person["id_persona"] % 5](person)} for person in originals[:500]]
-    links = as_dicts(identity.probable_matches(table_of(spark, [*originals, *again, *again[:9], {"demo_id": "x", "id_persona": 1}])))
+    links = as_dicts(
+        identity.probable_matches(table_of(spark, [*originals, *again, *again[:9], {"demo_id": "x", "id_persona": 1}]))
+    )
 
     true = [link for link in links if link["id_persona"] == link["match_id_persona"]]
     assert len(true) == len(again) and len(true) >= 0.98 * len(links)

@@ -35,7 +35,9 @@ def rows():
 
 def test_neighbours_are_found_across_chunks(spark, rows):
     pairs = [(*row, *before[1:]) for before, row in pairwise(sorted(rows)) if before[0] == row[0]]
-    assert sorted(ordered.neighbours(frame(spark, rows, SCHEMA), ["key"], "at", F.shiftright("at", 3)).collect()) == pairs
+    assert sorted(
+        ordered.neighbours(frame(spark, rows, SCHEMA), ["key"], "at", F.shiftright("at", 3)).collect()
+    ) == pairs
 
 
 def test_running_totals_carry_across_chunks(spark, rows):
@@ -49,7 +51,9 @@ def test_totals_from_a_mark_cover_exactly_the_rows_at_or_above_it(spark, rows):
     marks = [(key, at) for key in ("hot", "few", "none") for at in (-999, -1, 0, rows[0][1], rows[0][1] + 1, 999)]
     totals = {"count": ordered.sum_of(F.lit(1)), "least": ordered.least_of(F.col("value"))}
     axis = ordered.Axis("at", F.shiftright("at", 3), 4)
-    result = ordered.with_totals_from(frame(spark, marks, "key string, at bigint"), frame(spark, rows * 2, SCHEMA), ["key"], axis, totals)
+    result = ordered.with_totals_from(
+        frame(spark, marks, "key string, at bigint"), frame(spark, rows * 2, SCHEMA), ["key"], axis, totals
+    )
     above = {mark: [value for key, at, value in rows * 2 if key == mark[0] and at >= mark[1]] for mark in marks}
     assert set(result.collect()) == {(*mark, len(values), min(values, default=None)) for mark, values in above.items()}
 
@@ -65,7 +69,10 @@ def test_quantiles_are_exact_with_ties_and_null_keys(spark, rows):
     rows = [*rows, (None, 0, 3), (None, 1, None), ("empty", 0, None)]
     fractions = {f"q{number}": Fraction(number, 20) for number in (0, 1, 10, 19, 20)}
     result = exact_quantiles(frame(spark, rows, SCHEMA), ["key"], "value", F.shiftright("value", 3), fractions)
-    groups = {key: sorted(row[2] for row in rows if row[0] == key and row[2] is not None) for key in ("hot", "few", "one", None)}
+    groups = {
+        key: sorted(row[2] for row in rows if row[0] == key and row[2] is not None)
+        for key in ("hot", "few", "one", None)
+    }
     assert set(result.collect()) == {
         (key, len(values), *(values[max(math.ceil(share * len(values)), 1) - 1] for share in fractions.values()))
         for key, values in groups.items()
@@ -107,7 +114,9 @@ def test_hot_keys_are_reported_within_their_bounds(spark, tables):
 
 
 def test_a_lookup_is_broadcast_only_within_the_limit_and_else_split_for_a_hot_key(spark, settings):
-    facts = spark.range(0, 90_000, numPartitions=6).select(F.when(F.col("id") % 3 > 0, F.col("id") % 500).otherwise(0).alias("key"), "id")
+    facts = spark.range(0, 90_000, numPartitions=6).select(
+        F.when(F.col("id") % 3 > 0, F.col("id") % 500).otherwise(0).alias("key"), "id"
+    )
     lookup = spark.range(500).groupBy(F.col("id").alias("key")).count()
     assert "BroadcastHashJoin" in final_plan(facts.join(as_lookup(lookup), "key"))
     settings({

@@ -25,7 +25,8 @@ def test_every_run_gets_dense_ids_routed_in_turn(spark, tables):
     published = as_dicts(publishing.produce_people(spark, tables.path))
     asked = [
         {"run_id": run["run_id"], "demo_id": run["demo_id"], "id_persona": person, "msg_key": str(person),
-         "topic": ZONE_TOPICS[(person - 1) % 5], "topic_destino": ZONE_TOPICS[(person - 1) % 5], "zona": ZONES[(person - 1) % 5]}
+         "topic": ZONE_TOPICS[(person - 1) % 5], "topic_destino": ZONE_TOPICS[(person - 1) % 5],
+         "zona": ZONES[(person - 1) % 5]}
         for run in tables.rows("producer_runs")
         for person in range(1, run["total_registros"] + 1)
     ]
@@ -103,6 +104,10 @@ def test_kafka_options_subscribe_to_all_topics_and_can_be_overridden(spark):
 def test_kafka_columns_map_to_messages_with_times_in_utc(spark):
     sent = logs.to_kafka_columns(frame(spark, [("t", b"1", b"{}")], "topic string, msg_key binary, msg_value binary"))
     stored = sent.withColumns({
-        "partition": F.lit(2), "offset": F.lit(2**31), "timestamp": F.lit("2025-11-02 09:30:00.000001Z").cast("timestamp"),
+        "partition": F.lit(2),
+        "offset": F.lit(2**31),
+        "timestamp": F.lit("2025-11-02 09:30:00.000001Z").cast("timestamp"),
     })
-    assert logs.from_kafka_columns(stored).collect() == [(b"1", b"{}", "t", 2, 2**31, datetime(2025, 11, 2, 9, 30, 0, 1))]
+    assert logs.from_kafka_columns(stored).collect() == [
+        (b"1", b"{}", "t", 2, 2**31, datetime(2025, 11, 2, 9, 30, 0, 1))
+    ]

@@ -27,7 +27,9 @@ def in_instalments(spark, odd, tmp_path):
         odd_tables.write_table(tmp_path / "producer_runs.parquet", "producer_runs", odd.rows("producer_runs"))
         for third in range(3):
             for table in ("zone_messages", "send_log"):
-                odd_tables.write_table(tmp_path / f"{table}.parquet" / f"{third}.parquet", table, odd.rows(table)[third::3])
+                odd_tables.write_table(
+                    tmp_path / f"{table}.parquet" / f"{third}.parquet", table, odd.rows(table)[third::3]
+                )
             result = JOBS[name](spark, str(tmp_path), f"{tmp_path}/out")
         return result
 
@@ -37,7 +39,9 @@ def in_instalments(spark, odd, tmp_path):
 @pytest.fixture
 def three_batches(spark, odd, tmp_path):
     for third in range(3):
-        odd_tables.write_table(tmp_path / "log" / f"{third}.parquet", "zone_messages", odd.rows("zone_messages")[third::3])
+        odd_tables.write_table(
+            tmp_path / "log" / f"{third}.parquet", "zone_messages", odd.rows("zone_messages")[third::3]
+        )
     return FolderLog(spark, tmp_path / "log", {"maxFilesPerTrigger": "1"}).stream()
 
 
@@ -63,8 +67,13 @@ def check_one_of_each_copy(result, tables):
     for row in as_dicts(result):
         survivors.append(messages[tuple(pick(row, *POSITION).values())])
         value = survivors[-1]["msg_value"]
-        assert row == {**pick(survivors[-1], *POSITION, "msg_time", *PERSON_KEY), "value_bytes": None if value is None else len(value)}
-    assert len(survivors) == len(grouped(survivors, *content)) == len(grouped(messages.values(), *content)) < len(messages)
+        assert row == {
+            **pick(survivors[-1], *POSITION, "msg_time", *PERSON_KEY),
+            "value_bytes": None if value is None else len(value),
+        }
+    assert len(survivors) == len(grouped(survivors, *content)) == len(
+        grouped(messages.values(), *content)
+    ) < len(messages)
 
 
 def test_retries_are_dropped(spark, tables):
@@ -76,7 +85,9 @@ def test_retries_are_recognised_across_restarts(odd, in_instalments):
 
 
 def test_distinct_people_are_estimated_within_five_percent(spark, tables):
-    named = [row for row in brute_force.decoded(tables.rows("zone_messages")) if None not in pick(row, *PERSON_KEY).values()]
+    named = [
+        row for row in brute_force.decoded(tables.rows("zone_messages")) if None not in pick(row, *PERSON_KEY).values()
+    ]
     groups = {(False, state): rows for (state,), rows in grouped(named, "estado").items()} | {(True, None): named}
     estimates = as_dicts(live.approx_distinct_people(spark, tables.path))
     assert len(estimates) == len(groups)
@@ -96,7 +107,9 @@ def test_repeating_and_reordering_messages_leaves_the_estimate_of_people_alone(s
     estimates = []
     for name, files in {"once": [messages], "twice": [messages[::-1], messages[:900], messages[900:]]}.items():
         for number, rows in enumerate(files):
-            odd_tables.write_table(tmp_path / name / "zone_messages.parquet" / f"{number}.parquet", "zone_messages", rows)
+            odd_tables.write_table(
+                tmp_path / name / "zone_messages.parquet" / f"{number}.parquet", "zone_messages", rows
+            )
         estimates.append(live.approx_distinct_people(spark, f"{tmp_path}/{name}").drop("messages"))
     assert_same_rows(*estimates)
     assert abs(estimates[0].where("is_total").first().approx_people - 30_000) < 1_500
@@ -104,7 +117,9 @@ def test_repeating_and_reordering_messages_leaves_the_estimate_of_people_alone(s
 
 def check_quantiles(result, tables):
     states = grouped(brute_force.decoded(tables.rows("zone_messages")), "estado")
-    incomes = {state: expected.finite_incomes(rows) for (state,), rows in states.items() if expected.finite_incomes(rows)}
+    incomes = {
+        state: expected.finite_incomes(rows) for (state,), rows in states.items() if expected.finite_incomes(rows)
+    }
     estimates = as_dicts(result)
     assert Counter(row["estado"] for row in estimates) == Counter(list(incomes))
     for row in estimates:
@@ -131,7 +146,9 @@ def test_both_results_are_shown_after_every_batch_and_hidden_groups_keep_countin
     shown = capsys.readouterr().out
     assert all(f"{name}, batch {batch}" in shown for name in (ZONE_RESULT, STATE_RESULT) for batch in range(3))
     assert "|datos-usuarios-zona1|" in shown
-    all_groups = [{name: value for name, value in row.items() if name != "place"} for row in expected.both_live_results(odd)]
+    all_groups = [
+        {name: value for name, value in row.items() if name != "place"} for row in expected.both_live_results(odd)
+    ]
     assert len(all_groups) > 30
     assert_same_rows(analytics.all_groups(), all_groups)
 
@@ -149,7 +166,9 @@ def test_a_failure_of_either_result_is_raised_and_stops_the_other(three_batches,
 
 def test_history_holds_every_version_and_ends_with_the_final_one(spark, odd):
     history = live.live_result_history(spark, odd.path)
-    totals = history.where(F.col("result_name") == ZONE_RESULT).groupBy("batch_id").sum("total").orderBy("batch_id").collect()
+    totals = history.where(
+        F.col("result_name") == ZONE_RESULT
+    ).groupBy("batch_id").sum("total").orderBy("batch_id").collect()
     assert [batch for batch, _ in totals] == [0, 1, 2, 3] and totals[0][1] < totals[-1][1]
     assert_same_rows(history.where("batch_id = 3").drop("batch_id"), expected.live_analytics(odd))
 
@@ -164,7 +183,9 @@ def test_a_batch_that_was_stored_but_not_committed_counts_once(odd, three_batche
         UpdatedTable("counts", counts, f"{tmp_path}/out", PARTITION, snapshot_every=2, after_batch=crash).catch_up()
     table = UpdatedTable("counts", counts, f"{tmp_path}/out", PARTITION, snapshot_every=2)
     partitions = grouped(brute_force.in_zones(odd.rows("zone_messages")), *PARTITION)
-    assert_same_rows(table.catch_up(), [{**pick(rows[0], *PARTITION), "count": len(rows)} for rows in partitions.values()])
+    assert_same_rows(
+        table.catch_up(), [{**pick(rows[0], *PARTITION), "count": len(rows)} for rows in partitions.values()]
+    )
     assert [row.batch_id for row in table.history().select("batch_id").distinct().collect()] == [1]
 
 

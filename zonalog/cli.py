@@ -4,7 +4,8 @@ import argparse
 import getpass
 import logging
 import os
-from collections.abc import Sequence
+import signal
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,7 +48,9 @@ def _records(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _produce(spark: SparkSession, options: argparse.Namespace) -> None:
     totals_path = f"{_output(spark, options)}/running_totals"
-    report, totals = producer.produce(spark, _log(spark, options), totals_path, options.label, options.count, options.seed)
+    report, totals = producer.produce(
+        spark, _log(spark, options), totals_path, options.label, options.count, options.seed
+    )
     totals.orderBy("id_persona").drop("run_id").show(options.rows, truncate=False)
     print(report)
 
@@ -82,7 +85,9 @@ def _offsets(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run_all(spark: SparkSession, options: argparse.Namespace) -> None:
     subscriber = Subscriber(options.label, options.subscriber)
-    tallies = system.publish_archive_analyze(_records(spark, options), _log(spark, options), _output(spark, options), subscriber)
+    tallies = system.publish_archive_analyze(
+        _records(spark, options), _log(spark, options), _output(spark, options), subscriber
+    )
     tallies.orderBy("topic").show(truncate=False)
 
 
@@ -102,58 +107,54 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def _options(*arguments: tuple[str, dict]) -> argparse.ArgumentParser:
-    group = argparse.ArgumentParser(add_help=False)
-    for flag, details in arguments:
-        group.add_argument(flag, **details)
-    return group
+def _option_groups() -> dict[str, argparse.ArgumentParser]:
+    """Declare the options that several commands share."""
+    names = ("session", "log", "output", "label", "subscriber", "records", "topics", "stream")
+    groups = {name: argparse.ArgumentParser(add_help=False) for name in names}
+    settings = {"type": _setting, "action": "append", "default": [], "metavar": "KEY=VALUE"}
+    label = os.environ.get("DEMO_ID", DEFAULT_LABEL)
+    subscriber = os.environ.get("CONSUMER_NAME") or getpass.getuser()
+
+    groups["session"].add_argument("--local", type=int, metavar="CORES", help="run here, not under spark-submit")
+    groups["session"].add_argument("--conf", **settings, help="a Spark setting")
+    groups["session"].add_argument("--rows", type=int, default=100, help="rows of a result to print (default: 100)")
+    groups["log"].add_argument("--log", required=True, help="kafka://host:port[,host:port...] or a folder")
+    groups["log"].add_argument("--log-option", **settings, help="an option for Spark's Kafka or file source")
+    groups["output"].add_argument("--output", help="folder to write to; a stream resumes from it (default: a new one)")
+    groups["label"].add_argument("--label", default=label, help="run label (default: %(default)s)")
+    groups["subscriber"].add_argument("--subscriber", default=subscriber, help="name (default: %(default)s)")
+    groups["records"].add_argument("--records", required=True, help="Parquet table of records without topic and zone")
+    groups["topics"].add_argument("--topics", nargs="+", default=ZONE_TOPICS, help="(default: the five zone topics)")
+    groups["stream"].add_argument("--start", choices=(LATEST, EARLIEST), default=LATEST, help="for a new reader")
+    groups["stream"].add_argument("--once", action="store_true", help="stop after catching up instead of waiting")
+    return groups
 
 
 def _parser() -> argparse.ArgumentParser:
-    settings = {"type": _setting, "action": "append", "default": [], "metavar": "KEY=VALUE"}
-    session = _options(
-        ("--local", {"type": int, "metavar": "CORES", "help": "run on this machine rather than under spark-submit"}),
-        ("--conf", {**settings, "help": "a Spark setting"}),
-        ("--rows", {"type": int, "default": 100, "help": "rows of a result to print (default: %(default)s)"}),
-    )
-    log = _options(
-        ("--log", {"required": True, "help": "kafka://host:port[,host:port...] or a folder"}),
-        ("--log-option", {**settings, "help": "an option for Spark's Kafka or file source"}),
-    )
-    output = _options(("--output", {"help": "folder for what is written; a stream resumes from it (default: a new one)"}))
-    label = _options(
-        ("--label", {"default": os.environ.get("DEMO_ID", DEFAULT_LABEL), "help": "run label (default: %(default)s)"})
-    )
-    subscriber = _options(
-        ("--subscriber", {"default": os.environ.get("CONSUMER_NAME") or getpass.getuser(), "help": "(default: %(default)s)"})
-    )
-    records = _options(("--records", {"required": True, "help": "Parquet table of records without topic and zone"}))
-    topics = _options(("--topics", {"nargs": "+", "default": ZONE_TOPICS, "help": "(default: the five zone topics)"}))
-    stream = _options(
-        ("--start", {"choices": (LATEST, EARLIEST), "default": LATEST, "help": "for a new reader (default: latest)"}),
-        ("--once", {"action": "store_true", "help": "stop after catching up instead of waiting for more"}),
-    )
-
     parser = argparse.ArgumentParser(prog="zonalog", description="Publish, archive and analyse person records.")
     commands = parser.add_subparsers(dest="command", required=True)
+    groups = _option_groups()
 
-    def command(name: str, run, purpose: str, *groups: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=purpose, description=purpose, parents=[*groups, session])
+    def command(name: str, run: Callable, purpose: str, *shared: str) -> argparse.ArgumentParser:
+        parents = [groups[group] for group in (*shared, "session")]
+        added = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
         added.set_defaults(run=run)
         return added
 
-    produce = command("produce", _produce, "generate a run of records and publish it", log, label, output)
-    produce.add_argument("--count", type=int, default=os.environ.get("TOTAL_REGISTROS", DEFAULT_RECORD_COUNT))
+    reading = ("log", "topics", "stream", "output")
+    count = os.environ.get("TOTAL_REGISTROS", DEFAULT_RECORD_COUNT)
+
+    produce = command("produce", _produce, "generate a run of records and publish it", "log", "label", "output")
+    produce.add_argument("--count", type=int, default=count, help="records to generate (default: %(default)s)")
     produce.add_argument("--seed", type=int, help="makes the run repeatable (default: from the clock)")
-    command("publish", _publish, "route and publish stored records", records, log, output)
-    archive = command("archive", _archive, "archive the log as JSON Lines, CSV and SQL", log, label, subscriber, stream)
+    command("publish", _publish, "route and publish stored records", "records", "log", "output")
+    archive = command("archive", _archive, "archive as JSON Lines, CSV and SQL", "log", "label", "subscriber", "stream")
     archive.add_argument("--output", required=True, help="folder that holds all subscribers' archives")
-    command("analyze", _analyze, "show records per zone and mean income per state, live", log, topics, stream, output)
-    monitor = command("monitor", _monitor, "keep one of the other live tables", log, topics, stream, output)
-    monitor.add_argument("name", choices=_MONITORS)
-    command("offsets", _offsets, "list the log's partitions and where each ends", log, topics)
-    command("run-all", _run_all, "publish, archive and count, and compare", records, log, label, subscriber, output)
-    job = command("job", _job, "run a named job over a data folder", output)
+    command("analyze", _analyze, "show records per zone and mean income per state, live", *reading)
+    command("monitor", _monitor, "keep one of the other live tables", *reading).add_argument("name", choices=_MONITORS)
+    command("offsets", _offsets, "list the log's partitions and where each ends", "log", "topics")
+    command("run-all", _run_all, "publish, archive and count", "records", "log", "label", "subscriber", "output")
+    job = command("job", _job, "run a named job over a data folder", "output")
     job.add_argument("name", choices=catalog.JOBS, metavar="name", help="see the jobs command")
     job.add_argument("--data", required=True, help="folder that holds the tables")
     job.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table instead of printing it")
@@ -170,8 +171,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("zonalog").setLevel(logging.INFO)
+    if spark is None:
+        spark = start_session(f"zonalog {options.command}", options.local, dict(options.conf))
+        # PySpark's own handler cancels all jobs, which would make a running batch fail rather than stop.
+        signal.signal(signal.SIGINT, signal.default_int_handler)
     try:
-        options.run(spark or start_session(f"zonalog {options.command}", options.local, dict(options.conf)), options)
+        options.run(spark, options)
     except KeyboardInterrupt:
         logger.info("stopped; run the same command with the same output folder to resume")
         return 130

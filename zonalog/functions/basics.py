@@ -1,7 +1,7 @@
 """Small helpers that the other expressions share."""
 
 import operator
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -22,6 +22,10 @@ def array_of(values: Iterable) -> Column:
     return F.array(*map(F.lit, values))
 
 
+def map_of(entries: Mapping) -> Column:
+    return F.map_from_arrays(array_of(entries), array_of(entries.values()))
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Compute a costly value once for an expression that mentions it often.
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from zonalog.functions.basics import array_of
+from zonalog.functions.basics import array_of, map_of
 from zonalog.vocabulary import UNKNOWN_ZONE, ZONE_OF_TOPIC, ZONE_TOPICS
 
 
@@ -17,8 +17,7 @@ def topic_for_id(person_id: Column, topics: Sequence[str] = ZONE_TOPICS) -> Colu
 
 def zone_for_topic(topic: Column) -> Column:
     """Return a topic's zone. Only the exact names count, so ``...zona6`` belongs to the unknown zone."""
-    zones = F.map_from_arrays(array_of(ZONE_OF_TOPIC), array_of(ZONE_OF_TOPIC.values()))
-    return F.coalesce(F.try_element_at(zones, topic), F.lit(UNKNOWN_ZONE))
+    return F.coalesce(F.try_element_at(map_of(ZONE_OF_TOPIC), topic), F.lit(UNKNOWN_ZONE))
 
 
 def key_for_id(person_id: Column) -> Column:

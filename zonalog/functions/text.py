@@ -2,13 +2,13 @@
 
 import string
 import unicodedata
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from zonalog.functions.basics import array_of
+from zonalog.functions.basics import map_of
 
 # Unicode white space plus the four ASCII separators, which is what Python's ``str.strip`` removes.
 _SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
@@ -42,12 +42,9 @@ def fold(text: Column) -> Column:
     return F.translate(F.regexp_replace(text, rf"{_SPACE}|\p{{M}}", ""), *_plain_letters())
 
 
-def standard_spelling(text: Column, spellings: Mapping[str, str]) -> Column:
-    """Look text up among ASCII ``spellings``, ignoring case, accents and white space; null if it is none."""
-
-    def look_up(key: Column, table: Mapping[str, str]) -> Column:
-        return F.try_element_at(F.map_from_arrays(array_of(table), array_of(table.values())), key)
-
+def standard_spelling(text: Column, values: Sequence[str], synonyms: Mapping[str, str] | None = None) -> Column:
+    """Match text with ASCII ``values`` or their synonyms, ignoring case, accents and white space; else null."""
+    spellings = {**dict(zip(values, values)), **(synonyms or {})}
     folded = {spelling.replace(" ", "").lower(): value for spelling, value in spellings.items()}
     # Nearly all values are spelt right already and never reach the costlier second lookup.
-    return F.coalesce(look_up(text, spellings), look_up(fold(text), folded))
+    return F.coalesce(F.try_element_at(map_of(spellings), text), F.try_element_at(map_of(folded), fold(text)))

@@ -5,7 +5,6 @@ Crashes have torn, glued and replayed lines in these files, so each parser check
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +15,7 @@ from zonalog.functions.literals import AMOUNT, FLAG, WHOLE, quoted_pattern, unqu
 from zonalog.functions.sql_text import INSERT_CLOSING, INSERT_OPENING
 from zonalog.functions.text import without_ends
 from zonalog.operators.decoding import add_parsed, validate
+from zonalog.operators.joining import stacked
 from zonalog.schema import FIELD, FIELD_NAMES, PERSON
 
 FILE_FORMATS = ("json", "csv", "sql")
@@ -120,7 +120,7 @@ def reconcile_formats(lines: DataFrame) -> DataFrame:
         load(lines, name, ["id_persona"]).where("is_valid").select(*ARCHIVE, "id_persona", "file_format")
         for name in FILE_FORMATS
     )
-    counts = reduce(DataFrame.unionByName, loaded).groupBy(*ARCHIVE, "id_persona").agg(
+    counts = stacked(*loaded).groupBy(*ARCHIVE, "id_persona").agg(
         *(F.count_if(F.col("file_format") == name).alias(f"{name}_lines") for name in FILE_FORMATS)
     )
     return counts.where((F.col("json_lines") != F.col("csv_lines")) | (F.col("json_lines") != F.col("sql_lines")))

@@ -65,9 +65,10 @@ def _stitched(pieces: DataFrame) -> DataFrame:
     # The slices that follow a version's opening share versions_before. Between them they hold the rest of
     # its messages and the opening of the next version.
     sequel = Window.partitionBy(*PERSON_KEY, "versions_before")
+    first_opening = F.when(continues, F.col("head.valid_to")).otherwise(F.col("head.valid_from"))
     slices = slices.withColumns({
         "rest": F.sum(F.when(continues, F.col("head.messages")).otherwise(0)).over(sequel),
-        "next_opening": F.min(F.when(continues, F.col("head.valid_to")).otherwise(F.col("head.valid_from"))).over(sequel),
+        "next_opening": F.min(first_opening).over(sequel),
     })
     seams = slices.select(
         *PERSON_KEY, "slice", "continues", "versions_before",

@@ -86,7 +86,7 @@ def _profiles(people: DataFrame) -> DataFrame:
     profiles = folded.select(
         *PERSON_KEY,
         *(comparable(name).alias(name) for name in texts),
-        *(standard_spelling(F.col(name), {value: value for value in CATEGORIES[name]}).alias(name) for name in categories),
+        *(standard_spelling(F.col(name), CATEGORIES[name]).alias(name) for name in categories),
         *(_positive(name).alias(name) for name in ("edad", "antiguedad_anos", "ingreso_mensual")),
     ).distinct()
     return stage(profiles.withColumn("number", digest(profiles.columns)[0]))
@@ -103,7 +103,9 @@ def _evidence() -> list[Column]:
         ("career and age", age, *career),
         ("career and age", age + 1, *career),
     ]
-    return [F.when(all_of(part.isNotNull() for part in parts), F.xxhash64(F.lit(kind), *parts)) for kind, *parts in facts]
+    return [
+        F.when(all_of(part.isNotNull() for part in parts), F.xxhash64(F.lit(kind), *parts)) for kind, *parts in facts
+    ]
 
 
 def _with_one_letter_dropped(text: Column) -> Column:
@@ -129,21 +131,27 @@ def _score() -> Column:
         edad=1 / (1 + F.abs(age - other_age).cast("double")),
     )
     earned = sum(F.coalesce(agreement[name] * weight, F.lit(0.0)) for name, weight in _SCORE_WEIGHTS.items())
-    possible = sum(F.when(agreement[name].isNotNull(), weight).otherwise(0.0) for name, weight in _SCORE_WEIGHTS.items())
+    possible = sum(
+        F.when(agreement[name].isNotNull(), weight).otherwise(0.0) for name, weight in _SCORE_WEIGHTS.items()
+    )
     return earned / possible
 
 
 def _candidate_links(profiles: DataFrame) -> DataFrame:
     """Link profile numbers (one, other) that share a fact and one name, and whose other name is within a slip."""
     blocks = [
-        F.struct(F.when(fact.isNotNull(), F.xxhash64(F.lit(sound), sound, fact)).alias("block"), F.col(loose).alias("loose"))
+        F.struct(
+            F.when(fact.isNotNull(), F.xxhash64(F.lit(sound), sound, fact)).alias("block"), F.col(loose).alias("loose")
+        )
         for sound, loose in (_NAMES, _NAMES[::-1])
         for fact in _evidence()
     ]
     blocked = profiles.dropna(subset=list(_NAMES)).select("number", F.inline(F.array(*blocks))).dropna(subset=["block"])
     spelling = F.xxhash64("loose")
     sizes = blocked.groupBy("block").agg(
-        F.count("*").alias("size"), F.min("number").alias("other"), (F.min(spelling) < F.max(spelling)).alias("is_mixed")
+        F.count("*").alias("size"),
+        F.min("number").alias("other"),
+        (F.min(spelling) < F.max(spelling)).alias("is_mixed"),
     )
     shared = stage(blocked.join(as_lookup(sizes.where(F.col("size") > 1).drop("size")), "block"))
 

@@ -1,8 +1,9 @@
-"""Joins against lookup tables whose size depends on the data."""
+"""Combining tables: joins against lookups whose size depends on the data, and unions."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonalog.functions.basics import all_of, or_zero
@@ -19,10 +20,9 @@ def as_lookup(table: DataFrame) -> DataFrame:
     A larger one is joined by shuffling. Because it is read from a checkpoint, both sides then start from a
     plain exchange, which is the shape in which adaptive execution can split a hot key's partition.
     """
-    row_bytes = sum((or_zero(F.octet_length(F.col(name).cast("string"))) for name in table.columns), _ROW_OVERHEAD_BYTES)
-    measured = Observation()
-    stored = checkpoint(table.observe(measured, or_zero(F.sum(row_bytes)).alias("bytes")))
-    size = measured.get["bytes"]
+    stored = checkpoint(table)
+    value_bytes = (or_zero(F.octet_length(F.col(name).cast("string"))) for name in table.columns)
+    size = stored.agg(F.sum(sum(value_bytes, _ROW_OVERHEAD_BYTES))).first()[0] or 0
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
     return F.broadcast(stored) if size <= limit else stored.hint("merge")
 
@@ -32,3 +32,8 @@ def join_null_safe(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     theirs = {key: f"_lookup_{key}" for key in keys}
     same_keys = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items())
     return rows.join(lookup.withColumnsRenamed(theirs), same_keys, how).drop(*theirs.values())
+
+
+def stacked(*tables: DataFrame) -> DataFrame:
+    """Put tables under one another by column name, with nulls in the columns that one of them lacks."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

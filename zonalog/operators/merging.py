@@ -80,7 +80,9 @@ def merge(table: DataFrame, winners: DataFrame) -> DataFrame:
     """
     key = list(PERSON_KEY)
     # Only the keys that both sides share go into the two wide joins, and these are usually few.
-    shared = as_lookup(table.select(*key).distinct().join(winners, key, "left_semi").withColumn("is_shared", F.lit(True)))
+    shared = as_lookup(
+        table.select(*key).distinct().join(winners, key, "left_semi").withColumn("is_shared", F.lit(True))
+    )
     kept = table.join(shared, key, "left_anti").withColumn("merge_action", F.lit("kept"))
     action = F.when(F.col("is_shared"), "updated").otherwise("inserted")
     merged = winners.join(shared, key, "left").withColumn("merge_action", action)

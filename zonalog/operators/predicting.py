@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonalog.functions.basics import array_of
+from zonalog.functions.basics import map_of, or_zero
 from zonalog.functions.money import income_bucket, mean_amount
 from zonalog.operators.quality import in_range
 from zonalog.operators.segmenting import FEATURES, plausible
@@ -36,6 +36,11 @@ def _row_use(needs_filling: Column) -> Column:
     return F.when(needs_filling, FILL).when(F.col("id_persona") % _TEST_EVERY == 0, TEST).otherwise(TRAIN)
 
 
+def _indicator(name: str) -> str:
+    """Return SQL that names a category's value. Null is the bare field name, which no value can be taken for."""
+    return f"coalesce(concat('{name}=', {name}), '{name}')"
+
+
 def _linear_part(model: PipelineModel, numbers: Sequence[str]) -> Column:
     """Spell a model's intercept and numeric terms as an expression, which scores without building vectors."""
     fitted = model.stages[-1]
@@ -58,8 +63,7 @@ def fit_income(rows: DataFrame) -> PipelineModel | None:
     )
     if profiles.isEmpty():
         return None
-    # A null category is the bare field name, which no value can be mistaken for.
-    indicators = ", ".join(f"coalesce(concat('{name}=', {name}), '{name}')" for name in CATEGORIES)
+    indicators = ", ".join(map(_indicator, CATEGORIES))
     return Pipeline(stages=[
         SQLTransformer(statement=f"SELECT *, array({indicators}) AS categories FROM __THIS__"),
         CountVectorizer(inputCol="categories", outputCol="indicators", vocabSize=_CATEGORY_VALUES, binary=True),
@@ -73,11 +77,10 @@ def predict_income(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     if model is None:
         return rows.withColumn("predicted_income", F.lit(None).cast("double"))
     score = _linear_part(model, _INCOME_NUMBERS)
-    weights = dict(zip(model.stages[1].vocabulary, model.stages[-1].coefficients.toArray()[len(_INCOME_NUMBERS) :]))
+    effects = model.stages[-1].coefficients.toArray()[len(_INCOME_NUMBERS) :].tolist()
     for name in CATEGORIES:
-        own = {token.partition("=")[2]: float(weight) for token, weight in weights.items() if token.startswith(f"{name}=")}
-        effect = F.try_element_at(F.map_from_arrays(array_of(own), array_of(own.values())), F.col(name)) if own else F.lit(0.0)
-        score += F.when(F.isnull(name), float(weights.get(name, 0.0))).otherwise(F.coalesce(effect, F.lit(0.0)))
+        own = {token: effect for token, effect in zip(model.stages[1].vocabulary, effects) if token.startswith(name)}
+        score += or_zero(F.try_element_at(map_of({name: 0.0, **own}), F.expr(_indicator(name))))
     return rows.withColumn("predicted_income", score)
 
 

@@ -71,16 +71,16 @@ def id_reuse(people: DataFrame) -> DataFrame:
         F.count("*").alias("variants"),
         F.count_distinct(F.struct("nombre", "apellido")).alias("distinct_names"),
     )
-    kind = F.when(F.col("variants") == 1, "replay").when(F.col("distinct_names") == 1, "revision").otherwise("collision")
+    one_row, one_name = F.col("variants") == 1, F.col("distinct_names") == 1
+    kind = F.when(one_row, "replay").when(one_name, "revision").otherwise("collision")
     return keys.where(F.col("row_count") > 1).withColumn("kind", kind)
 
 
 def standardize(people: DataFrame) -> DataFrame:
     """Drop replayed rows, spell categories one way, null unknown ones and placeholder numbers, and type the time."""
-    spellings = {name: dict(zip(values, values)) for name, values in CATEGORIES.items()}
-    spellings["zona"] = {**dict(zip(ZONES, ZONES)), **ZONE_OF_TOPIC}
     return people.distinct().withColumns({
-        **{name: standard_spelling(F.col(name), known) for name, known in spellings.items()},
+        "zona": standard_spelling(F.col("zona"), ZONES, synonyms=ZONE_OF_TOPIC),
+        **{name: standard_spelling(F.col(name), values) for name, values in CATEGORIES.items()},
         **{name: F.when(F.col(name) > 0, F.col(name)) for name in RANGES},
         "registered_at": parse_clock_text(F.col("fecha_registro")),
     })

@@ -145,7 +145,9 @@ def fit_segments(people: DataFrame, count: int = 5, seed: int = 0) -> Segmentati
     )
 
     deviations = (F.col("ingreso_mensual").cast("double") - _means(rows, *sums)[-1]) / scales[-1]
-    band = F.greatest(F.least(F.floor(deviations * _BANDS_PER_DEVIATION), F.lit(_OUTERMOST_BAND)), F.lit(-_OUTERMOST_BAND))
+    band = F.greatest(
+        F.least(F.floor(deviations * _BANDS_PER_DEVIATION), F.lit(_OUTERMOST_BAND)), F.lit(-_OUTERMOST_BAND)
+    )
     grid = sorted(people.groupBy("edad", "antiguedad_anos", band).agg(*_count_and_sums()).collect())
     origin = np.array(_means(rows, *sums))
     points = (np.array([_means(*cell[3:]) for cell in grid]) - origin) / scales

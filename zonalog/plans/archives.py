@@ -1,13 +1,13 @@
 """Jobs that archive the log, and that load and check the archives of earlier runs."""
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonalog.operators import archive_lines
 from zonalog.operators.archive_lines import ARCHIVE
+from zonalog.operators.joining import stacked
 from zonalog.operators.subscriptions import distinct_subscribers
 from zonalog.schema import FIELD_NAMES
 from zonalog.sources.folders import read_parquet
@@ -47,7 +47,7 @@ def archive_per_subscriber(spark: SparkSession, data_dir: str, output: str | Non
     with ThreadPoolExecutor(_ARCHIVERS_AT_ONCE) as pool:
         runs = [pool.submit(_archived, spark, data_dir, output, Subscriber(*row)) for row in names.toLocalIterator()]
     tallies = (run.result().tally() for run in runs)
-    return reduce(DataFrame.unionByName, tallies, read_parquet(spark, [], _SUBSCRIBER_TALLY))
+    return stacked(read_parquet(spark, [], _SUBSCRIBER_TALLY), *tallies)
 
 
 def _load_archive(spark: SparkSession, data_dir: str, file_format: str, output: str | None) -> DataFrame:

@@ -1,7 +1,9 @@
 WITH topics AS (
     SELECT
         topic,
-        CASE WHEN regexp_full_match(topic, 'datos-usuarios-zona[1-5]') THEN right(topic, 5) ELSE 'zona-desconocida' END AS zona,
+        CASE
+            WHEN regexp_full_match(topic, 'datos-usuarios-zona[1-5]') THEN right(topic, 5) ELSE 'zona-desconocida'
+        END AS zona,
         count(*) AS messages
     FROM zone_messages
     GROUP BY topic

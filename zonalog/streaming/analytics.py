@@ -1,7 +1,6 @@
 """The two live results: records per zone, and mean income per state."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from zonalog.operators import totals
+from zonalog.operators.joining import stacked
 from zonalog.sources.logs import LATEST, MessageLog
 from zonalog.streaming.live_table import LiveTable
 from zonalog.vocabulary import ZONE_TOPICS
@@ -76,16 +76,16 @@ class LiveAnalytics:
 
     def all_groups(self) -> DataFrame:
         """Return every group of both results in one table."""
-        return _stacked({name: table.read() for name, table in self.tables.items()})
+        return _in_one_table({name: table.read() for name, table in self.tables.items()})
 
     def display(self) -> DataFrame:
         """Return the rows that both results show now, each with its ``place``."""
-        return _stacked({name: _placed(self.leading_rows(name), name) for name in self.tables}, "place")
+        return _in_one_table({name: _placed(self.leading_rows(name), name) for name in self.tables}, "place")
 
     def display_history(self) -> DataFrame:
         """Return the rows that both results showed after each batch, with ``batch_id`` and ``place``."""
         shown = {name: _placed(table.history(), name, "batch_id") for name, table in self.tables.items()}
-        return _stacked(shown, "batch_id", "place")
+        return _in_one_table(shown, "batch_id", "place")
 
 
 def _placed(rows: DataFrame, name: str, *version: str) -> DataFrame:
@@ -94,11 +94,10 @@ def _placed(rows: DataFrame, name: str, *version: str) -> DataFrame:
     return rows.withColumn("place", place).where(F.col("place") <= result.rows_shown)
 
 
-def _stacked(results: dict[str, DataFrame], *leading: str) -> DataFrame:
+def _in_one_table(results: dict[str, DataFrame], *leading: str) -> DataFrame:
     """Put the results under one another, with nulls in the columns that belong to the other one."""
     named = (
         rows.withColumnRenamed(_RESULTS[name].count_column, "total").withColumn("result_name", F.lit(name))
         for name, rows in results.items()
     )
-    both = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), named)
-    return both.select("result_name", *leading, *_COMMON_COLUMNS)
+    return stacked(*named).select("result_name", *leading, *_COMMON_COLUMNS)

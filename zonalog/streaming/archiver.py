@@ -64,7 +64,8 @@ class Archive:
         self.received = 0
         self._spark = spark
         # The label is a folder of its own because two pairs of label and name can spell the same archive name.
-        self.folder = Folder(spark, root) / f"label-{_path_safe(subscriber.label)}/{_path_safe(subscriber.archive_name)}"
+        label_folder = Folder(spark, root) / f"label-{_path_safe(subscriber.label)}"
+        self.folder = label_folder / _path_safe(subscriber.archive_name)
 
     def subscribe(self, log: MessageLog, start: str = EARLIEST, follow: bool = False) -> StreamingQuery:
         """Start or resume archiving the zone topics of a log."""

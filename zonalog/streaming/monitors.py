@@ -94,7 +94,9 @@ def current_people(messages: DataFrame, folder: str) -> LiveTable:
 
 def income_of_people(current: DataFrame) -> DataFrame:
     """Count the ``current_people`` of each state, and the active ones, and give their mean finite income."""
-    return current.groupBy("estado").agg(F.count("*").alias("people"), F.count_if("activo").alias("active_people"), mean_income())
+    return current.groupBy("estado").agg(
+        F.count("*").alias("people"), F.count_if("activo").alias("active_people"), mean_income()
+    )
 
 
 def run_sessions(messages: DataFrame, folder: str, gap_seconds: int = 600) -> LiveTable:
@@ -143,9 +145,7 @@ def reject_alerts(messages: DataFrame, folder: str, percent: int = 5, least_mess
     def raise_alerts(table: UpdatedTable, batch_id: int) -> None:
         alerts = table.changes(batch_id).where("is_alert").orderBy(F.desc("window_start"), "topic")
         for alert in alerts.take(_ALERTS_LOGGED):
-            logger.warning(
-                "%s refused %d of %d messages from %s on", alert.topic, alert.rejected, alert.messages, alert.window_start
-            )
+            logger.warning("%(topic)s refused %(rejected)d of %(messages)d from %(window_start)s on", alert.asDict())
 
     return UpdatedTable("reject_alerts", judged, folder, keys, after_batch=raise_alerts)
 

@@ -4,7 +4,7 @@ import logging
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonalog.functions.times import utc_clock
@@ -49,16 +49,15 @@ def run_of_message() -> Column:
 
 
 def _send(routed: DataFrame, log: MessageLog, *headers: Column) -> PublishReport:
-    """Publish routed records, counting them per topic in the same pass."""
     started = time.monotonic()
-    tallies = [F.count_if(F.col("topic_destino") == topic).alias(topic) for topic in ZONE_TOPICS]
-    observation = Observation()
+    # The tally needs nothing but the ids, so it costs little beside the write.
+    counts = dict(routed.groupBy("topic_destino").count().collect())
+    sent = {topic: counts.get(topic, 0) for topic in ZONE_TOPICS}
     try:
-        log.append(encode(routed.observe(observation, *tallies), *headers))
+        log.append(encode(routed, *headers))
     except Exception as error:
-        intended = routed.agg(*tallies).first().asDict()
-        raise PublishError(PublishReport(intended, sum(intended.values()), time.monotonic() - started)) from error
-    report = PublishReport(observation.get, 0, time.monotonic() - started)
+        raise PublishError(PublishReport(sent, sum(sent.values()), time.monotonic() - started)) from error
+    report = PublishReport(sent, 0, time.monotonic() - started)
     logger.info("%s", report)
     return report
 

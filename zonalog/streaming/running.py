@@ -1,6 +1,7 @@
 """Starting streaming queries and waiting for them."""
 
 import threading
+import time
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from zonalog.sources.folders import Folder, batch_ids
 
-_POLL_SECONDS = 0.05
+_POLL_SECONDS = 0.02
 _SMALL_STATE_PARTITIONS = 8
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -69,10 +70,15 @@ def start_query(
 
 def wait_for(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If any fails, or on Ctrl-C, stop the others and raise at once."""
-    running = list(queries)
     try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+        while True:
+            # Waiting inside the JVM instead would make PySpark's Ctrl-C handler fail on the busy connection.
+            ended = [query for query in queries if not query.isActive]
+            for query in ended:
+                query.awaitTermination()
+            if len(ended) == len(queries):
+                return
+            time.sleep(_POLL_SECONDS)
     finally:
-        for query in running:
+        for query in queries:
             query.stop()

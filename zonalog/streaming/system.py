@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonalog.functions.basics import array_of, or_zero
+from zonalog.functions.basics import map_of, or_zero
+from zonalog.operators.joining import stacked
 from zonalog.sources.logs import EARLIEST, MessageLog
 from zonalog.streaming.analytics import ZONE_RESULT, LiveAnalytics
 from zonalog.streaming.archiver import Archive, Subscriber
@@ -23,18 +24,15 @@ def publish_archive_analyze(records: DataFrame, log: MessageLog, folder: str, su
     analytics = LiveAnalytics.subscribe(log, f"{folder}/live", start=EARLIEST)
     wait_for(archive.subscribe(log, EARLIEST), *analytics.start())
 
-    tallies = (
-        spark.range(1).select(F.explode(F.map_from_arrays(array_of(sent), array_of(sent.values()))).alias("topic", "sent")),
+    tallies = stacked(
+        spark.range(1).select(F.explode(map_of(sent)).alias("topic", "sent")),
         archive.records().select("topic", F.lit(1).alias("archived"), "ingreso_mensual"),
         archive.quarantine().select("topic", F.lit(1).alias("rejected")),
         analytics.tables[ZONE_RESULT].read().select(
             F.col("topic_destino").alias("topic"), F.col("total_registros").alias("counted")
         ),
     )
-    together = tallies[0]
-    for tally in tallies[1:]:
-        together = together.unionByName(tally, allowMissingColumns=True)
-    return together.where(F.col("topic").isin(*sent)).groupBy("topic").agg(
+    return tallies.where(F.col("topic").isin(*sent)).groupBy("topic").agg(
         *(or_zero(F.sum(name)).alias(name) for name in ("sent", "archived", "rejected", "counted")),
         F.avg("ingreso_mensual").alias("archived_mean_income"),
     )
