@@ -289,6 +289,19 @@ def _valid_lines(tables, file_format):
     return [row for row in loaded(tables.rows("archive_lines"), file_format) if row["is_valid"]]
 
 
+def republish_archives(tables):
+    messages = []
+    for lines in grouped(_valid_lines(tables, "json"), *(set(FIELD_NAMES) - {"topic_destino", "zona"})).values():
+        record = pick(lines[0], *FIELD_NAMES)
+        if record["id_persona"] is not None:
+            topic = ZONE_TOPICS[(record["id_persona"] - 1) % 5]
+            record.update(
+                topic_destino=topic, zona=ZONE_OF_TOPIC[topic], ingreso_mensual=mean(finite_incomes([record]))
+            )
+            messages.append({"topic": topic, "msg_key": str(record["id_persona"]), **record})
+    return messages
+
+
 def reconcile_archive_formats(tables):
     key = ("archive_label", "subscriber", "id_persona")
     lines = {f"{name}_lines": grouped(_valid_lines(tables, name), *key) for name in ("json", "csv", "sql")}

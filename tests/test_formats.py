@@ -12,8 +12,10 @@ from pyspark.errors import AnalysisException
 from tests import odd_tables
 from tests.support import as_dicts, assert_same_rows, frame
 from zonalog.functions.literals import amount_text
+from zonalog.functions.sql_text import insert_statement
 from zonalog.plans import archives, messages, people, publishing
-from zonalog.schema import FIELD_NAMES, TEXT_FIELDS
+from zonalog.schema import FIELD_NAMES, STORED_PERSON_SCHEMA, TEXT_FIELDS
+from zonalog.sources import formats
 
 
 def parts(folder, pattern="part-*"):
@@ -74,6 +76,17 @@ def test_a_database_loads_the_sql_script_into_the_same_rows(spark, odd, tmp_path
     )
 
 
+def test_statements_are_read_back_whole_even_if_a_value_holds_a_statement(spark, tmp_path):
+    # A made-up city that tries to smuggle a statement into the script.
+    smuggled = f"x);\n{odd_tables.INSERT}1);\n{odd_tables.INSERT}2, 'y');\n"
+    rows = [{**dict.fromkeys(FIELD_NAMES), "id_persona": number, "ciudad": "a\nb"} for number in range(40)]
+    rows[7]["ciudad"] = smuggled
+    records = frame(spark, rows, STORED_PERSON_SCHEMA).repartition(3)
+    formats.write_inserts(records, f"{tmp_path}/o u%t")
+    read_back = formats.read_inserts(spark, [f"{tmp_path}/o u%t"])
+    assert_same_rows(read_back, records.select(insert_statement().alias("sql_text")))
+
+
 def test_amounts_have_two_decimals_or_all_of_theirs(spark):
     spellings = {0.0: "0.00", 21490.9: "21490.90", 23787.0337: "23787.0337", -999999999.0: "-999999999.00", None: None}
     amounts = frame(spark, [(amount,) for amount in spellings], "amount double")

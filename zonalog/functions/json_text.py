@@ -94,7 +94,13 @@ def is_one_json_value(text: Column) -> Column:
 
 def object_members(text: Column) -> Column:
     """Map the top-level keys of one standard JSON object, repeats included, to their text; null for other text."""
-    return F.get(_whole_value(text, "map<string, string>"), 0)
+    members = "map<string, string>"
+    # Only a field of a struct can be told to have given trouble, so the object is parsed as one.
+    wrapped = F.concat(F.lit('{"members":'), text, F.lit("}"))
+    parsed = F.from_json(wrapped, f"members {members}, {_CORRUPT} string", _with_corrupt_field(STANDARD))
+    ordinary = let(parsed, lambda result: F.when(~gave_trouble(result), result["members"]))
+    is_ordinary = text.startswith("{") & text.endswith("}") & ~may_have_trailing_text(text)
+    return F.when(is_ordinary, ordinary).otherwise(F.get(_whole_value(text, members), 0))
 
 
 def opens_object(text: Column) -> Column:

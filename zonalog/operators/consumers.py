@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from zonalog.functions.basics import or_zero
 from zonalog.functions.times import microsecond, period_number, seconds
-from zonalog.operators.decoding import WRONG_TYPE, in_topics, validate
+from zonalog.operators.decoding import WRONG_TYPE, in_topics, validate, value_bytes
 from zonalog.operators.ordered import (
     Total,
     least_of,
@@ -15,7 +16,13 @@ from zonalog.operators.ordered import (
     with_count_between,
     with_totals_from,
 )
-from zonalog.operators.subscriptions import GROUP_PARTITION, current_positions, from_positions, in_every_partition
+from zonalog.operators.subscriptions import (
+    GROUP_PARTITION,
+    current_positions,
+    from_positions,
+    in_every_partition,
+    with_positions,
+)
 from zonalog.schema import PARTITION
 from zonalog.workspace import checkpoint
 
@@ -44,6 +51,24 @@ def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def retention_horizon(commits: DataFrame, messages: DataFrame) -> DataFrame:
+    """Tell per zone-topic partition how much of the log all groups have read, and which group holds up the rest.
+
+    In a partition where no group has committed, nothing counts as read.
+    """
+    messages = in_topics(messages)
+    slowest = F.min(F.struct("next_offset", "group_id"))
+    horizons = current_positions(commits).groupBy(*PARTITION).agg(
+        slowest["group_id"].alias("slowest_group"), slowest["next_offset"].alias("horizon")
+    )
+    is_read = F.col("msg_offset") < F.col("horizon")
+    return with_positions(messages, horizons, "left").groupBy(*PARTITION, "slowest_group", "horizon").agg(
+        F.count_if(is_read).alias("expirable_messages"),
+        or_zero(F.sum(F.when(is_read, value_bytes()))).alias("expirable_bytes"),
+        (F.count("*") - F.count_if(is_read)).alias("needed_messages"),
+    )
+
+
 def blocking_messages(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """Find for each group and partition the first unread message that is not a JSON object at all.
 

@@ -1,14 +1,17 @@
 """Checks on the message log itself: gaps, lateness, skew, routing and payload shapes."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonalog.functions import json_text
-from zonalog.functions.basics import any_of, array_of, or_zero
+from zonalog.functions.basics import any_of, array_of, divide_whole, or_zero
 from zonalog.functions.routing import key_for_id, topic_for_id, zone_for_topic
 from zonalog.functions.times import seconds
 from zonalog.operators.decoding import add_parsed, decode, payload_text, value_bytes
 from zonalog.operators.ordered import greatest_of, neighbours, number_chunk, with_running_totals
+from zonalog.operators.quantiles import exact_quantiles
 from zonalog.schema import FIELD_NAMES, PARTITION, POSITION
 from zonalog.workspace import checkpoint
 
@@ -31,17 +34,28 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     )
 
 
-def late_messages(messages: DataFrame, tolerance_seconds: int = 600) -> DataFrame:
-    """List the messages that are older, by more than the tolerance, than one before them in their partition."""
-    # The running maximum includes the message itself, which only matters if it is the newest and so not late.
+def _with_lateness(messages: DataFrame) -> DataFrame:
+    """Add the newest time up to each message in its partition, and the ``lateness`` behind that time."""
     newest = {"newest_before": greatest_of(F.col("msg_time"))}
-    timed = with_running_totals(
-        messages.select(*POSITION, "msg_time"), PARTITION, ["msg_offset"], number_chunk(F.col("msg_offset")), newest
-    )
+    chunk = number_chunk(F.col("msg_offset"))
+    timed = with_running_totals(messages.select(*POSITION, "msg_time"), PARTITION, ["msg_offset"], chunk, newest)
     lateness = F.col("newest_before") - F.col("msg_time")
-    return timed.where(lateness > seconds(tolerance_seconds)).select(
-        *POSITION, "msg_time", "newest_before", lateness.cast("long").alias("late_seconds")
-    )
+    return timed.withColumns({"lateness": lateness, "late_seconds": lateness.cast("long")})
+
+
+def late_messages(messages: DataFrame, tolerance_seconds: int = 600) -> DataFrame:
+    """List the messages that are older, by more than the tolerance, than one before them in their partition."""
+    late = _with_lateness(messages).where(F.col("lateness") > seconds(tolerance_seconds))
+    return late.select(*POSITION, "msg_time", "newest_before", "late_seconds")
+
+
+def lateness_profile(messages: DataFrame) -> DataFrame:
+    """Give per topic the lateness, in whole seconds, that 90%, 99%, 99.9% and all of its messages stay within."""
+    counts = checkpoint(_with_lateness(messages).groupBy("topic", "late_seconds").count())
+    shares = {"p90": Fraction(9, 10), "p99": Fraction(99, 100), "p999": Fraction(999, 1000), "worst": Fraction(1)}
+    hour = divide_whole(F.col("late_seconds"), 3600)
+    profile = exact_quantiles(counts, ["topic"], "late_seconds", hour, shares, weight=F.col("count"))
+    return profile.withColumnRenamed("values", "messages")
 
 
 def partition_skew(messages: DataFrame) -> DataFrame:

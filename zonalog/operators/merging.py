@@ -48,8 +48,7 @@ def table_fit(messages: DataFrame) -> DataFrame:
         return F.struct(F.lit(name).alias("field_name"), F.lit(problem).alias("problem"), length.alias("text_length"))
 
     findings = F.array_compact(F.array(*(F.when(misfit, finding(name)) for name, misfit in _misfits().items())))
-    records = _with_stored_income(normalize(messages)).withColumn("findings", findings)
-    return records.select(*POSITION, F.inline("findings"))
+    return _with_stored_income(normalize(messages)).select(*POSITION, F.inline(findings))
 
 
 def screen_changes(messages: DataFrame) -> DataFrame:

@@ -61,6 +61,11 @@ def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_health.late_messages(in_topics(read_table(spark, data_dir, "zone_messages")))
 
 
+def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each zone topic's exact percentiles of lateness, to choose how long a reader should wait."""
+    return log_health.lateness_profile(in_topics(read_table(spark, data_dir, "zone_messages")))
+
+
 def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how evenly messages and bytes spread over each topic's partitions, and which key weighs most."""
     return log_health.partition_skew(read_table(spark, data_dir, "zone_messages"))
@@ -76,6 +81,11 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumers.consumer_lag(*_tables(spark, data_dir, "offset_commits", "zone_messages"))
 
 
+def retention_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each partition every group has read and could expire, and which group is the slowest."""
+    return consumers.retention_horizon(*_tables(spark, data_dir, "offset_commits", "zone_messages"))
+
+
 def blocking_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the bad message at which each group's strict reader would stop after every restart."""
     return consumers.blocking_messages(*_tables(spark, data_dir, "offset_commits", "zone_messages"))

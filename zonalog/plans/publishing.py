@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonalog.operators import archive_lines
 from zonalog.operators.encoding import encode, read_back
-from zonalog.schema import STORED_PERSON_SCHEMA
+from zonalog.schema import FIELD_NAMES, STORED_PERSON_SCHEMA
 from zonalog.sources import formats
 from zonalog.sources.logs import FolderLog
 from zonalog.sources.tables import read_table
 from zonalog.streaming import producer, system
 from zonalog.streaming.archiver import Subscriber
 from zonalog.vocabulary import DEFAULT_LABEL
-from zonalog.workspace import new_folder
+from zonalog.workspace import new_folder, stage
 
 
 def produce_people(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -30,6 +31,19 @@ def publish_people(spark: SparkSession, data_dir: str, output: str | None = None
     return read_back(log.read())
 
 
+def republish_archives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rebuild a lost log by publishing each record of the JSON archives once, and read the messages back.
+
+    Records are routed anew by their id, because an archive default may stand in their topic or zone.
+    """
+    output = output or new_folder(spark, "republish")
+    log = FolderLog(spark, f"{output}/log")
+    lines = archive_lines.load(read_table(spark, data_dir, "archive_lines"), "json").where("is_valid")
+    records = stage(lines.select(*FIELD_NAMES).drop("topic_destino", "zona").distinct())
+    producer.publish(records, log, f"{output}/unroutable")
+    return read_back(log.read())
+
+
 def publish_archive_analyze(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the outbox, archive it, count it live, and compare the three tallies per topic."""
     output = output or new_folder(spark, "system")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from zonalog.functions.json_text import record_json
 from zonalog.functions.literals import amount_text, quoted_pattern
-from zonalog.functions.sql_text import INSERT_OPENING, insert_statement, table_definition
+from zonalog.functions.sql_text import INSERT_CLOSING, INSERT_OPENING, insert_statement, table_definition
+from zonalog.functions.text import without_ends
 from zonalog.schema import FIELD_NAMES, TEXT_FIELDS
 from zonalog.sources.folders import Folder
 
@@ -23,9 +24,8 @@ _CSV = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# Values may hold line breaks, so CSV and SQL files cannot be split for reading and are kept small instead.
-_CSV_RECORDS_PER_FILE = 500_000
-_SQL_RECORDS_PER_FILE = 50_000
+# Values may hold line breaks, so most readers cannot split a CSV or SQL file. The files are kept small instead.
+_RECORDS_PER_FILE = 250_000
 
 
 def write_jsonl(records: DataFrame, path: str) -> None:
@@ -40,7 +40,7 @@ def read_jsonl(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
 def write_csv(records: DataFrame, path: str) -> None:
     """Write CSV files, each under one header. Null and empty text both become an empty field."""
     spelt = records.select(*FIELD_NAMES).withColumn("ingreso_mensual", amount_text(F.col("ingreso_mensual")))
-    spelt.write.options(**_CSV, maxRecordsPerFile=_CSV_RECORDS_PER_FILE).csv(path)
+    spelt.write.options(**_CSV, maxRecordsPerFile=_RECORDS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
@@ -55,7 +55,7 @@ def write_table_definition(path: str, spark: SparkSession) -> None:
 
 def write_inserts(records: DataFrame, path: str) -> None:
     """Write one INSERT statement per record."""
-    records.select(insert_statement()).write.option("maxRecordsPerFile", _SQL_RECORDS_PER_FILE).text(path)
+    records.select(insert_statement()).write.option("maxRecordsPerFile", _RECORDS_PER_FILE).text(path)
 
 
 def write_sql_script(records: DataFrame, path: str) -> str:
@@ -69,9 +69,19 @@ def write_sql_script(records: DataFrame, path: str) -> str:
 def read_inserts(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read the part files of ``write_inserts`` back as one row per statement, in ``sql_text``.
 
-    A value may hold line breaks or even the text of a statement, so only following the quotes from the start
-    of a file tells where a statement ends.
+    Values may hold line breaks, so files are cut where one statement closes and the next opens. If a value
+    holds even that text, the cut leaves an unpaired quote, and only that file is read whole to follow its quotes.
     """
+    text, file = F.col("value"), F.col("_metadata.file_path")
+    pieces = spark.read.text(paths, lineSep=f"{INSERT_CLOSING}\n{INSERT_OPENING}")
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("'")))
+    miscut = [path for (path,) in pieces.where(quotes % 2 == 1).select(file).distinct().collect()]
+
+    opened = F.when(text.startswith(INSERT_OPENING), text).otherwise(F.concat(F.lit(INSERT_OPENING), text))
+    closed = F.when(text.endswith("\n"), without_ends(opened, 0, 1)).otherwise(F.concat(opened, F.lit(INSERT_CLOSING)))
+    statements = pieces.where(~file.isin(miscut)).select(closed.alias("sql_text"))
+    if not miscut:
+        return statements
     statement = rf"""\Q{INSERT_OPENING}\E(?:[^';]++|{quoted_pattern("'")})*+;"""
-    files = spark.read.text(paths, wholetext=True)
-    return files.select(F.explode(F.regexp_extract_all("value", F.lit(statement), 0)).alias("sql_text"))
+    whole = spark.read.text(paths, wholetext=True).where(file.isin(miscut))
+    return statements.union(whole.select(F.explode(F.regexp_extract_all(text, F.lit(statement), 0))))

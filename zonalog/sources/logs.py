@@ -21,6 +21,7 @@ from zonalog.vocabulary import PARTITIONS_PER_TOPIC, ZONE_TOPICS
 EARLIEST = "earliest"
 LATEST = "latest"
 _KAFKA_PREFIX = "kafka://"
+_APPEND_PREFIX = "from-"
 
 
 class MessageLog(Protocol):
@@ -79,13 +80,16 @@ class FolderLog:
         return from_positions(messages, self._spark.read.parquet((notes / "start").path), others="keep")
 
     def _next_offset(self) -> int:
-        appends = [name for name in self._folder.names() if name.startswith("from-")]
-        if not appends and not self._folder.names():
+        """Return an offset above all stored ones, reading only the newest append if there is one."""
+        names = self._folder.names()
+        if not names:
             return 0
-        newest = self._folder / appends[-1] if appends else self._folder
-        highest = self._read(newest).agg(F.max("msg_offset")).first()[0]
-        # An append without messages still uses up the offset in its name.
-        return 1 + max(highest or 0, int(appends[-1].removeprefix("from-")) if appends else 0)
+        newest = max((name for name in names if name.startswith(_APPEND_PREFIX)), default=None)
+        highest = self._read(self._folder / newest if newest else self._folder).agg(F.max("msg_offset")).first()[0]
+        if highest is None and newest:
+            # An append without messages still uses up the offset in its name.
+            highest = int(newest.removeprefix(_APPEND_PREFIX))
+        return 0 if highest is None else highest + 1
 
     def append(self, messages: DataFrame) -> None:
         first_offset = self._next_offset()
@@ -101,7 +105,8 @@ class FolderLog:
                 "msg_time": utc_clock(F.current_timestamp()),
             })
         )
-        if not self._folder.add_once(f"from-{first_offset:019d}", placed.write.partitionBy("topic_folder").parquet):
+        name = f"{_APPEND_PREFIX}{first_offset:019d}"
+        if not self._folder.add_once(name, placed.write.partitionBy("topic_folder").parquet):
             raise OSError(f"another publisher has just written to {self._folder.path}")
 
 
