@@ -83,6 +83,15 @@ def test_a_new_subscriber_can_start_at_the_end_of_the_log(odd, deliver, run):
     assert_same_rows(run(start=LATEST).records().select(*POSITION), positions)
 
 
+def test_compressed_archives_hold_the_same_records(spark, odd, tmp_path, deliver):
+    deliver("all", odd.rows("zone_messages"))
+    archive = Archive(spark, tmp_path / "archives", ANA, compression="gzip")
+    wait_for(archive.subscribe(FolderLog(spark, tmp_path / "log")))
+    for file_format in WRITERS:
+        assert all(path.suffix == ".gz" for path in Path(archive.folder.path, file_format).glob("*/part-*"))
+        assert_same_rows(archive.read_format(file_format).select("id_persona"), archive.records().select("id_persona"))
+
+
 def test_output_without_its_checkpoint_is_refused(spark, tmp_path, deliver, run):
     deliver("none", [])
     Path(Archive(spark, tmp_path / "archives", ANA).folder.path, "json", "batch-000000000000").mkdir(parents=True)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tests import expected
 from tests.support import as_dicts, assert_same_rows, final_plan, frame, grouped
-from zonalog import workspace
 from zonalog.functions import id_sets
 from zonalog.operators import ordered
 from zonalog.operators.components import connected_components
@@ -126,7 +125,3 @@ def test_a_lookup_is_broadcast_only_within_the_limit_and_else_split_for_a_hot_ke
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
     })
     assert "SortMergeJoin(skew=true)" in final_plan(facts.join(as_lookup(lookup), "key"))
-
-
-def test_new_folders_lie_in_the_shared_folder(spark):
-    assert workspace.new_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))

@@ -60,7 +60,7 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
-    archive = Archive(spark, options.output, Subscriber(options.label, options.subscriber))
+    archive = Archive(spark, options.output, Subscriber(options.label, options.subscriber), options.compression)
     logger.info("archiving as %s in %s", archive.subscriber.group_id, archive.folder.path)
     wait_for(archive.subscribe(_log(spark, options), options.start, follow=not options.once))
     print(f"received {archive.received} messages")
@@ -150,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     command("publish", _publish, "route and publish stored records", "records", "log", "output")
     archive = command("archive", _archive, "archive as JSON Lines, CSV and SQL", "log", "label", "subscriber", "stream")
     archive.add_argument("--output", required=True, help="folder that holds all subscribers' archives")
+    archive.add_argument("--compression", help="codec for the three formats, such as gzip (default: plain text)")
     command("analyze", _analyze, "show records per zone and mean income per state, live", *reading)
     command("monitor", _monitor, "keep one of the other live tables", *reading).add_argument("name", choices=_MONITORS)
     command("offsets", _offsets, "list the log's partitions and where each ends", "log", "topics")

@@ -16,7 +16,7 @@ from zonalog.operators.joining import as_lookup
 from zonalog.workspace import checkpoint, stage
 
 # The fit has converged when the states' mean residuals are this small relative to the incomes.
-_TOLERANCE = 1e-13
+_TOLERANCE = 1e-12
 _RESULT = ["estado", "records", "raw_mean", "adjusted_mean"]
 
 

@@ -6,7 +6,9 @@ is taken in integers, so the result depends on the seed and the rows but not on
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from decimal import Decimal
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +18,7 @@ from zonalog.functions.basics import all_of, array_of
 from zonalog.operators.quality import in_range
 
 FEATURES = ("edad", "antiguedad_anos", "ingreso_mensual")
+Point = tuple[float, ...]
 
 # Incomes are banded in quarters of a standard deviation, up to eight deviations from the mean. With the
 # permitted ages and tenures, the grid has at most 48 x 15 x 65 cells.
@@ -31,11 +34,11 @@ _ENOUGH = 1e-3
 class Segmentation:
     """Centres in the features' own units, in segment order, and what each feature is divided by."""
 
-    centres: tuple[tuple[float, ...], ...]
-    scales: tuple[float, ...]
+    centres: tuple[Point, ...]
+    scales: Point
 
     def _distances(self) -> Column:
-        def squared_distance(centre: tuple[float, ...]) -> Column:
+        def squared_distance(centre: Point) -> Column:
             gaps = [(F.col(name).cast("double") - at) / scale for name, at, scale in zip(FEATURES, centre, self.scales)]
             return sum(gap * gap for gap in gaps)
 
@@ -48,10 +51,9 @@ class Segmentation:
         return measured.withColumn("segment", segment).drop("_distances")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        rows = [F.struct(F.lit(number).alias("segment"), array_of(centre).alias("centre"))
-                for number, centre in enumerate(self.centres, 1)]
-        table = spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)), array_of(self.scales).alias("scales"))
-        table.write.parquet(path)
+        centres = F.posexplode(F.array(*map(array_of, self.centres))).alias("place", "centre")
+        table = spark.range(1, numPartitions=1).select(centres, array_of(self.scales).alias("scales"))
+        table.select((F.col("place") + 1).alias("segment"), "centre", "scales").write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Segmentation":
@@ -72,8 +74,8 @@ def _count_and_sums() -> list[Column]:
     return [F.count("*"), *(F.sum(_hundredths(name).cast("decimal(28,0)")) for name in FEATURES)]
 
 
-def _means(count: int, *sums) -> tuple[float, ...]:
-    return tuple(int(total) / count / 100 for total in sums)
+def _means(count: int, *sums: Decimal) -> Point:
+    return tuple(int(total) / (count * 100) for total in sums)
 
 
 def _best_centres(points: np.ndarray, weights: np.ndarray, count: int, seed: int) -> np.ndarray:
@@ -105,29 +107,46 @@ def _best_centres(points: np.ndarray, weights: np.ndarray, count: int, seed: int
     return min((one_run() for _ in range(_STARTS)), key=lambda run: run[0])[1]
 
 
+class _Segment(NamedTuple):
+    centre: Point
+    mean: Point
+    size: int
+    cost: float
+
+
+def _measured(model: Segmentation, people: DataFrame) -> list[_Segment]:
+    """Assign all rows, and describe the segments that received any in ascending order of mean income."""
+    found = model.assign(people).groupBy("segment").agg(F.sum("distance"), *_count_and_sums()).collect()
+    segments = [_Segment(model.centres[at - 1], _means(size, *sums), size, cost) for at, cost, size, *sums in found]
+    return sorted(segments, key=lambda segment: segment.mean[::-1])
+
+
 def _refined(model: Segmentation, people: DataFrame, count: int) -> Segmentation:
-    """Take Lloyd's steps over all rows, refilling unused segments, and order the segments by mean income."""
+    """Take Lloyd's steps over all rows until they stop paying, giving the farthest row to each unused segment."""
     for _ in range(_MAX_STEPS):
-        assigned = model.assign(people)
-        found = assigned.groupBy("segment").agg(F.sum("distance"), *_count_and_sums()).collect()
-        segments = sorted(
-            ((_means(size, *sums), model.centres[number - 1], size) for number, _, size, *sums in found),
-            key=lambda segment: segment[0][::-1],
-        )
-        means = tuple(mean for mean, _, _ in segments)
-        settled = Segmentation(tuple(centre for _, centre, _ in segments), model.scales)
-        cost = sum(row[1] for row in found)
-        gain = sum(size * (((np.array(mean) - centre) / model.scales) ** 2).sum() for mean, centre, size in segments)
-        if len(means) < count:
-            distance, *point = assigned.agg(F.max(F.struct("distance", *FEATURES))).first()[0]
-            if distance > 0 and gain <= cost * _ENOUGH:
-                means += (tuple(map(float, point)),)
-        if len(means) == len(segments) and gain <= cost * _ENOUGH:
+        segments = _measured(model, people)
+        settled = replace(model, centres=tuple(segment.centre for segment in segments))
+        model = replace(model, centres=tuple(segment.mean for segment in segments))
+        cost = sum(segment.cost for segment in segments)
+        gain = sum(size * ((np.subtract(mean, centre) / model.scales) ** 2).sum() for centre, mean, size, _ in segments)
+        if gain > cost * _ENOUGH:
+            continue
+        if len(segments) == count or cost == 0:
             break
-        model = Segmentation(means, model.scales)
+        _, *farthest = model.assign(people).agg(F.max(F.struct("distance", *FEATURES))).first()[0]
+        model = replace(model, centres=(*model.centres, tuple(map(float, farthest))))
     return settled
 
 
+def _grid(people: DataFrame, mean: Point, scales: Point) -> tuple[np.ndarray, np.ndarray]:
+    """Return the scaled mean point and the number of rows of every occupied cell."""
+    band = F.floor((F.col("ingreso_mensual").cast("double") - mean[-1]) / scales[-1] * _BANDS_PER_DEVIATION)
+    band = F.greatest(F.least(band, F.lit(_OUTERMOST_BAND)), F.lit(-_OUTERMOST_BAND))
+    cells = sorted(people.groupBy("edad", "antiguedad_anos", band).agg(*_count_and_sums()).collect())
+    points = np.array([_means(*cell[len(FEATURES) :]) for cell in cells])
+    return (points - mean) / scales, np.array([cell[len(FEATURES)] for cell in cells], dtype=float)
+
+
 def fit_segments(people: DataFrame, count: int = 5, seed: int = 0) -> Segmentation | None:
     """Learn ``count`` segments from the plausible rows, after scaling each feature by its standard deviation.
 
@@ -143,15 +162,6 @@ def fit_segments(people: DataFrame, count: int = 5, seed: int = 0) -> Segmentati
     scales = tuple(
         math.sqrt(rows * int(square) - int(total) ** 2) / rows / 100 or 1.0 for total, square in zip(sums, squared)
     )
-
-    deviations = (F.col("ingreso_mensual").cast("double") - _means(rows, *sums)[-1]) / scales[-1]
-    band = F.greatest(
-        F.least(F.floor(deviations * _BANDS_PER_DEVIATION), F.lit(_OUTERMOST_BAND)), F.lit(-_OUTERMOST_BAND)
-    )
-    grid = sorted(people.groupBy("edad", "antiguedad_anos", band).agg(*_count_and_sums()).collect())
-    origin = np.array(_means(rows, *sums))
-    points = (np.array([_means(*cell[3:]) for cell in grid]) - origin) / scales
-    weights = np.array([cell[3] for cell in grid], dtype=float)
-
-    centres = _best_centres(points, weights, count, seed) * scales + origin
+    mean = _means(rows, *sums)
+    centres = _best_centres(*_grid(people, mean, scales), count, seed) * scales + mean
     return _refined(Segmentation(tuple(map(tuple, centres.tolist())), scales), people, count)

@@ -8,7 +8,7 @@ from zonalog.operators.decoding import accepted, decode, in_topics, normalize, r
 from zonalog.operators.ordered import with_place
 from zonalog.schema import FIELD_NAMES, POSITION, TYPED_FIELDS
 from zonalog.sources.tables import read_table
-from zonalog.workspace import new_folder, save_table, stage
+from zonalog.workspace import new_folder, save_table, stage, temporary_stages
 
 
 def _zone_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,13 +77,16 @@ def table_fit_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_personas(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge each person's newest record into a new copy of the person table, and set unusable changes aside."""
     output = output or new_folder(spark, "upsert")
-    changes = stage(merging.screen_changes(_zone_messages(spark, data_dir)))
     is_usable = F.col("set_aside").isNull()
-    changes.where(~is_usable).drop(*FIELD_NAMES).write.parquet(f"{output}/set_aside")
-    merged = merging.merge(read_table(spark, data_dir, "personas_demo"), changes.where(is_usable))
-    return save_table(merged, f"{output}/personas_demo.parquet")
+    with temporary_stages(spark):
+        changes = stage(merging.screen_changes(_zone_messages(spark, data_dir)))
+        changes.where(~is_usable).drop(*FIELD_NAMES).write.parquet(f"{output}/set_aside")
+        merged = merging.merge(read_table(spark, data_dir, "personas_demo"), changes.where(is_usable))
+        return save_table(merged, f"{output}/personas_demo.parquet")
 
 
 def person_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a versioned history of each person's state, city, occupation, income and activity."""
-    return save_table(history.person_history(_zone_messages(spark, data_dir)), output or new_folder(spark, "history"))
+    with temporary_stages(spark):
+        versions = history.person_history(_zone_messages(spark, data_dir))
+        return save_table(versions, output or new_folder(spark, "history"))

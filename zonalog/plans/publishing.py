@@ -12,7 +12,7 @@ from zonalog.sources.tables import read_table
 from zonalog.streaming import producer, system
 from zonalog.streaming.archiver import Subscriber
 from zonalog.vocabulary import DEFAULT_LABEL
-from zonalog.workspace import new_folder, stage
+from zonalog.workspace import new_folder, stage, temporary_stages
 
 
 def produce_people(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -39,8 +39,9 @@ def republish_archives(spark: SparkSession, data_dir: str, output: str | None =
     output = output or new_folder(spark, "republish")
     log = FolderLog(spark, f"{output}/log")
     lines = archive_lines.load(read_table(spark, data_dir, "archive_lines"), "json").where("is_valid")
-    records = stage(lines.select(*FIELD_NAMES).drop("topic_destino", "zona").distinct())
-    producer.publish(records, log, f"{output}/unroutable")
+    with temporary_stages(spark):
+        records = stage(lines.select(*FIELD_NAMES).drop("topic_destino", "zona").distinct())
+        producer.publish(records, log, f"{output}/unroutable")
     return read_back(log.read())
 
 

@@ -1,7 +1,8 @@
 """The few file-system operations that Spark's readers and writers do not offer, for any Hadoop path."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,15 @@ class Folder:
         if target.exists() or not self._system.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    @contextmanager
+    def scratch(self, name: str) -> Iterator["Folder"]:
+        """Yield a path under ``name`` that has never been used, and afterwards remove whatever was put there."""
+        own = self / f"{name}/{uuid.uuid4().hex}"
+        try:
+            yield own
+        finally:
+            self._system.delete(own._location, True)
+
     def add_once(self, name: str, write: Callable[[str], None]) -> bool:
         """Make ``name`` inside this folder appear whole or not at all. Return False if it was there already.
 
@@ -55,12 +65,9 @@ class Folder:
         target = self / name
         if target.exists():
             return False
-        draft = self / f"_drafts/{uuid.uuid4().hex}"
-        try:
+        with self.scratch("_drafts") as draft:
             write(draft.path)
             draft.move_to(target)
-        finally:
-            self._system.delete(draft._location, True)
         return True
 
 

@@ -1,6 +1,7 @@
 """Person records in the three archive formats: JSON Lines, CSV and SQL scripts.
 
-Every writer makes a new folder of part files and fails if that folder exists.
+Every writer makes a new folder of part files and fails if that folder exists. ``compression`` is a codec that
+Spark's text writers know, such as gzip; the readers recognise it by the file names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,19 +29,19 @@ _CSV = {
 _RECORDS_PER_FILE = 250_000
 
 
-def write_jsonl(records: DataFrame, path: str) -> None:
+def write_jsonl(records: DataFrame, path: str, compression: str | None = None) -> None:
     """Write one JSON object per line, with all 16 keys, nulls kept and non-ASCII text unescaped."""
-    records.select(record_json()).write.text(path)
+    records.select(record_json()).write.text(path, compression)
 
 
 def read_jsonl(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
     return spark.read.schema(schema).option("mode", "FAILFAST").json(paths)
 
 
-def write_csv(records: DataFrame, path: str) -> None:
+def write_csv(records: DataFrame, path: str, compression: str | None = None) -> None:
     """Write CSV files, each under one header. Null and empty text both become an empty field."""
     spelt = records.select(*FIELD_NAMES).withColumn("ingreso_mensual", amount_text(F.col("ingreso_mensual")))
-    spelt.write.options(**_CSV, maxRecordsPerFile=_RECORDS_PER_FILE).csv(path)
+    spelt.write.options(**_CSV, maxRecordsPerFile=_RECORDS_PER_FILE).csv(path, compression=compression)
 
 
 def read_csv(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
@@ -53,9 +54,9 @@ def write_table_definition(path: str, spark: SparkSession) -> None:
     Folder(spark, path).write_text(f"-- Person records. Run this file before the INSERT files.\n\n{table_definition()}")
 
 
-def write_inserts(records: DataFrame, path: str) -> None:
+def write_inserts(records: DataFrame, path: str, compression: str | None = None) -> None:
     """Write one INSERT statement per record."""
-    records.select(insert_statement()).write.option("maxRecordsPerFile", _RECORDS_PER_FILE).text(path)
+    records.select(insert_statement()).write.option("maxRecordsPerFile", _RECORDS_PER_FILE).text(path, compression)
 
 
 def write_sql_script(records: DataFrame, path: str) -> str:

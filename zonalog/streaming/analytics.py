@@ -1,5 +1,7 @@
 """The two live results: records per zone, and mean income per state."""
 
+import sys
+import threading
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -16,6 +18,8 @@ from zonalog.vocabulary import ZONE_TOPICS
 ZONE_RESULT = "conteo_por_zona"
 STATE_RESULT = "ingresos_por_estado"
 _COMMON_COLUMNS = ("zona", "topic_destino", "estado", "total", "promedio_ingreso")
+# Keeps the tables of the two queries from interleaving.
+_console = threading.Lock()
 
 
 class _Result(NamedTuple):
@@ -33,9 +37,10 @@ _RESULTS = {
 
 def print_result(name: str, batch_id: int, leading_rows: DataFrame) -> None:
     """Show a result on the console with its cells untruncated."""
-    table = leading_rows._show_string(n=_RESULTS[name].rows_shown, truncate=False)
-    # One call, so that the tables of the two queries do not interleave.
-    print(f"{name}, batch {batch_id}\n{table}", flush=True)
+    with _console:
+        print(f"{name}, batch {batch_id}")
+        leading_rows.show(_RESULTS[name].rows_shown, truncate=False)
+        sys.stdout.flush()
 
 
 class LiveAnalytics:

@@ -59,10 +59,11 @@ class Archive:
     advance. A restart completes whichever of these a crash has left out.
     """
 
-    def __init__(self, spark: SparkSession, root: str, subscriber: Subscriber):
+    def __init__(self, spark: SparkSession, root: str, subscriber: Subscriber, compression: str | None = None):
         self.subscriber = subscriber
         self.received = 0
         self._spark = spark
+        self._compression = compression
         # The label is a folder of its own because two pairs of label and name can spell the same archive name.
         label_folder = Folder(spark, root) / f"label-{_path_safe(subscriber.label)}"
         self.folder = label_folder / _path_safe(subscriber.archive_name)
@@ -81,7 +82,8 @@ class Archive:
         return start_query(ledger, "archiver", self.folder, outputs, self._store, follow=follow)
 
     def write_format(self, file_format: str, records: DataFrame, batch_id: int) -> None:
-        self.folder.add_once(f"{file_format}/{batch_name(batch_id)}", partial(WRITERS[file_format], records))
+        write = partial(WRITERS[file_format], records, compression=self._compression)
+        self.folder.add_once(f"{file_format}/{batch_name(batch_id)}", write)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         self.folder.add_once(f"{_LEDGER}/{batch_name(batch_id)}", batch.write.parquet)

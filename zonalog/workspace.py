@@ -2,11 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zonalog.sources.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_stage_folder: ContextVar[str | None] = ContextVar("stage_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -40,4 +47,16 @@ def save_table(frame: DataFrame, path: str) -> DataFrame:
 
 def stage(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a table. Suits large results whose readers want only some columns or rows."""
-    return save_table(frame, new_folder(frame.sparkSession, "stage"))
+    folder = _stage_folder.get() or shared_folder(frame.sparkSession)
+    return save_table(frame, f"{folder}/stage-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove on leaving the tables that ``stage`` wrote inside. For jobs that have saved their result by then."""
+    with Folder(spark, shared_folder(spark)).scratch("stages") as folder:
+        token = _stage_folder.set(folder.path)
+        try:
+            yield
+        finally:
+            _stage_folder.reset(token)
