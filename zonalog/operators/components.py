@@ -46,7 +46,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not links.isEmpty():
         representatives = stage(_representatives(links, len(steps)))
         steps.append(representatives)
-        links = proper(_renamed(_renamed(links, "one", representatives), "other", representatives))
+        # Renaming one end turns the many links of a hub into copies, which are dropped before the hub is joined.
+        half_renamed = _renamed(links, "other", representatives).distinct()
+        links = proper(_renamed(half_renamed, "one", representatives))
 
     # Composing from the last and smallest step backwards touches each step's nodes only once.
     components = steps.pop() if steps else links.toDF("node", "component")
