@@ -1,6 +1,6 @@
 """Jobs that archive the log, and that load and check the archives of earlier runs."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +14,10 @@ from zonalog.sources.folders import read_parquet
 from zonalog.sources.logs import FolderLog
 from zonalog.sources.tables import read_table, table_path
 from zonalog.streaming.archiver import Archive, Subscriber
-from zonalog.streaming.running import wait_for
+from zonalog.streaming.running import side_by_side, wait_for
 from zonalog.vocabulary import DEFAULT_LABEL
 from zonalog.workspace import new_folder
 
-_ARCHIVERS_AT_ONCE = 8
 _SUBSCRIBER_TALLY = (
     "demo_id string, subscriber string, group_id string, archive_name string, "
     "records bigint, rejected bigint, own_label_records bigint"
@@ -44,9 +43,8 @@ def archive_per_subscriber(spark: SparkSession, data_dir: str, output: str | Non
     """
     output = output or new_folder(spark, "archives")
     names = distinct_subscribers(read_table(spark, data_dir, "subscribers")).select("demo_id", "subscriber")
-    with ThreadPoolExecutor(_ARCHIVERS_AT_ONCE) as pool:
-        runs = [pool.submit(_archived, spark, data_dir, output, Subscriber(*row)) for row in names.toLocalIterator()]
-    tallies = (run.result().tally() for run in runs)
+    archivers = (partial(_archived, spark, data_dir, output, Subscriber(*row)) for row in names.toLocalIterator())
+    tallies = (archive.tally() for archive in side_by_side(spark, archivers))
     return stacked(read_parquet(spark, [], _SUBSCRIBER_TALLY), *tallies)
 
 

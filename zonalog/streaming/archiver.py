@@ -15,7 +15,7 @@ from zonalog.schema import FIELD_NAMES, MESSAGE_SCHEMA, PARTITION, POSITION, per
 from zonalog.sources import formats
 from zonalog.sources.folders import Folder, batch_name, batch_paths, read_parquet
 from zonalog.sources.logs import EARLIEST, MessageLog
-from zonalog.streaming.running import start_query
+from zonalog.streaming.running import side_by_side, start_query
 
 logger = logging.getLogger(__name__)
 
@@ -51,6 +51,15 @@ def _path_safe(name: str) -> str:
     return re.sub(r"[^\w .-]", lambda found: "".join(f"%{byte:02X}" for byte in found[0].encode()), name)
 
 
+def _progress(ledger: DataFrame) -> DataFrame:
+    """Return one row: the number of messages, and the last one of the partition that has the newest."""
+    last = F.max_by(F.struct(*POSITION, "id_persona"), "msg_offset")
+    partitions = ledger.groupBy(*PARTITION).agg(
+        F.count("*").alias("messages"), F.max("msg_time").alias("msg_time"), last.alias("last")
+    )
+    return partitions.agg(F.sum("messages"), F.max_by("last", "msg_time"))
+
+
 class Archive:
     """One subscriber's archives, quarantine and position, in ``<root>/label-<label>/<archive name>``.
 
@@ -89,17 +98,11 @@ class Archive:
         self.folder.add_once(f"{_LEDGER}/{batch_name(batch_id)}", batch.write.parquet)
         ledger = self._ledger([batch_id])
         refused = rejected(ledger).select(*_QUARANTINE_COLUMNS)
-        self.folder.add_once(f"{_QUARANTINE}/{batch_name(batch_id)}", refused.write.parquet)
-        for file_format in WRITERS:
-            self.write_format(file_format, accepted(ledger), batch_id)
-        self._report(ledger)
-
-    def _report(self, ledger: DataFrame) -> None:
-        newest = F.max_by(F.struct(*POSITION, "id_persona"), "msg_offset")
-        partitions = ledger.groupBy(*PARTITION).agg(
-            F.count("*").alias("messages"), F.max("msg_time").alias("msg_time"), newest.alias("newest")
-        )
-        messages, latest = partitions.agg(F.sum("messages"), F.max_by("newest", "msg_time")).first()
+        (messages, latest), *_ = side_by_side(self._spark, [
+            _progress(ledger).first,
+            partial(self.folder.add_once, f"{_QUARANTINE}/{batch_name(batch_id)}", refused.write.parquet),
+            *(partial(self.write_format, file_format, accepted(ledger), batch_id) for file_format in WRITERS),
+        ])
         if messages:
             self.received += messages
             logger.info(

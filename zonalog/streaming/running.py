@@ -4,14 +4,20 @@ import threading
 import time
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from zonalog.sources.folders import Folder, batch_ids
 
+_Outcome = TypeVar("_Outcome")
+
 _POLL_SECONDS = 0.02
+_TASKS_AT_ONCE = 8
 _SMALL_STATE_PARTITIONS = 8
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -82,3 +88,11 @@ def wait_for(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def side_by_side(spark: SparkSession, tasks: Iterable[Callable[[], _Outcome]]) -> list[_Outcome]:
+    """Run independent Spark actions at the same time. All run to their end; then the first failure is raised."""
+    with ThreadPoolExecutor(_TASKS_AT_ONCE) as pool:
+        # Each thread gets its own copy of the caller's job group, so stopping a query cancels these jobs too.
+        runs = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+    return [run.result() for run in runs]
