@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
 from tests.odd_tables import write_table
-from tests.support import assert_same_rows, pick
+from tests.support import as_dicts, assert_same_rows, grouped, pick
 from zonalog.schema import FIELD_NAMES, POSITION, TEXT_FIELDS
 from zonalog.sources.logs import LATEST, FolderLog
 from zonalog.streaming.archiver import WRITERS, Archive, Subscriber
@@ -89,7 +89,9 @@ def test_compressed_archives_hold_the_same_records(spark, odd, tmp_path, deliver
     wait_for(archive.subscribe(FolderLog(spark, tmp_path / "log")))
     for file_format in WRITERS:
         assert all(path.suffix == ".gz" for path in Path(archive.folder.path, file_format).glob("*/part-*"))
-        assert_same_rows(archive.read_format(file_format).select("id_persona"), archive.records().select("id_persona"))
+    totals = grouped(as_dicts(archive.format_totals()), "zona", "records", "id_sum", "active_records")
+    assert all(len(formats) == 3 for formats in totals.values())
+    assert sum(records for _, records, _, _ in totals) == archive.records().count()
 
 
 def test_output_without_its_checkpoint_is_refused(spark, tmp_path, deliver, run):

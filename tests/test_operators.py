@@ -17,6 +17,7 @@ from zonalog.operators.components import connected_components
 from zonalog.operators.decoding import in_topics
 from zonalog.operators.history import person_history
 from zonalog.operators.joining import BROADCAST_LIMIT_SETTING, as_lookup
+from zonalog.operators.log_health import hot_keys
 from zonalog.operators.quantiles import exact_quantiles
 from zonalog.plans import delivery
 from zonalog.sources.tables import read_table
@@ -112,6 +113,18 @@ def test_hot_keys_are_reported_within_their_bounds(spark, tables):
         assert abs(row["approx_messages"] - counts[key]) <= 0.001 * counts.total()
 
 
+def test_hot_keys_are_found_among_far_more_keys_than_the_sketch_holds(spark):
+    number = F.col("id")
+    key = F.when(number % 3 == 0, "loop").when(number % 495 == 1, "warm").when(number % 1101 == 2, "cool")
+    keys = spark.range(0, 600_000, numPartitions=5).select(F.coalesce(key, number.cast("string")).alias("text"))
+    counts = dict(keys.groupBy("text").count().where("count > 1").collect())
+    found = {
+        bytes.fromhex(row[0]).decode(): row[1] for row in hot_keys(keys.selectExpr("binary(text) msg_key")).collect()
+    }
+    assert set(found) == {"loop", "warm"}
+    assert all(abs(estimate - counts[text]) <= 600 for text, estimate in found.items())
+
+
 def test_a_lookup_is_broadcast_only_within_the_limit_and_else_split_for_a_hot_key(spark, settings):
     facts = spark.range(0, 90_000, numPartitions=6).select(
         F.when(F.col("id") % 3 > 0, F.col("id") % 500).otherwise(0).alias("key"), "id"

@@ -107,6 +107,7 @@ def subscriber_outages(commits: DataFrame, messages: DataFrame, silence_seconds:
         F.col("silent_to") - F.col("silent_from") > seconds(silence_seconds)
     )
     bounds = (F.col("silent_from") + microsecond(), F.col("silent_to") + microsecond())
+    # All partitions count together, so one task carries the totals, but only over one row per minute of the log.
     return with_count_between(outages, in_topics(messages), (), time_axis(), bounds, "backlog")
 
 

@@ -94,6 +94,7 @@ class LiveAnalytics:
 
 
 def _placed(rows: DataFrame, name: str, *version: str) -> DataFrame:
+    """Number the rows that each version of a result shows. Only those few reach the numbering task."""
     result = _RESULTS[name]
     place = F.row_number().over(Window.partitionBy(F.lit(name), *version).orderBy(*result.order()))
     return rows.withColumn("place", place).where(F.col("place") <= result.rows_shown)

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from zonalog.functions.basics import or_zero
 from zonalog.operators.archive_lines import parse_sql
 from zonalog.operators.decoding import accepted, normalize, rejected
+from zonalog.operators.joining import stacked
 from zonalog.schema import FIELD_NAMES, MESSAGE_SCHEMA, PARTITION, POSITION, person_schema
 from zonalog.sources import formats
 from zonalog.sources.folders import Folder, batch_name, batch_paths, read_parquet
@@ -144,3 +146,15 @@ class Archive:
             return parse_sql(formats.read_inserts(self._spark, paths), "sql_text").select(*FIELD_NAMES)
         read = {"json": formats.read_jsonl, "csv": formats.read_csv}[file_format]
         return read(self._spark, paths, person_schema())
+
+    def format_totals(self) -> DataFrame:
+        """Read all three formats back and total each by zone. In a sound archive the three agree.
+
+        A null zone counts as empty text, which is all that CSV can hold.
+        """
+        records = stacked(*(self.read_format(name).withColumn("file_format", F.lit(name)) for name in WRITERS))
+        return records.groupBy("file_format", F.coalesce("zona", F.lit("")).alias("zona")).agg(
+            F.count("*").alias("records"),
+            or_zero(F.sum("id_persona")).alias("id_sum"),
+            F.count_if("activo").alias("active_records"),
+        )
