@@ -16,7 +16,7 @@ from zonalog.operators import ordered
 from zonalog.operators.components import connected_components
 from zonalog.operators.decoding import in_topics
 from zonalog.operators.history import person_history
-from zonalog.operators.joining import BROADCAST_LIMIT_SETTING, as_lookup
+from zonalog.operators.joining import BROADCAST_LIMIT_SETTING, join_lookup
 from zonalog.operators.log_health import hot_keys
 from zonalog.operators.quantiles import exact_quantiles
 from zonalog.plans import delivery
@@ -130,11 +130,12 @@ def test_a_lookup_is_broadcast_only_within_the_limit_and_else_split_for_a_hot_ke
         F.when(F.col("id") % 3 > 0, F.col("id") % 500).otherwise(0).alias("key"), "id"
     )
     lookup = spark.range(500).groupBy(F.col("id").alias("key")).count()
-    assert "BroadcastHashJoin" in final_plan(facts.join(as_lookup(lookup), "key"))
+    assert "BroadcastHashJoin" in final_plan(join_lookup(facts, lookup, ["key"]))
     settings({
         BROADCAST_LIMIT_SETTING: "1000",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
     })
-    assert "SortMergeJoin(skew=true)" in final_plan(facts.join(as_lookup(lookup), "key"))
+    regrouped = join_lookup(facts, lookup, ["key"]).groupBy("key").sum("id")
+    assert "SortMergeJoin(skew=true)" in final_plan(regrouped)

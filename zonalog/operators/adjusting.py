@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonalog.functions.money import in_cents
-from zonalog.operators.joining import as_lookup
+from zonalog.operators.joining import join_lookup
 from zonalog.workspace import checkpoint, stage
 
 # The fit has converged when the states' mean residuals are this small relative to the incomes.
@@ -57,9 +57,9 @@ def _fit_distributed(cells: DataFrame) -> DataFrame:
     rows, residual = F.col("records"), F.col("residual")
 
     def with_unexplained(states: DataFrame, per_row: str, cell_total: Column, name: str) -> DataFrame:
-        spread = cells.join(as_lookup(states.select("estado", per_row)), "estado").withColumn("amount", cell_total)
+        spread = join_lookup(cells, states.select("estado", per_row), ["estado"]).withColumn("amount", cell_total)
         job_means = spread.groupBy("ocupacion").agg((F.sum("amount") / F.sum(rows)).alias("job_mean"))
-        left = spread.join(as_lookup(job_means), "ocupacion").groupBy("estado").agg(
+        left = join_lookup(spread, job_means, ["ocupacion"]).groupBy("estado").agg(
             F.sum(F.col("amount") - rows * F.col("job_mean")).alias(name)
         )
         return stage(states.join(left, "estado"))

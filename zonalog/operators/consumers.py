@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from zonalog.functions.basics import or_zero
 from zonalog.functions.times import microsecond, period_number, seconds
 from zonalog.operators.decoding import WRONG_TYPE, in_topics, validate, value_bytes
+from zonalog.operators.joining import join_lookup
 from zonalog.operators.ordered import (
     Total,
     least_of,
@@ -16,13 +17,7 @@ from zonalog.operators.ordered import (
     with_count_between,
     with_totals_from,
 )
-from zonalog.operators.subscriptions import (
-    GROUP_PARTITION,
-    current_positions,
-    from_positions,
-    in_every_partition,
-    with_positions,
-)
+from zonalog.operators.subscriptions import GROUP_PARTITION, current_positions, from_positions, in_every_partition
 from zonalog.schema import PARTITION
 from zonalog.workspace import checkpoint
 
@@ -62,7 +57,7 @@ def retention_horizon(commits: DataFrame, messages: DataFrame) -> DataFrame:
         slowest["group_id"].alias("slowest_group"), slowest["next_offset"].alias("horizon")
     )
     is_read = F.col("msg_offset") < F.col("horizon")
-    return with_positions(messages, horizons, "left").groupBy(*PARTITION, "slowest_group", "horizon").agg(
+    return join_lookup(messages, horizons, PARTITION, "left").groupBy(*PARTITION, "slowest_group", "horizon").agg(
         F.count_if(is_read).alias("expirable_messages"),
         or_zero(F.sum(F.when(is_read, value_bytes()))).alias("expirable_bytes"),
         (F.count("*") - F.count_if(is_read)).alias("needed_messages"),

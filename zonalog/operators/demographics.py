@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from zonalog.functions.basics import DIGEST, all_of, digest
 from zonalog.functions.money import in_cents, income_bucket, mean_amount
 from zonalog.functions.times import parse_clock_text
-from zonalog.operators.joining import as_lookup, join_null_safe
+from zonalog.operators.joining import join_lookup, join_null_safe
 from zonalog.operators.quantiles import exact_quantiles
 from zonalog.schema import FIELD_NAMES, PERSON_KEY
 
@@ -65,7 +65,7 @@ def top_earners(people: DataFrame, places: int = 10) -> DataFrame:
         .where(F.col("place") == places)
         .select("estado", "floor")
     )
-    contenders = join_null_safe(active, as_lookup(floors), ["estado"], "left").where(
+    contenders = join_lookup(active, floors, ["estado"], "left").where(
         F.col("floor").isNull() | (_income() >= F.col("floor"))
     )
     best = contenders.groupBy("estado", *PERSON_KEY).agg(F.max(_income()).alias("ingreso_mensual"))
@@ -150,6 +150,8 @@ def stratified_sample(people: DataFrame, per_state: int = 100, seed: int = 0) ->
     draw = F.row_number().over(Window.partitionBy("estado").orderBy(*DIGEST))
     drawn = tickets.withColumn("draw", draw).where(F.col("draw") <= per_state)
     strata = tickets.groupBy("estado").agg(F.count("*").alias("stratum_rows"))
-    winners = as_lookup(join_null_safe(drawn, strata, ["estado"]).select(*DIGEST, "stratum_rows"))
+    winners = join_null_safe(drawn, strata, ["estado"]).select(*DIGEST, "stratum_rows")
     weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(per_state))
-    return ticketed.join(winners, list(DIGEST)).select(*FIELD_NAMES, "stratum_rows", weight.alias("weight")).distinct()
+    return join_lookup(ticketed, winners, DIGEST).select(
+        *FIELD_NAMES, "stratum_rows", weight.alias("weight")
+    ).distinct()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from zonalog.functions.basics import sort_prefix
 from zonalog.operators.decoding import accepted, normalize
-from zonalog.operators.joining import as_lookup
+from zonalog.operators.joining import join_lookup
 from zonalog.operators.merging import names_a_person
 from zonalog.operators.ordered import in_slices
 from zonalog.schema import CHRONOLOGY, PERSON_KEY
@@ -76,7 +76,7 @@ def _stitched(pieces: DataFrame) -> DataFrame:
         F.lead("next_opening").over(by_slice).alias("later_valid_to"),
     )
 
-    versions = pieces.join(as_lookup(seams), [*PERSON_KEY, "slice"]).where(~(is_first & continues))
+    versions = join_lookup(pieces, seams, [*PERSON_KEY, "slice"]).where(~(is_first & continues))
     return versions.select(
         *PERSON_KEY,
         (F.col("versions_before") + F.col("version_no") - continues.cast("long")).alias("version_no"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from zonalog.functions.basics import all_of, digest, sort_prefix
 from zonalog.functions.text import fold, standard_spelling
 from zonalog.operators.components import connected_components
-from zonalog.operators.joining import as_lookup
+from zonalog.operators.joining import join_lookup
 from zonalog.operators.merging import names_a_person
 from zonalog.schema import PERSON_KEY
 from zonalog.vocabulary import CATEGORIES
@@ -33,8 +33,8 @@ def _positive(name: str) -> Column:
 def _links_to_first(members: DataFrame, member: str) -> DataFrame:
     """Given rows of a match ``key`` and a member, link each member (one) to the least with that key (other)."""
     groups = members.groupBy(sort_prefix("key"), "key").agg(F.min(member).alias("other"), F.count("*").alias("size"))
-    firsts = as_lookup(groups.where(F.col("size") > 1).select("key", "other"))
-    links = members.join(firsts, "key").select(F.col(member).alias("one"), "other")
+    firsts = groups.where(F.col("size") > 1).select("key", "other")
+    links = join_lookup(members, firsts, ["key"]).select(F.col(member).alias("one"), "other")
     return links.where(F.col("one") != F.col("other"))
 
 
@@ -65,7 +65,7 @@ def identity_clusters(people: DataFrame) -> DataFrame:
     members = rows.select("node", keys.alias("key")).where(F.col("key").isNotNull())
     components = checkpoint(connected_components(_links_to_first(members, "node")))
     clusters = components.groupBy("component").agg(F.min("node").alias("least"), F.count("*").alias("size"))
-    linked = components.join(as_lookup(clusters), "component").select("node.*", "least", "size")
+    linked = join_lookup(components, clusters, ["component"]).select("node.*", "least", "size")
 
     nodes = people.where(names_a_person()).select(*PERSON_KEY).distinct()
     return nodes.join(linked, list(PERSON_KEY), "left").select(
@@ -153,7 +153,7 @@ def _candidate_links(profiles: DataFrame) -> DataFrame:
         F.min("number").alias("other"),
         (F.min(spelling) < F.max(spelling)).alias("is_mixed"),
     )
-    shared = stage(blocked.join(as_lookup(sizes.where(F.col("size") > 1).drop("size")), "block"))
+    shared = stage(join_lookup(blocked, sizes.where(F.col("size") > 1).drop("size"), ["block"]))
 
     # Nearly all blocks hold one spelling. Dropped-letter forms are only generated for the others.
     alike = shared.where(~F.col("is_mixed")).select(F.col("number").alias("one"), "other")

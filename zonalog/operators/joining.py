@@ -15,11 +15,7 @@ _ROW_OVERHEAD_BYTES = 64
 
 
 def as_lookup(table: DataFrame) -> DataFrame:
-    """Compute a join's smaller side once, measure it, and broadcast it only if it is within the limit.
-
-    A larger one is joined by shuffling. Because it is read from a checkpoint, both sides then start from a
-    plain exchange, which is the shape in which adaptive execution can split a hot key's partition.
-    """
+    """Compute a join's smaller side once, measure it, and mark it for broadcast only if it is within the limit."""
     stored = checkpoint(table)
     value_bytes = (or_zero(F.octet_length(F.col(name).cast("string"))) for name in table.columns)
     size = stored.agg(F.sum(sum(value_bytes, _ROW_OVERHEAD_BYTES))).first()[0] or 0
@@ -34,6 +30,15 @@ def join_null_safe(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     return rows.join(lookup.withColumnsRenamed(theirs), same_keys, how).drop(*theirs.values())
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, of which one key may have very many, with a lookup: by broadcast if it is small, else by shuffle.
+
+    Adaptive execution splits a hot key's partition only if no step before or after the join shares its
+    partitioning. The checkpoint rules that out before it, and the null-safe keys after it.
+    """
+    return join_null_safe(rows, as_lookup(lookup), keys, how)
+
+
 def stacked(*tables: DataFrame) -> DataFrame:
     """Put tables under one another by column name, with nulls in the columns that one of them lacks."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

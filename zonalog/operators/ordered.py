@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from zonalog.functions.basics import array_of, divide_whole, or_zero, sort_prefix
 from zonalog.functions.times import period_number
-from zonalog.operators.joining import as_lookup
+from zonalog.operators.joining import join_lookup
 from zonalog.workspace import checkpoint
 
 # Offsets and ids are unique within their group, so a chunk of this many holds at most this many rows.
@@ -138,10 +138,9 @@ def with_totals_from(
     cell before the shuffle; only in cells that hold a mark are their positions kept apart.
     """
     marks = checkpoint(marks)
-    marked = as_lookup(marks.select(*keys, axis.cell.alias("_cell"), F.lit(True).alias("_marked")).distinct())
+    marked = marks.select(*keys, axis.cell.alias("_cell"), F.lit(True).alias("_marked")).distinct()
     cells = (
-        rows.withColumn("_cell", axis.cell)
-        .join(marked, [*keys, "_cell"], "left")
+        join_lookup(rows.withColumn("_cell", axis.cell), marked, [*keys, "_cell"], "left")
         .groupBy(*keys, "_cell", F.when(F.col("_marked"), F.col(axis.column)).alias(axis.column))
         .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
     )

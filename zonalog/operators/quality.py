@@ -9,7 +9,7 @@ from zonalog.functions.basics import array_of, digest, or_zero
 from zonalog.functions.money import income_bucket
 from zonalog.functions.text import standard_spelling
 from zonalog.functions.times import parse_clock_text
-from zonalog.operators.joining import as_lookup, join_null_safe
+from zonalog.operators.joining import join_lookup
 from zonalog.operators.quantiles import exact_quantiles
 from zonalog.schema import FIELD_NAMES, PERSON_KEY
 from zonalog.vocabulary import CATEGORIES, RANGES, ZONE_OF_TOPIC, ZONE_TOPICS, ZONES
@@ -100,7 +100,7 @@ def run_drift(people: DataFrame) -> DataFrame:
     overall = counts.groupBy(*value).agg((F.sum("rows") / all_rows).alias("overall_share"))
 
     row_count = F.sum("rows").over(Window.partitionBy("demo_id", "field_name"))
-    shares = join_null_safe(counts, as_lookup(overall), value).withColumn("row_count", row_count)
+    shares = join_lookup(counts, overall, value).withColumn("row_count", row_count)
     excess = F.greatest(F.col("rows") / F.col("row_count") - F.col("overall_share"), F.lit(0.0))
     return shares.groupBy("demo_id", "field_name", "row_count").agg(F.sum(excess).alias("distance"))
 
@@ -114,5 +114,5 @@ def income_outliers(people: DataFrame, spreads: int = 3) -> DataFrame:
         *group, q1, q3, (q1 - spreads * (q3 - q1)).alias("floor"), (q3 + spreads * (q3 - q1)).alias("ceiling")
     )
     side = F.when(income < F.col("floor"), "low").when(income > F.col("ceiling"), "high")
-    judged = join_null_safe(people.where(income.isNotNull()), as_lookup(fences), group)
+    judged = join_lookup(people.where(income.isNotNull()), fences, group)
     return judged.select(*PERSON_KEY, *group, income, q1, q3, side.alias("side")).where(F.col("side").isNotNull())

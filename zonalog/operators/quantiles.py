@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonalog.functions.basics import any_of, divide_up
-from zonalog.operators.joining import as_lookup, join_null_safe
+from zonalog.operators.joining import join_lookup
 
 
 def exact_quantiles(
@@ -37,11 +37,11 @@ def exact_quantiles(
         "below": F.sum("held").over(group.orderBy("bucket")) - F.col("held"),
     })
     holds_a_place = any_of((place - F.col("below")).between(1, F.col("held")) for place in places.values())
-    wanted = as_lookup(buckets.where(holds_a_place).drop("held"))
+    wanted = buckets.where(holds_a_place).drop("held")
 
     in_bucket = Window.partitionBy(*keys, "bucket").orderBy(value)
     reached = (
-        join_null_safe(valued, wanted, [*keys, "bucket"])
+        join_lookup(valued, wanted, [*keys, "bucket"])
         .groupBy(*keys, "bucket", "values", "below", value)
         .agg(F.sum("weight").alias("held"))
         .withColumn("reached", F.col("below") + F.sum("held").over(in_bucket))

@@ -13,7 +13,7 @@ from zonalog.functions.id_sets import IDS_PER_WORD, count_ids, id_set, id_stretc
 from zonalog.functions.routing import key_for_id
 from zonalog.functions.times import seconds_between
 from zonalog.operators.decoding import decode, in_topics
-from zonalog.operators.joining import as_lookup
+from zonalog.operators.joining import join_lookup
 from zonalog.operators.ordered import neighbours, number_chunk, sum_of, with_running_totals
 from zonalog.operators.quantiles import exact_quantiles
 from zonalog.schema import PERSON_KEY, POSITION
@@ -152,7 +152,7 @@ def arrived_ids(messages: DataFrame) -> DataFrame:
 
 def _with_expected_only(arrived: DataFrame, expected: DataFrame) -> DataFrame:
     wanted = ids_from_one_to(F.col("ids"), F.col("word"), F.col("expected"))
-    return arrived.join(as_lookup(expected), "demo_id").withColumn("ids", wanted)
+    return join_lookup(arrived, expected, ["demo_id"]).withColumn("ids", wanted)
 
 
 def run_completion(arrived: DataFrame, runs: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from zonalog.functions.basics import array_of, or_zero
 from zonalog.functions.text import strip_space
 from zonalog.operators.decoding import in_topics
-from zonalog.operators.joining import as_lookup
+from zonalog.operators.joining import join_lookup
 from zonalog.operators.ordered import least_of, time_axis, with_totals_from
 from zonalog.schema import PARTITION
 from zonalog.vocabulary import ZONE_TOPICS
@@ -56,14 +56,9 @@ def positions_on_joining(subscribers: DataFrame, messages: DataFrame) -> DataFra
     return found.select(*SUBSCRIBER, *PARTITION, "first_offset", next_offset)
 
 
-def with_positions(messages: DataFrame, positions: DataFrame, how: str = "inner") -> DataFrame:
-    """Set each message of a table or stream beside every position in its partition."""
-    return messages.join(as_lookup(positions), list(PARTITION), how)
-
-
 def from_positions(messages: DataFrame, positions: DataFrame, others: Literal["drop", "keep"] = "drop") -> DataFrame:
     """Deliver to each position the messages at or above it. ``others`` are partitions without a position."""
-    beside = with_positions(messages, positions, "left" if others == "keep" else "inner")
+    beside = join_lookup(messages, positions, PARTITION, "left" if others == "keep" else "inner")
     next_offset = F.col("next_offset")
     return beside.where(next_offset.isNull() | (F.col("msg_offset") >= next_offset)).drop("next_offset")
 
@@ -72,7 +67,7 @@ def delivery_counts(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Count per subscriber and partition the messages received from its start on and those skipped."""
     is_received = F.col("msg_offset") >= F.col("next_offset")
     return (
-        with_positions(messages, positions)
+        join_lookup(messages, positions, PARTITION)
         .groupBy(*SUBSCRIBER, *PARTITION)
         .agg(
             F.min(F.when(is_received, F.col("msg_offset"))).alias("first_offset"),
