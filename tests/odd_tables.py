@@ -38,6 +38,8 @@ AWKWARD_PAYLOADS = [
     b"{'id_persona': 11, 'estado': 'CDMX'}", b'{"id_persona": 12, "estado": "a\nb"}', b'{"id_persona": 012}',
     b'{"id_persona": 13, "nombre": "\\q"}', b'\xef\xbb\xbf{"id_persona": 14}', b"{\xff}",
     b'{"id_persona": 15, "estado": "Yucat\xe1n"}', b'{"id_persona": 16 /* note */}',
+    b'{"id_persona": 18, "zona": "zona3", "estado": {"Jalisco"}', b'{"zona": "zona3", "estado": "Puebla\t}',
+    b'{"demo_id": "censo\t, "id_persona": 19}',
     b'{"id_persona": 1, "edad": null, "zona": null, "activo": null, "ingreso_mensual": null}',
     b'{"ID_PERSONA": 3, "Estado": "CDMX"}', b'{"id_persona": 4, "id_persona": 5}', b'{"\\u0069d_persona": 17}',
     b'{"id_persona": 4, "edad": 30, "edad": "x"}', b'{"id_persona": 4, "edad": "x", "edad": 31}',
@@ -71,7 +73,7 @@ AWKWARD_PAYLOADS = [
 ]
 
 
-def _person(rng, person_id):
+def person(rng, person_id):
     def usually(value, *others):
         return rng.choice(others) if rng.random() < 0.15 else value
 
@@ -119,7 +121,7 @@ def _log(rng):
     for number in range(1500):
         clock += timedelta(microseconds=rng.choices([0, 1, 7_000_000, 120 * 10**6, 600 * 10**6], [20, 5, 70, 4, 1])[0])
         person_id = rng.choice([1, rng.randint(-2, 160), rng.randint(995, 1005), rng.choice([2000, 65_536, 65_537])])
-        record = _person(rng, person_id)
+        record = person(rng, person_id)
         if person_id == 1 and rng.random() < 0.8:
             record.update(demo_id=LABELS[0], estado="CDMX", ciudad=None, ocupacion="Medico", ingreso_mensual=9e3)
         record = {name: value for name, value in record.items() if rng.random() > 0.01}
@@ -165,7 +167,7 @@ def _commits(rng, messages):
     return commits + rng.choices(commits, k=20)
 
 
-def _spelt(record, file_format):
+def archive_line(record, file_format):
     if file_format == "json":
         return json.dumps(record, ensure_ascii=False)
     if file_format == "csv":
@@ -201,13 +203,13 @@ def _archive_lines(rng):
     lines = []
     for label, subscribers in (("censo", ["a", "b", "B"]), ("", ["a"]), ("007", ["a"]), ("a/b=c: ñ", ["a", "b"])):
         records = [
-            _person(rng, rng.choice([1, number])) | ({"id_persona": None} if number == 3 else {})
+            person(rng, rng.choice([1, number])) | ({"id_persona": None} if number == 3 else {})
             for number in range(25)
         ]
         for subscriber in subscribers:
             for file_format in ("json", "csv", "sql")[: 2 if subscriber == "B" else 3]:
                 texts = [
-                    _spelt(record, file_format)
+                    archive_line(record, file_format)
                     for record in records
                     for _ in range(rng.choices([0, 1, 2], [1, 8, 1])[0])
                 ]
@@ -230,18 +232,18 @@ def build(seed=7):
     rng = random.Random(seed)
     messages, sends = _log(rng)
 
-    people = [_person(rng, rng.choice([1, rng.randint(-1, 400), rng.randint(1, 400), 2**40])) for _ in range(1600)]
+    people = [person(rng, rng.choice([1, rng.randint(-1, 400), rng.randint(1, 400), 2**40])) for _ in range(1600)]
     people += [
         {**people[0], "ciudad": text, "nombre": text, "fecha_registro": text and text[:30]} for text in AWKWARD_TEXT
     ]
-    people += [{**person, "id_persona": None} for person in people[:9]] + [dict.fromkeys(FIELD_NAMES)] * 2
+    people += [{**row, "id_persona": None} for row in people[:9]] + [dict.fromkeys(FIELD_NAMES)] * 2
     people += rng.choices(people, k=120)
     outbox = [*people[-300:], *({**people[1], "ingreso_mensual": float(text)} for text in ("nan", "inf", "-inf"))]
     outbox += [{**people[2], "id_persona": person_id} for person_id in (-(2**63), 2**63 - 1, 2**31, -(2**31))]
 
-    def in_cents(person):
-        income = person["ingreso_mensual"]
-        return {**person, "ingreso_mensual": None if income is None else Decimal(f"{income:.2f}")}
+    def in_cents(row):
+        income = row["ingreso_mensual"]
+        return {**row, "ingreso_mensual": None if income is None else Decimal(f"{income:.2f}")}
 
     runs = [
         (1, "presentacion_1", 120),

@@ -1,9 +1,9 @@
 """Person records as JSON text.
 
-``from_json`` with the record's own types is fast and right for ordinary text, but it cannot say which field
-was ill-typed, keeps an earlier value when the last of a repeated key is ill-typed, takes the string "NaN"
-for a number and ignores whatever follows the object. ``needs_second_look`` and ``may_have_trailing_text``
-single out the few texts for which this matters, and the other functions here settle them.
+``from_json`` with the record's own types is fast and right for ordinary text. But it cannot say which field was
+ill-typed, keeps an earlier value when the last of a repeated key is ill-typed, takes the string "NaN" for a
+number, reads on after some syntax errors and ignores whatever follows the object. ``needs_second_look`` and
+``may_have_trailing_text`` single out the few texts for which this matters, and the other functions settle them.
 """
 
 from collections.abc import Mapping, Sequence
@@ -39,7 +39,7 @@ def gave_trouble(parsed: Column) -> Column:
 
 
 def needs_second_look(parsed: Column, names: Sequence[str]) -> Column:
-    """Tell whether the numbers and the flag in a result of ``parse_fields`` might be wrong."""
+    """Tell whether a result of ``parse_fields`` might be wrong."""
     doubtful = parsed.isNull() | gave_trouble(parsed)
     if "ingreso_mensual" in names:
         income = parsed["ingreso_mensual"]
@@ -103,8 +103,9 @@ def object_members(text: Column) -> Column:
     return F.when(is_ordinary, ordinary).otherwise(F.get(_whole_value(text, members), 0))
 
 
-def opens_object(text: Column) -> Column:
-    return text.rlike(r"\A[ \t\r\n]*\{")
+def starts_with_object(text: Column, dialect: Mapping[str, str]) -> Column:
+    """Tell whether text starts with a complete object. Asked for no fields, the parser passes over no error."""
+    return let(parse_fields(text, (), dialect), lambda parsed: parsed.isNotNull() & ~gave_trouble(parsed))
 
 
 def record_json(names: Sequence[str] = FIELD_NAMES) -> Column:

@@ -45,47 +45,46 @@ def add_parsed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return computed.select(*rows.columns, F.inline(F.array("_values")))
 
 
-def _parse(rows: DataFrame, text: Column, names: Sequence[str], dialect: Mapping[str, str]) -> DataFrame:
-    """Add ``_parsed``, and ``_literals`` for the few rows whose numbers or flag need a second look."""
-    parsed = rows.withColumn("_parsed", json_text.parse_fields(text, names, dialect))
-    typed = [name for name in names if name in TYPED_FIELDS]
-    if not typed:
-        return parsed
-    doubtful = json_text.needs_second_look(F.col("_parsed"), typed)
-    return parsed.withColumn("_literals", F.when(doubtful, json_text.parse_literals(text, typed, dialect)))
-
-
 def decode(messages: DataFrame, fields: Sequence[str] = FIELD_NAMES) -> DataFrame:
     """Add the named fields to every message, reading its value leniently.
 
     Single quotes, bare NaN and text after the object are tolerated. A field that is absent or ill-typed is
     null, and all are null if the value holds no complete object. Of a repeated key the last counts.
     """
+    text, dialect = payload_text(), json_text.LENIENT
+    first = {name: F.col(f"_parsed.{name}") for name in fields}
+    typed = [name for name in fields if name in TYPED_FIELDS]
 
-    def reading(name: str) -> Column:
-        first = F.col(f"_parsed.{name}")
-        if FIELD[name].is_text:
-            return first
-        return F.when(F.isnull("_literals"), first).otherwise(json_text.literal_value(F.col(f"_literals.{name}"), name))
+    def corrected(literals: Column) -> Column:
+        second = {name: json_text.literal_value(literals[name], name) for name in typed}
+        return F.struct(*(value.alias(name) for name, value in (first | second).items()))
 
-    parsed = _parse(messages, payload_text(), fields, json_text.LENIENT)
-    return add_parsed(parsed, {name: reading(name) for name in fields}).drop("_parsed", "_literals")
+    record = F.when(~json_text.needs_second_look(F.col("_parsed"), fields), F.struct(*first.values())).when(
+        json_text.starts_with_object(text, dialect), let(json_text.parse_literals(text, typed, dialect), corrected)
+    )
+    parsed = messages.withColumn("_parsed", json_text.parse_fields(text, fields, dialect))
+    return add_parsed(parsed, {"_record": record}).select(*messages.columns, "_record.*")
 
 
 def _strictly(rows: DataFrame, text: Column, fields: Sequence[str], record: Column) -> DataFrame:
     """Add ``reason`` and, where that is null, the fields of ``record``, a struct built from ``_parsed``."""
+    dialect = json_text.STANDARD
     names = [name for name in FIELD_NAMES if name in fields or name in TYPED_FIELDS]
+
+    def any_ill_typed(literals: Column) -> Column:
+        ill_typed = any_of(json_text.is_ill_typed(literals[name], name) for name in TYPED_FIELDS)
+        return ill_typed | json_text.gave_trouble(literals)
+
     doubtful = json_text.needs_second_look(F.col("_parsed"), names) | json_text.may_have_trailing_text(text)
-    ill_typed = any_of(json_text.is_ill_typed(F.col(f"_literals.{name}"), name) for name in TYPED_FIELDS)
     reason = (
         F.when(text.isNull() | (text == ""), NO_VALUE)
         .when(~F.is_valid_utf8(text), BAD_UTF8)
         .when(~doubtful, None)
         .when(~json_text.is_one_json_value(text), BAD_JSON)
-        .when(~json_text.opens_object(text), NOT_OBJECT)
-        .when(ill_typed | json_text.gave_trouble(F.col("_literals")), WRONG_TYPE)
+        .when(~json_text.starts_with_object(text, dialect), NOT_OBJECT)
+        .when(let(json_text.parse_literals(text, TYPED_FIELDS, dialect), any_ill_typed), WRONG_TYPE)
     )
-    judged = _parse(rows, text, names, json_text.STANDARD).withColumn("_reason", reason)
+    judged = rows.withColumn("_parsed", json_text.parse_fields(text, names, dialect)).withColumn("_reason", reason)
     columns = {"reason": F.col("_reason")}
     if fields:
         columns["_record"] = F.when(F.isnull("_reason"), record)
