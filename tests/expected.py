@@ -69,12 +69,12 @@ def reject_invalid_payloads(tables):
 
 def repair_rejected_messages(tables):
     def converted(name, value):
-        if name == "activo":
-            return {"true": True, "false": False}.get(value.lower()) if isinstance(value, str) else (
-                bool(value) if type(value) is int and value in (0, 1) else None
-            )
+        if name == "activo" and type(value) is int and value in (0, 1):
+            return bool(value)
         if not isinstance(value, str):
             return None
+        if name == "activo":
+            return {"true": True, "false": False}.get(value.lower())
         if FIELD[name].type == "double":
             return float(value) if re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", value) else None
         return int(value) if re.fullmatch("-?[0-9]+", value) and fits(name, int(value)) else None

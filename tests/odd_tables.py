@@ -195,9 +195,8 @@ def _archive_lines(rng):
         + [sound.replace("True", text) for text in ("FALSE", "1", "", '"true"', "yes")],
         "sql": ["", "-- note", "CREATE TABLE x (\n);", INSERT + ");", insert + " ", insert.lower(), insert[:-1]]
         + [insert.replace("30", text) for text in numbers] + [insert.replace("10.5", text) for text in amounts]
-        + [insert.replace("'f'", text) for text in texts] + [
-            insert.replace(", 30", ",30"), insert.replace("'j'", "'j', ")
-        ]
+        + [insert.replace("'f'", text) for text in texts]
+        + [insert.replace(", 30", ",30"), insert.replace("'j'", "'j', ")]
         + [insert.replace("3, 1,", f"3, {text},") for text in ("0", "2", "True", "NULL")],
     }
     lines = []

@@ -14,6 +14,7 @@ from zonalog.plans.catalog import JOBS
 from zonalog.plans.sql import statements
 from zonalog.schema import PARTITION, PERSON_KEY, POSITION
 from zonalog.sources.logs import FolderLog
+from zonalog.streaming import monitors
 from zonalog.streaming.analytics import STATE_RESULT, ZONE_RESULT, LiveAnalytics
 from zonalog.streaming.live_table import UpdatedTable
 from zonalog.streaming.running import wait_for
@@ -173,6 +174,15 @@ def test_history_holds_every_version_and_ends_with_the_final_one(spark, odd):
     assert_same_rows(history.where("batch_id = 3").drop("batch_id"), expected.live_analytics(odd))
 
 
+def test_current_income_can_be_watched_batch_by_batch(odd, three_batches, tmp_path):
+    versions = []
+    table = monitors.current_income(three_batches, f"{tmp_path}/out")
+    wait_for(table.start(watch=lambda result: versions.append(as_dicts(result))))
+    people = [sum(row["people"] for row in version) for version in versions]
+    assert len(people) == 3 and people[0] < people[1] < people[2]
+    assert_same_rows(versions[-1], expected.stream_current_income(odd))
+
+
 def test_a_batch_that_was_stored_but_not_committed_counts_once(odd, three_batches, tmp_path):
     def crash(table, batch_id):
         if batch_id == 1:

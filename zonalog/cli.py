@@ -27,7 +27,8 @@ _MONITORS = {
     monitor.__name__: monitor
     for monitor in (
         monitors.ingest_progress, monitors.zone_throughput, monitors.sliding_income, monitors.current_people,
-        monitors.run_sessions, monitors.reject_alerts, monitors.distinct_people, monitors.income_quantiles,
+        monitors.current_income, monitors.run_sessions, monitors.reject_alerts, monitors.distinct_people,
+        monitors.income_quantiles,
     )
 }
 
@@ -74,8 +75,7 @@ def _analyze(spark: SparkSession, options: argparse.Namespace) -> None:
 def _monitor(spark: SparkSession, options: argparse.Namespace) -> None:
     folder = _output(spark, options)
     table = _MONITORS[options.name](_log(spark, options).stream(options.topics, options.start, folder), folder)
-    wait_for(table.start(follow=not options.once))
-    table.read().show(options.rows, truncate=False)
+    wait_for(table.start(follow=not options.once, watch=lambda result: result.show(options.rows, truncate=False)))
 
 
 def _offsets(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -152,7 +152,9 @@ def _parser() -> argparse.ArgumentParser:
     archive.add_argument("--output", required=True, help="folder that holds all subscribers' archives")
     archive.add_argument("--compression", help="codec for the three formats, such as gzip (default: plain text)")
     command("analyze", _analyze, "show records per zone and mean income per state, live", *reading)
-    command("monitor", _monitor, "keep one of the other live tables", *reading).add_argument("name", choices=_MONITORS)
+    command(
+        "monitor", _monitor, "keep and show one of the other live tables", *reading
+    ).add_argument("name", choices=_MONITORS)
     command("offsets", _offsets, "list the log's partitions and where each ends", "log", "topics")
     command("run-all", _run_all, "publish, archive and count", "records", "log", "label", "subscriber", "output")
     job = command("job", _job, "run a named job over a data folder", "output")

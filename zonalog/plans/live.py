@@ -65,8 +65,7 @@ def stream_sliding_income(spark: SparkSession, data_dir: str, output: str | None
 
 def stream_current_income(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the newest record of every person, and give mean income per state over people rather than messages."""
-    people = monitors.current_people(_zone_stream(spark, data_dir), output or new_folder(spark, "people"))
-    return monitors.income_of_people(people.catch_up())
+    return monitors.current_income(_zone_stream(spark, data_dir), output or new_folder(spark, "people")).catch_up()
 
 
 def stream_run_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -48,13 +48,18 @@ class LiveTable:
         self._large_state = large_state
         self._stored_schema = stream.withColumn("batch_id", F.lit(0).cast("long")).schema
 
-    def start(self, follow: bool = False) -> StreamingQuery:
-        """Start or resume the query. Without ``follow`` it ends once it has caught up with its source."""
+    def start(self, follow: bool = False, watch: Callable[[DataFrame], None] | None = None) -> StreamingQuery:
+        """Start or resume the query, and hand ``watch`` the whole result after every batch.
+
+        Without ``follow`` the query ends once it has caught up with its source.
+        """
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             self._store(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
             if self._after_batch is not None:
                 self._after_batch(self, batch_id)
+            if watch is not None:
+                watch(self.read())
 
         outputs = (_SNAPSHOTS, _CHANGES)
         with state_sized(self._spark, self._large_state):

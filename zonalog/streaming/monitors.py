@@ -86,17 +86,23 @@ def sliding_income(messages: DataFrame, folder: str) -> LiveTable:
     return UpdatedTable("sliding_income", quarters, folder, keys, view=hours)
 
 
-def current_people(messages: DataFrame, folder: str) -> LiveTable:
+def current_people(messages: DataFrame, folder: str, **options) -> LiveTable:
     """Per person: the newest record, taken whole. A late, older message changes nothing."""
     people = decode(messages).dropna(subset=list(PERSON_KEY)).select(*FIELD_NAMES, *CHRONOLOGY)
-    return NewestTable("current_people", people, folder, PERSON_KEY, CHRONOLOGY)
+    return NewestTable("current_people", people, folder, PERSON_KEY, CHRONOLOGY, **options)
 
 
-def income_of_people(current: DataFrame) -> DataFrame:
-    """Count the ``current_people`` of each state, and the active ones, and give their mean finite income."""
-    return current.groupBy("estado").agg(
-        F.count("*").alias("people"), F.count_if("activo").alias("active_people"), mean_income()
-    )
+def current_income(messages: DataFrame, folder: str) -> LiveTable:
+    """Per state: its ``current_people``, the active ones, and their mean finite income.
+
+    It is a view of the current records, so someone who moves leaves the old state without any retraction.
+    """
+
+    def by_state(people: DataFrame) -> DataFrame:
+        counts = (F.count("*").alias("people"), F.count_if("activo").alias("active_people"))
+        return people.groupBy("estado").agg(*counts, mean_income())
+
+    return current_people(messages, folder, view=by_state)
 
 
 def run_sessions(messages: DataFrame, folder: str, gap_seconds: int = 600) -> LiveTable:

@@ -14,6 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from zonalog.sources.folders import Folder, batch_ids
 
+INTERVAL_SETTING = "spark.zonalog.batchInterval"
+
 _Outcome = TypeVar("_Outcome")
 
 _POLL_SECONDS = 0.02
@@ -58,7 +60,8 @@ def start_query(
 ) -> StreamingQuery:
     """Start or resume the query that owns ``folder`` and writes batches to the named ``outputs`` in it.
 
-    With ``follow`` it runs until it is stopped; without, it ends once it has caught up with its source.
+    With ``follow`` it runs until it is stopped, starting a batch at most once per ``spark.zonalog.batchInterval``.
+    Without, it ends once it has caught up with its source.
     """
     position = folder / "checkpoint"
     if not position.exists() and any(batch_ids(folder / output) for output in outputs):
@@ -70,8 +73,9 @@ def start_query(
         .option("checkpointLocation", position.path)
         .foreachBatch(write_batch)
     )
+    interval = stream.sparkSession.conf.get(INTERVAL_SETTING, "0 seconds")
     with _starting:
-        return (writer if follow else writer.trigger(availableNow=True)).start()
+        return (writer.trigger(processingTime=interval) if follow else writer.trigger(availableNow=True)).start()
 
 
 def wait_for(*queries: StreamingQuery) -> None:
