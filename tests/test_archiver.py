@@ -83,6 +83,14 @@ def test_a_new_subscriber_can_start_at_the_end_of_the_log(odd, deliver, run):
     assert_same_rows(run(start=LATEST).records().select(*POSITION), positions)
 
 
+def test_where_to_start_only_matters_the_first_time(odd, deliver, run):
+    messages = sorted(odd.rows("zone_messages"), key=lambda message: message["msg_offset"])
+    deliver("before", messages[:800])
+    run()
+    deliver("during the stop", messages[800:])
+    assert run(start=LATEST).records().count() == len(brute_force.archived(messages))
+
+
 def test_compressed_archives_hold_the_same_records(spark, odd, tmp_path, deliver):
     deliver("all", odd.rows("zone_messages"))
     archive = Archive(spark, tmp_path / "archives", ANA, compression="gzip")

@@ -31,7 +31,7 @@ class MessageLog(Protocol):
     def stream(
         self, topics: Sequence[str] = ZONE_TOPICS, start: str = EARLIEST, reader_folder: str | None = None
     ) -> DataFrame:
-        """Subscribe to the topics. ``start`` only matters to a reader that has no saved position yet."""
+        """Subscribe to the topics. ``start`` only matters the first time for the reader that owns the folder."""
 
     def append(self, messages: DataFrame) -> None:
         """Write each message to its own topic, keeping equal keys in one partition, or raise."""
@@ -71,12 +71,22 @@ class FolderLog:
             raise ValueError(f"start must be {EARLIEST!r} or {LATEST!r}, not {start!r}")
         reader = self._spark.readStream.schema(MESSAGE_SCHEMA).options(**ANY_LAYOUT, **self._options)
         messages = in_topics(reader.parquet(self._folder.path), topics)
-        if start == EARLIEST:
-            return messages
         if reader_folder is None:
-            raise ValueError("to start at the end of a folder log, a reader needs a folder to note that end in")
+            if start == LATEST:
+                raise ValueError("to start at the end of a folder log, a reader needs a folder to note that end in")
+            return messages
+
+        def note_start(path: str) -> None:
+            if start == LATEST:
+                end_positions(self.read(topics)).write.parquet(path)
+            else:
+                Folder(self._spark, path).create()
+
+        # The first choice stands, or a restart at the end would skip what arrived during the stop.
         notes = Folder(self._spark, reader_folder)
-        notes.add_once("start", lambda path: end_positions(self.read(topics)).write.parquet(path))
+        notes.add_once("start", note_start)
+        if not (notes / "start").names():
+            return messages
         return from_positions(messages, self._spark.read.parquet((notes / "start").path), others="keep")
 
     def _next_offset(self) -> int:

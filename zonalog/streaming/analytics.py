@@ -3,6 +3,7 @@
 import sys
 import threading
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -73,7 +74,14 @@ class LiveAnalytics:
 
     def start(self, follow: bool = False) -> list[StreamingQuery]:
         """Start or resume both queries. Pass them to ``wait_for`` to learn of a failure of either."""
-        return [table.start(follow) for table in self.tables.values()]
+        with ExitStack() as started:
+            queries = []
+            for table in self.tables.values():
+                queries.append(table.start(follow))
+                started.callback(queries[-1].stop)
+            # Both have started, so neither needs stopping.
+            started.pop_all()
+        return queries
 
     def leading_rows(self, name: str) -> DataFrame:
         result = _RESULTS[name]
