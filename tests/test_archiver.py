@@ -1,3 +1,4 @@
+import os
 from pathlib import Path
 
 import pytest
@@ -91,6 +92,16 @@ def test_where_to_start_only_matters_the_first_time(odd, deliver, run):
     assert run(start=LATEST).records().count() == len(brute_force.archived(messages))
 
 
+def test_old_files_are_read_and_unfinished_appends_are_not(odd, tmp_path, deliver, run):
+    messages = odd.rows("zone_messages")
+    deliver("recent", messages[:100])
+    deliver("_drafts/unfinished/part", messages[200:])
+    run()
+    deliver("restored", messages[100:200])
+    os.utime(tmp_path / "log" / "restored.parquet", (0, 0))
+    assert run().records().count() == len(brute_force.archived(messages[:200]))
+
+
 def test_compressed_archives_hold_the_same_records(spark, odd, tmp_path, deliver):
     deliver("all", odd.rows("zone_messages"))
     archive = Archive(spark, tmp_path / "archives", ANA, compression="gzip")

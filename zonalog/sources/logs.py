@@ -15,7 +15,7 @@ from zonalog.operators.decoding import in_topics
 from zonalog.operators.subscriptions import end_positions, from_positions
 from zonalog.schema import HEADERS_SCHEMA, MESSAGE_SCHEMA
 from zonalog.sources.folders import Folder
-from zonalog.sources.tables import ANY_LAYOUT
+from zonalog.sources.tables import ANY_AGE, ANY_LAYOUT
 from zonalog.vocabulary import PARTITIONS_PER_TOPIC, ZONE_TOPICS
 
 EARLIEST = "earliest"
@@ -55,7 +55,7 @@ class FolderLog:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._partitions = partitions
-        self._options = dict(options or {})
+        self._options = {**ANY_LAYOUT, **ANY_AGE, **(options or {})}
 
     def _read(self, folder: Folder) -> DataFrame:
         reader = self._spark.read.schema(f"{MESSAGE_SCHEMA}, {HEADERS_SCHEMA}").options(**ANY_LAYOUT)
@@ -69,7 +69,7 @@ class FolderLog:
     ) -> DataFrame:
         if start not in (EARLIEST, LATEST):
             raise ValueError(f"start must be {EARLIEST!r} or {LATEST!r}, not {start!r}")
-        reader = self._spark.readStream.schema(MESSAGE_SCHEMA).options(**ANY_LAYOUT, **self._options)
+        reader = self._spark.readStream.schema(MESSAGE_SCHEMA).options(**self._options)
         messages = in_topics(reader.parquet(self._folder.path), topics)
         if reader_folder is None:
             if start == LATEST:

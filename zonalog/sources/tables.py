@@ -32,6 +32,8 @@ SCHEMAS = {
 
 # Lets a path be one file or a tree of folders, for tables and streams alike.
 ANY_LAYOUT = {"recursiveFileLookup": "true"}
+# By default a stream silently passes over a file that is dated a week before the newest one it has seen.
+ANY_AGE = {"maxFileAge": "36500d"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -44,4 +46,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream: first the files that are there, then each one that is added."""
-    return spark.readStream.schema(SCHEMAS[name]).options(**ANY_LAYOUT).parquet(table_path(data_dir, name))
+    return spark.readStream.schema(SCHEMAS[name]).options(**ANY_LAYOUT, **ANY_AGE).parquet(table_path(data_dir, name))

@@ -75,9 +75,10 @@ def produce_runs(runs: DataFrame, log: MessageLog, totals_path: str, seed: int =
     Return the report and a new table of every run's totals per topic at each 1,000th id.
     """
     people = generate_people(runs, seed)
-    report = _send(people, log, run_header())
     sends = people.select("run_id", "id_persona", F.col("topic_destino").alias("topic"))
-    return report, save_table(running_totals(sends), totals_path)
+    # Written first, so that a path that is already taken stops the run before anything is published.
+    totals = save_table(running_totals(sends), totals_path)
+    return _send(people, log, run_header()), totals
 
 
 def produce(
