@@ -12,8 +12,12 @@ _SETTINGS = {
     # JSON payloads shrink eightfold in Parquet, and floods of copies far more, so splits are kept small.
     "spark.sql.files.maxPartitionBytes": str(32 * 2**20),
 }
-# On one machine even a few megabytes of payloads are worth several tasks.
-_LOCAL_SETTINGS = {"spark.sql.files.openCostInBytes": str(256 * 2**10)}
+# On one machine even a few megabytes of payloads are worth several tasks, and small tasks keep all cores busy.
+_LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": str(256 * 2**10),
+    "spark.sql.files.maxPartitionBytes": str(12 * 2**20),
+    "spark.driver.memory": "4g",
+}
 
 
 def start_session(name: str, local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
