@@ -21,6 +21,9 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def parent(self) -> "Folder":
+        return Folder(self.spark, self._system.makeQualified(self._location).getParent().toString())
+
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
