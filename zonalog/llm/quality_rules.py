@@ -118,23 +118,23 @@ def apply_quality_rules(documents: DataFrame, rules: Rules = Rules()) -> DataFra
         "n_dup_lines": let(F.filter(lines, has_word), lambda full: F.size(full) - F.size(F.array_distinct(full))),
         "n_repeat_words": _words_in_repeats(windows),
         **{f"n_{fault}_lines": F.size(faults) - F.size(F.array_remove(faults, fault)) for fault in FAULTS},
-        "lost_chars": lost,
-        "line_chars": _total_length(lines),
     }
     measures = F.struct(
         *(count.cast("long").alias(name) for name, count in counts.items()),
         F.array_join(passing, "\n").alias("clean_text"),
+        lost.alias("lost_chars"),
+        _total_length(lines).alias("line_chars"),
     )
 
     def judged(measured: Column) -> Column:
         n_words, lost_chars, line_chars = measured["n_words"], measured["lost_chars"], measured["line_chars"]
         repetitive = measured["n_repeat_words"] * 100 > n_words * rules.max_repeat_percent
         base_failed = (n_words < rules.min_words) | repetitive
-        return (
-            measured.withField("base_failed", base_failed)
-            .withField("lost_share", lost_chars / F.greatest(line_chars, F.lit(1)))
-            .withField("kept", ~base_failed & (lost_chars * 100 <= line_chars * rules.max_lost_percent))
-            .dropFields("lost_chars", "line_chars")
+        return F.struct(
+            *(measured[name].alias(name) for name in (*counts, "clean_text")),
+            (lost_chars / F.greatest(line_chars, F.lit(1))).alias("lost_share"),
+            base_failed.alias("base_failed"),
+            (~base_failed & (lost_chars * 100 <= line_chars * rules.max_lost_percent)).alias("kept"),
         )
 
     return with_fields(prepared, let(measures, judged)).drop(*names)
