@@ -33,7 +33,7 @@ class Features:
 
     bits: int = 22
     max_skip: int = 1
-    pair_value: float = 0.3
+    pair_value: float = 0.1
 
     def of(self, texts: pa.Array) -> list[np.ndarray]:
         """Return each text's distinct features. Words hash into the lower half of the table, pairs into the upper."""
@@ -60,9 +60,9 @@ class Features:
 class Ftrl:
     """The learning rate ``alpha / (beta + sqrt(n))`` and the penalties."""
 
-    alpha: float = 0.5
+    alpha: float = 4.0
     beta: float = 1.0
-    l1: float = 2.0
+    l1: float = 2.5
     l2: float = 0.1
 
     def weights(self, features: np.ndarray, z: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -131,7 +131,7 @@ def fit_toxicity(
     *,
     max_examples: int = 40_000,
     shard_examples: int = 7000,
-    epochs: int = 4,
+    epochs: int = 5,
     features: Features = Features(),
     ftrl: Ftrl = Ftrl(),
     seed: int = 0,
