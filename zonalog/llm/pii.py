@@ -50,7 +50,8 @@ def _is_card(value: Column) -> Column:
             return F.when(at % 2 == 1, doubled).otherwise(digit.cast("int"))
 
         terms = F.transform(F.split(F.reverse(digits), ""), term)
-        return F.length(digits).between(14, 19) & (F.aggregate(terms, F.lit(0), operator.add) % 10 == 0)
+        adds_up = F.aggregate(terms, F.lit(0), operator.add) % 10 == 0
+        return F.when(F.length(digits).between(14, 19), adds_up).otherwise(False)
 
     return let(_digits(value), luhn)
 
@@ -148,6 +149,7 @@ def _features(proposal: Column) -> Column:
         F.length(F.regexp_extract(value, "[0-9]+", 0)),
         value.rlike(_COMMON_WORD_BEFORE_AT),
         value.contains("::"),
+        _is_card(value),
         F.regexp_like(before, own_cue),
         before.rlike(f"(?i){_HARMLESS_CUES}"),
         before.rlike(r"(?:\w|[0-9][.-]|/)\z"),

@@ -17,14 +17,17 @@ _FILLER = ("the", "and", "we", "note", "that", "here", "de", "la", "und", "der",
 _ALPHABETS = {"9": string.digits, "x": "0123456789abcdef", "a": string.ascii_lowercase,
               "Z": string.ascii_letters + string.digits}
 # Each case is a kind, or None for a look-alike, with its formats and its lead-ins. In a format, a character of
-# ``_ALPHABETS`` stands for a random one, and text in braces for itself. An empty lead-in is neutral.
+# ``_ALPHABETS`` stands for a random one, a last L for the Luhn digit and text in braces for itself. An empty lead-in
+# is neutral.
 _CASES = (
     ("email", ("aaaa.aaaaa@aaaaa.{org}", "aaaaa {[at]} aaaaa {[dot] com}", "aaaa{(at)}aaaaaa{.net}",
                "aaaaa99 {at} aaaaaa {dot org}"), ("", "", "mail ", "write to ", "contact: ")),
     ("ip", ("199.99.9.99", "{10}.9.99.199", "xxxx:xxx:xxxx:xxxx:x:xxxx:xxx:xxxx", "{2001:db8::}xxxx:xxx"),
      ("", "", "from IP ", "host ", "client address ")),
-    ("card", ("9999999999999999", "9999 9999 9999 9999", "9999-9999-9999-9999", "9999.9999.9999.9999",
-              "9999 999999 99999"), ("", "", "card number ", "Visa ", "paid by credit card ")),
+    ("card", ("999999999999999L", "9999 9999 9999 999L", "9999-9999-9999-999L", "9999.9999.9999.999L"),
+     ("", "", "card number ", "no. 12 ", "2024-05-17 ")),
+    ("card", ("9999999999999999", "9999 9999 9999 9999", "9999-9999-9999-9999", "9999 999999 99999"),
+     ("card number ", "Visa ", "paid by credit card ")),
     ("phone", ("+9 (999) 999-9999", "+99 99 9999 9999", "(999) 999-9999", "999-999-9999", "999.999.9999"),
      ("", "", "call ", "Tel: ", "phone ", "mobile ")),
     ("phone", ("9999999999", "999 999 9999", "9999 999999", "99 99 99 99 99", "999-9999", "+99 999 9999"),
@@ -39,6 +42,7 @@ _CASES = (
             "9999-9999", "9.999.999", "999-9999", "99 99 99 99 99", "999 99 9999", "9999999999999", "9" * 22,
             "9.99999999999999", "{0.}9999999999999999", "+9 999 999", "99:99:99", "xx:xx:xx:xx:xx:xx",
             "{999}.999.99.9", "9999.99.99.9999"), ("", "", "about ", "on ", "total ")),
+    (None, ("9999999999999999", "999999999999999", "9999 9999 9999 9999"), ("", "", "no. 12 ")),
     (None, ("9.9.99.9999", "99.9.9999.99"), ("version ", "build ", "release v")),
     (None, ("x" * 32, "x" * 40, "x" * 64, "aaaaaaa-aaaa-aaaaaa-aaaaa-9999", "aaaaaaaa_aaaaaaaaa_aaaaa_99"),
      ("", "", "commit ", "sha256 ", "checksum: ", "see /posts/")),
@@ -49,7 +53,12 @@ _CASES = (
 def _fill(form: str, draw: random.Random) -> str:
     pieces = form.replace("}", "{").split("{")
     drawn = ("".join(draw.choice(_ALPHABETS.get(mark, mark)) for mark in piece) for piece in pieces)
-    return "".join(literal if number % 2 else made for number, (literal, made) in enumerate(zip(pieces, drawn)))
+    value = "".join(literal if number % 2 else made for number, (literal, made) in enumerate(zip(pieces, drawn)))
+    if not form.endswith("L"):
+        return value
+    digits = [int(mark) for mark in reversed(value) if mark.isdigit()]
+    total = sum(sum(divmod(2 * digit, 10)) for digit in digits[::2]) + sum(digits[1::2])
+    return f"{value[:-1]}{-total % 10}"
 
 
 def _example(draw: random.Random) -> dict:
@@ -62,7 +71,7 @@ def _example(draw: random.Random) -> dict:
 
 
 def made_up_examples(spark: SparkSession, count: int = 4000, seed: int = 0) -> DataFrame:
-    """Return (text, spans) for so many sentences, of which about two in three hold one personal value."""
+    """Return (text, spans) for so many sentences, of which over half hold one personal value."""
     draw = random.Random(seed)
     examples = json.dumps([_example(draw) for _ in range(count)])
     return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(examples), f"array<struct<{EXAMPLE_SCHEMA}>>")))
