@@ -16,7 +16,7 @@ from zonalog.operators import ordered
 from zonalog.operators.components import connected_components
 from zonalog.operators.decoding import in_topics
 from zonalog.operators.history import person_history
-from zonalog.operators.joining import BROADCAST_LIMIT_SETTING, join_lookup
+from zonalog.operators.joining import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING, join_lookup, join_salted
 from zonalog.operators.log_health import hot_keys
 from zonalog.operators.quantiles import exact_quantiles
 from zonalog.plans import delivery
@@ -139,3 +139,13 @@ def test_a_lookup_is_broadcast_only_within_the_limit_and_else_split_for_a_hot_ke
     })
     regrouped = join_lookup(facts, lookup, ["key"]).groupBy("key").sum("id")
     assert "SortMergeJoin(skew=true)" in final_plan(regrouped)
+
+
+def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark, settings):
+    settings({HOT_KEY_SETTING: "200", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false",
+              "spark.sql.shuffle.partitions": "40"})
+    rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    lookup = spark.range(0, 30_000, 2).select(F.col("id").alias("key"), F.lit(True).alias("found"))
+    joined = join_salted(rows, lookup, ["key"], F.col("id"), "left").withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.id, row.found) for row in joined) == [(n, n % 3 == 0 or n % 2 == 0 or None) for n in range(30_000)]
+    assert max(Counter(row.task for row in joined).values()) < 2_000

@@ -3,15 +3,17 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonalog.functions.basics import all_of, or_zero
+from zonalog.functions.basics import all_of, divide_up, or_zero
 from zonalog.workspace import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.zonalog.broadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 64
+HOT_KEY_SETTING = "spark.zonalog.hotKeyRows"
+_DEFAULT_HOT_KEY_ROWS = 200_000
 
 
 def as_lookup(table: DataFrame) -> DataFrame:
@@ -39,6 +41,23 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return join_null_safe(rows, as_lookup(lookup), keys, how)
 
 
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: Column, how: str = "inner"
+) -> DataFrame:
+    """Join rows with a large lookup so that no task gets much more than ``spark.zonalog.hotKeyRows`` of one key.
+
+    Keys are counted first. The rows of a hot key are dealt into salts by a hash of ``spread``, which must vary among
+    them, and only that key's lookup rows are repeated. ``rows`` is read twice. ``how`` is inner or left.
+    """
+    most = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    counted = rows.groupBy(*keys).agg(divide_up(F.count("*"), most).alias("_salts"))
+    hot = as_lookup(counted.where(F.col("_salts") > 1))
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = join_null_safe(rows, hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(spread), salts))
+    repeated = join_null_safe(lookup, hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
 def stacked(*tables: DataFrame) -> DataFrame:
     """Put tables under one another by column name, with nulls in the columns that one of them lacks."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

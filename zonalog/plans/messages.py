@@ -35,13 +35,14 @@ def reject_invalid_payloads(spark: SparkSession, data_dir: str, output: str | No
 def repair_rejected_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Convert mistyped numbers and flags, writing the ``repaired`` messages and the remaining ``quarantine``."""
     output = output or new_folder(spark, "repair")
-    refused = stage(rejected(validate(_zone_messages(spark, data_dir), ())))
-    attempts = stage(repairing.repair(refused))
-    attempts.where("repaired").select(
-        *POSITION, "msg_time", "msg_key", F.col("repaired_value").alias("msg_value")
-    ).write.parquet(f"{output}/repaired")
-    repairing.still_refused(refused, attempts).write.parquet(f"{output}/quarantine")
-    return attempts.select(*POSITION, "repaired", *TYPED_FIELDS)
+    with temporary_stages(spark):
+        refused = stage(rejected(validate(_zone_messages(spark, data_dir), ())))
+        attempts = stage(repairing.repair(refused))
+        attempts.where("repaired").select(
+            *POSITION, "msg_time", "msg_key", F.col("repaired_value").alias("msg_value")
+        ).write.parquet(f"{output}/repaired")
+        repairing.still_refused(refused, attempts).write.parquet(f"{output}/quarantine")
+        return save_table(attempts.select(*POSITION, "repaired", *TYPED_FIELDS), f"{output}/attempts")
 
 
 def count_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,3 +61,15 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
             yield
         finally:
             _stage_folder.reset(token)
+
+
+def settled(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator save its result as a table and remove its stages. Its first argument must be a frame."""
+
+    @wraps(operator)
+    def run(frame: DataFrame, *arguments, **options) -> DataFrame:
+        spark = frame.sparkSession
+        with temporary_stages(spark):
+            return save_table(operator(frame, *arguments, **options), new_folder(spark, operator.__name__.strip("_")))
+
+    return run
