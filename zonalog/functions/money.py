@@ -3,12 +3,36 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Dividing by a power of two changes no digit of an amount, and leaves room for the sum of any number of them.
+_HEADROOM = 2.0**64
+_MANTISSA_BITS = 53
+_LEAST_EXPONENT = -1074
+
 
 def finite(amount: Column) -> Column:
     """Replace NaN and the infinities by null; a single one would otherwise ruin a whole group's mean."""
     return F.when(F.abs(amount) < float("inf"), amount)
 
 
+def summable(amount: Column) -> Column:
+    """Scale a finite amount down so that its sums cannot overflow. Any other amount becomes null."""
+    return finite(amount) / _HEADROOM
+
+
+def mean_of_summable(total: Column, count: Column) -> Column:
+    """Return the mean that a sum of so many ``summable`` amounts stands for, or null for none."""
+    return F.try_divide(total, count) * _HEADROOM
+
+
+def exact_parts(amount: Column) -> tuple[Column, Column]:
+    """Split a finite amount into a whole number and the power of two that it is multiplied by.
+
+    Sums of the whole numbers under one exponent are exact, so an amount can be taken out again without a trace.
+    """
+    exponent = F.greatest(F.floor(F.log2(F.abs(finite(amount)))) - _MANTISSA_BITS, F.lit(_LEAST_EXPONENT))
+    return (finite(amount) / F.pow(2, exponent)).cast("long").cast("decimal(38,0)"), exponent
+
+
 def in_cents(amount: Column) -> Column:
     """Return a decimal amount as a double holding whole cents.
 

@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonalog.functions.basics import or_zero
-from zonalog.functions.money import finite
+from zonalog.functions.money import mean_of_summable, summable
 from zonalog.functions.routing import zone_for_topic
 from zonalog.operators.decoding import decode, lacks_key, validate
 
 
 def mean_income() -> Column:
-    return F.avg(finite(F.col("ingreso_mensual"))).alias("promedio_ingreso")
+    income = summable(F.col("ingreso_mensual"))
+    return mean_of_summable(F.sum(income), F.count(income)).alias("promedio_ingreso")
 
 
 def count_by_zone(messages: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def default_bias(messages: DataFrame) -> DataFrame:
         lacks_key("ingreso_mensual").alias("lacks_income"),
         F.when(~is_archived, F.col("msg_value")).alias("msg_value"),
     )
-    income = finite(F.coalesce("strict_income", "ingreso_mensual"))
+    income = summable(F.coalesce("strict_income", "ingreso_mensual"))
     cells = (
         decode(strict, fields)
         .groupBy(F.coalesce("strict_state", "estado").alias("estado"), "is_archived", "lacks_state")
@@ -81,8 +82,8 @@ def default_bias(messages: DataFrame) -> DataFrame:
     archive_incomes = summed(~live, "incomes") + summed(~live, "zeros")
     return sides.groupBy(F.col("state").alias("estado")).agg(
         summed(live, "incomes").alias("live_incomes"),
-        F.try_divide(summed(live, "total"), summed(live, "incomes")).alias("live_mean"),
+        mean_of_summable(summed(live, "total"), summed(live, "incomes")).alias("live_mean"),
         archive_incomes.alias("archive_incomes"),
-        F.try_divide(summed(~live, "total"), archive_incomes).alias("archive_mean"),
+        mean_of_summable(summed(~live, "total"), archive_incomes).alias("archive_mean"),
         summed(~live, "zeros").alias("defaulted_incomes"),
     )
