@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import as_dicts, assert_same_rows, frame, grouped, pick
 from zonalog.operators import adjusting, demographics, identity, predicting, segmenting
+from zonalog.operators.joining import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING
 from zonalog.plans import people as jobs
 from zonalog.schema import FIELD_NAMES, PERSON_KEY, STORED_PERSON_SCHEMA
 from zonalog.sources.tables import read_table
@@ -60,8 +61,7 @@ def test_adjusted_means_are_the_least_squares_levels(spark, tables):
     ])
 
 
-@pytest.mark.parametrize("cells_in_memory", [0, 100])
-def test_unconnected_sets_of_states_are_each_adjusted_on_their_own(spark, cells_in_memory):
+def test_unconnected_sets_of_states_are_each_adjusted_on_their_own(spark):
     cells = [
         ("a", "x", 100),
         ("a", "y", 300),
@@ -74,7 +74,7 @@ def test_unconnected_sets_of_states_are_each_adjusted_on_their_own(spark, cells_
     rows = table_of(
         spark, [{"estado": state, "ocupacion": job, "ingreso_mensual": Decimal(income)} for state, job, income in cells]
     )
-    levels = dict(adjusting.adjusted_state_income(rows, cells_in_memory).select("estado", "adjusted_mean").collect())
+    levels = dict(adjusting.adjusted_state_income(rows).select("estado", "adjusted_mean").collect())
     assert levels == pytest.approx({"a": 250, "b": 350, "c": 900, "d": 500})
 
 
@@ -245,3 +245,28 @@ def test_fuzzy_matching_finds_re_registrations_and_few_strangers(spark):
     assert all(0 < link["score"] <= 1 and link["match_demo_id"] == "first" for link in true)
     assert all(link["score"] == 1 for link in true if link["id_persona"] % 5 == 4)
     assert all(link["score"] < 1 for link in true if link["id_persona"] % 5 in (1, 2, 3))
+
+
+def test_a_person_with_four_ids_is_one_group_even_when_hot_keys_are_split(spark, settings):
+    settings({HOT_KEY_SETTING: "3", BROADCAST_LIMIT_SETTING: "-1"})
+    ana = {"nombre": "Ana", "apellido": "Ruiz", "ciudad": "Leon", "edad": 30, "ingreso_mensual": Decimal(9000)}
+    chain = [ana, {**ana, "apellido": "Ruis"}, {**ana, "apellido": "Ruis", "ciudad": "Tula"},
+             {**ana, "apellido": "Luis", "ciudad": "Tula", "ingreso_mensual": Decimal(9500)}]
+    crowd = [{**ana, "nombre": "Eva", "apellido": "Mora"}] * 20
+    rows = [{**person, "demo_id": "a", "id_persona": number} for number, person in enumerate([*chain, *crowd], 1)]
+    links = identity.probable_matches(table_of(spark, rows)).collect()
+    groups = {person: link.group_id_persona for link in links for person in (link.id_persona, link.match_id_persona)}
+    assert groups == {number: 1 if number <= 4 else 5 for number in range(1, 25)}
+
+
+def test_income_model_learns_every_value_of_a_large_category(spark):
+    rng = random.Random(3)
+    levels = [rng.randint(10_000, 60_000) for _ in range(4_500)]
+    people = [
+        {"id_persona": number, "edad": 30, "antiguedad_anos": 5, "ocupacion": f"job {job}", "ingreso_mensual": Decimal(level)}
+        for job, level in enumerate(levels)
+        for number in (1, 7)
+    ]
+    rows = predicting.income_rows(table_of(spark, people))
+    error = predicting.income_error(predicting.predict_income(predicting.fit_income(rows), rows)).first()
+    assert error.test_rows == len(levels) and error.rmse < 5

@@ -6,14 +6,14 @@ system in the state levels, which is solved by conjugate gradients starting from
 with the state counts as preconditioner, keeps the occupation effects averaging 0 in every connected set.
 """
 
-import numpy as np
-import pyarrow as pa
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonalog.functions.money import in_cents
 from zonalog.operators.joining import join_lookup
-from zonalog.workspace import checkpoint, stage
+from zonalog.workspace import checkpoint, settled, stage
 
 # The fit has converged when the states' mean residuals are this small relative to the incomes.
 _TOLERANCE = 1e-12
@@ -25,35 +25,7 @@ def _steps_allowed(states: int) -> range:
     return range(10 * states + 10)
 
 
-def _fit_in_memory(cells: DataFrame) -> DataFrame:
-    table = cells.toArrow()
-    states, state = np.unique(np.array(table["estado"].to_pylist(), dtype=object), return_inverse=True)
-    _, job = np.unique(np.array(table["ocupacion"].to_pylist(), dtype=object), return_inverse=True)
-    rows, total = table["records"].to_numpy(), table["total"].to_numpy()
-
-    def unexplained(cell_totals: np.ndarray) -> np.ndarray:
-        """Sum per state what is left of the cell totals once each occupation's mean is taken out."""
-        job_means = np.bincount(job, cell_totals) / np.bincount(job, rows)
-        return np.bincount(state, cell_totals - rows * job_means[job])
-
-    records = np.bincount(state, rows)
-    raw_mean = np.bincount(state, total) / records
-    good_enough = _TOLERANCE**2 * (records @ raw_mean**2)
-    level, direction, previous = raw_mean, 0.0, np.inf
-    residual = unexplained(total - rows * level[state])
-    for _ in _steps_allowed(len(states)):
-        error = residual @ (residual / records)
-        if error <= good_enough:
-            fitted = pa.table([states, records.astype(np.int64), raw_mean, level], names=_RESULT)
-            return cells.sparkSession.createDataFrame(fitted)
-        direction = residual / records + error / previous * direction
-        response = unexplained(rows * direction[state])
-        step = error / (direction @ response)
-        level, residual, previous = level + step * direction, residual - step * response, error
-    raise ArithmeticError("the state levels did not converge")
-
-
-def _fit_distributed(cells: DataFrame) -> DataFrame:
+def _fit(cells: DataFrame) -> DataFrame:
     rows, residual = F.col("records"), F.col("residual")
 
     def with_unexplained(states: DataFrame, per_row: str, cell_total: Column, name: str) -> DataFrame:
@@ -68,7 +40,7 @@ def _fit_distributed(cells: DataFrame) -> DataFrame:
     states = states.withColumns({"level": F.col("raw_mean"), "direction": F.lit(0.0)})
     states = with_unexplained(states, "level", F.col("total") - rows * F.col("level"), "residual")
     count, scale = states.agg(F.count("*"), F.sum(rows * F.col("raw_mean") ** 2)).first()
-    previous = np.inf
+    previous = math.inf
     for _ in _steps_allowed(count):
         error = states.agg(F.sum(residual**2 / rows)).first()[0]
         if error <= _TOLERANCE**2 * scale:
@@ -84,17 +56,16 @@ def _fit_distributed(cells: DataFrame) -> DataFrame:
     raise ArithmeticError("the state levels did not converge")
 
 
-def adjusted_state_income(people: DataFrame, cells_in_memory: int = 100_000) -> DataFrame:
+@settled
+def adjusted_state_income(people: DataFrame) -> DataFrame:
     """Give each state's records, raw mean of positive incomes, and level after adjusting for occupation.
 
-    Spark reduces the rows to cells. Up to ``cells_in_memory`` of them (ten states by ten occupations is usual)
-    the small system is solved in memory; beyond that, each step of the same method runs as joins.
+    One pass reduces the rows to cells of state and occupation, and each step of the solver joins only those.
     """
     earners = people.where(F.col("ingreso_mensual") > 0).dropna(subset=["estado", "ocupacion"])
     cells = checkpoint(earners.groupBy("estado", "ocupacion").agg(
         F.count("*").alias("records"), (F.sum(in_cents(F.col("ingreso_mensual"))) / 100).alias("total")
     ))
-    count = cells.count()
-    if count == 0:
+    if cells.isEmpty():
         return cells.select("estado", "records", "total", "total").toDF(*_RESULT)
-    return _fit_in_memory(cells) if count <= cells_in_memory else _fit_distributed(cells)
+    return _fit(cells)

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from zonalog.functions.basics import all_of, digest, sort_prefix
 from zonalog.functions.text import fold, standard_spelling
 from zonalog.operators.components import connected_components
-from zonalog.operators.joining import join_lookup
+from zonalog.operators.joining import join_lookup, join_salted
 from zonalog.operators.merging import names_a_person
 from zonalog.schema import PERSON_KEY
 from zonalog.vocabulary import CATEGORIES
-from zonalog.workspace import checkpoint, stage
+from zonalog.workspace import checkpoint, settled, stage
 
 _NAMES = ("nombre", "apellido")
 _CAREER = ("ocupacion", "nivel_estudios", "antiguedad_anos")
@@ -34,10 +34,18 @@ def _links_to_first(members: DataFrame, member: str) -> DataFrame:
     """Given rows of a match ``key`` and a member, link each member (one) to the least with that key (other)."""
     groups = members.groupBy(sort_prefix("key"), "key").agg(F.min(member).alias("other"), F.count("*").alias("size"))
     firsts = groups.where(F.col("size") > 1).select("key", "other")
-    links = join_lookup(members, firsts, ["key"]).select(F.col(member).alias("one"), "other")
+    links = join_salted(members, firsts, ["key"], F.col(member)).select(F.col(member).alias("one"), "other")
     return links.where(F.col("one") != F.col("other"))
 
 
+def _groups(links: DataFrame) -> DataFrame:
+    """Return for each linked node the ``least`` node that links reach, and the ``size`` of that group."""
+    components = checkpoint(connected_components(links))
+    groups = components.groupBy("component").agg(F.min("node").alias("least"), F.count("*").alias("size"))
+    return join_lookup(components, groups, ["component"]).drop("component")
+
+
+@settled
 def identity_clusters(people: DataFrame) -> DataFrame:
     """Cluster the ids that chains of matching rows connect, naming each cluster by its least label and id.
 
@@ -63,9 +71,7 @@ def identity_clusters(people: DataFrame) -> DataFrame:
 
     keys = F.explode(F.array(key("ciudad", "edad"), key("ingreso_mensual")))
     members = rows.select("node", keys.alias("key")).where(F.col("key").isNotNull())
-    components = checkpoint(connected_components(_links_to_first(members, "node")))
-    clusters = components.groupBy("component").agg(F.min("node").alias("least"), F.count("*").alias("size"))
-    linked = join_lookup(components, clusters, ["component"]).select("node.*", "least", "size")
+    linked = _groups(_links_to_first(members, "node")).select("node.*", "least", "size")
 
     nodes = people.where(names_a_person()).select(*PERSON_KEY).distinct()
     return nodes.join(linked, list(PERSON_KEY), "left").select(
@@ -153,7 +159,7 @@ def _candidate_links(profiles: DataFrame) -> DataFrame:
         F.min("number").alias("other"),
         (F.min(spelling) < F.max(spelling)).alias("is_mixed"),
     )
-    shared = stage(join_lookup(blocked, sizes.where(F.col("size") > 1).drop("size"), ["block"]))
+    shared = stage(join_salted(blocked, sizes.where(F.col("size") > 1).drop("size"), ["block"], F.col("number")))
 
     # Nearly all blocks hold one spelling. Dropped-letter forms are only generated for the others.
     alike = shared.where(~F.col("is_mixed")).select(F.col("number").alias("one"), "other")
@@ -162,22 +168,31 @@ def _candidate_links(profiles: DataFrame) -> DataFrame:
     return alike.where(F.col("one") != F.col("other")).union(similar).distinct()
 
 
+@settled
 def probable_matches(people: DataFrame) -> DataFrame:
     """Link ids to lower ones that probably belong to the same person, with a score from 0 to 1.
 
     Two records match if one of their names is equal, the other is at most one slip apart (a letter added,
     dropped, changed or moved), and they share an income, a home and an age, a home and a career, or a
     career and an age within a year. Case, accents and white space are ignored. Matching ids are always
-    connected by links, but not always directly.
+    connected by links, but not always directly, so every link also names its group: the least id
+    that links reach.
     """
     profiles = _profiles(people)
-    pairs = _candidate_links(profiles).toDF("_one", "_other")
-    for side in ("one", "other"):
-        pairs = pairs.join(profiles.select(F.col("number").alias(f"_{side}"), F.struct("*").alias(side)), f"_{side}")
+    pairs = stage(_candidate_links(profiles).toDF("_one", "_other"))
+    # Any number of links can end at one profile, but only a few start at one.
+    ends = [profiles.select(F.col("number").alias(f"_{side}"), F.struct("*").alias(side)) for side in ("one", "other")]
+    pairs = join_salted(pairs, ends[1], ["_other"], F.col("_one")).join(ends[0], "_one")
     one, other = (F.struct(*(f"{side}.{name}" for name in PERSON_KEY)) for side in ("one", "other"))
     # Links were found through hashes. Checking the names again removes any that a collision has made.
     is_real = sum(F.levenshtein(f"one.{name}", f"other.{name}") for name in _NAMES) <= 2
-    scored = pairs.where((one != other) & is_real).groupBy(
-        F.greatest(one, other).alias("person"), F.least(one, other).alias("match")
-    ).agg(F.max(_score()).alias("score"))
-    return scored.select("person.*", *(F.col(f"match.{name}").alias(f"match_{name}") for name in PERSON_KEY), "score")
+    scored = stage(pairs.where((one != other) & is_real).groupBy(
+        F.greatest(one, other).alias("node"), F.least(one, other).alias("match")
+    ).agg(F.max(_score()).alias("score")))
+    groups = _groups(scored.select(F.col("node").alias("one"), F.col("match").alias("other")))
+    return join_salted(scored, groups, ["node"], F.col("match")).select(
+        "node.*",
+        *(F.col(f"match.{name}").alias(f"match_{name}") for name in PERSON_KEY),
+        "score",
+        *(F.col(f"least.{name}").alias(f"group_{name}") for name in PERSON_KEY),
+    )

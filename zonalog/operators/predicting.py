@@ -13,7 +13,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonalog.functions.basics import map_of, or_zero
 from zonalog.functions.money import income_bucket, mean_amount
 from zonalog.operators.quality import in_range
 from zonalog.operators.segmenting import FEATURES, plausible
@@ -24,8 +23,9 @@ TRAIN, TEST, FILL = "train", "test", "fill"
 
 _TEST_EVERY = 7
 _INCOME_NUMBERS = ("edad", "antiguedad_anos")
-# The normal-equation solver takes 4,096 features. Category values rarer than these are treated as unseen.
-_CATEGORY_VALUES = 4_000
+# The highest limit that the vectorizer accepts, so that every category value gets its indicator.
+_ALL_VALUES = 2**31 - 1
+_MAX_SOLVER_STEPS = 1_000
 # Just enough of a penalty to make the indicators of one category, which add up to 1, solvable.
 _RIDGE = 1e-3
 _SMALLEST_PROBABILITY = 1e-15
@@ -66,9 +66,9 @@ def fit_income(rows: DataFrame) -> PipelineModel | None:
     indicators = ", ".join(map(_indicator, CATEGORIES))
     return Pipeline(stages=[
         SQLTransformer(statement=f"SELECT *, array({indicators}) AS categories FROM __THIS__"),
-        CountVectorizer(inputCol="categories", outputCol="indicators", vocabSize=_CATEGORY_VALUES, binary=True),
+        CountVectorizer(inputCol="categories", outputCol="indicators", vocabSize=_ALL_VALUES, binary=True),
         VectorAssembler(inputCols=[*_INCOME_NUMBERS, "indicators"], outputCol="features"),
-        LinearRegression(labelCol="income", weightCol="rows", solver="normal", regParam=_RIDGE),
+        LinearRegression(labelCol="income", weightCol="rows", solver="l-bfgs", maxIter=_MAX_SOLVER_STEPS, regParam=_RIDGE),
     ]).fit(profiles)
 
 
@@ -76,12 +76,7 @@ def predict_income(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     """Add ``predicted_income`` to rows that have an age and a tenure. It is null without a model."""
     if model is None:
         return rows.withColumn("predicted_income", F.lit(None).cast("double"))
-    score = _linear_part(model, _INCOME_NUMBERS)
-    effects = model.stages[-1].coefficients.toArray()[len(_INCOME_NUMBERS) :].tolist()
-    for name in CATEGORIES:
-        own = {token: effect for token, effect in zip(model.stages[1].vocabulary, effects) if token.startswith(name)}
-        score += or_zero(F.try_element_at(map_of({name: 0.0, **own}), F.expr(_indicator(name))))
-    return rows.withColumn("predicted_income", score)
+    return model.transform(rows).select(*rows.columns, F.col("prediction").alias("predicted_income"))
 
 
 def income_error(predicted: DataFrame) -> DataFrame:

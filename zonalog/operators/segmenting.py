@@ -25,7 +25,6 @@ Point = tuple[float, ...]
 _BANDS_PER_DEVIATION = 4
 _OUTERMOST_BAND = 32
 _STARTS = 12
-_MAX_STEPS = 60
 # Refinement ends when another step would lower the sum of squared distances by less than this share.
 _ENOUGH = 1e-3
 
@@ -93,7 +92,7 @@ def _best_centres(points: np.ndarray, weights: np.ndarray, count: int, seed: int
             pull = weights * distances(points[chosen]).min(axis=1)
             pull[chosen] = 0
         centres, cost = points[chosen], math.inf
-        for _ in range(_MAX_STEPS):
+        while True:
             apart = distances(centres)
             nearest = apart.argmin(axis=1)
             previous, cost = cost, weights @ apart[np.arange(len(points)), nearest]
@@ -122,8 +121,11 @@ def _measured(model: Segmentation, people: DataFrame) -> list[_Segment]:
 
 
 def _refined(model: Segmentation, people: DataFrame, count: int) -> Segmentation:
-    """Take Lloyd's steps over all rows until they stop paying, giving the farthest row to each unused segment."""
-    for _ in range(_MAX_STEPS):
+    """Take Lloyd's steps over all rows until they stop paying, giving the farthest row to each unused segment.
+
+    Every step that is followed by another lowers the cost by a fixed share, so this ends without a limit on steps.
+    """
+    while True:
         segments = _measured(model, people)
         settled = replace(model, centres=tuple(segment.centre for segment in segments))
         model = replace(model, centres=tuple(segment.mean for segment in segments))
@@ -132,10 +134,9 @@ def _refined(model: Segmentation, people: DataFrame, count: int) -> Segmentation
         if gain > cost * _ENOUGH:
             continue
         if len(segments) == count or cost == 0:
-            break
+            return settled
         _, *farthest = model.assign(people).agg(F.max(F.struct("distance", *FEATURES))).first()[0]
         model = replace(model, centres=(*model.centres, tuple(map(float, farthest))))
-    return settled
 
 
 def _grid(people: DataFrame, mean: Point, scales: Point) -> tuple[np.ndarray, np.ndarray]:
