@@ -13,14 +13,14 @@ from zonalog.functions.id_sets import IDS_PER_WORD, count_ids, id_set, id_stretc
 from zonalog.functions.routing import key_for_id
 from zonalog.functions.times import seconds_between
 from zonalog.operators.decoding import decode, in_topics
-from zonalog.operators.joining import join_lookup
+from zonalog.operators.joining import join_lookup, join_salted
 from zonalog.operators.ordered import neighbours, number_chunk, sum_of, with_running_totals
 from zonalog.operators.quantiles import exact_quantiles
 from zonalog.schema import PERSON_KEY, POSITION
 from zonalog.vocabulary import ZONE_OF_TOPIC, ZONE_TOPICS, ZONES
-from zonalog.workspace import checkpoint, stage
+from zonalog.workspace import checkpoint, settled, stage
 
-_REPORT_EVERY = 1_000
+REPORT_EVERY = 1_000
 
 
 def _failed() -> Column:
@@ -53,14 +53,14 @@ def running_totals(sends: DataFrame) -> DataFrame:
         F.max(person).alias("id_persona"),
         *(id_set(person, only=F.col("topic") == topic).alias(zone) for topic, zone in ZONE_OF_TOPIC.items()),
     )
-    thousand = divide_up(F.col("word"), _REPORT_EVERY // IDS_PER_WORD).alias("thousand")
+    thousand = divide_up(F.col("word"), REPORT_EVERY // IDS_PER_WORD).alias("thousand")
     thousands = words.groupBy("run_id", thousand).agg(
         F.max(person).alias("id_persona"), *(count_ids(zone).alias(zone) for zone in ZONES)
     )
     totals = {zone: sum_of(F.col(zone)) for zone in ZONES}
     chunk = number_chunk(F.col("thousand"))
     running = with_running_totals(checkpoint(thousands), ["run_id"], ["thousand"], chunk, totals)
-    return running.where((person > 0) & (person % _REPORT_EVERY == 0)).select("run_id", "id_persona", *ZONES)
+    return running.where((person > 0) & (person % REPORT_EVERY == 0)).select("run_id", "id_persona", *ZONES)
 
 
 def delivery_audit(sends: DataFrame, messages: DataFrame) -> DataFrame:
@@ -79,7 +79,10 @@ def delivery_audit(sends: DataFrame, messages: DataFrame) -> DataFrame:
         .when(F.col("msg_key") == key_for_id(person), "delivered")
         .otherwise("mismatched")
     )
-    checked = promised.distinct().join(stored, list(POSITION), "left").select("run_id", person, found.alias("outcome"))
+    # A faulty broker can acknowledge any number of sends at one position.
+    checked = join_salted(promised.distinct(), stored, POSITION, F.struct("run_id", person), "left").select(
+        "run_id", person, found.alias("outcome")
+    )
     # Sends without a position stay out of the join, where their nulls would all land in one task.
     unplaced = sends.where(~_acknowledged()).select(
         "run_id", person, F.when(_failed(), "failed").otherwise("unanswered").alias("outcome")
@@ -89,6 +92,35 @@ def delivery_audit(sends: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def trace_to_runs(messages: DataFrame, sends: DataFrame, runs: DataFrame) -> DataFrame:
+    """Find the run that sent each message, among the sends with its topic and key.
+
+    The ``basis`` is a send acknowledged at the message's position, else one sent at its time, else none. ``runs``
+    counts the runs that fit, and the run and its label are named only if there is exactly one. Sends are reduced
+    to one row per match key first, so a message is never paired with the many sends that share its id.
+    """
+    keyed = sends.select(
+        "run_id", "topic", key_for_id(F.col("id_persona")).alias("msg_key"), F.col("sent_at").alias("msg_time"),
+        F.col("ack_partition").alias("msg_partition"), F.col("ack_offset").alias("msg_offset"),
+    )
+
+    def senders(name: str, keys: list[str]) -> DataFrame:
+        found = F.struct(F.count_distinct("run_id").alias("runs"), F.min("run_id").alias("run_id"))
+        return keyed.dropna(subset=keys).groupBy(*keys).agg(found.alias(name))
+
+    at_position, at_time = [*POSITION, "msg_key"], ["topic", "msg_key", "msg_time"]
+    placed = messages.select(*at_position, "msg_time").join(senders("position", at_position), at_position, "left")
+    # Retries repeat a key and a time without limit, so this join must be able to split a key.
+    timed = join_lookup(placed, senders("time", at_time), at_time, "left")
+    best = F.coalesce("position", "time")
+    basis = F.when(F.col("position").isNotNull(), "position").when(F.col("time").isNotNull(), "time").otherwise("none")
+    traced = timed.select(
+        *POSITION, basis.alias("basis"), or_zero(best["runs"]).alias("runs"),
+        F.when(best["runs"] == 1, best["run_id"]).alias("run_id"),
+    )
+    return join_lookup(traced, runs.select("run_id", F.col("demo_id").alias("run_label")), ["run_id"], "left")
+
+
 def sent_versus_counted(runs: DataFrame, sends: DataFrame, messages: DataFrame) -> DataFrame:
     """Compare per run label and topic the sends with the messages, and distinct ids, that analytics count."""
     labelled = _tally_by_topic(sends).join(runs.select("run_id", "demo_id"), "run_id", "left")
@@ -106,6 +138,7 @@ def sent_versus_counted(runs: DataFrame, sends: DataFrame, messages: DataFrame)
     ).withColumn("surplus", F.col("counted") - F.col("sent"))
 
 
+@settled
 def run_summary(runs: DataFrame, sends: DataFrame) -> DataFrame:
     """Close each run with its counts, completeness, elapsed time and exact 95th-percentile acknowledgement delay."""
     delay = F.when(_acknowledged(), seconds_between(F.col("sent_at"), F.col("answered_at")))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonalog.functions.times import utc_clock
-from zonalog.operators import consumers, log_health, sending, subscriptions, totals
+from zonalog.operators import consumers, latency, log_health, sending, subscriptions, totals
 from zonalog.operators.decoding import in_topics, value_bytes
 from zonalog.schema import POSITION
 from zonalog.sources.tables import read_table
@@ -40,6 +40,11 @@ def sent_versus_counted(spark: SparkSession, data_dir: str) -> DataFrame:
     return sending.sent_versus_counted(*_tables(spark, data_dir, "producer_runs", "send_log", "zone_messages"))
 
 
+def trace_messages_to_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace every message to the producer run that sent it, so that reruns under one label can be told apart."""
+    return sending.trace_to_runs(*_tables(spark, data_dir, "zone_messages", "send_log", "producer_runs"))
+
+
 def missing_id_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stretches of ids that a label should have delivered and did not, so they can be sent again."""
     runs, messages = _tables(spark, data_dir, "producer_runs", "zone_messages")
@@ -96,6 +101,11 @@ def subscriber_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumers.subscriber_outages(*_tables(spark, data_dir, "offset_commits", "zone_messages"))
 
 
+def end_to_end_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per subscriber group and day how long messages take from being sent to being committed."""
+    return latency.commit_latency(*map(in_topics, _tables(spark, data_dir, "offset_commits", "zone_messages")))
+
+
 def commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the commits that moved a group backwards, and count the messages that it receives twice."""
     return consumers.commit_rewinds(*_tables(spark, data_dir, "offset_commits", "zone_messages"))
