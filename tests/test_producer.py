@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from tests.odd_tables import START
 from tests.support import as_dicts, assert_same_rows, frame, grouped, pick
-from zonalog.operators import generating
+from zonalog.operators import generating, log_health
 from zonalog.plans import publishing
 from zonalog.schema import FIELD_NAMES, PARTITION, POSITION
 from zonalog.sources import logs
-from zonalog.sources.tables import SCHEMAS, read_table
+from zonalog.sources.tables import SCHEMAS, read_table, stream_table
 from zonalog.streaming import producer
+from zonalog.streaming.outbox import OutboxPublisher
 from zonalog.vocabulary import CATEGORIES, RANGES, ZONE_TOPICS, ZONES
 
 
@@ -67,7 +68,7 @@ def test_a_run_reports_totals_per_topic_and_at_every_full_thousand(spark, tmp_pa
     assert sorted(totals.drop("run_id").collect()) == [(1000, *[200] * 5), (2000, *[400] * 5)]
 
 
-def test_appends_keep_keys_together_and_positions_unique_and_rising(spark, odd, tmp_path):
+def test_appends_keep_keys_together_and_offsets_dense(spark, odd, tmp_path):
     log, outbox = logs.FolderLog(spark, tmp_path / "log"), read_table(spark, odd.path, "person_outbox")
     producer.publish(outbox.repartition(3), log, f"{tmp_path}/first")
     first = as_dicts(log.read())
@@ -78,7 +79,11 @@ def test_appends_keep_keys_together_and_positions_unique_and_rising(spark, odd,
     unroutable = sum(row["id_persona"] is None for row in odd.rows("person_outbox"))
     assert spark.read.parquet(f"{tmp_path}/first").count() == unroutable > 0
     assert len(grouped(messages, *POSITION)) == len(messages) == 2 * (outbox.count() - unroutable)
-    assert sum(row["msg_offset"] > max(old["msg_offset"] for old in first) for row in messages) == len(first)
+    assert set(grouped(first, *POSITION, "msg_value")) <= set(grouped(messages, *POSITION, "msg_value"))
+    for partition, rows in grouped(messages, *PARTITION).items():
+        assert sorted(row["msg_offset"] for row in rows) == list(range(len(rows)))
+        assert max(row["msg_offset"] for row in grouped(first, *PARTITION)[partition]) == len(rows) // 2 - 1
+    assert log_health.offset_gaps(log.read()).isEmpty()
     assert all(len(grouped(rows, *PARTITION)) == 1 for rows in grouped(messages, "msg_key").values())
     assert all(tuple(json.loads(row["msg_value"])) == FIELD_NAMES for row in messages)
 
@@ -87,7 +92,41 @@ def test_a_failed_write_raises_and_reports_the_failed_sends(spark, tmp_path):
     (tmp_path / "file").write_text("not a folder")
     with pytest.raises(producer.PublishError) as failure:
         producer.produce(spark, logs.FolderLog(spark, tmp_path / "file" / "log"), f"{tmp_path}/totals", count=7)
-    assert failure.value.report.failed == 7
+    assert failure.value.report.failed == 7 and not (tmp_path / "totals").exists()
+
+
+def test_how_much_of_a_failed_write_a_broker_stored_is_unknown(spark, tmp_path):
+    with pytest.raises(producer.PublishError, match="unknown number failed"):
+        producer.produce(spark, logs.KafkaLog(spark, "nowhere.invalid:9092"), f"{tmp_path}/totals", count=7)
+
+
+def test_an_outage_and_a_crash_neither_lose_nor_double_a_send(spark, odd, tmp_path):
+    class Unreliable(logs.FolderLog):
+        """Refuses one topic, and stores the sends of another but loses their acknowledgement."""
+
+        def append(self, messages, token=""):
+            topic = messages.first().topic
+            if topic != ZONE_TOPICS[0]:
+                super().append(messages, token)
+            if topic in ZONE_TOPICS[:2]:
+                raise OSError("topic is down")
+
+    def publisher(log_type):
+        records = stream_table(spark, odd.path, "person_outbox")
+        return OutboxPublisher(records, log_type(spark, tmp_path / "log"), f"{tmp_path}/publisher")
+
+    ids = [row["id_persona"] for row in odd.rows("person_outbox")]
+    wanted = Counter(ZONE_TOPICS[(number - 1) % 5] for number in ids if number is not None)
+    first = publisher(Unreliable)
+    report = first.run_pass()
+    assert report.failed == wanted[ZONE_TOPICS[0]] + wanted[ZONE_TOPICS[1]]
+    assert report.sent_by_topic == {**wanted, ZONE_TOPICS[0]: 0, ZONE_TOPICS[1]: 0}
+    assert first.failed().where(F.col("send_error").contains("topic is down")).count() == report.failed
+    assert first.unroutable().count() == ids.count(None)
+
+    second, third = publisher(logs.FolderLog).run_pass(), publisher(logs.FolderLog).run_pass()
+    assert (sum(second.sent_by_topic.values()), second.failed, sum(third.sent_by_topic.values())) == (report.failed, 0, 0)
+    assert dict(logs.FolderLog(spark, tmp_path / "log").read().groupBy("topic").count().collect()) == wanted
 
 
 def test_kafka_options_subscribe_to_all_topics_and_can_be_overridden(spark):

@@ -7,24 +7,35 @@ optional headers, so every job runs on either.
 from collections.abc import Mapping, Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from zonalog.functions.basics import or_zero
 from zonalog.functions.times import utc_clock
 from zonalog.operators.decoding import in_topics
+from zonalog.operators.joining import join_lookup
 from zonalog.operators.subscriptions import end_positions, from_positions
-from zonalog.schema import HEADERS_SCHEMA, MESSAGE_SCHEMA
-from zonalog.sources.folders import Folder
-from zonalog.sources.tables import ANY_AGE, ANY_LAYOUT
+from zonalog.schema import HEADERS_SCHEMA, MESSAGE_SCHEMA, PARTITION
+from zonalog.sources.folders import Folder, read_parquet
+from zonalog.sources.tables import ANY_LAYOUT, stream_options
 from zonalog.vocabulary import PARTITIONS_PER_TOPIC, ZONE_TOPICS
+from zonalog.workspace import stage, temporary_stages
 
 EARLIEST = "earliest"
 LATEST = "latest"
 _KAFKA_PREFIX = "kafka://"
-_APPEND_PREFIX = "from-"
+_APPEND_PREFIX = "append-"
+# Where each append notes the ends of all partitions. Readers of the log skip names with an underscore.
+_ENDS = "_ends/positions"
+_ENDS_SCHEMA = "topic string, msg_partition int, next_offset bigint"
+# ``monotonically_increasing_id`` holds the task's number above this many bits.
+_ROW_IN_TASK_BITS = 33
 
 
 class MessageLog(Protocol):
+    # Whether an append that fails is sure to have stored nothing.
+    is_atomic: bool
+
     def read(self, topics: Sequence[str] = ZONE_TOPICS) -> DataFrame:
         """Return the retained messages of the topics, with their headers."""
 
@@ -33,18 +44,23 @@ class MessageLog(Protocol):
     ) -> DataFrame:
         """Subscribe to the topics. ``start`` only matters the first time for the reader that owns the folder."""
 
-    def append(self, messages: DataFrame) -> None:
-        """Write each message to its own topic, keeping equal keys in one partition, or raise."""
+    def append(self, messages: DataFrame, token: str = "") -> None:
+        """Write each message to its own topic, keeping equal keys in one partition, or raise.
+
+        An atomic log ignores a second append with the same ``token``.
+        """
 
 
 class FolderLog:
     """A log kept as Parquet files. Any table of messages can be read as one.
 
-    Each append is one folder that appears atomically; there must be one publisher at a time. Offsets are
-    unique and rise from append to append, but are not dense, as that would take a shuffle of all payloads.
+    Each append is one folder that appears atomically; there must be one publisher at a time. Offsets
+    count up without gaps in every partition.
     ``options`` go to Spark's file stream source: ``maxBytesPerTrigger``, say.
     """
 
+    is_atomic = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -55,7 +71,7 @@ class FolderLog:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._partitions = partitions
-        self._options = {**ANY_LAYOUT, **ANY_AGE, **(options or {})}
+        self._options = stream_options(spark, options)
 
     def _read(self, folder: Folder) -> DataFrame:
         reader = self._spark.read.schema(f"{MESSAGE_SCHEMA}, {HEADERS_SCHEMA}").options(**ANY_LAYOUT)
@@ -89,35 +105,45 @@ class FolderLog:
             return messages
         return from_positions(messages, self._spark.read.parquet((notes / "start").path), others="keep")
 
-    def _next_offset(self) -> int:
-        """Return an offset above all stored ones, reading only the newest append if there is one."""
-        names = self._folder.names()
-        if not names:
-            return 0
-        newest = max((name for name in names if name.startswith(_APPEND_PREFIX)), default=None)
-        highest = self._read(self._folder / newest if newest else self._folder).agg(F.max("msg_offset")).first()[0]
-        if highest is None and newest:
-            # An append without messages still uses up the offset in its name.
-            highest = int(newest.removeprefix(_APPEND_PREFIX))
-        return 0 if highest is None else highest + 1
-
-    def append(self, messages: DataFrame) -> None:
-        first_offset = self._next_offset()
-        topic = F.coalesce("topic", F.raise_error("a message without a topic cannot be published"))
-        placed = (
+    def _ends(self, appends: list[str]) -> DataFrame:
+        """Return the ends of all partitions, scanning the log only if nothing has been appended to it yet."""
+        if appends or not self._folder.names():
+            newest = [f"{self._folder.path}/{name}/{_ENDS}" for name in appends[-1:]]
+            return read_parquet(self._spark, newest, _ENDS_SCHEMA)
+        return end_positions(self._read(self._folder))
+
+    def _write(self, messages: DataFrame, ends: DataFrame, path: str) -> None:
+        """Number each task's messages on their own, then shift them by those before. No payload is shuffled."""
+        placed = stage(
             messages.withColumns({
-                "topic_folder": topic,
+                "topic": F.coalesce("topic", F.raise_error("a message without a topic cannot be published")),
                 "msg_partition": F.pmod(F.hash("msg_key"), F.lit(self._partitions)),
             })
-            .sortWithinPartitions("topic_folder", "msg_partition")
-            .withColumns({
-                "msg_offset": F.monotonically_increasing_id() + first_offset,
-                "msg_time": utc_clock(F.current_timestamp()),
-            })
-        )
-        name = f"{_APPEND_PREFIX}{first_offset:019d}"
-        if not self._folder.add_once(name, placed.write.partitionBy("topic_folder").parquet):
-            raise OSError(f"another publisher has just written to {self._folder.path}")
+            .sortWithinPartitions(*PARTITION)
+            .withColumn("_row", F.monotonically_increasing_id())
+        ).withColumn("_task", F.shiftright("_row", _ROW_IN_TASK_BITS))
+        spans = placed.groupBy(*PARTITION, "_task").agg(F.min("_row").alias("_first"), F.count("*").alias("_rows"))
+        end = or_zero("next_offset") + F.sum("_rows").over(Window.partitionBy(*PARTITION).orderBy("_task"))
+        spans = stage(spans.join(ends, list(PARTITION), "left").withColumn("next_offset", end))
+
+        shift = F.col("next_offset") - F.col("_rows") - F.col("_first")
+        shifts = spans.select(*PARTITION, "_task", shift.alias("_shift"))
+        join_lookup(placed, shifts, [*PARTITION, "_task"]).withColumns({
+            "msg_offset": F.col("_row") + F.col("_shift"),
+            "msg_time": utc_clock(F.current_timestamp()),
+        }).drop("_row", "_task", "_shift").write.parquet(path)
+        all_ends = ends.unionByName(spans.select(*ends.columns)).groupBy(*PARTITION)
+        all_ends.agg(F.max("next_offset").alias("next_offset")).write.parquet(f"{path}/{_ENDS}")
+
+    def append(self, messages: DataFrame, token: str = "") -> None:
+        appends = [name for name in self._folder.names() if name.startswith(_APPEND_PREFIX)]
+        if token and any(name.partition(".")[2] == token for name in appends):
+            return
+        number = int(appends[-1].removeprefix(_APPEND_PREFIX).partition(".")[0]) + 1 if appends else 0
+        name = f"{_APPEND_PREFIX}{number:012d}" + (f".{token}" if token else "")
+        with temporary_stages(self._spark):
+            if not self._folder.add_once(name, lambda path: self._write(messages, self._ends(appends), path)):
+                raise OSError(f"another publisher has just written to {self._folder.path}")
 
 
 # Leader-only acknowledgements with five retries; one request in flight keeps a key's messages in order.
@@ -157,6 +183,8 @@ class KafkaLog:
     ``maxOffsetsPerTrigger``. No consumer group is set, because each reader's checkpoint holds its position.
     """
 
+    is_atomic = False
+
     def __init__(self, spark: SparkSession, brokers: str, options: Mapping[str, str] | None = None):
         self._spark = spark
         self._options = {"kafka.bootstrap.servers": brokers, **(options or {})}
@@ -168,6 +196,8 @@ class KafkaLog:
             "failOnDataLoss": "false",
             # Cuts a busy partition's backlog into many tasks instead of one.
             "maxRecordsPerPartition": "500000",
+            # Takes a backlog in steps that each save their progress.
+            "maxOffsetsPerTrigger": "100000000",
             **self._options,
         }
 
@@ -184,7 +214,7 @@ class KafkaLog:
         reader = self._spark.readStream.format("kafka").options(**self.reader_options(topics, start))
         return from_kafka_columns(reader.load())
 
-    def append(self, messages: DataFrame) -> None:
+    def append(self, messages: DataFrame, token: str = "") -> None:
         to_kafka_columns(messages).write.format("kafka").options(**self.writer_options()).save()
 
 

@@ -1,5 +1,7 @@
 """The Parquet tables of a data folder, each stored as ``<name>.parquet`` and read with its declared schema."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from zonalog.schema import FIELD_NAMES, MESSAGE_SCHEMA, STORED_PERSON_SCHEMA, person_schema
@@ -33,7 +35,18 @@ SCHEMAS = {
 # Lets a path be one file or a tree of folders, for tables and streams alike.
 ANY_LAYOUT = {"recursiveFileLookup": "true"}
 # By default a stream silently passes over a file that is dated a week before the newest one it has seen.
-ANY_AGE = {"maxFileAge": "36500d"}
+_ANY_AGE = {"maxFileAge": "36500d"}
+BATCH_BYTES_SETTING = "spark.zonalog.batchBytes"
+_DEFAULT_BATCH_BYTES = 16 * 2**30
+
+
+def stream_options(spark: SparkSession, chosen: Mapping[str, str] | None = None) -> dict[str, str]:
+    """Return the options of a file stream. Unless ``chosen`` bounds a batch, ``spark.zonalog.batchBytes`` does, so
+    that a backlog is taken in steps that each save their progress."""
+    options = {**ANY_LAYOUT, **_ANY_AGE, **(chosen or {})}
+    if not any(name.lower() in ("maxfilespertrigger", "maxbytespertrigger") for name in options):
+        options["maxBytesPerTrigger"] = spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES))
+    return options
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -46,4 +59,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream: first the files that are there, then each one that is added."""
-    return spark.readStream.schema(SCHEMAS[name]).options(**ANY_LAYOUT, **ANY_AGE).parquet(table_path(data_dir, name))
+    return spark.readStream.schema(SCHEMAS[name]).options(**stream_options(spark)).parquet(table_path(data_dir, name))

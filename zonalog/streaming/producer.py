@@ -4,15 +4,17 @@ import logging
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from zonalog.functions.basics import divide_whole
 from zonalog.functions.times import utc_clock
 from zonalog.operators.encoding import encode, route
-from zonalog.operators.generating import generate_people
-from zonalog.operators.sending import running_totals
+from zonalog.operators.generating import generate_people, number_records
+from zonalog.operators.sending import REPORT_EVERY
+from zonalog.sources.folders import Folder
 from zonalog.sources.logs import MessageLog
-from zonalog.vocabulary import DEFAULT_LABEL, DEFAULT_RECORD_COUNT, ZONE_TOPICS
+from zonalog.vocabulary import DEFAULT_LABEL, DEFAULT_RECORD_COUNT, ZONE_TOPICS, ZONES
 from zonalog.workspace import save_table
 
 logger = logging.getLogger(__name__)
@@ -20,18 +22,21 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class PublishReport:
+    """What was handed to a log. ``failed`` is None where a broker may have stored any part of it."""
+
     sent_by_topic: dict[str, int]
-    failed: int
+    failed: int | None
     elapsed_seconds: float
 
     def __str__(self) -> str:
         topics = ", ".join(f"{topic}: {count}" for topic, count in self.sent_by_topic.items())
         total = sum(self.sent_by_topic.values())
-        return f"sent {total} ({topics}); {self.failed} failed; {self.elapsed_seconds:.2f} s"
+        failed = "an unknown number" if self.failed is None else self.failed
+        return f"sent {total} ({topics}); {failed} failed; {self.elapsed_seconds:.2f} s"
 
 
 class PublishError(RuntimeError):
-    """Messages could not be written. All count as failed, because a broker may have stored any part of them."""
+    """Messages could not be written."""
 
     def __init__(self, report: PublishReport):
         super().__init__(f"publishing failed: {report}")
@@ -50,14 +55,15 @@ def run_of_message() -> Column:
 
 def _send(routed: DataFrame, log: MessageLog, *headers: Column) -> PublishReport:
     started = time.monotonic()
-    # The tally needs nothing but the ids, so it costs little beside the write.
-    counts = dict(routed.groupBy("topic_destino").count().collect())
-    sent = {topic: counts.get(topic, 0) for topic in ZONE_TOPICS}
+    tally = [F.count_if(F.col("topic_destino") == topic).alias(topic) for topic in ZONE_TOPICS]
+    observed = Observation()
     try:
-        log.append(encode(routed, *headers))
+        log.append(encode(routed.observe(observed, *tally), *headers))
     except Exception as error:
-        raise PublishError(PublishReport(sent, sum(sent.values()), time.monotonic() - started)) from error
-    report = PublishReport(sent, 0, time.monotonic() - started)
+        sent = routed.agg(*tally).first().asDict()
+        failed = sum(sent.values()) if log.is_atomic else None
+        raise PublishError(PublishReport(sent, failed, time.monotonic() - started)) from error
+    report = PublishReport(observed.get, 0, time.monotonic() - started)
     logger.info("%s", report)
     return report
 
@@ -69,16 +75,23 @@ def publish(records: DataFrame, log: MessageLog, unroutable_path: str) -> Publis
     return _send(route(records.where(has_id)), log)
 
 
+def _running_totals(runs: DataFrame) -> DataFrame:
+    """Ids are dense and dealt to the zones in turn, so at every report each zone has had an equal share."""
+    reports = number_records(runs.withColumn("total_registros", divide_whole(F.col("total_registros"), REPORT_EVERY)))
+    sent = F.col("id_persona") * REPORT_EVERY
+    return reports.select("run_id", sent.alias("id_persona"), *(divide_whole(sent, len(ZONES)).alias(z) for z in ZONES))
+
+
 def produce_runs(runs: DataFrame, log: MessageLog, totals_path: str, seed: int = 0) -> tuple[PublishReport, DataFrame]:
     """Generate and publish the records of each run (run_id, demo_id, total_registros, started_at).
 
-    Return the report and a new table of every run's totals per topic at each 1,000th id.
+    Return the report and a new table of every run's totals per topic at each 1,000th id. That table is written
+    only once the records are sent, so it never claims sends that failed.
     """
-    people = generate_people(runs, seed)
-    sends = people.select("run_id", "id_persona", F.col("topic_destino").alias("topic"))
-    # Written first, so that a path that is already taken stops the run before anything is published.
-    totals = save_table(running_totals(sends), totals_path)
-    return _send(people, log, run_header()), totals
+    if Folder(runs.sparkSession, totals_path).exists():
+        raise FileExistsError(f"{totals_path} already exists")
+    report = _send(generate_people(runs, seed), log, run_header())
+    return report, save_table(_running_totals(runs), totals_path)
 
 
 def produce(
