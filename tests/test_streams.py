@@ -1,23 +1,32 @@
 """Streaming jobs give the same result whatever the order of arrival, the cut into batches and the restarts."""
 
+import json
 import logging
+import os
 from collections import Counter
+from datetime import timedelta
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import brute_force, expected, odd_tables
-from tests.support import as_dicts, assert_same_rows, grouped, pick
+from tests.support import as_dicts, assert_same_rows, frame, grouped, pick
+from zonalog.operators import subscriptions, totals
+from zonalog.operators.joining import BROADCAST_LIMIT_SETTING
 from zonalog.plans import live
 from zonalog.plans.catalog import JOBS
 from zonalog.plans.sql import statements
 from zonalog.schema import PARTITION, PERSON_KEY, POSITION
+from zonalog.sources.folders import Folder, batch_name
 from zonalog.sources.logs import FolderLog
+from zonalog.sources.tables import BATCH_BYTES_SETTING, read_table
 from zonalog.streaming import monitors
 from zonalog.streaming.analytics import STATE_RESULT, ZONE_RESULT, LiveAnalytics
+from zonalog.streaming.hourly import HourlyTable, hours_of
 from zonalog.streaming.live_table import UpdatedTable
-from zonalog.streaming.running import wait_for
+from zonalog.streaming.running import wait_for, with_sized_state
 
 
 @pytest.fixture
@@ -165,13 +174,77 @@ def test_a_failure_of_either_result_is_raised_and_stops_the_other(three_batches,
     assert not any(query.isActive for query in queries)
 
 
-def test_history_holds_every_version_and_ends_with_the_final_one(spark, odd):
-    history = live.live_result_history(spark, odd.path)
-    totals = history.where(
-        F.col("result_name") == ZONE_RESULT
-    ).groupBy("batch_id").sum("total").orderBy("batch_id").collect()
-    assert [batch for batch, _ in totals] == [0, 1, 2, 3] and totals[0][1] < totals[-1][1]
-    assert_same_rows(history.where("batch_id = 3").drop("batch_id"), expected.live_analytics(odd))
+def test_history_holds_every_version_of_the_given_log(spark, odd, settings, tmp_path):
+    settings({BATCH_BYTES_SETTING: "1"})
+    thirds = [odd.rows("zone_messages")[third::3] for third in range(3)]
+    for third, rows in enumerate(thirds):
+        odd_tables.write_table(tmp_path / "zone_messages.parquet" / f"{third}.parquet", "zone_messages", rows)
+        os.utime(tmp_path / "zone_messages.parquet" / f"{third}.parquet", (1e9 + third, 1e9 + third))
+    history = as_dicts(live.live_result_history(spark, str(tmp_path)))
+    versions = grouped(history, "batch_id")
+    assert sorted(versions) == [(0,), (1,), (2,)]
+    for (batch,), shown in versions.items():
+        so_far = SimpleNamespace(rows=lambda _: [row for rows in thirds[: batch + 1] for row in rows])
+        assert_same_rows(shown, [{**row, "batch_id": batch} for row in expected.live_analytics(so_far)])
+
+
+def message(offset, minutes=0, **fields):
+    return {
+        "topic": "datos-usuarios-zona1", "msg_partition": 0, "msg_offset": offset, "msg_key": b"1",
+        "msg_time": odd_tables.START + timedelta(minutes=minutes), "msg_value": json.dumps(fields).encode(),
+    }
+
+
+def test_someone_who_moves_leaves_nothing_behind(spark, tmp_path):
+    def version(*messages):
+        path = tmp_path / "zone_messages.parquet" / f"{messages[0]['msg_offset']}.parquet"
+        odd_tables.write_table(path, "zone_messages", messages)
+        return sorted(live.stream_current_income(spark, str(tmp_path), f"{tmp_path}/out").collect())
+
+    def person(offset, minutes, number, state, income):
+        return message(offset, minutes, demo_id="a", id_persona=number, estado=state, ingreso_mensual=income, activo=True)
+
+    first = version(person(0, 5, 1, "A", 1.5e308), person(1, 5, 2, "A", 1.5e308), person(2, 5, 3, "A", 0.1))
+    assert first == [("A", 3, 3, pytest.approx(1e308))]
+    moved = version(person(3, 9, 1, "B", 0.0), person(4, 9, 2, "B", -7.0), person(5, 1, 3, "late", 5.0))
+    assert moved == [("A", 1, 1, 0.1), ("B", 2, 2, -3.5)]
+    assert totals.income_by_state(read_table(spark, str(tmp_path), "zone_messages").where("msg_offset < 2")).collect() == [
+        ("A", 1.5e308, 2)
+    ]
+
+
+def test_every_alert_of_a_batch_is_raised(spark, tmp_path, caplog):
+    messages = [message(number, 10 * (number // 20), edad="old") for number in range(50 * 20)]
+    odd_tables.write_table(tmp_path / "zone_messages.parquet", "zone_messages", messages)
+    live.stream_reject_alerts(spark, str(tmp_path), f"{tmp_path}/out").count()
+    assert spark.read.parquet(f"{tmp_path}/out/alerts/*").count() == 50 and "50 windows refused" in caplog.text
+
+
+def test_a_very_late_row_opens_only_the_batches_of_its_hour(spark, tmp_path):
+    table = HourlyTable(Folder(spark, tmp_path), "time timestamp_ntz", "time")
+    batches = [frame(spark, [(odd_tables.START + timedelta(hours=hour),)], "time timestamp_ntz") for hour in range(12)]
+    for batch_id, rows in enumerate(batches):
+        table.add(rows, batch_id)
+    found = table.during(hours_of(batches[2].union(batches[11]), F.col("time")), before=12)
+    assert found.count() == 2 and {path.split("/")[-2] for path in found.inputFiles()} == {batch_name(2), batch_name(11)}
+
+
+def test_many_subscribers_do_not_multiply_the_messages(spark, settings):
+    settings({BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    partition = (F.lit("t").alias("topic"), F.lit(0).alias("msg_partition"))
+    messages = spark.range(2_000_000).select(*partition, F.col("id").alias("msg_offset"))
+    starts = spark.range(2_000).select(
+        *partition, F.lit("a").alias("demo_id"), F.col("id").alias("subscriber"), (F.col("id") * 1_001).alias("next_offset")
+    )
+    counts = subscriptions.delivery_counts(messages, starts).collect()
+    assert {row.subscriber: row.skipped for row in counts} == {n: min(n * 1_001, 2_000_000) for n in range(2_000)}
+
+
+def test_sizing_a_streams_state_leaves_the_callers_session_alone(spark, three_batches, settings):
+    settings({"spark.sql.shuffle.partitions": "500", "spark.zonalog.batchInterval": "1 second"})
+    own = with_sized_state(three_batches, large=False).sparkSession.conf
+    assert (own.get("spark.sql.shuffle.partitions"), own.get("spark.zonalog.batchInterval")) == ("8", "1 second")
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
 
 
 def test_current_income_can_be_watched_batch_by_batch(odd, three_batches, tmp_path):

@@ -12,12 +12,16 @@ from zonalog.functions.basics import array_of, or_zero
 from zonalog.functions.text import strip_space
 from zonalog.operators.decoding import in_topics
 from zonalog.operators.joining import join_lookup
-from zonalog.operators.ordered import least_of, time_axis, with_totals_from
+from zonalog.operators.ordered import least_of, offset_axis, sum_of, time_axis, with_totals_from
 from zonalog.schema import PARTITION
 from zonalog.vocabulary import ZONE_TOPICS
 
 SUBSCRIBER = ("demo_id", "subscriber")
 GROUP_PARTITION = ("group_id", *PARTITION)
+DELIVERY_SCHEMA = (
+    "demo_id string, subscriber string, topic string, msg_partition int, first_offset bigint, received bigint, "
+    "skipped bigint"
+)
 
 
 def distinct_subscribers(starts: DataFrame) -> DataFrame:
@@ -64,14 +68,21 @@ def from_positions(messages: DataFrame, positions: DataFrame, others: Literal["d
 
 
 def delivery_counts(messages: DataFrame, positions: DataFrame) -> DataFrame:
-    """Count per subscriber and partition the messages received from its start on and those skipped."""
-    is_received = F.col("msg_offset") >= F.col("next_offset")
-    return (
-        join_lookup(messages, positions, PARTITION)
-        .groupBy(*SUBSCRIBER, *PARTITION)
-        .agg(
-            F.min(F.when(is_received, F.col("msg_offset"))).alias("first_offset"),
-            or_zero(F.count_if(is_received)).alias("received"),
-            or_zero(F.count_if(~is_received)).alias("skipped"),
-        )
+    """Count per subscriber and partition the messages received from its start on and those skipped.
+
+    Messages are summed once per stretch of offsets, however many subscribers there are.
+    """
+    starts = positions.select(*SUBSCRIBER, *PARTITION, F.col("next_offset").alias("msg_offset"))
+    totals = {"first_offset": least_of(F.col("msg_offset")), "received": sum_of(F.lit(1))}
+    counted = with_totals_from(starts, messages, PARTITION, offset_axis(), totals)
+    received = or_zero("received")
+    return join_lookup(counted, messages.groupBy(*PARTITION).count(), PARTITION).select(
+        *SUBSCRIBER, *PARTITION, "first_offset", received.alias("received"), (F.col("count") - received).alias("skipped")
+    )
+
+
+def add_deliveries(counts: DataFrame, more: DataFrame) -> DataFrame:
+    """Combine the ``delivery_counts`` of two parts of a log."""
+    return counts.unionByName(more).groupBy(*SUBSCRIBER, *PARTITION).agg(
+        F.min("first_offset").alias("first_offset"), *(F.sum(name).alias(name) for name in ("received", "skipped"))
     )

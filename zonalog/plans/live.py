@@ -6,17 +6,14 @@ from zonalog.operators import subscriptions
 from zonalog.operators.decoding import decode, in_topics, value_bytes
 from zonalog.schema import PERSON_KEY, POSITION
 from zonalog.sources.logs import EARLIEST, FolderLog
-from zonalog.sources.replay import Replay
 from zonalog.sources.tables import read_table, stream_table, table_path
 from zonalog.streaming import monitors
 from zonalog.streaming.analytics import LiveAnalytics
-from zonalog.streaming.live_table import LiveTable
+from zonalog.streaming.live_table import FoldedTable
 from zonalog.streaming.retries import RetryFilter
 from zonalog.streaming.running import wait_for
 from zonalog.streaming.unmatched import SendMatcher
-from zonalog.workspace import new_folder
-
-_HISTORY_INSTALMENTS = 4
+from zonalog.workspace import checkpoint, new_folder
 
 
 def _zone_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,20 +29,22 @@ def live_analytics(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def live_result_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replay the log in time order, and return every successive table that the two live results showed."""
-    output = output or new_folder(spark, "live-history")
-    replay = Replay(in_topics(read_table(spark, data_dir, "zone_messages")), f"{output}/replay", _HISTORY_INSTALMENTS)
-    analytics = LiveAnalytics(replay.log.stream(), output, show=None)
-    replay.feed(*analytics.start(follow=True))
+    """Keep both live results over the log, and return every successive table that they showed, batch by batch."""
+    analytics = LiveAnalytics(_zone_stream(spark, data_dir), output or new_folder(spark, "live-history"), show=None)
+    wait_for(*analytics.start())
     return analytics.display_history()
 
 
 def subscribe_from_join_time(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Start each subscriber at the end of the log as it stood on joining, and count what it gets and skips."""
     subscribers = subscriptions.distinct_subscribers(read_table(spark, data_dir, "subscribers"))
-    positions = subscriptions.positions_on_joining(subscribers, read_table(spark, data_dir, "zone_messages"))
-    counts = subscriptions.delivery_counts(_zone_stream(spark, data_dir), positions)
-    return LiveTable("subscriptions", counts, output or new_folder(spark, "subscriptions")).catch_up()
+    positions = checkpoint(subscriptions.positions_on_joining(subscribers, read_table(spark, data_dir, "zone_messages")))
+
+    def fold(counts: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+        return subscriptions.add_deliveries(counts, subscriptions.delivery_counts(batch, positions))
+
+    messages, folder = _zone_stream(spark, data_dir).select(*POSITION), output or new_folder(spark, "subscriptions")
+    return FoldedTable("subscriptions", messages, folder, subscriptions.DELIVERY_SCHEMA, fold).catch_up()
 
 
 def ingest_progress(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

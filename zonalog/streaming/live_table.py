@@ -1,19 +1,21 @@
 """Results of streaming queries, kept as tables that survive restarts and can be read at any time.
 
 None of them has a watermark, so a message counts however late it comes. They differ in how large the result
-may grow: ``LiveTable`` stores it whole after every batch, ``UpdatedTable`` stores the rows that changed, and
-``NewestTable`` needs no streaming state at all.
+may grow: ``LiveTable`` stores it whole after every batch and ``UpdatedTable`` stores the rows that changed.
+``FoldedTable`` and ``NewestTable`` need no streaming state at all.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from zonalog.operators.joining import as_lookup
 from zonalog.operators.ordered import newest_per_key
 from zonalog.sources.folders import Folder, batch_ids, batch_name, batch_paths, read_parquet
-from zonalog.streaming.running import start_query, state_sized, wait_for
+from zonalog.streaming.running import start_query, wait_for, with_sized_state
 
 _SNAPSHOTS = "snapshots"
 _CHANGES = "changes"
@@ -62,8 +64,8 @@ class LiveTable:
                 watch(self.read())
 
         outputs = (_SNAPSHOTS, _CHANGES)
-        with state_sized(self._spark, self._large_state):
-            return start_query(self._stream, self.name, self._folder, outputs, on_batch, mode=self._mode, follow=follow)
+        stream = with_sized_state(self._stream, self._large_state)
+        return start_query(stream, self.name, self._folder, outputs, on_batch, mode=self._mode, follow=follow)
 
     def catch_up(self) -> DataFrame:
         """Process all that the source holds now, stop, and return the result."""
@@ -90,6 +92,34 @@ class LiveTable:
             rows.write.format("noop").mode("append").save()
 
 
+class FoldedTable(LiveTable):
+    """A small result of any batch computation: ``fold`` makes the next version from the last, a batch and its id."""
+
+    _mode = "append"
+
+    def __init__(
+        self,
+        name: str,
+        stream: DataFrame,
+        folder: str,
+        schema: str,
+        fold: Callable[[DataFrame, DataFrame, int], DataFrame],
+        **options,
+    ):
+        super().__init__(name, stream, folder, large_state=True, **options)
+        self._stored_schema = f"{schema}, batch_id bigint"
+        self._fold = fold
+
+    def _store(self, rows: DataFrame, batch_id: int) -> None:
+        def write(path: str) -> None:
+            earlier = batch_paths(self._folder / _SNAPSHOTS, [batch_id - 1] if batch_id else [])
+            last = read_parquet(rows.sparkSession, earlier, self._stored_schema).drop("batch_id")
+            folded = self._fold(last, rows.drop("batch_id"), batch_id)
+            folded.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(path)
+
+        self._folder.add_once(f"{_SNAPSHOTS}/{batch_name(batch_id)}", write)
+
+
 class UpdatedTable(LiveTable):
     """A streaming aggregate that may be large. Each batch stores only the rows that it changed.
 
@@ -105,18 +135,22 @@ class UpdatedTable(LiveTable):
         self, name: str, stream: DataFrame, folder: str, keys: Sequence[str], *, snapshot_every: int = 50, **options
     ):
         super().__init__(name, stream, folder, **options)
-        self._keys = keys
+        self._keys = list(keys)
         self._snapshot_every = snapshot_every
 
     def changes(self, batch_id: int) -> DataFrame:
         """Return the rows that one batch stored."""
         return self._stored(batch_paths(self._folder / _CHANGES, [batch_id])).drop("batch_id")
 
-    def _current_rows(self) -> DataFrame:
+    def _paths(self, before: float = math.inf) -> list[str]:
+        """Return the last snapshot before a batch, and the changes between the two."""
         snapshots, changes = self._folder / _SNAPSHOTS, self._folder / _CHANGES
-        newest = batch_ids(snapshots)[-1:]
-        later = [number for number in batch_ids(changes) if not newest or number > newest[0]]
-        paths = batch_paths(snapshots, newest) + batch_paths(changes, later)
+        newest = [number for number in batch_ids(snapshots) if number < before][-1:]
+        later = [number for number in batch_ids(changes) if max(newest, default=-1) < number < before]
+        return batch_paths(snapshots, newest) + batch_paths(changes, later)
+
+    def _current_rows(self) -> DataFrame:
+        paths = self._paths()
         rows = self._stored(paths)
         return rows if len(paths) <= 1 else newest_per_key(rows, self._keys, self._order)
 
@@ -140,3 +174,15 @@ class NewestTable(UpdatedTable):
 
     def _store(self, rows: DataFrame, batch_id: int) -> None:
         super()._store(newest_per_key(rows, self._keys, self._order), batch_id)
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch of another query, and return its effect: rows that now count with ``sign`` 1, and the rows
+        that they replace with -1. Only the stored rows of the batch's own keys are merged."""
+        self._store(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+        fresh, paths = self.changes(batch_id), self._paths(before=batch_id)
+        if not paths:
+            return fresh.withColumn("sign", F.lit(1))
+        theirs = self._stored(paths).drop("batch_id").join(as_lookup(fresh.select(*self._keys)), self._keys, "semi")
+        before = newest_per_key(theirs, self._keys, self._order)
+        after = newest_per_key(before.unionByName(fresh), self._keys, self._order)
+        return after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))

@@ -10,17 +10,17 @@ import logging
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonalog.functions.money import finite
+from zonalog.functions.money import exact_parts, finite, mean_of_summable, summable
 from zonalog.functions.times import seconds
 from zonalog.operators import sending
 from zonalog.operators.decoding import WRONG_TYPE, decode, validate, value_bytes
-from zonalog.operators.totals import mean_income
 from zonalog.schema import CHRONOLOGY, FIELD_NAMES, PARTITION, PERSON_KEY
-from zonalog.streaming.live_table import LiveTable, NewestTable, UpdatedTable
+from zonalog.sources.folders import Folder, batch_name
+from zonalog.streaming.live_table import FoldedTable, LiveTable, NewestTable, UpdatedTable
 
 logger = logging.getLogger(__name__)
 
-_ALERTS_LOGGED = 10
+_INCOME_TOTALS = "estado string, exponent bigint, people bigint, active_people bigint, incomes bigint, total decimal(38,0)"
 # 2**14 registers give a standard error of 0.8% in 16 KB per state.
 _HLL_PRECISION = 14
 # Quantiles are off by at most one place in this many.
@@ -61,7 +61,7 @@ def zone_throughput(messages: DataFrame, folder: str) -> LiveTable:
         F.count("id_persona").alias("with_id"),
         F.sum(F.coalesce(value_bytes(), F.lit(0))).alias("value_bytes"),
     )
-    return UpdatedTable("zone_throughput", minutes, folder, keys)
+    return UpdatedTable("zone_throughput", minutes, folder, keys, large_state=True)
 
 
 def sliding_income(messages: DataFrame, folder: str) -> LiveTable:
@@ -69,7 +69,7 @@ def sliding_income(messages: DataFrame, folder: str) -> LiveTable:
 
     The state holds quarters, so a message is added once instead of to each of its four windows.
     """
-    income = finite(F.col("ingreso_mensual"))
+    income = summable(F.col("ingreso_mensual"))
     records = decode(messages, ("id_persona", "estado", "ingreso_mensual"))
     keys = ("window_start", "estado")
     quarters = _windowed(records, "15 minutes").groupBy(*keys).agg(
@@ -78,31 +78,49 @@ def sliding_income(messages: DataFrame, folder: str) -> LiveTable:
 
     def hours(rows: DataFrame) -> DataFrame:
         windows = rows.groupBy(F.window("window_start", "1 hour", "15 minutes"), "estado").agg(
-            F.try_divide(F.sum("total"), F.sum("incomes")).alias("promedio_ingreso"),
+            mean_of_summable(F.sum("total"), F.sum("incomes")).alias("promedio_ingreso"),
             F.sum("people").alias("total_personas"),
         )
         return windows.select(F.col("window.start").alias("window_start"), *windows.columns[1:])
 
-    return UpdatedTable("sliding_income", quarters, folder, keys, view=hours)
+    return UpdatedTable("sliding_income", quarters, folder, keys, large_state=True, view=hours)
 
 
-def current_people(messages: DataFrame, folder: str, **options) -> LiveTable:
+def _person_records(messages: DataFrame) -> DataFrame:
+    return decode(messages).dropna(subset=list(PERSON_KEY)).select(*FIELD_NAMES, *CHRONOLOGY)
+
+
+def current_people(messages: DataFrame, folder: str, **options) -> NewestTable:
     """Per person: the newest record, taken whole. A late, older message changes nothing."""
-    people = decode(messages).dropna(subset=list(PERSON_KEY)).select(*FIELD_NAMES, *CHRONOLOGY)
-    return NewestTable("current_people", people, folder, PERSON_KEY, CHRONOLOGY, **options)
+    return NewestTable("current_people", _person_records(messages), folder, PERSON_KEY, CHRONOLOGY, **options)
 
 
 def current_income(messages: DataFrame, folder: str) -> LiveTable:
-    """Per state: its ``current_people``, the active ones, and their mean finite income.
+    """Per state: its current people, the active ones, and their mean finite income, stored after every batch.
 
-    It is a view of the current records, so someone who moves leaves the old state without any retraction.
+    A batch adds the records that it makes current and takes out those that they replace, so someone who moves
+    leaves the old state. Incomes are summed exactly, so even a huge one leaves nothing behind. The records
+    themselves are the ``current_people`` of the folder ``people`` inside.
     """
+    people = current_people(messages, f"{folder}/people")
 
-    def by_state(people: DataFrame) -> DataFrame:
-        counts = (F.count("*").alias("people"), F.count_if("activo").alias("active_people"))
-        return people.groupBy("estado").agg(*counts, mean_income())
+    def fold(totals: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+        sign, (whole, exponent) = F.col("sign"), exact_parts(F.col("ingreso_mensual"))
+        effects = people.absorb(batch, batch_id).select(
+            "estado", exponent, sign, F.when(F.col("activo"), sign).otherwise(0),
+            F.when(whole.isNotNull(), sign).otherwise(0), F.when(sign > 0, whole).otherwise(-whole),
+        )
+        sums = (F.sum(name).alias(name) for name in totals.columns[2:])
+        return totals.union(effects).groupBy("estado", "exponent").agg(*sums).where(F.col("people") > 0)
+
+    def by_state(totals: DataFrame) -> DataFrame:
+        incomes = F.sum("incomes").over(Window.partitionBy("estado"))
+        share = F.try_divide(F.col("total").cast("double"), incomes) * F.pow(2, "exponent")
+        return totals.withColumn("promedio_ingreso", share).groupBy("estado").agg(
+            *(F.sum(name).alias(name) for name in ("people", "active_people", "promedio_ingreso"))
+        )
 
-    return current_people(messages, folder, view=by_state)
+    return FoldedTable("current_income", _person_records(messages), folder, _INCOME_TOTALS, fold, view=by_state)
 
 
 def run_sessions(messages: DataFrame, folder: str, gap_seconds: int = 600) -> LiveTable:
@@ -137,7 +155,8 @@ def run_sessions(messages: DataFrame, folder: str, gap_seconds: int = 600) -> Li
 def reject_alerts(messages: DataFrame, folder: str, percent: int = 5, least_messages: int = 20) -> LiveTable:
     """Per topic and ten minutes with refused messages: their share, and an alert if it passes ``percent``.
 
-    Alerts in the windows that a batch touched are logged as warnings. Late messages can withdraw one.
+    All alerts in the windows that a batch touched are written to ``alerts/<batch>`` in the folder, and their number
+    is logged as a warning. Late messages can withdraw one.
     """
     keys = ("topic", "window_start")
     windows = _windowed(validate(messages, ()), "10 minutes").groupBy(*keys).agg(
@@ -149,11 +168,12 @@ def reject_alerts(messages: DataFrame, folder: str, percent: int = 5, least_mess
     judged = windows.where(F.col("rejected") > 0).withColumn("is_alert", is_alert)
 
     def raise_alerts(table: UpdatedTable, batch_id: int) -> None:
-        alerts = table.changes(batch_id).where("is_alert").orderBy(F.desc("window_start"), "topic")
-        for alert in alerts.take(_ALERTS_LOGGED):
-            logger.warning("%(topic)s refused %(rejected)d of %(messages)d from %(window_start)s on", alert.asDict())
+        alerts, name = table.changes(batch_id).where("is_alert"), f"alerts/{batch_name(batch_id)}"
+        if count := alerts.count():
+            Folder(alerts.sparkSession, folder).add_once(name, alerts.write.parquet)
+            logger.warning("%d windows refused over %d%% of their messages; see %s/%s", count, percent, folder, name)
 
-    return UpdatedTable("reject_alerts", judged, folder, keys, after_batch=raise_alerts)
+    return UpdatedTable("reject_alerts", judged, folder, keys, large_state=True, after_batch=raise_alerts)
 
 
 def run_completion(messages: DataFrame, folder: str, runs: DataFrame) -> LiveTable:

@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from zonalog.functions.basics import DIGEST, digest
 from zonalog.schema import MESSAGE_SCHEMA
-from zonalog.sources.folders import Folder, batch_ids, batch_name, batch_paths, read_parquet
+from zonalog.sources.folders import Folder
+from zonalog.streaming.hourly import HourlyTable, hours_of
 from zonalog.streaming.running import start_query
 
 _CONTENT = ("topic", "msg_time", "msg_key", "msg_value")
@@ -18,39 +19,27 @@ class RetryFilter:
 
     Copies agree in topic, key, value and time. ``dropDuplicates`` would keep every message in state for ever
     and send all copies of one to a single task. Here a batch is reduced before its shuffle, and the output
-    itself is the memory: since copies share their time, only output from the batch's span of time is consulted.
+    itself is the memory: since copies share their time, only output from the batch's own hours is consulted.
     """
 
     def __init__(self, messages: DataFrame, folder: str):
         self._messages = messages
-        self._spark = messages.sparkSession
-        self._folder = Folder(self._spark, folder)
+        self._folder = Folder(messages.sparkSession, folder)
+        schema = ", ".join([MESSAGE_SCHEMA, *(f"{half} bigint" for half in DIGEST)])
+        self._passed = HourlyTable(self._folder / _MESSAGES, schema, "msg_time")
 
     def start(self, follow: bool = False) -> StreamingQuery:
         return start_query(self._messages, "drop_retries", self._folder, [_MESSAGES], self._store, follow=follow)
 
     def read(self) -> DataFrame:
         """Return the messages that have been passed on, each at the position of one of its copies."""
-        return self._passed(batch_ids(self._folder / _MESSAGES)).drop(*DIGEST)
-
-    def _passed(self, ids: list[int]) -> DataFrame:
-        schema = ", ".join([MESSAGE_SCHEMA, *(f"{half} bigint" for half in DIGEST)])
-        return read_parquet(self._spark, batch_paths(self._folder / _MESSAGES, ids), schema)
+        return self._passed.read().drop(*DIGEST)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         fresh = batch.groupBy(*_CONTENT).agg(
             F.min_by("msg_partition", "msg_offset").alias("msg_partition"), F.min("msg_offset").alias("msg_offset")
         ).select("*", *digest(_CONTENT))
-        name = f"{_MESSAGES}/{batch_name(batch_id)}"
-        earlier = [number for number in batch_ids(self._folder / _MESSAGES) if number < batch_id]
-        if not earlier:
-            self._folder.add_once(name, fresh.write.parquet)
-            return
-        fresh.persist()
-        try:
-            span = fresh.agg(F.min("msg_time").cast("string"), F.max("msg_time").cast("string")).first()
-            in_span = F.col("msg_time").between(*(F.lit(end).cast("timestamp_ntz") for end in span))
-            unseen = fresh.join(self._passed(earlier).where(in_span), ["msg_time", *DIGEST], "left_anti")
-            self._folder.add_once(name, unseen.write.parquet)
-        finally:
-            fresh.unpersist()
+        if batch_id > 0:
+            earlier = self._passed.during(hours_of(batch, F.col("msg_time")), before=batch_id)
+            fresh = fresh.join(earlier, ["msg_time", *DIGEST], "left_anti")
+        self._passed.add(fresh, batch_id)

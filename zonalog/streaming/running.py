@@ -1,11 +1,10 @@
 """Starting streaming queries and waiting for them."""
 
-import threading
 import time
+import uuid
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,28 +23,30 @@ _SMALL_STATE_PARTITIONS = 8
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_starting = threading.RLock()
 
 
-@contextmanager
-def state_sized(spark: SparkSession, large: bool) -> Iterator[None]:
-    """Fit the state store to the queries started inside, which copy the session's settings as they start.
+def with_sized_state(stream: DataFrame, large: bool) -> DataFrame:
+    """Move a stream to a copy of its session whose state store fits it. The caller's settings stay as they are.
 
     Large state goes to RocksDB, off the heap, unless the session has chosen a store. Small state gets few
     partitions: each one costs a commit per batch, and a cluster's thousands would nearly all be empty.
     """
-    setting = _STATE_STORE_SETTING if large else _PARTITIONS_SETTING
-    with _starting:
-        chosen = spark.conf.get(setting, None)
-        fitted = (chosen or _ROCKSDB) if large else min(int(spark.conf.get(setting)), _SMALL_STATE_PARTITIONS)
-        spark.conf.set(setting, str(fitted))
-        try:
-            yield
-        finally:
-            if chosen is None:
-                spark.conf.unset(setting)
-            else:
-                spark.conf.set(setting, chosen)
+    spark = stream.sparkSession
+    own = spark.newSession()
+    inherited = own.conf.getAll
+    for setting, value in spark.conf.getAll.items():
+        if inherited.get(setting) != value:
+            own.conf.set(setting, value)
+    if large:
+        own.conf.set(_STATE_STORE_SETTING, spark.conf.get(_STATE_STORE_SETTING, None) or _ROCKSDB)
+    else:
+        own.conf.set(_PARTITIONS_SETTING, min(int(spark.conf.get(_PARTITIONS_SETTING)), _SMALL_STATE_PARTITIONS))
+    name = f"stream_{uuid.uuid4().hex}"
+    stream.createGlobalTempView(name)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase', 'global_temp')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
 
 
 def start_query(
@@ -74,8 +75,7 @@ def start_query(
         .foreachBatch(write_batch)
     )
     interval = stream.sparkSession.conf.get(INTERVAL_SETTING, "0 seconds")
-    with _starting:
-        return (writer.trigger(processingTime=interval) if follow else writer.trigger(availableNow=True)).start()
+    return (writer.trigger(processingTime=interval) if follow else writer.trigger(availableNow=True)).start()
 
 
 def wait_for(*queries: StreamingQuery) -> None:

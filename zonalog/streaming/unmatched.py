@@ -6,11 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from zonalog.functions.routing import key_for_id
 from zonalog.functions.times import period_number, seconds
-from zonalog.sources.folders import Folder, batch_ids, batch_name, batch_paths, read_parquet
+from zonalog.sources.folders import Folder
+from zonalog.streaming.hourly import HourlyTable, hours_of
 from zonalog.streaming.running import start_query
 
-_ARRIVALS = "arrivals"
-_UNMATCHED = "unmatched"
+_OUTPUTS = ("arrivals", "waiting", "matched_later")
 _ARRIVALS_SCHEMA = "topic string, msg_key binary, period bigint, first_time timestamp_ntz, last_time timestamp_ntz"
 _SEND_SCHEMA = "run_id bigint, id_persona bigint, topic string, sent_at timestamp_ntz, send_error string"
 _SEND = ("run_id", "id_persona", "topic", "sent_at", "send_error")
@@ -23,28 +23,27 @@ class SendMatcher:
     Instead each batch stores, per topic, key and period as long as the timeout, the first and last message
     time. A send is matched exactly if the last of its own period is not before it or the first of the next is
     within the timeout, so sends are never paired with single messages, however hot the key.
+
+    Nothing is rewritten. A batch adds the sends that it leaves waiting and the waiting sends that it matches, and
+    reads only the hours near its own sends and messages.
     """
 
     def __init__(self, sends: DataFrame, messages: DataFrame, folder: str, timeout_seconds: int = 120):
         keyed = messages.where(F.col("msg_key").isNotNull()).select("topic", "msg_key", "msg_time")
         self._events = sends.select(*_SEND).unionByName(keyed, allowMissingColumns=True)
-        self._spark = sends.sparkSession
-        self._folder = Folder(self._spark, folder)
+        self._folder = Folder(sends.sparkSession, folder)
         self._timeout = timeout_seconds
+        arrivals, waiting, matched_later = (self._folder / name for name in _OUTPUTS)
+        self._arrivals = HourlyTable(arrivals, _ARRIVALS_SCHEMA, "first_time")
+        self._waiting = HourlyTable(waiting, _SEND_SCHEMA, "sent_at")
+        self._matched_later = HourlyTable(matched_later, _SEND_SCHEMA, "sent_at")
 
     def start(self, follow: bool = False) -> StreamingQuery:
-        outputs = (_ARRIVALS, _UNMATCHED)
-        return start_query(self._events, "unmatched_sends", self._folder, outputs, self._store, follow=follow)
+        return start_query(self._events, "unmatched_sends", self._folder, _OUTPUTS, self._store, follow=follow)
 
     def read(self) -> DataFrame:
         """Return the sends that are unmatched as of the last batch, the very latest ones included."""
-        return self._unmatched(batch_ids(self._folder / _UNMATCHED)[-1:])
-
-    def _unmatched(self, ids: list[int]) -> DataFrame:
-        return read_parquet(self._spark, batch_paths(self._folder / _UNMATCHED, ids), _SEND_SCHEMA)
-
-    def _arrivals(self, ids: list[int] | None) -> DataFrame:
-        return read_parquet(self._spark, batch_paths(self._folder / _ARRIVALS, ids), _ARRIVALS_SCHEMA)
+        return self._waiting.read().subtract(self._matched_later.read())
 
     def _period(self, time: str) -> Column:
         return period_number(F.col(time), self._timeout)
@@ -67,16 +66,16 @@ class SendMatcher:
             arrivals = events.where(F.col("msg_key").isNotNull()).groupBy(
                 "topic", "msg_key", self._period("msg_time").alias("period")
             ).agg(F.min("msg_time").alias("first_time"), F.max("msg_time").alias("last_time"))
-            self._folder.add_once(f"{_ARRIVALS}/{batch_name(batch_id)}", arrivals.write.parquet)
+            self._arrivals.add(arrivals, batch_id)
 
-            # New sends meet all arrivals of their time; those left over from before only need to meet new ones.
-            sends = events.where(F.col("msg_key").isNull()).select(*_SEND)
-            first, last = sends.agg(F.min(self._period("sent_at")), F.max(self._period("sent_at")) + 1).first()
-            contemporary = self._arrivals(None).where(F.col("period").between(first, last))
-            unmatched = self._without_match(sends.distinct(), contemporary)
+            # A period is filed under its first message, so a match lies at most two timeouts from its send.
+            reach = 2 * self._timeout
             if batch_id > 0:
-                waiting = self._without_match(self._unmatched([batch_id - 1]), self._arrivals([batch_id]))
-                unmatched = unmatched.union(waiting).distinct()
-            self._folder.add_once(f"{_UNMATCHED}/{batch_name(batch_id)}", unmatched.write.parquet)
+                arrived = self._arrivals.read([batch_id])
+                earlier = self._waiting.during(hours_of(arrived, F.col("first_time"), reach), before=batch_id)
+                self._matched_later.add(earlier.subtract(self._without_match(earlier, arrived)), batch_id)
+            sends = events.where(F.col("msg_key").isNull()).select(*_SEND)
+            contemporary = self._arrivals.during(hours_of(sends, F.col("sent_at"), reach), before=batch_id + 1)
+            self._waiting.add(self._without_match(sends.distinct(), contemporary), batch_id)
         finally:
             events.unpersist()
