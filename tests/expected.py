@@ -338,6 +338,24 @@ def consolidate_archives(tables):
     ]
 
 
+def repair_archives(tables):
+    def likeness(row):
+        return tuple(None if row[name] in ("", "None") else row[name] for name in (*archive, *FIELD_NAMES)
+                     if name != "activo")
+
+    archive, kept, seen = ("archive_label", "subscriber"), [], set()
+    for file_format in ("json", "csv", "sql"):
+        records = grouped(_valid_lines(tables, file_format), *archive, *FIELD_NAMES).values()
+        kept += [
+            {**pick(lines[0], *archive, *FIELD_NAMES), "source_format": file_format,
+             "line_no": min(line["line_no"] for line in lines)}
+            for lines in records
+            if likeness(lines[0]) not in seen
+        ]
+        seen |= {likeness(lines[0]) for lines in records}
+    return kept
+
+
 def ingest_progress(tables):
     rows = []
     for messages in grouped(decoded(_log(tables)), *PARTITION).values():

@@ -14,7 +14,7 @@ from tests.support import as_dicts, assert_same_rows, frame
 from zonalog.functions.literals import amount_text
 from zonalog.functions.sql_text import insert_statement
 from zonalog.plans import archives, messages, people, publishing
-from zonalog.schema import FIELD_NAMES, STORED_PERSON_SCHEMA, TEXT_FIELDS
+from zonalog.schema import FIELD_NAMES, STORED_PERSON_SCHEMA, TEXT_FIELDS, person_schema
 from zonalog.sources import formats
 
 
@@ -138,3 +138,18 @@ def test_every_refused_message_is_either_repaired_or_still_quarantined(spark, od
     repaired, quarantine = (spark.read.parquet(f"{tmp_path}/out/{name}").count() for name in ("repaired", "quarantine"))
     assert repaired == attempts.where("repaired").count() > 0
     assert repaired + quarantine == messages.reject_invalid_payloads(spark, odd.path).count()
+
+
+def test_repaired_archives_hold_the_same_records_in_all_three_formats(spark, odd, tmp_path):
+    records = archives.repair_archives(spark, odd.path, f"{tmp_path}/out")
+    counts = sorted(count for *_, count in records.groupBy("archive_label", "subscriber").count().collect())
+    readers = {
+        "json": lambda folder: formats.read_jsonl(spark, [str(folder)], person_schema()),
+        "csv": lambda folder: formats.read_csv(spark, [str(folder)], person_schema()),
+        "sql": lambda folder: formats.read_inserts(spark, [str(folder / "part=2-inserts")]),
+    }
+    for name, read in readers.items():
+        assert sorted(read(folder).count() for folder in (tmp_path / "out" / name).glob("archive_label=*/*=*")) == counts
+    definitions = list((tmp_path / "out" / "sql").glob("*/*/part=1-table/part-*"))
+    assert len(definitions) == len(counts) and all("CREATE TABLE" in file.read_text() for file in definitions)
+    assert spark.read.parquet(f"{tmp_path}/out/quarantine").where("line_text IS NOT NULL").count() > 0

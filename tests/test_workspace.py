@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from zonalog import workspace
+from zonalog.plans.catalog import JOBS
 from zonalog.sources.folders import Folder
 
 
@@ -49,3 +50,13 @@ def test_a_folder_is_added_whole_and_only_once(spark, tmp_path):
     assert folder.add_once("batch", lambda path: Folder(spark, f"{path}/data").write_text("first"))
     assert not folder.add_once("batch", write_and_fail)
     assert folder.names() == ["batch"] and Path(tmp_path, "batch", "data").read_text() == "first"
+
+
+@pytest.mark.parametrize("name", [
+    "adjusted_state_income", "end_to_end_latency", "fuzzy_person_matching", "person_identity_clusters",
+    "publish_people", "repair_archives", "repair_rejected_messages", "run_summary",
+])
+def test_jobs_leave_no_stages_behind(spark, odd, monkeypatch, tmp_path, name):
+    workspace.shared_folder(spark)
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
+    assert JOBS[name](spark, odd.path).count() > 0 and not list(tmp_path.rglob("stage-*"))

@@ -11,14 +11,17 @@ INSERT_OPENING = f"INSERT INTO {TABLE_NAME} ({', '.join(FIELD_NAMES)}) VALUES ("
 INSERT_CLOSING = ");"
 
 
-def _column_type(field: Field) -> str:
+def _column_type(field: Field, id_type: str) -> str:
+    if field.name == "id_persona":
+        return id_type
     if field.is_text:
         return f"VARCHAR({field.max_length})"
     return (MONEY if field.type == "double" else field.type).upper()
 
 
-def table_definition() -> str:
-    columns = ",\n".join(f"    {field.name} {_column_type(field)}" for field in PERSON)
+def table_definition(id_type: str = "INT") -> str:
+    """Spell the table. Messages hold ids of 32 bits, and stored tables need a BIGINT."""
+    columns = ",\n".join(f"    {field.name} {_column_type(field, id_type)}" for field in PERSON)
     return f"CREATE TABLE IF NOT EXISTS {TABLE_NAME} (\n{columns}\n);\n"
 
 

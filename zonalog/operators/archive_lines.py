@@ -10,13 +10,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonalog.functions.basics import DIGEST, all_of, digest
+from zonalog.functions.basics import DIGEST, all_of, array_of, digest
 from zonalog.functions.literals import AMOUNT, FLAG, WHOLE, quoted_pattern, unquote
 from zonalog.functions.sql_text import INSERT_CLOSING, INSERT_OPENING
 from zonalog.functions.text import without_ends
 from zonalog.operators.decoding import add_parsed, validate
 from zonalog.operators.joining import stacked
-from zonalog.schema import FIELD, FIELD_NAMES, PERSON
+from zonalog.schema import FIELD, FIELD_NAMES, PERSON, TEXT_FIELDS
 
 FILE_FORMATS = ("json", "csv", "sql")
 ARCHIVE = ("archive_label", "subscriber")
@@ -126,6 +126,33 @@ def reconcile_formats(lines: DataFrame) -> DataFrame:
     return counts.where((F.col("json_lines") != F.col("csv_lines")) | (F.col("json_lines") != F.col("sql_lines")))
 
 
+def load_all(lines: DataFrame) -> DataFrame:
+    """Parse the record lines of all three formats. Only an invalid line keeps its text."""
+    loaded = stacked(*(load(lines, name) for name in FILE_FORMATS))
+    return loaded.withColumn("line_text", F.when(~F.col("is_valid"), F.col("line_text")))
+
+
+def best_copies(loaded: DataFrame) -> DataFrame:
+    """Keep each record of a subscriber once, from the most faithful format that has it: JSON, then CSV, then SQL.
+
+    CSV blurs null and empty text, and SQL also the text None and a null flag, so a record is already there if a
+    better format has one that differs in nothing else. Replays are merged before the shuffle.
+    """
+    records = loaded.where("is_valid").groupBy(*ARCHIVE, "file_format", *FIELD_NAMES).agg(
+        F.min("line_no").alias("line_no")
+    )
+    blurred = [
+        F.when(~F.col(name).isin("", "None"), F.col(name)) if name in TEXT_FIELDS else F.col(name)
+        for name in FIELD_NAMES
+        if name != "activo"
+    ]
+    faithfulness = F.array_position(array_of(FILE_FORMATS), F.col("file_format"))
+    ranked = records.withColumn("rank", F.rank().over(Window.partitionBy(*blurred, *ARCHIVE).orderBy(faithfulness)))
+    return ranked.where(F.col("rank") == 1).select(
+        *ARCHIVE, F.col("file_format").alias("source_format"), "line_no", *FIELD_NAMES
+    )
+
+
 def compare_subscribers(lines: DataFrame) -> DataFrame:
     """Tell for each subscriber's JSON archive how many records it replays, lacks, or alone has under its label."""
     records = load(lines, "json").where("is_valid")

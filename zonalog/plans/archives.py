@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from zonalog.operators import archive_lines
 from zonalog.operators.archive_lines import ARCHIVE
-from zonalog.operators.joining import stacked
 from zonalog.operators.subscriptions import distinct_subscribers
 from zonalog.schema import FIELD_NAMES
-from zonalog.sources.folders import read_parquet
+from zonalog.sources import formats
+from zonalog.sources.folders import Folder
 from zonalog.sources.logs import FolderLog
-from zonalog.sources.tables import read_table, table_path
+from zonalog.sources.tables import ANY_LAYOUT, read_table, table_path
 from zonalog.streaming.archiver import Archive, Subscriber
 from zonalog.streaming.running import side_by_side, wait_for
 from zonalog.vocabulary import DEFAULT_LABEL
-from zonalog.workspace import new_folder
+from zonalog.workspace import new_folder, save_table, stage, temporary_stages
 
 _SUBSCRIBER_TALLY = (
     "demo_id string, subscriber string, group_id string, archive_name string, "
@@ -43,9 +43,14 @@ def archive_per_subscriber(spark: SparkSession, data_dir: str, output: str | Non
     """
     output = output or new_folder(spark, "archives")
     names = distinct_subscribers(read_table(spark, data_dir, "subscribers")).select("demo_id", "subscriber")
-    archivers = (partial(_archived, spark, data_dir, output, Subscriber(*row)) for row in names.toLocalIterator())
-    tallies = (archive.tally() for archive in side_by_side(spark, archivers))
-    return stacked(read_parquet(spark, [], _SUBSCRIBER_TALLY), *tallies)
+    tallies = Folder(spark, new_folder(spark, "tallies"))
+    tallies.create()
+
+    def archive(number: int, subscriber: Subscriber) -> None:
+        _archived(spark, data_dir, output, subscriber).tally().write.parquet(f"{tallies.path}/{number}")
+
+    side_by_side(spark, (partial(archive, at, Subscriber(*row)) for at, row in enumerate(names.toLocalIterator())))
+    return spark.read.schema(_SUBSCRIBER_TALLY).options(**ANY_LAYOUT).parquet(tallies.path)
 
 
 def _load_archive(spark: SparkSession, data_dir: str, file_format: str, output: str | None) -> DataFrame:
@@ -81,6 +86,22 @@ def reconcile_archive_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_lines.reconcile_formats(read_table(spark, data_dir, "archive_lines"))
 
 
+def repair_archives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rebuild each subscriber's three archives after crashes, restoring lost records and removing replays.
+
+    ``json``, ``csv`` and ``sql`` hold the new archives, ``records`` says where each record was found, and
+    ``quarantine`` keeps the lines that could not be read.
+    """
+    output = output or new_folder(spark, "repaired-archives")
+    with temporary_stages(spark):
+        loaded = stage(archive_lines.load_all(read_table(spark, data_dir, "archive_lines")))
+        records = save_table(archive_lines.best_copies(loaded), f"{output}/records")
+        invalid = loaded.where(~F.col("is_valid")).select(*ARCHIVE, "file_format", "line_no", "line_text")
+        invalid.write.parquet(f"{output}/quarantine")
+    formats.write_archives(records, output, ARCHIVE)
+    return records
+
+
 def compare_subscriber_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that all subscribers of a label archived the same records, and measure replays and omissions."""
     return archive_lines.compare_subscribers(read_table(spark, data_dir, "archive_lines"))

@@ -4,13 +4,16 @@ Every writer makes a new folder of part files and fails if that folder exists. `
 Spark's text writers know, such as gzip; the readers recognise it by the file names.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonalog.functions.json_text import record_json
-from zonalog.functions.literals import amount_text, quoted_pattern
+from zonalog.functions.literals import amount_text
 from zonalog.functions.sql_text import INSERT_CLOSING, INSERT_OPENING, insert_statement, table_definition
 from zonalog.functions.text import without_ends
+from zonalog.operators.joining import as_lookup
 from zonalog.schema import FIELD_NAMES, TEXT_FIELDS
 from zonalog.sources.folders import Folder
 
@@ -38,10 +41,14 @@ def read_jsonl(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
     return spark.read.schema(schema).option("mode", "FAILFAST").json(paths)
 
 
+def _csv_writer(records: DataFrame, keys: Sequence[str] = ()) -> DataFrameWriter:
+    spelt = records.select(*keys, *FIELD_NAMES).withColumn("ingreso_mensual", amount_text(F.col("ingreso_mensual")))
+    return spelt.write.options(**_CSV, maxRecordsPerFile=_RECORDS_PER_FILE)
+
+
 def write_csv(records: DataFrame, path: str, compression: str | None = None) -> None:
     """Write CSV files, each under one header. Null and empty text both become an empty field."""
-    spelt = records.select(*FIELD_NAMES).withColumn("ingreso_mensual", amount_text(F.col("ingreso_mensual")))
-    spelt.write.options(**_CSV, maxRecordsPerFile=_RECORDS_PER_FILE).csv(path, compression=compression)
+    _csv_writer(records).csv(path, compression=compression)
 
 
 def read_csv(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
@@ -50,8 +57,12 @@ def read_csv(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
     return reader.csv(paths).fillna("", subset=list(TEXT_FIELDS))
 
 
-def write_table_definition(path: str, spark: SparkSession) -> None:
-    Folder(spark, path).write_text(f"-- Person records. Run this file before the INSERT files.\n\n{table_definition()}")
+def _definition_text(id_type: str = "INT") -> str:
+    return f"-- Person records. Run this file before the INSERT files.\n\n{table_definition(id_type)}"
+
+
+def write_table_definition(path: str, spark: SparkSession, id_type: str = "INT") -> None:
+    Folder(spark, path).write_text(_definition_text(id_type))
 
 
 def write_inserts(records: DataFrame, path: str, compression: str | None = None) -> None:
@@ -63,26 +74,49 @@ def write_sql_script(records: DataFrame, path: str) -> str:
     """Write the table definition and, after it in name order, a folder of INSERTs. Return that folder."""
     inserts = f"{path}/inserts"
     write_inserts(records, inserts)
-    write_table_definition(f"{path}/{TABLE_DEFINITION_FILE}", records.sparkSession)
+    write_table_definition(f"{path}/{TABLE_DEFINITION_FILE}", records.sparkSession, "BIGINT")
     return inserts
 
 
+def write_archives(records: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Write the folders ``json``, ``csv`` and ``sql``, each with one archive per value of the keys.
+
+    An archive's SQL script has two parts in name order, the table definition and the INSERTs.
+    """
+    # Rebalancing gives a small archive one file and spreads a large one over many tasks.
+    records = records.hint("rebalance", *keys)
+    records.select(*keys, record_json()).write.partitionBy(*keys).text(f"{path}/json")
+    _csv_writer(records, keys).partitionBy(*keys).csv(f"{path}/csv")
+    definitions = records.select(*keys).distinct().select(
+        *keys, F.lit("1-table").alias("part"), F.lit(_definition_text()).alias("sql_text")
+    )
+    script = definitions.union(records.select(*keys, F.lit("2-inserts"), insert_statement()))
+    script.write.option("maxRecordsPerFile", _RECORDS_PER_FILE).partitionBy(*keys, "part").text(f"{path}/sql")
+
+
 def read_inserts(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read the part files of ``write_inserts`` back as one row per statement, in ``sql_text``.
 
     Values may hold line breaks, so files are cut where one statement closes and the next opens. If a value
-    holds even that text, the cut leaves an unpaired quote, and only that file is read whole to follow its quotes.
+    holds even that text, the cut leaves an unpaired quote, and only in such files are the pieces put in order
+    and joined up again wherever a quote is open.
     """
-    text, file = F.col("value"), F.col("_metadata.file_path")
-    pieces = spark.read.text(paths, lineSep=f"{INSERT_CLOSING}\n{INSERT_OPENING}")
+    text, cut = F.col("value"), f"{INSERT_CLOSING}\n{INSERT_OPENING}"
     quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("'")))
-    miscut = [path for (path,) in pieces.where(quotes % 2 == 1).select(file).distinct().collect()]
-
+    pieces = spark.read.text(paths, lineSep=cut).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    miscut = as_lookup(pieces.where(quotes % 2 == 1).select("file_path").distinct())
+
+    place = F.struct("file_block_start", F.monotonically_increasing_id())
+    earlier = Window.partitionBy("file_path").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
+    rejoined = (
+        pieces.withColumn("place", place).join(miscut, "file_path", "semi")
+        .withColumn("closes", (F.coalesce(F.sum(quotes).over(earlier), F.lit(0)) + quotes) % 2 == 0)
+        .withColumn("statement", F.count_if("closes").over(earlier))
+        .groupBy("file_path", "statement")
+        .agg(F.array_join(in_order, cut).alias("value"))
+    )
+    whole = pieces.join(miscut, "file_path", "anti").select("value").union(rejoined.select("value"))
     opened = F.when(text.startswith(INSERT_OPENING), text).otherwise(F.concat(F.lit(INSERT_OPENING), text))
     closed = F.when(text.endswith("\n"), without_ends(opened, 0, 1)).otherwise(F.concat(opened, F.lit(INSERT_CLOSING)))
-    statements = pieces.where(~file.isin(miscut)).select(closed.alias("sql_text"))
-    if not miscut:
-        return statements
-    statement = rf"""\Q{INSERT_OPENING}\E(?:[^';]++|{quoted_pattern("'")})*+;"""
-    whole = spark.read.text(paths, wholetext=True).where(file.isin(miscut))
-    return statements.union(whole.select(F.explode(F.regexp_extract_all(text, F.lit(statement), 0))))
+    return whole.select(closed.alias("sql_text"))
