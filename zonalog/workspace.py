@@ -46,10 +46,14 @@ def save_table(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def step_folder(spark: SparkSession, purpose: str) -> str:
+    """Return an unused path for the result of one step. Inside ``temporary_stages`` it is removed with them."""
+    return f"{_stage_folder.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
 def stage(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a table. Suits large results whose readers want only some columns or rows."""
-    folder = _stage_folder.get() or shared_folder(frame.sparkSession)
-    return save_table(frame, f"{folder}/stage-{uuid.uuid4().hex}")
+    return save_table(frame, step_folder(frame.sparkSession, "stage"))
 
 
 @contextmanager
@@ -68,8 +72,8 @@ def settled(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
     @wraps(operator)
     def run(frame: DataFrame, *arguments, **options) -> DataFrame:
-        spark = frame.sparkSession
-        with temporary_stages(spark):
-            return save_table(operator(frame, *arguments, **options), new_folder(spark, operator.__name__.strip("_")))
+        path = step_folder(frame.sparkSession, operator.__name__.strip("_"))
+        with temporary_stages(frame.sparkSession):
+            return save_table(operator(frame, *arguments, **options), path)
 
     return run
