@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from zonalog.functions.basics import DIGEST, digest, let
 from zonalog.llm.columns import SPACE, document_key, has_word, indices, scratch_name, whole_text, with_fields
 from zonalog.operators.ordered import greatest_of, neighbours, number_chunk, with_running_totals
-from zonalog.workspace import new_folder, save_table, stage, temporary_stages
+from zonalog.workspace import settled, stage
 
 # The rank of the empty suffix, which is below all others.
 _END = -1
@@ -114,6 +114,7 @@ def _lcp_intervals(array: DataFrame, depth: int, min_words: int) -> DataFrame:
     )
 
 
+@settled
 def _copied_lines(documents: DataFrame, min_words: int) -> DataFrame:
     """Return (doc, copied) with the positions of all lines that lie in a later copy of a long enough run."""
     depth = max(2, 1 << (min_words - 1).bit_length())
@@ -167,11 +168,8 @@ def remove_repeated_runs(documents: DataFrame, min_words: int = 8) -> DataFrame:
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
-    spark = documents.sparkSession
     key, copied = scratch_name("doc"), scratch_name("copied")
-    with temporary_stages(spark):
-        copies = save_table(_copied_lines(documents, min_words), new_folder(spark, "copied-lines"))
-    joined = documents.join(copies.toDF(key, copied), document_key() == F.col(key), "left")
+    joined = documents.join(_copied_lines(documents, min_words).toDF(key, copied), document_key() == F.col(key), "left")
     positions = F.coalesce(F.col(copied), F.array().cast("array<int>"))
     cleaned = let(F.split(whole_text(), "\n"), lambda lines: _without(lines, positions))
     return with_fields(joined, cleaned).drop(key, copied)

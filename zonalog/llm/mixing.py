@@ -17,7 +17,7 @@ from zonalog.functions.basics import array_of, or_zero
 from zonalog.llm.columns import scratch_name
 from zonalog.operators.joining import as_lookup
 from zonalog.operators.ordered import sum_of, with_place, with_running_totals
-from zonalog.workspace import new_folder, save_table, stage, temporary_stages
+from zonalog.workspace import save_table, stage, step_folder, temporary_stages
 
 # So many tokens of a budget are left to the knapsack; a smaller budget is solved by it alone.
 _KNAPSACK_TOKENS = 2**17
@@ -151,9 +151,10 @@ def mix_sources(
     """
     spark = documents.sparkSession
     tokens = F.greatest(size.cast("long"), F.lit(0))
+    paths = [step_folder(spark, purpose) for purpose in ("mix-sources", "mix-cuts")]
     with temporary_stages(spark):
         sized = stage(documents.select(_source_key().alias("mix"), tokens.alias("size"), _draw(seed).alias("draw")))
-        sources, cuts = (save_table(x, new_folder(spark, "mix")) for x in _plan(sized, weights, budget, max_epochs))
+        sources, cuts = map(save_table, _plan(sized, weights, budget, max_epochs), paths)
 
     source, cut = scratch_name("source"), scratch_name("cut")
     sources = as_lookup(sources.select(F.struct("*").alias(source)))
