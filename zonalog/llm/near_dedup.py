@@ -6,8 +6,9 @@ batch, and it is dropped as soon as the posterior probability that it reaches th
 probability. Survivors are confirmed on their full sets of shingles.
 
 The pairs of a bucket are never listed. First each set is tried against one central neighbour, which joins a group
-of near copies in linear work. Then, in buckets that still hold several classes, all pairs from different classes
-are tested in tiles of bounded size, and only survivors leave the tile. So no candidate is passed over.
+of near copies in linear work. Then buckets that still hold several classes are cut into tiles of bounded size. A
+tile tests its pairs from different classes, fetches the texts of those sets alone that survive with a partner, and
+gives back just enough links to join the classes. So no candidate is passed over.
 """
 
 import math
@@ -24,15 +25,18 @@ from pyspark.sql import functions as F
 
 from zonalog.functions.basics import DIGEST, divide_up
 from zonalog.llm.columns import document_key, scratch_name
-from zonalog.llm.words import chain, mix, per_text, split_words, valid_text
-from zonalog.llm.words import distinct as distinct_values
+from zonalog.llm.words import blocks, chain, distinct, find, mix, per_text, split_words, valid_text
 from zonalog.operators.components import connected_components
 from zonalog.operators.joining import as_lookup
-from zonalog.workspace import new_folder, save_table, stage, temporary_stages
+from zonalog.workspace import settled, stage
 
 # Signatures keep 16 bits of each minimum. Chance agreements can only add candidates, never lose one.
 _VALUE = np.dtype("<u2")
 _SHINGLES_AT_ONCE = 1024
+# A set takes one place in a tile, and another for every so many shingles.
+_SHINGLES_PER_PLACE = 1000
+_TILE = ("bucket", "band", "row", "column")
+_ENTRY = ("node", "label", "n_shingles", "probe", "outside", "signature")
 _SKETCH_TYPE = "n_shingles long, digest_high long, digest_low long, signature binary"
 
 
@@ -77,23 +81,23 @@ class MinHash:
                 for low, high in batches]
 
 
-def _shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
-    size = min(size, len(words))
-    count = len(words) - size + 1
-    hashes = mix(words[:count])
-    for shift in range(1, size):
-        hashes = chain(hashes, words[shift : shift + count])
-    return distinct_values(hashes)
+def _shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
+    """Yield for each text the sorted 64-bit hashes of its distinct shingles."""
+    words = split_words(pc.ascii_lower(texts))
+    hashes = words.hashes()
+    for start, stop in pairwise(words.bounds):
+        size = max(min(shingle_words, stop - start), 1)
+        shingles = mix(hashes[start : stop - size + 1])
+        for shift in range(1, size):
+            shingles = chain(shingles, hashes[start + shift : stop - size + 1 + shift])
+        yield distinct(shingles)
 
 
 def _sketch(texts: pa.Array, settings: MinHash) -> pa.Array:
     """Return each text's number of shingles, a 128-bit digest of their set and its signature."""
     multipliers = np.random.default_rng(settings.seed).integers(0, 2**32, (settings.hashes, 1), np.uint32) | 1
-    words = split_words(pc.ascii_lower(texts))
-    hashes = words.hashes()
     counts, digests, signatures = [], [], []
-    for start, stop in pairwise(words.bounds):
-        shingles = _shingle_hashes(hashes[start:stop], settings.shingle_words) if stop > start else hashes[:0]
+    for shingles in _shingle_sets(texts, settings.shingle_words):
         short = (shingles >> np.uint64(32)).astype(np.uint32)
         least = np.full(settings.hashes, 2**32 - 1, np.uint32)
         for at in range(0, len(short), _SHINGLES_AT_ONCE):
@@ -129,41 +133,40 @@ def _shingles(text: bytes, size: int) -> set[tuple[bytes, ...]]:
     return set(zip(*(words[shift:] for shift in range(min(size, len(words))))))
 
 
+def _similar(one: pa.Scalar, other: pa.Scalar, settings: MinHash) -> bool:
+    """Compare two texts on their full sets of shingles, made of the words themselves."""
+    own, others = (_shingles(text.as_buffer().to_pybytes(), settings.shingle_words) for text in (one, other))
+    shared = len(own & others)
+    return 100 * shared >= settings.threshold_percent * (len(own) + len(others) - shared)
+
+
+def _texts(nodes: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
+    """Fetch (node, content) for some sets, from the first document of each."""
+    wanted = as_lookup(sets.select("doc", "node").join(nodes.distinct(), "node"))
+    contents = documents.select(document_key().alias("doc"), valid_text().alias("content"))
+    return stage(contents.join(wanted, "doc").select("node", "content").dropDuplicates(["node"]))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, documents: DataFrame, settings: MinHash) -> DataFrame:
-    """Keep the pairs (one, other) whose texts reach the threshold, comparing the words themselves."""
+    """Keep the pairs (one, other) whose texts reach the threshold."""
 
     def similar(ones: pa.Array, others: pa.Array) -> pa.Array:
-        verdicts, held_text, held = [], None, set()
-        for one, other in zip(ones, others):
-            if other.as_py() != held_text:
-                held_text = other.as_py()
-                held = _shingles(held_text, settings.shingle_words)
-            own = _shingles(one.as_py(), settings.shingle_words)
-            shared = len(own & held)
-            verdicts.append(100 * shared >= settings.threshold_percent * (len(own) + len(held) - shared))
-        return pa.array(verdicts, pa.bool_())
+        return pa.array([_similar(one, other, settings) for one, other in zip(ones, others)], pa.bool_())
 
     pairs = stage(pairs)
-    if pairs.isEmpty():
-        return pairs
-    wanted = sets.join(pairs.select(F.explode(F.array("one", "other")).alias("node")).distinct(), "node")
-    texts = stage(
-        documents.select(document_key().alias("doc"), valid_text().cast("binary").alias("content"))
-        .join(as_lookup(wanted.select("doc", "node")), "doc")
-        .select("node", "content")
-        .dropDuplicates(["node"])
-    )
+    texts = _texts(pairs.select(F.explode(F.array("one", "other")).alias("node")), sets, documents)
     # ``other`` may be the centre of a huge group. Joined last, its partition is large enough to be split as skewed.
     both = pairs.join(texts.toDF("one", "one_text"), "one").join(texts.toDF("other", "other_text"), "other")
     return both.where(F.arrow_udf(similar, "boolean")("one_text", "other_text")).select("one", "other")
 
 
 def _shared_buckets(sets: DataFrame, settings: MinHash) -> DataFrame:
-    """Return (bucket, node, band, members) for the bands on which a set agrees with another."""
+    """Return (bucket, node, band, places, members) for the bands on which a set agrees with another."""
     width = settings.band_rows * _VALUE.itemsize
     key = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
+    places = divide_up(F.col("n_shingles"), _SHINGLES_PER_PLACE)
     banded = sets.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(settings.bands - 1))))
-    banded = banded.select(key.alias("bucket"), "node", "band")
+    banded = banded.select(key.alias("bucket"), "node", "band", places.alias("places"))
     shared = stage(banded.groupBy("bucket").agg(F.count("*").alias("members")).where(F.col("members") > 1))
     return stage(banded.join(shared, "bucket"))
 
@@ -190,49 +193,83 @@ def _central_pairs(buckets: DataFrame, sets: DataFrame, settings: MinHash) -> Da
     return both.where(F.arrow_udf(survives, "boolean")("own", "central")).select("one", "other")
 
 
-def _tile_survivors(batches: Iterator[pa.RecordBatch], settings: MinHash) -> Iterator[pa.RecordBatch]:
-    """Test in each tile the probes against the other entries, and yield a pair only for its first common band."""
-    checkpoints = settings.checkpoints()
+def _tested_tiles(batch: pa.RecordBatch, settings: MinHash) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Test each tile's probes against its other entries. Yield the tile's number and its surviving pairs, as places
+    among the entries of the batch. A pair counts only in the first band that it shares."""
+    checkpoints, entries = settings.checkpoints(), batch["entries"].flatten()
+    node, label, size, probe, outside = (entries.field(name).to_numpy(zero_copy_only=False) for name in _ENTRY[:-1])
+    bounds = batch["entries"].offsets.to_numpy()
+    for tile, (band, (start, stop)) in enumerate(zip(batch["band"].to_pylist(), pairwise(bounds - bounds[0]))):
+        rows = np.arange(start, stop)
+        left, right = rows[probe[rows]][:, None], rows[~probe[rows]][None, :]
+        smaller, larger = np.minimum(size[left], size[right]), np.maximum(size[left], size[right])
+        open_pairs = (label[left] != label[right]) & (~outside[right] | (node[left] < node[right]))
+        i, j = np.nonzero(open_pairs & (100 * smaller >= settings.threshold_percent * larger))
+        signatures = _matrix(entries.field("signature")[start:stop], settings.hashes)
+        one, other = surviving(signatures, left[i, 0] - start, right[0, j] - start, checkpoints)
+        for earlier in range(band if len(one) else 0):
+            values = slice(earlier * settings.band_rows, (earlier + 1) * settings.band_rows)
+            differs = (signatures[one, values] != signatures[other, values]).any(axis=1)
+            one, other = one[differs], other[differs]
+        if len(one):
+            yield tile, one + start, other + start
+
+
+def _entries_with_partners(batches: Iterator[pa.RecordBatch], settings: MinHash) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         entries = batch["entries"].flatten()
-        node, label, size, probe, outside = (
-            entries.field(name).to_numpy(zero_copy_only=False)
-            for name in ("node", "label", "n_shingles", "probe", "outside")
-        )
-        signatures = _matrix(entries.field("signature"), settings.hashes)
-        bounds = batch["entries"].offsets.to_numpy()
-        for band, (start, stop) in zip(batch["band"].to_pylist(), pairwise(bounds - bounds[0])):
-            rows = np.arange(start, stop)
-            left, right = rows[probe[rows]][:, None], rows[~probe[rows]][None, :]
-            smaller, larger = np.minimum(size[left], size[right]), np.maximum(size[left], size[right])
-            open_pairs = (label[left] != label[right]) & (~outside[right] | (node[left] < node[right]))
-            i, j = np.nonzero(open_pairs & (100 * smaller >= settings.threshold_percent * larger))
-            one, other = surviving(signatures, left[i, 0], right[0, j], checkpoints)
-            for earlier in range(band if len(one) else 0):
-                values = slice(earlier * settings.band_rows, (earlier + 1) * settings.band_rows)
-                differs = (signatures[one, values] != signatures[other, values]).any(axis=1)
-                one, other = one[differs], other[differs]
-            if len(one):
-                yield pa.record_batch({"one": node[one], "other": node[other]})
-
-
-def _remaining_pairs(buckets: DataFrame, labels: DataFrame, sets: DataFrame, settings: MinHash) -> DataFrame:
-    """Return the surviving pairs that share a bucket and are not yet in one class.
+        for tile, one, other in _tested_tiles(batch, settings):
+            involved = distinct(np.append(one, other))
+            tiles = batch.select(_TILE).take(np.full(len(involved), tile))
+            yield pa.record_batch([*tiles.columns, *entries.take(involved).flatten()], [*_TILE, *_ENTRY])
+
+
+def _bridges(batches: Iterator[pa.RecordBatch], settings: MinHash) -> Iterator[pa.RecordBatch]:
+    """Confirm the surviving pairs of each tile, and yield a link for each two classes that were still apart."""
+    for batch in batches:
+        entries = batch["entries"].flatten()
+        for _, one, other in _tested_tiles(batch, settings):
+            involved = distinct(np.append(one, other))
+            texts, labels = (entries.field(name).take(involved) for name in ("content", "label"))
+            sets = [found for block in blocks(texts) for found in _shingle_sets(block, settings.shingle_words)]
+            sizes, classes = np.array(list(map(len, sets))), labels.to_numpy().copy()
+            one, other = np.searchsorted(involved, one), np.searchsorted(involved, other)
+            probes, starts = np.unique(one, return_index=True)
+            for probe, partners in zip(probes, np.split(other, starts[1:])):
+                partners = partners[classes[partners] != classes[probe]]
+                if not len(partners):
+                    continue
+                common = find(sets[probe], np.concatenate([sets[partner] for partner in partners])) >= 0
+                shared = np.add.reduceat(common, np.cumsum(sizes[partners]) - sizes[partners], dtype=np.int64)
+                close = 100 * shared >= settings.threshold_percent * (sizes[probe] + sizes[partners] - shared)
+                for partner in partners[close]:
+                    if classes[partner] != classes[probe] and _similar(texts[probe], texts[partner], settings):
+                        yield pa.record_batch({"one": classes[[probe]], "other": classes[[partner]]})
+                        classes[classes == classes[partner]] = classes[probe]
+
+
+def _tile_entries(buckets: DataFrame, labels: DataFrame, sets: DataFrame, settings: MinHash) -> DataFrame:
+    """Deal the sets of buckets with several classes into tiles, so that any two of different classes meet in one.
 
     Only sets outside a bucket's largest class act as probes, so a huge class with a few strangers costs linear work.
     """
     labelled = stage(_with_label(buckets, labels))
-    largest = F.max(F.struct("count", "label"))
+    largest = F.max(F.struct("places", "label"))
     mixed = (
-        labelled.groupBy("bucket", "label").count()
+        labelled.groupBy("bucket", "label")
+        .agg(F.sum("places").alias("places"))
         .groupBy("bucket")
-        .agg(largest["label"].alias("main"), (F.sum("count") - largest["count"]).alias("strangers"))
-        .where(F.col("strangers") > 0)
+        .agg(
+            largest["label"].alias("main"),
+            F.sum("places").alias("all_places"),
+            (F.sum("places") - largest["places"]).alias("stranger_places"),
+        )
+        .where(F.col("stranger_places") > 0)
     )
     members = labelled.join(stage(mixed), "bucket").join(sets.select("node", "n_shingles", "signature"), "node")
     members = members.withColumn("outside", F.col("label") != F.col("main"))
 
-    rows, columns = (divide_up(F.col(name), settings.tile_sets) for name in ("strangers", "members"))
+    rows, columns = (divide_up(F.col(name), settings.tile_sets) for name in ("stranger_places", "all_places"))
     own_row, own_column = (F.pmod(F.xxhash64("node"), count) for count in (rows, columns))
     as_probe = F.transform(
         F.sequence(F.lit(0), columns - 1),
@@ -242,12 +279,20 @@ def _remaining_pairs(buckets: DataFrame, labels: DataFrame, sets: DataFrame, set
         F.sequence(F.lit(0), rows - 1),
         lambda row: F.struct(row.alias("row"), own_column.alias("column"), F.lit(False).alias("probe")),
     )
-    tiles = (
-        members.select("*", F.inline(F.when(F.col("outside"), F.concat(as_probe, as_target)).otherwise(as_target)))
-        .groupBy("bucket", "band", "row", "column")
-        .agg(F.collect_list(F.struct("node", "label", "n_shingles", "probe", "outside", "signature")).alias("entries"))
-    )
-    return tiles.mapInArrow(lambda batches: _tile_survivors(batches, settings), "one long, other long")
+    places = F.when(F.col("outside"), F.concat(as_probe, as_target)).otherwise(as_target)
+    return members.select("*", F.inline(places)).select(*_TILE, *_ENTRY)
+
+
+def _remaining_links(entries: DataFrame, sets: DataFrame, documents: DataFrame, settings: MinHash) -> DataFrame:
+    """Return links (one, other) between the labels of tile entries, enough to join all that have a similar pair."""
+
+    def tiles(rows: DataFrame, *fields: str) -> DataFrame:
+        return rows.groupBy(*_TILE).agg(F.collect_list(F.struct(*fields)).alias("entries"))
+
+    schema = entries.schema.toNullable()
+    involved = stage(tiles(entries, *_ENTRY).mapInArrow(lambda rows: _entries_with_partners(rows, settings), schema))
+    with_texts = involved.join(_texts(involved.select("node"), sets, documents), "node")
+    return tiles(with_texts, *_ENTRY, "content").mapInArrow(lambda rows: _bridges(rows, settings), "one long, other long")
 
 
 def _with_label(rows: DataFrame, components: DataFrame, node: str = "node", label: str = "label") -> DataFrame:
@@ -256,6 +301,7 @@ def _with_label(rows: DataFrame, components: DataFrame, node: str = "node", labe
     return joined.withColumn(label, F.coalesce("_component", node)).drop("_component")
 
 
+@settled
 def _classes(documents: DataFrame, settings: MinHash) -> DataFrame:
     sketch = per_text(lambda texts: _sketch(texts, settings), _SKETCH_TYPE)
     sketches = stage(documents.select(document_key().alias("doc"), sketch.alias("sketch")).select("doc", "sketch.*"))
@@ -271,9 +317,8 @@ def _classes(documents: DataFrame, settings: MinHash) -> DataFrame:
 
     links = _confirmed(_central_pairs(buckets, sets, settings), sets, documents, settings)
     labels = stage(connected_components(links))
-    bridges = _confirmed(_remaining_pairs(buckets, labels, sets, settings), sets, documents, settings)
-    between_labels = _with_label(_with_label(bridges, labels, "one", "from"), labels, "other", "to")
-    merged = connected_components(between_labels.select(F.col("from").alias("one"), F.col("to").alias("other")))
+    entries = _tile_entries(buckets, labels, sets, settings)
+    merged = connected_components(_remaining_links(entries, sets, documents, settings))
 
     classed = stage(_with_label(_with_label(sets.select(*DIGEST, "doc", "node"), labels), merged, "label", "class"))
     leaders = stage(classed.groupBy("class").agg(F.min("doc").alias("leader")))
@@ -281,12 +326,6 @@ def _classes(documents: DataFrame, settings: MinHash) -> DataFrame:
     return led.select("doc", "n_shingles", F.coalesce("leader", "doc").alias("leader"))
 
 
-def _saved_classes(documents: DataFrame, settings: MinHash) -> DataFrame:
-    spark = documents.sparkSession
-    with temporary_stages(spark):
-        return save_table(_classes(documents, settings), new_folder(spark, "near-copies"))
-
-
 def near_duplicate_classes(documents: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
     """Return (doc_id, n_shingles, component_id, kept) for every row.
 
@@ -297,7 +336,7 @@ def near_duplicate_classes(documents: DataFrame, settings: MinHash = MinHash())
     A null or empty text has no shingles and is linked to nothing. Rows equal in id and text are one document and get
     the same result. A null id comes last. Other columns are ignored.
     """
-    return _saved_classes(documents, settings).select(
+    return _classes(documents, settings).select(
         "doc.doc_id",
         "n_shingles",
         F.col("leader.doc_id").alias("component_id"),
@@ -308,5 +347,5 @@ def near_duplicate_classes(documents: DataFrame, settings: MinHash = MinHash())
 def drop_near_duplicates(documents: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
     """Keep the rows that ``near_duplicate_classes`` marks as kept, with all their columns."""
     key = scratch_name("doc")
-    copies = _saved_classes(documents, settings).where(F.col("doc") != F.col("leader")).select(F.col("doc").alias(key))
+    copies = _classes(documents, settings).where(F.col("doc") != F.col("leader")).select(F.col("doc").alias(key))
     return documents.join(copies, document_key() == F.col(key), "left_anti")
