@@ -49,7 +49,7 @@ def test_each_line_fails_its_own_rule(spark):
 
 
 def test_failing_lines_go_and_too_great_a_loss_rejects(spark):
-    good = prose(random.Random(2), 12)[:699] + "."
+    good = prose(random.Random(2), 30)[:699] + "."
     rows = [(1, f"Home | News | Sport\n{good}\n\nRead more"), (2, f"{good}\n{'x' * 300}"), (3, f"{good}\n{'x' * 301}")]
     found = {row.doc_id: row for row in apply_quality_rules(frame(spark, rows)).collect()}
     assert found[1].clean_text == f"{good}\n" and found[1].n_navigation_lines == 2
