@@ -1,22 +1,25 @@
 import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, frame, prose, shuffles
+from zonalog.llm import decontamination
 from zonalog.llm.decontamination import ItemIndex, Search, drop_contaminated, find_leaks, items_from_text
-from zonalog.llm.words import find, plain_words
+from zonalog.llm.words import plain_words
 
 ITEMS = "item_id long, question string, answer string"
 
 
 def exhaustive_retrieval(items, texts, search):
     """Score every passage against every piece."""
-    pieces = [(number, list(piece)) for number, item in enumerate(items)
-              for piece in np.array_split(item, math.ceil(len(item) / search.piece_words))]
+    items, texts = ([[f"{one} {other}" for one, other in pairwise(own)] for own in group] for group in (items, texts))
+    pieces = [(number, list(piece)) for number, item in enumerate(items) if item
+              for piece in np.array_split(item, math.ceil(len(item) / search.piece_terms))]
     having = Counter(word for _, piece in pieces for word in set(piece))
     mean_length = np.mean([len(piece) for _, piece in pieces])
     found = {}
@@ -25,8 +28,8 @@ def exhaustive_retrieval(items, texts, search):
         bm25 = {word: math.log1p((len(pieces) - having[word] + 0.5) / (having[word] + 0.5)) * times / (times + damping)
                 for word, times in Counter(piece).items()}
         for text, own in enumerate(texts):
-            for start in range(0, len(own), search.piece_words):
-                passage = set(own[max(start - search.piece_words, 0) : start + search.piece_words])
+            for start in range(0, len(own), search.stride):
+                passage = set(own[max(start - search.stride, 0) : start + search.stride])
                 score = sum(value for word, value in bm25.items() if word in passage) / sum(bm25.values())
                 if score >= search.min_score:
                     found[text, number] = max(score, found.get((text, number), 0))
@@ -34,15 +37,16 @@ def exhaustive_retrieval(items, texts, search):
 
 
 @pytest.mark.parametrize("block_pieces", [1, 4, 64])
-def test_wand_retrieves_what_exhaustive_scoring_does(block_pieces):
+def test_wand_retrieves_what_exhaustive_scoring_does(block_pieces, monkeypatch):
+    monkeypatch.setattr(decontamination, "_MAXIMA_AT_ONCE", 500)
     draw = random.Random(block_pieces)
-    vocabulary, weights = [f"w{n}" for n in range(60)], [1 / (n + 3) for n in range(60)]
+    vocabulary, weights = [f"w{n}" for n in range(9)], [1 / (n + 3) for n in range(9)]
     items, texts = ([draw.choices(vocabulary, weights, k=draw.randint(low, high)) for _ in range(40)]
                     for low, high in ((1, 25), (0, 70)))
-    search = Search(piece_words=10, min_score=0.6123, block_pieces=block_pieces)
+    search = Search(stride=10, min_score=0.6123, block_pieces=block_pieces)
     table = pa.table({"item_id": range(40), "question": [" ".join(item) for item in items], "answer": [""] * 40})
     index, words = ItemIndex(table, search), plain_words(pa.array([" ".join(text) for text in texts]))
-    retrieved = index.retrieve(find(index.terms, words.hashes()), words.bounds)
+    retrieved = index.retrieve(words.hashes(), words.bounds)
     found = {(text, item): score for text, best in retrieved.items() for item, score in best.items()}
     assert len(found) > 50 and found == pytest.approx(exhaustive_retrieval(items, texts, search))
 
@@ -67,10 +71,24 @@ def test_finds_quotes_anywhere_and_spares_shuffled_words(spark, index_bytes):
     result = find_leaks(frame(spark, rows), table, Search(index_bytes=index_bytes))
     assert not shuffles(result)
     leaks = {row.doc_id: row.leaks for row in result.collect() if row.leaks}
-    assert {doc_id: [leak.item_id for leak in own] for doc_id, own in leaks.items()} == {1: [0], 2: [1, 5], 3: [2], 4: [3]}
+    assert {
+        doc_id: [leak.item_id for leak in own] for doc_id, own in leaks.items()
+    } == {1: [0], 2: [1, 5], 3: [2], 4: [3]}
     assert (leaks[4][0].question_overlap, leaks[4][0].answer_overlap, leaks[1][0].answer_overlap) == (1, 0, 1)
 
 
+def test_every_quote_of_thirteen_words_is_found_and_none_of_twelve():
+    draw = random.Random(8)
+    item = prose(draw, 8).split()
+    index = ItemIndex(
+        pa.table({"item_id": [1], "question": [" ".join(item[:-9])], "answer": [" ".join(item[-9:])]}), Search()
+    )
+    for size, expected in ((13, True), (12, False)):
+        quotes = (" ".join(item[start : start + size]) for start in range(len(item) - size + 1))
+        texts = [f"{prose(draw, number % 9)} {quote} {prose(draw, 2)}" for number, quote in enumerate(quotes)]
+        assert {bool(hits) for hits in index.hits(pa.array(texts)).to_pylist()} == {expected}
+
+
 def test_items_split_before_their_last_sentence(spark):
     texts = [(1, "What is it? Think.\nIt is four."), (2, "Just one."), (3, None)]
     found = items_from_text(frame(spark, texts, "item_id long, text string")).collect()
@@ -78,7 +96,9 @@ def test_items_split_before_their_last_sentence(spark):
 
 
 def test_empty_tables_and_clashing_columns(spark):
-    table = frame(spark, [(1, "two plus two is four", "mine"), (2, None, "mine")], "doc_id long, text string, leaks string")
+    table = frame(
+        spark, [(1, "two plus two is four", "mine"), (2, None, "mine")], "doc_id long, text string, leaks string"
+    )
     items = frame(spark, [(None, "Two plus two?", "Is four.")], ITEMS)
     assert list(map(tuple, drop_contaminated(table, items).collect())) == [(2, None, "mine")]
     assert drop_contaminated(table, frame(spark, [], ITEMS)).count() == 2

@@ -1,8 +1,9 @@
 """Finding test items in training texts: BM25 retrieval with block-max WAND, then a check of the actual overlap.
 
-Items are cut into pieces, and texts into passages twice as long that overlap by half, so a piece that a text quotes
-lies whole in some passage. Every passage queries an inverted index of the pieces. A piece's BM25 scores are divided
-by the score that it would give itself, so that one threshold suits all, and every piece above it is retrieved.
+The terms are pairs of adjacent words. Items are cut into short pieces and texts into passages that overlap by half,
+so that any telling quote from an item holds a whole piece, and that piece lies whole in some passage. Every passage
+queries an inverted index of the pieces. A piece's BM25 scores are divided by the score that it would give itself,
+so that one threshold suits all, and every piece above it is retrieved.
 
 Retrieval is block-max WAND (Ding and Suel, 2011) with blocks aligned on piece numbers (Dimopoulos, Nepomnyachiy and
 Suel, 2013). The block maxima of many passages are summed at once to find the live blocks, and WAND's cursors then
@@ -23,13 +24,13 @@ from pyspark.sql import functions as F
 
 from zonalog.functions.basics import or_zero
 from zonalog.llm.columns import scratch_name
-from zonalog.llm.words import chain, distinct, find, hash_strings, per_text, plain_words, ranges
+from zonalog.llm.words import chain, distinct, find, per_text, plain_words, ranges
 
 _HITS_TYPE = "array<struct<item_id long, score double, question_overlap double, answer_overlap double>>"
 _HITS_ARROW = pa.list_(pa.struct(
     {"item_id": pa.int64(), "score": pa.float64(), "question_overlap": pa.float64(), "answer_overlap": pa.float64()}
 ))
-_BOUNDS_AT_ONCE = 2**18
+_MAXIMA_AT_ONCE = 2**19
 # Bounds are summed in another order than scores, so they get a little slack against rounding.
 _ROUNDING = 1e-9
 
@@ -39,11 +40,14 @@ class Search:
     """How items are retrieved and verified.
 
     A word of an item overlaps if it lies in a run of ``gram_words`` that the text has too. An item has leaked if
-    ``min_overlap`` of all its words do, or as much of its question or answer alone and ``telling_words`` at least.
+    ``min_overlap`` of all its words do; or as much of its question or answer alone, and ``telling_words`` at least;
+    or if the text quotes that many of its words in a row. The last is certain to be retrieved while a piece has at
+    most half as many terms as such a quote, and no more than a ``stride``.
     """
 
-    piece_words: int = 32
-    min_score: float = 0.6
+    piece_terms: int = 6
+    stride: int = 32
+    min_score: float = 0.5
     k1: float = 1.2
     b: float = 0.75
     block_pieces: int = 4
@@ -64,22 +68,22 @@ class ItemIndex:
         pieces = [
             (number, piece)
             for number, words in enumerate(map(np.concatenate, zip(self.questions, self.answers)))
-            if len(words)
-            for piece in np.array_split(words, math.ceil(len(words) / search.piece_words))
+            if len(words) > 1
+            for piece in np.array_split(_grams(words, 2), math.ceil((len(words) - 1) / search.piece_terms))
         ]
         self.item_of = [number for number, _ in pieces]
         self.blocks = math.ceil(len(pieces) / search.block_pieces)
         lengths = np.array([len(piece) for _, piece in pieces], np.int64)
-        words = np.concatenate([np.zeros(0, np.uint64), *(piece for _, piece in pieces)])
-        self.terms, term_of_word = np.unique(words, return_inverse=True)
+        pairs = np.concatenate([np.zeros(0, np.uint64), *(piece for _, piece in pieces)])
+        self.terms, term_of_pair = np.unique(pairs, return_inverse=True)
 
         count = max(len(pieces), 1)
-        postings, frequency = np.unique(term_of_word * count + np.repeat(np.arange(len(pieces)), lengths),
+        postings, frequency = np.unique(term_of_pair * count + np.repeat(np.arange(len(pieces)), lengths),
                                         return_counts=True)
         term, piece = np.divmod(postings, count)
         having = np.bincount(term)[term]
         idf = np.log1p((count - having + 0.5) / (having + 0.5))
-        damping = search.k1 * (1 - search.b + search.b * lengths[piece] * count / max(len(words), 1))
+        damping = search.k1 * (1 - search.b + search.b * lengths[piece] * count / max(len(pairs), 1))
         bm25 = idf * frequency * (search.k1 + 1) / (frequency + damping)
         scores = bm25 / np.bincount(piece, bm25)[piece]
         self.posting_starts = np.searchsorted(term, np.arange(len(self.terms) + 1)).tolist()
@@ -94,17 +98,16 @@ class ItemIndex:
     def live_blocks(self, passage: np.ndarray, term: np.ndarray) -> Iterator[tuple[int, int, list[int]]]:
         """Given the sorted distinct (passage, term) of many queries, yield each passage and block that could reach
         the threshold, with the passage's terms."""
-        step = max(_BOUNDS_AT_ONCE // max(self.blocks, 1), 1)
-        for first in range(0, int(passage[-1]) + 1 if len(passage) else 0, step):
-            low, high = np.searchsorted(passage, [first, first + step])
-            starts = self.maximum_starts[term[low:high]]
-            lengths = self.maximum_starts[term[low:high] + 1] - starts
-            entries = ranges(starts, lengths)
-            cells = np.repeat((passage[low:high] - first) * self.blocks, lengths) + self.maximum_blocks[entries]
-            for cell in np.flatnonzero(np.bincount(cells, self.maxima[entries]) >= self.search.min_score - _ROUNDING):
+        starts = self.maximum_starts[term]
+        lengths = self.maximum_starts[term + 1] - starts
+        steps = np.flatnonzero(np.diff(np.cumsum(lengths) // _MAXIMA_AT_ONCE))
+        for low, high in pairwise([0, *np.searchsorted(passage, passage[steps]), len(passage)]):
+            entries = ranges(starts[low:high], lengths[low:high])
+            cells = np.repeat(passage[low:high] * self.blocks, lengths[low:high]) + self.maximum_blocks[entries]
+            cells, cell_of_entry = np.unique(cells, return_inverse=True)
+            for cell in cells[np.bincount(cell_of_entry, self.maxima[entries]) >= self.search.min_score - _ROUNDING]:
                 number, block = divmod(int(cell), self.blocks)
-                own = slice(*np.searchsorted(passage, [first + number, first + number + 1]))
-                yield first + number, block, term[own].tolist()
+                yield number, block, term[slice(*np.searchsorted(passage, [number, number + 1]))].tolist()
 
     def wand(self, terms: list[int], block: int) -> Iterator[tuple[int, float]]:
         """Yield the pieces of one block that reach the threshold, with their scores."""
@@ -134,12 +137,14 @@ class ItemIndex:
             moved = ((bisect_left(pieces, pivot, at, end), end, maximum) for _, at, end, maximum in cursors)
             cursors = [(pieces[at], at, end, maximum) for at, end, maximum in moved if at < end]
 
-    def retrieve(self, terms: np.ndarray, bounds: np.ndarray) -> dict[int, dict[int, float]]:
-        """Query with all passages of some texts, given as term numbers or -1. Return text -> item -> best score."""
-        stride = self.search.piece_words
+    def retrieve(self, words: np.ndarray, bounds: np.ndarray) -> dict[int, dict[int, float]]:
+        """Query with all passages of some texts, given as the hashes of their words. Return text -> item -> score."""
+        stride = self.search.stride
         # Passage n of a text is made of its strides n - 1 and n.
         first_passage = np.append(0, np.cumsum(-(-np.diff(bounds) // stride)))
+        terms = find(self.terms, _grams(words, 2))
         places = np.flatnonzero(terms >= 0)
+        places = places[find(bounds, places + 1) < 0]
         text = np.searchsorted(bounds, places, "right") - 1
         passage = first_passage[text] + (places - bounds[text]) // stride
         keys = passage * len(self.terms) + terms[places]
@@ -160,18 +165,19 @@ class ItemIndex:
         covered = np.convolve(starts, np.ones(size)) > 0
         question, answer = np.split(covered, [len(self.questions[item])])
         telling = [part for part in (question, answer) if part.sum() >= self.search.telling_words]
-        if not any(part.mean() >= self.search.min_overlap for part in (covered, *telling)):
+        quoted = np.isin(_grams(words, self.search.telling_words), _grams(text_words, self.search.telling_words))
+        if not quoted.any() and not any(part.mean() >= self.search.min_overlap for part in (covered, *telling)):
             return None
         return {"question_overlap": _share(question), "answer_overlap": _share(answer)}
 
     def hits(self, texts: pa.Array) -> pa.Array:
         words = plain_words(texts)
-        hashes = hash_strings(words.vocabulary)
-        retrieved = self.retrieve(find(self.terms, hashes)[words.codes], words.bounds)
-        hits = [[] for _ in texts]
+        hashes = words.hashes()
+        retrieved = self.retrieve(hashes, words.bounds)
+        hits = [[] for _ in range(len(texts))]
         for text, (start, stop) in enumerate(pairwise(words.bounds)):
             for item, score in retrieved.get(text, {}).items():
-                if overlap := self.verify(item, hashes[words.codes[start:stop]]):
+                if overlap := self.verify(item, hashes[start:stop]):
                     hits[text].append({"item_id": self.item_ids[item], "score": min(score, 1.0), **overlap})
         return pa.array(hits, _HITS_ARROW)
 
@@ -209,7 +215,7 @@ def find_leaks(documents: DataFrame, items: DataFrame, search: Search = Search()
     for a part without words. Case and punctuation are ignored. The items are measured first, and dealt into as many
     indexes as keep each to about ``index_bytes`` of text; the corpus is read once and never shuffled.
 
-    A null or empty text has no leaks, and neither has any text if there are no items. An item without words never
+    A null or empty text has no leaks, and neither has any text if there are no items. An item of under two words never
     matches, repeated items count once, and a null item id is reported as null. An existing ``leaks`` is replaced.
     """
     parts = [F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("question", "answer")]
