@@ -36,7 +36,9 @@ def test_held_out_accuracy(spark, query, column, folds, fold, least):
 
 def test_the_sample_is_bounded_and_ignores_unusable_labels(spark):
     documents = frame(spark, [*ODD_ROWS, *marked_rows(30)])
-    odd = [(9001, 1), (9002, None), (9003, 7), (9004, 0), (9004, 0), (9005, 1), (9006, 0), (9006, 1), (None, 1), (77, 1)]
+    odd = [
+        (9001, 1), (9002, None), (9003, 7), (9004, 0), (9004, 0), (9005, 1), (9006, 0), (9006, 1), (None, 1), (77, 1)
+    ]
     sample = labelled_sample(documents, frame(spark, odd, LABELS), 10).collect()
     assert {(row.label, row.text) for row in sample} == {(1, ""), (0, "the same row twice."), (1, "another text")}
     assert labelled_sample(documents, frame(spark, [(n, 1) for n in range(30)], LABELS), 10).count() == 10
@@ -44,14 +46,18 @@ def test_the_sample_is_bounded_and_ignores_unusable_labels(spark):
 
 def test_neighbour_votes_equal_brute_force(spark):
     rows = marked_rows()
-    model = fit_neighbours(frame(spark, rows), frame(spark, [(n, n % 2) for n in range(0, 240, 3)], LABELS), neighbours=50)
+    model = fit_neighbours(
+        frame(spark, rows), frame(spark, [(n, n % 2) for n in range(0, 240, 3)], LABELS), neighbours=50
+    )
     table = frame(spark, [(*row, "old") for row in [*rows, *ODD_ROWS, (8000, rows[1][1] * 2000)]],
                   "doc_id long, text string, score string")
     scores = {row.doc_id: row.score for row in score_quality(table, model).collect()}
     for (doc_id, _), vector in zip(rows, model.embed(pa.array([text for _, text in rows]))):
         votes = sorted(((float(vector @ other), label) for other, label in zip(model.vectors, model.labels)))[-50:]
         votes = [(cosine, label) for cosine, label in votes if cosine > 0]
-        assert scores[doc_id] == pytest.approx(sum(c * label for c, label in votes) / sum(c for c, _ in votes), abs=1e-2)
+        assert scores[doc_id] == pytest.approx(
+            sum(c * label for c, label in votes) / sum(c for c, _ in votes), abs=1e-2
+        )
         assert round(scores[doc_id]) == doc_id % 2
     assert scores[9001] == scores[9002] == model.labels.mean() and scores[8000] > 0.5
 
@@ -62,7 +68,9 @@ def test_ftrl_takes_the_published_steps():
     for _ in range(200):
         active = sorted(draw.sample(range(1, 8), 3))
         label = int(2 in active)
-        w = {i: 0 if abs(z[i]) <= 0.4 else -(z[i] - np.sign(z[i]) * 0.4) / ((1 + n[i] ** 0.5) / 0.5 + 0.1) for i in active}
+        w = (
+            {i: 0 if abs(z[i]) <= 0.4 else -(z[i] - np.sign(z[i]) * 0.4) / ((1 + n[i] ** 0.5) / 0.5 + 0.1) for i in active}
+        )
         gradient = 1 / (1 + np.exp(-sum(w.values()))) - label
         for i in active:
             z[i] += gradient - ((n[i] + gradient**2) ** 0.5 - n[i] ** 0.5) / 0.5 * w[i]
@@ -79,8 +87,8 @@ def test_skip_grams_stay_inside_their_text():
 def test_toxicity_is_sparse_and_independent_of_partitioning(spark):
     rows = marked_rows()
     labels = frame(spark, [(n, int(n % 3 == 0)) for n in range(200)], LABELS)
-    model, again = (fit_toxicity(frame(spark, rows).repartition(parts), labels, shard_examples=70, epochs=3, features=SMALL)
-                    for parts in (1, 5))
+    options = {"shard_examples": 70, "epochs": 3, "features": SMALL}
+    model, again = (fit_toxicity(frame(spark, rows).repartition(parts), labels, **options) for parts in (1, 5))
     assert np.array_equal(model.weights, again.weights) and 0 < len(model.active) < 200
     late = (8000, "plain " * 100_000 + "grobnik")
     scores = {row.doc_id: row.score for row in score_toxicity(frame(spark, [*rows, *ODD_ROWS, late]), model).collect()}

@@ -23,7 +23,9 @@ def test_size_bounds_lose_no_match():
         own = [*draw.choices(vocabulary, k=draw.randrange(9)), *copy, *draw.choices(vocabulary, k=draw.randrange(9))]
         lines = "".join(word + draw.choice("  \n") for word in own).strip().split("\n")
         wanted = bigrams(" ".join(template))
-        stretches = (bigrams(" ".join(lines[a : b + 1])) for a, b in combinations_with_replacement(range(len(lines)), 2))
+        stretches = (
+            bigrams(" ".join(lines[a : b + 1])) for a, b in combinations_with_replacement(range(len(lines)), 2)
+        )
         expected = any(200 * len(own & wanted) >= 80 * (len(own) + len(wanted)) for own in stretches)
         text = "\n".join(lines)
         found = Matcher([Template("T", "any", " ".join(template))], 80).scan_all(pa.array([text])).to_pylist()[0]

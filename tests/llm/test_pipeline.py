@@ -9,7 +9,9 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, ke
 
 
 def write_folder(spark, folder, rows, items):
-    table = frame(spark, [(n, text, None, f"s{(n or 0) % 3}", len(text or ""), "mine", None) for n, text in rows], SCHEMA)
+    table = frame(
+        spark, [(n, text, None, f"s{(n or 0) % 3}", len(text or ""), "mine", None) for n, text in rows], SCHEMA
+    )
     table.write.parquet(str(folder / "documents.parquet"))
     frame(spark, items, "item_id long, text string").write.parquet(str(folder / "benchmark.parquet"))
     return table

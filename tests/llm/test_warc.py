@@ -16,7 +16,9 @@ PAGES = "page_id long, url string, html string"
 def made_up_records(count):
     draw = random.Random(11)
     headers = {"WARC-Type": "resource", "WARC-Date": "2020-01-01T00:00:00Z"}
-    return [spell_record(headers | {"WARC-Record-ID": f"<urn:test:{n}>"}, prose(draw, 5).encode()) for n in range(count)]
+    return [
+        spell_record(headers | {"WARC-Record-ID": f"<urn:test:{n}>"}, prose(draw, 5).encode()) for n in range(count)
+    ]
 
 
 def test_round_trip_with_revisits(spark, tmp_path):
@@ -79,7 +81,9 @@ def test_gaps_are_logged_with_their_bytes(spark, tmp_path):
     (tmp_path / "torn.warc.gz").write_bytes(b"junk" + one + two[:-5])
     (tmp_path / "empty.warc").write_bytes(b"")
     found = read_warc(spark, str(tmp_path)).orderBy("start").collect()
-    assert [(row.problem, row.start) for row in found] == [("version line", 0), (None, 4), ("cut-off member", 4 + len(one))]
+    assert [(row.problem, row.start) for row in found] == [
+        ("version line", 0), (None, 4), ("cut-off member", 4 + len(one))
+    ]
     assert (found[0].payload, found[2].payload) == (b"junk", two[:-5])
 
 

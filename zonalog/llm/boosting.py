@@ -48,9 +48,9 @@ def margins(trees: Sequence[Tree], features: np.ndarray) -> np.ndarray:
     return sum((_value(tree, features) for tree in trees), np.zeros(len(features)))
 
 
-def fit_trees(features: np.ndarray, labels: np.ndarray, rounds: int = 30, depth: int = 4, rate: float = 0.4) -> list:
+def fit_trees(features: np.ndarray, labels: np.ndarray, count: int = 30, depth: int = 4, rate: float = 0.4) -> list:
     trees, margin = [], np.zeros(len(labels))
-    for _ in range(rounds):
+    for _ in range(count):
         chance = logistic(margin)
         trees.append(_grow(features, chance - labels, chance * (1 - chance), depth, rate))
         margin += _value(trees[-1], features)

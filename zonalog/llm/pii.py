@@ -240,8 +240,8 @@ def _selected(scored: Column, thresholds: Mapping[str, float]) -> Column:
     """Keep the certain spans, and the likely ones that no other kept span covers."""
 
     def by_extent(span: Column) -> Column:
-        return F.struct(span["start"].alias("start"), (-span["end"]).alias("longer"), (~span["certain"]).alias("unsure"),
-                        (-span["probability"]).alias("likelier"), span.alias("span"))
+        order = (span["start"], -span["end"], ~span["certain"], -span["probability"])
+        return F.struct(*order, span.alias("span"))
 
     def uncovered(spans: Column) -> Column:
         return let(_reach(spans), lambda reach: F.filter(

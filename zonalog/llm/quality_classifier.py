@@ -115,7 +115,7 @@ def fit_neighbours(
 ) -> NeighbourModel:
     """Learn from at most ``max_examples`` of the documents that ``labels`` (doc_id, label) marks 0 or 1.
 
-    Document frequencies come from all documents. The driver holds ``max_examples`` times ``terms`` floats.
+    Document frequencies come from all documents. Fitting holds ``max_examples`` times ``terms`` floats in memory.
     Unusable and repeated labels are treated as by ``labelled_sample``.
     """
     if terms % 2:

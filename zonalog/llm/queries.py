@@ -135,3 +135,55 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "lost_share", *(f"n_{fault}_lines" for fault in quality_rules.FAULTS),
     )
+
+
+# What ``archived_pages`` returns, for DuckDB over the same table.
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest
+    FROM pages
+), originals AS (
+    SELECT *, CASE WHEN payload_bytes >= 100 THEN min(page_id) OVER (PARTITION BY payload_digest) END AS original
+    FROM payloads
+)
+SELECT
+    page_id, payload_bytes, payload_digest,
+    CASE WHEN original < page_id THEN 'revisit' ELSE 'response' END AS record_type,
+    CASE WHEN original < page_id THEN original END AS refers_to
+FROM originals
+"""
+
+# What ``near_duplicates`` returns, by comparing every two documents that share a shingle.
+NEAR_DUPLICATES_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+), shingles AS (
+    SELECT doc_id, unnest(list_distinct(
+        [array_to_string(words[n : n + 4], ' ') FOR n IN range(1, greatest(len(words) - 3, 2))]
+    )) AS shingle
+    FROM texts
+    WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), links AS (
+    SELECT one, other
+    FROM (
+        SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+        FROM shingles AS a JOIN shingles AS b USING (shingle)
+        GROUP BY ALL
+    )
+    JOIN sizes AS a ON a.doc_id = one
+    JOIN sizes AS b ON b.doc_id = other
+    WHERE 100 * shared >= 75 * (a.n_shingles + b.n_shingles - shared)
+), reached (doc_id, other) AS (
+    SELECT doc_id, doc_id FROM sizes
+    UNION
+    SELECT doc_id, links.other FROM reached JOIN links ON links.one = reached.other
+)
+SELECT doc_id, n_shingles, min(other) AS component_id, min(other) = doc_id AS kept
+FROM sizes JOIN reached USING (doc_id)
+GROUP BY doc_id, n_shingles
+"""
