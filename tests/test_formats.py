@@ -149,7 +149,9 @@ def test_repaired_archives_hold_the_same_records_in_all_three_formats(spark, odd
         "sql": lambda folder: formats.read_inserts(spark, [str(folder / "part=2-inserts")]),
     }
     for name, read in readers.items():
-        assert sorted(read(folder).count() for folder in (tmp_path / "out" / name).glob("archive_label=*/*=*")) == counts
+        assert sorted(
+            read(folder).count() for folder in (tmp_path / "out" / name).glob("archive_label=*/*=*")
+        ) == counts
     definitions = list((tmp_path / "out" / "sql").glob("*/*/part=1-table/part-*"))
     assert len(definitions) == len(counts) and all("CREATE TABLE" in file.read_text() for file in definitions)
     assert spark.read.parquet(f"{tmp_path}/out/quarantine").where("line_text IS NOT NULL").count() > 0

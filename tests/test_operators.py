@@ -142,8 +142,8 @@ def test_a_lookup_is_broadcast_only_within_the_limit_and_else_split_for_a_hot_ke
 
 
 def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark, settings):
-    settings({HOT_KEY_SETTING: "200", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false",
-              "spark.sql.shuffle.partitions": "40"})
+    settings({HOT_KEY_SETTING: "200", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "40"})
     rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
     lookup = spark.range(0, 30_000, 2).select(F.col("id").alias("key"), F.lit(True).alias("found"))
     joined = join_salted(rows, lookup, ["key"], F.col("id"), "left").withColumn("task", F.spark_partition_id()).collect()

@@ -208,9 +208,8 @@ def test_someone_who_moves_leaves_nothing_behind(spark, tmp_path):
     assert first == [("A", 3, 3, pytest.approx(1e308))]
     moved = version(person(3, 9, 1, "B", 0.0), person(4, 9, 2, "B", -7.0), person(5, 1, 3, "late", 5.0))
     assert moved == [("A", 1, 1, 0.1), ("B", 2, 2, -3.5)]
-    assert totals.income_by_state(read_table(spark, str(tmp_path), "zone_messages").where("msg_offset < 2")).collect() == [
-        ("A", 1.5e308, 2)
-    ]
+    huge = read_table(spark, str(tmp_path), "zone_messages").where("msg_offset < 2")
+    assert totals.income_by_state(huge).collect() == [("A", 1.5e308, 2)]
 
 
 def test_every_alert_of_a_batch_is_raised(spark, tmp_path, caplog):
@@ -234,7 +233,8 @@ def test_many_subscribers_do_not_multiply_the_messages(spark, settings):
     partition = (F.lit("t").alias("topic"), F.lit(0).alias("msg_partition"))
     messages = spark.range(2_000_000).select(*partition, F.col("id").alias("msg_offset"))
     starts = spark.range(2_000).select(
-        *partition, F.lit("a").alias("demo_id"), F.col("id").alias("subscriber"), (F.col("id") * 1_001).alias("next_offset")
+        *partition, F.lit("a").alias("demo_id"), F.col("id").alias("subscriber"),
+        (F.col("id") * 1_001).alias("next_offset"),
     )
     counts = subscriptions.delivery_counts(messages, starts).collect()
     assert {row.subscriber: row.skipped for row in counts} == {n: min(n * 1_001, 2_000_000) for n in range(2_000)}

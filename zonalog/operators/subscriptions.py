@@ -75,9 +75,9 @@ def delivery_counts(messages: DataFrame, positions: DataFrame) -> DataFrame:
     starts = positions.select(*SUBSCRIBER, *PARTITION, F.col("next_offset").alias("msg_offset"))
     totals = {"first_offset": least_of(F.col("msg_offset")), "received": sum_of(F.lit(1))}
     counted = with_totals_from(starts, messages, PARTITION, offset_axis(), totals)
-    received = or_zero("received")
+    received, skipped = or_zero("received"), F.col("count") - or_zero("received")
     return join_lookup(counted, messages.groupBy(*PARTITION).count(), PARTITION).select(
-        *SUBSCRIBER, *PARTITION, "first_offset", received.alias("received"), (F.col("count") - received).alias("skipped")
+        *SUBSCRIBER, *PARTITION, "first_offset", received.alias("received"), skipped.alias("skipped")
     )
 
 
