@@ -68,9 +68,8 @@ def test_ftrl_takes_the_published_steps():
     for _ in range(200):
         active = sorted(draw.sample(range(1, 8), 3))
         label = int(2 in active)
-        w = (
-            {i: 0 if abs(z[i]) <= 0.4 else -(z[i] - np.sign(z[i]) * 0.4) / ((1 + n[i] ** 0.5) / 0.5 + 0.1) for i in active}
-        )
+        rates = {i: 1 / ((1 + n[i] ** 0.5) / 0.5 + 0.1) for i in active}
+        w = {i: 0 if abs(z[i]) <= 0.4 else -(z[i] - np.sign(z[i]) * 0.4) * rates[i] for i in active}
         gradient = 1 / (1 + np.exp(-sum(w.values()))) - label
         for i in active:
             z[i] += gradient - ((n[i] + gradient**2) ** 0.5 - n[i] ** 0.5) / 0.5 * w[i]

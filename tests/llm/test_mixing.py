@@ -67,9 +67,8 @@ def test_sources_meet_their_capped_targets_under_any_partitioning(spark):
 
 def test_odd_weights_repeated_rows_and_clashing_columns(spark):
     rows = [(1, 10, "a"), (1, 10, "a"), (2, None, "a"), (3, 5, "unweighted"), (4, 5, "zero")]
-    table = (
-        frame(spark, [(*row, "old", "mine") for row in rows], "doc_id long, size long, source string, copies string, mix string")
-    )
+    schema = "doc_id long, size long, source string, copies string, mix string"
+    table = frame(spark, [(*row, "old", "mine") for row in rows], schema)
     weights = frame(spark, [("a", 1.0), ("a", 2.0), ("zero", 0.0), ("absent", 9.0)], "source string, weight double")
     found = mix_sources(table, weights, F.col("size"), budget=1000).collect()
     assert sorted((row.doc_id, row.target, row.copies, row.mix) for row in found) == [

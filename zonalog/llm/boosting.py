@@ -41,7 +41,8 @@ def _grow(features: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, depth
 def _value(tree: Tree, features: np.ndarray) -> np.ndarray:
     if not isinstance(tree, Split):
         return np.full(len(features), tree)
-    return np.where(features[:, tree.feature] <= tree.threshold, _value(tree.low, features), _value(tree.high, features))
+    low = features[:, tree.feature] <= tree.threshold
+    return np.where(low, _value(tree.low, features), _value(tree.high, features))
 
 
 def margins(trees: Sequence[Tree], features: np.ndarray) -> np.ndarray:

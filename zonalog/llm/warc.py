@@ -141,8 +141,8 @@ def _describe(record: Record, payloads: bool) -> dict:
     }
     if headers["warc-type"] == "revisit":
         return described
-    digest = hashlib.sha256(payload).hexdigest()
-    return described | {"payload_bytes": len(payload), "payload_digest": digest, "payload": payload if payloads else None}
+    described |= {"payload_bytes": len(payload), "payload_digest": hashlib.sha256(payload).hexdigest()}
+    return described | {"payload": payload} if payloads else described
 
 
 def _entries(batches: Iterator[pa.RecordBatch], schema: pa.Schema, payloads: bool) -> Iterator[pa.RecordBatch]:
