@@ -263,7 +263,8 @@ def test_income_model_learns_every_value_of_a_large_category(spark):
     rng = random.Random(3)
     levels = [rng.randint(10_000, 60_000) for _ in range(4_500)]
     people = [
-        {"id_persona": number, "edad": 30, "antiguedad_anos": 5, "ocupacion": f"job {job}", "ingreso_mensual": Decimal(level)}
+        {"id_persona": number, "edad": 30, "antiguedad_anos": 5, "ocupacion": f"job {job}",
+         "ingreso_mensual": Decimal(level)}
         for job, level in enumerate(levels)
         for number in (1, 7)
     ]

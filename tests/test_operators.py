@@ -146,6 +146,10 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark, settings):
     settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "40"})
     rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
     lookup = spark.range(0, 30_000, 2).select(F.col("id").alias("key"), F.lit(True).alias("found"))
-    joined = join_salted(rows, lookup, ["key"], F.col("id"), "left").withColumn("task", F.spark_partition_id()).collect()
-    assert sorted((row.id, row.found) for row in joined) == [(n, n % 3 == 0 or n % 2 == 0 or None) for n in range(30_000)]
+    joined = join_salted(
+        rows, lookup, ["key"], F.col("id"), "left"
+    ).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.id, row.found) for row in joined) == [
+        (n, n % 3 == 0 or n % 2 == 0 or None) for n in range(30_000)
+    ]
     assert max(Counter(row.task for row in joined).values()) < 2_000

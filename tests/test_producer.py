@@ -125,7 +125,9 @@ def test_an_outage_and_a_crash_neither_lose_nor_double_a_send(spark, odd, tmp_pa
     assert first.unroutable().count() == ids.count(None)
 
     second, third = publisher(logs.FolderLog).run_pass(), publisher(logs.FolderLog).run_pass()
-    assert (sum(second.sent_by_topic.values()), second.failed, sum(third.sent_by_topic.values())) == (report.failed, 0, 0)
+    assert (
+        sum(second.sent_by_topic.values()), second.failed, sum(third.sent_by_topic.values())
+    ) == (report.failed, 0, 0)
     assert dict(logs.FolderLog(spark, tmp_path / "log").read().groupBy("topic").count().collect()) == wanted
 
 

@@ -202,7 +202,9 @@ def test_someone_who_moves_leaves_nothing_behind(spark, tmp_path):
         return sorted(live.stream_current_income(spark, str(tmp_path), f"{tmp_path}/out").collect())
 
     def person(offset, minutes, number, state, income):
-        return message(offset, minutes, demo_id="a", id_persona=number, estado=state, ingreso_mensual=income, activo=True)
+        return message(
+            offset, minutes, demo_id="a", id_persona=number, estado=state, ingreso_mensual=income, activo=True
+        )
 
     first = version(person(0, 5, 1, "A", 1.5e308), person(1, 5, 2, "A", 1.5e308), person(2, 5, 3, "A", 0.1))
     assert first == [("A", 3, 3, pytest.approx(1e308))]
@@ -225,7 +227,9 @@ def test_a_very_late_row_opens_only_the_batches_of_its_hour(spark, tmp_path):
     for batch_id, rows in enumerate(batches):
         table.add(rows, batch_id)
     found = table.during(hours_of(batches[2].union(batches[11]), F.col("time")), before=12)
-    assert found.count() == 2 and {path.split("/")[-2] for path in found.inputFiles()} == {batch_name(2), batch_name(11)}
+    assert found.count() == 2 and {
+        path.split("/")[-2] for path in found.inputFiles()
+    } == {batch_name(2), batch_name(11)}
 
 
 def test_many_subscribers_do_not_multiply_the_messages(spark, settings):

@@ -68,7 +68,9 @@ def fit_income(rows: DataFrame) -> PipelineModel | None:
         SQLTransformer(statement=f"SELECT *, array({indicators}) AS categories FROM __THIS__"),
         CountVectorizer(inputCol="categories", outputCol="indicators", vocabSize=_ALL_VALUES, binary=True),
         VectorAssembler(inputCols=[*_INCOME_NUMBERS, "indicators"], outputCol="features"),
-        LinearRegression(labelCol="income", weightCol="rows", solver="l-bfgs", maxIter=_MAX_SOLVER_STEPS, regParam=_RIDGE),
+        LinearRegression(
+            labelCol="income", weightCol="rows", solver="l-bfgs", maxIter=_MAX_SOLVER_STEPS, regParam=_RIDGE
+        ),
     ]).fit(profiles)
 
 

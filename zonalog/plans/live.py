@@ -38,7 +38,8 @@ def live_result_history(spark: SparkSession, data_dir: str, output: str | None =
 def subscribe_from_join_time(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Start each subscriber at the end of the log as it stood on joining, and count what it gets and skips."""
     subscribers = subscriptions.distinct_subscribers(read_table(spark, data_dir, "subscribers"))
-    positions = checkpoint(subscriptions.positions_on_joining(subscribers, read_table(spark, data_dir, "zone_messages")))
+    log = read_table(spark, data_dir, "zone_messages")
+    positions = checkpoint(subscriptions.positions_on_joining(subscribers, log))
 
     def fold(counts: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
         return subscriptions.add_deliveries(counts, subscriptions.delivery_counts(batch, positions))

@@ -20,7 +20,9 @@ from zonalog.streaming.live_table import FoldedTable, LiveTable, NewestTable, Up
 
 logger = logging.getLogger(__name__)
 
-_INCOME_TOTALS = "estado string, exponent bigint, people bigint, active_people bigint, incomes bigint, total decimal(38,0)"
+_INCOME_TOTALS = (
+    "estado string, exponent bigint, people bigint, active_people bigint, incomes bigint, total decimal(38,0)"
+)
 # 2**14 registers give a standard error of 0.8% in 16 KB per state.
 _HLL_PRECISION = 14
 # Quantiles are off by at most one place in this many.
