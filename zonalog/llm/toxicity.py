@@ -2,11 +2,12 @@
 
 FTRL-Proximal (McMahan and others, 2013) gives every feature a learning rate of its own and sets a weight to exactly
 zero until its summed gradient passes the L1 penalty, so the model is a short list that is cheap to broadcast. The
-examples are dealt into shards. In each epoch every shard runs through its own examples from the common state, and
+examples are dealt into shards once. In each epoch every shard runs through its own examples from the common state, and
 the states are averaged (iterative parameter mixing; McDonald, Hall and Mann, 2010).
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -21,7 +22,8 @@ from zonalog.workspace import stage, temporary_stages
 
 # The feature that every text has. It carries no L1 penalty.
 _BIAS = 0
-_STATE_SLICES = 64
+# Most features are met once or twice and barely move. A shard reports only those that moved by more than this.
+_NEGLIGIBLE_CHANGE = 0.1
 
 
 @dataclass(frozen=True)
@@ -97,32 +99,30 @@ def _logistic(margin: float) -> float:
     return 0.5 + 0.5 * math.tanh(margin / 2)
 
 
-def _epoch(examples: DataFrame, state: np.ndarray, features: Features, ftrl: Ftrl, shards: int) -> np.ndarray:
-    """Run every shard once and return the mean of their states, summed slice by slice in Spark."""
-    common = examples.sparkSession.sparkContext.broadcast(state)
-
-    def run_shard(shard: pa.Table) -> pa.Table:
-        own = common.value.copy()
-        shard = shard.sort_by("order")
-        labels = iter(shard["label"].to_pylist())
-        for block in blocks(shard["text"].combine_chunks()):
-            for found in features.of(block):
-                ftrl.learn(own, found, features.values(found), next(labels))
-        slices = [part.tobytes() for part in np.split(own - common.value, _STATE_SLICES)]
-        return pa.table({"slice": np.arange(_STATE_SLICES), "shard": [shard["shard"][0].as_py()] * _STATE_SLICES,
-                         "change": slices})
-
-    def average(parts: pa.Table) -> pa.Table:
-        changes = (np.frombuffer(part.as_py(), np.float32) for part in parts.sort_by("shard")["change"])
-        return pa.table({"slice": parts["slice"][:1], "change": [(sum(changes) / np.float32(shards)).tobytes()]})
-
-    changes = examples.groupBy("shard").applyInArrow(run_shard, "slice long, shard long, change binary")
-    state = state.copy()
-    slices = np.split(state, _STATE_SLICES)
-    for number, change in changes.groupBy("slice").applyInArrow(average, "slice long, change binary").collect():
-        slices[number] += np.frombuffer(change, np.float32).reshape(-1, 2)
+def _epoch(shards: DataFrame, state: np.ndarray, features: Features, ftrl: Ftrl) -> np.ndarray:
+    """Run every partition of examples once from the common state, and return the mean of the states they reach."""
+    used = np.flatnonzero(state[:, 1])
+    common = shards.sparkSession.sparkContext.broadcast((used, state[used]))
+
+    def run_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, values = common.value
+        own = np.zeros((1 << features.bits, 2), np.float32)
+        own[known] = values
+        for batch in batches:
+            labels = iter(batch["label"].to_pylist())
+            for block in blocks(batch["text"]):
+                for found in features.of(block):
+                    ftrl.learn(own, found, features.values(found), next(labels))
+        own[known] -= values
+        moved = np.flatnonzero(np.abs(own[:, 0]) + np.sqrt(np.abs(own[:, 1])) > _NEGLIGIBLE_CHANGE).astype(np.int32)
+        yield pa.record_batch({"moved": [moved.tobytes()], "change": [own[moved].tobytes()]})
+
+    reports = shards.mapInArrow(run_shard, "moved binary, change binary").collect()
     common.destroy()
-    return state
+    mean = state.copy()
+    for moved, change in reports:
+        mean[np.frombuffer(moved, np.int32)] += np.frombuffer(change, np.float32).reshape(-1, 2) / len(reports)
+    return mean
 
 
 def fit_toxicity(
@@ -144,11 +144,14 @@ def fit_toxicity(
     state = np.zeros((1 << features.bits, 2), np.float32)
     with temporary_stages(documents.sparkSession):
         examples = stage(labelled_sample(documents, labels, max_examples, seed).withColumn("text", valid_text()))
-        shards = math.ceil(examples.count() / shard_examples)
-        for epoch in range(epochs if shards else 0):
-            order = F.xxhash64(F.lit(epoch), "draw").alias("order")
-            dealt = examples.select(F.pmod("draw", F.lit(shards)).alias("shard"), order, "label", "text")
-            state = _epoch(dealt, state, features, ftrl, shards)
+        count = max(math.ceil(examples.count() / shard_examples), 1)
+        shards = examples.repartitionById(count, F.pmod("draw", F.lit(count)).cast("int")).persist()
+        try:
+            for epoch in range(epochs):
+                in_order = shards.sortWithinPartitions(F.xxhash64(F.lit(epoch), "draw"))
+                state = _epoch(in_order.select("label", "text"), state, features, ftrl)
+        finally:
+            shards.unpersist()
     weights = ftrl.weights(np.arange(len(state), dtype=np.int32), *state.T)
     active = np.flatnonzero(weights).astype(np.int32)
     return ToxicityModel(features, active, weights[active])
