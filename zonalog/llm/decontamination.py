@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from zonalog.functions.basics import or_zero
 from zonalog.llm.columns import scratch_name
+from zonalog.llm.sharing import share
 from zonalog.llm.words import chain, distinct, find, per_text, plain_words, ranges
 
 _HITS_TYPE = "array<struct<item_id long, score double, question_overlap double, answer_overlap double>>"
@@ -168,7 +169,7 @@ class ItemIndex:
         quoted = np.isin(_grams(words, self.search.telling_words), _grams(text_words, self.search.telling_words))
         if not quoted.any() and not any(part.mean() >= self.search.min_overlap for part in (covered, *telling)):
             return None
-        return {"question_overlap": _share(question), "answer_overlap": _share(answer)}
+        return {"question_overlap": _fraction(question), "answer_overlap": _fraction(answer)}
 
     def hits(self, texts: pa.Array) -> pa.Array:
         words = plain_words(texts)
@@ -190,7 +191,7 @@ def _grams(words: np.ndarray, size: int) -> np.ndarray:
     return grams
 
 
-def _share(covered: np.ndarray) -> float | None:
+def _fraction(covered: np.ndarray) -> float | None:
     return float(covered.mean()) if len(covered) else None
 
 
@@ -204,7 +205,7 @@ def items_from_text(benchmark: DataFrame) -> DataFrame:
 
 def _index_hits(shard: DataFrame, search: Search) -> Column:
     items = shard.toArrow().sort_by([(name, "ascending") for name in shard.columns])
-    index = shard.sparkSession.sparkContext.broadcast(ItemIndex(items, search))
+    index = share(shard.sparkSession, ItemIndex(items, search))
     return per_text(lambda texts: index.value.hits(texts), _HITS_TYPE)
 
 

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from zonalog.llm.license_templates import Template, standard_templates
+from zonalog.llm.sharing import share
 from zonalog.llm.words import Words, chain, distinct, find, per_text, plain_spelling, ranges, split_words
 
 _FOUND_TYPE = "array<struct<license string, category string, dice double, start int, end int>>"
@@ -134,5 +135,5 @@ def scan_licenses(
     if not 0 < min_dice_percent <= 100:
         raise ValueError("min_dice_percent must lie between 1 and 100")
     chosen = standard_templates() if templates is None else templates
-    matcher = documents.sparkSession.sparkContext.broadcast(Matcher(chosen, min_dice_percent))
+    matcher = share(documents.sparkSession, Matcher(chosen, min_dice_percent))
     return documents.withColumn("licenses", per_text(lambda texts: matcher.value.scan_all(texts), _FOUND_TYPE))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonalog.llm.labelled import labelled_sample
+from zonalog.llm.sharing import share
 from zonalog.llm.words import blocks, chain, hash_strings, per_text, plain_spelling, split_words, valid_text
 
 # Each run of one class of characters becomes one letter of a word's shape.
@@ -145,5 +146,5 @@ def score_quality(documents: DataFrame, model: NeighbourModel) -> DataFrame:
     near to none and gets the share of label 1 among all examples, or 0.5 without examples. An existing ``score``
     column is replaced.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = share(documents.sparkSession, model)
     return documents.withColumn("score", per_text(lambda texts: pa.array(shared.value.score(texts)), "double"))

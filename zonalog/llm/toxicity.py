@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonalog.llm.labelled import labelled_sample
+from zonalog.llm.sharing import share
 from zonalog.llm.words import blocks, chain, distinct, per_text, plain_words, valid_text
 from zonalog.workspace import stage, temporary_stages
 
@@ -163,5 +164,5 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     Only the text is read, and all of it. A null or empty text gets the probability of the bias alone, and a model
     without examples gives 0.5 throughout. An existing ``score`` column is replaced.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = share(documents.sparkSession, model)
     return documents.withColumn("score", per_text(lambda texts: pa.array(shared.value.score(texts)), "double"))
