@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from zonalog.functions.basics import DIGEST, divide_up
 from zonalog.llm.columns import document_key, scratch_name
-from zonalog.llm.words import blocks, chain, distinct, find, mix, per_text, split_words, valid_text
+from zonalog.llm.words import blocks, chain, distinct, find, mix, per_text, release_memory, split_words, valid_text
 from zonalog.operators.components import connected_components
 from zonalog.operators.joining import as_lookup
 from zonalog.workspace import settled, stage
@@ -33,6 +33,7 @@ from zonalog.workspace import settled, stage
 # Signatures keep 16 bits of each minimum. Chance agreements can only add candidates, never lose one.
 _VALUE = np.dtype("<u2")
 _SHINGLES_AT_ONCE = 1024
+_PROBES_AT_ONCE = 32
 # A set takes one place in a tile, and another for every so many shingles.
 _SHINGLES_PER_PLACE = 1000
 _TILE = ("bucket", "band", "row", "column")
@@ -201,18 +202,21 @@ def _tested_tiles(batch: pa.RecordBatch, settings: MinHash) -> Iterator[tuple[in
     bounds = batch["entries"].offsets.to_numpy()
     for tile, (band, (start, stop)) in enumerate(zip(batch["band"].to_pylist(), pairwise(bounds - bounds[0]))):
         rows = np.arange(start, stop)
-        left, right = rows[probe[rows]][:, None], rows[~probe[rows]][None, :]
-        smaller, larger = np.minimum(size[left], size[right]), np.maximum(size[left], size[right])
-        open_pairs = (label[left] != label[right]) & (~outside[right] | (node[left] < node[right]))
-        i, j = np.nonzero(open_pairs & (100 * smaller >= settings.threshold_percent * larger))
         signatures = _matrix(entries.field("signature")[start:stop], settings.hashes)
-        one, other = surviving(signatures, left[i, 0] - start, right[0, j] - start, checkpoints)
-        for earlier in range(band if len(one) else 0):
-            values = slice(earlier * settings.band_rows, (earlier + 1) * settings.band_rows)
-            differs = (signatures[one, values] != signatures[other, values]).any(axis=1)
-            one, other = one[differs], other[differs]
+        probes, right, found = rows[probe[rows]], rows[~probe[rows]][None, :], [np.zeros((2, 0), np.int64)]
+        for first in range(0, len(probes), _PROBES_AT_ONCE):
+            left = probes[first : first + _PROBES_AT_ONCE, None]
+            smaller, larger = np.minimum(size[left], size[right]), np.maximum(size[left], size[right])
+            open_pairs = (label[left] != label[right]) & (~outside[right] | (node[left] < node[right]))
+            i, j = np.nonzero(open_pairs & (100 * smaller >= settings.threshold_percent * larger))
+            one, other = surviving(signatures, left[i, 0] - start, right[0, j] - start, checkpoints)
+            before = (len(one), band, settings.band_rows)
+            agrees = signatures[one, : band * settings.band_rows] == signatures[other, : band * settings.band_rows]
+            found.append(np.stack([one, other])[:, ~agrees.reshape(before).all(axis=2).any(axis=1)] + start)
+        one, other = np.hstack(found)
         if len(one):
-            yield tile, one + start, other + start
+            yield tile, one, other
+    release_memory()
 
 
 def _entries_with_partners(batches: Iterator[pa.RecordBatch], settings: MinHash) -> Iterator[pa.RecordBatch]:
@@ -291,8 +295,8 @@ def _remaining_links(entries: DataFrame, sets: DataFrame, documents: DataFrame,
 
     schema = entries.schema.toNullable()
     involved = stage(tiles(entries, *_ENTRY).mapInArrow(lambda rows: _entries_with_partners(rows, settings), schema))
-    with_texts = involved.join(_texts(involved.select("node"), sets, documents), "node")
-    return tiles(with_texts, *_ENTRY, "content").mapInArrow(lambda rows: _bridges(rows, settings), "one long, other long")
+    with_texts = tiles(involved.join(_texts(involved.select("node"), sets, documents), "node"), *_ENTRY, "content")
+    return with_texts.mapInArrow(lambda rows: _bridges(rows, settings), "one long, other long")
 
 
 def _with_label(rows: DataFrame, components: DataFrame, node: str = "node", label: str = "label") -> DataFrame:

@@ -106,6 +106,12 @@ def blocks(texts: pa.Array) -> Iterator[pa.Array]:
         start = stop
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and would sit on it through later stages."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def valid_text() -> Column:
     """Return the text with null as empty and broken UTF-8 replaced, as Arrow's Unicode kernels need it."""
     return F.make_valid_utf8(whole_text())
@@ -115,6 +121,8 @@ def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Colum
     """Apply a function from a block of texts to one value each. No other column leaves the JVM."""
 
     def over_blocks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(block) for block in blocks(texts)])
+        results = pa.concat_arrays([compute(block) for block in blocks(texts)])
+        release_memory()
+        return results
 
     return F.arrow_udf(over_blocks, result_type)(valid_text())
