@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from zonalog.functions.basics import DIGEST, digest, let
 from zonalog.llm.columns import SPACE, document_key, has_word, indices, scratch_name, whole_text, with_fields
+from zonalog.operators.joining import as_lookup
 from zonalog.operators.ordered import greatest_of, neighbours, number_chunk, with_running_totals
 from zonalog.workspace import settled, stage
 
@@ -169,7 +170,8 @@ def remove_repeated_runs(documents: DataFrame, min_words: int = 8) -> DataFrame:
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     key, copied = scratch_name("doc"), scratch_name("copied")
-    joined = documents.join(_copied_lines(documents, min_words).toDF(key, copied), document_key() == F.col(key), "left")
+    copies = as_lookup(_copied_lines(documents, min_words).toDF(key, copied))
+    joined = documents.join(copies, document_key() == F.col(key), "left")
     positions = F.coalesce(F.col(copied), F.array().cast("array<int>"))
     cleaned = let(F.split(whole_text(), "\n"), lambda lines: _without(lines, positions))
     return with_fields(joined, cleaned).drop(key, copied)

@@ -352,4 +352,4 @@ def drop_near_duplicates(documents: DataFrame, settings: MinHash = MinHash()) ->
     """Keep the rows that ``near_duplicate_classes`` marks as kept, with all their columns."""
     key = scratch_name("doc")
     copies = _classes(documents, settings).where(F.col("doc") != F.col("leader")).select(F.col("doc").alias(key))
-    return documents.join(copies, document_key() == F.col(key), "left_anti")
+    return documents.join(as_lookup(copies), document_key() == F.col(key), "left_anti")
