@@ -1,5 +1,6 @@
 """The few file-system operations that Spark's readers and writers do not offer, for any Hadoop path."""
 
+import copy
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -15,11 +16,16 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._locate = spark._jvm.org.apache.hadoop.fs.Path
+        self._location = self._locate(self.path)
         self._system = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        # A child shares its parent's file system, which is slow to look up.
+        child = copy.copy(self)
+        child.path = f"{self.path}/{name}".rstrip("/")
+        child._location = self._locate(child.path)
+        return child
 
     def parent(self) -> "Folder":
         return Folder(self.spark, self._system.makeQualified(self._location).getParent().toString())
