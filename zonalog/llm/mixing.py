@@ -21,8 +21,6 @@ from zonalog.workspace import save_table, stage, step_folder, temporary_stages
 
 # So many tokens of a budget are left to the knapsack; a smaller budget is solved by it alone.
 _KNAPSACK_TOKENS = 2**17
-# The documents of one source and length are ranked in 2 ** this many ranges of their draws.
-_DRAW_RANGE_BITS = 12
 
 
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -94,7 +92,7 @@ def _length_quotas(histogram: pa.Table) -> pa.Table:
     histogram = histogram.sort_by([("size", "descending")])
     lengths, counts = (histogram[name].to_numpy() for name in ("size", "count"))
     quotas = fit_budget(lengths, counts, histogram["rest"][0].as_py())
-    return histogram.select(["mix", "size"]).append_column("quota", pa.array(quotas)).filter(quotas > 0)
+    return histogram.select(["mix", "size", "count"]).append_column("quota", pa.array(quotas)).filter(quotas > 0)
 
 
 def _draw(seed: int) -> Column:
@@ -115,10 +113,12 @@ def _plan(sized: DataFrame, weights: DataFrame, budget: int | None, max_epochs:
         "mix", "source_size", "target", epochs.alias("epochs"), (tokens - epochs * F.col("source_size")).alias("rest")
     )
     unfilled = histogram.where(F.col("size") > 0).join(sources.where(F.col("rest") > 0), "mix")
-    quotas = stage(unfilled.groupBy("mix").applyInArrow(_length_quotas, "mix string, size long, quota long"))
+    quotas = unfilled.groupBy("mix").applyInArrow(_length_quotas, "mix string, size long, count long, quota long")
+    quotas = stage(quotas.withColumnRenamed("count", "alike"))
 
     draws = stage(sized.groupBy("mix", "size", "draw").count().join(quotas, ["mix", "size"]))
-    draw_range = F.shiftright("draw", 64 - _DRAW_RANGE_BITS)
+    # N documents of one source and length are ranked in about sqrt(N) ranges of draws, each with about sqrt(N) rows.
+    draw_range = F.floor(F.col("draw") / 2.0**64 * F.sqrt("alike"))
     ranked = with_running_totals(draws, ["mix", "size"], ["draw"], draw_range, {"rank": sum_of(F.col("count"))})
     chosen = ranked.where(F.col("rank") - F.col("count") < F.col("quota"))
     return sources.drop("rest"), chosen.groupBy("mix", "size").agg(F.max("draw").alias("last_draw"))
