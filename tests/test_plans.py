@@ -42,6 +42,10 @@ def test_scans_read_only_the_columns_in_use(spark, odd, name, columns):
         assert set(re.findall(r"(\w+)#", scan)) == columns
 
 
+def test_lag_takes_the_ends_of_partitions_from_its_summary_of_the_log(spark, odd):
+    assert not [scan for scan in scans(final_plan(JOBS["consumer_lag"](spark, odd.path))) if "msg_offset" in scan]
+
+
 def test_the_topic_filter_reaches_the_scan(spark, odd):
     assert "PushedFilters: [In(topic, [datos-usuarios-zona1," in final_plan(JOBS["decode_messages"](spark, odd.path))
 

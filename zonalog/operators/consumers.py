@@ -9,11 +9,14 @@ from zonalog.operators.decoding import WRONG_TYPE, in_topics, validate, value_by
 from zonalog.operators.joining import join_lookup
 from zonalog.operators.ordered import (
     Total,
+    greatest_of,
     least_of,
     neighbours,
     offset_axis,
     sum_of,
+    summed_cells,
     time_axis,
+    with_cells_from,
     with_count_between,
     with_totals_from,
 )
@@ -30,14 +33,16 @@ def _with_totals_from_offset(marks: DataFrame, offset: str, messages: DataFrame,
 def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """Measure how far each group is behind in every zone-topic partition, in offsets and in stored messages.
 
-    Where a group has never committed, the figures that depend on its position are null.
+    Where a group has never committed, the figures that depend on its position are null. The log is scanned once.
     """
-    positions = current_positions(commits).withColumnRenamed("next_offset", "committed_offset")
-    backlog = _with_totals_from_offset(
-        in_topics(positions), "committed_offset", in_topics(messages),
-        pending=sum_of(F.lit(1)), oldest_pending=least_of(F.col("msg_time")),
-    )
-    slots = in_every_partition(commits.select("group_id").distinct(), messages)
+    positions = checkpoint(in_topics(current_positions(commits)).withColumnRenamed("next_offset", "msg_offset"))
+    totals = {"pending": sum_of(F.lit(1)), "oldest_pending": least_of(F.col("msg_time"))}
+    ends = {"last_offset": greatest_of(F.col("msg_offset"))}
+    cells = summed_cells(positions, in_topics(messages), PARTITION, offset_axis(), totals | ends)
+    backlog = with_cells_from(positions, cells, PARTITION, offset_axis(), totals)
+    backlog = backlog.withColumnRenamed("msg_offset", "committed_offset")
+    cell_ends = cells.select(*PARTITION, F.col("last_offset").alias("msg_offset"))
+    slots = in_every_partition(commits.select("group_id").distinct(), cell_ends)
     behind = F.col("end_offset") - F.col("committed_offset")
     return slots.join(backlog, list(GROUP_PARTITION), "left").select(
         *GROUP_PARTITION, "committed_offset", "end_offset",

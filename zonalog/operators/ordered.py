@@ -129,29 +129,41 @@ def with_running_totals(
     )
 
 
-def with_totals_from(
+def summed_cells(
     marks: DataFrame, rows: DataFrame, keys: Sequence[str], axis: Axis, totals: Mapping[str, Total]
 ) -> DataFrame:
-    """Give each mark the totals over the rows of its group that lie at or above it on an axis.
-
-    This is a range join and aggregate that never pairs marks with rows. Rows are scanned once and summed per
-    cell before the shuffle; only in cells that hold a mark are their positions kept apart.
-    """
-    marks = checkpoint(marks)
+    """Scan rows once and keep their totals per cell. Only in cells that hold a mark are positions kept apart."""
     marked = marks.select(*keys, axis.cell.alias("_cell"), F.lit(True).alias("_marked")).distinct()
-    cells = (
+    return checkpoint(
         join_lookup(rows.withColumn("_cell", axis.cell), marked, [*keys, "_cell"], "left")
         .groupBy(*keys, "_cell", F.when(F.col("_marked"), F.col(axis.column)).alias(axis.column))
         .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
     )
+
+
+def with_cells_from(
+    marks: DataFrame, cells: DataFrame, keys: Sequence[str], axis: Axis, totals: Mapping[str, Total]
+) -> DataFrame:
+    """Give each mark the totals at or above it, from the ``summed_cells`` that were made for these marks."""
     flagged = marks.withColumns({"_cell": axis.cell, "_is_mark": F.lit(True)})
-    line = checkpoint(cells.unionByName(flagged, allowMissingColumns=True))
+    line = cells.unionByName(flagged, allowMissingColumns=True)
     of_cells = {name: total._replace(value=F.col(name)) for name, total in totals.items()}
     chunk = divide_whole(F.col("_cell"), axis.cells_per_chunk)
     summed = with_running_totals(line, keys, ["_cell", axis.column], chunk, of_cells, descending=True)
     return summed.where("_is_mark").select(*marks.columns, *totals)
 
 
+def with_totals_from(
+    marks: DataFrame, rows: DataFrame, keys: Sequence[str], axis: Axis, totals: Mapping[str, Total]
+) -> DataFrame:
+    """Give each mark the totals over the rows of its group that lie at or above it on an axis.
+
+    This is a range join and aggregate that never pairs marks with rows: they are summed per cell before the shuffle.
+    """
+    marks = checkpoint(marks)
+    return with_cells_from(marks, summed_cells(marks, rows, keys, axis, totals), keys, axis, totals)
+
+
 def with_count_between(
     spans: DataFrame, rows: DataFrame, keys: Sequence[str], axis: Axis, bounds: tuple[Column, Column], name: str
 ) -> DataFrame:
