@@ -1,4 +1,6 @@
+import logging
 import os
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -75,6 +77,19 @@ def test_every_message_is_archived_once_across_a_stop_and_a_crash(odd, deliver,
     assert sum(b"CREATE TABLE" in path.read_bytes() for path in before) == 1
 
 
+def test_progress_names_the_newest_message_and_an_empty_batch_counts_nothing(odd, deliver, run, caplog):
+    caplog.set_level(logging.INFO, "zonalog.streaming.archiver")
+    messages = odd.rows("zone_messages")
+    deliver("first", [])
+    assert run().received == 0 and "has received" not in caplog.text
+    deliver("second", messages[:200])
+    run()
+    zoned = brute_force.in_zones(messages[:200])
+    newest = max(zoned, key=itemgetter("msg_time", *POSITION))
+    position = "topic {topic}, partition {msg_partition}, offset {msg_offset},".format(**newest)
+    assert f"has received {len(zoned)} messages in this session; latest: {position}" in caplog.text
+
+
 def test_a_new_subscriber_can_start_at_the_end_of_the_log(odd, deliver, run):
     messages = sorted(odd.rows("zone_messages"), key=lambda message: message["msg_offset"])
     deliver("before", messages[:800])

@@ -5,7 +5,7 @@ import re
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +13,7 @@ from zonalog.functions.basics import or_zero
 from zonalog.operators.archive_lines import parse_sql
 from zonalog.operators.decoding import accepted, normalize, rejected
 from zonalog.operators.joining import stacked
-from zonalog.schema import FIELD_NAMES, MESSAGE_SCHEMA, PARTITION, POSITION, person_schema
+from zonalog.schema import FIELD_NAMES, MESSAGE_SCHEMA, POSITION, person_schema
 from zonalog.sources import formats
 from zonalog.sources.folders import Folder, batch_name, batch_paths, read_parquet
 from zonalog.sources.logs import EARLIEST, MessageLog
@@ -53,13 +53,10 @@ def _path_safe(name: str) -> str:
     return re.sub(r"[^\w .-]", lambda found: "".join(f"%{byte:02X}" for byte in found[0].encode()), name)
 
 
-def _progress(ledger: DataFrame) -> DataFrame:
-    """Return one row: the number of messages, and the last one of the partition that has the newest."""
-    last = F.max_by(F.struct(*POSITION, "id_persona"), "msg_offset")
-    partitions = ledger.groupBy(*PARTITION).agg(
-        F.count("*").alias("messages"), F.max("msg_time").alias("msg_time"), last.alias("last")
-    )
-    return partitions.agg(F.sum("messages"), F.max_by("last", "msg_time"))
+def _progress() -> tuple[Column, Column]:
+    """Return the aggregates for a batch's number of messages and its newest one. Ties go to the highest position."""
+    newest = F.max(F.struct("msg_time", *POSITION, "id_persona")).dropFields("msg_time")
+    return F.count("*").alias("messages"), newest.alias("latest")
 
 
 class Archive:
@@ -97,11 +94,14 @@ class Archive:
         self.folder.add_once(f"{file_format}/{batch_name(batch_id)}", write)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        self.folder.add_once(f"{_LEDGER}/{batch_name(batch_id)}", batch.write.parquet)
+        seen = Observation()
+        observed = batch.observe(seen, *_progress())
+        is_new = self.folder.add_once(f"{_LEDGER}/{batch_name(batch_id)}", observed.write.parquet)
         ledger = self._ledger([batch_id])
+        # After a crash the ledger may be there already, and then nothing was observed.
+        messages, latest = seen.get.values() if is_new else ledger.agg(*_progress()).first()
         refused = rejected(ledger).select(*_QUARANTINE_COLUMNS)
-        (messages, latest), *_ = side_by_side(self._spark, [
-            _progress(ledger).first,
+        side_by_side(self._spark, [
             partial(self.folder.add_once, f"{_QUARANTINE}/{batch_name(batch_id)}", refused.write.parquet),
             *(partial(self.write_format, file_format, accepted(ledger), batch_id) for file_format in WRITERS),
         ])
