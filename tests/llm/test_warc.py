@@ -1,6 +1,7 @@
 import gzip
 import hashlib
 import random
+import zlib
 from collections import Counter
 
 import pytest
@@ -70,6 +71,36 @@ def test_damage_costs_only_the_records_that_it_touches(pack):
         assert {block for number, block in enumerate(blocks) if number not in hit} <= recovered <= set(blocks)
 
 
+def recovered_blocks(data):
+    return [entry.block for entry in salvage(data) if isinstance(entry, Record)]
+
+
+@pytest.mark.parametrize("level", [0, 6])
+def test_a_bad_record_in_a_file_zipped_at_once_costs_no_other(level):
+    """The fourth record is torn on purpose. At level 0 the records can also be seen without inflating."""
+    records = made_up_records(8)
+    blocks = recovered_blocks(b"".join(records))
+    data = gzip_member(b"".join([*records[:3], records[3][:-40], *records[4:]]), level)
+    assert recovered_blocks(data) == blocks[:3] + blocks[4:]
+    assert next(salvage(data)).problem == "length"
+
+
+@pytest.mark.parametrize("following", [0, 2])
+def test_a_file_zipped_at_once_and_cut_off_keeps_the_records_before_the_cut(following):
+    """The file is cut off on purpose, and sound members may follow the cut."""
+    records = made_up_records(40)
+    blocks, whole = recovered_blocks(b"".join(records)), gzip_member(b"".join(records))
+    for cut in range(len(whole) // 4, len(whole), 97):
+        inflated = zlib.decompressobj(16 + zlib.MAX_WBITS).decompress(whole[:cut])
+        intact = inflated.count(b"WARC/1.1\r\n") - 1
+        data = whole[:cut] + b"".join(map(gzip_member, records[:following]))
+        found = recovered_blocks(data)
+        assert intact > 0 and found[:intact] == blocks[:intact]
+        assert found[len(found) - following :] == blocks[:following]
+        assert len(found) <= intact + 1 + following and set(found) <= set(blocks)
+        assert next(salvage(data))[:2] == (0, cut)
+
+
 def test_a_member_that_inflates_without_end_is_a_gap():
     bomb, good = gzip_member(b"\0" * 10**7), gzip_member(made_up_records(1)[0])
     first, second = salvage(bomb + good, max_member_bytes=10**6)

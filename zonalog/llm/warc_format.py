@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import math
 import re
 import zlib
 from collections.abc import Iterator, Mapping
@@ -27,13 +28,21 @@ class Record(NamedTuple):
 
 
 class Gap(NamedTuple):
-    """Bytes that belong to no sound record, and the first check that failed in them."""
+    """Bytes that are neither a sound record nor a sound member, and the first check that failed in them."""
 
     start: int
     end: int
     problem: str
 
 
+class _Member(NamedTuple):
+    """As much of a gzip member's content as could be read, where the reading ended, and any check that failed."""
+
+    content: bytes
+    end: int
+    problem: str | None
+
+
 class _Damaged(Exception):
     pass
 
@@ -83,47 +92,80 @@ def _parse(data: bytes, start: int) -> Record:
     return Record(start, block_end + len(_BLANK_LINE), headers, block)
 
 
-def _read_member(data: bytes, start: int, max_member_bytes: int) -> tuple[list[Record], int]:
-    inflater, pieces, size, at = zlib.decompressobj(_GZIP), [], 0, start
-    while not inflater.eof:
-        if at >= len(data):
-            raise _Damaged("cut-off member")
+def _inflate(data: bytes, start: int, max_member_bytes: int, bytewise_from: float = math.inf) -> _Member:
+    inflater, pieces, size, at, problem = zlib.decompressobj(_GZIP), [], 0, start, None
+    while not (inflater.eof or problem):
+        chunk = data[at : at + (_INFLATE_BYTES if at < bytewise_from else 1)]
         try:
-            pieces.append(inflater.decompress(data[at : at + _INFLATE_BYTES]))
+            pieces.append(inflater.decompress(chunk))
         except zlib.error:
-            raise _Damaged("gzip") from None
-        size, at = size + len(pieces[-1]), min(at + _INFLATE_BYTES, len(data))
+            if len(chunk) == 1:
+                return _Member(b"".join(pieces), at, "gzip")
+            # zlib gives nothing of a chunk that fails, so that one is read again byte by byte.
+            pieces.clear()
+            return _inflate(data, start, max_member_bytes, at)
+        size, at = size + len(pieces[-1]), at + len(chunk)
         if size > max_member_bytes:
-            raise _Damaged("oversized member")
-    content, records, offset = b"".join(pieces), [], 0
-    while offset < len(content):
-        records.append(_parse(content, offset))
+            problem = "oversized member"
+        elif not chunk:
+            problem = "cut-off member"
+    return _Member(b"".join(pieces), at - len(inflater.unused_data), problem)
+
+
+def _records_in(member: _Member) -> list[Record]:
+    if member.problem:
+        raise _Damaged(member.problem)
+    records, offset = [], 0
+    while offset < len(member.content):
+        records.append(_parse(member.content, offset))
         offset = records[-1].end
-    return records, at - len(inflater.unused_data)
+    return records
+
+
+def _rescue(data: bytes, start: int, member: _Member) -> Iterator[Record]:
+    """Yield the sound records of a damaged member that holds several, as when a whole file was zipped at once."""
+    content, end, problem = member
+    # Gzip may store bytes as they are. Such records are left to the search of the file, or they would come twice.
+    stored = data[start:end] if _VERSION.search(data, start, end) else b""
+    at = 0
+    while version := _VERSION.search(content, at):
+        try:
+            record = _parse(content, version.start())
+        except _Damaged:
+            at = version.end()
+            continue
+        at = record.end
+        # Without the member's checksum, a record is trusted only if another starts right where it ends.
+        if (not problem or _VERSION.match(content, at)) and content[record.start : at] not in stored:
+            yield record._replace(start=start)
 
 
 def salvage(data: bytes, max_member_bytes: int = 2**29) -> Iterator[Record | Gap]:
     """Yield the records and gaps of a file in order. Gzip members and plain records may be mixed.
 
     After a failed check the search goes on from the next byte to the next gzip member or version line that passes
-    all checks, so damage costs only the records that it touches. Everything in between is one gap.
+    all checks, so damage costs only the records that it touches. Everything in between is one gap. Where a damaged
+    member holds several records, those that can still be inflated and checked follow its gap and end where that ends.
     """
-    at, gap = 0, None
+    at, gap, rescued = 0, None, []
     while at < len(data):
+        member = _inflate(data, at, max_member_bytes) if data.startswith(_GZIP_MAGIC, at) else None
         try:
-            if data.startswith(_GZIP_MAGIC, at):
-                records, end = _read_member(data, at, max_member_bytes)
+            if member:
+                records, end = _records_in(member), member.end
             else:
                 records = [_parse(data, at)]
                 end = records[0].end
         except _Damaged as damage:
             gap = gap or Gap(at, len(data), str(damage))
+            if member:
+                rescued.extend(_rescue(data, at, member))
             following = _RECORD_START.search(data, at + 1)
             at = following.start() if following else len(data)
             continue
         if gap:
-            yield gap._replace(end=at)
+            yield from (entry._replace(end=at) for entry in (gap, *rescued))
         yield from (record._replace(start=at, end=end) for record in records)
-        at, gap = end, None
+        at, gap, rescued = end, None, []
     if gap:
-        yield gap
+        yield from (entry._replace(end=at) for entry in (gap, *rescued))
