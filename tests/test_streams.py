@@ -223,13 +223,13 @@ def test_every_alert_of_a_batch_is_raised(spark, tmp_path, caplog):
 
 def test_a_very_late_row_opens_only_the_batches_of_its_hour(spark, tmp_path):
     table = HourlyTable(Folder(spark, tmp_path), "time timestamp_ntz", "time")
-    batches = [frame(spark, [(odd_tables.START + timedelta(hours=hour),)], "time timestamp_ntz") for hour in range(12)]
+    batches = [frame(spark, [(odd_tables.START + timedelta(hours=hour),)], "time timestamp_ntz") for hour in range(50)]
     for batch_id, rows in enumerate(batches):
         table.add(rows, batch_id)
-    found = table.during(hours_of(batches[2].union(batches[11]), F.col("time")), before=12)
+    found = table.during(hours_of(batches[2].union(batches[49]), F.col("time")), before=50)
     assert found.count() == 2 and {
         path.split("/")[-2] for path in found.inputFiles()
-    } == {batch_name(2), batch_name(11)}
+    } == {batch_name(2), batch_name(49)}
 
 
 def test_many_subscribers_do_not_multiply_the_messages(spark, settings):
