@@ -62,14 +62,16 @@ def test_neighbour_votes_equal_brute_force(spark):
     assert scores[9001] == scores[9002] == model.labels.mean() and scores[8000] > 0.5
 
 
-def test_ftrl_takes_the_published_steps():
-    ftrl, draw = Ftrl(alpha=0.5, l1=0.4), random.Random(6)
+@pytest.mark.parametrize("negative_l1", [0.4, 2.0])
+def test_ftrl_takes_the_published_steps(negative_l1):
+    ftrl, draw = Ftrl(alpha=0.5, l1=0.4, negative_l1=negative_l1), random.Random(6)
     state, z, n = np.zeros((8, 2), np.float32), [0.0] * 8, [0.0] * 8
     for _ in range(200):
         active = sorted(draw.sample(range(1, 8), 3))
         label = int(2 in active)
         rates = {i: 1 / ((1 + n[i] ** 0.5) / 0.5 + 0.1) for i in active}
-        w = {i: 0 if abs(z[i]) <= 0.4 else -(z[i] - np.sign(z[i]) * 0.4) * rates[i] for i in active}
+        l1 = {i: negative_l1 if z[i] > 0 else 0.4 for i in active}
+        w = {i: 0 if abs(z[i]) <= l1[i] else -(z[i] - np.sign(z[i]) * l1[i]) * rates[i] for i in active}
         gradient = 1 / (1 + np.exp(-sum(w.values()))) - label
         for i in active:
             z[i] += gradient - ((n[i] + gradient**2) ** 0.5 - n[i] ** 0.5) / 0.5 * w[i]
@@ -95,6 +97,23 @@ def test_toxicity_is_sparse_and_independent_of_partitioning(spark):
     assert scores[9001] == scores[9002] < 0.5 < scores[8000]
 
 
+def test_harmless_words_do_not_outvote_an_insult(spark):
+    draw = random.Random(7)
+    harmless = [f"word{n}" for n in range(300)]
+    # The insult is made up for the test. Clean texts are the longer ones, so every harmless word leans their way.
+    rows = [(n, " ".join(draw.sample(harmless, 60) if n % 4 else [*draw.sample(harmless, 5), "grobnik"]))
+            for n in range(200)]
+    labels = frame(spark, [(n, int(n % 4 == 0)) for n in range(200)], LABELS)
+    padded = frame(spark, [(1, " ".join([*harmless, "grobnik"])), (2, " ".join(harmless))])
+
+    def verdicts(ftrl):
+        model = fit_toxicity(frame(spark, rows), labels, features=SMALL, ftrl=ftrl)
+        return [round(row.score) for row in score_toxicity(padded, model).orderBy("doc_id").collect()]
+
+    assert verdicts(Ftrl()) == [1, 0]
+    assert verdicts(Ftrl(l1=0.5, negative_l1=0.5)) == [0, 0]
+
+
 @pytest.mark.parametrize(("fit", "score"), [(fit_neighbours, score_quality), (fit_toxicity, score_toxicity)])
 def test_without_examples_every_score_is_a_half(spark, fit, score):
     model = fit(frame(spark, []), frame(spark, [], LABELS))

@@ -61,15 +61,21 @@ class Features:
 
 @dataclass(frozen=True)
 class Ftrl:
-    """The learning rate ``alpha / (beta + sqrt(n))`` and the penalties."""
+    """The learning rate ``alpha / (beta + sqrt(n))`` and the penalties.
 
-    alpha: float = 4.0
+    Harmless words do not make up for an insult, yet a long text has so many that their chance weights would outvote
+    it. So a weight below zero has an L1 penalty of its own, ``negative_l1``, and needs far more evidence.
+    """
+
+    alpha: float = 2.0
     beta: float = 1.0
     l1: float = 2.5
+    negative_l1: float = 20.0
     l2: float = 0.1
 
     def weights(self, features: np.ndarray, z: np.ndarray, n: np.ndarray) -> np.ndarray:
-        excess = np.maximum(np.abs(z) - np.float32(self.l1) * (features != _BIAS), 0)
+        penalty = np.where(z > 0, np.float32(self.negative_l1), np.float32(self.l1)) * (features != _BIAS)
+        excess = np.maximum(np.abs(z) - penalty, 0)
         return -np.copysign(excess, z) / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
     def learn(self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int) -> None:
