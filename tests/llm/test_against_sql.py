@@ -8,7 +8,8 @@ from zonalog.llm import queries
 @pytest.mark.parametrize(("query", "statement", "table"), [
     (queries.archived_pages, queries.ARCHIVED_PAGES_SQL, "pages"),
     (queries.near_duplicates, queries.NEAR_DUPLICATES_SQL, "documents"),
-], ids=["archived_pages", "near_duplicates"])
+    (queries.source_divergences, queries.SOURCE_DIVERGENCES_SQL, "documents"),
+], ids=["archived_pages", "near_duplicates", "source_divergences"])
 def test_query_returns_what_its_sql_states(spark, query, statement, table):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{data_folder()}/{table}.parquet").create_view(table)

@@ -2,13 +2,28 @@
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
 ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html), each as ``<name>.parquet``.
+The two reports on conversations take a table of turns (conv_id, turn, role, text) instead.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonalog.llm import decontamination, licenses, line_dedup, mixing, near_dedup, pii, quality_rules, toxicity, warc
+from zonalog.llm import (
+    chat_format,
+    decontamination,
+    licenses,
+    line_dedup,
+    mixing,
+    near_dedup,
+    pii,
+    prefix_trie,
+    quality_rules,
+    source_divergence,
+    toxicity,
+    warc,
+)
 from zonalog.llm.columns import word_count
+from zonalog.llm.digests import joined_sha256
 from zonalog.llm.quality_classifier import fit_neighbours, score_quality
 from zonalog.sources.tables import table_path
 from zonalog.workspace import new_folder, save_table
@@ -137,6 +152,75 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_digests(turns: DataFrame, vocabulary_path: str | None = None, **options) -> DataFrame:
+    """Format all conversations, and fingerprint what can be read back from each: its turns and its trained text.
+
+    The digests do not depend on the template, so they show whether two formats of a corpus teach the same. A turn
+    is hashed as its role and its text, each followed by a line break. ``options`` go to ``format_chats``.
+    """
+    template = options.get("template", chat_format.ChatTemplate())
+    vocabulary = chat_format.load_vocabulary(vocabulary_path, template)
+    formatted = chat_format.with_token_counts(chat_format.format_chats(turns, **options), vocabulary, template)
+    read_back = formatted.withColumns({
+        "turns": chat_format.read_turns(F.col("text"), template),
+        "trained": chat_format.trained_text(F.col("text"), F.col("loss_spans")),
+    })
+    lines = F.transform("turns", lambda one: F.format_string("%s\n%s\n", one["role"], F.array_join(one["texts"], "")))
+    texts = {"turns_sha256": F.array_join(lines, ""), "loss_sha256": F.col("trained")}
+    counts = {"n_turns": F.size("turns"), "loss_chars": F.length("trained"), "formatted_chars": F.length("text")}
+    segments = read_back.withColumns(texts | {name: count.cast("long") for name, count in counts.items()})
+    return joined_sha256(
+        segments, ["conv_id"], F.col("segment"), list(texts), is_whole=F.col("is_whole"), sums=[*counts, "n_tokens"]
+    ).select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "n_tokens")
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Describe every node of the conversations' prefix trie, and the words that sharing its subtree would save."""
+    return prefix_trie.with_end_digests(prefix_trie.build_prefix_trie(turns, conversations)).select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"
+    )
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank for every source the other sources of its language by divergence, and the terms that it overuses most."""
+    return source_divergence.audit_sources(_table(spark, data_dir, "documents"))
+
+
+# What ``source_divergences`` returns, by giving every source a row for every kept term.
+SOURCE_DIVERGENCES_SQL = r"""
+WITH texts AS (
+    SELECT row_number() OVER () AS document, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), tokens AS MATERIALIZED (
+    SELECT document, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), kept AS (
+    SELECT lang, term, 1 + 1000000000::HUGEINT * (count(*) + 1) // sum(count(*) + 1) OVER (PARTITION BY lang) AS q
+    FROM tokens GROUP BY lang, term HAVING count(DISTINCT document) >= 3
+), sources AS (
+    SELECT DISTINCT lang, source FROM texts
+), shares AS MATERIALIZED (
+    SELECT lang, source, term, q, coalesce(n, 0) AS uses,
+        1 + 1000000000::HUGEINT * (uses + 1) // sum(uses + 1) OVER (PARTITION BY lang, source) AS p
+    FROM sources JOIN kept USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS n FROM tokens GROUP BY ALL) USING (lang, source, term)
+), sums AS (
+    SELECT a.lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+    FROM shares AS a JOIN shares AS b USING (lang, term) GROUP BY ALL
+), items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang) LEFT JOIN sums USING (lang, source, item)
+    WHERE source <> item
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE uses > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM items
+QUALIFY part = 'pair' OR rank <= 200
+"""
+
 # What ``archived_pages`` returns, for DuckDB over the same table.
 ARCHIVED_PAGES_SQL = """
 WITH payloads AS (

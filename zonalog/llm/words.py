@@ -95,13 +95,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
-def blocks(texts: pa.Array) -> Iterator[pa.Array]:
+def blocks(texts: pa.Array, most_bytes: int = _BLOCK_BYTES, most_texts: int = _BLOCK_TEXTS) -> Iterator[pa.Array]:
     """Cut texts into consecutive blocks of bounded size. A text larger than that is a block of its own."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     start = 0
     while start < len(texts):
-        fitting = int(np.searchsorted(ends, (ends[start - 1] if start else 0) + _BLOCK_BYTES, "right"))
-        stop = min(max(fitting, start + 1), start + _BLOCK_TEXTS)
+        fitting = int(np.searchsorted(ends, (ends[start - 1] if start else 0) + most_bytes, "right"))
+        stop = min(max(fitting, start + 1), start + most_texts)
         yield texts[start:stop]
         start = stop
 
