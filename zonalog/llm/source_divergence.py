@@ -9,6 +9,7 @@ Probabilities are whole parts of ``SCALE`` and everything is summed in integers,
 is divided. With that scale no sum can pass 2**63.
 """
 
+import math
 import string
 from collections.abc import Iterator
 from itertools import pairwise
@@ -33,7 +34,10 @@ _FOLDING = bytes(
 # Large blocks leave fewer partial counts to shuffle.
 _BLOCK_BYTES = 8 * 2**20
 _COUNTS_AT_ONCE = 2**20
-_PARCEL_SCHEMA = "lang string, source string, bucket long, terms string, count array<long>, documents array<long>"
+_PARCEL_SCHEMA = (
+    "lang string, bucket long, terms string, source array<string>, count array<long>, documents array<long>"
+)
+_DOCUMENTS_FOR_ONE_BUCKET = 64
 
 
 def _collapsed(texts: DataFrame) -> DataFrame:
@@ -51,10 +55,11 @@ def _folded(texts: pa.Array) -> pa.Array:
 
 
 def _weighted_counts(block: pa.RecordBatch, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Count the terms of some collapsed texts, and pack them in one parcel per group and bucket of terms."""
+    """Count the terms of some collapsed texts, and pack them in one parcel per lang and bucket of terms."""
     words = split_words(_folded(block["text"]))
     size = max(len(words.vocabulary), 1)
     bucket_of = (hash_strings(words.vocabulary) % np.uint64(buckets)).astype(np.int64)
+    place_of = np.argsort(np.argsort(bucket_of))
     found, occurrences = np.unique(words.owners() * size + words.codes, return_counts=True)
     text, term = np.divmod(found, size)
 
@@ -62,29 +67,28 @@ def _weighted_counts(block: pa.RecordBatch, buckets: int) -> Iterator[pa.RecordB
     first_holder, copies = np.cumsum(holder_counts) - holder_counts, holders.field("copies").to_numpy()
     langs, sources = block["lang"].take(np.repeat(np.arange(len(block)), holder_counts)), holders.field("source")
     lang, source = (pc.dictionary_encode(names).indices.to_numpy().astype(np.int64) for names in (langs, sources))
-    _, example_of, group_of = np.unique(lang * len(holders) + source, return_index=True, return_inverse=True)
 
     # A text that many sources hold multiplies its terms by them, so the product is taken a part at a time.
     cuts = np.flatnonzero(np.diff(np.cumsum(holder_counts[text]) // _COUNTS_AT_ONCE, prepend=-1))
     for low, high in pairwise([*cuts, len(text)]):
         repeats = holder_counts[text[low:high]]
         holder, own_term = ranges(first_holder[text[low:high]], repeats), np.repeat(term[low:high], repeats)
-        keys = (group_of[holder] * buckets + bucket_of[own_term]) * size + own_term
+        parcel = lang[holder] * buckets + bucket_of[own_term]
+        keys = (lang[holder] * size + place_of[own_term]) * (source.max() + 1) + source[holder]
         order = np.argsort(keys)
         firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
         weights = copies[holder]
         documents = np.add.reduceat(weights[order], firsts)
         counts = np.add.reduceat((weights * np.repeat(occurrences[low:high], repeats))[order], firsts)
 
-        parcel, own_term = np.divmod(keys[order[firsts]], size)
-        starts = np.flatnonzero(np.diff(parcel, prepend=-1))
-        offsets = pa.array(np.append(starts, len(parcel)), pa.int32())
-        group, bucket = np.divmod(parcel[starts], buckets)
+        entries = order[firsts]
+        starts = np.flatnonzero(np.diff(parcel[entries], prepend=-1))
+        offsets = pa.array(np.append(starts, len(entries)), pa.int32())
         yield pa.record_batch({
-            "lang": langs.take(example_of[group]),
-            "source": sources.take(example_of[group]),
-            "bucket": bucket,
-            "terms": pc.binary_join(pa.ListArray.from_arrays(offsets, words.vocabulary.take(own_term)), " "),
+            "lang": langs.take(holder[entries[starts]]),
+            "bucket": parcel[entries[starts]] % buckets,
+            "terms": pc.binary_join(pa.ListArray.from_arrays(offsets, words.vocabulary.take(own_term[entries])), " "),
+            "source": pa.ListArray.from_arrays(offsets, sources.take(holder[entries])),
             "count": pa.ListArray.from_arrays(offsets, counts),
             "documents": pa.ListArray.from_arrays(offsets, documents),
         })
@@ -96,7 +100,8 @@ def term_counts(documents: DataFrame, min_documents: int = 3) -> DataFrame:
     A term is a run of ASCII letters and characters beyond ASCII, with A-Z lower-cased. Returns (lang, source, term,
     count, documents), the term's ``lang_count``, and ``is_first`` on one row of each term of a lang.
     """
-    buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A vocabulary grows with about the square root of its corpus (Heaps' law), so buckets keep about the same size.
+    buckets = math.isqrt(documents.count() // _DOCUMENTS_FOR_ONE_BUCKET) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,8 +113,8 @@ def term_counts(documents: DataFrame, min_documents: int = 3) -> DataFrame:
 
     parcels = _collapsed(_filled(documents, *_GROUP, "text")).mapInArrow(count, _PARCEL_SCHEMA)
     # All counts of a term are in one bucket, so nothing is shuffled again once the parcels are unpacked.
-    entries = F.arrays_zip(F.split("terms", " ").alias("term"), "count", "documents")
-    unpacked = parcels.repartition(buckets, "lang", "bucket").select(*_GROUP, "bucket", F.inline(entries))
+    entries = F.arrays_zip(F.split("terms", " ").alias("term"), "source", "count", "documents")
+    unpacked = parcels.repartition(buckets, "lang", "bucket").select("lang", "bucket", F.inline(entries))
     counted = unpacked.groupBy("term", "bucket", *_GROUP).agg(
         F.sum("count").alias("count"), F.sum("documents").alias("documents")
     )
