@@ -197,3 +197,45 @@ def loaded(lines, file_format):
             reading = {"is_valid": False, **NOTHING}
         rows.append({**pick(line, "archive_label", "subscriber", "line_no"), **reading})
     return rows
+
+
+def in_all_formats(messages, label=DEFAULT_LABEL):
+    """Give the archived records as each format returns them: CSV has no null text, and SQL no null flag."""
+    rows = []
+    for message in archived(messages, label):
+        record = {name: message[name] for name in FIELD_NAMES}
+        texts = {name: record[name] or "" for name in FIELD_NAMES if FIELD[name].is_text}
+        changes = {"json": {}, "csv": texts, "sql": {"activo": bool(record["activo"])}}
+        rows += [{"file_format": file_format, **record, **changed} for file_format, changed in changes.items()]
+    return rows
+
+
+def journal(*sessions):
+    """Give the journal of sessions that are each a list of batches of messages."""
+    rows, batch_no = [], 0
+    for session_no, batches in enumerate(sessions, 1):
+        so_far = 0
+        for batch in map(checked, batches):
+            batch_no, so_far = batch_no + 1, so_far + len(batch)
+            for topic, partition in {(row["topic"], row["msg_partition"]) for row in batch}:
+                own = [row for row in batch if (row["topic"], row["msg_partition"]) == (topic, partition)]
+                offsets, refused = [row["msg_offset"] for row in own], sum(bool(row["reason"]) for row in own)
+                rows.append({
+                    "batch_no": batch_no, "topic": topic, "msg_partition": partition, "session_no": session_no,
+                    "first_offset": min(offsets), "last_offset": max(offsets), "received": len(own),
+                    "archived": len(own) - refused, "rejected": refused, "session_received": so_far,
+                })
+    return rows
+
+
+def line_fates(lines, label):
+    """Parse every line, and say whether erasing a label keeps it, erases it or sets it aside."""
+    fates = []
+    for line in lines:
+        fates.append("kept")
+        for reading in loaded([line], line["file_format"]) if line["file_format"] in ("json", "csv", "sql") else []:
+            if reading["is_valid"] and reading["demo_id"] == label:
+                fates[-1] = "erased"
+            elif not reading["is_valid"] and label in line["line_text"]:
+                fates[-1] = "set_aside"
+    return fates

@@ -56,6 +56,19 @@ def tables(request):
     return Tables(os.path.join(os.environ["TEST_DATA_DIR"], request.param))
 
 
+@pytest.fixture
+def deliver(tmp_path):
+    """Add a named file of messages to the log in the test's folder. It appears at once, for running queries too."""
+
+    def add(name, messages):
+        odd_tables.write_table(tmp_path / "arriving.parquet", "zone_messages", messages)
+        target = tmp_path / "log" / f"{name}.parquet"
+        target.parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "arriving.parquet").rename(target)
+
+    return add
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

@@ -6,7 +6,18 @@ from collections import Counter
 from datetime import datetime, timedelta
 from itertools import groupby
 
-from tests.brute_force import archived, checked, chronology, decoded, fits, in_zones, income_in_cents, loaded, misfits
+from tests.brute_force import (
+    archived,
+    checked,
+    chronology,
+    decoded,
+    fits,
+    in_zones,
+    income_in_cents,
+    line_fates,
+    loaded,
+    misfits,
+)
 from tests.support import grouped, mean, pick
 from zonalog.schema import FIELD, FIELD_NAMES, PARTITION, PERSON_KEY, POSITION, TYPED_FIELDS
 from zonalog.vocabulary import ZONE_OF_TOPIC, ZONE_TOPICS
@@ -356,6 +367,21 @@ def repair_archives(tables):
     return kept
 
 
+def erase_run_label(tables):
+    def receipt(table, file, fates):
+        return {
+            "source_table": table, **dict(zip(keys, file)), "rows_before": len(fates), "erased": fates.count("erased"),
+            "set_aside": fates.count("set_aside"), "rows_after": fates.count("kept"),
+        }
+
+    keys, label = ("archive_label", "subscriber", "file_format"), "presentacion_1"
+    files = grouped(tables.rows("archive_lines"), *keys)
+    people = ["erased" if row["demo_id"] == label else "kept" for row in tables.rows("personas_demo")]
+    return [receipt("archive_lines", file, line_fates(lines, label)) for file, lines in files.items()] + [
+        receipt("personas_demo", [None] * 3, people)
+    ]
+
+
 def ingest_progress(tables):
     rows = []
     for messages in grouped(decoded(_log(tables)), *PARTITION).values():

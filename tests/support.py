@@ -85,3 +85,7 @@ def final_plan(result):
     execution = result._jdf.queryExecution()
     execution.executedPlan().execute().count()
     return execution.executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+class Killed(BaseException):
+    """Stands for the death of the process: no handler of the library catches it or tidies up after it."""

@@ -7,7 +7,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
-from tests.odd_tables import write_table
 from tests.support import as_dicts, assert_same_rows, grouped, pick
 from zonalog.schema import FIELD_NAMES, POSITION, TEXT_FIELDS
 from zonalog.sources.logs import LATEST, FolderLog
@@ -18,21 +17,12 @@ ANA = Subscriber("censo", "ana")
 
 
 class CrashingArchive(Archive):
-    """Writes the CSV files of a batch and then fails before they are put in place."""
-
-    def write_format(self, file_format, records, batch_id):
-        def write_and_crash(path):
-            WRITERS[file_format](records, path)
-            raise OSError("disk lost")
+    """Writes the CSV files of a batch and then fails before they are committed."""
 
+    def write_format(self, file_format, records, path):
+        super().write_format(file_format, records, path)
         if file_format == "csv":
-            self.folder.add_once("csv/never", write_and_crash)
-        super().write_format(file_format, records, batch_id)
-
-
-@pytest.fixture
-def deliver(tmp_path):
-    return lambda name, messages: write_table(tmp_path / "log" / f"{name}.parquet", "zone_messages", messages)
+            raise OSError("disk lost")
 
 
 @pytest.fixture

@@ -1,7 +1,11 @@
+import signal
+from pathlib import Path
+
 import pytest
 
 from zonalog.cli import main
 from zonalog.plans.catalog import JOBS
+from zonalog.sources.logs import FolderLog
 from zonalog.sources.tables import table_path
 
 
@@ -41,3 +45,37 @@ def test_jobs_are_listed_and_run_by_name(spark, run, odd, tmp_path):
     run("job", "domain_violations", "--data", odd.path, "--output", tmp_path / "rows", "--save", tmp_path / "report")
     assert spark.read.parquet(f"{tmp_path}/report").count() == 11
     assert "failed_fields" in spark.read.parquet(f"{tmp_path}/rows").columns
+
+
+def test_archives_are_shared_inspected_and_compacted(run, tmp_path):
+    log, place = ("--log", tmp_path / "log"), ("--output", tmp_path / "archives", "--label", "trial")
+    for _ in range(2):
+        assert run("produce", *log, "--count", 30, "--step", 20).count("sent_up_to") == 2
+        shown = run("archive-all", *log, *place, "--start", "earliest", "--once", "--subscribers", "Ana", "luis")
+    assert "luis received 30 messages in session 2; position saved" in shown
+    ana = (*place, "--subscriber", "ana")
+    assert "messages_per_second" in run("journal", *ana)
+    assert "0 are obsolete" in run("compact", *ana) and run("files", "obsolete", *ana) == ""
+    (file,) = run("files", "csv", *ana).splitlines()
+    assert len(Path(file).read_text().splitlines()) == 61
+
+
+def test_stopped_runs_are_finished_and_a_label_is_erased(run, odd, tmp_path):
+    finish = ("finish-runs", "--data", odd.path, "--log", tmp_path / "log", "--output", tmp_path / "runs")
+    assert "distinct_ids" in run(*finish) and "sent 0 (" in run(*finish)
+    assert "personas_demo" in run("erase", "censo", "--data", odd.path, "--output", tmp_path / "purged")
+
+
+def test_an_interrupted_run_finishes_its_step_and_is_carried_on(spark, run, tmp_path, monkeypatch):
+    append = FolderLog.append
+
+    def interrupted(log, messages, token):
+        signal.raise_signal(signal.SIGINT)
+        return append(log, messages, token)
+
+    produce = ["produce", "--log", f"{tmp_path}/log", "--output", f"{tmp_path}/run", "--count", "25", "--step", "10"]
+    with monkeypatch.context() as patch:
+        patch.setattr(FolderLog, "append", interrupted)
+        assert main(produce, spark) == 130
+    assert FolderLog(spark, tmp_path / "log").read().count() == 10
+    assert "sent 15 (" in run(*produce)

@@ -3,8 +3,8 @@ import pytest
 from tests import odd_tables
 from zonalog.plans.catalog import JOBS
 
-# These report on a fixed list of topics, fields or keys, whatever the tables hold.
-FIXED_ROWS = {"publish_archive_analyze": 5, "domain_violations": 11, "payload_key_profile": 16}
+# These report on a fixed list of topics, fields, keys or tables, whatever the tables hold.
+FIXED_ROWS = {"publish_archive_analyze": 5, "domain_violations": 11, "payload_key_profile": 16, "erase_run_label": 1}
 
 
 @pytest.fixture(scope="module")

@@ -153,3 +153,16 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark, settings):
         (n, n % 3 == 0 or n % 2 == 0 or None) for n in range(30_000)
     ]
     assert max(Counter(row.task for row in joined).values()) < 2_000
+
+
+@pytest.mark.parametrize("sizes", [None, "count"])
+def test_no_task_holds_all_rows_of_a_salted_key(spark, settings, sizes):
+    settings({
+        HOT_KEY_SETTING: "100", BROADCAST_LIMIT_SETTING: "-1", "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    })
+    rows = spark.range(9000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
+    joined = join_salted(rows, rows.groupBy("key").count(), ["key"], F.col("id"), sizes=sizes and F.col(sizes))
+    found = joined.select("key", "count", F.spark_partition_id().alias("task")).collect()
+    assert len(found) == 9000 and all(row["count"] == (1 if row.key else 3000) for row in found)
+    assert len({row.task for row in found if row.key == 0}) > 4

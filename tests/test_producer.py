@@ -1,4 +1,5 @@
 import json
+import random
 import re
 from collections import Counter
 from datetime import datetime
@@ -13,7 +14,7 @@ from zonalog.plans import publishing
 from zonalog.schema import FIELD_NAMES, PARTITION, POSITION
 from zonalog.sources import logs
 from zonalog.sources.tables import SCHEMAS, read_table, stream_table
-from zonalog.streaming import producer
+from zonalog.streaming import producer, runs
 from zonalog.streaming.outbox import OutboxPublisher
 from zonalog.vocabulary import CATEGORIES, RANGES, ZONE_TOPICS, ZONES
 
@@ -53,16 +54,16 @@ def test_draws_are_uniform_over_their_domains_and_independent(spark):
 
 
 def test_the_seed_alone_decides_the_draws(spark, monkeypatch):
-    runs = runs_of(spark, 2_345, 0, 7)
-    whole = as_dicts(generating.generate_people(runs, seed=3))
+    three = runs_of(spark, 2_345, 0, 7)
+    whole = as_dicts(generating.generate_people(three, seed=3))
     monkeypatch.setattr(generating, "_IDS_PER_PIECE", 7)
     monkeypatch.setattr(generating, "_PIECES_PER_SPAN", 9)
-    assert_same_rows(generating.generate_people(runs.repartition(3), seed=3), whole)
-    assert generating.generate_people(runs, seed=4).intersect(generating.generate_people(runs, seed=3)).count() == 0
+    assert_same_rows(generating.generate_people(three.repartition(3), seed=3), whole)
+    assert generating.generate_people(three, seed=4).intersect(generating.generate_people(three, seed=3)).count() == 0
 
 
 def test_a_run_reports_totals_per_topic_and_at_every_full_thousand(spark, tmp_path):
-    report, totals = producer.produce(spark, logs.FolderLog(spark, tmp_path / "log"), f"{tmp_path}/totals", count=2_502)
+    report, totals = runs.produce(spark, logs.FolderLog(spark, tmp_path / "log"), f"{tmp_path}/totals", count=2_502)
     assert list(report.sent_by_topic.values()) == [501, 501, 500, 500, 500]
     assert report.failed == 0 and report.elapsed_seconds > 0
     assert sorted(totals.drop("run_id").collect()) == [(1000, *[200] * 5), (2000, *[400] * 5)]
@@ -88,16 +89,57 @@ def test_appends_keep_keys_together_and_offsets_dense(spark, odd, tmp_path):
     assert all(tuple(json.loads(row["msg_value"])) == FIELD_NAMES for row in messages)
 
 
+def numbered_messages(spark):
+    """Messages whose value is their place in the input, in several tasks."""
+    topic = F.when(F.col("id") % 3 == 0, ZONE_TOPICS[0]).otherwise(ZONE_TOPICS[1]).alias("topic")
+    as_bytes = {"msg_key": F.col("id") % 7, "msg_value": F.col("id")}
+    columns = (value.cast("string").cast("binary").alias(name) for name, value in as_bytes.items())
+    return spark.range(3000, numPartitions=5).select(topic, *columns)
+
+
+def check_dense(log, count):
+    messages = as_dicts(log.read())
+    assert sorted(int(row["msg_value"]) for row in messages) == list(range(count))
+    for rows in grouped(messages, *PARTITION).values():
+        assert sorted(row["msg_offset"] for row in rows) == list(range(len(rows)))
+    return messages
+
+
+def test_payloads_are_made_once_and_keep_their_order(spark, tmp_path):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("binary", useArrow=False)
+    def costly(value):
+        made.add(1)
+        return value
+
+    log = logs.FolderLog(spark, tmp_path / "log")
+    stored = log.append(numbered_messages(spark).withColumn("msg_value", costly("msg_value")))
+    assert made.value == 3000 and stored == {ZONE_TOPICS[0]: 1000, ZONE_TOPICS[1]: 2000}
+    for rows in grouped(check_dense(log, 3000), *PARTITION).values():
+        values = [int(row["msg_value"]) for row in sorted(rows, key=lambda row: row["msg_offset"])]
+        assert values == sorted(values)
+
+
+def test_offsets_stay_dense_when_tasks_get_other_rows_than_were_counted(spark, tmp_path, caplog):
+    # Every evaluation deals the rows anew, as a retry after a shuffle without a fixed order may.
+    anew = F.udf(lambda _: random.randrange(4), "int", useArrow=False).asNondeterministic()
+    log = logs.FolderLog(spark, tmp_path / "log")
+    log.append(numbered_messages(spark).withColumn("task", anew("msg_key")).repartition(4, "task").drop("task"))
+    check_dense(log, 3000)
+    assert "dealt to other tasks" in caplog.text and not list((tmp_path / "log" / "_drafts").iterdir())
+
+
 def test_a_failed_write_raises_and_reports_the_failed_sends(spark, tmp_path):
     (tmp_path / "file").write_text("not a folder")
     with pytest.raises(producer.PublishError) as failure:
-        producer.produce(spark, logs.FolderLog(spark, tmp_path / "file" / "log"), f"{tmp_path}/totals", count=7)
-    assert failure.value.report.failed == 7 and not (tmp_path / "totals").exists()
+        runs.produce(spark, logs.FolderLog(spark, tmp_path / "file" / "log"), f"{tmp_path}/totals", count=7)
+    assert failure.value.report.failed == 7 and not (tmp_path / "totals" / "steps").exists()
 
 
 def test_how_much_of_a_failed_write_a_broker_stored_is_unknown(spark, tmp_path):
     with pytest.raises(producer.PublishError, match="unknown number failed"):
-        producer.produce(spark, logs.KafkaLog(spark, "nowhere.invalid:9092"), f"{tmp_path}/totals", count=7)
+        runs.produce(spark, logs.KafkaLog(spark, "nowhere.invalid:9092"), f"{tmp_path}/totals", count=7)
 
 
 def test_an_outage_and_a_crash_neither_lose_nor_double_a_send(spark, odd, tmp_path):

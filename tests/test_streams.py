@@ -9,6 +9,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tests import brute_force, expected, odd_tables
@@ -19,14 +20,17 @@ from zonalog.plans import live
 from zonalog.plans.catalog import JOBS
 from zonalog.plans.sql import statements
 from zonalog.schema import PARTITION, PERSON_KEY, POSITION
-from zonalog.sources.folders import Folder, batch_name
+from zonalog.sources.folders import Folder
 from zonalog.sources.logs import FolderLog
+from zonalog.sources.manifests import batch_ids, batch_name
 from zonalog.sources.tables import BATCH_BYTES_SETTING, read_table
 from zonalog.streaming import monitors
 from zonalog.streaming.analytics import STATE_RESULT, ZONE_RESULT, LiveAnalytics
 from zonalog.streaming.hourly import HourlyTable, hours_of
-from zonalog.streaming.live_table import UpdatedTable
-from zonalog.streaming.running import wait_for, with_sized_state
+from zonalog.streaming.live_table import LiveTable, UpdatedTable
+from zonalog.streaming.progress import ProgressTable
+from zonalog.streaming.running import copy_session, wait_for, with_sized_state
+from zonalog.workspace import shared_folder
 
 
 @pytest.fixture
@@ -228,7 +232,7 @@ def test_a_very_late_row_opens_only_the_batches_of_its_hour(spark, tmp_path):
         table.add(rows, batch_id)
     found = table.during(hours_of(batches[2].union(batches[49]), F.col("time")), before=50)
     assert found.count() == 2 and {
-        path.split("/")[-2] for path in found.inputFiles()
+        path.split("/")[-2].partition(".")[0] for path in found.inputFiles()
     } == {batch_name(2), batch_name(49)}
 
 
@@ -282,3 +286,49 @@ def test_progress_and_alerts_are_logged(spark, odd, caplog):
     assert caplog.text.count("last offset") == partitions
     assert live.stream_reject_alerts(spark, odd.path).where("is_alert").count() > 0
     assert any(record.levelno == logging.WARNING and "refused" in record.message for record in caplog.records)
+
+
+def test_live_queries_start_in_a_session_that_was_asked_for_again_with_core_settings(spark, odd, tmp_path):
+    again = spark.newSession()
+    # This is what a second ``getOrCreate`` does, but to a session that no other test uses.
+    asked = {"spark.executor.memory": "3g", "spark.checkpoint.dir": f"{tmp_path}/shared", BATCH_BYTES_SETTING: "12345"}
+    try:
+        again = SparkSession(spark.sparkContext, again._jsparkSession, asked)
+        own = copy_session(again)
+        assert (shared_folder(own), own.conf.get(BATCH_BYTES_SETTING)) == (f"{tmp_path}/shared", "12345")
+        assert_same_rows(live.ingest_progress(again, odd.path), expected.ingest_progress(odd))
+    finally:
+        SparkSession(spark.sparkContext, spark._jsparkSession)
+
+
+def test_the_rows_per_batch_add_up_to_the_messages_received(spark, odd, in_instalments, tmp_path):
+    received = sum(row.received for row in in_instalments("ingest_progress").collect())
+    batches = sorted(ProgressTable(Folder(spark, tmp_path / "out")).read().collect())
+    thirds = [len(brute_force.in_zones(odd.rows("zone_messages")[third::3])) for third in range(3)]
+    assert [(row.batch_id, row.messages) for row in batches] == list(enumerate(thirds)) and sum(thirds) == received
+    assert len({row.run_id for row in batches}) == 3
+    for row in batches:
+        assert 0 < row.writing_seconds <= row.seconds and row.started_at is not None
+        assert row.messages_per_second == pytest.approx(row.messages / row.seconds)
+
+
+def test_old_versions_of_a_live_table_expire(spark, odd, three_batches, tmp_path, monkeypatch):
+    monkeypatch.setattr(LiveTable, "_snapshots_kept", 1)
+    counts = three_batches.groupBy(*PARTITION).count()
+    whole = LiveTable("whole", counts, f"{tmp_path}/whole").catch_up()
+    updated = UpdatedTable("updated", counts, f"{tmp_path}/updated", PARTITION, snapshot_every=1).catch_up()
+    assert_same_rows(whole, updated)
+    assert sum(row["count"] for row in whole.collect()) == len(brute_force.in_zones(odd.rows("zone_messages")))
+    folders = ("whole/snapshots", "updated/snapshots", "updated/changes")
+    assert [batch_ids(Folder(spark, tmp_path / name).names()) for name in folders] == [[2], [1, 2], [1, 2]]
+
+
+def test_a_batch_opens_only_the_buckets_of_its_own_people(spark, tmp_path):
+    crowd = [message(number, demo_id=f"run {number}", id_persona=1) for number in range(640)]
+    for name, messages in (("crowd", crowd), ("one", [message(1000, 1, demo_id="run 7", id_persona=2)])):
+        odd_tables.write_table(tmp_path / "log" / f"{name}.parquet", "zone_messages", messages)
+        people = monitors.current_people(FolderLog(spark, tmp_path / "log").stream(), f"{tmp_path}/out")
+        people.catch_up()
+    opened = people.neighbours(1)
+    assert len(opened.inputFiles()) == 1 and "run 7" in {row.demo_id for row in opened.collect()}
+    assert opened.count() < 30 and people.read().count() == 641

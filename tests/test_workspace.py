@@ -1,9 +1,9 @@
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from zonalog import workspace
+from zonalog.operators.joining import as_lookup
 from zonalog.plans.catalog import JOBS
 from zonalog.sources.folders import Folder
 
@@ -38,23 +38,29 @@ def test_only_stages_made_inside_are_temporary(spark):
     assert kept.count() == 3
 
 
-def test_a_folder_is_added_whole_and_only_once(spark, tmp_path):
-    def write_and_fail(path):
-        Folder(spark, f"{path}/half").write_text("half")
-        raise OSError("disk lost")
+def test_lookups_end_with_their_job_also_when_made_on_other_threads(spark):
+    checkpoints = Folder(spark, spark.sparkContext.getCheckpointDir())
+    before = set(checkpoints.names())
+    with workspace.temporary_stages(spark):
+        (files,) = workspace.side_by_side(spark, [lambda: as_lookup(spark.range(3)).inputFiles()])
+    assert files and not any(Folder(spark, file).exists() for file in files)
+    assert set(checkpoints.names()) <= before
+
 
-    folder = Folder(spark, tmp_path)
-    with pytest.raises(OSError, match="disk lost"):
-        folder.add_once("batch", write_and_fail)
-    assert not any(path.is_file() for path in tmp_path.rglob("*"))
-    assert folder.add_once("batch", lambda path: Folder(spark, f"{path}/data").write_text("first"))
-    assert not folder.add_once("batch", write_and_fail)
-    assert folder.names() == ["batch"] and Path(tmp_path, "batch", "data").read_text() == "first"
+def test_only_paths_that_this_run_has_made_up_are_removed(spark, tmp_path):
+    given = Folder(spark, tmp_path)
+    own = given.fresh("own-")
+    for folder in (given, own):
+        (folder / "data").write_text("kept")
+    for path in (given, given / "data", own / "../data"):
+        path.discard()
+    own.discard()
+    assert given.names() == ["data"]
 
 
 @pytest.mark.parametrize("name", [
-    "adjusted_state_income", "end_to_end_latency", "fuzzy_person_matching", "person_identity_clusters",
-    "publish_people", "repair_archives", "repair_rejected_messages", "run_summary",
+    "adjusted_state_income", "end_to_end_latency", "erase_run_label", "fuzzy_person_matching",
+    "person_identity_clusters", "publish_people", "repair_archives", "repair_rejected_messages", "run_summary",
 ])
 def test_jobs_leave_no_stages_behind(spark, odd, monkeypatch, tmp_path, name):
     workspace.shared_folder(spark)

@@ -3,26 +3,30 @@
 import argparse
 import getpass
 import logging
+import math
 import os
 import signal
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zonalog.operators.sending import REPORT_EVERY, with_reached_ids
 from zonalog.operators.subscriptions import end_positions
-from zonalog.plans import catalog
+from zonalog.plans import archives, catalog
 from zonalog.session import start_session
 from zonalog.sources.logs import EARLIEST, LATEST, MessageLog, open_log
-from zonalog.sources.tables import SCHEMAS
-from zonalog.streaming import monitors, producer, system
+from zonalog.sources.tables import SCHEMAS, read_table
+from zonalog.streaming import monitors, producer, runs, system
 from zonalog.streaming.analytics import LiveAnalytics
-from zonalog.streaming.archiver import Archive, Subscriber
-from zonalog.streaming.running import wait_for
+from zonalog.streaming.archiver import WRITERS, Archive, Subscriber, Upkeep
+from zonalog.streaming.running import deferred_interrupt, wait_for
+from zonalog.streaming.subscribers import SharedArchiver
 from zonalog.vocabulary import DEFAULT_LABEL, DEFAULT_RECORD_COUNT, ZONE_TOPICS
 from zonalog.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 
+_REPORTS_PER_RUN = 10
 _MONITORS = {
     monitor.__name__: monitor
     for monitor in (
@@ -47,24 +51,84 @@ def _records(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return spark.read.schema(SCHEMAS["person_outbox"]).parquet(options.records)
 
 
+def _send_runs(planned: DataFrame, step: int | None, options: argparse.Namespace) -> runs.RunPublisher:
+    def show(progress: DataFrame) -> None:
+        totals = progress.groupBy("run_id", "sent_up_to").pivot("topic", list(ZONE_TOPICS)).max("sent")
+        totals.orderBy("run_id").show(options.rows, truncate=False)
+
+    spark = planned.sparkSession
+    publisher = runs.RunPublisher(spark, _log(spark, options), _output(spark, options))
+    if not publisher.plan(planned, step_records=step):
+        logger.info("carrying on with what was planned there: %d records are left", publisher.remaining())
+    with deferred_interrupt(publisher.request_stop):
+        print(publisher.publish(show))
+    return publisher
+
+
 def _produce(spark: SparkSession, options: argparse.Namespace) -> None:
-    totals_path = f"{_output(spark, options)}/running_totals"
-    report, totals = producer.produce(
-        spark, _log(spark, options), totals_path, options.label, options.count, options.seed
-    )
-    totals.orderBy("id_persona").drop("run_id").show(options.rows, truncate=False)
-    print(report)
+    step = options.step or max(math.ceil(options.count / _REPORTS_PER_RUN / REPORT_EVERY), 1) * REPORT_EVERY
+    publisher = _send_runs(runs.new_run(spark, options.label, options.count, options.seed), step, options)
+    publisher.running_totals().orderBy("id_persona").drop("run_id").show(options.rows, truncate=False)
+
+
+def _finish_runs(spark: SparkSession, options: argparse.Namespace) -> None:
+    stopped = with_reached_ids(*(read_table(spark, options.data, name) for name in ("producer_runs", "send_log")))
+    found = _send_runs(stopped, options.step, options).reconcile()
+    found.where("published > 0 OR reported > 0").orderBy("run_id", "topic").show(options.rows, truncate=False)
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     print(producer.publish(_records(spark, options), _log(spark, options), f"{_output(spark, options)}/unroutable"))
 
 
+def _open_archive(spark: SparkSession, options: argparse.Namespace, **settings) -> Archive:
+    return Archive(spark, options.output, Subscriber(options.label, options.subscriber), **settings)
+
+
+def _archive_settings(options: argparse.Namespace) -> dict:
+    return {"compression": options.compression, "upkeep": Upkeep(options.compact_every or None)}
+
+
 def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
-    archive = Archive(spark, options.output, Subscriber(options.label, options.subscriber), options.compression)
+    archive = _open_archive(spark, options, **_archive_settings(options))
     logger.info("archiving as %s in %s", archive.subscriber.group_id, archive.folder.path)
-    wait_for(archive.subscribe(_log(spark, options), options.start, follow=not options.once))
-    print(f"received {archive.received} messages")
+    try:
+        wait_for(archive.subscribe(_log(spark, options), options.start, follow=not options.once))
+    finally:
+        print(archive.report())
+
+
+def _archive_all(spark: SparkSession, options: argparse.Namespace) -> None:
+    subscribers = [Subscriber(options.label, name) for name in options.subscribers]
+    archiver = SharedArchiver(spark, options.output, subscribers, **_archive_settings(options))
+    try:
+        archiver.run(_log(spark, options), options.start, follow=not options.once)
+    finally:
+        for subscriber, archive in archiver.archives.items():
+            print(subscriber.name, archive.report())
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    archive = _open_archive(spark, options, compression=options.compression)
+    done = archive.compact()
+    print(f"replaced {done.files} files of {done.bytes} bytes; {len(archive.obsolete())} are obsolete")
+
+
+def _files(spark: SparkSession, options: argparse.Namespace) -> None:
+    archive = _open_archive(spark, options)
+    for path in archive.obsolete() if options.which == "obsolete" else archive.files(options.which):
+        print(path)
+
+
+def _journal(spark: SparkSession, options: argparse.Namespace) -> None:
+    archive = _open_archive(spark, options)
+    for table in (archive.journal(), archive.throughput()):
+        table.orderBy(table["batch_no"].desc(), *table.columns[1:3]).show(options.rows, truncate=False)
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    receipt = archives.erase_run_label(spark, options.data, _output(spark, options), options.label)
+    receipt.orderBy(receipt["erased"].desc(), *receipt.columns[:4]).show(options.rows, truncate=False)
 
 
 def _analyze(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -109,7 +173,10 @@ def _setting(text: str) -> tuple[str, str]:
 
 def _option_groups() -> dict[str, argparse.ArgumentParser]:
     """Declare the options that several commands share."""
-    names = ("session", "log", "output", "label", "subscriber", "records", "topics", "stream")
+    names = (
+        "session", "log", "output", "label", "subscriber", "records", "topics", "stream", "data", "archives", "codec",
+        "upkeep",
+    )
     groups = {name: argparse.ArgumentParser(add_help=False) for name in names}
     settings = {"type": _setting, "action": "append", "default": [], "metavar": "KEY=VALUE"}
     label = os.environ.get("DEMO_ID", DEFAULT_LABEL)
@@ -127,6 +194,12 @@ def _option_groups() -> dict[str, argparse.ArgumentParser]:
     groups["topics"].add_argument("--topics", nargs="+", default=ZONE_TOPICS, help="(default: the five zone topics)")
     groups["stream"].add_argument("--start", choices=(LATEST, EARLIEST), default=LATEST, help="for a new reader")
     groups["stream"].add_argument("--once", action="store_true", help="stop after catching up instead of waiting")
+    groups["data"].add_argument("--data", required=True, help="folder that holds the tables")
+    groups["archives"].add_argument("--output", required=True, help="folder that holds all subscribers' archives")
+    groups["codec"].add_argument("--compression", help="codec for the three formats, such as gzip (default: none)")
+    groups["upkeep"].add_argument(
+        "--compact-every", type=int, default=Upkeep.every, metavar="BATCHES", help="0 for never (default: %(default)s)"
+    )
     return groups
 
 
@@ -142,24 +215,38 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     reading = ("log", "topics", "stream", "output")
+    archiving = ("log", "stream", "archives", "codec", "upkeep", "label")
+    one_archive = ("archives", "label", "subscriber")
     count = os.environ.get("TOTAL_REGISTROS", DEFAULT_RECORD_COUNT)
 
     produce = command("produce", _produce, "generate a run of records and publish it", "log", "label", "output")
     produce.add_argument("--count", type=int, default=count, help="records to generate (default: %(default)s)")
     produce.add_argument("--seed", type=int, help="makes the run repeatable (default: from the clock)")
+    produce.add_argument("--step", type=int, help="records to send between two reports (default: a tenth of all)")
+    command(
+        "finish-runs", _finish_runs, "publish the remaining ids of the runs that stopped early", "data", "log", "output"
+    ).add_argument("--step", type=int, help=f"records to send between two reports (default: {runs.STEP_SETTING})")
     command("publish", _publish, "route and publish stored records", "records", "log", "output")
-    archive = command("archive", _archive, "archive as JSON Lines, CSV and SQL", "log", "label", "subscriber", "stream")
-    archive.add_argument("--output", required=True, help="folder that holds all subscribers' archives")
-    archive.add_argument("--compression", help="codec for the three formats, such as gzip (default: plain text)")
+    command("archive", _archive, "archive as JSON Lines, CSV and SQL", *archiving, "subscriber")
+    command(
+        "archive-all", _archive_all, "archive for several subscribers, parsing each message once", *archiving
+    ).add_argument("--subscribers", nargs="+", required=True, metavar="NAME")
+    command("compact", _compact, "pack an archive's small files into large ones", *one_archive, "codec")
+    command(
+        "files", _files, "list the files of one format of an archive, or those that may be deleted", *one_archive
+    ).add_argument("which", choices=(*WRITERS, "obsolete"))
+    command("journal", _journal, "show what an archive's latest batches saved, and how fast", *one_archive)
     command("analyze", _analyze, "show records per zone and mean income per state, live", *reading)
     command(
         "monitor", _monitor, "keep and show one of the other live tables", *reading
     ).add_argument("name", choices=_MONITORS)
     command("offsets", _offsets, "list the log's partitions and where each ends", "log", "topics")
     command("run-all", _run_all, "publish, archive and count", "records", "log", "label", "subscriber", "output")
-    job = command("job", _job, "run a named job over a data folder", "output")
+    command(
+        "erase", _erase, "copy the person table and the archives without one run label", "data", "output"
+    ).add_argument("label", help="the run label to erase")
+    job = command("job", _job, "run a named job over a data folder", "data", "output")
     job.add_argument("name", choices=catalog.JOBS, metavar="name", help="see the jobs command")
-    job.add_argument("--data", required=True, help="folder that holds the tables")
     job.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table instead of printing it")
     commands.add_parser("jobs", help="list the named jobs")
     return parser
@@ -178,6 +265,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         spark = start_session(f"zonalog {options.command}", options.local, dict(options.conf))
         # PySpark's own handler cancels all jobs, which would make a running batch fail rather than stop.
         signal.signal(signal.SIGINT, signal.default_int_handler)
+        # Py4J would print every error of a batch a second time, and also the interruption by which a query stops.
+        logging.getLogger("py4j").setLevel(logging.CRITICAL)
     try:
         options.run(spark, options)
     except KeyboardInterrupt:

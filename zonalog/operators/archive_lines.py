@@ -102,16 +102,23 @@ def parse_sql(lines: DataFrame, column: str, fields: Sequence[str] = FIELD_NAMES
     return _parse_list(lines, values, _SQL, fields)
 
 
-def load(lines: DataFrame, file_format: str, fields: Sequence[str] = FIELD_NAMES) -> DataFrame:
-    """Parse the record lines of one format, passing over empty lines, headers, comments and table definitions."""
+PARSERS = {"json": parse_json, "csv": parse_csv, "sql": parse_sql}
+
+
+def is_record_line(file_format: str) -> Column:
+    """Tell whether a line is of a format and meant as a record: no empty line, header, comment or table definition."""
     text = F.col("line_text")
-    parse, is_furniture = {
-        "json": (parse_json, F.lit(False)),
-        "csv": (parse_csv, text == CSV_HEADER),
-        "sql": (parse_sql, text.startswith("--") | text.startswith("CREATE TABLE")),
+    is_furniture = {
+        "json": F.lit(False),
+        "csv": text == CSV_HEADER,
+        "sql": text.startswith("--") | text.startswith("CREATE TABLE"),
     }[file_format]
-    records = lines.where((F.col("file_format") == file_format) & (text != "") & ~is_furniture)
-    return parse(records, "line_text", fields)
+    return (F.col("file_format") == file_format) & (text != "") & ~is_furniture
+
+
+def load(lines: DataFrame, file_format: str, fields: Sequence[str] = FIELD_NAMES) -> DataFrame:
+    """Parse the record lines of one format."""
+    return PARSERS[file_format](lines.where(is_record_line(file_format)), "line_text", fields)
 
 
 def reconcile_formats(lines: DataFrame) -> DataFrame:

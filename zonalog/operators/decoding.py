@@ -100,7 +100,7 @@ def validate(messages: DataFrame, fields: Sequence[str] = FIELD_NAMES, text: Col
     return _strictly(messages, payload_text() if text is None else text, fields, F.col("_parsed"))
 
 
-def _default(name: str, label: str) -> Column:
+def _default(name: str, label: str | None) -> Column:
     if name == "demo_id":
         return F.lit(label)
     if name in ("topic_destino", "zona"):
@@ -108,7 +108,7 @@ def _default(name: str, label: str) -> Column:
     return F.lit("") if FIELD[name].is_text else F.lit(0).cast(FIELD[name].type)
 
 
-def normalize(messages: DataFrame, fields: Sequence[str] = FIELD_NAMES, label: str = DEFAULT_LABEL) -> DataFrame:
+def normalize(messages: DataFrame, fields: Sequence[str] = FIELD_NAMES, label: str | None = DEFAULT_LABEL) -> DataFrame:
     """Validate messages and give the accepted ones a default for each key that they lack.
 
     The defaults are ``label`` for demo_id, the message's topic for topic_destino and zona, and otherwise 0,

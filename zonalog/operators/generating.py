@@ -33,7 +33,7 @@ _PLACE_ENDINGS = ("del Río", "del Monte", "de las Flores", "del Norte", "del Su
 
 _IDS_PER_PIECE = 1_000
 _PIECES_PER_SPAN = 10_000
-_RECORDS_PER_TASK = 1_000_000
+_RECORDS_PER_TASK = 250_000
 _RECORDS_PER_CLOCK_SECOND = 2_000
 
 
@@ -44,18 +44,20 @@ def _steps(first: Column, length: int | None, step: int) -> Column:
     return F.explode(F.sequence(first, last, F.lit(step).cast("long")))
 
 
-def number_records(runs: DataFrame) -> DataFrame:
-    """Repeat each run once for every id_persona from 1 to its total_registros.
+def number_records(runs: DataFrame, records: int | None = None) -> DataFrame:
+    """Repeat each run once for every id_persona above its ``reached_id``, if it has one, up to its total_registros.
 
     Runs are cut into pieces that are spread over the cluster before the ids are made, so one huge run keeps
-    all executors busy and only one row per thousand records is shuffled.
+    all executors busy and only one row per thousand records is shuffled. ``records`` spares counting them.
     """
-    runs = runs.where(F.col("total_registros") >= 1)
-    records = runs.agg(F.sum("total_registros")).first()[0] or 0
+    reached = F.col("reached_id") if "reached_id" in runs.columns else F.lit(0).cast("long")
+    runs = runs.where(F.col("total_registros") > reached)
+    if records is None:
+        records = runs.agg(F.sum(F.col("total_registros") - reached)).first()[0] or 0
     tasks = max(runs.sparkSession.sparkContext.defaultParallelism, records // _RECORDS_PER_TASK)
     ids_per_span = _IDS_PER_PIECE * _PIECES_PER_SPAN
 
-    pieces = runs.withColumn("span", _steps(F.lit(1).cast("long"), None, ids_per_span))
+    pieces = runs.withColumn("span", _steps(reached + 1, None, ids_per_span))
     if records > ids_per_span:
         pieces = pieces.repartition(tasks, "run_id", "span")
     pieces = pieces.withColumn("piece", _steps(F.col("span"), ids_per_span, _IDS_PER_PIECE))
@@ -63,7 +65,7 @@ def number_records(runs: DataFrame) -> DataFrame:
     return pieces.withColumn("id_persona", _steps(F.col("piece"), _IDS_PER_PIECE, 1)).drop("span", "piece")
 
 
-def generate_people(runs: DataFrame, seed: int = 0) -> DataFrame:
+def generate_people(runs: DataFrame, seed: int = 0, records: int | None = None) -> DataFrame:
     """Make the routed records of each run (run_id, demo_id, total_registros, started_at), with its run_id.
 
     Every value is drawn uniformly by hashing the seed, the run, the id and the field, so the same seed gives
@@ -91,4 +93,4 @@ def generate_people(runs: DataFrame, seed: int = 0) -> DataFrame:
         activo=draw("activo", 0, 1) == 1,
         fecha_registro=clock_text(F.col("started_at") + elapsed),
     )
-    return route(number_records(runs).withColumns(drawn)).select("run_id", *FIELD_NAMES)
+    return route(number_records(runs, records).withColumns(drawn)).select("run_id", *FIELD_NAMES)

@@ -16,13 +16,20 @@ HOT_KEY_SETTING = "spark.zonalog.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 200_000
 
 
+def _total_bytes(table: DataFrame) -> Column:
+    value_bytes = (or_zero(F.octet_length(F.col(name).cast("string"))) for name in table.columns)
+    return or_zero(F.sum(sum(value_bytes, _ROW_OVERHEAD_BYTES)))
+
+
+def _may_broadcast(table: DataFrame, size: int) -> bool:
+    return size <= int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+
+
 def as_lookup(table: DataFrame) -> DataFrame:
     """Compute a join's smaller side once, measure it, and mark it for broadcast only if it is within the limit."""
     stored = checkpoint(table)
-    value_bytes = (or_zero(F.octet_length(F.col(name).cast("string"))) for name in table.columns)
-    size = stored.agg(F.sum(sum(value_bytes, _ROW_OVERHEAD_BYTES))).first()[0] or 0
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(stored) if size <= limit else stored.hint("merge")
+    size = stored.agg(_total_bytes(stored)).first()[0]
+    return F.broadcast(stored) if _may_broadcast(stored, size) else stored.hint("merge")
 
 
 def join_null_safe(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -42,15 +49,31 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def join_salted(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: Column, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread: Column,
+    how: str = "inner",
+    *,
+    sizes: Column | None = None,
 ) -> DataFrame:
     """Join rows with a large lookup so that no task gets much more than ``spark.zonalog.hotKeyRows`` of one key.
 
-    Keys are counted first. The rows of a hot key are dealt into salts by a hash of ``spread``, which must vary among
-    them, and only that key's lookup rows are repeated. ``rows`` is read twice. ``how`` is inner or left.
+    The rows of a hot key are dealt into salts by a hash of ``spread``, which must vary among them, and only that key's
+    lookup rows are repeated. ``how`` is inner or left. Keys are counted first, so ``rows`` is read twice, unless the
+    lookup has one row per key and knows their ``sizes``. Such a lookup is measured, and broadcast if it is small.
     """
     most = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    counted = rows.groupBy(*keys).agg(divide_up(F.count("*"), most).alias("_salts"))
+    if sizes is None:
+        counted = rows.groupBy(*keys).agg(divide_up(F.count("*"), most).alias("_salts"))
+    else:
+        lookup = checkpoint(lookup)
+        size, largest = lookup.agg(_total_bytes(lookup), or_zero(F.max(sizes))).first()
+        if _may_broadcast(lookup, size):
+            return rows.join(F.broadcast(lookup), list(keys), how)
+        if largest <= most:
+            return rows.join(lookup, list(keys), how)
+        counted = lookup.select(*keys, divide_up(sizes, most).alias("_salts"))
     hot = as_lookup(counted.where(F.col("_salts") > 1))
     salts = F.coalesce("_salts", F.lit(1))
     dealt = join_null_safe(rows, hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(spread), salts))

@@ -46,6 +46,15 @@ def sent_by_topic(runs: DataFrame, sends: DataFrame) -> DataFrame:
     return tallied.fillna(0, subset=["sent", "failed"])
 
 
+def with_reached_ids(runs: DataFrame, sends: DataFrame) -> DataFrame:
+    """Add ``reached_id``: the highest of the ids it asked for that a run handed over, with whatever outcome, or 0."""
+    person = F.col("id_persona")
+    asked = join_lookup(sends.select("run_id", person), runs.select("run_id", "total_registros"), ["run_id"])
+    own = asked.where(person.between(1, F.col("total_registros")))
+    reached = own.groupBy("run_id").agg(F.max(person).alias("reached_id"))
+    return runs.join(reached, "run_id", "left").fillna(0, ["reached_id"])
+
+
 def running_totals(sends: DataFrame) -> DataFrame:
     """At every send whose id is a positive multiple of 1,000, count the run's sends per zone up to that id."""
     person = F.col("id_persona")
@@ -111,7 +120,7 @@ def trace_to_runs(messages: DataFrame, sends: DataFrame, runs: DataFrame) -> Dat
     at_position, at_time = [*POSITION, "msg_key"], ["topic", "msg_key", "msg_time"]
     placed = messages.select(*at_position, "msg_time").join(senders("position", at_position), at_position, "left")
     # Retries repeat a key and a time without limit, so this join must be able to split a key.
-    timed = join_lookup(placed, senders("time", at_time), at_time, "left")
+    timed = join_salted(placed, senders("time", at_time), at_time, F.col("msg_offset"), "left")
     best = F.coalesce("position", "time")
     basis = F.when(F.col("position").isNotNull(), "position").when(F.col("time").isNotNull(), "time").otherwise("none")
     traced = timed.select(

@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonalog.operators import archive_lines
+from zonalog.operators import archive_lines, erasing
 from zonalog.operators.archive_lines import ARCHIVE
+from zonalog.operators.joining import stacked
 from zonalog.operators.subscriptions import distinct_subscribers
 from zonalog.schema import FIELD_NAMES
 from zonalog.sources import formats
@@ -14,42 +15,45 @@ from zonalog.sources.folders import Folder
 from zonalog.sources.logs import FolderLog
 from zonalog.sources.tables import ANY_LAYOUT, read_table, table_path
 from zonalog.streaming.archiver import Archive, Subscriber
-from zonalog.streaming.running import side_by_side, wait_for
+from zonalog.streaming.running import wait_for
+from zonalog.streaming.subscribers import SharedArchiver
 from zonalog.vocabulary import DEFAULT_LABEL
-from zonalog.workspace import new_folder, save_table, stage, temporary_stages
+from zonalog.workspace import new_folder, save_table, side_by_side, stage, temporary_stages
 
 _SUBSCRIBER_TALLY = (
     "demo_id string, subscriber string, group_id string, archive_name string, "
     "records bigint, rejected bigint, own_label_records bigint"
 )
+_PURGED_TABLES = ("personas_demo", "archive_lines")
 
 
-def _archived(spark: SparkSession, data_dir: str, root: str, subscriber: Subscriber) -> Archive:
-    archive = Archive(spark, root, subscriber)
-    wait_for(archive.subscribe(FolderLog(spark, table_path(data_dir, "zone_messages"))))
-    return archive
+def _log(spark: SparkSession, data_dir: str) -> FolderLog:
+    return FolderLog(spark, table_path(data_dir, "zone_messages"))
 
 
 def archive_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive the zone topics as JSON Lines, CSV and SQL, quarantining bad messages, and list the records."""
-    output = output or new_folder(spark, "archives")
-    return _archived(spark, data_dir, output, Subscriber(DEFAULT_LABEL, "archiver")).records()
+    archive = Archive(spark, output or new_folder(spark, "archives"), Subscriber(DEFAULT_LABEL, "archiver"))
+    wait_for(archive.subscribe(_log(spark, data_dir)))
+    return archive.records()
 
 
 def archive_per_subscriber(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give every subscriber the whole log, with its own position and archives, and count what each holds.
 
-    Each runs as a query of its own, so one that fails does not hold up the others; its error is raised last.
+    The log is parsed once for all. A subscriber that fails does not hold up the others; its error is raised last.
     """
-    output = output or new_folder(spark, "archives")
     names = distinct_subscribers(read_table(spark, data_dir, "subscribers")).select("demo_id", "subscriber")
+    subscribers = (Subscriber(*row) for row in names.toLocalIterator())
+    archiver = SharedArchiver(spark, output or new_folder(spark, "archives"), subscribers)
+    archiver.run(_log(spark, data_dir))
     tallies = Folder(spark, new_folder(spark, "tallies"))
     tallies.create()
 
-    def archive(number: int, subscriber: Subscriber) -> None:
-        _archived(spark, data_dir, output, subscriber).tally().write.parquet(f"{tallies.path}/{number}")
+    def count(number: int, archive: Archive) -> None:
+        archive.tally().write.parquet(f"{tallies.path}/{number}")
 
-    side_by_side(spark, (partial(archive, at, Subscriber(*row)) for at, row in enumerate(names.toLocalIterator())))
+    side_by_side(spark, (partial(count, *numbered) for numbered in enumerate(archiver.archives.values())))
     return spark.read.schema(_SUBSCRIBER_TALLY).options(**ANY_LAYOUT).parquet(tallies.path)
 
 
@@ -119,3 +123,31 @@ def consolidate_archives(spark: SparkSession, data_dir: str, output: str | None
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(output)
     # An empty label's partition is read back as null, and no label is null.
     return spark.read.schema(records.schema).parquet(output).select(*records.columns).fillna("", ["archive_label"])
+
+
+def erase_run_label(
+    spark: SparkSession, data_dir: str, output: str | None = None, label: str = DEFAULT_LABEL
+) -> DataFrame:
+    """Erase a run label's people from the person table and from every archive they reached, and give a receipt.
+
+    The input is left alone. ``output`` becomes a data folder with purged copies of ``personas_demo`` and
+    ``archive_lines``, and ``set_aside`` in it holds the damaged lines that mention the label, for someone to review.
+    The text of an erased line is written nowhere, not even in passing.
+    """
+    output = output or new_folder(spark, "purged")
+    fate = F.col("fate")
+    people, lines = (read_table(spark, data_dir, name) for name in _PURGED_TABLES)
+    judged_people, judged_lines = erasing.with_record_fates(people, label), erasing.with_line_fates(lines, label)
+    purged_people, purged_lines = (
+        save_table(judged.where(fate == erasing.KEPT).drop("fate"), table_path(output, name))
+        for name, judged in zip(_PURGED_TABLES, (judged_people, judged_lines))
+    )
+    with temporary_stages(spark):
+        for_review = F.when(fate == erasing.SET_ASIDE, F.col("line_text"))
+        removed = stage(judged_lines.where(fate != erasing.KEPT).withColumn("line_text", for_review))
+        removed.where(fate == erasing.SET_ASIDE).drop("fate").write.parquet(f"{output}/set_aside")
+        receipts = stacked(
+            erasing.receipt("archive_lines", lines, removed, purged_lines, *erasing.ARCHIVE_FILE),
+            erasing.receipt("personas_demo", people, judged_people, purged_people),
+        )
+        return save_table(receipts, f"{output}/receipt")

@@ -30,7 +30,8 @@ def live_analytics(spark: SparkSession, data_dir: str, output: str | None = None
 
 def live_result_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep both live results over the log, and return every successive table that they showed, batch by batch."""
-    analytics = LiveAnalytics(_zone_stream(spark, data_dir), output or new_folder(spark, "live-history"), show=None)
+    output = output or new_folder(spark, "live-history")
+    analytics = LiveAnalytics(_zone_stream(spark, data_dir), output, show=None, keep_history=True)
     wait_for(*analytics.start())
     return analytics.display_history()
 

@@ -7,20 +7,25 @@ from zonalog.operators import archive_lines
 from zonalog.operators.encoding import encode, read_back
 from zonalog.schema import FIELD_NAMES, STORED_PERSON_SCHEMA
 from zonalog.sources import formats
-from zonalog.sources.logs import FolderLog
+from zonalog.sources.logs import FolderLog, open_log
 from zonalog.sources.tables import read_table
-from zonalog.streaming import producer, system
+from zonalog.streaming import producer, runs, system
 from zonalog.streaming.archiver import Subscriber
 from zonalog.vocabulary import DEFAULT_LABEL
 from zonalog.workspace import new_folder, stage, temporary_stages
 
 
 def produce_people(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Generate and publish the records that each producer run asked for, and read the messages back."""
+    """Generate and publish the records that each producer run asked for, and read the messages back.
+
+    Totals are stored step by step while sending. Given the same ``output`` again, the job sends what is left.
+    """
     output = output or new_folder(spark, "produce")
-    log = FolderLog(spark, f"{output}/log")
-    producer.produce_runs(read_table(spark, data_dir, "producer_runs"), log, f"{output}/running_totals")
-    return read_back(log.read(), producer.run_of_message())
+    log = open_log(spark, f"{output}/log")
+    publisher = runs.RunPublisher(spark, log, output)
+    publisher.plan(read_table(spark, data_dir, "producer_runs"))
+    publisher.publish()
+    return read_back(log.read(), runs.run_of_message())
 
 
 def publish_people(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

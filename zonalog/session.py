@@ -9,6 +9,8 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording a Python call site for every column expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Removes the checkpoints behind a result once nothing refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # JSON payloads shrink eightfold in Parquet, and floods of copies far more, so splits are kept small.
     "spark.sql.files.maxPartitionBytes": str(32 * 2**20),
 }

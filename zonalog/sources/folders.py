@@ -2,13 +2,18 @@
 
 import copy
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_HIDDEN = ("_", ".")
+# The paths that this process has made up. Nothing outside them is ever removed.
+_own_paths: set[str] = set()
+
 
 class Folder:
     """A path on the cluster's file system."""
@@ -16,7 +21,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._locate = spark._jvm.org.apache.hadoop.fs.Path
+        self._locate = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._location = self._locate(self.path)
         self._system = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -36,67 +41,81 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._location)
 
-    def names(self) -> list[str]:
-        """List what lies directly inside, in name order, without the hidden entries that Spark skips too."""
+    def _entries(self, pattern: str = "*") -> dict:
         if not self.exists():
-            return []
-        found = (status.getPath().getName() for status in self._system.listStatus(self._location))
-        return sorted(name for name in found if not name.startswith(("_", ".")))
+            return {}
+        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return {status.getPath().getName(): status for status in self._system.listStatus(self._location, matching)}
 
-    def write_text(self, text: str) -> None:
-        """Write a small new file at this path."""
-        stream = self._system.create(self._location, False)
+    def names(self) -> list[str]:
+        """List what lies directly inside, in name order, without the hidden entries that Spark skips too."""
+        return sorted(name for name in self._entries() if not name.startswith(_HIDDEN))
+
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """Return the bytes of the entries directly inside whose names match a glob pattern."""
+        return {name: status.getLen() for name, status in self._entries(pattern).items()}
+
+    def files(self) -> dict[str, int]:
+        """Return the path and bytes of every file at or under this path that Spark would read."""
+        return dict(self._files(self._system.getFileStatus(self._location)))
+
+    def _files(self, status) -> Iterator[tuple[str, int]]:
+        if status.isFile():
+            yield self.path, status.getLen()
+            return
+        for name, inner in sorted(self._entries().items()):
+            if not name.startswith(_HIDDEN):
+                yield from (self / name)._files(inner)
+
+    def write_text(self, text: str, overwrite: bool = False) -> None:
+        """Write a small file at this path."""
+        stream = self._system.create(self._location, overwrite)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        stream = self._system.open(self._location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def move_to(self, target: "Folder") -> None:
         self._system.mkdirs(target._location.getParent())
         if target.exists() or not self._system.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def fresh(self, prefix: str) -> "Folder":
+        """Return a path inside that starts with ``prefix`` and has never been used. It may be discarded later."""
+        own = self / f"{prefix}{uuid.uuid4().hex}"
+        _own_paths.add(own._location.toString())
+        return own
+
+    def is_own(self) -> bool:
+        """Tell whether this path is, or lies in, one that ``fresh`` has made up in this process."""
+        return not _own_paths.isdisjoint(accumulate(self._location.toString().split("/"), "{}/{}".format))
+
+    def discard(self) -> None:
+        """Remove this path if it ``is_own``. What was given to the library, or an earlier run wrote, always stays."""
+        if self.is_own():
+            self._system.delete(self._location, True)
+            _own_paths.discard(self._location.toString())
+
     @contextmanager
     def scratch(self, name: str) -> Iterator["Folder"]:
         """Yield a path under ``name`` that has never been used, and afterwards remove whatever was put there."""
-        own = self / f"{name}/{uuid.uuid4().hex}"
+        own = self.fresh(f"{name}/")
         try:
             yield own
         finally:
-            self._system.delete(own._location, True)
-
-    def add_once(self, name: str, write: Callable[[str], None]) -> bool:
-        """Make ``name`` inside this folder appear whole or not at all. Return False if it was there already.
-
-        ``write`` fills a hidden draft path, which is then renamed. Repeating a call after a crash therefore
-        neither doubles nor overwrites anything. This needs the atomic rename that checkpoints need too.
-        """
-        target = self / name
-        if target.exists():
-            return False
-        with self.scratch("_drafts") as draft:
-            write(draft.path)
-            draft.move_to(target)
-        return True
-
-
-def batch_name(batch_id: int) -> str:
-    """Name a micro-batch's folder so that name order is batch order."""
-    return f"batch-{batch_id:012d}"
-
-
-def batch_ids(folder: Folder) -> list[int]:
-    return [int(name.removeprefix("batch-")) for name in folder.names() if name.startswith("batch-")]
-
-
-def batch_paths(folder: Folder, ids: list[int] | None = None) -> list[str]:
-    """Return the paths of the given micro-batches in a folder, by default of all."""
-    return [f"{folder.path}/{batch_name(number)}" for number in (batch_ids(folder) if ids is None else ids)]
+            own.discard()
 
 
 def read_parquet(spark: SparkSession, paths: list[str], schema: StructType | str) -> DataFrame:
-    """Read Parquet folders as one table, which is empty if there are none."""
+    """Read Parquet files and folders as one table, which is empty if there are none."""
     if paths:
-        return spark.read.schema(schema).parquet(*paths)
+        return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields))

@@ -61,8 +61,11 @@ def _definition_text(id_type: str = "INT") -> str:
     return f"-- Person records. Run this file before the INSERT files.\n\n{table_definition(id_type)}"
 
 
-def write_table_definition(path: str, spark: SparkSession, id_type: str = "INT") -> None:
-    Folder(spark, path).write_text(_definition_text(id_type))
+def write_table_definition(folder: Folder, id_type: str = "INT") -> None:
+    """Put the table definition into a script's folder, unless it is there. One that a crash has torn is completed."""
+    text = _definition_text(id_type)
+    if sum(folder.sizes(TABLE_DEFINITION_FILE).values()) < len(text.encode()):
+        (folder / TABLE_DEFINITION_FILE).write_text(text, overwrite=True)
 
 
 def write_inserts(records: DataFrame, path: str, compression: str | None = None) -> None:
@@ -74,7 +77,7 @@ def write_sql_script(records: DataFrame, path: str) -> str:
     """Write the table definition and, after it in name order, a folder of INSERTs. Return that folder."""
     inserts = f"{path}/inserts"
     write_inserts(records, inserts)
-    write_table_definition(f"{path}/{TABLE_DEFINITION_FILE}", records.sparkSession, "BIGINT")
+    write_table_definition(Folder(records.sparkSession, path), "BIGINT")
     return inserts
 
 

@@ -4,31 +4,36 @@ Both give messages in the same columns (``MESSAGE_SCHEMA``) and take them as top
 optional headers, so every job runs on either.
 """
 
+import json
+import logging
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zonalog.functions.basics import or_zero
+from zonalog.functions.basics import array_of
 from zonalog.functions.times import utc_clock
 from zonalog.operators.decoding import in_topics
-from zonalog.operators.joining import join_lookup
+from zonalog.operators.joining import as_lookup
 from zonalog.operators.subscriptions import end_positions, from_positions
 from zonalog.schema import HEADERS_SCHEMA, MESSAGE_SCHEMA, PARTITION
-from zonalog.sources.folders import Folder, read_parquet
+from zonalog.sources.folders import Folder
+from zonalog.sources.manifests import Manifest, Store
 from zonalog.sources.tables import ANY_LAYOUT, stream_options
 from zonalog.vocabulary import PARTITIONS_PER_TOPIC, ZONE_TOPICS
 from zonalog.workspace import stage, temporary_stages
 
+logger = logging.getLogger(__name__)
+
 EARLIEST = "earliest"
 LATEST = "latest"
 _KAFKA_PREFIX = "kafka://"
 _APPEND_PREFIX = "append-"
 # Where each append notes the ends of all partitions. Readers of the log skip names with an underscore.
-_ENDS = "_ends/positions"
-_ENDS_SCHEMA = "topic string, msg_partition int, next_offset bigint"
-# ``monotonically_increasing_id`` holds the task's number above this many bits.
+_ENDS = "_ends.json"
+# ``monotonically_increasing_id`` holds the task's number above this many bits, and the row's below.
 _ROW_IN_TASK_BITS = 33
 
 
@@ -44,18 +49,35 @@ class MessageLog(Protocol):
     ) -> DataFrame:
         """Subscribe to the topics. ``start`` only matters the first time for the reader that owns the folder."""
 
-    def append(self, messages: DataFrame, token: str = "") -> None:
+    def append(self, messages: DataFrame, token: str = "") -> Counter[str]:
         """Write each message to its own topic, keeping equal keys in one partition, or raise.
 
-        An atomic log ignores a second append with the same ``token``.
+        Return how many went to each zone topic. An atomic log ignores a second append with the same ``token``.
         """
 
 
+def _row_in_task() -> Column:
+    return F.monotonically_increasing_id().bitwiseAND(2**_ROW_IN_TASK_BITS - 1)
+
+
+def _spans(placed: DataFrame) -> DataFrame:
+    """Count each task's messages per partition, from topics and keys alone: no payload is read or encoded.
+
+    Also say how many come ``_before_in_task`` once that is sorted by partition, and ``_before_in_partition``.
+    """
+    counts = placed.select(*PARTITION, F.spark_partition_id().alias("_task")).groupBy(*PARTITION, "_task").count()
+    rows = F.col("_rows")
+    return counts.withColumnRenamed("count", "_rows").withColumns({
+        "_before_in_task": F.sum(rows).over(Window.partitionBy("_task").orderBy(*PARTITION)) - rows,
+        "_before_in_partition": F.sum(rows).over(Window.partitionBy(*PARTITION).orderBy("_task")) - rows,
+    })
+
+
 class FolderLog:
     """A log kept as Parquet files. Any table of messages can be read as one.
 
-    Each append is one folder that appears atomically; there must be one publisher at a time. Offsets
-    count up without gaps in every partition.
+    Each append is one folder, which is renamed into place because Spark's file stream reads whatever it lists.
+    There must be one publisher at a time. Offsets count up without gaps in every partition, in the order of the input.
     ``options`` go to Spark's file stream source: ``maxBytesPerTrigger``, say.
     """
 
@@ -92,58 +114,77 @@ class FolderLog:
                 raise ValueError("to start at the end of a folder log, a reader needs a folder to note that end in")
             return messages
 
-        def note_start(path: str) -> None:
-            if start == LATEST:
-                end_positions(self.read(topics)).write.parquet(path)
-            else:
-                Folder(self._spark, path).create()
-
         # The first choice stands, or a restart at the end would skip what arrived during the stop.
-        notes = Folder(self._spark, reader_folder)
-        notes.add_once("start", note_start)
-        if not (notes / "start").names():
+        choices = Store(Folder(self._spark, reader_folder) / "start")
+        if not choices.names():
+            with choices.commit(Manifest(start)) as new_path:
+                if start == LATEST:
+                    end_positions(self.read(topics)).write.parquet(new_path(""))
+        if not (ends := choices.paths()):
             return messages
-        return from_positions(messages, self._spark.read.parquet((notes / "start").path), others="keep")
-
-    def _ends(self, appends: list[str]) -> DataFrame:
-        """Return the ends of all partitions, scanning the log only if nothing has been appended to it yet."""
-        if appends or not self._folder.names():
-            newest = [f"{self._folder.path}/{name}/{_ENDS}" for name in appends[-1:]]
-            return read_parquet(self._spark, newest, _ENDS_SCHEMA)
-        return end_positions(self._read(self._folder))
-
-    def _write(self, messages: DataFrame, ends: DataFrame, path: str) -> None:
-        """Number each task's messages on their own, then shift them by those before. No payload is shuffled."""
-        placed = stage(
-            messages.withColumns({
-                "topic": F.coalesce("topic", F.raise_error("a message without a topic cannot be published")),
-                "msg_partition": F.pmod(F.hash("msg_key"), F.lit(self._partitions)),
-            })
-            .sortWithinPartitions(*PARTITION)
-            .withColumn("_row", F.monotonically_increasing_id())
-        ).withColumn("_task", F.shiftright("_row", _ROW_IN_TASK_BITS))
-        spans = placed.groupBy(*PARTITION, "_task").agg(F.min("_row").alias("_first"), F.count("*").alias("_rows"))
-        end = or_zero("next_offset") + F.sum("_rows").over(Window.partitionBy(*PARTITION).orderBy("_task"))
-        spans = stage(spans.join(ends, list(PARTITION), "left").withColumn("next_offset", end))
-
-        shift = F.col("next_offset") - F.col("_rows") - F.col("_first")
-        shifts = spans.select(*PARTITION, "_task", shift.alias("_shift"))
-        join_lookup(placed, shifts, [*PARTITION, "_task"]).withColumns({
-            "msg_offset": F.col("_row") + F.col("_shift"),
-            "msg_time": utc_clock(F.current_timestamp()),
-        }).drop("_row", "_task", "_shift").write.parquet(path)
-        all_ends = ends.unionByName(spans.select(*ends.columns)).groupBy(*PARTITION)
-        all_ends.agg(F.max("next_offset").alias("next_offset")).write.parquet(f"{path}/{_ENDS}")
-
-    def append(self, messages: DataFrame, token: str = "") -> None:
+        return from_positions(messages, self._spark.read.parquet(*ends), others="keep")
+
+    def _ends(self, appends: list[str]) -> Counter[tuple[str, int]]:
+        """Return the end of each partition, scanning the log only if no append has noted them."""
+        if appends and (noted := self._folder / appends[-1] / _ENDS).exists():
+            ends = json.loads(noted.read_text())
+        else:
+            ends = end_positions(self._read(self._folder)).collect() if self._folder.names() else []
+        return Counter({(topic, partition): end for topic, partition, end in ends})
+
+    def _write(self, placed: DataFrame, ends: Counter[tuple[str, int]], path: str) -> Counter[tuple[str, int]] | None:
+        """Give every task its ranges of offsets, then encode and write the messages once, without a shuffle.
+
+        Return the messages per partition, or None if the tasks did not hold the rows that they held when counted.
+        """
+        spans = as_lookup(_spans(placed))
+        sizes = spans.groupBy(*PARTITION).sum("_rows").collect()
+        added = Counter({(topic, partition): rows for topic, partition, rows in sizes})
+        if not added:
+            return added
+        topics = sorted({topic for topic, _ in added})
+        slot = (F.array_position(array_of(topics), F.col("topic")) - 1) * self._partitions + F.col("msg_partition")
+        starts = array_of(ends[topic, partition] for topic in topics for partition in range(self._partitions))
+
+        # A single number sorts fastest, and its lower bits keep the messages of a key in order.
+        keyed = placed.withColumn("_order", F.shiftleft(slot, _ROW_IN_TASK_BITS) + _row_in_task())
+        in_order = keyed.sortWithinPartitions("_order")
+        rows = in_order.withColumns({"_task": F.spark_partition_id(), "_row": _row_in_task()})
+        in_span, checked = F.col("_row") - F.col("_before_in_task"), Observation()
+        fitting = F.count_if((in_span >= 0) & (in_span < F.col("_rows"))).alias("fitting")
+        rows.join(spans, [*PARTITION, "_task"], "left").observe(checked, F.count("*").alias("all"), fitting).select(
+            *placed.columns,
+            (F.get(starts, slot.cast("int")) + F.col("_before_in_partition") + in_span).alias("msg_offset"),
+            utc_clock(F.current_timestamp()).alias("msg_time"),
+        ).write.parquet(path)
+        # If as many were written as were counted and each fell into its span, all spans are exactly full.
+        return added if checked.get["all"] == checked.get["fitting"] == added.total() else None
+
+    def append(self, messages: DataFrame, token: str = "") -> Counter[str]:
+        """Append with one pass over the keys and one over the messages.
+
+        That needs a frame which deals its rows to tasks alike each time, as scans and hash partitionings do. Any other,
+        or a retried task that got other rows, is noticed before anything shows; then it is staged and written again.
+        """
         appends = [name for name in self._folder.names() if name.startswith(_APPEND_PREFIX)]
         if token and any(name.partition(".")[2] == token for name in appends):
-            return
+            return Counter()
         number = int(appends[-1].removeprefix(_APPEND_PREFIX).partition(".")[0]) + 1 if appends else 0
-        name = f"{_APPEND_PREFIX}{number:012d}" + (f".{token}" if token else "")
-        with temporary_stages(self._spark):
-            if not self._folder.add_once(name, lambda path: self._write(messages, self._ends(appends), path)):
-                raise OSError(f"another publisher has just written to {self._folder.path}")
+        target = self._folder / (f"{_APPEND_PREFIX}{number:012d}" + (f".{token}" if token else ""))
+        ends = self._ends(appends)
+        placed = messages.drop("msg_offset", "msg_time").withColumns({
+            "topic": F.coalesce("topic", F.raise_error("a message without a topic cannot be published")),
+            "msg_partition": F.pmod(F.hash("msg_key"), F.lit(self._partitions)),
+        })
+        for is_retry in (False, True):
+            with temporary_stages(self._spark), self._folder.scratch("_drafts") as draft:
+                added = self._write(stage(placed) if is_retry else placed, ends, draft.path)
+                if added is not None:
+                    (draft / _ENDS).write_text(json.dumps([[*place, end] for place, end in (ends + added).items()]))
+                    draft.move_to(target)
+                    return sum((Counter({topic: rows}) for (topic, _), rows in added.items()), Counter())
+            logger.warning("the messages for %s were dealt to other tasks than when they were counted", target.path)
+        raise OSError(f"could not number the messages for {target.path}")
 
 
 # Leader-only acknowledgements with five retries; one request in flight keeps a key's messages in order.
@@ -214,8 +255,11 @@ class KafkaLog:
         reader = self._spark.readStream.format("kafka").options(**self.reader_options(topics, start))
         return from_kafka_columns(reader.load())
 
-    def append(self, messages: DataFrame, token: str = "") -> None:
-        to_kafka_columns(messages).write.format("kafka").options(**self.writer_options()).save()
+    def append(self, messages: DataFrame, token: str = "") -> Counter[str]:
+        sent = Observation()
+        observed = messages.observe(sent, *(F.count_if(F.col("topic") == topic).alias(topic) for topic in ZONE_TOPICS))
+        to_kafka_columns(observed).write.format("kafka").options(**self.writer_options()).save()
+        return Counter(sent.get)
 
 
 def open_log(spark: SparkSession, address: str, options: Mapping[str, str] | None = None) -> MessageLog:

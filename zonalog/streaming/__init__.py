@@ -1,6 +1,6 @@
 """The programs that run against a message log: the producer, the archiver and the live results.
 
-Each keeps its position in a checkpoint inside its own output folder, and writes every micro-batch as a
-folder that appears atomically. A batch that is replayed after a crash finds its folder and leaves it alone,
-so outputs hold every message exactly once and nothing is ever overwritten.
+Each keeps its position in a checkpoint inside its own output folder, and commits every micro-batch with a
+manifest. A batch that is replayed after a crash finds its manifest and writes nothing, so outputs hold every
+message exactly once and nothing is ever overwritten.
 """

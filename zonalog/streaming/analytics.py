@@ -8,12 +8,12 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from zonalog.operators import totals
 from zonalog.operators.joining import stacked
 from zonalog.sources.logs import LATEST, MessageLog
 from zonalog.streaming.live_table import LiveTable
+from zonalog.streaming.running import RunningQuery
 from zonalog.vocabulary import ZONE_TOPICS
 
 ZONE_RESULT = "conteo_por_zona"
@@ -48,7 +48,7 @@ class LiveAnalytics:
     """Both results over one stream of messages, each with its own state and position under ``folder``.
 
     After every batch ``show`` is given a result's name, the batch id and its leading rows. The limit applies
-    to the display alone: all groups keep accumulating.
+    to the display alone: all groups keep accumulating. ``display_history`` is whole only with ``keep_history``.
     """
 
     def __init__(
@@ -56,12 +56,14 @@ class LiveAnalytics:
         messages: DataFrame,
         folder: str,
         show: Callable[[str, int, DataFrame], None] | None = print_result,
+        keep_history: bool = False,
     ):
         def display(table: LiveTable, batch_id: int) -> None:
             show(table.name, batch_id, self.leading_rows(table.name))
 
+        options = {"after_batch": show and display, "keep_history": keep_history}
         self.tables = {
-            name: LiveTable(name, result.aggregate(messages), f"{folder}/{name}", after_batch=show and display)
+            name: LiveTable(name, result.aggregate(messages), f"{folder}/{name}", **options)
             for name, result in _RESULTS.items()
         }
 
@@ -72,7 +74,7 @@ class LiveAnalytics:
         """Set both results up over the topics of a log, by default for new messages only."""
         return cls(log.stream(topics, start, folder), folder)
 
-    def start(self, follow: bool = False) -> list[StreamingQuery]:
+    def start(self, follow: bool = False) -> list[RunningQuery]:
         """Start or resume both queries. Pass them to ``wait_for`` to learn of a failure of either."""
         with ExitStack() as started:
             queries = []

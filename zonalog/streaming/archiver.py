@@ -2,31 +2,43 @@
 
 import logging
 import re
+import threading
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from zonalog.functions.basics import or_zero
-from zonalog.operators.archive_lines import parse_sql
-from zonalog.operators.decoding import accepted, normalize, rejected
+from zonalog.operators.archive_lines import CSV_HEADER, parse_sql
+from zonalog.operators.decoding import accepted, rejected
 from zonalog.operators.joining import stacked
-from zonalog.schema import FIELD_NAMES, MESSAGE_SCHEMA, POSITION, person_schema
+from zonalog.schema import FIELD_NAMES, PARTITION, POSITION, person_schema
 from zonalog.sources import formats
-from zonalog.sources.folders import Folder, batch_name, batch_paths, read_parquet
+from zonalog.sources.compaction import Compaction, FileSizes, ParquetFiles, TextFiles, compact
+from zonalog.sources.folders import Folder, read_parquet
 from zonalog.sources.logs import EARLIEST, MessageLog
-from zonalog.streaming.running import side_by_side, start_query
+from zonalog.sources.manifests import Manifest, Store, batch_name
+from zonalog.streaming.ledger import Ledger
+from zonalog.streaming.running import RunningQuery
+from zonalog.workspace import side_by_side
 
 logger = logging.getLogger(__name__)
 
 WRITERS = {"json": formats.write_jsonl, "csv": formats.write_csv, "sql": formats.write_inserts}
 
-_LEDGER = "ledger"
-_QUARANTINE = "quarantine"
-_LEDGER_SCHEMA = f"{MESSAGE_SCHEMA}, reason string, {person_schema()}"
-_QUARANTINE_COLUMNS = (*POSITION, "msg_time", "reason", "msg_key", "msg_value")
+_QUARANTINE, _JOURNAL = "quarantine", "journal"
+_TABLES = {
+    _QUARANTINE: (
+        "topic string, msg_partition int, msg_offset bigint, msg_time timestamp_ntz, reason string, msg_key binary, "
+        "msg_value binary"
+    ),
+    _JOURNAL: (
+        "batch_no int, topic string, msg_partition int, session_no int, first_offset bigint, last_offset bigint, "
+        "received bigint, archived bigint, rejected bigint, session_received bigint"
+    ),
+}
 
 
 @dataclass(frozen=True)
@@ -53,93 +65,207 @@ def _path_safe(name: str) -> str:
     return re.sub(r"[^\w .-]", lambda found: "".join(f"%{byte:02X}" for byte in found[0].encode()), name)
 
 
-def _progress() -> tuple[Column, Column]:
-    """Return the aggregates for a batch's number of messages and its newest one. Ties go to the highest position."""
-    newest = F.max(F.struct("msg_time", *POSITION, "id_persona")).dropFields("msg_time")
-    return F.count("*").alias("messages"), newest.alias("latest")
+@dataclass(frozen=True)
+class Upkeep:
+    """After how many batches an archiver packs its files, and into which sizes. With None it never does."""
+
+    every: int | None = 100
+    sizes: FileSizes = FileSizes()
+
+    def is_due(self, store: Store) -> bool:
+        return self.every is not None and store.unpacked() >= self.every
+
+
+class SessionReport(NamedTuple):
+    """How a session of the archiver stands. Unless its position is saved, a restart goes over its last batch again."""
+
+    session_no: int
+    received: int
+    position_saved: bool
+
+    def __str__(self) -> str:
+        position = "saved" if self.position_saved else "not saved"
+        return f"received {self.received} messages in session {self.session_no}; position {position}"
 
 
 class Archive:
-    """One subscriber's archives, quarantine and position, in ``<root>/label-<label>/<archive name>``.
+    """One subscriber's archives, quarantine, journal and position, in ``<root>/label-<label>/<archive name>``.
+
+    Messages are parsed into a ledger, by default the subscriber's own. Each batch of it is written to ``json``,
+    ``csv``, ``sql``, ``quarantine`` and ``journal``, and one manifest commits all five and is the subscriber's cursor.
+    So the formats agree with each other and with the journal at every moment, also right after a crash.
 
-    Each batch is parsed once into the ``ledger``, a Parquet table of positions, verdicts and records. The
-    ``json``, ``csv``, ``sql`` and ``quarantine`` folders are written from it, and only then does the position
-    advance. A restart completes whichever of these a crash has left out.
+    An object of this class is one session. Sessions that have saved something are numbered from 1.
     """
 
-    def __init__(self, spark: SparkSession, root: str, subscriber: Subscriber, compression: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        subscriber: Subscriber,
+        compression: str | None = None,
+        upkeep: Upkeep = Upkeep(),
+        ledger: Ledger | None = None,
+    ):
         self.subscriber = subscriber
         self.received = 0
-        self._spark = spark
-        self._compression = compression
         # The label is a folder of its own because two pairs of label and name can spell the same archive name.
         label_folder = Folder(spark, root) / f"label-{_path_safe(subscriber.label)}"
         self.folder = label_folder / _path_safe(subscriber.archive_name)
+        self.store = Store(self.folder)
+        self.ledger = ledger or Ledger(self.folder)
+        self.layouts = {
+            "json": TextFiles(compression=compression),
+            "csv": TextFiles('"', CSV_HEADER, compression),
+            "sql": TextFiles("'", compression=compression),
+            **{name: ParquetFiles(schema) for name, schema in _TABLES.items()},
+        }
+        self._spark = spark
+        self._compression = compression
+        self._upkeep = upkeep
+        self._owns_ledger = ledger is None
+        self._compacting = threading.Lock()
+        self._query: RunningQuery | None = None
+        self._session_no = last.notes["session_no"] + 1 if (last := self.store.last()) else 1
 
-    def subscribe(self, log: MessageLog, start: str = EARLIEST, follow: bool = False) -> StreamingQuery:
+    def subscribe(self, log: MessageLog, start: str = EARLIEST, follow: bool = False) -> RunningQuery:
         """Start or resume archiving the zone topics of a log."""
-        return self.start(log.stream(start=start, reader_folder=self.folder.path), follow)
-
-    def start(self, messages: DataFrame, follow: bool = False) -> StreamingQuery:
-        """Start or resume archiving a stream of messages."""
-        definition = partial(formats.write_table_definition, spark=self._spark)
-        self.folder.add_once(f"sql/{formats.TABLE_DEFINITION_FILE}", definition)
-        raw_if_refused = {name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in ("msg_key", "msg_value")}
-        ledger = normalize(messages, label=self.subscriber.label).withColumns(raw_if_refused)
-        outputs = (_LEDGER, _QUARANTINE, *WRITERS)
-        return start_query(ledger, "archiver", self.folder, outputs, self._store, follow=follow)
-
-    def write_format(self, file_format: str, records: DataFrame, batch_id: int) -> None:
-        write = partial(WRITERS[file_format], records, compression=self._compression)
-        self.folder.add_once(f"{file_format}/{batch_name(batch_id)}", write)
-
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
-        seen = Observation()
-        observed = batch.observe(seen, *_progress())
-        is_new = self.folder.add_once(f"{_LEDGER}/{batch_name(batch_id)}", observed.write.parquet)
-        ledger = self._ledger([batch_id])
-        # After a crash the ledger may be there already, and then nothing was observed.
-        messages, latest = seen.get.values() if is_new else ledger.agg(*_progress()).first()
-        refused = rejected(ledger).select(*_QUARANTINE_COLUMNS)
-        side_by_side(self._spark, [
-            partial(self.folder.add_once, f"{_QUARANTINE}/{batch_name(batch_id)}", refused.write.parquet),
-            *(partial(self.write_format, file_format, accepted(ledger), batch_id) for file_format in WRITERS),
-        ])
-        if messages:
-            self.received += messages
+        return self.start(log.stream(start=start, reader_folder=self.ledger.folder.path), follow)
+
+    def start(self, messages: DataFrame, follow: bool = False) -> RunningQuery:
+        """Start or resume archiving a stream of messages. The query's ``request_stop`` ends it between two batches."""
+        formats.write_table_definition(self.folder / "sql")
+        self._query = self.ledger.start(messages, self.catch_up, follow, list(self.layouts))
+        return self._query
+
+    def report(self) -> SessionReport:
+        return SessionReport(self._session_no, self.received, self._query is None or self._query.position_saved)
+
+    def cursor(self) -> int:
+        """Return the last batch of the ledger that has been archived, or -1."""
+        return last.batch_id if (last := self.store.last()) else -1
+
+    def catch_up(self) -> None:
+        """Archive all that the ledger holds beyond the cursor."""
+        formats.write_table_definition(self.folder / "sql")
+        last = self.store.last()
+        if last and (end := self.ledger.store.last()) and end.notes["origin"] != last.notes["origin"]:
+            # Another ledger cuts the log into other batches, so the cursor would skip or repeat messages.
+            raise ValueError(f"{self.folder.path} was not filled from the ledger in {self.ledger.folder.path}")
+        for entered in self.ledger.store.current(since=batch_name(last.batch_id + 1) if last else ""):
+            last = self._archive(entered, last)
+            if self._upkeep.is_due(self.store):
+                self.compact()
+
+    def write_format(self, file_format: str, records: DataFrame, path: str) -> None:
+        WRITERS[file_format](records, path, compression=self._compression)
+
+    def _archive(self, entered: Manifest, previous: Manifest | None) -> Manifest:
+        # A packed commit of the ledger may begin before the cursor.
+        is_new = F.col("batch_id") > (previous.batch_id if previous else -1)
+        entries = self.ledger.entries(self.subscriber.label, [entered]).where(is_new)
+        tables = {
+            _QUARANTINE: rejected(entries).select(*POSITION, "msg_time", "reason", "msg_key", "msg_value"),
+            _JOURNAL: self._journal_rows(entries),
+        }
+        notes = {name: entered.notes[name] for name in ("origin", "messages")} | {"session_no": self._session_no}
+        manifest = Manifest(batch_name(entered.batch_id), notes=notes)
+        with self.store.commit(manifest) as new_path:
+            side_by_side(self._spark, [
+                *(partial(self.write_format, name, accepted(entries), new_path(name)) for name in WRITERS),
+                *(partial(rows.write.parquet, new_path(name)) for name, rows in tables.items()),
+            ])
+        self.received += notes["messages"] - (previous.notes["messages"] if previous else 0)
+        if latest := entered.notes["latest"]:
             logger.info(
                 "%s has received %d messages in this session; latest: topic %s, partition %d, offset %d, id %s",
                 self.subscriber.group_id, self.received, *latest,
             )
+        return manifest
+
+    def _journal_rows(self, entries: DataFrame) -> DataFrame:
+        partitions = entries.groupBy((F.col("batch_id") + 1).cast("int").alias("batch_no"), *PARTITION).agg(
+            F.lit(self._session_no).alias("session_no"),
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
+            F.count("*").alias("received"),
+            F.count_if(F.isnull("reason")).alias("archived"),
+            F.count("reason").alias("rejected"),
+        )
+        # There is one row per partition of the log, so one file holds them all.
+        so_far = F.sum("received").over(Window.partitionBy("session_no").orderBy("batch_no"))
+        return partitions.coalesce(1).withColumn("session_received", self.received + so_far)
+
+    def compact(self, sweep: bool = True) -> Compaction:
+        """Pack what has been archived into few large files. This is safe beside the running archiver.
+
+        The position, the quarantined messages and the journal's rows stay as they are. Without ``sweep`` the replaced
+        files stay too, for readers that have them open, until a later call. Only files that this process has written
+        are ever deleted; ``obsolete`` lists the others.
+        """
+        with self._compacting:
+            cursor = self.cursor()
+            done = compact(self.store, self.layouts, self._upkeep.sizes, cursor)
+            if self._owns_ledger:
+                self.ledger.compact(self._upkeep.sizes, cursor)
+            if sweep:
+                for store in self._stores():
+                    store.sweep()
+        return done
+
+    def _stores(self) -> list[Store]:
+        return [self.store, *self.ledger.stores] if self._owns_ledger else [self.store]
 
-    def _ledger(self, ids: list[int] | None = None) -> DataFrame:
-        return read_parquet(self._spark, batch_paths(self.folder / _LEDGER, ids), _LEDGER_SCHEMA)
+    def obsolete(self) -> list[str]:
+        """List the files that nothing reads any more, and that may be deleted."""
+        return [path for store in self._stores() for path in store.obsolete()]
+
+    def files(self, file_format: str) -> dict[str, int]:
+        """Return the path and bytes of the files that make up one format now."""
+        return self.store.files(file_format)
+
+    def _table(self, name: str) -> DataFrame:
+        return read_parquet(self._spark, self.store.paths(name), _TABLES[name])
 
     def records(self) -> DataFrame:
         """Return the archived records with the positions of their messages."""
-        return accepted(self._ledger()).select(*POSITION, *FIELD_NAMES)
+        is_archived = F.col("batch_id") <= self.cursor()
+        return accepted(self.ledger.entries(self.subscriber.label).where(is_archived)).select(*POSITION, *FIELD_NAMES)
 
     def quarantine(self) -> DataFrame:
         """Return the refused messages: position, time, reason, raw key and raw value."""
-        schema = self._ledger([]).select(*_QUARANTINE_COLUMNS).schema
-        return read_parquet(self._spark, batch_paths(self.folder / _QUARANTINE), schema)
+        return self._table(_QUARANTINE)
+
+    def journal(self) -> DataFrame:
+        """Return what each batch, counted from 1, saved from each partition, and its session's messages up to then."""
+        return self._table(_JOURNAL)
+
+    def throughput(self) -> DataFrame:
+        """Return for each batch with messages when it started, how many it saved, and in how many ``seconds``.
+
+        The times are null for a batch whose process was killed before Spark had reported on it.
+        """
+        saved = self.journal().groupBy("batch_no", "session_no").agg(F.sum("received").alias("received"))
+        timed = self.ledger.progress.read().select((F.col("batch_id") + 1).alias("batch_no"), "started_at", "seconds")
+        rate = F.col("received") / F.col("seconds")
+        return saved.join(timed, "batch_no", "left").withColumn("messages_per_second", rate)
 
     def tally(self) -> DataFrame:
-        """Return one row: who the subscriber is, its records and rejects, and the records of its own label."""
-        subscriber, is_archived = self.subscriber, F.col("reason").isNull()
-        return self._ledger().agg(
+        """Return one row: who the subscriber is, the records and rejects in its files, and those of its own label."""
+        subscriber = self.subscriber
+        return stacked(self.read_format("json").select("demo_id"), self.quarantine().select("reason")).agg(
             F.lit(subscriber.label).alias("demo_id"),
             F.lit(subscriber.name).alias("subscriber"),
             F.lit(subscriber.group_id).alias("group_id"),
             F.lit(subscriber.archive_name).alias("archive_name"),
-            F.count_if(is_archived).alias("records"),
-            F.count_if(~is_archived).alias("rejected"),
+            F.count_if(F.isnull("reason")).alias("records"),
+            F.count("reason").alias("rejected"),
             F.count_if(F.col("demo_id") == subscriber.label).alias("own_label_records"),
         )
 
     def read_format(self, file_format: str) -> DataFrame:
         """Read the records back from the files of one format."""
-        paths = batch_paths(self.folder / file_format)
+        paths = self.store.paths(file_format)
         if not paths:
             return read_parquet(self._spark, [], person_schema())
         if file_format == "sql":
@@ -147,13 +273,16 @@ class Archive:
         read = {"json": formats.read_jsonl, "csv": formats.read_csv}[file_format]
         return read(self._spark, paths, person_schema())
 
+    def read_formats(self) -> DataFrame:
+        """Read all three formats back, with each record's ``file_format``."""
+        return stacked(*(self.read_format(name).select(F.lit(name).alias("file_format"), "*") for name in WRITERS))
+
     def format_totals(self) -> DataFrame:
         """Read all three formats back and total each by zone. In a sound archive the three agree.
 
         A null zone counts as empty text, which is all that CSV can hold.
         """
-        records = stacked(*(self.read_format(name).withColumn("file_format", F.lit(name)) for name in WRITERS))
-        return records.groupBy("file_format", F.coalesce("zona", F.lit("")).alias("zona")).agg(
+        return self.read_formats().groupBy("file_format", F.coalesce("zona", F.lit("")).alias("zona")).agg(
             F.count("*").alias("records"),
             or_zero(F.sum("id_persona")).alias("id_sum"),
             F.count_if("activo").alias("active_records"),

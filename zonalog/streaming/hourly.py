@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonalog.functions.times import period_number, seconds
-from zonalog.sources.folders import Folder, batch_ids, batch_name, batch_paths, read_parquet
+from zonalog.sources.folders import Folder, read_parquet
+from zonalog.sources.manifests import Store, batch_ids, batch_name
 
 _HOUR_SECONDS = 3600
 _INDEX = "_hours"
@@ -30,15 +31,17 @@ class HourlyTable:
 
     def __init__(self, folder: Folder, schema: str, time: str):
         self._folder = folder
+        self._store = Store(folder)
         self._schema = f"{schema}, hour bigint"
         self._time = F.col(time)
 
     def _stored(self, ids: list[int] | None) -> DataFrame:
-        return read_parquet(self._folder.spark, batch_paths(self._folder, ids), self._schema)
+        paths = self._store.paths() if ids is None else self._store.paths_of(map(batch_name, ids))
+        return read_parquet(self._folder.spark, paths, self._schema)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows. Repeating this after a crash completes it and doubles nothing."""
-        self._folder.add_once(batch_name(batch_id), rows.withColumn("hour", _hour(self._time)).write.parquet)
+        self._store.add_once(batch_name(batch_id), rows.withColumn("hour", _hour(self._time)).write.parquet)
         for (hour,) in self._stored([batch_id]).select("hour").distinct().collect():
             (self._folder / f"{_INDEX}/{hour}/{batch_name(batch_id)}").create()
 
@@ -47,5 +50,6 @@ class HourlyTable:
 
     def during(self, hours: Sequence[int], before: int) -> DataFrame:
         """Return the rows of some hours that were stored before a batch."""
-        ids = {number for hour in hours for number in batch_ids(self._folder / f"{_INDEX}/{hour}") if number < before}
+        indexed = batch_ids(name for hour in hours for name in (self._folder / f"{_INDEX}/{hour}").names())
+        ids = {number for number in indexed if number < before}
         return self._stored(sorted(ids)).where(F.col("hour").isin(*hours)).drop("hour")

@@ -7,29 +7,35 @@ may grow: ``LiveTable`` stores it whole after every batch and ``UpdatedTable`` s
 
 import math
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from zonalog.operators.joining import as_lookup
 from zonalog.operators.ordered import newest_per_key
-from zonalog.sources.folders import Folder, batch_ids, batch_name, batch_paths, read_parquet
-from zonalog.streaming.running import start_query, wait_for, with_sized_state
+from zonalog.sources.folders import Folder, read_parquet
+from zonalog.sources.manifests import Store, batch_ids, batch_name
+from zonalog.streaming.progress import ProgressTable
+from zonalog.streaming.running import RunningQuery, start_query, wait_for, with_sized_state
 
 _SNAPSHOTS = "snapshots"
 _CHANGES = "changes"
+_BUCKETS = 64
 
 
 class LiveTable:
     """A small streaming aggregate with its checkpoint, stored whole after every batch.
 
     ``view`` turns the stored rows into the result that readers see. ``after_batch`` is called with this table
-    and the batch id once a batch is stored. ``large_state`` says that the groups grow with the data.
+    and the batch id once a batch is stored. ``large_state`` says that the groups grow with the data. A ``timed`` table
+    keeps a ``progress`` table as well. Unless it is to ``keep_history``, a run removes its older versions as it goes,
+    and leaves the last few for readers that still have them open.
     """
 
     _mode = "complete"
     _output = _SNAPSHOTS
+    _snapshots_kept = 20
 
     def __init__(
         self,
@@ -40,17 +46,22 @@ class LiveTable:
         view: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         after_batch: Callable[["LiveTable", int], None] | None = None,
         large_state: bool = False,
+        timed: bool = False,
+        keep_history: bool = False,
     ):
         self.name = name
         self._spark = stream.sparkSession
         self._stream = stream
         self._folder = Folder(self._spark, folder)
+        self._stores = {output: Store(self._folder / output) for output in (_SNAPSHOTS, _CHANGES)}
+        self.progress = ProgressTable(self._folder) if timed else None
+        self._keep_history = keep_history
         self._view = view
         self._after_batch = after_batch
         self._large_state = large_state
         self._stored_schema = stream.withColumn("batch_id", F.lit(0).cast("long")).schema
 
-    def start(self, follow: bool = False, watch: Callable[[DataFrame], None] | None = None) -> StreamingQuery:
+    def start(self, follow: bool = False, watch: Callable[[DataFrame], None] | None = None) -> RunningQuery:
         """Start or resume the query, and hand ``watch`` the whole result after every batch.
 
         Without ``follow`` the query ends once it has caught up with its source.
@@ -62,10 +73,11 @@ class LiveTable:
                 self._after_batch(self, batch_id)
             if watch is not None:
                 watch(self.read())
+            self._expire()
 
-        outputs = (_SNAPSHOTS, _CHANGES)
         stream = with_sized_state(self._stream, self._large_state)
-        return start_query(stream, self.name, self._folder, outputs, on_batch, mode=self._mode, follow=follow)
+        options = {"mode": self._mode, "follow": follow, "progress": self.progress}
+        return start_query(stream, self.name, self._folder, self._stores, on_batch, **options)
 
     def catch_up(self) -> DataFrame:
         """Process all that the source holds now, stop, and return the result."""
@@ -77,17 +89,26 @@ class LiveTable:
         return self._view(self._current_rows().drop("batch_id"))
 
     def history(self) -> DataFrame:
-        """Return every whole version that was stored, told apart by ``batch_id``."""
-        return self._stored(batch_paths(self._folder / _SNAPSHOTS))
+        """Return every whole version that is still stored, told apart by ``batch_id``."""
+        return self._stored(self._stores[_SNAPSHOTS].paths())
 
     def _stored(self, paths: list[str]) -> DataFrame:
         return read_parquet(self._spark, paths, self._stored_schema)
 
     def _current_rows(self) -> DataFrame:
-        return self._stored(batch_paths(self._folder / _SNAPSHOTS)[-1:])
+        snapshots = self._stores[_SNAPSHOTS]
+        return self._stored(snapshots.paths_of(snapshots.names()[-1:]))
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path)
+
+    def _expire(self) -> None:
+        if not self._keep_history and len(snapshots := self._stores[_SNAPSHOTS].names()) >= self._snapshots_kept:
+            for store in self._stores.values():
+                store.expire(before=snapshots[-self._snapshots_kept])
 
     def _store(self, rows: DataFrame, batch_id: int) -> None:
-        if not self._folder.add_once(f"{self._output}/{batch_name(batch_id)}", rows.write.parquet):
+        if not self._stores[self._output].add_once(batch_name(batch_id), partial(self._write, rows)):
             # A replayed batch is stored already, but must still run for Spark to commit its state.
             rows.write.format("noop").mode("append").save()
 
@@ -112,12 +133,12 @@ class FoldedTable(LiveTable):
 
     def _store(self, rows: DataFrame, batch_id: int) -> None:
         def write(path: str) -> None:
-            earlier = batch_paths(self._folder / _SNAPSHOTS, [batch_id - 1] if batch_id else [])
+            earlier = self._stores[_SNAPSHOTS].paths_of([batch_name(batch_id - 1)] if batch_id else [])
             last = read_parquet(rows.sparkSession, earlier, self._stored_schema).drop("batch_id")
             folded = self._fold(last, rows.drop("batch_id"), batch_id)
             folded.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(path)
 
-        self._folder.add_once(f"{_SNAPSHOTS}/{batch_name(batch_id)}", write)
+        self._stores[_SNAPSHOTS].add_once(batch_name(batch_id), write)
 
 
 class UpdatedTable(LiveTable):
@@ -129,6 +150,7 @@ class UpdatedTable(LiveTable):
 
     _mode = "update"
     _output = _CHANGES
+    _snapshots_kept = 2
     _order: Sequence[str] = ("batch_id",)
 
     def __init__(
@@ -140,14 +162,14 @@ class UpdatedTable(LiveTable):
 
     def changes(self, batch_id: int) -> DataFrame:
         """Return the rows that one batch stored."""
-        return self._stored(batch_paths(self._folder / _CHANGES, [batch_id])).drop("batch_id")
+        return self._stored(self._stores[_CHANGES].paths_of([batch_name(batch_id)])).drop("batch_id")
 
     def _paths(self, before: float = math.inf) -> list[str]:
         """Return the last snapshot before a batch, and the changes between the two."""
-        snapshots, changes = self._folder / _SNAPSHOTS, self._folder / _CHANGES
-        newest = [number for number in batch_ids(snapshots) if number < before][-1:]
-        later = [number for number in batch_ids(changes) if max(newest, default=-1) < number < before]
-        return batch_paths(snapshots, newest) + batch_paths(changes, later)
+        snapshots, changes = self._stores[_SNAPSHOTS], self._stores[_CHANGES]
+        newest = [number for number in batch_ids(snapshots.names()) if number < before][-1:]
+        later = [number for number in batch_ids(changes.names()) if max(newest, default=-1) < number < before]
+        return snapshots.paths_of(map(batch_name, newest)) + changes.paths_of(map(batch_name, later))
 
     def _current_rows(self) -> DataFrame:
         paths = self._paths()
@@ -157,20 +179,45 @@ class UpdatedTable(LiveTable):
     def _store(self, rows: DataFrame, batch_id: int) -> None:
         super()._store(rows, batch_id)
         if (batch_id + 1) % self._snapshot_every == 0:
-            self._folder.add_once(f"{_SNAPSHOTS}/{batch_name(batch_id)}", self._current_rows().write.parquet)
+            self._stores[_SNAPSHOTS].add_once(batch_name(batch_id), partial(self._write, self._current_rows()))
 
 
 class NewestTable(UpdatedTable):
     """The newest row per key of a stream, by the columns of ``order``, for keys too many to hold in state.
 
-    Each batch stores its own newest rows and readers merge them, so the table is the only copy of the data.
+    Each batch stores its own newest rows and readers merge them, so the table is the only copy of the data. Rows
+    are filed in buckets by ``cluster``, which must follow from the keys and be alike for keys that come together.
     """
 
     _mode = "append"
 
-    def __init__(self, name: str, stream: DataFrame, folder: str, keys: Sequence[str], order: Sequence[str], **options):
+    def __init__(
+        self,
+        name: str,
+        stream: DataFrame,
+        folder: str,
+        keys: Sequence[str],
+        order: Sequence[str],
+        cluster: Column,
+        **options,
+    ):
         super().__init__(name, stream, folder, keys, large_state=True, **options)
         self._order = order
+        self._bucket = F.pmod(F.xxhash64(cluster), F.lit(_BUCKETS))
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        # Rebalancing gives a small bucket one file and spreads a large one over many tasks.
+        rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+
+    def neighbours(self, batch_id: int) -> DataFrame:
+        """Return the rows that were stored before a batch in the buckets that it touched. No other file is opened."""
+
+        def buckets(path: str) -> set[str]:
+            return set((self._folder / path.removeprefix(f"{self._folder.path}/")).names())
+
+        touched = buckets(*self._stores[_CHANGES].paths_of([batch_name(batch_id)]))
+        earlier = [f"{path}/{name}" for path in self._paths(before=batch_id) for name in buckets(path) & touched]
+        return self._stored(earlier).drop("batch_id")
 
     def _store(self, rows: DataFrame, batch_id: int) -> None:
         super()._store(newest_per_key(rows, self._keys, self._order), batch_id)
@@ -179,10 +226,11 @@ class NewestTable(UpdatedTable):
         """Store a batch of another query, and return its effect: rows that now count with ``sign`` 1, and the rows
         that they replace with -1. Only the stored rows of the batch's own keys are merged."""
         self._store(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
-        fresh, paths = self.changes(batch_id), self._paths(before=batch_id)
-        if not paths:
+        self._expire()
+        fresh = self.changes(batch_id)
+        if batch_id == 0:
             return fresh.withColumn("sign", F.lit(1))
-        theirs = self._stored(paths).drop("batch_id").join(as_lookup(fresh.select(*self._keys)), self._keys, "semi")
+        theirs = self.neighbours(batch_id).join(as_lookup(fresh.select(*self._keys)), self._keys, "semi")
         before = newest_per_key(theirs, self._keys, self._order)
         after = newest_per_key(before.unionByName(fresh), self._keys, self._order)
         return after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))

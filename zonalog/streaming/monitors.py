@@ -14,9 +14,12 @@ from zonalog.functions.money import exact_parts, finite, mean_of_summable, summa
 from zonalog.functions.times import seconds
 from zonalog.operators import sending
 from zonalog.operators.decoding import WRONG_TYPE, decode, validate, value_bytes
+from zonalog.operators.ordered import number_chunk
 from zonalog.schema import CHRONOLOGY, FIELD_NAMES, PARTITION, PERSON_KEY
-from zonalog.sources.folders import Folder, batch_name
+from zonalog.sources.folders import Folder
+from zonalog.sources.manifests import Store, batch_name
 from zonalog.streaming.live_table import FoldedTable, LiveTable, NewestTable, UpdatedTable
+from zonalog.streaming.progress import counted
 
 logger = logging.getLogger(__name__)
 
@@ -34,9 +37,12 @@ def _windowed(rows: DataFrame, length: str) -> DataFrame:
 
 
 def ingest_progress(messages: DataFrame, folder: str) -> LiveTable:
-    """Per partition: messages received, and offset, time and record id of the last one. Logged after each batch."""
+    """Per partition: messages received, and offset, time and record id of the last one. Logged after each batch.
+
+    The table's ``progress`` holds the messages and the rate of each batch, which add up to ``received``.
+    """
     last = F.max_by(F.struct("msg_time", "msg_value"), "msg_offset")
-    partitions = messages.groupBy(*PARTITION).agg(
+    partitions = counted(messages).groupBy(*PARTITION).agg(
         F.count("*").alias("received"), F.max("msg_offset").alias("last_offset"), last.alias("last")
     )
 
@@ -52,7 +58,7 @@ def ingest_progress(messages: DataFrame, folder: str) -> LiveTable:
             for row in table.read().toLocalIterator():
                 logger.info("batch %d: %s/%d has %d messages; last offset %d at %s, id %s", batch_id, *row)
 
-    return LiveTable("ingest_progress", partitions, folder, view=with_last_id, after_batch=report)
+    return LiveTable("ingest_progress", partitions, folder, view=with_last_id, after_batch=report, timed=True)
 
 
 def zone_throughput(messages: DataFrame, folder: str) -> LiveTable:
@@ -93,8 +99,12 @@ def _person_records(messages: DataFrame) -> DataFrame:
 
 
 def current_people(messages: DataFrame, folder: str, **options) -> NewestTable:
-    """Per person: the newest record, taken whole. A late, older message changes nothing."""
-    return NewestTable("current_people", _person_records(messages), folder, PERSON_KEY, CHRONOLOGY, **options)
+    """Per person: the newest record, taken whole. A late, older message changes nothing.
+
+    A run sends its ids in order, so neighbouring ids of a label share a bucket and a batch touches few buckets.
+    """
+    cluster = F.struct("demo_id", number_chunk(F.col("id_persona")))
+    return NewestTable("current_people", _person_records(messages), folder, PERSON_KEY, CHRONOLOGY, cluster, **options)
 
 
 def current_income(messages: DataFrame, folder: str) -> LiveTable:
@@ -170,10 +180,12 @@ def reject_alerts(messages: DataFrame, folder: str, percent: int = 5, least_mess
     judged = windows.where(F.col("rejected") > 0).withColumn("is_alert", is_alert)
 
     def raise_alerts(table: UpdatedTable, batch_id: int) -> None:
-        alerts, name = table.changes(batch_id).where("is_alert"), f"alerts/{batch_name(batch_id)}"
+        alerts, name = table.changes(batch_id).where("is_alert"), batch_name(batch_id)
         if count := alerts.count():
-            Folder(alerts.sparkSession, folder).add_once(name, alerts.write.parquet)
-            logger.warning("%d windows refused over %d%% of their messages; see %s/%s", count, percent, folder, name)
+            raised = Store(Folder(alerts.sparkSession, folder) / "alerts")
+            raised.add_once(name, alerts.write.parquet)
+            (path,) = raised.paths_of([name])
+            logger.warning("%d windows refused over %d%% of their messages; see %s", count, percent, path)
 
     return UpdatedTable("reject_alerts", judged, folder, keys, large_state=True, after_batch=raise_alerts)
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from zonalog.operators.encoding import encode, route
 from zonalog.schema import FIELD_NAMES, person_schema
-from zonalog.sources.folders import Folder, batch_name, read_parquet
+from zonalog.sources.folders import Folder, read_parquet
 from zonalog.sources.logs import MessageLog
+from zonalog.sources.manifests import Store, batch_name
 from zonalog.streaming.producer import PublishReport
 from zonalog.streaming.running import start_query, wait_for
 from zonalog.vocabulary import ZONE_TOPICS
@@ -33,6 +34,7 @@ class OutboxPublisher:
         self._log = log
         self._spark = records.sparkSession
         self._folder = Folder(self._spark, folder)
+        self._routed, self._failed = Store(self._folder / _ROUTED), Store(self._folder / _FAILED)
         self.progress = dict.fromkeys(ZONE_TOPICS, 0)
         self._failures = 0
 
@@ -41,7 +43,7 @@ class OutboxPublisher:
         started = time.monotonic()
         self.progress, self._failures = dict.fromkeys(ZONE_TOPICS, 0), 0
         for name in self._pending():
-            records = self._read(_FAILED, [name])
+            records = self._read(self._failed, [name])
             (topic, count), = records.groupBy("topic_destino").count().collect()
             if self._try_to_send(records, topic, count, name) is None:
                 (self._folder / _RESENT / name).create()
@@ -52,22 +54,21 @@ class OutboxPublisher:
 
     def failed(self) -> DataFrame:
         """Return the records that are still to be sent again, each with its ``send_error``."""
-        return self._read(_FAILED, self._pending(), "send_error string")
+        return self._read(self._failed, self._pending(), "send_error string")
 
     def resent(self) -> DataFrame:
         """Return the records that failed once and have been delivered since."""
-        return self._read(_FAILED, (self._folder / _RESENT).names())
+        return self._read(self._failed, (self._folder / _RESENT).names())
 
     def unroutable(self) -> DataFrame:
         """Return the records that were set aside because they have no id."""
-        return self._read(_ROUTED, (self._folder / _ROUTED).names()).where(F.isnull("id_persona"))
+        return self._read(self._routed, self._routed.names()).where(F.isnull("id_persona"))
 
     def _pending(self) -> list[str]:
-        return sorted({*(self._folder / _FAILED).names()} - {*(self._folder / _RESENT).names()})
+        return sorted({*self._failed.names()} - {*(self._folder / _RESENT).names()})
 
-    def _read(self, part: str, names: list[str], *extra: str) -> DataFrame:
-        paths = [f"{self._folder.path}/{part}/{name}" for name in names]
-        return read_parquet(self._spark, paths, ", ".join([_RECORDS_SCHEMA, *extra]))
+    def _read(self, store: Store, names: list[str], *extra: str) -> DataFrame:
+        return read_parquet(self._spark, store.paths_of(names), ", ".join([_RECORDS_SCHEMA, *extra]))
 
     def _try_to_send(self, records: DataFrame, topic: str, count: int, name: str) -> str | None:
         """Return the error if the log refuses the records."""
@@ -84,8 +85,8 @@ class OutboxPublisher:
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
         # Sorted by topic, each send reads only its own part of the batch.
         by_topic = route(batch).select(*FIELD_NAMES).sortWithinPartitions("topic_destino")
-        self._folder.add_once(f"{_ROUTED}/{batch_name(batch_id)}", by_topic.write.parquet)
-        routed = self._read(_ROUTED, [batch_name(batch_id)]).where(F.isnotnull("id_persona"))
+        self._routed.add_once(batch_name(batch_id), by_topic.write.parquet)
+        routed = self._read(self._routed, [batch_name(batch_id)]).where(F.isnotnull("id_persona"))
         for topic, count in sorted(routed.groupBy("topic_destino").count().collect()):
             name, records = f"{batch_name(batch_id)}-{topic}", routed.where(F.col("topic_destino") == topic)
             if (self._folder / _SENT / name).exists() or (self._folder / _FAILED / name).exists():
@@ -94,4 +95,4 @@ class OutboxPublisher:
             if error is None:
                 (self._folder / _SENT / name).create()
             else:
-                self._folder.add_once(f"{_FAILED}/{name}", records.withColumn("send_error", F.lit(error)).write.parquet)
+                self._failed.add_once(name, records.withColumn("send_error", F.lit(error)).write.parquet)

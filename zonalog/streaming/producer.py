@@ -1,21 +1,15 @@
-"""The producer: generates or takes person records, routes them, and publishes them as keyed JSON messages."""
+"""The producer: routes person records and publishes them as keyed JSON messages."""
 
 import logging
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonalog.functions.basics import divide_whole
-from zonalog.functions.times import utc_clock
 from zonalog.operators.encoding import encode, route
-from zonalog.operators.generating import generate_people, number_records
-from zonalog.operators.sending import REPORT_EVERY
-from zonalog.sources.folders import Folder
 from zonalog.sources.logs import MessageLog
-from zonalog.vocabulary import DEFAULT_LABEL, DEFAULT_RECORD_COUNT, ZONE_TOPICS, ZONES
-from zonalog.workspace import save_table
+from zonalog.vocabulary import ZONE_TOPICS
 
 logger = logging.getLogger(__name__)
 
@@ -43,75 +37,18 @@ class PublishError(RuntimeError):
         self.report = report
 
 
-def run_header() -> Column:
-    """Return the headers that tell which run a message is from, since runs may share a label and ids."""
-    value = F.col("run_id").cast("string").cast("binary")
-    return F.array(F.struct(F.lit("run_id").alias("key"), value.alias("value"))).alias("headers")
-
-
-def run_of_message() -> Column:
-    return F.try_element_at(F.map_from_entries("headers"), F.lit("run_id")).cast("string").cast("long").alias("run_id")
-
-
-def _send(routed: DataFrame, log: MessageLog, *headers: Column) -> PublishReport:
-    started = time.monotonic()
-    tally = [F.count_if(F.col("topic_destino") == topic).alias(topic) for topic in ZONE_TOPICS]
-    observed = Observation()
+def publish(records: DataFrame, log: MessageLog, unroutable_path: str) -> PublishReport:
+    """Route and publish the records that have an id, and set the others aside in a new table."""
+    has_id = F.col("id_persona").isNotNull()
+    records.where(~has_id).write.parquet(unroutable_path)
+    started, messages = time.monotonic(), encode(route(records.where(has_id)))
     try:
-        log.append(encode(routed.observe(observed, *tally), *headers))
+        stored = log.append(messages)
     except Exception as error:
-        sent = routed.agg(*tally).first().asDict()
+        tally = (F.count_if(F.col("topic") == topic).alias(topic) for topic in ZONE_TOPICS)
+        sent = messages.agg(*tally).first().asDict()
         failed = sum(sent.values()) if log.is_atomic else None
         raise PublishError(PublishReport(sent, failed, time.monotonic() - started)) from error
-    report = PublishReport(observed.get, 0, time.monotonic() - started)
+    report = PublishReport({topic: stored[topic] for topic in ZONE_TOPICS}, 0, time.monotonic() - started)
     logger.info("%s", report)
     return report
-
-
-def publish(records: DataFrame, log: MessageLog, unroutable_path: str) -> PublishReport:
-    """Route and publish the records that have an id, and set the others aside in a new table."""
-    has_id = F.col("id_persona").isNotNull()
-    records.where(~has_id).write.parquet(unroutable_path)
-    return _send(route(records.where(has_id)), log)
-
-
-def _running_totals(runs: DataFrame) -> DataFrame:
-    """Ids are dense and dealt to the zones in turn, so at every report each zone has had an equal share."""
-    reports = number_records(runs.withColumn("total_registros", divide_whole(F.col("total_registros"), REPORT_EVERY)))
-    sent = F.col("id_persona") * REPORT_EVERY
-    return reports.select("run_id", sent.alias("id_persona"), *(divide_whole(sent, len(ZONES)).alias(z) for z in ZONES))
-
-
-def produce_runs(runs: DataFrame, log: MessageLog, totals_path: str, seed: int = 0) -> tuple[PublishReport, DataFrame]:
-    """Generate and publish the records of each run (run_id, demo_id, total_registros, started_at).
-
-    Return the report and a new table of every run's totals per topic at each 1,000th id. That table is written
-    only once the records are sent, so it never claims sends that failed.
-    """
-    if Folder(runs.sparkSession, totals_path).exists():
-        raise FileExistsError(f"{totals_path} already exists")
-    report = _send(generate_people(runs, seed), log, run_header())
-    return report, save_table(_running_totals(runs), totals_path)
-
-
-def produce(
-    spark: SparkSession,
-    log: MessageLog,
-    totals_path: str,
-    label: str = DEFAULT_LABEL,
-    count: int = DEFAULT_RECORD_COUNT,
-    seed: int | None = None,
-) -> tuple[PublishReport, DataFrame]:
-    """Generate and publish one run of ``count`` records that starts now.
-
-    The seed is also the run's id. Without one it is taken from the clock, so each run has new people.
-    """
-    now = time.time()
-    seed = int(now * 1000) if seed is None else seed
-    run = spark.range(1).select(
-        F.lit(seed).cast("long").alias("run_id"),
-        F.lit(label).alias("demo_id"),
-        F.lit(count).cast("long").alias("total_registros"),
-        utc_clock(F.timestamp_seconds(F.lit(int(now)))).alias("started_at"),
-    )
-    return produce_runs(run, log, totals_path, seed)

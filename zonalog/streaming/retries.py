@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from zonalog.functions.basics import DIGEST, digest
 from zonalog.schema import MESSAGE_SCHEMA
 from zonalog.sources.folders import Folder
 from zonalog.streaming.hourly import HourlyTable, hours_of
-from zonalog.streaming.running import start_query
+from zonalog.streaming.running import RunningQuery, start_query
 
 _CONTENT = ("topic", "msg_time", "msg_key", "msg_value")
 _MESSAGES = "messages"
@@ -28,7 +27,7 @@ class RetryFilter:
         schema = ", ".join([MESSAGE_SCHEMA, *(f"{half} bigint" for half in DIGEST)])
         self._passed = HourlyTable(self._folder / _MESSAGES, schema, "msg_time")
 
-    def start(self, follow: bool = False) -> StreamingQuery:
+    def start(self, follow: bool = False) -> RunningQuery:
         return start_query(self._messages, "drop_retries", self._folder, [_MESSAGES], self._store, follow=follow)
 
     def read(self) -> DataFrame:

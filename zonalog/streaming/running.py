@@ -1,30 +1,55 @@
-"""Starting streaming queries and waiting for them."""
+"""Starting streaming queries, waiting for them, and stopping them between two batches."""
 
+import logging
+import signal
+import threading
 import time
 import uuid
 import zlib
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from zonalog.sources.folders import Folder, batch_ids
+from zonalog.sources.folders import Folder
+from zonalog.sources.manifests import batch_ids
+from zonalog.streaming.progress import ProgressListener, ProgressTable, ran_batch
+from zonalog.workspace import INHERITED_FOLDER_SETTING, shared_folder, temporary_stages
 
-INTERVAL_SETTING = "spark.zonalog.batchInterval"
+logger = logging.getLogger(__name__)
 
-_Outcome = TypeVar("_Outcome")
+INTERVAL_SETTING = "spark.zonalog.batchInterval"
 
 _POLL_SECONDS = 0.02
-_TASKS_AT_ONCE = 8
+_STOP_SIGNALS = (signal.SIGINT, signal.SIGTERM)
 _SMALL_STATE_PARTITIONS = 8
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def copy_session(spark: SparkSession) -> SparkSession:
+    """Return a new session with the same settings and the same shared folder.
+
+    A second ``getOrCreate`` can leave settings in a session that belong to the running application, such as executor
+    memory. They have no effect there and Spark refuses to set them, so they are passed over.
+    """
+    own = spark.newSession()
+    inherited = own.conf.getAll
+    for setting, value in spark.conf.getAll.items():
+        if inherited.get(setting) != value:
+            try:
+                own.conf.set(setting, value)
+            except AnalysisException as refusal:
+                if not (refusal.getCondition() or "").startswith("CANNOT_MODIFY"):
+                    raise
+    own.conf.set(INHERITED_FOLDER_SETTING, shared_folder(spark))
+    return own
+
+
 def with_sized_state(stream: DataFrame, large: bool) -> DataFrame:
     """Move a stream to a copy of its session whose state store fits it. The caller's settings stay as they are.
 
@@ -32,11 +57,7 @@ def with_sized_state(stream: DataFrame, large: bool) -> DataFrame:
     partitions: each one costs a commit per batch, and a cluster's thousands would nearly all be empty.
     """
     spark = stream.sparkSession
-    own = spark.newSession()
-    inherited = own.conf.getAll
-    for setting, value in spark.conf.getAll.items():
-        if inherited.get(setting) != value:
-            own.conf.set(setting, value)
+    own = copy_session(spark)
     if large:
         own.conf.set(_STATE_STORE_SETTING, spark.conf.get(_STATE_STORE_SETTING, None) or _ROCKSDB)
     else:
@@ -49,6 +70,76 @@ def with_sized_state(stream: DataFrame, large: bool) -> DataFrame:
         spark.catalog.dropGlobalTempView(name)
 
 
+def _interruption(spark: SparkSession) -> Py4JJavaError:
+    """Return the error by which Spark knows that a batch has ended because its query was stopped, and not failed."""
+    java = spark._jvm.java.lang
+    cause = java.InterruptedException("a stop was requested")
+    # Spark searches the error's text with a pattern that overflows its stack on a long trace.
+    cause.setStackTrace(spark.sparkContext._gateway.new_array(java.StackTraceElement, 0))
+    return Py4JJavaError("An error occurred while calling a batch that may not start.\n", cause)
+
+
+class _Gate:
+    """Lets batches through to their writer until it is closed, and knows the last one that got through."""
+
+    def __init__(self, write_batch: Callable[[DataFrame, int], None]):
+        self.last_batch: int | None = None
+        self._write_batch = write_batch
+        self._stopping: StreamingQuery | None = None
+        self._lock = threading.Lock()
+
+    def close(self, query: StreamingQuery) -> None:
+        with self._lock:
+            self._stopping = query
+
+    def admit(self, batch: DataFrame, batch_id: int) -> None:
+        with self._lock:
+            if (stopping := self._stopping) is None:
+                self.last_batch = batch_id
+        if stopping is not None:
+            # Returning would make Spark save the position of a batch that was never written.
+            while stopping.isActive:
+                time.sleep(_POLL_SECONDS)
+            raise _interruption(batch.sparkSession)
+        with temporary_stages(batch.sparkSession):
+            self._write_batch(batch, batch_id)
+
+
+class RunningQuery(StreamingQuery):
+    """A streaming query that can also be stopped between two batches, so that a restart has nothing to redo."""
+
+    def __init__(self, query: StreamingQuery, gate: _Gate, position: Folder, listener: ProgressListener | None):
+        super().__init__(query._jsq)
+        self._gate = gate
+        self._position = position
+        self._listener = listener
+
+    @property
+    def position_saved(self) -> bool:
+        """Whether the checkpoint covers every batch that this run has begun."""
+        return self._gate.last_batch is None or (self._position / f"commits/{self._gate.last_batch}").exists()
+
+    def request_stop(self) -> None:
+        """Let the running batch finish and save its position, start no other, and end. Returns at once."""
+        self._gate.close(self)
+        threading.Thread(target=self._stop_when_drained, daemon=True).start()
+
+    def _is_drained(self) -> bool:
+        last, progress = self._gate.last_batch, self.lastProgress
+        return last is None or (progress is not None and (progress.batchId, ran_batch(progress)) >= (last, True))
+
+    def _stop_when_drained(self) -> None:
+        while self.isActive and not self._is_drained():
+            time.sleep(_POLL_SECONDS)
+        self.stop()
+
+    def stop(self) -> None:
+        """Stop at once. A batch that is running is abandoned, and a restart takes it again."""
+        super().stop()
+        if self._listener is not None:
+            self._listener.wait()
+
+
 def start_query(
     stream: DataFrame,
     name: str,
@@ -58,45 +149,70 @@ def start_query(
     *,
     mode: str = "append",
     follow: bool = False,
-) -> StreamingQuery:
+    progress: ProgressTable | None = None,
+) -> RunningQuery:
     """Start or resume the query that owns ``folder`` and writes batches to the named ``outputs`` in it.
 
     With ``follow`` it runs until it is stopped, starting a batch at most once per ``spark.zonalog.batchInterval``.
-    Without, it ends once it has caught up with its source.
+    Without, it ends once it has caught up with its source. The stages of a batch are removed when it ends.
     """
-    position = folder / "checkpoint"
-    if not position.exists() and any(batch_ids(folder / output) for output in outputs):
+    spark, position = stream.sparkSession, folder / "checkpoint"
+    if not position.exists() and any(batch_ids((folder / output).names()) for output in outputs):
         # Batch ids would restart at 0, and new batches would be mistaken for those already written.
         raise FileExistsError(f"{folder.path} holds output but no checkpoint; start in a new folder")
-    writer = (
-        stream.writeStream.queryName(f"{name}-{zlib.crc32(folder.path.encode()):08x}")
-        .outputMode(mode)
-        .option("checkpointLocation", position.path)
-        .foreachBatch(write_batch)
-    )
-    interval = stream.sparkSession.conf.get(INTERVAL_SETTING, "0 seconds")
-    return (writer.trigger(processingTime=interval) if follow else writer.trigger(availableNow=True)).start()
-
-
-def wait_for(*queries: StreamingQuery) -> None:
-    """Wait until all queries have ended. If any fails, or on Ctrl-C, stop the others and raise at once."""
+    name, gate = f"{name}-{zlib.crc32(folder.path.encode()):08x}", _Gate(write_batch)
+    trigger = {"processingTime": spark.conf.get(INTERVAL_SETTING, "0 seconds")} if follow else {"availableNow": True}
+    writer = stream.writeStream.queryName(name).outputMode(mode).trigger(**trigger).foreachBatch(gate.admit)
+    listener = None if progress is None else ProgressListener(spark, name, progress)
     try:
-        while True:
-            # Waiting inside the JVM instead would make PySpark's Ctrl-C handler fail on the busy connection.
-            ended = [query for query in queries if not query.isActive]
-            for query in ended:
-                query.awaitTermination()
-            if len(ended) == len(queries):
-                return
-            time.sleep(_POLL_SECONDS)
+        return RunningQuery(writer.start(checkpointLocation=position.path), gate, position, listener)
+    except Exception:
+        if listener is not None:
+            listener.detach()
+        raise
+
+
+@contextmanager
+def deferred_interrupt(*request_stops: Callable[[], None]) -> Iterator[None]:
+    """Turn Ctrl-C or SIGTERM into requests to stop, and raise it only on leaving. A second one is raised at once.
+
+    PySpark's own handler would cancel the jobs that are running. Only the main thread receives signals, so on any
+    other this does nothing.
+    """
+    interrupted = threading.Event()
+
+    def handle(*_) -> None:
+        if interrupted.is_set():
+            raise KeyboardInterrupt
+        interrupted.set()
+        for request_stop in request_stops:
+            request_stop()
+
+    is_main = threading.current_thread() is threading.main_thread()
+    handlers = {number: signal.signal(number, handle) for number in _STOP_SIGNALS if is_main}
+    try:
+        yield
     finally:
-        for query in queries:
-            query.stop()
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
+    if interrupted.is_set():
+        raise KeyboardInterrupt
 
 
-def side_by_side(spark: SparkSession, tasks: Iterable[Callable[[], _Outcome]]) -> list[_Outcome]:
-    """Run independent Spark actions at the same time. All run to their end; then the first failure is raised."""
-    with ThreadPoolExecutor(_TASKS_AT_ONCE) as pool:
-        # Each thread gets its own copy of the caller's job group, so stopping a query cancels these jobs too.
-        runs = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
-    return [run.result() for run in runs]
+def wait_for(*queries: RunningQuery) -> None:
+    """Wait until all queries have ended. If any fails, stop the others and raise at once.
+
+    Ctrl-C is raised once the running batches have finished and saved their positions. A second one abandons them.
+    """
+    try:
+        with deferred_interrupt(*(query.request_stop for query in queries)):
+            while True:
+                ended = [query for query in queries if not query.isActive]
+                for query in ended:
+                    query.awaitTermination()
+                if len(ended) == len(queries):
+                    return
+                time.sleep(_POLL_SECONDS)
+    finally:
+        for query in queries:
+            query.stop()

@@ -2,13 +2,12 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from zonalog.functions.routing import key_for_id
 from zonalog.functions.times import period_number, seconds
 from zonalog.sources.folders import Folder
 from zonalog.streaming.hourly import HourlyTable, hours_of
-from zonalog.streaming.running import start_query
+from zonalog.streaming.running import RunningQuery, start_query
 
 _OUTPUTS = ("arrivals", "waiting", "matched_later")
 _ARRIVALS_SCHEMA = "topic string, msg_key binary, period bigint, first_time timestamp_ntz, last_time timestamp_ntz"
@@ -38,7 +37,7 @@ class SendMatcher:
         self._waiting = HourlyTable(waiting, _SEND_SCHEMA, "sent_at")
         self._matched_later = HourlyTable(matched_later, _SEND_SCHEMA, "sent_at")
 
-    def start(self, follow: bool = False) -> StreamingQuery:
+    def start(self, follow: bool = False) -> RunningQuery:
         return start_query(self._events, "unmatched_sends", self._folder, _OUTPUTS, self._store, follow=follow)
 
     def read(self) -> DataFrame:

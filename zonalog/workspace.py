@@ -2,24 +2,32 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import wraps
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from zonalog.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Spark lets no one set that in a running session, so a copy of a session is told its original's folder by this.
+INHERITED_FOLDER_SETTING = "spark.zonalog.inheritedFolder"
 
+_Outcome = TypeVar("_Outcome")
+_TASKS_AT_ONCE = 8
 _stage_folder: ContextVar[str | None] = ContextVar("stage_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    named = spark.conf.get(INHERITED_FOLDER_SETTING, None) or spark.conf.get(SHARED_FOLDER_SETTING, None)
+    folder = named or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
@@ -35,7 +43,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and cut its lineage. Suits narrow results that are read again whole."""
+    """Compute a frame once and cut its lineage. Suits narrow results that are read again whole.
+
+    Inside ``temporary_stages`` the result is one of them, so that it does not outlive its job.
+    """
+    if _stage_folder.get():
+        return stage(frame)
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
@@ -77,3 +90,11 @@ def settled(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
             return save_table(operator(frame, *arguments, **options), path)
 
     return run
+
+
+def side_by_side(spark: SparkSession, tasks: Iterable[Callable[[], _Outcome]]) -> list[_Outcome]:
+    """Run independent Spark actions at the same time. All run to their end; then the first failure is raised."""
+    with ThreadPoolExecutor(_TASKS_AT_ONCE) as pool:
+        # Each thread gets the caller's folder for stages and its job group, so stopping a query cancels these too.
+        runs = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
+    return [run.result() for run in runs]
