@@ -1,31 +1,40 @@
 import gzip
 import hashlib
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import frame, prose
-from zonalog.llm import queries
+from zonalog.llm import queries, warc_format
 from zonalog.llm.warc import read_warc, write_warc
-from zonalog.llm.warc_format import Gap, Record, gzip_member, salvage, spell_record
+from zonalog.llm.warc_format import Gap, Record, Source, gzip_member, spell_record
 
 PAGES = "page_id long, url string, html string"
 
 
+def salvage(data):
+    return warc_format.salvage(Source.of(data))
+
+
+def made_up_record(number, block):
+    headers = {"WARC-Type": "resource", "WARC-Date": "2020-01-01T00:00:00Z", "WARC-Record-ID": f"<urn:test:{number}>"}
+    return spell_record(headers, block)
+
+
 def made_up_records(count):
     draw = random.Random(11)
-    headers = {"WARC-Type": "resource", "WARC-Date": "2020-01-01T00:00:00Z"}
-    return [
-        spell_record(headers | {"WARC-Record-ID": f"<urn:test:{n}>"}, prose(draw, 5).encode()) for n in range(count)
-    ]
+    return [made_up_record(number, prose(draw, 5).encode()) for number in range(count)]
 
 
 def test_round_trip_with_revisits(spark, tmp_path):
     nested = made_up_records(1)[0].decode()
     htmls = [None, "", "x" * 99, "x" * 99, "é" * 50, "é" * 50, "é" * 50, nested, "\r\n\r\n\0😀", "long " * 400_000]
     rows = [(20 - n, f"https://example.com/{n}", html) for n, html in enumerate(htmls)]
+    rows.append((30, "https://example.com/" + "long/" * 250_000, "a page with a long address"))
     frame(spark, rows, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
     expected = {
         (page_id, len(payload), hashlib.sha256(payload).hexdigest(),
@@ -101,10 +110,52 @@ def test_a_file_zipped_at_once_and_cut_off_keeps_the_records_before_the_cut(foll
         assert next(salvage(data))[:2] == (0, cut)
 
 
-def test_a_member_that_inflates_without_end_is_a_gap():
+def test_a_member_of_any_size_gives_every_record_in_little_memory():
+    record, zipper = made_up_record(0, b"same " * 2**18), zlib.compressobj(1, wbits=31)
+    data = b"".join([*(zipper.compress(record) for _ in range(420)), zipper.flush()])
+    assert 420 * len(record) > 2**29
+    tracemalloc.start()
+    try:
+        assert [entry[:2] for entry in salvage(data) if isinstance(entry, Record)] == [(0, len(data))] * 420
+        assert tracemalloc.get_traced_memory()[1] < 2**25
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_member_that_inflates_to_junk_is_a_gap():
     bomb, good = gzip_member(b"\0" * 10**7), gzip_member(made_up_records(1)[0])
-    first, second = salvage(bomb + good, max_member_bytes=10**6)
-    assert first == Gap(0, len(bomb), "oversized member") and isinstance(second, Record)
+    first, second = salvage(bomb + good)
+    assert first == Gap(0, len(bomb), "version line") and isinstance(second, Record)
+
+
+def awkward_archive():
+    """Made up to mislead a reader that starts in the middle: archives inside payloads, damage and a wrong length."""
+    records = made_up_records(60)
+    nested = made_up_record(99, b"".join([*records[:9], *map(gzip_member, records[9:18])]))
+    overlong = records[18].replace(b"Content-Length: ", b"Content-Length: 99999999")
+    return b"".join([
+        b"junk" * 400, *records[19:25], nested, *map(gzip_member, records[25:35]), records[35][:-50], b"\0" * 2500,
+        gzip_member(b"".join([*records[36:45], overlong, *records[45:50]])), gzip_member(nested, 0),
+        gzip_member(b"".join(records[50:59])), gzip_member(records[59])[:-9],
+    ])
+
+
+def test_the_size_of_blocks_changes_nothing(monkeypatch):
+    expected = list(salvage(awkward_archive()))
+    assert sum(isinstance(entry, Record) for entry in expected) == 41
+    for name, size in {"_BLOCK_BYTES": 61, "_BLOCKS_KEPT": 2, "_BLOCKS_PER_MARK": 5, "_STEP_BYTES": 23}.items():
+        monkeypatch.setattr(warc_format, name, size)
+    assert list(salvage(awkward_archive())) == expected
+
+
+def test_several_tasks_read_one_file_as_one_would(spark, tmp_path):
+    (tmp_path / "a b%.warc.gz").write_bytes(awkward_archive())
+    (tmp_path / "short.warc").write_bytes(made_up_records(1)[0])
+    whole = read_warc(spark, str(tmp_path)).collect()
+    shared = read_warc(spark, str(tmp_path), whole_bytes=100, split_bytes=1500).select("*", F.spark_partition_id())
+    rows = shared.collect()
+    assert Counter(tuple(row[:-1]) for row in rows) == Counter(map(tuple, whole))
+    assert len({row[-1] for row in rows}) > 4
 
 
 def test_gaps_are_logged_with_their_bytes(spark, tmp_path):

@@ -74,8 +74,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as WARC archives, read those back, and describe the record found for each page."""
     folder = new_folder(spark, "warc")
-    warc.write_warc(_table(spark, data_dir, "pages"), f"{folder}/archives")
+    warc.write_warc(_table(spark, data_dir, "pages"), f"{folder}/archives", locate=None)
     entries = save_table(warc.read_warc(spark, f"{folder}/archives", payloads=False), f"{folder}/entries")
+    if gap := entries.where(F.isnotnull("problem")).select("file", "start", "problem").first():
+        raise OSError(f"an archive that was just written is damaged: {gap.asDict()}")
     return warc.resolve_revisits(entries).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )

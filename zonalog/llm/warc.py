@@ -1,24 +1,29 @@
 """Writing pages as WARC archives with revisit records, and reading archives back whatever damage they have taken.
 
-Files go through Spark's own writer and reader, so any Hadoop path works and a lost task leaves no half file.
+Files go through Spark's own writer and reader, so any Hadoop path works and a lost task leaves no half file. Spark can
+neither name a file nor read a range of one, so for these two things tasks use Arrow's file systems.
 """
 
 import hashlib
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSystem, FileType, LocalFileSystem
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from zonalog.llm.warc_format import Gap, Record, gzip_member, salvage, spell_record
-from zonalog.operators.joining import join_lookup
+from zonalog.functions.basics import or_zero
+from zonalog.llm.warc_format import Gap, Record, Source, gzip_member, resynchronise, salvage, spell_record
+from zonalog.operators.joining import join_salted
 from zonalog.sources.folders import Folder
+from zonalog.workspace import checkpoint
 
 ENTRY_SCHEMA = (
     "file string, start long, end long, problem string, record_type string, record_id string, target_uri string, "
@@ -30,6 +35,21 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisits/identical-payload-d
 _URI_MARKS = "!#$%&'()*+,/:;=?@[]"
 _BATCH_BYTES = 4 * 2**20
 
+Locator = Callable[[str], tuple[FileSystem, str]]
+
+
+def arrow_location(url: str) -> tuple[FileSystem, str]:
+    """Return Arrow's file system and path for a file as Spark names it: local or mounted, HDFS, S3, GCS or Azure."""
+    if url.startswith("file:"):
+        return LocalFileSystem(), unquote(re.sub("^file:/+", "/", url))
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", url))
+
+
+def _listing(spark: SparkSession, path: str) -> DataFrame:
+    """Return the ``url``, ``length`` and ``content`` of the files under a path. Contents are read only where used."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.select(F.col("_metadata.file_path").alias("url"), "length", "content")
+
 
 def _record_id(*identity: object) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, repr(identity)).urn}>"
@@ -87,15 +107,20 @@ def write_warc(
     captured_at: datetime | None = None,
     min_revisit_bytes: int = 100,
     file_bytes: int = 16 * 2**20,
+    locate: Locator | None = arrow_location,
 ) -> None:
     """Write (page_id, url, html) to a new folder of ``.warc.gz`` files, one record per row.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is a response and
-    the others revisit it. The folder appears whole or not at all, and an existing one is an error.
+    the others revisit it. An existing folder is an error. Tasks give the files their ending through ``locate``; with
+    None they keep the names that Spark gives text files, and only Spark touches the store.
 
     Null html is an empty payload, a null url is ``about:blank``, and characters that no URI may hold are escaped.
-    A page with a null id is never the one revisited. Repeated rows give equal records. Other columns are ignored.
+    A page with a null id is never the one revisited. Repeated rows give equal records. Urls and pages are written
+    whole, however long. Other columns are ignored, and no pages give no records.
     """
+    if Folder(pages.sparkSession, path).exists():
+        raise FileExistsError(path)
     date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce("html", F.lit("")).cast("binary")
     digested = pages.select(
@@ -110,21 +135,22 @@ def write_warc(
         .groupBy("digest")
         .agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
-        .drop("copies")
-    )
-    files = join_lookup(digested, originals, ["digest"], "left").mapInArrow(
-        lambda batches: _files(batches, date, file_bytes), "content binary"
     )
+    marked = join_salted(digested, originals, ["digest"], F.col("page_id"), "left", sizes=F.col("copies"))
+    files = marked.mapInArrow(lambda batches: _files(batches, date, file_bytes), "content binary")
+    writer = files.select(F.col("content").cast("string")).write
+    writer.options(maxRecordsPerFile=1, compression="none").text(path, lineSep="\0")
 
-    target = Folder(pages.sparkSession, path)
-    if target.exists():
-        raise FileExistsError(path)
-    with target.parent().scratch("_drafts") as draft:
-        writer = files.select(F.col("content").cast("string")).write
-        writer.options(maxRecordsPerFile=1, compression="none").text(draft.path, lineSep="\0")
-        for name in draft.names():
-            (draft / name).move_to(draft / f"{name.removesuffix('.txt')}.warc.gz")
-        draft.move_to(target)
+    def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for system, name in map(locate, batch["url"].to_pylist()):
+                # A task that runs again finds some of its files renamed already.
+                if system.get_file_info(name).type != FileType.NotFound:
+                    system.move(name, f"{name.removesuffix('.txt')}.warc.gz")
+            yield batch
+
+    if locate is not None:
+        _listing(pages.sparkSession, path).select("url").mapInArrow(rename, "url string").count()
 
 
 def _describe(record: Record, payloads: bool) -> dict:
@@ -145,35 +171,112 @@ def _describe(record: Record, payloads: bool) -> dict:
     return described | {"payload": payload} if payloads else described
 
 
-def _entries(batches: Iterator[pa.RecordBatch], schema: pa.Schema, payloads: bool) -> Iterator[pa.RecordBatch]:
-    rows, size = [], 0
-    for batch in batches:
-        for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-            data = content.as_py()
-            for entry in salvage(data):
-                if isinstance(entry, Gap):
-                    row = {"problem": entry.problem, "payload": data[entry.start : entry.end]}
-                else:
-                    row = _describe(entry, payloads)
-                rows.append(row | {"file": name, "start": entry.start, "end": entry.end})
-                size += len(row.get("payload") or b"") + 1024
-                if size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows, size = [], 0
-    yield pa.RecordBatch.from_pylist(rows, schema)
-
-
-def read_warc(spark: SparkSession, path: str, *, payloads: bool = True) -> DataFrame:
+def _rows(url: str, file: Source, found: Iterable[Record | Gap], payloads: bool) -> Iterator[dict]:
+    for entry in found:
+        if isinstance(entry, Record):
+            yield {"file": url, "start": entry.start, "end": entry.end, **_describe(entry, payloads)}
+            continue
+        for start in range(entry.start, entry.end, _BATCH_BYTES):
+            piece = file.read(start, min(_BATCH_BYTES, entry.end - start))
+            yield {"file": url, "start": start, "end": start + len(piece), "problem": entry.problem, "payload": piece}
+
+
+def _batched(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    batch, size = [], 0
+    for row in rows:
+        batch.append(row)
+        size += len(row.get("payload") or b"") + 1024
+        if size >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(batch, schema)
+            batch, size = [], 0
+    yield pa.RecordBatch.from_pylist(batch, schema)
+
+
+@contextmanager
+def _opened(url: str, locate: Locator) -> Iterator[Source]:
+    system, name = locate(url)
+    with system.open_input_file(name) as file:
+        size = file.size()
+        yield Source(lambda start, length: file.read_at(length, start) if start < size else b"")
+
+
+def _one_per_task(ranges: DataFrame) -> DataFrame:
+    return ranges.repartition(max(ranges.count(), 1))
+
+
+def _ranges(files: DataFrame, split_bytes: int, locate: Locator) -> DataFrame:
+    """Cut files into ranges (url, first, high) that together give exactly what one reader would.
+
+    A range guesses that its ``first`` sound record is where a reader from the start would arrive, and notes where it
+    would ``leave``. A payload that holds an archive of its own can mislead it. So each guess is checked against where
+    the ranges before it leave, and a wrong one is made again from there, until all agree.
+    """
+
+    def survey(urls: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
+        found = []
+        for url, start, stop in zip(urls.to_pylist(), starts.to_pylist(), stops.to_pylist()):
+            with _opened(url, locate) as file:
+                found.append(resynchronise(file, start, stop))
+        return pa.array(found, pa.struct({"first": pa.int64(), "leave": pa.int64()}))
+
+    def surveyed(ranges: DataFrame) -> DataFrame:
+        found = F.arrow_udf(survey, "first long, leave long")("url", "entry", "high")
+        return _one_per_task(ranges).select("url", "high", found.alias("found")).select("url", "high", "found.*")
+
+    is_split = F.col("length") > split_bytes
+    lows = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(split_bytes).cast("long")))
+    guesses = files.where(is_split).withColumn("entry", lows)
+    ranges = checkpoint(surveyed(guesses.withColumn("high", F.least(F.col("entry") + split_bytes, "length"))))
+    earlier = Window.partitionBy("url").orderBy("high").rowsBetween(Window.unboundedPreceding, -1)
+    agrees = F.col("first").eqNullSafe(F.when(F.col("entry") < F.col("high"), F.col("entry")))
+    while True:
+        entered = ranges.withColumn("entry", or_zero(F.max("leave").over(earlier)))
+        if entered.where(~agrees).isEmpty():
+            break
+        ranges = checkpoint(entered.where(agrees).drop("entry").union(surveyed(entered.where(~agrees))))
+    unsplit = files.where(~is_split).select("url", F.lit(0), "length")
+    return ranges.select("url", "first", "high").dropna().union(unsplit)
+
+
+def read_warc(
+    spark: SparkSession,
+    path: str,
+    *,
+    payloads: bool = True,
+    whole_bytes: int = 64 * 2**20,
+    split_bytes: int = 1536 * 2**20,
+    locate: Locator = arrow_location,
+) -> DataFrame:
     """Read all files under a path, compressed or plain, as one row per sound record and one per damaged gap.
 
     Every row has its ``file`` and its ``start`` and ``end`` in bytes. A record has a null ``problem``; its size and
     SHA-256 are those of the payload actually read, and null for a revisit. A gap names the check that failed and
-    keeps its bytes in ``payload``, so saving these rows is the quarantine log. Empty files and folders give no rows.
-    A task holds one file at a time, so executors need room for a few times the largest.
+    keeps its bytes in ``payload``, in consecutive rows if they are many, so saving these rows is the quarantine log.
+    Empty files and folders give no rows.
+
+    The sizes change only how files are read. Spark hands a task a file of up to ``whole_bytes``, and a larger one is
+    streamed through ``locate``. One over ``split_bytes`` is shared among tasks, at the price of being read twice.
     """
     schema = to_arrow_schema(StructType.fromDDL(ENTRY_SCHEMA))
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "content")
-    return files.mapInArrow(lambda batches: _entries(batches, schema, payloads), ENTRY_SCHEMA)
+
+    def from_files(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            for url, content in zip(batch["url"].to_pylist(), batch["content"]):
+                file = Source.of(memoryview(content.as_buffer()))
+                yield from _rows(url, file, salvage(file), payloads)
+
+    def from_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for part in (row for batch in batches for row in batch.to_pylist()):
+            with _opened(part["url"], locate) as file:
+                yield from _rows(part["url"], file, salvage(file, part["first"], part["high"]), payloads)
+
+    files, is_small = _listing(spark, path), F.col("length") <= whole_bytes
+    entries = files.where(is_small).mapInArrow(lambda batches: _batched(from_files(batches), schema), ENTRY_SCHEMA)
+    large = files.where(~is_small).select("url", "length")
+    if large.isEmpty():
+        return entries
+    ranges = _one_per_task(_ranges(large, split_bytes, locate))
+    return entries.union(ranges.mapInArrow(lambda batches: _batched(from_ranges(batches), schema), ENTRY_SCHEMA))
 
 
 def resolve_revisits(entries: DataFrame) -> DataFrame:
@@ -186,6 +289,6 @@ def resolve_revisits(entries: DataFrame) -> DataFrame:
     responses = entries.where(F.col("record_type") == "response").drop("payload")
     originals = responses.select(
         F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), *described
-    ).join(revisits.select("refers_to_record").distinct(), "refers_to_record")
-    resolved = join_lookup(revisits, originals.dropDuplicates(["refers_to_record"]), ["refers_to_record"], "left")
-    return responses.unionByName(resolved, allowMissingColumns=True)
+    ).join(revisits.groupBy("refers_to_record").count(), "refers_to_record").dropDuplicates(["refers_to_record"])
+    resolved = join_salted(revisits, originals, ["refers_to_record"], F.col("record_id"), "left", sizes=F.col("count"))
+    return responses.unionByName(resolved.drop("count"), allowMissingColumns=True)

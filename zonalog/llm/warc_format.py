@@ -1,11 +1,14 @@
-"""Single WARC 1.1 records (ISO 28500) as bytes: spelling one, and finding the sound ones in a damaged file."""
+"""Single WARC 1.1 records (ISO 28500) as bytes: spelling one, and finding the sound ones in a damaged file.
+
+Files and gzip members are read a block at a time, so reading needs room for the largest record and no more.
+"""
 
 import base64
 import hashlib
 import math
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -14,8 +17,13 @@ _BLANK_LINE = b"\r\n\r\n"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION.pattern)
 _MANDATORY = ("warc-type", "warc-record-id", "warc-date", "content-length")
-_MAX_HEADER_BYTES = 2**20
-_INFLATE_BYTES = 2**14
+# The blank line that ends a header, or something that no header holds.
+_HEADER_STOP = re.compile(rb"\r\n\r\n|\x00|\nWARC/1\.")
+_LONGEST_MATCH = 16
+_BLOCK_BYTES = 2**20
+_BLOCKS_KEPT = 8
+_BLOCKS_PER_MARK = 64
+_STEP_BYTES = 2**14
 
 
 class Record(NamedTuple):
@@ -35,12 +43,97 @@ class Gap(NamedTuple):
     problem: str
 
 
-class _Member(NamedTuple):
-    """As much of a gzip member's content as could be read, where the reading ended, and any check that failed."""
+class Source:
+    """Bytes that ``fetch`` gives from an offset for a length. They are asked for in blocks, and the latest are kept."""
 
-    content: bytes
-    end: int
-    problem: str | None
+    def __init__(self, fetch: Callable[[int, int], bytes]):
+        self._fetch = fetch
+        self._kept: dict[int, bytes] = {}
+
+    @classmethod
+    def of(cls, data: bytes | memoryview) -> "Source":
+        return cls(lambda start, length: bytes(data[start : start + length]))
+
+    def _block(self, number: int) -> bytes:
+        block = self._kept.pop(number) if number in self._kept else self._fetch(number * _BLOCK_BYTES, _BLOCK_BYTES)
+        self._kept[number] = block
+        if len(self._kept) > _BLOCKS_KEPT:
+            del self._kept[next(iter(self._kept))]
+        return block
+
+    def read(self, start: int, length: int) -> bytes:
+        """Return so many bytes, or fewer at the end."""
+        pieces = []
+        while length > 0:
+            number, offset = divmod(start, _BLOCK_BYTES)
+            if not (piece := self._block(number)[offset : offset + length]):
+                break
+            pieces.append(piece)
+            start, length = start + len(piece), length - len(piece)
+        return b"".join(pieces)
+
+    def search(self, pattern: re.Pattern, start: int, stop: float = math.inf) -> int:
+        """Return where a short pattern next starts or, failing that, ``stop`` or the end, whichever comes first."""
+        while start < stop:
+            window = self.read(start, _STEP_BYTES + _LONGEST_MATCH)
+            if found := pattern.search(window):
+                return min(start + found.start(), stop)
+            if len(window) < _STEP_BYTES + _LONGEST_MATCH:
+                return min(start + len(window), stop)
+            start += _STEP_BYTES
+        return stop
+
+
+class _Member:
+    """Inflates one gzip member block by block. In the end it knows its ``end`` in the file, and any ``problem``."""
+
+    def __init__(self, file: Source, start: int):
+        self.end: int | None = None
+        self.problem: str | None = None
+        self._file = file
+        # Copies of the inflater, from which to start again when an earlier block is needed.
+        self._marks = {0: (zlib.decompressobj(_GZIP), start)}
+        self._rewind(0)
+
+    def _rewind(self, mark: int) -> None:
+        inflater, self._at = self._marks[mark]
+        self._inflater, self._next_block, self._step, self._has_ended = inflater.copy(), mark, _STEP_BYTES, False
+
+    def fetch(self, start: int, length: int) -> bytes:
+        number = start // length
+        if number < self._next_block:
+            self._rewind(number - number % _BLOCKS_PER_MARK)
+        while not self._has_ended:
+            if self._next_block % _BLOCKS_PER_MARK == 0 and self._next_block not in self._marks:
+                self._marks[self._next_block] = self._inflater.copy(), self._at
+            block = self._inflate(length)
+            self._next_block += 1
+            if self._next_block > number:
+                return block
+        return b""
+
+    def _inflate(self, length: int) -> bytes:
+        pieces, problem = [], None
+        while length and not (self._inflater.eof or problem):
+            chunk, before = self._file.read(self._at, self._step), self._inflater.copy()
+            try:
+                pieces.append(self._inflater.decompress(chunk, length))
+            except zlib.error:
+                # zlib gives nothing of a chunk that fails, so that one is read again byte by byte.
+                problem = "gzip" if self._step == 1 else None
+                self._inflater, self._step = before, 1
+                continue
+            left = self._inflater.unused_data if self._inflater.eof else self._inflater.unconsumed_tail
+            self._at, length = self._at + len(chunk) - len(left), length - len(pieces[-1])
+            if not (chunk or pieces[-1] or self._inflater.eof):
+                problem = "cut-off member"
+        if self._inflater.eof or problem:
+            self._has_ended, self.end, self.problem = True, self._at, problem
+        return b"".join(pieces)
+
+    def finish(self) -> None:
+        if self.end is None:
+            self.fetch(2**63, _BLOCK_BYTES)
 
 
 class _Damaged(Exception):
@@ -67,14 +160,15 @@ def _check_digest(stated: str, block: bytes) -> None:
             raise _Damaged("block digest")
 
 
-def _parse(data: bytes, start: int) -> Record:
-    version = _VERSION.match(data, start)
+def _parse(source: Source, start: int) -> Record:
+    version = _VERSION.match(source.read(start, _LONGEST_MATCH))
     if not version:
         raise _Damaged("version line")
-    header_end = data.find(_BLANK_LINE, start, start + _MAX_HEADER_BYTES)
-    if header_end < 0:
+    header_end = source.search(_HEADER_STOP, start)
+    if source.read(header_end, len(_BLANK_LINE)) != _BLANK_LINE:
         raise _Damaged("header")
-    unfolded = re.sub(r"\r\n[ \t]+", " ", data[version.end() : header_end].decode(errors="replace"))
+    header = source.read(start, header_end - start)[version.end() :]
+    unfolded = re.sub(r"\r\n[ \t]+", " ", header.decode(errors="replace"))
     fields = [line.partition(":") for line in unfolded.split("\r\n")]
     headers = {name.lower(): value.strip() for name, _, value in fields}
     # A header that was cut off and runs into the next record has a mandatory field twice, or a line that is none.
@@ -85,87 +179,123 @@ def _parse(data: bytes, start: int) -> Record:
         raise _Damaged("length")
     block_start = header_end + len(_BLANK_LINE)
     block_end = block_start + int(headers["content-length"])
-    if data[block_end : block_end + len(_BLANK_LINE)] != _BLANK_LINE:
+    if source.read(block_end, len(_BLANK_LINE)) != _BLANK_LINE:
         raise _Damaged("length")
-    block = data[block_start:block_end]
+    block = source.read(block_start, block_end - block_start)
     _check_digest(headers.get("warc-block-digest", ""), block)
     return Record(start, block_end + len(_BLANK_LINE), headers, block)
 
 
-def _inflate(data: bytes, start: int, max_member_bytes: int, bytewise_from: float = math.inf) -> _Member:
-    inflater, pieces, size, at, problem = zlib.decompressobj(_GZIP), [], 0, start, None
-    while not (inflater.eof or problem):
-        chunk = data[at : at + (_INFLATE_BYTES if at < bytewise_from else 1)]
-        try:
-            pieces.append(inflater.decompress(chunk))
-        except zlib.error:
-            if len(chunk) == 1:
-                return _Member(b"".join(pieces), at, "gzip")
-            # zlib gives nothing of a chunk that fails, so that one is read again byte by byte.
-            pieces.clear()
-            return _inflate(data, start, max_member_bytes, at)
-        size, at = size + len(pieces[-1]), at + len(chunk)
-        if size > max_member_bytes:
-            problem = "oversized member"
-        elif not chunk:
-            problem = "cut-off member"
-    return _Member(b"".join(pieces), at - len(inflater.unused_data), problem)
-
-
-def _records_in(member: _Member) -> list[Record]:
-    if member.problem:
-        raise _Damaged(member.problem)
-    records, offset = [], 0
-    while offset < len(member.content):
-        records.append(_parse(member.content, offset))
-        offset = records[-1].end
-    return records
-
-
-def _rescue(data: bytes, start: int, member: _Member) -> Iterator[Record]:
-    """Yield the sound records of a damaged member that holds several, as when a whole file was zipped at once."""
-    content, end, problem = member
-    # Gzip may store bytes as they are. Such records are left to the search of the file, or they would come twice.
-    stored = data[start:end] if _VERSION.search(data, start, end) else b""
+def _records_in(content: Source) -> Iterator[Record]:
     at = 0
-    while version := _VERSION.search(content, at):
+    while content.read(at, 1):
+        record = _parse(content, at)
+        yield record
+        at = record.end
+
+
+def _sound_unit(file: Source, start: int) -> tuple[Iterable[Record], int]:
+    """Check the plain record or the whole gzip member at a place. Return its records and where it ends."""
+    if file.read(start, len(_GZIP_MAGIC)) != _GZIP_MAGIC:
+        record = _parse(file, start)
+        return [record], record.end
+    member, held, problem = _Member(file, start), [], None
+    content = Source(member.fetch)
+    try:
+        for record in _records_in(content):
+            if record.end <= _BLOCK_BYTES:
+                held.append(record)
+            else:
+                # A member is only known to be sound at its end, so a large one is inflated a second time.
+                held = None
+    except _Damaged as damage:
+        problem = str(damage)
+    member.finish()
+    if member.problem or problem:
+        raise _Damaged(member.problem or problem)
+    return _records_in(content) if held is None else held, member.end
+
+
+def _scattered(source: Source, start: int = 0, stop: float = math.inf) -> Iterator[Record]:
+    """Yield the sound plain records that start in a range, whatever lies between them."""
+    while (start := source.search(_VERSION, start, stop)) < stop and source.read(start, 1):
         try:
-            record = _parse(content, version.start())
+            record = _parse(source, start)
         except _Damaged:
-            at = version.end()
+            start += 1
             continue
-        at = record.end
+        yield record
+        start = record.end
+
+
+def _rescue(file: Source, start: int) -> Iterator[Record]:
+    """Yield the sound records of a damaged member that holds several, as when a whole file was zipped at once."""
+
+    def identity(record: Record) -> int:
+        return hash((*record.headers.items(), record.block))
+
+    member = _Member(file, start)
+    member.finish()
+    # Gzip may store bytes as they are. Such records are left to the search of the file, or they would come twice.
+    stored, content = set(map(identity, _scattered(file, start, member.end))), Source(member.fetch)
+    for record in _scattered(content):
         # Without the member's checksum, a record is trusted only if another starts right where it ends.
-        if (not problem or _VERSION.match(content, at)) and content[record.start : at] not in stored:
+        is_trusted = not member.problem or _VERSION.match(content.read(record.end, _LONGEST_MATCH))
+        if is_trusted and identity(record) not in stored:
             yield record._replace(start=start)
 
 
-def salvage(data: bytes, max_member_bytes: int = 2**29) -> Iterator[Record | Gap]:
-    """Yield the records and gaps of a file in order. Gzip members and plain records may be mixed.
-
-    After a failed check the search goes on from the next byte to the next gzip member or version line that passes
-    all checks, so damage costs only the records that it touches. Everything in between is one gap. Where a damaged
-    member holds several records, those that can still be inflated and checked follow its gap and end where that ends.
-    """
-    at, gap, rescued = 0, None, []
-    while at < len(data):
-        member = _inflate(data, at, max_member_bytes) if data.startswith(_GZIP_MAGIC, at) else None
+def _units(file: Source, start: int, stop: float) -> Iterator[tuple[int, int, Iterable[Record] | str]]:
+    """Cut a file into (start, end, records) where it is sound, and (start, end, problem) up to the next candidate."""
+    while start < stop and file.read(start, 1):
         try:
-            if member:
-                records, end = _records_in(member), member.end
-            else:
-                records = [_parse(data, at)]
-                end = records[0].end
+            found, end = _sound_unit(file, start)
         except _Damaged as damage:
-            gap = gap or Gap(at, len(data), str(damage))
-            if member:
-                rescued.extend(_rescue(data, at, member))
-            following = _RECORD_START.search(data, at + 1)
-            at = following.start() if following else len(data)
+            found, end = str(damage), file.search(_RECORD_START, start + 1, stop)
+        yield start, end, found
+        start = end
+
+
+def salvage(file: Source, start: int = 0, stop: float = math.inf) -> Iterator[Record | Gap]:
+    """Yield the records and gaps of a file in order, until something sound starts at or after ``stop``.
+
+    Gzip members and plain records may be mixed, and neither they nor their headers have a limit of size. After a
+    failed check the search goes on from the next byte to the next gzip member or version line that passes all checks,
+    so damage costs only the records that it touches. Everything in between is one gap. Where a damaged member holds
+    several records, those that can still be inflated and checked follow its gap and end where that ends.
+    """
+    gap, damaged_members = None, []
+
+    def closed() -> Iterator[Record | Gap]:
+        yield gap
+        for member in damaged_members:
+            yield from (record._replace(end=gap.end) for record in _rescue(file, member))
+
+    for at, end, found in _units(file, start, math.inf):
+        if isinstance(found, str):
+            gap = gap._replace(end=end) if gap else Gap(at, end, found)
+            if file.read(at, len(_GZIP_MAGIC)) == _GZIP_MAGIC:
+                damaged_members.append(at)
             continue
+        if at >= stop:
+            break
         if gap:
-            yield from (entry._replace(end=at) for entry in (gap, *rescued))
-        yield from (record._replace(start=at, end=end) for record in records)
-        at, gap, rescued = end, None, []
+            yield from closed()
+        gap, damaged_members = None, []
+        yield from (record._replace(start=at, end=end) for record in found)
     if gap:
-        yield from (entry._replace(end=at) for entry in (gap, *rescued))
+        yield from closed()
+
+
+def resynchronise(file: Source, start: int, stop: int) -> tuple[int | None, int | None]:
+    """Return the first place in a range where something sound starts, and where ``salvage`` from there would end.
+
+    A file is read from its start whatever lies there. Both are None if nothing sound starts in the range.
+    """
+    sound = (at for at, _, found in _units(file, start, stop) if not isinstance(found, str))
+    first = reached = next(sound, None) if start else 0
+    for at, end, found in () if first is None else _units(file, first, math.inf):
+        if at >= stop and not isinstance(found, str):
+            break
+        reached = end
+    return first, reached
