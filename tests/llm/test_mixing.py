@@ -37,6 +37,10 @@ def test_knapsack_comes_as_close_as_any_choice(counts, budget):
     assert abs(lengths @ taken - budget) == best and ((0 <= taken) & (taken <= available)).all()
 
 
+def test_very_long_documents_reach_the_knapsack():
+    assert fit_budget(np.array([400_000, 150_000]), np.array([1, 3]), 400_000).tolist() == [1, 0]
+
+
 def test_a_huge_budget_is_met_exactly_and_keeps_the_spread_of_lengths():
     lengths = np.arange(20_000, 0, -1)
     counts = 10**9 // lengths

@@ -19,7 +19,7 @@ from zonalog.operators.joining import as_lookup
 from zonalog.operators.ordered import sum_of, with_place, with_running_totals
 from zonalog.workspace import save_table, stage, step_folder, temporary_stages
 
-# So many tokens of a budget are left to the knapsack; a smaller budget is solved by it alone.
+# So many tokens of a budget, and room for two of the longest documents that could help, are left to the knapsack.
 _KNAPSACK_TOKENS = 2**17
 
 
@@ -62,7 +62,8 @@ def bounded_knapsack(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np
 
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """Return how many documents to take of each of some distinct lengths, given longest first."""
-    bulk, total = max(budget - _KNAPSACK_TOKENS, 0), int(lengths @ counts)
+    reserve = _KNAPSACK_TOKENS + 2 * int(lengths[lengths <= 2 * budget].max(initial=0))
+    bulk, total = max(budget - reserve, 0), int(lengths @ counts)
     taken, passed, spent = np.zeros(len(lengths), np.int64), 0, 0
     for kind, (length, count) in enumerate(zip(lengths.tolist(), counts.tolist())):
         # What rounding leaves over at one length is handed on to the next.
