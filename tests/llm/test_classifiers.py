@@ -1,9 +1,12 @@
+import math
 import random
 import zlib
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, area_under_curve, data_folder, frame, prose
 from zonalog.llm import queries
@@ -97,6 +100,58 @@ def test_toxicity_is_sparse_and_independent_of_partitioning(spark):
     assert scores[9001] == scores[9002] < 0.5 < scores[8000]
 
 
+def plain_features(text):
+    words = text.split()
+    pairs = {(gap, *pair): 0.5 for gap in (1, 2) for pair in zip(words, words[gap:])}
+    return {None: 1, **dict.fromkeys(words, 1), **pairs}
+
+
+def plain_weight(feature, z, n, ftrl=Ftrl()):
+    penalty = 0 if feature is None else ftrl.negative_l1 if z > 0 else ftrl.l1
+    return -math.copysign(max(abs(z) - penalty, 0), z) / ((ftrl.beta + n**0.5) / ftrl.alpha + ftrl.l2)
+
+
+def plain_score(state, text):
+    return 1 / (1 + math.exp(-sum(plain_weight(f, *state[f]) * value for f, value in plain_features(text).items())))
+
+
+@pytest.mark.parametrize("shards", [1, 3])
+def test_scores_equal_plain_ftrl_with_averaged_shards(spark, shards):
+    draw = random.Random(11)
+    rows = [(n, " ".join(draw.choices("abcde", k=draw.randint(0, 7)))) for n in range(300)]
+    documents, labels = frame(spark, rows), frame(spark, [(n, int("a b" in text)) for n, text in rows], LABELS)
+    orders = F.array(*(F.xxhash64(F.lit(epoch), "draw") for epoch in range(2)))
+    examples, state = labelled_sample(documents, labels, 300).withColumn("order", orders).collect(), {}
+    for epoch in range(2):
+        reached = [defaultdict(lambda: (0.0, 0.0), state) for _ in range(shards)]
+        for example in sorted(examples, key=lambda row: row.order[epoch]):
+            own = reached[example.draw % shards]
+            error = plain_score(own, example.text) - example.label
+            for feature, value in plain_features(example.text).items():
+                (z, n), gradient = own[feature], error * value
+                pull = ((n + gradient**2) ** 0.5 - n**0.5) / Ftrl().alpha
+                own[feature] = z + gradient - pull * plain_weight(feature, z, n), n + gradient**2
+        state = {feature: np.mean([own[feature] for own in reached], axis=0) for feature in set().union(*reached)}
+
+    model = fit_toxicity(documents, labels, shard_examples=300 // shards, epochs=2, features=Features(bits=18))
+    scored = score_toxicity(documents.withColumn("score", F.lit("old")), model).collect()
+    assert [row.score for row in scored] == pytest.approx([plain_score(state, row.text) for row in scored], abs=1e-3)
+
+
+def test_a_phrase_of_harmless_words_is_learnt_also_with_a_word_between(spark):
+    draw = random.Random(12)
+
+    def text(number):
+        # The insult is made up for the test. Every text has both of its words, but only a third has them in order.
+        first, second = ("soggy", "turnip") if number % 3 == 0 else ("turnip", "soggy")
+        return f"{prose(draw, 1)} {first} {draw.choice(['', prose(draw, 1).split()[0]])} {second} {prose(draw, 1)}"
+
+    documents = frame(spark, [(n, text(n)) for n in range(500)])
+    model = fit_toxicity(documents, frame(spark, [(n, int(n % 3 == 0)) for n in range(400)], LABELS), features=SMALL)
+    held_out = score_toxicity(documents.where("doc_id >= 400"), model).collect()
+    assert all(round(row.score) == (row.doc_id % 3 == 0) for row in held_out)
+
+
 def test_harmless_words_do_not_outvote_an_insult(spark):
     draw = random.Random(7)
     harmless = [f"word{n}" for n in range(300)]

@@ -2,13 +2,14 @@
 
 FTRL-Proximal (McMahan and others, 2013) gives every feature a learning rate of its own and sets a weight to exactly
 zero until its summed gradient passes the L1 penalty, so the model is a short list that is cheap to broadcast. The
-examples are dealt into shards once. In each epoch every shard runs through its own examples from the common state, and
-the states are averaged (iterative parameter mixing; McDonald, Hall and Mann, 2010).
+examples are dealt into shards and hashed once. In each epoch every shard runs through its own from the common state,
+and the states are averaged (iterative parameter mixing; McDonald, Hall and Mann, 2010).
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -18,13 +19,13 @@ from pyspark.sql import functions as F
 
 from zonalog.llm.labelled import labelled_sample
 from zonalog.llm.sharing import share
-from zonalog.llm.words import blocks, chain, distinct, per_text, plain_words, valid_text
+from zonalog.llm.words import chain, distinct, per_text, plain_words
 from zonalog.workspace import stage, temporary_stages
 
 # The feature that every text has. It carries no L1 penalty.
 _BIAS = 0
-# Most features are met once or twice and barely move. A shard reports only those that moved by more than this.
-_NEGLIGIBLE_CHANGE = 0.1
+# States are averaged in this many slices, so that no task holds the whole state of several shards.
+_SLICES = 64
 
 
 @dataclass(frozen=True)
@@ -34,9 +35,9 @@ class Features:
     A text has far more pairs than telling words and most are noise, so a pair has a smaller value than a word's 1.
     """
 
-    bits: int = 22
+    bits: int = 21
     max_skip: int = 1
-    pair_value: float = 0.1
+    pair_value: float = 0.5
 
     def of(self, texts: pa.Array) -> list[np.ndarray]:
         """Return each text's distinct features. Words hash into the lower half of the table, pairs into the upper."""
@@ -96,40 +97,47 @@ class ToxicityModel:
     active: np.ndarray
     weights: np.ndarray
 
-    def score(self, texts: pa.Array) -> list[float]:
+    @cached_property
+    def _table(self) -> np.ndarray:
         table = np.zeros(1 << self.features.bits, np.float32)
         table[self.active] = self.weights * self.features.values(self.active)
-        return [_logistic(float(table[found].sum(dtype=np.float64))) for found in self.features.of(texts)]
+        return table
+
+    def score(self, texts: pa.Array) -> list[float]:
+        return [_logistic(float(self._table[found].sum(dtype=np.float64))) for found in self.features.of(texts)]
 
 
 def _logistic(margin: float) -> float:
     return 0.5 + 0.5 * math.tanh(margin / 2)
 
 
+def _mean_state(slices: pa.Table) -> pa.Table:
+    # Summing in the order of the shards makes the rounding the same in every run.
+    states = [np.frombuffer(state.as_buffer(), np.float32) for state in slices.sort_by("shard")["state"]]
+    return pa.table({"slice": slices["slice"][:1], "state": [np.mean(states, axis=0).tobytes()]})
+
+
 def _epoch(shards: DataFrame, state: np.ndarray, features: Features, ftrl: Ftrl) -> np.ndarray:
-    """Run every partition of examples once from the common state, and return the mean of the states they reach."""
-    used = np.flatnonzero(state[:, 1])
-    common = shards.sparkSession.sparkContext.broadcast((used, state[used]))
+    """Run every partition of examples once from the common state, and return the mean of the states they reach.
+
+    A state has two numbers per slot of the hash table, so its size is fixed by ``features.bits``.
+    """
+    common = shards.sparkSession.sparkContext.broadcast(state)
 
     def run_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, values = common.value
-        own = np.zeros((1 << features.bits, 2), np.float32)
-        own[known] = values
+        own = common.value.copy()
         for batch in batches:
-            labels = iter(batch["label"].to_pylist())
-            for block in blocks(batch["text"]):
-                for found in features.of(block):
-                    ftrl.learn(own, found, features.values(found), next(labels))
-        own[known] -= values
-        moved = np.flatnonzero(np.abs(own[:, 0]) + np.sqrt(np.abs(own[:, 1])) > _NEGLIGIBLE_CHANGE).astype(np.int32)
-        yield pa.record_batch({"moved": [moved.tobytes()], "change": [own[moved].tobytes()]})
-
-    reports = shards.mapInArrow(run_shard, "moved binary, change binary").collect()
+            for label, hashed in zip(batch["label"].to_pylist(), batch["features"]):
+                found = np.frombuffer(hashed.as_buffer(), np.int32)
+                ftrl.learn(own, found, features.values(found), label)
+        for number, part in enumerate(np.array_split(own, _SLICES)):
+            yield pa.record_batch({"slice": [number], "state": [part.tobytes()]})
+
+    schema = "slice long, state binary"
+    reached = shards.mapInArrow(run_shard, schema).withColumn("shard", F.spark_partition_id())
+    mean = reached.groupBy("slice").applyInArrow(_mean_state, schema).collect()
     common.destroy()
-    mean = state.copy()
-    for moved, change in reports:
-        mean[np.frombuffer(moved, np.int32)] += np.frombuffer(change, np.float32).reshape(-1, 2) / len(reports)
-    return mean
+    return np.frombuffer(b"".join(part for _, part in sorted(mean)), np.float32).reshape(-1, 2)
 
 
 def fit_toxicity(
@@ -150,13 +158,15 @@ def fit_toxicity(
     """
     state = np.zeros((1 << features.bits, 2), np.float32)
     with temporary_stages(documents.sparkSession):
-        examples = stage(labelled_sample(documents, labels, max_examples, seed).withColumn("text", valid_text()))
+        examples = stage(labelled_sample(documents, labels, max_examples, seed))
         count = max(math.ceil(examples.count() / shard_examples), 1)
-        shards = examples.repartitionById(count, F.pmod("draw", F.lit(count)).cast("int")).persist()
+        hashed = per_text(lambda texts: pa.array([found.tobytes() for found in features.of(texts)]), "binary")
+        dealt = examples.repartitionById(count, F.pmod("draw", F.lit(count)).cast("int"))
+        shards = dealt.select("draw", "label", hashed.alias("features")).persist()
         try:
             for epoch in range(epochs):
                 in_order = shards.sortWithinPartitions(F.xxhash64(F.lit(epoch), "draw"))
-                state = _epoch(in_order.select("label", "text"), state, features, ftrl)
+                state = _epoch(in_order.select("label", "features"), state, features, ftrl)
         finally:
             shards.unpersist()
     weights = ftrl.weights(np.arange(len(state), dtype=np.int32), *state.T)
@@ -170,5 +180,6 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     Only the text is read, and all of it. A null or empty text gets the probability of the bias alone, and a model
     without examples gives 0.5 throughout. An existing ``score`` column is replaced.
     """
-    shared = share(documents.sparkSession, model)
+    # A fresh copy has not built its table yet, so only the short lists travel.
+    shared = share(documents.sparkSession, replace(model))
     return documents.withColumn("score", per_text(lambda texts: pa.array(shared.value.score(texts)), "double"))
