@@ -42,7 +42,7 @@ def runs_python(result) -> bool:
 
 
 def shuffles(result) -> bool:
-    return "Exchange" in result._jdf.queryExecution().executedPlan().toString()
+    return bool(re.search("(?<!Broadcast)Exchange", result._jdf.queryExecution().executedPlan().toString()))
 
 
 def area_under_curve(scores_and_labels) -> float:

@@ -77,6 +77,48 @@ def test_finds_quotes_anywhere_and_spares_shuffled_words(spark, index_bytes):
     assert (leaks[4][0].question_overlap, leaks[4][0].answer_overlap, leaks[1][0].answer_overlap) == (1, 0, 1)
 
 
+def test_scores_do_not_depend_on_how_the_items_are_sharded(spark):
+    draw = random.Random(9)
+    vocabulary, weights = [f"w{n}" for n in range(12)], [1 / (n + 1) for n in range(12)]
+    items = [draw.choices(vocabulary, weights, k=7) for _ in range(60)]
+    documents = frame(spark, [(n, " ".join(item[n % 3 : n % 3 + 5])) for n, item in enumerate(items * 2)])
+    table = frame(spark, [(n, " ".join(item[:4]), " ".join(item[4:])) for n, item in enumerate(items)], ITEMS)
+    whole, sharded = (
+        {(row.doc_id, leak.item_id): leak.score for row in find_leaks(documents, table, search).collect()
+         for leak in row.leaks}
+        for search in (Search(), Search(index_bytes=500))
+    )
+    assert len(set(whole.values())) > 40 and sharded == pytest.approx(whole, abs=1e-12)
+
+
+def test_overlaps_equal_brute_force():
+    def runs(words, size):
+        return [tuple(words[at : at + size]) for at in range(len(words) - size + 1)]
+
+    draw, verdicts = random.Random(10), Counter()
+    for _ in range(300):
+        item = [f"w{draw.randrange(50)}" for _ in range(draw.randint(8, 40))]
+        cut, text = draw.randint(1, len(item) - 1), [word if draw.random() > 0.12 else "other" for word in item]
+        covered = {at + n for at, run in enumerate(runs(item, 4)) if run in runs(text, 4) for n in range(4)}
+        parts = [(len(covered & set(part)), len(part)) for part in (range(cut), range(cut, len(item)))]
+        leaked = bool(set(runs(item, 13)) & set(runs(text, 13))) or len(covered) / len(item) >= 0.7 or any(
+            hit >= 13 and hit / size >= 0.7 for hit, size in parts
+        )
+        table = pa.table({"item_id": [1], "question": [" ".join(item[:cut])], "answer": [" ".join(item[cut:])]})
+        found = ItemIndex(table, Search()).verify(0, plain_words(pa.array([" ".join(text)])).hashes())
+        assert (found and list(found.values())) == ([hit / size for hit, size in parts] if leaked else None)
+        verdicts[leaked] += 1
+    assert min(verdicts.values()) > 50
+
+
+def test_an_item_in_a_script_without_spaces_is_found(spark):
+    # The question and the texts are made up for the test.
+    item = "一个水池有两根进水管，同时打开需要几小时注满？答案是三小时。"
+    documents = frame(spark, [(1, f"今天的练习如下：{item}明天见。"), (2, "水池旁边有两根管子，注满需要很长时间。")])
+    leaks = find_leaks(documents, items_from_text(frame(spark, [(7, item)], "item_id long, text string")))
+    assert [row.leaks for row in leaks.orderBy("doc_id").collect()] == [[(7, pytest.approx(1), 1, 1)], []]
+
+
 def test_every_quote_of_thirteen_words_is_found_and_none_of_twelve():
     draw = random.Random(8)
     item = prose(draw, 8).split()

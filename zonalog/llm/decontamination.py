@@ -16,24 +16,31 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonalog.functions.basics import or_zero
-from zonalog.llm.columns import scratch_name
+from zonalog.llm.columns import scratch_name, whole_text
 from zonalog.llm.sharing import share
-from zonalog.llm.words import chain, distinct, find, per_text, plain_words, ranges
+from zonalog.llm.words import Words, blocks, chain, distinct, find, per_text, plain_words, ranges
+from zonalog.operators.joining import as_lookup, stacked
+from zonalog.workspace import settled, stage
 
 _HITS_TYPE = "array<struct<item_id long, score double, question_overlap double, answer_overlap double>>"
 _HITS_ARROW = pa.list_(pa.struct(
     {"item_id": pa.int64(), "score": pa.float64(), "question_overlap": pa.float64(), "answer_overlap": pa.float64()}
 ))
 _MAXIMA_AT_ONCE = 2**19
+_ID_BYTES = 8
 # Bounds are summed in another order than scores, so they get a little slack against rounding.
 _ROUNDING = 1e-9
+# The scripts that are written without spaces. Each of their characters counts as a word.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
 
 
 @dataclass(frozen=True)
@@ -58,13 +65,28 @@ class Search:
     index_bytes: int = 4 * 2**20
 
 
+class Statistics(NamedTuple):
+    """What BM25 knows of all items: their pieces and pairs, and how many pieces have each term of an index."""
+
+    pieces: int
+    pairs: int
+    having: np.ndarray
+
+
+def _words(texts: pa.Array) -> Words:
+    return plain_words(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "))
+
+
 class ItemIndex:
-    """An inverted index of the pieces of some items, with each term's highest score in each block of pieces."""
+    """An inverted index of the pieces of some items, with each term's highest score in each block of pieces.
 
-    def __init__(self, items: pa.Table, search: Search):
+    An index of only a part of the items is given the ``overall`` statistics, so that it scores as one of all would.
+    """
+
+    def __init__(self, items: pa.Table, search: Search, overall: Statistics | None = None):
         self.search = search
         self.item_ids = items["item_id"].to_pylist()
-        parts = [plain_words(items[name].combine_chunks()) for name in ("question", "answer")]
+        parts = [_words(items[name].combine_chunks()) for name in ("question", "answer")]
         self.questions, self.answers = (np.split(part.hashes(), part.bounds[1:-1]) for part in parts)
         pieces = [
             (number, piece)
@@ -82,9 +104,10 @@ class ItemIndex:
         postings, frequency = np.unique(term_of_pair * count + np.repeat(np.arange(len(pieces)), lengths),
                                         return_counts=True)
         term, piece = np.divmod(postings, count)
-        having = np.bincount(term)[term]
-        idf = np.log1p((count - having + 0.5) / (having + 0.5))
-        damping = search.k1 * (1 - search.b + search.b * lengths[piece] * count / max(len(pairs), 1))
+        self.statistics = Statistics(len(pieces), len(pairs), np.bincount(term))
+        overall = overall or self.statistics
+        idf = np.log1p((overall.pieces - overall.having[term] + 0.5) / (overall.having[term] + 0.5))
+        damping = search.k1 * (1 - search.b + search.b * lengths[piece] * overall.pieces / max(overall.pairs, 1))
         bm25 = idf * frequency * (search.k1 + 1) / (frequency + damping)
         scores = bm25 / np.bincount(piece, bm25)[piece]
         self.posting_starts = np.searchsorted(term, np.arange(len(self.terms) + 1)).tolist()
@@ -172,11 +195,13 @@ class ItemIndex:
         return {"question_overlap": _fraction(question), "answer_overlap": _fraction(answer)}
 
     def hits(self, texts: pa.Array) -> pa.Array:
-        words = plain_words(texts)
-        hashes = words.hashes()
-        retrieved = self.retrieve(hashes, words.bounds)
-        hits = [[] for _ in range(len(texts))]
-        for text, (start, stop) in enumerate(pairwise(words.bounds)):
+        words = _words(texts)
+        return self.hits_among(words.hashes(), words.bounds)
+
+    def hits_among(self, hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        retrieved = self.retrieve(hashes, bounds)
+        hits = [[] for _ in bounds[1:]]
+        for text, (start, stop) in enumerate(pairwise(bounds)):
             for item, score in retrieved.get(text, {}).items():
                 if overlap := self.verify(item, hashes[start:stop]):
                     hits[text].append({"item_id": self.item_ids[item], "score": min(score, 1.0), **overlap})
@@ -198,34 +223,91 @@ def _fraction(covered: np.ndarray) -> float | None:
 def items_from_text(benchmark: DataFrame) -> DataFrame:
     """Split (item_id, text) into question and answer. The answer is the last sentence, unless it is the only one."""
     text = F.coalesce("text", F.lit(""))
-    question = F.regexp_extract(text, r"(?s)^(.*[.?!])\s+\S", 1)
+    question = F.regexp_extract(text, r"(?s)^(.*(?:[.?!](?=\s)|[。？！]))\s*\S", 1)
     cut = F.when(question == "", F.length(text)).otherwise(F.length(question))
     return benchmark.select("item_id", F.left(text, cut).alias("question"), F.substr(text, cut + 1).alias("answer"))
 
 
-def _index_hits(shard: DataFrame, search: Search) -> Column:
-    items = shard.toArrow().sort_by([(name, "ascending") for name in shard.columns])
-    index = share(shard.sparkSession, ItemIndex(items, search))
-    return per_text(lambda texts: index.value.hits(texts), _HITS_TYPE)
+def _hashed_words(texts: pa.Array) -> pa.Array:
+    words = _words(texts)
+    return pa.array([hashes.tobytes() for hashes in np.split(words.hashes(), words.bounds[1:-1])], pa.binary())
+
+
+def _search_hashed(texts: DataFrame, index: ItemIndex) -> DataFrame:
+    """Save the hits of one index among (fingerprint, words), and take the index off the executors again."""
+    shared = share(texts.sparkSession, index)
+
+    def in_block(block: pa.Array) -> pa.Array:
+        each = [np.frombuffer(text.as_buffer(), np.uint64) for text in block]
+        return shared.value.hits_among(np.concatenate(each), np.cumsum([0, *map(len, each)]))
+
+    def search(hashed: pa.Array) -> pa.Array:
+        return pa.concat_arrays(list(map(in_block, blocks(hashed))))
+
+    hits = stage(texts.select("fingerprint", F.explode(F.arrow_udf(search, _HITS_TYPE)("words")).alias("hit")))
+    shared.destroy()
+    return hits
+
+
+@settled
+def _leaks_by_shard(documents: DataFrame, items: DataFrame, shards: int, search: Search) -> DataFrame:
+    """Return (fingerprint, leaks) for the texts that have any, holding one index at a time against the corpus."""
+
+    def count_terms(shard: pa.Table) -> pa.Table:
+        index = ItemIndex(shard, search)
+        counts = index.statistics._asdict() | {"shard": shard["shard"][0].as_py(), "term": index.terms.view(np.int64)}
+        return pa.table({name: [value] for name, value in counts.items()})
+
+    items = stage(items.withColumn("shard", F.pmod(F.xxhash64(*items.columns), F.lit(shards))).repartition("shard"))
+    counted = stage(items.groupBy("shard").applyInArrow(
+        count_terms, "pieces long, pairs long, having array<long>, shard long, term array<long>"
+    ))
+    pieces, pairs = counted.agg(F.sum("pieces"), F.sum("pairs")).first()
+    terms = counted.select("shard", F.posexplode(F.arrays_zip("term", "having")).alias("place", "entry"))
+    having = F.sum("entry.having").over(Window.partitionBy("entry.term"))
+    terms = stage(terms.select("shard", "place", having.alias("having")))
+
+    words = per_text(_hashed_words, "binary")
+    texts, found = stage(documents.select(_fingerprint().alias("fingerprint"), words.alias("words"))), []
+    for (shard,) in counted.select("shard").collect():
+        own_items, own_terms = (table.where(F.col("shard") == shard).toArrow() for table in (items, terms))
+        overall = Statistics(pieces, pairs, own_terms.sort_by("place")["having"].to_numpy())
+        found.append(_search_hashed(texts, ItemIndex(own_items, search, overall)))
+    return stacked(*found).distinct().groupBy("fingerprint").agg(F.collect_list("hit").alias("leaks"))
+
+
+def _fingerprint() -> Column:
+    return F.unhex(F.sha2(whole_text(), 256))
 
 
 def find_leaks(documents: DataFrame, items: DataFrame, search: Search = Search()) -> DataFrame:
     """Add ``leaks``: the items (item_id, question, answer) that a text gives away, in order of their id.
 
     Each comes with its best retrieval ``score`` and its ``question_overlap`` and ``answer_overlap``, which is null
-    for a part without words. Case and punctuation are ignored. The items are measured first, and dealt into as many
-    indexes as keep each to about ``index_bytes`` of text; the corpus is read once and never shuffled.
+    for a part without words. Case and punctuation are ignored, and a piece exactly at ``min_score`` is retrieved.
+
+    The items are measured first. Up to ``index_bytes`` of them make one index, and the corpus is read once and never
+    shuffled. More are dealt into shards of that size, which are broadcast one after another and held against the
+    corpus, tokenized once. All use the statistics of all items, so the result is the same.
 
     A null or empty text has no leaks, and neither has any text if there are no items. An item of under two words never
     matches, repeated items count once, and a null item id is reported as null. An existing ``leaks`` is replaced.
     """
     parts = [F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("question", "answer")]
     items = items.select(F.col("item_id").cast("long"), *parts).distinct()
-    size = items.agg(or_zero(F.sum(F.octet_length("question") + F.octet_length("answer")))).first()[0]
-    shards = math.ceil(size / search.index_bytes)
-    shard_of = F.pmod(F.xxhash64(*items.columns), F.lit(max(shards, 1)))
-    found = [_index_hits(items.where(shard_of == shard), search) for shard in range(shards)]
-    return documents.withColumn("leaks", F.sort_array(F.concat(F.array().cast(_HITS_TYPE), *found)))
+    item_bytes = F.octet_length("question") + F.octet_length("answer") + _ID_BYTES
+    shards = math.ceil(items.agg(or_zero(F.sum(item_bytes))).first()[0] / search.index_bytes)
+    none = F.array().cast(_HITS_TYPE)
+    if shards == 0:
+        return documents.withColumn("leaks", none)
+    if shards == 1:
+        in_order = items.toArrow().sort_by([(name, "ascending") for name in items.columns])
+        index = share(items.sparkSession, ItemIndex(in_order, search))
+        return documents.withColumn("leaks", F.sort_array(per_text(lambda texts: index.value.hits(texts), _HITS_TYPE)))
+    key, found = scratch_name("fingerprint"), scratch_name("leaks")
+    leaks = as_lookup(_leaks_by_shard(documents, items, shards, search).toDF(key, found))
+    joined = documents.join(leaks, _fingerprint() == F.col(key), "left")
+    return joined.withColumn("leaks", F.sort_array(F.coalesce(found, none))).drop(key, found)
 
 
 def drop_contaminated(documents: DataFrame, items: DataFrame, search: Search = Search()) -> DataFrame:
