@@ -1,40 +1,86 @@
+"""All notices and names of companies here are made up for the tests."""
+
 import random
 import textwrap
-from itertools import combinations_with_replacement
+from itertools import combinations
 
 import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, frame, prose, shuffles
-from zonalog.llm.license_templates import Template, standard_templates
+from zonalog.llm.license_templates import Template, standard_templates, templates_from_folder
 from zonalog.llm.licenses import Matcher, scan_licenses
 
 
-def bigrams(text):
-    return set(zip(text.split(), text.split()[1:]))
+def bigrams(words):
+    return set(zip(words, words[1:]))
+
+
+def dice(one, other):
+    return 2 * len(one & other) / (len(one) + len(other))
 
 
-def test_size_bounds_lose_no_match():
+def scanned(templates, *texts):
+    return Matcher(templates, 80).scan_all(pa.array(texts)).to_pylist()
+
+
+@pytest.mark.parametrize("distinct_words", [3, 25])
+def test_size_bounds_lose_no_match_among_all_windows(distinct_words):
     draw = random.Random(8)
-    vocabulary, matched = [f"w{n}" for n in range(25)], 0
-    for _ in range(400):
-        template = draw.choices(vocabulary, k=draw.randint(2, 30))
-        copy = [draw.choice(vocabulary) if draw.random() < 0.08 else word for word in template]
-        own = [*draw.choices(vocabulary, k=draw.randrange(9)), *copy, *draw.choices(vocabulary, k=draw.randrange(9))]
-        lines = "".join(word + draw.choice("  \n") for word in own).strip().split("\n")
-        wanted = bigrams(" ".join(template))
-        stretches = (
-            bigrams(" ".join(lines[a : b + 1])) for a, b in combinations_with_replacement(range(len(lines)), 2)
-        )
-        expected = any(200 * len(own & wanted) >= 80 * (len(own) + len(wanted)) for own in stretches)
-        text = "\n".join(lines)
-        found = Matcher([Template("T", "any", " ".join(template))], 80).scan_all(pa.array([text])).to_pylist()[0]
-        assert bool(found) == expected
+    vocabulary, matched = [f"w{n}" for n in range(distinct_words)], 0
+    for _ in range(300):
+        template = draw.choices(vocabulary, k=draw.randint(2, 24))
+        copy = [draw.choice([*vocabulary, "x", "y", "z"]) if draw.random() < 0.15 else word for word in template]
+        stutter = draw.randrange(len(copy))
+        copy[stutter:stutter] = copy[stutter : stutter + 2] * draw.choice([0, 12])
+        own = [*draw.choices(vocabulary, k=draw.randrange(5)), *copy, *draw.choices(vocabulary, k=draw.randrange(5))]
+        text, telling = "".join(word + draw.choice("  \n") for word in own), template[-2:] * draw.randrange(2)
+        windows = (bigrams(own[first : last + 1]) for first, last in combinations(range(len(own)), 2))
+        best = max((dice(window, bigrams(template)) for window in windows if bigrams(telling) <= window), default=0)
+
+        matcher = Matcher([Template("T", "any", " ".join(template), (" ".join(telling),))], 80)
+        (found,) = matcher.scan_all(pa.array([text])).to_pylist()
+        assert bool(found) == (best >= 0.8)
         for match in found:
-            own = bigrams(text[match["start"] : match["end"]])
-            assert match["dice"] == pytest.approx(2 * len(own & wanted) / (len(own) + len(wanted)))
-        matched += expected
-    assert 100 < matched < 390
+            window = bigrams(text[match["start"] : match["end"]].split())
+            assert 0.8 <= match["dice"] == dice(window, bigrams(template)) <= best and bigrams(telling) <= window
+        matched += bool(found)
+    assert 100 < matched < 295
+
+
+def test_common_notices_are_named_and_a_version_only_where_the_text_has_it():
+    named = {
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "# SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+        "Copyright 2020 Example Corp, all rights reserved.": ["All-Rights-Reserved"],
+        "all rights reserved " * 3: ["All-Rights-Reserved"] * 3,
+        "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+        "Photo licensed under CC BY-NC 2.0 by someone.": ["CC-BY-NC-2.0"],
+        "This work is licensed under CC BY-NC 1.0.": ["CC-BY-NC"],
+        "This work is licensed under the GNU General Public License, version 7.": ["GPL"],
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\nStatement of Purpose": ["CC0-1.0"],
+        "GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007": ["LGPL-3.0"],
+        "GNU LIBRARY GENERAL PUBLIC LICENSE\n   Version 2, June 1991": ["LGPL-2.0"],
+        "MOZILLA PUBLIC LICENSE\n   Version 1.1": ["MPL-1.1"],
+        "This work is licensed under the laws of the land.": [],
+        "Todos los derechos humanos son iguales.": [],
+    }
+    found = scanned(standard_templates(), *named)
+    assert {text: [match["license"] for match in own] for text, own in zip(named, found)} == named
+
+
+def test_a_tie_goes_to_the_earlier_window_and_then_to_the_first_name():
+    templates = [Template("later", "any", "b c d"), Template("z", "any", "a b c"), Template("y", "any", "a b c")]
+    assert [match["license"] for match in scanned(templates, "a b c d")[0]] == ["y"]
+
+
+def test_a_long_text_from_a_folder_is_found_after_edits(tmp_path):
+    draw = random.Random(10)
+    terms = prose(draw, 400)
+    (tmp_path / "Long-1.0.txt").write_text(terms)
+    edited = " ".join("changed" if at % 40 == 20 else word for at, word in enumerate(terms.split()))
+    ((match,),) = scanned(templates_from_folder(tmp_path), f"{prose(draw, 50)} {edited} {prose(draw, 50)}")
+    assert match["license"] == "Long-1.0" and match["dice"] == pytest.approx(0.95, abs=0.01)
 
 
 def test_every_standard_template_is_recognised_as_itself_in_a_comment():

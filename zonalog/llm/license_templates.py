@@ -1,34 +1,61 @@
 """The standard wordings of common licences, named by their SPDX identifiers, and the short notices that cite them."""
 
+from pathlib import Path
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
+    """A wording. Many differ only in a name or a version, so a match must hold all of its ``telling`` phrases."""
+
     license: str
     category: str
     text: str
+    telling: tuple[str, ...] = ()
 
 
 _CITATIONS = ("Licensed under the {}", "Released under the {}", "This work is licensed under the {}",
               "Distributed under the terms of the {}")
 _CREATIVE_COMMONS_CITATIONS = ("Licensed under {}", "Content is available under {}", "This work is licensed under {}")
 
-# Identifier, category and the names that notices use.
+# Identifier, category and the names that notices use. A name without a version gives an identifier without one.
 _NAMES = (
     ("MIT", "permissive", ("MIT License",)),
     ("ISC", "permissive", ("ISC License",)),
+    ("Apache", "permissive", ("Apache License",)),
     ("Apache-2.0", "permissive", ("Apache License, Version 2.0", "Apache 2.0 License")),
+    ("BSD", "permissive", ("BSD License",)),
     ("BSD-2-Clause", "permissive", ("BSD 2-Clause License",)),
     ("BSD-3-Clause", "permissive", ("BSD 3-Clause License",)),
+    ("MPL", "copyleft", ("Mozilla Public License",)),
+    ("MPL-1.1", "copyleft", ("Mozilla Public License, Version 1.1",)),
     ("MPL-2.0", "copyleft", ("Mozilla Public License, Version 2.0",)),
+    ("GPL", "copyleft", ("GNU General Public License",)),
     ("GPL-2.0", "copyleft", ("GNU General Public License, version 2",)),
     ("GPL-3.0", "copyleft", ("GNU General Public License, version 3",)),
+    ("LGPL", "copyleft", ("GNU Lesser General Public License",)),
+    ("LGPL-2.0", "copyleft", ("GNU Library General Public License, version 2",)),
     ("LGPL-2.1", "copyleft", ("GNU Lesser General Public License, version 2.1",)),
     ("LGPL-3.0", "copyleft", ("GNU Lesser General Public License, version 3",)),
     ("AGPL-3.0", "copyleft", ("GNU Affero General Public License, version 3",)),
     ("GFDL-1.3", "copyleft", ("GNU Free Documentation License, version 1.3",)),
 )
-# The variants of Creative Commons: code, category and full name.
+# The headings with which the full texts begin: identifier, category, name and date.
+_HEADINGS = (
+    ("Apache-2.0", "permissive", "Apache License Version 2.0", "January 2004"),
+    ("CC0-1.0", "permissive", "CC0 1.0 Universal", ""),
+    ("MPL-1.1", "copyleft", "Mozilla Public License Version 1.1", ""),
+    ("MPL-2.0", "copyleft", "Mozilla Public License Version 2.0", ""),
+    ("GPL-1.0", "copyleft", "GNU General Public License Version 1", "February 1989"),
+    ("GPL-2.0", "copyleft", "GNU General Public License Version 2", "June 1991"),
+    ("GPL-3.0", "copyleft", "GNU General Public License Version 3", "29 June 2007"),
+    ("LGPL-2.0", "copyleft", "GNU Library General Public License Version 2", "June 1991"),
+    ("LGPL-2.1", "copyleft", "GNU Lesser General Public License Version 2.1", "February 1999"),
+    ("LGPL-3.0", "copyleft", "GNU Lesser General Public License Version 3", "29 June 2007"),
+    ("AGPL-3.0", "copyleft", "GNU Affero General Public License Version 3", "19 November 2007"),
+    ("GFDL-1.2", "copyleft", "GNU Free Documentation License Version 1.2", "November 2002"),
+    ("GFDL-1.3", "copyleft", "GNU Free Documentation License Version 1.3", "3 November 2008"),
+)
+# The variants of Creative Commons: code, category and full name. Then its versions, and what their names end with.
 _CREATIVE_COMMONS = (
     ("BY", "permissive", "Attribution"),
     ("BY-SA", "copyleft", "Attribution-ShareAlike"),
@@ -37,6 +64,7 @@ _CREATIVE_COMMONS = (
     ("BY-NC-SA", "restricted", "Attribution-NonCommercial-ShareAlike"),
     ("BY-NC-ND", "restricted", "Attribution-NonCommercial-NoDerivatives"),
 )
+_CREATIVE_COMMONS_VERSIONS = {"": "", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -75,18 +103,24 @@ not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.
 _WORDINGS = (
     Template("MIT", "permissive", _MIT),
     Template("BSD-2-Clause", "permissive", _BSD.format("")),
-    Template("BSD-3-Clause", "permissive", _BSD.format(_BSD_THIRD_CLAUSE)),
-    Template("Apache-2.0", "permissive", _APACHE),
-    Template("MPL-2.0", "copyleft", _MPL),
-    Template("GPL-2.0", "copyleft", _GNU.format(name="General Public License", version="2")),
-    Template("GPL-3.0", "copyleft", _GNU.format(name="General Public License", version="3")),
-    Template("LGPL-2.1", "copyleft", _GNU.format(name="Lesser General Public License", version="2.1")),
-    Template("LGPL-3.0", "copyleft", _GNU.format(name="Lesser General Public License", version="3")),
-    Template("AGPL-3.0", "copyleft", _GNU.format(name="Affero General Public License", version="3")),
+    Template("BSD-3-Clause", "permissive", _BSD.format(_BSD_THIRD_CLAUSE), ("endorse or promote",)),
+    Template("Apache-2.0", "permissive", _APACHE, ("Apache License, Version 2.0",)),
+    Template("MPL-2.0", "copyleft", _MPL, ("v. 2.0",)),
+    *(
+        Template(code, "copyleft", _GNU.format(name=name, version=version), (f"GNU {name}", f"version {version}"))
+        for code, name, version in (
+            ("GPL-2.0", "General Public License", "2"),
+            ("GPL-3.0", "General Public License", "3"),
+            ("LGPL-2.0", "Library General Public License", "2"),
+            ("LGPL-2.1", "Lesser General Public License", "2.1"),
+            ("LGPL-3.0", "Lesser General Public License", "3"),
+            ("AGPL-3.0", "Affero General Public License", "3"),
+        )
+    ),
     Template("Unlicense", "permissive", "This is free and unencumbered software released into the public domain."),
-    Template("CC0-1.0", "permissive", "This work is marked with CC0 1.0 Universal."),
-    Template("CC0-1.0", "permissive", "This work is dedicated to the public domain."),
-    *(Template("All-Rights-Reserved", "restricted", text) for text in (
+    Template("CC0-1.0", "permissive", "This work is marked with CC0 1.0 Universal.", ("CC0 1.0",)),
+    Template("Public-Domain", "permissive", "This work is dedicated to the public domain.", ("public domain",)),
+    *(Template("All-Rights-Reserved", "restricted", text, (text,)) for text in (
         "All rights reserved.", "Todos los derechos reservados.", "Tous droits réservés.", "Alle Rechte vorbehalten."
     )),
 )
@@ -94,14 +128,29 @@ _WORDINGS = (
 
 def standard_templates() -> list[Template]:
     cited = [
-        Template(identifier, category, citation.format(name))
+        Template(identifier, category, citation.format(name), (name, "under the"))
         for identifier, category, names in _NAMES for name in names for citation in _CITATIONS
     ]
+    headings = [Template(code, category, f"{name} {date}", (name,)) for code, category, name, date in _HEADINGS]
     commons = [
-        Template(f"CC-{code}-{version}", category, citation.format(name))
+        Template(f"CC-{code}-{version}".rstrip("-"), category, citation.format(wording.format(name)), (name,))
         for code, category, full_name in _CREATIVE_COMMONS
-        for version in ("3.0", "4.0")
-        for name in (f"CC {code} {version}", f"a Creative Commons {full_name} {version} International License")
+        for version, ending in _CREATIVE_COMMONS_VERSIONS.items()
+        for name, wording in (
+            (f"CC {code} {version}", "{}"), (f"Creative Commons {full_name} {version}", f"a {{}} {ending} License")
+        )
         for citation in _CREATIVE_COMMONS_CITATIONS
     ]
-    return [*_WORDINGS, *cited, *commons]
+    worded = [*_WORDINGS, *cited, *headings, *commons]
+    tags = [
+        Template(identifier, category, f"SPDX-License-Identifier: {identifier}{choice}")
+        for identifier, category in sorted({template[:2] for template in worded})
+        for choice in (("", "-only", "-or-later") if "GPL-" in identifier or "GFDL-" in identifier else ("",))
+    ]
+    return worded + tags
+
+
+def templates_from_folder(folder: str, category: str = "unknown") -> list[Template]:
+    """Read full texts of licences from a local folder, in which each file is named by its licence's identifier."""
+    files = (file for file in sorted(Path(folder).iterdir()) if file.is_file())
+    return [Template(file.name.removesuffix(".txt"), category, file.read_text(errors="replace")) for file in files]

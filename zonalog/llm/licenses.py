@@ -1,9 +1,9 @@
 """Finding licences in texts by the Dice coefficient of their word bigrams with those of templates.
 
-A licence is usually a small part of its document, so every stretch of consecutive lines and sentences is compared,
-up to the whole text. Two size bounds prune without losing a match. Sets A and T with Dice at least t share at least
+A licence is usually a small part of its document, so every window of consecutive words is a candidate, up to the
+whole text. Two size bounds prune without losing a match. Sets A and T with Dice at least t share at least
 ``t / (2 - t) * |T|`` bigrams, which rules out most templates for most documents at once. And A has at most
-``(2 - t) / t * |T|`` bigrams, which limits how far a stretch can grow.
+``(2 - t) / t * |T|`` bigrams, which limits how far a window can grow.
 """
 
 import re
@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from zonalog.llm.columns import WORD
 from zonalog.llm.license_templates import Template, standard_templates
 from zonalog.llm.sharing import share
 from zonalog.llm.words import Words, chain, distinct, find, per_text, plain_spelling, ranges, split_words
@@ -23,8 +24,6 @@ _FOUND_TYPE = "array<struct<license string, category string, dice double, start
 _FOUND_ARROW = pa.list_(pa.struct(
     {"license": pa.string(), "category": pa.string(), "dice": pa.float64(), "start": pa.int32(), "end": pa.int32()}
 ))
-# A line or a sentence, from its first visible character.
-_SEGMENT = re.compile(r"\S[^\n]*?(?:(?<=[.!?;])(?=\s)|(?=\n)|\Z)")
 
 
 def _normalised(texts: pa.Array) -> Words:
@@ -39,15 +38,32 @@ def _bigrams(words: Words) -> np.ndarray:
     return chain(hashes[:-1], hashes[1:])
 
 
+def _bigram_sets(texts: Sequence[str | None]) -> list[np.ndarray]:
+    words = _normalised(pa.array([text or "" for text in texts], pa.string()))
+    bigrams = _bigrams(words)
+    return [distinct(bigrams[start : max(stop - 1, start)]) for start, stop in pairwise(words.bounds)]
+
+
+def _recurrences(bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return for every bigram where it was last before, or -1, and where it comes next, or the length."""
+    order = np.argsort(bigrams, kind="stable")
+    same = bigrams[order[1:]] == bigrams[order[:-1]]
+    previous, following = np.full(len(bigrams), -1), np.full(len(bigrams), len(bigrams))
+    previous[order[1:][same]], following[order[:-1][same]] = order[:-1][same], order[1:][same]
+    return previous, following
+
+
 class Matcher:
     """The templates' sets of bigrams, and an index from each bigram to the templates that have it."""
 
     def __init__(self, templates: Sequence[Template], min_dice_percent: int):
-        words = _normalised(pa.array([template.text or "" for template in templates], pa.string()))
-        bigrams = _bigrams(words)
-        sets = [distinct(bigrams[start : max(stop - 1, start)]) for start, stop in pairwise(words.bounds)]
+        sets = _bigram_sets([template.text for template in templates])
         self.templates = [template for template, own in zip(templates, sets) if len(own)]
-        self.sets = [set(own.tolist()) for own in sets if len(own)]
+        self.sets = [own for own in sets if len(own)]
+        self.telling = [
+            np.intersect1d(np.concatenate([own[:0], *_bigram_sets(template.telling)]), own)
+            for template, own in zip(self.templates, self.sets)
+        ]
         self.percent = min_dice_percent
         sizes = np.array([len(own) for own in self.sets], np.int64)
         self.fewest = -(-sizes * self.percent // (200 - self.percent))
@@ -58,60 +74,67 @@ class Matcher:
         self.known, starts = np.unique(entries[order], return_index=True)
         self.owner_starts = np.append(starts, len(entries))
         self.owners = np.repeat(np.arange(len(sizes)), sizes)[order]
+        self.tells = np.concatenate([np.zeros(0, bool), *map(np.isin, self.sets, self.telling)])[order]
+        self.telling_sizes = np.array([len(own) for own in self.telling], np.int64)
 
     def candidates(self, texts: pa.Array) -> dict[int, list[int]]:
-        """Return for each text the templates with which it shares enough bigrams anywhere."""
+        """Return for each text the templates of which it has enough bigrams, and all the telling ones, anywhere."""
         words = _normalised(texts)
         bigram = find(self.known, _bigrams(words))
         places = np.flatnonzero(bigram >= 0)
         text = np.searchsorted(words.bounds, places, "right") - 1
         text, bigram = np.divmod(distinct(text * len(self.known) + bigram[places]), max(len(self.known), 1))
         lengths = self.owner_starts[bigram + 1] - self.owner_starts[bigram]
-        pairs = np.repeat(text, lengths) * len(self.sets) + self.owners[ranges(self.owner_starts[bigram], lengths)]
-        pairs, shared = np.unique(pairs, return_counts=True)
+        entries = ranges(self.owner_starts[bigram], lengths)
+        pairs = np.repeat(text, lengths) * len(self.sets) + self.owners[entries]
+        pairs, pair_of, shared = np.unique(pairs, return_inverse=True, return_counts=True)
         text, template = np.divmod(pairs, max(len(self.sets), 1))
-        enough = shared >= self.fewest[template]
+        told = np.bincount(pair_of, self.tells[entries], len(pairs)) == self.telling_sizes[template]
+        enough = told & (shared >= self.fewest[template])
         found = {}
         for number, candidate in zip(text[enough].tolist(), template[enough].tolist()):
             found.setdefault(number, []).append(candidate)
         return found
 
-    def _matches(self, template: int, bigrams: list[int], bounds: list[int], firsts: list[int]) -> Iterator[tuple]:
-        """Yield (Dice, shared, first segment, last segment) for the stretches that match one template."""
-        wanted = self.sets[template]
-        for first in firsts:
-            seen, reached = set(), bounds[first]
-            if wanted.isdisjoint(bigrams[reached : bounds[first + 1]]):
-                continue
-            for last in range(first, len(bounds) - 1):
-                stop, size = max(bounds[last + 1] - 1, reached), len(seen)
-                seen.update(bigrams[reached:stop])
-                # A stretch is also given up once it is mostly repeats, which add words but no bigrams.
-                if len(seen) > self.most[template] or stop - bounds[first] > 2 * self.most[template]:
-                    break
-                reached = stop
-                if len(seen) > size and len(seen) >= self.fewest[template]:
-                    shared = len(seen & wanted)
-                    if 200 * shared >= self.percent * (len(seen) + len(wanted)):
-                        yield 2 * shared / (len(seen) + len(wanted)), shared, first, last
+    def _matches(
+        self, template: int, bigrams: np.ndarray, previous: np.ndarray, following: np.ndarray
+    ) -> Iterator[tuple[float, int, int, int]]:
+        """Yield (Dice, shared, first word, last word) for the best window from each word, where it matches.
+
+        A window need only start with a bigram of the template, and end before that comes again: otherwise the one
+        that starts a word later is as good or better. So even a repetitive text costs work linear in its length.
+        """
+        size, fewest, most = len(self.sets[template]), self.fewest[template], self.most[template]
+        is_shared, tells = (find(own[template], bigrams) >= 0 for own in (self.sets, self.telling))
+        starts = np.flatnonzero(is_shared)
+        for first in starts[: max(len(starts) - fewest + 1, 0)].tolist():
+            length = most
+            while first + length < following[first] and (previous[first : first + length] < first).sum() < most:
+                length *= 2
+            window = slice(first, min(first + length, following[first]))
+            is_new = previous[window] < first
+            shared, both = np.cumsum(is_new & is_shared[window]), np.cumsum(is_new) + size
+            is_told = np.cumsum(is_new & tells[window]) == len(self.telling[template])
+            dice = np.where(is_told & (200 * shared >= self.percent * both), 2 * shared / both, 0)
+            if dice[best := int(dice.argmax())]:
+                yield float(dice[best]), int(shared[best]), first, first + best + 1
 
     def scan(self, text: str, templates: list[int]) -> list[dict]:
         """Return the best matches that do not overlap, in the order of the text."""
-        segments = list(_SEGMENT.finditer(text))
-        words = _normalised(pa.array([segment[0] for segment in segments], pa.string()))
-        bigrams = _bigrams(words)
-        firsts = distinct(np.searchsorted(words.bounds, np.flatnonzero(find(self.known, bigrams) >= 0), "right") - 1)
-        arguments = bigrams.tolist(), words.bounds.tolist(), firsts.tolist()
-        matches = [(*match, template) for template in templates for match in self._matches(template, *arguments)]
+        tokens = list(re.finditer(WORD, text))
+        words = _normalised(pa.array([token[0] for token in tokens], pa.string()))
+        bigrams, token_of = _bigrams(words), words.owners()
+        recurrences = _recurrences(bigrams)
+        matches = [(*match, number) for number in templates for match in self._matches(number, bigrams, *recurrences)]
 
         # Most shared bigrams, scaled by fit, come first, so a full wording beats the notice in its first line.
         matches.sort(key=lambda match: (-match[0] ** 2 * match[1], match[2], match[3], self.templates[match[4]]))
-        taken, found = np.zeros(len(segments), bool), []
+        taken, found = np.zeros(len(token_of), bool), []
         for dice, _, first, last, template in matches:
             if not taken[first : last + 1].any():
                 taken[first : last + 1] = True
-                name, category, _ = self.templates[template]
-                span = {"start": segments[first].start(), "end": segments[last].end()}
+                name, category, *_ = self.templates[template]
+                span = {"start": tokens[token_of[first]].start(), "end": tokens[token_of[last]].end()}
                 found.append({"license": name, "category": category, "dice": dice, **span})
         return sorted(found, key=lambda match: match["start"])
 
@@ -125,10 +148,10 @@ class Matcher:
 def scan_licenses(
     documents: DataFrame, templates: Sequence[Template] | None = None, min_dice_percent: int = 80
 ) -> DataFrame:
-    """Add ``licenses``: the stretches of a text that match a template, by default one of ``standard_templates``.
+    """Add ``licenses``: the windows of a text that match a template, by default one of ``standard_templates``.
 
     Each has its ``license``, ``category``, ``dice`` and its ``start`` and ``end`` in code points. Of overlapping
-    matches the one that explains most is reported; a tie goes to the earlier stretch and then to the first name.
+    matches the one that explains most is reported; a tie goes to the earlier window and then to the first name.
     A null or empty text has none, and a template of fewer than two words never matches. Each row is scanned alone
     and whole, without a shuffle. An existing ``licenses`` column is replaced.
     """
