@@ -22,19 +22,22 @@ from zonalog.llm import boosting
 from zonalog.llm.columns import running, scratch_name, whole_text, with_fields
 from zonalog.llm.pii_examples import made_up_examples
 
-KINDS = ("email", "ip", "card", "phone", "ssn", "secret")
+KINDS = ("email", "ip", "card", "phone", "ssn", "secret", "iban")
 
 _CONTEXT_CHARS = 28
 # Words that announce each kind, and words that announce a harmless number or code.
 _CUES = {
-    "email": "mail|write|contact|correo|courriel",
-    "ip": r"\bip\b|host|address|server|client",
-    "card": "card|visa|amex|credit|tarjeta|karte|carte",
-    "phone": r"call|phone|\bt[eé]l|mobile|fax|whatsapp|handy|m[oó]vil",
+    "email": "e?mail|write|contact|correo|courriel",
+    "ip": "ip|host|address|server|client",
+    "card": "card|visa|amex|credit|tarjeta|(?:kredit)?karte|carte",
+    "phone": "call|(?:tele)?phone|t[eé]l|telefon|tel[eé]fono|mobile|fax|whatsapp|handy|m[oó]vil",
     "ssn": "ssn|social security",
-    "secret": "token|key|secret|passw|bearer|credential",
+    "secret": "(?:api|access|auth|client)?(?:token|key|secret)|pass(?:word|wort|wd|phrase)|pwd|bearer|credential",
+    "iban": "iban|account|konto|compte|cuenta",
 }
-_HARMLESS_CUES = r"order|invoice|tracking|serial|\bpart\b|isbn|version|build|release|commit|\bsha|md5|checksum|doi"
+_HARMLESS_CUES = "order|invoice|tracking|serial|part|isbn|version|build|release|commit|sha|md5|checksum|doi"
+# How the keys of well-known services begin.
+_KEY_PREFIX = "(?:AKIA|ASIA|AIza|eyJ|gh[pousr]_|glpat-|hf_|[sprw]k[_-]|xox[abps]-)"
 _COMMON_WORD_BEFORE_AT = r"(?i)^(?:look|looks|looking|is|are|was|were|it|me|us|him|her|them|you|work|works) at | the "
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
@@ -56,6 +59,21 @@ def _is_card(value: Column) -> Column:
     return let(_digits(value), luhn)
 
 
+def _is_iban(value: Column) -> Column:
+    def remainder(so_far: Column, mark: Column) -> Column:
+        number = F.conv(mark, 36, 10).cast("int")
+        return (so_far * F.when(number > 9, 100).otherwise(10) + number) % 97
+
+    rotated = F.regexp_replace(F.replace(value, F.lit(" ")), "^(....)(.*)", "$2$1")
+    adds_up = F.aggregate(F.split(rotated, ""), F.lit(0), remainder) == 1
+    return F.when(value.rlike(r"\A[A-Z]{2}[0-9]{2}[A-Z0-9 ]{11,38}\z"), adds_up).otherwise(False)
+
+
+def _whole_words(words: str) -> str:
+    """Match one of some words, or its plural, between characters that are no letters."""
+    return rf"(?iu)(?<!\p{{L}})(?:{words})s?(?!\p{{L}})"
+
+
 class Generator(NamedTuple):
     """A pattern for one kind. ``needs`` is a cheaper pattern without which it cannot match, and ``check`` makes a
     match certain. Matches below ``min_digits`` are not even proposed."""
@@ -69,6 +87,7 @@ class Generator(NamedTuple):
 
 _AT = r"(?: ?[\[(]at[\])] ?| at )"
 _DOT = r"(?: ?[\[(]dot[\])] ?| dot |\.)"
+_UNWORDLY = "[0-9]|[a-z][A-Z]"
 GENERATORS = (
     Generator(
         "email",
@@ -94,7 +113,11 @@ GENERATORS = (
     Generator("phone", r"(?:\+[0-9]{1,3} ?)?(?<![0-9])\(?[0-9]{2,5}\)?(?:[ .-]?[0-9]{2,4}){1,4}(?![0-9])", "[0-9]",
               min_digits=7),
     Generator("ssn", r"(?<![0-9])[0-9]{3}([ -])[0-9]{2}\1[0-9]{4}(?![0-9])", "[0-9]"),
-    Generator("secret", r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{24,}+", "[0-9]", min_digits=2),
+    # A long run of base 64 that is no mere word, a key with a known prefix, and any value that a cue is set to.
+    Generator("secret", rf"(?<![\w+/-])(?=[\w+/-]*?(?:{_UNWORDLY}))[\w+/-]{{16,}}+={{0,2}}", _UNWORDLY),
+    Generator("secret", rf"(?<![\w-]){_KEY_PREFIX}[\w-]{{12,}}+(?:\.[\w-]++){{0,2}}", "[_-]|AKIA|ASIA|AIza|eyJ"),
+    Generator("secret", rf"""(?i)(?<=[=: "'])(?<=(?:{_CUES["secret"]})["']? ?[=:] ?["']?)[^\s"',;]{{4,}}+""", "[=:]"),
+    Generator("iban", r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)", "[0-9]"),
 )
 
 
@@ -138,8 +161,8 @@ def _proposals(text: Column, number: int) -> Column:
 
 def _features(proposal: Column) -> Column:
     value, before, after, kind = (proposal[name] for name in ("value", "before", "after", "kind"))
-    own_cue = F.get(array_of(f"(?iu){_CUES[name]}" for name in KINDS), kind)
-    counted = ("[0-9]", "[A-Za-z]", "[A-Z]", " ", "-", r"\.", ":", r"[(\[]", r"\+")
+    own_cue = F.get(array_of(_whole_words(_CUES[name]) for name in KINDS), kind)
+    counted = ("[0-9]", "[A-Za-z]", "[A-Z]", " ", "-", r"\.", ":", r"[(\[]", r"\+", "[a-z][A-Z]")
     features = (
         kind,
         proposal["generator"],
@@ -150,8 +173,10 @@ def _features(proposal: Column) -> Column:
         value.rlike(_COMMON_WORD_BEFORE_AT),
         value.contains("::"),
         _is_card(value),
+        _is_iban(value),
+        value.rlike(f"^{_KEY_PREFIX}"),
         F.regexp_like(before, own_cue),
-        before.rlike(f"(?i){_HARMLESS_CUES}"),
+        before.rlike(_whole_words(_HARMLESS_CUES)),
         before.rlike(r"(?:\w|[0-9][.-]|/)\z"),
         after.rlike(r"^(?:\w|[.-][0-9])"),
         before.rlike(r"""[=:] ?["']?\z"""),

@@ -15,10 +15,11 @@ EXAMPLE_SCHEMA = "text string, spans array<struct<kind string, start int, end in
 
 _FILLER = ("the", "and", "we", "note", "that", "here", "de", "la", "und", "der", "pour", "later", "again.", "well,")
 _ALPHABETS = {"9": string.digits, "x": "0123456789abcdef", "a": string.ascii_lowercase,
-              "Z": string.ascii_letters + string.digits}
+              "A": string.ascii_uppercase + string.digits, "W": string.ascii_letters,
+              "Z": string.ascii_letters + string.digits, "B": string.ascii_letters + string.digits + "+/"}
 # Each case is a kind, or None for a look-alike, with its formats and its lead-ins. In a format, a character of
-# ``_ALPHABETS`` stands for a random one, a last L for the Luhn digit and text in braces for itself. An empty lead-in
-# is neutral.
+# ``_ALPHABETS`` stands for a random one, a last L for the Luhn digit, ?? for the check digits of an IBAN, and text
+# in braces for itself. An empty lead-in is neutral.
 _CASES = (
     ("email", ("aaaa.aaaaa@aaaaa.{org}", "aaaaa {[at]} aaaaa {[dot] com}", "aaaa{(at)}aaaaaa{.net}",
                "aaaaa99 {at} aaaaaa {dot org}"), ("", "", "mail ", "write to ", "contact: ")),
@@ -34,8 +35,17 @@ _CASES = (
      ("call ", "Tel: ", "phone ", "fax ", "WhatsApp ")),
     ("ssn", ("999-99-9999",), ("", "SSN ", "social security number ")),
     ("ssn", ("999 99 9999",), ("SSN: ", "social security no. ")),
-    ("secret", ("x" * 32, "x" * 40, "Z" * 24, "Z" * 40, "{sk_}" + "Z" * 32),
+    ("secret", ("x" * 32, "x" * 40, "Z" * 24, "Z" * 40, "{sk_}" + "Z" * 32, "B" * 43 + "=", "W" * 26, "A" * 18),
      ('token = "', "api_key=", "password: ", "secret ", "Authorization: Bearer ")),
+    ("secret", ("{ghp_}" + "Z" * 36, "{ASIA}" + "A" * 16, "{xoxb-}9999999999-" + "Z" * 24, "{sk-}" + "Z" * 20),
+     ("", "", "use ", "export X=")),
+    ("secret", ("aaaaaa99", "Waaaaaaa9#", "ZZZZZZZZZZZZ", "aaaaaaaaaaaaaa"), ("password: ", "pwd=", 'secret = "')),
+    ("iban", ("{DE}??" + "9" * 18, "{ES}??" + " 9999" * 5, "{NL}?? AAAA 9999 9999 99"), ("", "IBAN ", "account: ")),
+    (None, ("{RE}99" + "9" * 12, "{XK}99 9999 AAAA 9999"), ("", "", "tracking number ", "serial ")),
+    (None, ("{none}", "{required}", "{null}", "********", "{string}", "aaaaa"), ("password: ", "key: ", "token = ")),
+    (None, ("{getUserAccountName}", "aaaaa{HandlerFactory}", "/aaa/aaaaa/aaaaaa9/aaaa", "aaaaaaaaaaaa9999"),
+     ("", "", "see ", "call ")),
+    (None, ("9999999", "9999999999", "999 999 9999"), ("he recalls ", "hotel ", "locally ", "microphones: ")),
     (None, ("9999999999999999", "9999-9999-9999-9999", "999-999-9999", "9999999999", "999-99-9999"),
      ("order no. ", "invoice ", "tracking number ", "serial ", "part ", "ISBN ")),
     (None, ("9999999999", "9999999", "99999999", "999999999999", "9999-99-99", "99.99.9999", "999 999 999",
@@ -50,10 +60,13 @@ _CASES = (
 )
 
 
-def _fill(form: str, draw: random.Random) -> str:
+def made_up_value(form: str, draw: random.Random) -> str:
     pieces = form.replace("}", "{").split("{")
     drawn = ("".join(draw.choice(_ALPHABETS.get(mark, mark)) for mark in piece) for piece in pieces)
     value = "".join(literal if number % 2 else made for number, (literal, made) in enumerate(zip(pieces, drawn)))
+    if "??" in form:
+        rotated = f"{value[4:]}{value[:2]}00".replace(" ", "")
+        return value.replace("??", f"{98 - int(''.join(str(int(mark, 36)) for mark in rotated)) % 97:02d}")
     if not form.endswith("L"):
         return value
     digits = [int(mark) for mark in reversed(value) if mark.isdigit()]
@@ -63,14 +76,14 @@ def _fill(form: str, draw: random.Random) -> str:
 
 def _example(draw: random.Random) -> dict:
     kind, forms, lead_ins = draw.choice(_CASES)
-    lead_in, value = draw.choice(lead_ins), _fill(draw.choice(forms), draw)
+    lead_in, value = draw.choice(lead_ins), made_up_value(draw.choice(forms), draw)
     before = "".join(f"{word} " for word in draw.choices(_FILLER, k=draw.randrange(5))) + lead_in
     after = '"' * lead_in.endswith('"') + draw.choice(("", ".", ",", "!")) + " " + " ".join(draw.choices(_FILLER, k=3))
     spans = [{"kind": kind, "start": len(before), "end": len(before) + len(value)}] if kind else []
     return {"text": before + value + after, "spans": spans}
 
 
-def made_up_examples(spark: SparkSession, count: int = 4000, seed: int = 0) -> DataFrame:
+def made_up_examples(spark: SparkSession, count: int = 5000, seed: int = 0) -> DataFrame:
     """Return (text, spans) for so many sentences, of which over half hold one personal value."""
     draw = random.Random(seed)
     examples = json.dumps([_example(draw) for _ in range(count)])
