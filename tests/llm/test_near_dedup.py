@@ -5,7 +5,9 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, frame, invented_words, stored_documents
+from zonalog.llm import near_dedup
 from zonalog.llm.near_dedup import MinHash, drop_near_duplicates, near_duplicate_classes, surviving
+from zonalog.operators.joining import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING
 
 
 def exact_classes(rows):
@@ -45,6 +47,26 @@ def test_equals_brute_force_with_chains_ties_and_tiled_buckets(spark):
     assert {doc_id: tuple(rest) for doc_id, *rest in found} == exact_classes(rows)
 
 
+def test_pages_of_one_template_are_not_paired_and_their_links_are_kept(spark, settings, monkeypatch):
+    settings({HOT_KEY_SETTING: "50", BROADCAST_LIMIT_SETTING: "20000"})
+    draw = random.Random(6)
+    template = invented_words(draw, 134)
+    # Any two pages are 62% alike. A few have a twin that differs only at its very end.
+    pages = [template + invented_words(draw, 40) for _ in range(600)]
+    rows = list(enumerate(" ".join(page) for page in [*pages, *(page[:-9] + ["edit"] * 12 for page in pages[:20])]))
+    tiled, tile_entries = [], near_dedup._tile_entries
+
+    def count_entries(*arguments):
+        entries = tile_entries(*arguments)
+        tiled.append(entries.count())
+        return entries
+
+    monkeypatch.setattr(near_dedup, "_tile_entries", count_entries)
+    found = near_duplicate_classes(frame(spark, rows), MinHash(tile_sets=8)).collect()
+    assert {doc_id: tuple(rest) for doc_id, *rest in found} == exact_classes(rows)
+    assert sum(not row.kept for row in found) == 20 and sum(tiled) < 3 * len(rows)
+
+
 def test_the_sequential_test_prunes_early_and_spares_the_threshold():
     settings, random_numbers = MinHash(), np.random.default_rng(0)
     pairs = np.arange(20_000)

@@ -9,11 +9,16 @@ The pairs of a bucket are never listed. First each set is tried against one cent
 of near copies in linear work. Then buckets that still hold several classes are cut into tiles of bounded size. A
 tile tests its pairs from different classes, fetches the texts of those sets alone that survive with a partner, and
 gives back just enough links to join the classes. So no candidate is passed over.
+
+Pages from one template crowd buckets without being near copies. Before such a bucket is tiled, its sets count the
+shingles that no other class has. These are the rarest, so this is the prefix filter of PPJoin (Xiao and others,
+2008): it proves most of them too far from every other class, and they are never paired.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -23,11 +28,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonalog.functions.basics import DIGEST, divide_up
+from zonalog.functions.basics import DIGEST, divide_up, or_zero
 from zonalog.llm.columns import document_key, scratch_name
 from zonalog.llm.words import blocks, chain, distinct, find, mix, per_text, release_memory, split_words, valid_text
 from zonalog.operators.components import connected_components
-from zonalog.operators.joining import as_lookup
+from zonalog.operators.joining import as_lookup, join_salted
 from zonalog.workspace import settled, stage
 
 # Signatures keep 16 bits of each minimum. Chance agreements can only add candidates, never lose one.
@@ -37,7 +42,7 @@ _PROBES_AT_ONCE = 32
 # A set takes one place in a tile, and another for every so many shingles.
 _SHINGLES_PER_PLACE = 1000
 _TILE = ("bucket", "band", "row", "column")
-_ENTRY = ("node", "label", "n_shingles", "probe", "outside", "signature")
+_ENTRY = ("node", "label", "n_shingles", "probe", "probing", "signature", "put_off")
 _SKETCH_TYPE = "n_shingles long, digest_high long, digest_low long, signature binary"
 
 
@@ -168,8 +173,8 @@ def _shared_buckets(sets: DataFrame, settings: MinHash) -> DataFrame:
     places = divide_up(F.col("n_shingles"), _SHINGLES_PER_PLACE)
     banded = sets.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(settings.bands - 1))))
     banded = banded.select(key.alias("bucket"), "node", "band", places.alias("places"))
-    shared = stage(banded.groupBy("bucket").agg(F.count("*").alias("members")).where(F.col("members") > 1))
-    return stage(banded.join(shared, "bucket"))
+    shared = banded.groupBy("bucket").agg(F.count("*").alias("members")).where(F.col("members") > 1)
+    return stage(join_salted(banded, shared, ["bucket"], F.col("node"), sizes=F.col("members")))
 
 
 def _central_pairs(buckets: DataFrame, sets: DataFrame, settings: MinHash) -> DataFrame:
@@ -182,9 +187,11 @@ def _central_pairs(buckets: DataFrame, sets: DataFrame, settings: MinHash) -> Da
         return pa.array(np.isin(rows, surviving(signatures, rows, rows + len(rows), checkpoints)[0]))
 
     reach = buckets.groupBy("node").agg(F.sum("members").alias("reach"))
-    centres = buckets.join(reach, "node").groupBy("bucket").agg(F.max(F.struct("reach", "node")).alias("centre"))
+    centres = buckets.join(reach, "node").groupBy("bucket").agg(
+        F.max(F.struct("reach", "node")).alias("centre"), F.count("*").alias("sets")
+    )
     pairs = (
-        buckets.join(stage(centres), "bucket")
+        join_salted(buckets, centres, ["bucket"], F.col("node"), sizes=F.col("sets"))
         .where(F.col("node") != F.col("centre.node"))
         .groupBy(F.col("node").alias("one"))
         .agg(F.max("centre")["node"].alias("other"))
@@ -194,25 +201,34 @@ def _central_pairs(buckets: DataFrame, sets: DataFrame, settings: MinHash) -> Da
     return both.where(F.arrow_udf(survives, "boolean")("own", "central")).select("one", "other")
 
 
+def _band_keys(signatures: np.ndarray, put_off: pa.Array, settings: MinHash) -> np.ndarray:
+    """Hash every band of every signature. On the bands that it has put off, a signature agrees with no other."""
+    banded = signatures[:, : settings.bands * settings.band_rows].reshape(-1, settings.bands, settings.band_rows)
+    keys = reduce(chain, np.moveaxis(banded.astype(np.uint64), 2, 0))
+    owners = np.repeat(np.arange(len(keys)), put_off.value_lengths().to_numpy())
+    keys[owners, put_off.flatten().to_numpy()] = ~owners.astype(np.uint64)
+    return keys
+
+
 def _tested_tiles(batch: pa.RecordBatch, settings: MinHash) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Test each tile's probes against its other entries. Yield the tile's number and its surviving pairs, as places
-    among the entries of the batch. A pair counts only in the first band that it shares."""
+    among the entries of the batch. A pair is tested only in the first shared band that is not put off."""
     checkpoints, entries = settings.checkpoints(), batch["entries"].flatten()
-    node, label, size, probe, outside = (entries.field(name).to_numpy(zero_copy_only=False) for name in _ENTRY[:-1])
+    node, label, size, probe, probing = (entries.field(name).to_numpy(zero_copy_only=False) for name in _ENTRY[:5])
     bounds = batch["entries"].offsets.to_numpy()
     for tile, (band, (start, stop)) in enumerate(zip(batch["band"].to_pylist(), pairwise(bounds - bounds[0]))):
         rows = np.arange(start, stop)
         signatures = _matrix(entries.field("signature")[start:stop], settings.hashes)
+        earlier_bands = _band_keys(signatures, entries.field("put_off")[start:stop], settings)[:, :band]
         probes, right, found = rows[probe[rows]], rows[~probe[rows]][None, :], [np.zeros((2, 0), np.int64)]
         for first in range(0, len(probes), _PROBES_AT_ONCE):
             left = probes[first : first + _PROBES_AT_ONCE, None]
             smaller, larger = np.minimum(size[left], size[right]), np.maximum(size[left], size[right])
-            open_pairs = (label[left] != label[right]) & (~outside[right] | (node[left] < node[right]))
+            open_pairs = (label[left] != label[right]) & (~probing[right] | (node[left] < node[right]))
             i, j = np.nonzero(open_pairs & (100 * smaller >= settings.threshold_percent * larger))
-            one, other = surviving(signatures, left[i, 0] - start, right[0, j] - start, checkpoints)
-            before = (len(one), band, settings.band_rows)
-            agrees = signatures[one, : band * settings.band_rows] == signatures[other, : band * settings.band_rows]
-            found.append(np.stack([one, other])[:, ~agrees.reshape(before).all(axis=2).any(axis=1)] + start)
+            one, other = left[i, 0] - start, right[0, j] - start
+            is_first = ~(earlier_bands[one] == earlier_bands[other]).any(axis=1)
+            found.append(np.stack(surviving(signatures, one[is_first], other[is_first], checkpoints)) + start)
         one, other = np.hstack(found)
         if len(one):
             yield tile, one, other
@@ -252,28 +268,62 @@ def _bridges(batches: Iterator[pa.RecordBatch], settings: MinHash) -> Iterator[p
                         classes[classes == classes[partner]] = classes[probe]
 
 
-def _tile_entries(buckets: DataFrame, labels: DataFrame, sets: DataFrame, settings: MinHash) -> DataFrame:
-    """Deal the sets of buckets with several classes into tiles, so that any two of different classes meet in one.
+def _reach_beyond(nodes: DataFrame, sets: DataFrame, documents: DataFrame, settings: MinHash) -> DataFrame:
+    """Say for (node, label) whether a set ``may_link`` to one of another class among them, and ``may_be_smaller``.
+
+    Two linked sets share at least t of the larger and 2t / (1 + t) of the smaller. Shingles that a class has to itself
+    cannot be among those.
+    """
+
+    def hashed(texts: pa.Array) -> pa.Array:
+        found = _shingle_sets(texts, settings.shingle_words)
+        return pa.array([shingles.view(np.int64) for shingles in found], pa.list_(pa.int64()))
+
+    texts = _texts(nodes.select("node"), sets, documents).withColumnRenamed("content", "text")
+    listed = stage(texts.select("node", per_text(hashed, "array<long>").alias("shingles")).join(nodes, "node"))
+    shingles = listed.select("node", "label", F.explode("shingles").alias("shingle"))
+    owners = shingles.groupBy("shingle").agg(F.min("label").alias("label"), F.max("label").alias("last"))
+    private = shingles.join(owners.where(F.col("label") == F.col("last")), ["shingle", "label"]).groupBy("node").count()
+    size, percent = F.size("shingles").cast("long"), settings.threshold_percent
+    sized = listed.select("node", size.alias("size")).join(private, "node", "left")
+    common = F.col("size") - or_zero("count")
+    return sized.select(
+        "node",
+        (100 * common >= percent * F.col("size")).alias("may_link"),
+        ((100 + percent) * common >= 2 * percent * F.col("size")).alias("may_be_smaller"),
+    )
+
 
-    Only sets outside a bucket's largest class act as probes, so a huge class with a few strangers costs linear work.
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """Describe the buckets that could still hold a link, and choose for each the fewer of two kinds of probes.
+
+    Every such link has an end outside the bucket's ``main`` class, and an end that may be the smaller set.
     """
-    labelled = stage(_with_label(buckets, labels))
-    largest = F.max(F.struct("places", "label"))
-    mixed = (
-        labelled.groupBy("bucket", "label")
-        .agg(F.sum("places").alias("places"))
-        .groupBy("bucket")
-        .agg(
-            largest["label"].alias("main"),
-            F.sum("places").alias("all_places"),
-            (F.sum("places") - largest["places"]).alias("stranger_places"),
-        )
-        .where(F.col("stranger_places") > 0)
+    largest, places = F.max(F.struct("places", "label")), F.col("places")
+    classes = members.groupBy("bucket", "label").agg(
+        F.sum(places).alias("places"), F.sum(F.when(F.col("may_be_smaller"), places).otherwise(0)).alias("smaller")
     )
-    members = labelled.join(stage(mixed), "bucket").join(sets.select("node", "n_shingles", "signature"), "node")
-    members = members.withColumn("outside", F.col("label") != F.col("main"))
+    strangers, smaller = F.sum(places) - largest["places"], F.sum("smaller")
+    return classes.groupBy("bucket").agg(
+        F.when(strangers <= smaller, largest["label"]).alias("main"),
+        F.sum(places).alias("all_places"),
+        F.least(strangers, smaller).alias("probe_places"),
+    ).where(F.col("probe_places") > 0)
+
+
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    members = stage(members.select("bucket", "band", "node", "label", "places", "may_be_smaller"))
+    return stage(join_salted(members, _mixed_buckets(members), ["bucket"], F.col("node"), sizes=F.col("all_places")))
 
-    rows, columns = (divide_up(F.col(name), settings.tile_sets) for name in ("stranger_places", "all_places"))
+
+def _tile_entries(members: DataFrame, sets: DataFrame, settings: MinHash) -> DataFrame:
+    """Deal the members of mixed buckets into tiles, so that every probe meets every member in one.
+
+    A huge class with a few strangers has few probes, and so costs linear work.
+    """
+    members = members.join(sets.select("node", "n_shingles", "signature"), "node")
+    members = members.withColumn("probing", F.coalesce(F.col("label") != F.col("main"), "may_be_smaller"))
+    rows, columns = (divide_up(F.col(name), settings.tile_sets) for name in ("probe_places", "all_places"))
     own_row, own_column = (F.pmod(F.xxhash64("node"), count) for count in (rows, columns))
     as_probe = F.transform(
         F.sequence(F.lit(0), columns - 1),
@@ -283,7 +333,7 @@ def _tile_entries(buckets: DataFrame, labels: DataFrame, sets: DataFrame, settin
         F.sequence(F.lit(0), rows - 1),
         lambda row: F.struct(row.alias("row"), own_column.alias("column"), F.lit(False).alias("probe")),
     )
-    places = F.when(F.col("outside"), F.concat(as_probe, as_target)).otherwise(as_target)
+    places = F.when(F.col("probing"), F.concat(as_probe, as_target)).otherwise(as_target)
     return members.select("*", F.inline(places)).select(*_TILE, *_ENTRY)
 
 
@@ -299,10 +349,36 @@ def _remaining_links(entries: DataFrame, sets: DataFrame, documents: DataFrame,
     return with_texts.mapInArrow(lambda rows: _bridges(rows, settings), "one long, other long")
 
 
-def _with_label(rows: DataFrame, components: DataFrame, node: str = "node", label: str = "label") -> DataFrame:
-    """Add the component of a node, which for a node without links is the node itself."""
+def _with_label(rows: DataFrame, components: DataFrame, node: str = "node") -> DataFrame:
+    """Set ``label`` to the component of a node, which for a node without links is the node itself."""
     joined = rows.join(components.toDF(node, "_component"), node, "left")
-    return joined.withColumn(label, F.coalesce("_component", node)).drop("_component")
+    return joined.withColumn("label", F.coalesce("_component", node)).drop("_component")
+
+
+def _tile_merges(members: DataFrame, sets: DataFrame, documents: DataFrame, settings: MinHash) -> Iterator[DataFrame]:
+    """Yield tables that merge labels, to be applied in turn, until no bucket holds a link between two classes.
+
+    Buckets whose probes fit one row of tiles come first. They join most near copies among the pages of a template, so
+    that a crowded bucket has all the fewer sets left after thinning.
+    """
+
+    def merges(mixed: DataFrame) -> DataFrame:
+        entries = _tile_entries(mixed, sets, settings)
+        return connected_components(_remaining_links(entries, sets, documents, settings))
+
+    members = _in_mixed_buckets(members.withColumn("may_be_smaller", F.lit(True)))
+    is_crowded = F.col("probe_places") > settings.tile_sets
+    crowded, no_bands = members.where(is_crowded).drop("may_be_smaller"), F.array().cast("array<int>")
+    if crowded.isEmpty():
+        yield merges(members.withColumn("put_off", no_bands))
+        return
+
+    put_off = crowded.groupBy("node").agg(F.collect_list("band").alias("put_off"))
+    roomy = members.where(~is_crowded).join(put_off, "node", "left")
+    yield (merged := merges(roomy.withColumn("put_off", F.coalesce("put_off", no_bands))))
+    crowded = stage(_with_label(crowded, merged, "label"))
+    reach = _reach_beyond(stage(crowded.select("node", "label").distinct()), sets, documents, settings)
+    yield merges(_in_mixed_buckets(crowded.join(reach.where("may_link"), "node")).withColumn("put_off", no_bands))
 
 
 @settled
@@ -312,7 +388,7 @@ def _classes(documents: DataFrame, settings: MinHash) -> DataFrame:
     sets = stage(
         sketches.where(F.col("n_shingles") > 0)
         .groupBy(*DIGEST, "n_shingles")
-        .agg(F.min("doc").alias("doc"), F.first("signature").alias("signature"))
+        .agg(F.min("doc").alias("doc"), F.first("signature").alias("signature"), F.count("*").alias("copies"))
         # Sorting makes the numbers the same if a lost task runs again.
         .sortWithinPartitions(*DIGEST)
         .withColumn("node", F.monotonically_increasing_id())
@@ -321,12 +397,15 @@ def _classes(documents: DataFrame, settings: MinHash) -> DataFrame:
 
     links = _confirmed(_central_pairs(buckets, sets, settings), sets, documents, settings)
     labels = stage(connected_components(links))
-    entries = _tile_entries(buckets, labels, sets, settings)
-    merged = connected_components(_remaining_links(entries, sets, documents, settings))
-
-    classed = stage(_with_label(_with_label(sets.select(*DIGEST, "doc", "node"), labels), merged, "label", "class"))
-    leaders = stage(classed.groupBy("class").agg(F.min("doc").alias("leader")))
-    led = sketches.join(classed.join(leaders, "class").select(*DIGEST, "leader"), list(DIGEST), "left")
+    labelled = _with_label(sets.select(*DIGEST, "doc", "node", "copies"), labels)
+    for merged in _tile_merges(_with_label(buckets, labels), sets, documents, settings):
+        labelled = _with_label(labelled, merged, "label")
+
+    classed = stage(labelled.withColumnRenamed("label", "class"))
+    leaders = classed.groupBy("class").agg(F.min("doc").alias("leader"), F.count("*").alias("sets"))
+    led_sets = join_salted(classed, leaders, ["class"], F.col("node"), sizes=F.col("sets"))
+    of_sets = led_sets.select(*DIGEST, "leader", "copies")
+    led = join_salted(sketches, of_sets, DIGEST, F.col("doc"), "left", sizes=F.col("copies"))
     return led.select("doc", "n_shingles", F.coalesce("leader", "doc").alias("leader"))
 
 
