@@ -4,6 +4,7 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, frame, runs_python, stored_documents, words
 from zonalog.llm.line_dedup import remove_repeated_runs, suffix_array
+from zonalog.operators.joining import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING
 
 
 def without_later_copies(rows, min_words):
@@ -42,6 +43,16 @@ def test_equals_brute_force(spark, min_words):
     assert found == without_later_copies(rows, min_words)
 
 
+def test_a_line_in_every_document_and_a_text_of_very_many_lines(spark, settings):
+    settings({HOT_KEY_SETTING: "100", BROADCAST_LIMIT_SETTING: "-1"})
+    footer = "a footer"
+    rows = [(n, f"own {n}\n{footer}") for n in range(1500)]
+    rows.append((-1, "\n".join(f"line {n % 20_000}" for n in range(30_000))))
+    cleaned = {row.doc_id: row.clean_text for row in remove_repeated_runs(frame(spark, rows), 2).collect()}
+    assert cleaned.pop(-1) == "\n".join(f"line {n}" for n in range(20_000)) and cleaned.pop(0) == rows[0][1]
+    assert cleaned == {n: f"own {n}" for n in range(1, 1500)}
+
+
 def test_the_array_is_in_the_order_of_its_suffixes(spark):
     draw = random.Random(3)
     texts = [draw.choices(range(3), k=draw.randint(1, 20)) for _ in range(20)]

@@ -9,7 +9,7 @@
 Every line has a word, so a run of ``min_words`` words or more is a union of such runs of at most ``min_words``
 lines. Doubling therefore stops at that depth: no deeper order could change the result, and overlapping copies merge
 into the maximal runs. Equal suffixes share one entry of the array, so a line that is everywhere is counted before
-any shuffle and never gathered. Only DataFrame functions are used.
+any shuffle, and its occurrences are salted wherever they are joined. Only DataFrame functions are used.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,12 +17,18 @@ from pyspark.sql import functions as F
 
 from zonalog.functions.basics import DIGEST, digest, let
 from zonalog.llm.columns import SPACE, document_key, has_word, indices, scratch_name, whole_text, with_fields
-from zonalog.operators.joining import as_lookup
+from zonalog.operators.joining import as_lookup, join_salted
 from zonalog.operators.ordered import greatest_of, neighbours, number_chunk, with_running_totals
 from zonalog.workspace import settled, stage
 
 # The rank of the empty suffix, which is below all others.
 _END = -1
+_PAIR = ("left", "right")
+
+
+def _with_entry(occurrences: DataFrame, entries: DataFrame, keys: tuple[str, str], place: Column) -> DataFrame:
+    """Join occurrences with their entries, each of which has their ``count``, however high."""
+    return join_salted(occurrences, entries, keys, place, sizes=F.col("count")).drop("count")
 
 
 def _repeated_lines(documents: DataFrame, min_words: int) -> DataFrame:
@@ -36,8 +42,8 @@ def _repeated_lines(documents: DataFrame, min_words: int) -> DataFrame:
     )
     repeated = lines.groupBy(*DIGEST).count().where(F.col("count") > 1)
     # Sorting makes the ids the same if a lost task runs again.
-    ids = stage(repeated.sortWithinPartitions(*DIGEST).select(*DIGEST, F.monotonically_increasing_id().alias("line")))
-    return lines.join(ids, list(DIGEST)).select("doc", "at", "line", "words").distinct()
+    ids = repeated.sortWithinPartitions(*DIGEST).withColumn("line", F.monotonically_increasing_id())
+    return _with_entry(lines, ids, DIGEST, F.struct("doc", "at")).select("doc", "at", "line", "words").distinct()
 
 
 def _ahead(column: str, lines: int) -> Column:
@@ -48,7 +54,7 @@ def _ahead(column: str, lines: int) -> Column:
 
 def _ranked(pairs: DataFrame) -> DataFrame:
     """Sort distinct pairs of ranks across the cluster and give each a new rank that rises with them."""
-    return stage(pairs.orderBy("left", "right").withColumn("rank", F.monotonically_increasing_id()))
+    return pairs.orderBy("left", "right").withColumn("rank", F.monotonically_increasing_id())
 
 
 def suffix_array(lines: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
@@ -65,7 +71,7 @@ def suffix_array(lines: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
     suffixes, span = lines.withColumn("rank", F.col("line")), 1
     while 2 * span < depth:
         pairs = stage(doubled(suffixes, span))
-        suffixes = pairs.join(_ranked(pairs.select("left", "right").distinct()), ["left", "right"])
+        suffixes = _with_entry(pairs, _ranked(pairs.groupBy(*_PAIR).count()), _PAIR, F.struct("doc", "at"))
         span *= 2
 
     def leading(column: str) -> Column:
@@ -81,9 +87,12 @@ def suffix_array(lines: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
         )
     )
     entries = pairs.groupBy("left", "right").agg(
-        F.min("place").alias("first"), F.first("head").alias("head"), F.first("sizes").alias("sizes")
+        F.min("place").alias("first"),
+        F.first("head").alias("head"),
+        F.first("sizes").alias("sizes"),
+        F.count("*").alias("count"),
     )
-    return pairs.select("place", "left", "right"), _ranked(entries)
+    return pairs.select("place", "left", "right"), stage(_ranked(entries))
 
 
 def _with_common_prefix(array: DataFrame) -> DataFrame:
@@ -122,16 +131,16 @@ def _copied_lines(documents: DataFrame, min_words: int) -> DataFrame:
     suffixes, array = suffix_array(_repeated_lines(documents, min_words), depth)
 
     # An entry's later occurrences copy all of it. Its first copies what it shares with earlier entries.
-    long_enough = array.where(_words_in(F.size("sizes")) >= min_words)
+    long_enough = array.where(_words_in(F.size("sizes")) >= min_words).withColumn("lines", F.size("sizes"))
     whole = (
-        suffixes.join(long_enough.select("left", "right", "first", F.size("sizes").alias("lines")), ["left", "right"])
+        _with_entry(suffixes, long_enough.select(*_PAIR, "first", "lines", "count"), _PAIR, F.col("place"))
         .where(F.col("place") > F.col("first"))
         .select("place", "lines")
     )
     members = stage(_lcp_intervals(array, depth, min_words))
-    repeats = members.groupBy("lines", "interval").agg(F.min("first").alias("earliest"), F.count("*").alias("entries"))
+    repeats = members.groupBy("lines", "interval").agg(F.min("first").alias("earliest"), F.count("*").alias("count"))
     partial = (
-        members.join(stage(repeats.where(F.col("entries") > 1)), ["lines", "interval"])
+        _with_entry(members, repeats.where(F.col("count") > 1), ("lines", "interval"), F.col("first"))
         .where(F.col("first") > F.col("earliest"))
         .select(F.col("first").alias("place"), "lines")
     )
