@@ -4,17 +4,18 @@ Each stage takes the documents that the one before it kept. Its result is writte
 lost executor costs at most part of one stage. All stages but the last return the columns that they were given.
 
 A null text is an empty one and fails the quality rules. Rows equal in id and text are one document and share its
-fate, a null id comes last wherever the first of several is kept, and no documents give an empty mix.
+fate, a null id comes last wherever the first of several is kept, and no documents give an empty mix. Every stage
+reads texts whole, however long, and hands on the caller's other columns untouched, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonalog.llm.columns import has_word, scratch_name
+from zonalog.llm.columns import scratch_name, whole_text, word_count
 from zonalog.llm.decontamination import drop_contaminated
 from zonalog.llm.line_dedup import remove_repeated_runs
-from zonalog.llm.near_dedup import drop_near_duplicates
-from zonalog.llm.quality_rules import apply_quality_rules
+from zonalog.llm.near_dedup import MinHash, drop_near_duplicates
+from zonalog.llm.quality_rules import Rules, apply_quality_rules
 from zonalog.llm.queries import benchmark_items, mix_by_words
 from zonalog.sources.tables import table_path
 from zonalog.workspace import new_folder, save_table, stage, temporary_stages
@@ -40,13 +41,23 @@ def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of repeated runs of lines, and the documents that consisted of nothing else."""
+    """Delete later copies of repeated runs of lines, and the documents of which this leaves only a remnant.
+
+    A remnant is shorter than the quality rules allow, or has lost as large a share of its words as makes a near copy.
+    The next stage could no longer tell that it was one. A document that has lost nothing always stays.
+    """
     cleaned = remove_repeated_runs(_packed(docs))
-    return _rewritten(cleaned.where((F.col("n_removed_lines") == 0) | has_word(F.col("clean_text"))), docs)
+    left, before = word_count(F.col("clean_text")), word_count(whole_text())
+    is_remnant = (left < Rules.min_words) | (100 * left <= (100 - MinHash.threshold_percent) * before)
+    return _rewritten(cleaned.where((F.col("n_removed_lines") == 0) | ~is_remnant), docs)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near copies."""
+    """Keep the document with the smallest id of each class of near copies, as their texts stand after line dedup.
+
+    A copy with edits in many of its lines has lost the others by then, and may no longer be close enough. Where such
+    copies matter, call ``drop_near_duplicates`` on the raw documents first.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -55,10 +66,19 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return drop_contaminated(docs, benchmark_items(spark, sf_dir))
 
 
+def _unused(name: str, docs: DataFrame) -> str:
+    return _unused(f"mix_{name}", docs) if name in map(str.lower, docs.columns) else name
+
+
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the mix takes it, with its ``size`` in words and its ``epoch`` from 1."""
-    taken = mix_by_words(docs).where(F.col("copies") > 0)
-    return taken.withColumn("epoch", F.explode(F.sequence(F.lit(1), "copies"))).drop("source_size", "target", "copies")
+    """Return each document as often as the mix takes it, with its ``size`` in words and its ``epoch`` from 1.
+
+    Where the documents have a column of either name, the new one is prefixed with ``mix_``.
+    """
+    taken = mix_by_words(_packed(docs).withColumn("source", F.col(_OTHERS)["source"])).where(F.col("copies") > 0)
+    own = (F.col(name) if name == "text" else F.col(_OTHERS)[name].alias(name) for name in docs.columns)
+    epochs = F.explode(F.sequence(F.lit(1), "copies"))
+    return taken.select(*own, F.col("size").alias(_unused("size", docs)), epochs.alias(_unused("epoch", docs)))
 
 
 STAGES = [
