@@ -1,8 +1,10 @@
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from tests.llm.corpus import ODD_ROWS, frame, prose
+from tests.llm.corpus import ODD_ROWS, frame, prose, words
 from zonalog.workspace import stage
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, leaks string"
@@ -41,6 +43,23 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert {row.doc_id for row in mixed} <= alive and {row.epoch for row in mixed} == {1, 2, 3}
 
 
+def test_copies_with_one_of_many_lines_edited_leave_no_remnants(spark, tmp_path):
+    draw = random.Random(16)
+    originals = {n: [prose(draw, 2 + n) for _ in range(8)] for n in range(12)}
+    copies = {
+        100 + n: [f"Edited {line}" if at == n % 8 else line for at, line in enumerate(lines)]
+        for n, lines in originals.items()
+    }
+    rows = [(n, "\n".join(lines)) for n, lines in (originals | copies).items()]
+    clashing = dict.fromkeys(["source", "size", "epoch", "target", "copies", "source_size"], F.lit("mine"))
+    frame(spark, rows).withColumns(clashing).write.parquet(str(tmp_path / "documents.parquet"))
+    frame(spark, [], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+
+    mixed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted(tuple(row[:2]) for row in mixed) == rows[: len(originals)]
+    assert all(row[2:] == (*["mine"] * 6, len(words(row.text)), 1) and row.mix_size >= 50 for row in mixed)
+
+
 def test_no_documents_give_an_empty_mix(spark, tmp_path):
     write_folder(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
