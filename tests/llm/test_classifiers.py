@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_ROWS, area_under_curve, data_folder, frame, prose
 from zonalog.llm import queries
 from zonalog.llm.labelled import labelled_sample
-from zonalog.llm.quality_classifier import fit_neighbours, score_quality
+from zonalog.llm.quality_classifier import NeighbourModel, fit_neighbours, score_quality
 from zonalog.llm.toxicity import Features, Ftrl, fit_toxicity, score_toxicity
 
 LABELS = "doc_id long, label int"
@@ -65,6 +65,12 @@ def test_neighbour_votes_equal_brute_force(spark):
     assert scores[9001] == scores[9002] == model.labels.mean() and scores[8000] > 0.5
 
 
+def test_all_texts_that_tie_with_the_last_neighbour_vote():
+    vectors, labels = np.array([[1], [0.5], [0.5], [0.5], [0.25]], np.float32), np.array([0, 1, 1, 0, 1])
+    model = NeighbourModel(np.ones(2, np.float32), np.ones((2, 1), np.float32), vectors, labels, neighbours=2)
+    assert model.score(pa.array(["any text"])) == pytest.approx([1 / 2.5])
+
+
 @pytest.mark.parametrize("negative_l1", [0.4, 2.0])
 def test_ftrl_takes_the_published_steps(negative_l1):
     ftrl, draw = Ftrl(alpha=0.5, l1=0.4, negative_l1=negative_l1), random.Random(6)

@@ -56,6 +56,20 @@ def test_failing_lines_go_and_too_great_a_loss_rejects(spark):
     assert [found[n].kept for n in (1, 2, 3)] == [True, True, False]
 
 
+def test_verdicts_and_clean_texts_equal_brute_force(spark):
+    draw = random.Random(3)
+    faulty = ["Home | News | Sport", "Read more", "We use cookies.", "no end " * 20, "BUY!! NOW!!"]
+    texts = [[draw.choice([prose(draw, 1), prose(draw, 2), " ", draw.choice(faulty)]) for _ in range(n % 15)]
+             for n in range(300)]
+    found = apply_quality_rules(frame(spark, [(n, "\n".join(lines)) for n, lines in enumerate(texts)])).collect()
+    for row in found:
+        lines = texts[row.doc_id]
+        lost = sum(len(line) for line in lines if line in faulty)
+        assert row.clean_text == "\n".join(line for line in lines if line not in faulty)
+        assert row.kept == (not measured(row.text)[-1] and 100 * lost <= 30 * sum(map(len, lines)))
+    assert len({(row.base_failed, row.kept) for row in found}) == 3
+
+
 def test_agrees_with_labels_without_python_or_shuffle(spark):
     verdicts = queries.quality_verdicts(spark, data_folder())
     assert not runs_python(verdicts) and not shuffles(verdicts)
