@@ -118,10 +118,12 @@ def test_compressed_archives_hold_the_same_records(spark, odd, tmp_path, deliver
     assert sum(records for _, records, _, _ in totals) == archive.records().count()
 
 
-def test_output_without_its_checkpoint_is_refused(spark, tmp_path, deliver, run):
+@pytest.mark.parametrize(("attempt", "fault"), [(f".{'0' * 32}", "no checkpoint"), ("", "without manifests")])
+def test_output_without_its_checkpoint_or_manifests_is_refused(spark, tmp_path, deliver, run, attempt, fault):
     deliver("none", [])
-    Path(Archive(spark, tmp_path / "archives", ANA).folder.path, "json", "batch-000000000000").mkdir(parents=True)
-    with pytest.raises(FileExistsError):
+    folder = Archive(spark, tmp_path / "archives", ANA).folder
+    Path(folder.path, "json", f"batch-000000000000{attempt}").mkdir(parents=True)
+    with pytest.raises(FileExistsError, match=fault):
         run()
 
 

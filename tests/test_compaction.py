@@ -103,6 +103,20 @@ def test_compressed_files_are_merged_in_order_and_those_of_an_earlier_run_are_li
     assert file.endswith(".gz") and records_of(file) == written and store.obsolete() == earlier
 
 
+def test_a_compaction_that_another_overtakes_commits_nothing(spark, tmp_path):
+    class Overtaken(TextFiles):
+        def merge(self, spark, bins, path):
+            super().merge(spark, bins, path)
+            compact(store, {"": TextFiles('"', HEADER)}, SIZES)
+
+    store = Store(Folder(spark, tmp_path))
+    written = add_file(store, 0, ["1,one"]) + add_file(store, 1, ["2,two"])
+    with pytest.raises(OSError, match="another compaction"):
+        compact(store, {"": Overtaken('"', HEADER)}, SIZES)
+    store.sweep()
+    assert list(map(records_of, store.files())) == [written] and store.obsolete() == []
+
+
 def test_an_archive_keeps_its_records_position_and_quarantine(spark, odd, tmp_path, deliver):
     def run(name, messages):
         deliver(name, messages)

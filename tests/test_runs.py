@@ -10,10 +10,12 @@ from zonalog.operators import log_health
 from zonalog.operators.encoding import read_back
 from zonalog.operators.generating import generate_people
 from zonalog.operators.sending import with_reached_ids
+from zonalog.plans.publishing import producer_progress
+from zonalog.plans.sql import statements
 from zonalog.sources.logs import FolderLog, open_log
 from zonalog.sources.tables import SCHEMAS
 from zonalog.streaming.producer import PublishError
-from zonalog.streaming.runs import RunPublisher, run_of_message
+from zonalog.streaming.runs import STEP_SETTING, RunPublisher, run_of_message
 
 SIZES = {-70_000: 3, 1: 2_345, 2: 0, 3: -4, 2**40: 1_002}
 
@@ -48,6 +50,13 @@ def test_totals_appear_step_by_step_and_are_never_ahead_of_the_log(spark, runs,
     assert_same_rows(people_in(log), generate_people(runs, seed=3))
 
 
+def test_the_stored_progress_is_what_its_sql_states_for_small_steps_too(spark, odd, settings):
+    settings({STEP_SETTING: "777"})
+    stated = odd.sql(statements()["producer_progress"].replace("100000000", "777"))
+    assert_same_rows(producer_progress(spark, odd.path), stated)
+    assert {row["step"] for row in stated} == {0, 1, 2}
+
+
 @pytest.mark.parametrize("stored", [True, False], ids=["after_the_send", "before_the_send"])
 def test_a_killed_job_resumes_without_a_copy_or_a_loss(spark, runs, log, tmp_path, stored):
     tokens = []

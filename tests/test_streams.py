@@ -28,7 +28,6 @@ from zonalog.streaming import monitors
 from zonalog.streaming.analytics import STATE_RESULT, ZONE_RESULT, LiveAnalytics
 from zonalog.streaming.hourly import HourlyTable, hours_of
 from zonalog.streaming.live_table import LiveTable, UpdatedTable
-from zonalog.streaming.progress import ProgressTable
 from zonalog.streaming.running import copy_session, wait_for, with_sized_state
 from zonalog.workspace import shared_folder
 
@@ -302,8 +301,8 @@ def test_live_queries_start_in_a_session_that_was_asked_for_again_with_core_sett
 
 
 def test_the_rows_per_batch_add_up_to_the_messages_received(spark, odd, in_instalments, tmp_path):
-    received = sum(row.received for row in in_instalments("ingest_progress").collect())
-    batches = sorted(ProgressTable(Folder(spark, tmp_path / "out")).read().collect())
+    batches = sorted(in_instalments("ingest_rate").collect())
+    received = sum(row.received for row in live.ingest_progress(spark, str(tmp_path), f"{tmp_path}/out").collect())
     thirds = [len(brute_force.in_zones(odd.rows("zone_messages")[third::3])) for third in range(3)]
     assert [(row.batch_id, row.messages) for row in batches] == list(enumerate(thirds)) and sum(thirds) == received
     assert len({row.run_id for row in batches}) == 3

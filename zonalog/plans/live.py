@@ -54,6 +54,13 @@ def ingest_progress(spark: SparkSession, data_dir: str, output: str | None = Non
     return monitors.ingest_progress(_zone_stream(spark, data_dir), output or new_folder(spark, "progress")).catch_up()
 
 
+def ingest_rate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Show how many messages each batch of reading took and how fast, across restarts, to size a reader."""
+    table = monitors.ingest_progress(_zone_stream(spark, data_dir), output or new_folder(spark, "progress"))
+    wait_for(table.start())
+    return table.progress.read().where("messages > 0")
+
+
 def stream_zone_throughput(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a table of the messages and bytes on each zone topic, minute by minute."""
     return monitors.zone_throughput(_zone_stream(spark, data_dir), output or new_folder(spark, "throughput")).catch_up()

@@ -15,17 +15,28 @@ from zonalog.vocabulary import DEFAULT_LABEL
 from zonalog.workspace import new_folder, stage, temporary_stages
 
 
+def _produced(spark: SparkSession, data_dir: str, output: str | None) -> runs.RunPublisher:
+    output = output or new_folder(spark, "produce")
+    publisher = runs.RunPublisher(spark, open_log(spark, f"{output}/log"), output)
+    publisher.plan(read_table(spark, data_dir, "producer_runs"))
+    publisher.publish()
+    return publisher
+
+
 def produce_people(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Generate and publish the records that each producer run asked for, and read the messages back.
 
     Totals are stored step by step while sending. Given the same ``output`` again, the job sends what is left.
     """
-    output = output or new_folder(spark, "produce")
-    log = open_log(spark, f"{output}/log")
-    publisher = runs.RunPublisher(spark, log, output)
-    publisher.plan(read_table(spark, data_dir, "producer_runs"))
-    publisher.publish()
-    return read_back(log.read(), runs.run_of_message())
+    return read_back(_produced(spark, data_dir, output).log.read(), runs.run_of_message())
+
+
+def producer_progress(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Send the producer runs in steps, and list the totals per run and topic that each step stored.
+
+    Given the ``output`` of a finished ``produce_people``, it sends nothing and tells how that went.
+    """
+    return _produced(spark, data_dir, output).progress()
 
 
 def publish_people(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

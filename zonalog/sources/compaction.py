@@ -159,9 +159,11 @@ class TextFiles:
 Layout = ParquetFiles | TextFiles
 
 
-def _step(store: Store, layouts: Mapping[str, Layout], sizes: FileSizes, manifests: list[Manifest]) -> list[int]:
-    """Commit one manifest in place of several. Return the sizes of the files replaced; without any, do nothing."""
-    spark = store.folder.spark
+def _step(store: Store, layouts: Mapping[str, Layout], sizes: FileSizes, through: int) -> list[int]:
+    """Commit one manifest in place of those up to a batch, and return the sizes of the files that it replaces."""
+    spark, base = store.folder.spark, store.last_packed()
+    if not (manifests := [manifest for manifest in store.current() if manifest.batch_id <= through]):
+        return []
     indivisible = manifests[0].notes.get(_INDIVISIBLE, [])
     packed = Manifest(manifests[-1].packed_name, notes=manifests[-1].notes | {_INDIVISIBLE: list(indivisible)})
     rewrites, replaced, staying = [], [], {}
@@ -178,13 +180,16 @@ def _step(store: Store, layouts: Mapping[str, Layout], sizes: FileSizes, manifes
             rewrites.append((output, partial(layout.split, spark, too_large, sizes.largest)))
         replaced += [files.pop(file) for group in (*bins, too_large) for file in group]
         staying[output] = files
-    if rewrites:
+    if rewrites or len(manifests) > 1:
         with store.commit(packed) as new_path:
             side_by_side(spark, [partial(rewrite, new_path(output)) for output, rewrite in rewrites])
             for output, files in staying.items():
                 written = {store.inside(file): size for file, size in store.files(output, [packed]).items()}
                 packed.paths[output] = [*map(store.inside, files), *written]
                 packed.notes[_INDIVISIBLE] += [file for file, size in written.items() if size > sizes.largest]
+            if store.last_packed() != base:
+                # The other one may have replaced files that this one means to keep.
+                raise OSError(f"another compaction of {store.folder.path} has finished first")
     return replaced
 
 
@@ -200,9 +205,7 @@ def compact(
     last = store.last()
     through = (last.batch_id if last else -1) if through is None else through
     replaced = []
-    while manifests := [manifest for manifest in store.current() if manifest.batch_id <= through]:
-        if not (step := _step(store, layouts, sizes, manifests)):
-            break
+    while step := _step(store, layouts, sizes, through):
         replaced += step
         logger.info("packed %d files of %d bytes in %s", len(step), sum(step), store.folder.path)
     return Compaction(len(replaced), sum(replaced))

@@ -71,7 +71,8 @@ class Store:
     def _load(self, file: str) -> Manifest:
         return Manifest(**json.loads((self._manifests / file).read_text()))
 
-    def _last_packed(self) -> str:
+    def last_packed(self) -> str:
+        """Return the name of the last compaction's commit, or empty text."""
         return max(self._listing(f"*{_PACKED}*"), default="")
 
     def names(self) -> list[str]:
@@ -79,7 +80,7 @@ class Store:
 
     def unpacked(self) -> int:
         """Return the number of commits since the last compaction."""
-        packed = self._last_packed()
+        packed = self.last_packed()
         return sum(name > packed for name in self.names())
 
     def find(self, name: str) -> Manifest | None:
@@ -88,13 +89,13 @@ class Store:
     def current(self, since: str = "") -> list[Manifest]:
         """Return the commits that count, in order: the last packed one and those after it, from ``since`` on."""
         while True:
-            packed, failure = self._last_packed(), None
+            packed, failure = self.last_packed(), None
             try:
                 manifests = [self._load(file) for name, file in self._listing().items() if name >= max(packed, since)]
             except Py4JJavaError as error:
                 failure = error
             # A compaction that has ended meanwhile may have removed some of them.
-            if packed == self._last_packed():
+            if packed == self.last_packed():
                 if failure is not None:
                     raise failure
                 return manifests
@@ -108,8 +109,10 @@ class Store:
         return [f"{self.folder.path}/{path}" for manifest in chosen for path in manifest.paths.get(output, [])]
 
     def paths_of(self, names: Iterable[str]) -> list[str]:
-        files = self._listing()
-        return self.paths(manifests=(self._load(files[name]) for name in names))
+        """Return the paths of the named commits, which must all be there."""
+        wanted = list(names)
+        files = self._listing(f"{{{','.join(wanted)}}}") if wanted else {}
+        return self.paths(manifests=(self._load(files[name]) for name in wanted))
 
     def files(self, output: str = "", manifests: Iterable[Manifest] | None = None) -> dict[str, int]:
         """Return the path and bytes of every file behind ``paths``."""
@@ -167,7 +170,7 @@ class Store:
 
     def sweep(self) -> None:
         """Remove what this run has written and a compaction has replaced."""
-        self.expire(self._last_packed())
+        self.expire(self.last_packed())
 
     def obsolete(self) -> list[str]:
         """List the data files that no reader will open again: replaced ones, and those of attempts that were redone.

@@ -1,16 +1,16 @@
 """A table that grows batch by batch, and can be read for some hours at a cost that does not grow with its history."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from zonalog.functions.times import period_number, seconds
 from zonalog.sources.folders import Folder, read_parquet
-from zonalog.sources.manifests import Store, batch_ids, batch_name
+from zonalog.sources.manifests import Manifest, Store, batch_name
 
 _HOUR_SECONDS = 3600
-_INDEX = "_hours"
 
 
 def _hour(time: Column) -> Column:
@@ -24,32 +24,41 @@ def hours_of(rows: DataFrame, time: Column, reach_seconds: int = 0) -> list[int]
 
 
 class HourlyTable:
-    """One folder per batch, and an index that names for each hour the batches with rows from it.
+    """One commit per batch, whose manifest notes the hours of its rows. The writer reads the manifests once.
 
     A very late message therefore opens only the few batches of its own hour, not all that lie in between.
     """
 
     def __init__(self, folder: Folder, schema: str, time: str):
-        self._folder = folder
         self._store = Store(folder)
         self._schema = f"{schema}, hour bigint"
         self._time = F.col(time)
 
+    @cached_property
+    def _batches(self) -> dict[int, Manifest]:
+        return {manifest.batch_id: manifest for manifest in self._store.current()}
+
     def _stored(self, ids: list[int] | None) -> DataFrame:
-        paths = self._store.paths() if ids is None else self._store.paths_of(map(batch_name, ids))
-        return read_parquet(self._folder.spark, paths, self._schema)
+        manifests = None if ids is None else map(self._batches.get, ids)
+        return read_parquet(self._store.folder.spark, self._store.paths(manifests=manifests), self._schema)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch's rows. Repeating this after a crash completes it and doubles nothing."""
-        self._store.add_once(batch_name(batch_id), rows.withColumn("hour", _hour(self._time)).write.parquet)
-        for (hour,) in self._stored([batch_id]).select("hour").distinct().collect():
-            (self._folder / f"{_INDEX}/{hour}/{batch_name(batch_id)}").create()
+        """Store a batch's rows. Repeating this after a crash doubles nothing."""
+        if batch_id in self._batches:
+            return
+        manifest, seen = Manifest(batch_name(batch_id)), Observation()
+        with self._store.commit(manifest) as new_path:
+            filed = rows.withColumn("hour", _hour(self._time))
+            filed.observe(seen, F.collect_set("hour").alias("hours")).write.parquet(new_path(""))
+            manifest.notes.update(seen.get)
+        self._batches[batch_id] = manifest
 
     def read(self, ids: list[int] | None = None) -> DataFrame:
         return self._stored(ids).drop("hour")
 
     def during(self, hours: Sequence[int], before: int) -> DataFrame:
         """Return the rows of some hours that were stored before a batch."""
-        indexed = batch_ids(name for hour in hours for name in (self._folder / f"{_INDEX}/{hour}").names())
-        ids = {number for number in indexed if number < before}
-        return self._stored(sorted(ids)).where(F.col("hour").isin(*hours)).drop("hour")
+        wanted = set(hours)
+        ids = [number for number, batch in self._batches.items() if not wanted.isdisjoint(batch.notes["hours"])]
+        earlier = self._stored([number for number in ids if number < before])
+        return earlier.where(F.col("hour").isin(*hours)).drop("hour")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from zonalog.operators.decoding import lacks_key, normalize
 from zonalog.schema import MESSAGE_SCHEMA, POSITION, person_schema
-from zonalog.sources.compaction import FileSizes, ParquetFiles, TextFiles, compact
+from zonalog.sources.compaction import FileSizes, ParquetFiles, compact
 from zonalog.sources.folders import Folder, read_parquet
 from zonalog.sources.manifests import Manifest, Store, batch_name
 from zonalog.streaming.progress import ProgressTable, counted
@@ -74,4 +74,4 @@ class Ledger:
     def compact(self, sizes: FileSizes, through: int | None = None) -> None:
         """Pack the entries and the progress table. Entries keep their batch, so a reader that is behind can resume."""
         compact(self.store, {"": ParquetFiles(_SCHEMA)}, sizes, through)
-        compact(self.progress.store, {"": TextFiles()}, sizes)
+        self.progress.compact()

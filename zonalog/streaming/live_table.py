@@ -22,6 +22,7 @@ from zonalog.streaming.running import RunningQuery, start_query, wait_for, with_
 _SNAPSHOTS = "snapshots"
 _CHANGES = "changes"
 _BUCKETS = 64
+_UNPACKED_PROGRESS_ROWS = 100
 
 
 class LiveTable:
@@ -73,7 +74,7 @@ class LiveTable:
                 self._after_batch(self, batch_id)
             if watch is not None:
                 watch(self.read())
-            self._expire()
+            self._tidy()
 
         stream = with_sized_state(self._stream, self._large_state)
         options = {"mode": self._mode, "follow": follow, "progress": self.progress}
@@ -102,10 +103,13 @@ class LiveTable:
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path)
 
-    def _expire(self) -> None:
+    def _tidy(self) -> None:
         if not self._keep_history and len(snapshots := self._stores[_SNAPSHOTS].names()) >= self._snapshots_kept:
             for store in self._stores.values():
                 store.expire(before=snapshots[-self._snapshots_kept])
+        if self.progress is not None and self.progress.store.unpacked() >= _UNPACKED_PROGRESS_ROWS:
+            self.progress.compact()
+            self.progress.store.sweep()
 
     def _store(self, rows: DataFrame, batch_id: int) -> None:
         if not self._stores[self._output].add_once(batch_name(batch_id), partial(self._write, rows)):
@@ -226,7 +230,7 @@ class NewestTable(UpdatedTable):
         """Store a batch of another query, and return its effect: rows that now count with ``sign`` 1, and the rows
         that they replace with -1. Only the stored rows of the batch's own keys are merged."""
         self._store(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
-        self._expire()
+        self._tidy()
         fresh = self.changes(batch_id)
         if batch_id == 0:
             return fresh.withColumn("sign", F.lit(1))

@@ -14,6 +14,7 @@ from pyspark.sql.streaming.listener import (
     StreamingQueryProgress,
 )
 
+from zonalog.sources.compaction import TextFiles, compact
 from zonalog.sources.folders import Folder, read_parquet
 from zonalog.sources.manifests import Store, batch_name
 
@@ -64,6 +65,9 @@ class ProgressTable:
         self.store.add_once(batch_name(progress.batchId), lambda path: Folder(self._spark, path).write_text(line))
         logger.info("%s took %d messages in %.2f s as batch %d", progress.name, messages, seconds, progress.batchId)
 
+    def compact(self) -> None:
+        compact(self.store, {"": TextFiles()})
+
     def read(self) -> DataFrame:
         if paths := self.store.paths():
             return self._spark.read.json(paths, PROGRESS_SCHEMA, mode="FAILFAST")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from zonalog.sources.folders import Folder
-from zonalog.sources.manifests import batch_ids
+from zonalog.sources.manifests import batch_ids, batch_name
 from zonalog.streaming.progress import ProgressListener, ProgressTable, ran_batch
 from zonalog.workspace import INHERITED_FOLDER_SETTING, shared_folder, temporary_stages
 
@@ -157,7 +157,11 @@ def start_query(
     Without, it ends once it has caught up with its source. The stages of a batch are removed when it ends.
     """
     spark, position = stream.sparkSession, folder / "checkpoint"
-    if not position.exists() and any(batch_ids((folder / output).names()) for output in outputs):
+    written = [name for output in outputs for name in (folder / output).names()]
+    if not set(written).isdisjoint(map(batch_name, batch_ids(written))):
+        # Readers would pass over these batches without a word.
+        raise FileExistsError(f"{folder.path} holds batches without manifests; start in a new folder")
+    if batch_ids(written) and not position.exists():
         # Batch ids would restart at 0, and new batches would be mistaken for those already written.
         raise FileExistsError(f"{folder.path} holds output but no checkpoint; start in a new folder")
     name, gate = f"{name}-{zlib.crc32(folder.path.encode()):08x}", _Gate(write_batch)

@@ -118,7 +118,7 @@ class RunPublisher:
 
     def __init__(self, spark: SparkSession, log: MessageLog, folder: str):
         self._spark = spark
-        self._log = log
+        self.log = log
         self._plans, self._steps = (Store(Folder(spark, folder) / name) for name in (_PLAN, "steps"))
         self._stopping = threading.Event()
 
@@ -164,10 +164,10 @@ class RunPublisher:
             portions = _portions(self.runs(), start, end)
             try:
                 messages = encode(generate_people(portions, plan.notes["seed"], end - start), run_header())
-                self._log.append(messages, token=f"{plan.paths[''][0]}-{step}")
+                self.log.append(messages, token=f"{plan.paths[''][0]}-{step}")
             except Exception as error:
                 sent.update(dict(_progress(portions, step).groupBy("topic").sum("in_step").collect()))
-                failed = end - start if self._log.is_atomic else None
+                failed = end - start if self.log.is_atomic else None
                 raise PublishError(PublishReport(dict(sent), failed, time.monotonic() - started)) from error
             manifest = self._commit(portions, step, start, end)
             sent.update(manifest.notes["sent"])
@@ -213,7 +213,7 @@ class RunPublisher:
         Only ids above the run's ``reached_id`` count. If all is well, published, distinct_ids and reported agree.
         """
         person, slot = F.col("id_persona"), ["run_id", "topic"]
-        keys = self._log.read().select(
+        keys = self.log.read().select(
             run_of_message(), "topic", F.col("msg_key").cast("string").try_cast("long").alias("id_persona")
         )
         planned = join_lookup(keys, self.runs().select("run_id", "reached_id"), ["run_id"])
