@@ -84,6 +84,7 @@ class _Gate:
 
     def __init__(self, write_batch: Callable[[DataFrame, int], None]):
         self.last_batch: int | None = None
+        self.is_holding = False
         self._write_batch = write_batch
         self._stopping: StreamingQuery | None = None
         self._lock = threading.Lock()
@@ -98,6 +99,7 @@ class _Gate:
                 self.last_batch = batch_id
         if stopping is not None:
             # Returning would make Spark save the position of a batch that was never written.
+            self.is_holding = True
             while stopping.isActive:
                 time.sleep(_POLL_SECONDS)
             raise _interruption(batch.sparkSession)
@@ -125,8 +127,10 @@ class RunningQuery(StreamingQuery):
         threading.Thread(target=self._stop_when_drained, daemon=True).start()
 
     def _is_drained(self) -> bool:
-        last, progress = self._gate.last_batch, self.lastProgress
-        return last is None or (progress is not None and (progress.batchId, ran_batch(progress)) >= (last, True))
+        """Tell whether the last batch is done, and Spark is either idle or has got as far as the gate with the next."""
+        last, progress, status = self._gate.last_batch, self.lastProgress, self.status
+        is_done = last is None or (progress is not None and (progress.batchId, ran_batch(progress)) >= (last, True))
+        return self._gate.is_holding or (is_done and not (status["isDataAvailable"] and status["isTriggerActive"]))
 
     def _stop_when_drained(self) -> None:
         while self.isActive and not self._is_drained():
