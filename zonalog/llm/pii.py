@@ -87,7 +87,8 @@ class Generator(NamedTuple):
 
 _AT = r"(?: ?[\[(]at[\])] ?| at )"
 _DOT = r"(?: ?[\[(]dot[\])] ?| dot |\.)"
-_UNWORDLY = "[0-9]|[a-z][A-Z]"
+# Every key has a digit, a dash or an inner capital. A pattern that starts with one class is tried fastest.
+_KEY_MARK = "[0-9A-Z_-](?<=[0-9_-]|[A-Za-z][A-Z])"
 GENERATORS = (
     Generator(
         "email",
@@ -114,8 +115,8 @@ GENERATORS = (
               min_digits=7),
     Generator("ssn", r"(?<![0-9])[0-9]{3}([ -])[0-9]{2}\1[0-9]{4}(?![0-9])", "[0-9]"),
     # A long run of base 64 that is no mere word, a key with a known prefix, and any value that a cue is set to.
-    Generator("secret", rf"(?<![\w+/-])(?=[\w+/-]*?(?:{_UNWORDLY}))[\w+/-]{{16,}}+={{0,2}}", _UNWORDLY),
-    Generator("secret", rf"(?<![\w-]){_KEY_PREFIX}[\w-]{{12,}}+(?:\.[\w-]++){{0,2}}", "[_-]|AKIA|ASIA|AIza|eyJ"),
+    Generator("secret", r"(?<![\w+/-])(?=[\w+/-]*?(?:[0-9]|[a-z][A-Z]))[\w+/-]{16,}+={0,2}", _KEY_MARK),
+    Generator("secret", rf"(?<![\w-]){_KEY_PREFIX}[\w-]{{12,}}+(?:\.[\w-]++){{0,2}}", _KEY_MARK),
     Generator("secret", rf"""(?i)(?<=[=: "'])(?<=(?:{_CUES["secret"]})["']? ?[=:] ?["']?)[^\s"',;]{{4,}}+""", "[=:]"),
     Generator("iban", r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)", "[0-9]"),
 )
