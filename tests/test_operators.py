@@ -166,3 +166,22 @@ def test_no_task_holds_all_rows_of_a_salted_key(spark, settings, sizes):
     found = joined.select("key", "count", F.spark_partition_id().alias("task")).collect()
     assert len(found) == 9000 and all(row["count"] == (1 if row.key else 3000) for row in found)
     assert len({row.task for row in found if row.key == 0}) > 4
+
+
+def test_a_salted_join_with_a_census_computes_its_rows_once(spark, settings):
+    settings({
+        HOT_KEY_SETTING: "100", "spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1",
+    })
+    computed = spark.sparkContext.accumulator(0)
+
+    def costly(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    cheap = spark.range(3000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
+    rows, lookup = cheap.mapInArrow(costly, cheap.schema), spark.range(3000).toDF("key")
+    joined = join_salted(rows, lookup, ["key"], F.col("id"), census=cheap.union(cheap))
+    found = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.id for row in found) == list(range(3000)) and computed.value == 3000
+    assert len({row.task for row in found if row.key == 0}) > 4

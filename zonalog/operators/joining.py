@@ -56,16 +56,19 @@ def join_salted(
     how: str = "inner",
     *,
     sizes: Column | None = None,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows with a large lookup so that no task gets much more than ``spark.zonalog.hotKeyRows`` of one key.
 
     The rows of a hot key are dealt into salts by a hash of ``spread``, which must vary among them, and only that key's
     lookup rows are repeated. ``how`` is inner or left. Keys are counted first, so ``rows`` is read twice, unless the
     lookup has one row per key and knows their ``sizes``. Such a lookup is measured, and broadcast if it is small.
+    Where ``rows`` is costly, the keys can be counted in a cheaper ``census`` that has each of them at least as often.
     """
     most = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
     if sizes is None:
-        counted = rows.groupBy(*keys).agg(divide_up(F.count("*"), most).alias("_salts"))
+        census = rows if census is None else census
+        counted = census.groupBy(*keys).agg(divide_up(F.count("*"), most).alias("_salts"))
     else:
         lookup = checkpoint(lookup)
         size, largest = lookup.agg(_total_bytes(lookup), or_zero(F.max(sizes))).first()

@@ -89,9 +89,8 @@ def delivery_audit(sends: DataFrame, messages: DataFrame) -> DataFrame:
         .otherwise("mismatched")
     )
     # A faulty broker can acknowledge any number of sends at one position.
-    checked = join_salted(promised.distinct(), stored, POSITION, F.struct("run_id", person), "left").select(
-        "run_id", person, found.alias("outcome")
-    )
+    looked_up = join_salted(promised.distinct(), stored, POSITION, F.struct("run_id", person), "left", census=promised)
+    checked = looked_up.select("run_id", person, found.alias("outcome"))
     # Sends without a position stay out of the join, where their nulls would all land in one task.
     unplaced = sends.where(~_acknowledged()).select(
         "run_id", person, F.when(_failed(), "failed").otherwise("unanswered").alias("outcome")
@@ -120,7 +119,7 @@ def trace_to_runs(messages: DataFrame, sends: DataFrame, runs: DataFrame) -> Dat
     at_position, at_time = [*POSITION, "msg_key"], ["topic", "msg_key", "msg_time"]
     placed = messages.select(*at_position, "msg_time").join(senders("position", at_position), at_position, "left")
     # Retries repeat a key and a time without limit, so this join must be able to split a key.
-    timed = join_salted(placed, senders("time", at_time), at_time, F.col("msg_offset"), "left")
+    timed = join_salted(placed, senders("time", at_time), at_time, F.col("msg_offset"), "left", census=messages)
     best = F.coalesce("position", "time")
     basis = F.when(F.col("position").isNotNull(), "position").when(F.col("time").isNotNull(), "time").otherwise("none")
     traced = timed.select(
