@@ -3,11 +3,12 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.odd_tables import START
 from tests.support import Killed, as_dicts, assert_same_rows, frame
 from zonalog.operators import log_health
-from zonalog.operators.encoding import read_back
+from zonalog.operators.encoding import encode, read_back
 from zonalog.operators.generating import generate_people
 from zonalog.operators.sending import with_reached_ids
 from zonalog.plans.publishing import producer_progress
@@ -111,3 +112,28 @@ def test_only_the_ids_above_the_highest_one_handed_over_are_sent(spark, runs, lo
     publisher.plan(stopped)
     publisher.publish()
     assert_same_rows(people_in(log), generate_people(runs).where("run_id < 0 OR id_persona > 2338"))
+
+
+def test_a_run_that_has_reached_no_valid_id_is_sent_from_its_start(spark, log, tmp_path):
+    reached = {1: None, 2: -3, 3: 4}
+    rows = [(run_id, "censo", 6, START, last) for run_id, last in reached.items()]
+    publisher = RunPublisher(spark, log, tmp_path / "job")
+    publisher.plan(frame(spark, rows, f"{SCHEMAS['producer_runs']}, reached_id int"))
+    publisher.publish()
+    assert sorted(people_in(log).select("run_id", "id_persona").collect()) == [
+        (run_id, person) for run_id, first in {1: 1, 2: 1, 3: 5}.items() for person in range(first, 7)
+    ]
+
+
+def test_reconciling_passes_over_the_messages_of_other_producers(spark, runs, log, tmp_path):
+    def header(key, value):
+        return F.struct(F.lit(key).alias("key"), F.lit(value).cast("binary").alias("value"))
+
+    foreign = F.array(header("hop", "a"), header("hop", "b"), header("run_id", "nightly")).alias("headers")
+    log.append(encode(generate_people(runs), foreign))
+    publisher = RunPublisher(spark, log, tmp_path / "job")
+    publisher.plan(runs)
+    publisher.publish()
+    slots = publisher.reconcile().collect()
+    assert sum(row.published for row in slots) == 3_350
+    assert all(row.published == row.distinct_ids == row.reported for row in slots)

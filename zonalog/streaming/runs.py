@@ -43,7 +43,9 @@ def run_header() -> Column:
 
 
 def run_of_message() -> Column:
-    return F.try_element_at(F.map_from_entries("headers"), F.lit("run_id")).cast("string").cast("long").alias("run_id")
+    """Return the run that a message names, or null. Other producers may repeat a header or put anything into it."""
+    named = F.filter("headers", lambda header: header["key"] == "run_id")
+    return F.try_element_at(named, F.lit(-1))["value"].cast("string").try_cast("long").alias("run_id")
 
 
 def new_run(
@@ -61,8 +63,8 @@ def new_run(
 
 def _laid_end_to_end(runs: DataFrame) -> DataFrame:
     """Give each run the stretch that its remaining ids take up when those of all runs are counted through."""
-    if "reached_id" not in runs.columns:
-        runs = runs.withColumn("reached_id", F.lit(0).cast("long"))
+    reached = F.greatest("reached_id", F.lit(0)) if "reached_id" in runs.columns else F.lit(0)
+    runs = runs.withColumn("reached_id", reached.cast("long"))
     remaining = F.greatest("total_registros", "reached_id") - F.col("reached_id")
     ends = with_running_totals(runs, [], ["run_id"], number_chunk(F.col("run_id")), {"ends_at": sum_of(remaining)})
     return ends.withColumn("starts_at", F.col("ends_at") - remaining)
@@ -125,8 +127,9 @@ class RunPublisher:
     def plan(self, runs: DataFrame, seed: int = 0, step_records: int | None = None) -> bool:
         """Store what is to be sent: for each run the ids above its ``reached_id``, by default 0, up to its total.
 
-        A step defaults to ``spark.zonalog.stepRecords``. The first plan in a folder stands, whatever a restart asks
-        for; then this returns False.
+        Every run needs an id of its own. A null or negative ``reached_id`` counts as 0. A step defaults to
+        ``spark.zonalog.stepRecords``. The first plan in a folder stands, whatever a restart asks for; then this
+        returns False.
         """
         if step_records is None:
             step_records = int(self._spark.conf.get(STEP_SETTING, str(_DEFAULT_STEP_RECORDS)))
