@@ -103,6 +103,21 @@ def test_compressed_files_are_merged_in_order_and_those_of_an_earlier_run_are_li
     assert file.endswith(".gz") and records_of(file) == written and store.obsolete() == earlier
 
 
+def test_a_compaction_looks_up_only_the_files_added_since_the_last(spark, tmp_path, monkeypatch):
+    store, layouts = Store(Folder(spark, tmp_path)), {"": TextFiles('"', HEADER)}
+    for number in range(30):
+        add_file(store, number, ["1,settled"] * 300)
+    compact(store, layouts, SIZES)
+    settled, looked_up, files_of = store.files(), [], Folder.files
+    for number in (30, 31):
+        add_file(store, number, ["2,new"])
+
+    monkeypatch.setattr(Folder, "files", lambda folder: looked_up.append(folder.path) or files_of(folder))
+    assert compact(store, layouts, SIZES).files == 2
+    assert len(settled) == 30 and len(looked_up) == 3
+    assert store.files() == {file: Path(file).stat().st_size for file in store.files()} and len(store.files()) == 31
+
+
 def test_a_compaction_that_another_overtakes_commits_nothing(spark, tmp_path):
     class Overtaken(TextFiles):
         def merge(self, spark, bins, path):

@@ -185,7 +185,9 @@ def _step(store: Store, layouts: Mapping[str, Layout], sizes: FileSizes, through
             side_by_side(spark, [partial(rewrite, new_path(output)) for output, rewrite in rewrites])
             for output, files in staying.items():
                 written = {store.inside(file): size for file, size in store.files(output, [packed]).items()}
-                packed.paths[output] = [*map(store.inside, files), *written]
+                kept = {store.inside(file): size for file, size in files.items()}
+                packed.paths[output] = [*kept, *written]
+                packed.sizes |= kept | written
                 packed.notes[_INDIVISIBLE] += [file for file, size in written.items() if size > sizes.largest]
             if store.last_packed() != base:
                 # The other one may have replaced files that this one means to keep.

@@ -35,11 +35,15 @@ def batch_ids(names: Iterable[str]) -> list[int]:
 
 @dataclass
 class Manifest:
-    """One commit: for each output its ``paths`` inside the store's folder, and ``notes`` that fit into JSON."""
+    """One commit: for each output its ``paths`` inside the store's folder, and ``notes`` that fit into JSON.
+
+    ``sizes`` has the bytes of the paths that are known to be single files, so that no one need ask for them again.
+    """
 
     name: str
     paths: dict[str, list[str]] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
+    sizes: dict[str, int] = field(default_factory=dict)
 
     @property
     def batch_id(self) -> int:
@@ -115,9 +119,15 @@ class Store:
         return self.paths(manifests=(self._load(files[name]) for name in wanted))
 
     def files(self, output: str = "", manifests: Iterable[Manifest] | None = None) -> dict[str, int]:
-        """Return the path and bytes of every file behind ``paths``."""
-        places = (self.folder / self.inside(path) for path in self.paths(output, manifests))
-        return {file: size for place in places for file, size in place.files().items()}
+        """Return the path and bytes of every file behind ``paths``. Only those not yet packed are looked up."""
+        files = {}
+        for manifest in self.current() if manifests is None else manifests:
+            for path in manifest.paths.get(output, []):
+                if path in manifest.sizes:
+                    files[f"{self.folder.path}/{path}"] = manifest.sizes[path]
+                else:
+                    files |= (self.folder / path).files()
+        return files
 
     def inside(self, path: str) -> str:
         """Spell a path as manifests do, so that a store can be copied elsewhere."""
