@@ -16,7 +16,7 @@ from zonalog.plans import archives, catalog
 from zonalog.session import start_session
 from zonalog.sources.logs import EARLIEST, LATEST, MessageLog, open_log
 from zonalog.sources.tables import SCHEMAS, read_table
-from zonalog.streaming import monitors, producer, runs, system
+from zonalog.streaming import monitors, producer, runs, scrubbing, system
 from zonalog.streaming.analytics import LiveAnalytics
 from zonalog.streaming.archiver import WRITERS, Archive, Subscriber, Upkeep
 from zonalog.streaming.running import deferred_interrupt, wait_for
@@ -114,6 +114,16 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"replaced {done.files} files of {done.bytes} bytes; {len(archive.obsolete())} are obsolete")
 
 
+def _scrub(spark: SparkSession, options: argparse.Namespace) -> None:
+    archive = _open_archive(spark, options, compression=options.compression)
+    report = (scrubbing.restore if options.restore else scrubbing.scrub)(archive).orderBy("output")
+    report.show(truncate=False)
+    if unsound := ", ".join(row.output for row in report.collect() if not row.is_sound):
+        if not options.restore:
+            raise SystemExit(f"damaged: {unsound}; run again with --restore")
+        print(f"restored from the ledger: {unsound}")
+
+
 def _files(spark: SparkSession, options: argparse.Namespace) -> None:
     archive = _open_archive(spark, options)
     for path in archive.obsolete() if options.which == "obsolete" else archive.files(options.which):
@@ -232,6 +242,9 @@ def _parser() -> argparse.ArgumentParser:
         "archive-all", _archive_all, "archive for several subscribers, parsing each message once", *archiving
     ).add_argument("--subscribers", nargs="+", required=True, metavar="NAME")
     command("compact", _compact, "pack an archive's small files into large ones", *one_archive, "codec")
+    command(
+        "scrub", _scrub, "check an archive's files against its ledger", *one_archive, "codec"
+    ).add_argument("--restore", action="store_true", help="write damaged formats anew instead of failing")
     command(
         "files", _files, "list the files of one format of an archive, or those that may be deleted", *one_archive
     ).add_argument("which", choices=(*WRITERS, "obsolete"))

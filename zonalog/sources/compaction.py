@@ -6,7 +6,8 @@ in place of the old, so a crash at any point leaves readers with every record ex
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -159,13 +160,34 @@ class TextFiles:
 Layout = ParquetFiles | TextFiles
 
 
+@contextmanager
+def _in_place_of(store: Store, manifests: list[Manifest]) -> Iterator[tuple[Manifest, Callable[[str], str]]]:
+    """Commit one manifest that stands in for the first of those that count, unless a rival has replaced them first."""
+    indivisible = list(manifests[0].notes.get(_INDIVISIBLE, []))
+    packed = Manifest(manifests[-1].packed_name, notes=manifests[-1].notes | {_INDIVISIBLE: indivisible})
+    with store.commit(packed) as new_path:
+        yield packed, new_path
+        if store.last_packed() > manifests[0].name:
+            # The other one may have replaced files that this one means to keep.
+            raise OSError(f"another compaction of {store.folder.path} has finished first")
+
+
+def replace_outputs(store: Store, manifests: list[Manifest], writers: Mapping[str, Callable[[str], None]]) -> None:
+    """Put what each writer makes in place of its output's files in the ``current`` commits given. The rest stays."""
+    with _in_place_of(store, manifests) as (packed, new_path):
+        for manifest in manifests:
+            for output in manifest.paths.keys() - writers.keys():
+                packed.paths.setdefault(output, []).extend(paths := manifest.paths[output])
+                packed.sizes |= {path: manifest.sizes[path] for path in paths if path in manifest.sizes}
+        side_by_side(store.folder.spark, [partial(write, new_path(output)) for output, write in writers.items()])
+
+
 def _step(store: Store, layouts: Mapping[str, Layout], sizes: FileSizes, through: int) -> list[int]:
     """Commit one manifest in place of those up to a batch, and return the sizes of the files that it replaces."""
-    spark, base = store.folder.spark, store.last_packed()
+    spark = store.folder.spark
     if not (manifests := [manifest for manifest in store.current() if manifest.batch_id <= through]):
         return []
     indivisible = manifests[0].notes.get(_INDIVISIBLE, [])
-    packed = Manifest(manifests[-1].packed_name, notes=manifests[-1].notes | {_INDIVISIBLE: list(indivisible)})
     rewrites, replaced, staying = [], [], {}
     for output in {output for manifest in manifests for output in manifest.paths}:
         layout, files = layouts[output], store.files(output, manifests)
@@ -181,7 +203,7 @@ def _step(store: Store, layouts: Mapping[str, Layout], sizes: FileSizes, through
         replaced += [files.pop(file) for group in (*bins, too_large) for file in group]
         staying[output] = files
     if rewrites or len(manifests) > 1:
-        with store.commit(packed) as new_path:
+        with _in_place_of(store, manifests) as (packed, new_path):
             side_by_side(spark, [partial(rewrite, new_path(output)) for output, rewrite in rewrites])
             for output, files in staying.items():
                 written = {store.inside(file): size for file, size in store.files(output, [packed]).items()}
@@ -189,9 +211,6 @@ def _step(store: Store, layouts: Mapping[str, Layout], sizes: FileSizes, through
                 packed.paths[output] = [*kept, *written]
                 packed.sizes |= kept | written
                 packed.notes[_INDIVISIBLE] += [file for file, size in written.items() if size > sizes.largest]
-            if store.last_packed() != base:
-                # The other one may have replaced files that this one means to keep.
-                raise OSError(f"another compaction of {store.folder.path} has finished first")
     return replaced
 
 

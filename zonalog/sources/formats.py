@@ -6,7 +6,7 @@ Spark's text writers know, such as gzip; the readers recognise it by the file na
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonalog.functions.json_text import record_json
@@ -41,9 +41,21 @@ def read_jsonl(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
     return spark.read.schema(schema).option("mode", "FAILFAST").json(paths)
 
 
+def _csv_fields() -> list[Column]:
+    spelt = {"ingreso_mensual": amount_text(F.col("ingreso_mensual"))}
+    return [spelt.get(name, F.col(name)).alias(name) for name in FIELD_NAMES]
+
+
+def _csv_record() -> Column:
+    return F.to_csv(F.struct(*_csv_fields()), _CSV)
+
+
+# A record's text in each format, as its writer spells it, without the closing line break.
+SPELLINGS = {"json": record_json, "csv": _csv_record, "sql": insert_statement}
+
+
 def _csv_writer(records: DataFrame, keys: Sequence[str] = ()) -> DataFrameWriter:
-    spelt = records.select(*keys, *FIELD_NAMES).withColumn("ingreso_mensual", amount_text(F.col("ingreso_mensual")))
-    return spelt.write.options(**_CSV, maxRecordsPerFile=_RECORDS_PER_FILE)
+    return records.select(*keys, *_csv_fields()).write.options(**_CSV, maxRecordsPerFile=_RECORDS_PER_FILE)
 
 
 def write_csv(records: DataFrame, path: str, compression: str | None = None) -> None:

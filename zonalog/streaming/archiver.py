@@ -3,6 +3,7 @@
 import logging
 import re
 import threading
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -16,7 +17,7 @@ from zonalog.operators.decoding import accepted, rejected
 from zonalog.operators.joining import stacked
 from zonalog.schema import FIELD_NAMES, PARTITION, POSITION, person_schema
 from zonalog.sources import formats
-from zonalog.sources.compaction import Compaction, FileSizes, ParquetFiles, TextFiles, compact
+from zonalog.sources.compaction import Compaction, FileSizes, ParquetFiles, TextFiles, compact, replace_outputs
 from zonalog.sources.folders import Folder, read_parquet
 from zonalog.sources.logs import EARLIEST, MessageLog
 from zonalog.sources.manifests import Manifest, Store, batch_name
@@ -28,9 +29,9 @@ logger = logging.getLogger(__name__)
 
 WRITERS = {"json": formats.write_jsonl, "csv": formats.write_csv, "sql": formats.write_inserts}
 
-_QUARANTINE, _JOURNAL = "quarantine", "journal"
+QUARANTINE, _JOURNAL = "quarantine", "journal"
 _TABLES = {
-    _QUARANTINE: (
+    QUARANTINE: (
         "topic string, msg_partition int, msg_offset bigint, msg_time timestamp_ntz, reason string, msg_key binary, "
         "msg_value binary"
     ),
@@ -65,6 +66,11 @@ def _path_safe(name: str) -> str:
     return re.sub(r"[^\w .-]", lambda found: "".join(f"%{byte:02X}" for byte in found[0].encode()), name)
 
 
+def refused_messages(entries: DataFrame) -> DataFrame:
+    """Return the rows that some entries of a ledger add to the quarantine."""
+    return rejected(entries).select(*POSITION, "msg_time", "reason", "msg_key", "msg_value")
+
+
 @dataclass(frozen=True)
 class Upkeep:
     """After how many batches an archiver packs its files, and into which sizes. With None it never does."""
@@ -145,13 +151,16 @@ class Archive:
         """Return the last batch of the ledger that has been archived, or -1."""
         return last.batch_id if (last := self.store.last()) else -1
 
+    def _check_origin(self, last: Manifest | None) -> None:
+        if last and (end := self.ledger.store.last()) and end.notes["origin"] != last.notes["origin"]:
+            # Another ledger cuts the log into other batches, so the cursor would skip or repeat messages.
+            raise ValueError(f"{self.folder.path} was not filled from the ledger in {self.ledger.folder.path}")
+
     def catch_up(self) -> None:
         """Archive all that the ledger holds beyond the cursor."""
         formats.write_table_definition(self.folder / "sql")
         last = self.store.last()
-        if last and (end := self.ledger.store.last()) and end.notes["origin"] != last.notes["origin"]:
-            # Another ledger cuts the log into other batches, so the cursor would skip or repeat messages.
-            raise ValueError(f"{self.folder.path} was not filled from the ledger in {self.ledger.folder.path}")
+        self._check_origin(last)
         for entered in self.ledger.store.current(since=batch_name(last.batch_id + 1) if last else ""):
             last = self._archive(entered, last)
             if self._upkeep.is_due(self.store):
@@ -160,21 +169,20 @@ class Archive:
     def write_format(self, file_format: str, records: DataFrame, path: str) -> None:
         WRITERS[file_format](records, path, compression=self._compression)
 
+    def _writers(self, entries: DataFrame) -> dict[str, Callable[[str], None]]:
+        """Return for each output that follows from the ledger alone a function that writes it to a path."""
+        writers = {name: partial(self.write_format, name, accepted(entries)) for name in WRITERS}
+        return writers | {QUARANTINE: refused_messages(entries).write.parquet}
+
     def _archive(self, entered: Manifest, previous: Manifest | None) -> Manifest:
         # A packed commit of the ledger may begin before the cursor.
         is_new = F.col("batch_id") > (previous.batch_id if previous else -1)
         entries = self.ledger.entries(self.subscriber.label, [entered]).where(is_new)
-        tables = {
-            _QUARANTINE: rejected(entries).select(*POSITION, "msg_time", "reason", "msg_key", "msg_value"),
-            _JOURNAL: self._journal_rows(entries),
-        }
+        writers = self._writers(entries) | {_JOURNAL: self._journal_rows(entries).write.parquet}
         notes = {name: entered.notes[name] for name in ("origin", "messages")} | {"session_no": self._session_no}
         manifest = Manifest(batch_name(entered.batch_id), notes=notes)
         with self.store.commit(manifest) as new_path:
-            side_by_side(self._spark, [
-                *(partial(self.write_format, name, accepted(entries), new_path(name)) for name in WRITERS),
-                *(partial(rows.write.parquet, new_path(name)) for name, rows in tables.items()),
-            ])
+            side_by_side(self._spark, [partial(write, new_path(name)) for name, write in writers.items()])
         self.received += notes["messages"] - (previous.notes["messages"] if previous else 0)
         if latest := entered.notes["latest"]:
             logger.info(
@@ -213,6 +221,28 @@ class Archive:
                     store.sweep()
         return done
 
+    def entries_behind(self, manifests: list[Manifest]) -> DataFrame:
+        """Return the ledger's entries that the commits were made from, or raise if the ledger has not got them all."""
+        last = manifests[-1] if manifests else None
+        self._check_origin(last)
+        cursor, messages = (last.batch_id, last.notes["messages"]) if last else (-1, 0)
+        entries = self.ledger.entries(self.subscriber.label).where(F.col("batch_id") <= cursor)
+        if (count := entries.count()) != messages:
+            raise OSError(f"the ledger in {self.ledger.folder.path} holds {count} of the {messages} archived messages")
+        return entries
+
+    def rewrite(self, outputs: Iterable[str]) -> None:
+        """Write whole formats, or the quarantine, anew from the ledger, in one pass each and without a shuffle.
+
+        As in a compaction, the new files take the place of the old at once or not at all, also beside the archiver.
+        """
+        with self._compacting:
+            if manifests := self.store.current():
+                writers = self._writers(self.entries_behind(manifests))
+                replace_outputs(self.store, manifests, {output: writers[output] for output in outputs})
+                formats.write_table_definition(self.folder / "sql")
+                self.store.sweep()
+
     def _stores(self) -> list[Store]:
         return [self.store, *self.ledger.stores] if self._owns_ledger else [self.store]
 
@@ -234,7 +264,7 @@ class Archive:
 
     def quarantine(self) -> DataFrame:
         """Return the refused messages: position, time, reason, raw key and raw value."""
-        return self._table(_QUARANTINE)
+        return self._table(QUARANTINE)
 
     def journal(self) -> DataFrame:
         """Return what each batch, counted from 1, saved from each partition, and its session's messages up to then."""
