@@ -169,3 +169,21 @@ def test_stored_conversations_read_back_alike_under_any_template(spark):
     turns = spark.read.parquet(f"{data_folder()}/conversations.parquet")
     expected = expected_digests(turns.select("conv_id", "turn", "role", "text").collect())
     assert digests(queries.chat_digests(turns, template=BRACKETS)) == expected
+
+
+def test_attachments_in_the_spellings_of_chat_exports_are_not_lost(spark):
+    # A message made up for the test.
+    content = [
+        {"type": "input_text", "text": "See "},
+        {"type": "image_url", "image_url": {"url": "a.png", "detail": "low"}},
+        {"type": "input_image", "image_url": "b.png", "width": 28, "height": 56},
+        {"type": "image", "source": {"type": "url", "url": "c.png"}},
+        {"type": "input_audio", "input_audio": {"data": "AAAA"}, "seconds": 2},
+        {"type": "file", "file": {"file_id": "f-1"}},
+    ]
+    turns = spark.createDataFrame([(1, 0, "user", json.dumps(content))], ["conv_id", "turn", "role", "content"])
+    chat = format_chats(turns, parts_from_json(F.col("content"))).first()
+    assert chat.text == "<turn>user</role>See <image><image><image><audio><document></turn>"
+    assert [(part.uri, part.tokens) for part in chat.attachments] == [
+        ("a.png", 1024), ("b.png", 2), ("c.png", 1024), ('{"data":"AAAA"}', 50), ("f-1", 256),
+    ]

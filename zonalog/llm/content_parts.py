@@ -16,6 +16,10 @@ _PART_FIELDS = {
     "width": "int", "height": "int", "seconds": "double", "pages": "int",
 }
 PART_TYPE = f"struct<{', '.join(f'{name} {kind}' for name, kind in _PART_FIELDS.items())}>"
+# The keys under which common chat exports put an attachment: its address, or an object that describes it.
+_ATTACHMENT_KEYS = (
+    "url", "image", "image_url", "audio", "audio_url", "input_audio", "file", "file_url", "file_id", "source",
+)
 # No size of an attachment is larger, in pixels, seconds or pages.
 _LARGEST_SIZE = 2**31
 
@@ -27,9 +31,25 @@ def plain_parts(text: Column) -> Column:
     return F.array(F.struct(*fields))
 
 
+def _standard_part(exported: Column) -> Column:
+    attachment = F.coalesce(*(exported[key] for key in _ATTACHMENT_KEYS))
+    inner = (F.get_json_object(attachment, f"$.{key}") for key in ("url", "file_id"))
+    standard = {
+        "type": F.regexp_replace(exported["type"], r"\A(?:input|output)_|_url\z", ""),
+        "uri": F.coalesce(exported["uri"], *inner, attachment),
+    }
+    return F.struct(*(standard.get(name, exported[name]).alias(name) for name in _PART_FIELDS))
+
+
 def parts_from_json(content: Column) -> Column:
-    """Read a JSON list of objects that each have a ``type``. Any other content is one text part, as it stands."""
-    parsed = F.from_json(content, f"array<{PART_TYPE}>")
+    """Read a JSON list of objects that each have a ``type``. Any other content is one text part, as it stands.
+
+    The spellings of common chat exports count too, such as ``{"type": "image_url", "image_url": {"url": ...}}``. An
+    attachment that has no address, because its data is inline, is referred to by its whole JSON object.
+    """
+    fields = _PART_FIELDS | dict.fromkeys(_ATTACHMENT_KEYS, "string")
+    schema = f"array<struct<{', '.join(f'{name} {kind}' for name, kind in fields.items())}>>"
+    parsed = F.transform(F.from_json(content, schema), _standard_part)
     is_list = content.rlike(r"\A\s*\[\s*\{") & content.rlike(r"\]\s*\z")
     return F.when(is_list & F.forall(parsed, lambda part: part["type"].isNotNull()), parsed).otherwise(
         plain_parts(content)
