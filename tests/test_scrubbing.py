@@ -15,6 +15,7 @@ from zonalog.sources.logs import FolderLog
 from zonalog.streaming.archiver import Archive, Subscriber
 from zonalog.streaming.running import wait_for
 from zonalog.streaming.scrubbing import restore, scrub
+from zonalog.streaming.subscribers import SharedArchiver
 
 ANA = Subscriber("censo", "ana")
 
@@ -49,7 +50,7 @@ def test_bags_are_compared_as_counters_are(spark):
     ])
 
 
-def test_lost_torn_and_doubled_lines_are_counted_and_restored(spark, odd, archive_of, tmp_path, capsys):
+def test_lost_torn_and_doubled_lines_are_counted_and_restored(spark, odd, archive_of):
     messages = odd.rows("zone_messages")
     archive = archive_of("first", messages[:-50])
     lines = {row.output: row.expected for row in scrub(archive).where("is_sound AND expected = found").collect()}
@@ -69,6 +70,16 @@ def test_lost_torn_and_doubled_lines_are_counted_and_restored(spark, odd, archiv
     archive = archive_of("second", messages[-50:])
     archive.compact()
     assert_same_rows(archive.read_formats(), brute_force.in_all_formats(messages, ANA.label))
+
+
+def test_a_subscriber_that_is_behind_a_shared_ledger_is_sound(spark, odd, deliver, tmp_path, capsys):
+    messages, log = odd.rows("zone_messages"), FolderLog(spark, f"{tmp_path}/log")
+    team = SharedArchiver(spark, f"{tmp_path}/out", [ANA])
+    for name, some in {"taken": messages[:200], "missed": messages[200:250]}.items():
+        deliver(name, some)
+        team.run(log)
+        team.pause(ANA)
+    team.archives[ANA].compact()
     assert main(["scrub", "--output", f"{tmp_path}/out", "--label", "censo", "--subscriber", "ana"], spark) == 0
     assert capsys.readouterr().out.count("|true") == 4
 

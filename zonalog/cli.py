@@ -116,6 +116,8 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _scrub(spark: SparkSession, options: argparse.Namespace) -> None:
     archive = _open_archive(spark, options, compression=options.compression)
+    if not archive.ledger.store.names():
+        (archive,) = SharedArchiver(spark, options.output, [archive.subscriber], options.compression).archives.values()
     report = (scrubbing.restore if options.restore else scrubbing.scrub)(archive).orderBy("output")
     report.show(truncate=False)
     if unsound := ", ".join(row.output for row in report.collect() if not row.is_sound):

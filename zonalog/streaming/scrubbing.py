@@ -54,7 +54,7 @@ def scrub(archive: Archive) -> DataFrame:
     Each ``output`` that has or should have any lines gets a row with the lines ``expected`` and ``found``, those
     ``missing`` and those ``surplus``, and ``is_sound``. An altered line is one of each. A value with a line break makes
     two lines, a quarantined message makes one, and headers and the order of lines are not checked. A ledger that has
-    lost entries is no witness, and is an ``OSError``.
+    lost entries proves nothing, so that raises an error.
     """
     outputs = (*WRITERS, QUARANTINE)
     while True:
