@@ -1,13 +1,15 @@
 """Several subscribers share one parse of the log, and none depends on another."""
 
+import gzip
 from pathlib import Path
 
 import pytest
 
-from tests import brute_force
+from tests import brute_force, expected
 from tests.support import assert_same_rows
+from zonalog.plans import archives
 from zonalog.sources.logs import FolderLog
-from zonalog.streaming.archiver import Archive, Subscriber, Upkeep
+from zonalog.streaming.archiver import PLAIN_MESSAGES_SETTING, WRITERS, Archive, Subscriber, Upkeep
 from zonalog.streaming.running import wait_for
 from zonalog.streaming.subscribers import SharedArchiver
 
@@ -66,3 +68,21 @@ def test_an_archive_refuses_a_ledger_that_it_was_not_filled_from(spark, odd, tmp
     deliver("second", odd.rows("zone_messages")[50:100])
     with pytest.raises(ValueError, match="was not filled from the ledger"):
         SharedArchiver(spark, tmp_path / "out", [ANA]).run(log)
+
+
+def test_large_archives_take_a_fraction_of_their_text_for_every_subscriber(spark, odd, tmp_path, settings):
+    settings({PLAIN_MESSAGES_SETTING: "100"})
+    tallies = expected.archive_per_subscriber(odd)
+    assert_same_rows(archives.archive_per_subscriber(spark, odd.path, f"{tmp_path}/out"), tallies)
+    for name in WRITERS:
+        files = list(tmp_path.glob(f"out/*/*/{name}/*/part-*"))
+        assert len({file.parents[2] for file in files}) == len(tallies)
+        assert all(3 * file.stat().st_size < len(gzip.decompress(file.read_bytes())) for file in files)
+
+
+def test_plain_text_can_be_asked_for_at_any_size(spark, odd, tmp_path, deliver, log, settings):
+    settings({PLAIN_MESSAGES_SETTING: "10"})
+    deliver("all", odd.rows("zone_messages")[:50])
+    archiver = SharedArchiver(spark, tmp_path / "out", [ANA], compression="none")
+    archiver.run(log)
+    assert {Path(file).suffix for name in WRITERS for file in archiver.archives[ANA].files(name)} == {".txt", ".csv"}

@@ -208,7 +208,7 @@ def _option_groups() -> dict[str, argparse.ArgumentParser]:
     groups["stream"].add_argument("--once", action="store_true", help="stop after catching up instead of waiting")
     groups["data"].add_argument("--data", required=True, help="folder that holds the tables")
     groups["archives"].add_argument("--output", required=True, help="folder that holds all subscribers' archives")
-    groups["codec"].add_argument("--compression", help="codec for the three formats, such as gzip (default: none)")
+    groups["codec"].add_argument("--compression", help="codec for the three formats, or none (default: gzip if large)")
     groups["upkeep"].add_argument(
         "--compact-every", type=int, default=Upkeep.every, metavar="BATCHES", help="0 for never (default: %(default)s)"
     )

@@ -30,11 +30,17 @@ _CSV = {
 }
 # Values may hold line breaks, so most readers cannot split a CSV or SQL file. The files are kept small instead.
 _RECORDS_PER_FILE = 250_000
+# Records repeat so much that gzip's slower levels gain little.
+GZIP_OPTIONS = {"zlib.compress.level": "BEST_SPEED"}
 
 
 def write_jsonl(records: DataFrame, path: str, compression: str | None = None) -> None:
     """Write one JSON object per line, with all 16 keys, nulls kept and non-ASCII text unescaped."""
-    records.select(record_json()).write.text(path, compression)
+    writer = records.select(record_json()).write.options(**GZIP_OPTIONS)
+    if compression:
+        # Readers cannot split a compressed file.
+        writer = writer.option("maxRecordsPerFile", _RECORDS_PER_FILE)
+    writer.text(path, compression)
 
 
 def read_jsonl(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
@@ -60,7 +66,7 @@ def _csv_writer(records: DataFrame, keys: Sequence[str] = ()) -> DataFrameWriter
 
 def write_csv(records: DataFrame, path: str, compression: str | None = None) -> None:
     """Write CSV files, each under one header. Null and empty text both become an empty field."""
-    _csv_writer(records).csv(path, compression=compression)
+    _csv_writer(records).options(**GZIP_OPTIONS).csv(path, compression=compression)
 
 
 def read_csv(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
@@ -82,7 +88,8 @@ def write_table_definition(folder: Folder, id_type: str = "INT") -> None:
 
 def write_inserts(records: DataFrame, path: str, compression: str | None = None) -> None:
     """Write one INSERT statement per record."""
-    records.select(insert_statement()).write.option("maxRecordsPerFile", _RECORDS_PER_FILE).text(path, compression)
+    writer = records.select(insert_statement()).write.options(**GZIP_OPTIONS, maxRecordsPerFile=_RECORDS_PER_FILE)
+    writer.text(path, compression)
 
 
 def write_sql_script(records: DataFrame, path: str) -> str:

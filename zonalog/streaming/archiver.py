@@ -4,7 +4,7 @@ import logging
 import re
 import threading
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -29,6 +29,10 @@ logger = logging.getLogger(__name__)
 
 WRITERS = {"json": formats.write_jsonl, "csv": formats.write_csv, "sql": formats.write_inserts}
 
+PLAIN_MESSAGES_SETTING = "spark.zonalog.plainMessages"
+# A message takes about a kilobyte in the three formats together, and a seventh of that in gzip.
+_DEFAULT_PLAIN_MESSAGES = 50_000
+
 QUARANTINE, _JOURNAL = "quarantine", "journal"
 _TABLES = {
     QUARANTINE: (
@@ -101,6 +105,9 @@ class Archive:
     ``csv``, ``sql``, ``quarantine`` and ``journal``, and one manifest commits all five and is the subscriber's cursor.
     So the formats agree with each other and with the journal at every moment, also right after a crash.
 
+    The formats are plain text while the archive is small. Once its ledger holds more than
+    ``spark.zonalog.plainMessages``, new files are written with gzip. A ``compression``, also "none", overrides that.
+
     An object of this class is one session. Sessions that have saved something are numbered from 1.
     """
 
@@ -121,9 +128,9 @@ class Archive:
         self.store = Store(self.folder)
         self.ledger = ledger or Ledger(self.folder)
         self.layouts = {
-            "json": TextFiles(compression=compression),
-            "csv": TextFiles('"', CSV_HEADER, compression),
-            "sql": TextFiles("'", compression=compression),
+            "json": TextFiles(),
+            "csv": TextFiles('"', CSV_HEADER),
+            "sql": TextFiles("'"),
             **{name: ParquetFiles(schema) for name, schema in _TABLES.items()},
         }
         self._spark = spark
@@ -166,8 +173,15 @@ class Archive:
             if self._upkeep.is_due(self.store):
                 self.compact()
 
+    def _codec(self) -> str | None:
+        """Return the codec for the files that are written now."""
+        if self._compression is not None:
+            return self._compression
+        most = int(self._spark.conf.get(PLAIN_MESSAGES_SETTING, str(_DEFAULT_PLAIN_MESSAGES)))
+        return "gzip" if (end := self.ledger.store.last()) and end.notes["messages"] > most else None
+
     def write_format(self, file_format: str, records: DataFrame, path: str) -> None:
-        WRITERS[file_format](records, path, compression=self._compression)
+        WRITERS[file_format](records, path, compression=self._codec())
 
     def _writers(self, entries: DataFrame) -> dict[str, Callable[[str], None]]:
         """Return for each output that follows from the ledger alone a function that writes it to a path."""
@@ -212,8 +226,9 @@ class Archive:
         are ever deleted; ``obsolete`` lists the others.
         """
         with self._compacting:
-            cursor = self.cursor()
-            done = compact(self.store, self.layouts, self._upkeep.sizes, cursor)
+            cursor, codec = self.cursor(), self._codec()
+            layouts = self.layouts | {name: replace(self.layouts[name], compression=codec) for name in WRITERS}
+            done = compact(self.store, layouts, self._upkeep.sizes, cursor)
             if self._owns_ledger:
                 self.ledger.compact(self._upkeep.sizes, cursor)
             if sweep:
