@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tests.support import as_dicts, assert_same_rows, frame, grouped, pick
+from tests.support import as_dicts, assert_same_rows, final_plan, frame, grouped, pick
 from zonalog.operators import adjusting, demographics, identity, predicting, segmenting
 from zonalog.operators.joining import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING
 from zonalog.plans import people as jobs
@@ -259,6 +259,29 @@ def test_a_person_with_four_ids_is_one_group_even_when_hot_keys_are_split(spark,
     assert groups == {number: 1 if number <= 4 else 5 for number in range(1, 25)}
 
 
+def test_names_are_compared_after_one_shuffle_and_crowded_blocks_give_the_same_links(spark, settings):
+    rng = random.Random(6)
+    rows = [
+        {"demo_id": "a", "id_persona": number, "nombre": rng.choice(["Ana", "Ania", "Eva"]), "ciudad": "Leon",
+         "apellido": "".join(rng.choices("abc", k=rng.randint(1, 4))), "edad": rng.choice([30] * 9 + [*range(18, 40)])}
+        for number in range(1, 301)
+    ]
+    profiles = identity._profiles(table_of(spark, rows))
+    keys = {}
+    for row in profiles.collect():
+        for side, (sound, loose) in enumerate([(row.nombre, row.apellido), (row.apellido, row.nombre)]):
+            for at in range(len(loose) + 1):
+                keys.setdefault((side, sound, row.edad, loose[:at] + loose[at + 1 :]), set()).add(row.number)
+    stated = sorted({(one, min(alike)) for alike in keys.values() for one in alike if one != min(alike)})
+
+    links = identity._candidate_links(profiles)
+    plan = final_plan(links)
+    assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
+    assert sorted(map(tuple, links.collect())) == stated
+    settings({HOT_KEY_SETTING: "8"})
+    assert sorted(map(tuple, identity._candidate_links(profiles).collect())) == stated
+
+
 def test_income_model_learns_every_value_of_a_large_category(spark):
     rng = random.Random(3)
     levels = [rng.randint(10_000, 60_000) for _ in range(4_500)]

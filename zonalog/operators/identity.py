@@ -5,13 +5,15 @@ equality is itself the matching rule, and each is linked only to one record with
 connects exactly the same records as all pairs would, with one link per record and key.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonalog.functions.basics import all_of, digest, sort_prefix
 from zonalog.functions.text import fold, standard_spelling
 from zonalog.operators.components import connected_components
-from zonalog.operators.joining import join_lookup, join_salted
+from zonalog.operators.joining import as_lookup, hot_key_rows, join_lookup, join_salted
 from zonalog.operators.merging import names_a_person
 from zonalog.schema import PERSON_KEY
 from zonalog.vocabulary import CATEGORIES
@@ -24,6 +26,10 @@ _SCORE_WEIGHTS = {
     "name": 4.0, "ingreso_mensual": 2.0, "ciudad": 1.5, "edad": 1.0, "antiguedad_anos": 1.0,
     "estado": 0.5, "ocupacion": 0.5, "nivel_estudios": 0.5,
 }
+# So few members of blocks go to one task that it sorts all forms of their names in memory.
+_MEMBERS_PER_TASK = 250_000
+# How many members of a block that is just too large for one task the search for such blocks sees.
+_SAMPLED_PER_CROWD = 200
 
 
 def _positive(name: str) -> Column:
@@ -143,8 +149,8 @@ def _score() -> Column:
     return earned / possible
 
 
-def _candidate_links(profiles: DataFrame) -> DataFrame:
-    """Link profile numbers (one, other) that share a fact and one name, and whose other name is within a slip."""
+def _in_blocks(profiles: DataFrame) -> DataFrame:
+    """Put each profile's ``number`` into a ``block`` for every fact and name, with its other name as ``loose``."""
     blocks = [
         F.struct(
             F.when(fact.isNotNull(), F.xxhash64(F.lit(sound), sound, fact)).alias("block"), F.col(loose).alias("loose")
@@ -152,7 +158,24 @@ def _candidate_links(profiles: DataFrame) -> DataFrame:
         for sound, loose in (_NAMES, _NAMES[::-1])
         for fact in _evidence()
     ]
-    blocked = profiles.dropna(subset=list(_NAMES)).select("number", F.inline(F.array(*blocks))).dropna(subset=["block"])
+    return profiles.dropna(subset=list(_NAMES)).select("number", F.inline(F.array(*blocks))).dropna(subset=["block"])
+
+
+def _links_within_tasks(blocked: DataFrame, tasks: int) -> DataFrame:
+    """Link the members of blocks that each fit into a task. The many forms of their names never leave that task."""
+    block, loose = Window.partitionBy("block"), F.col("loose")
+    shared = blocked.repartition(tasks, "block").withColumns({
+        "size": F.count("*").over(block), "is_mixed": F.min(loose).over(block) < F.max(loose).over(block)
+    }).where(F.col("size") > 1)
+    forms = F.when(F.col("is_mixed"), _with_one_letter_dropped(loose)).otherwise(F.array(loose))
+    members = shared.withColumn("form", F.explode(forms)).withColumn("key", F.xxhash64("block", "form"))
+    # The key implies the block. Naming both lets the window use the partitions that are there.
+    first = F.min("number").over(Window.partitionBy("key", "block"))
+    return members.select(F.col("number").alias("one"), first.alias("other"))
+
+
+def _links_across_tasks(blocked: DataFrame) -> DataFrame:
+    """Link the members of blocks of any size, at the price of several shuffles."""
     spelling = F.xxhash64("loose")
     sizes = blocked.groupBy("block").agg(
         F.count("*").alias("size"),
@@ -165,7 +188,27 @@ def _candidate_links(profiles: DataFrame) -> DataFrame:
     alike = shared.where(~F.col("is_mixed")).select(F.col("number").alias("one"), "other")
     forms = shared.where("is_mixed").withColumn("form", F.explode(_with_one_letter_dropped(F.col("loose"))))
     similar = _links_to_first(forms.select("number", F.xxhash64("block", "form").alias("key")), "number")
-    return alike.where(F.col("one") != F.col("other")).union(similar).distinct()
+    return alike.union(similar)
+
+
+def _candidate_links(profiles: DataFrame) -> DataFrame:
+    """Link profile numbers (one, other) that share a fact and one name, and whose other name is within a slip.
+
+    A sample tells which blocks are too crowded for one task. It only chooses the way: both ways give the same links.
+    """
+    spark, blocked = profiles.sparkSession, _in_blocks(profiles)
+    most = hot_key_rows(spark)
+    step = max(1, most // _SAMPLED_PER_CROWD)
+    sampled = _in_blocks(profiles.where(F.col("number") % step == 0)).groupBy("block").count()
+    crowded = as_lookup(sampled.where(F.col("count") * step > most).select("block"))
+    members = profiles.count() * len(_NAMES) * len(_evidence())
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(members / _MEMBERS_PER_TASK))
+    if crowded.isEmpty():
+        links = _links_within_tasks(blocked, tasks)
+    else:
+        crowds, others = (blocked.join(crowded, "block", how) for how in ("semi", "anti"))
+        links = _links_within_tasks(others, tasks).union(_links_across_tasks(crowds))
+    return links.where(F.col("one") != F.col("other")).distinct()
 
 
 @settled

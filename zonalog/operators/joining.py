@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonalog.functions.basics import all_of, divide_up, or_zero
@@ -25,6 +25,11 @@ def _may_broadcast(table: DataFrame, size: int) -> bool:
     return size <= int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """Return how many rows of one key a task may be given."""
+    return int(spark.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
 def as_lookup(table: DataFrame) -> DataFrame:
     """Compute a join's smaller side once, measure it, and mark it for broadcast only if it is within the limit."""
     stored = checkpoint(table)
@@ -65,7 +70,7 @@ def join_salted(
     lookup has one row per key and knows their ``sizes``. Such a lookup is measured, and broadcast if it is small.
     Where ``rows`` is costly, the keys can be counted in a cheaper ``census`` that has each of them at least as often.
     """
-    most = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    most = hot_key_rows(rows.sparkSession)
     if sizes is None:
         census = rows if census is None else census
         counted = census.groupBy(*keys).agg(divide_up(F.count("*"), most).alias("_salts"))
