@@ -13,12 +13,12 @@ from hypothesis import strategies as st
 
 from tests import brute_force
 from tests.support import Killed, as_dicts, assert_same_rows
-from zonalog.sources import folders
+from zonalog.sources import compaction, folders
 from zonalog.sources.compaction import FileSizes, TextFiles, compact, pack_bins
 from zonalog.sources.folders import Folder
 from zonalog.sources.logs import FolderLog
 from zonalog.sources.manifests import Store, batch_name
-from zonalog.streaming.archiver import WRITERS, Archive, Subscriber, Upkeep
+from zonalog.streaming.archiver import PLAIN_MESSAGES_SETTING, WRITERS, Archive, Subscriber, Upkeep
 from zonalog.streaming.running import wait_for
 
 SIZES = FileSizes(smallest=2_000, target=4_000, largest=8_000, files_per_step=120)
@@ -200,3 +200,33 @@ def test_a_running_archiver_packs_its_own_files(spark, odd, tmp_path, deliver):
     assert_same_rows(archive.read_formats(), brute_force.in_all_formats(messages, "censo"))
     for output in (*archive.layouts, "ledger"):
         assert len(list(Path(archive.folder.path, output).rglob("part-*"))) == 2
+
+
+def test_sizeable_files_are_merged_in_order_without_a_shuffle(spark, tmp_path, settings, monkeypatch):
+    settings({"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "0"})
+    monkeypatch.setattr(compaction, "_BYTES_WORTH_A_SCAN", 100)
+    monkeypatch.delattr(compaction, "_in_bins")
+    store, draw = Store(Folder(spark, tmp_path / "a b")), random.Random(7)
+    counts = [30, 0, 70, 5, 90, 80, 60, 1, 85, 75, 90, 88]
+    written = [add_file(store, n, awkward_records(draw, count), zipped=n % 5 == 3) for n, count in enumerate(counts)]
+    assert compact(store, {"": TextFiles('"', HEADER)}, SIZES).files == len(counts)
+    assert len(store.files()) > 1 and sum(map(records_of, store.files()), []) == sum(written, [])
+
+
+def test_an_archive_that_has_grown_large_is_packed_into_gzip(spark, odd, tmp_path, deliver, settings, monkeypatch):
+    settings({PLAIN_MESSAGES_SETTING: "250"})
+    monkeypatch.setattr(compaction, "_BYTES_WORTH_A_SCAN", 0)
+    messages = odd.rows("zone_messages")
+    for name, some in {"small": messages[:200], "large": messages[200:]}.items():
+        deliver(name, some)
+        archive = Archive(spark, tmp_path / "archives", ANA)
+        wait_for(archive.subscribe(FolderLog(spark, tmp_path / "log")))
+    assert {Path(file).suffix for file in archive.files("csv")} == {".csv", ".gz"}
+    tables = (archive.quarantine, archive.journal, archive.records)
+    before = [as_dicts(table()) for table in tables]
+
+    assert archive.compact().files > 0 and archive.compact().files == 0 and archive.obsolete() == []
+    assert [Path(file).suffix for name in WRITERS for file in archive.files(name)] == [".gz"] * 3
+    assert_same_rows(archive.read_formats(), brute_force.in_all_formats(messages, "censo"))
+    for table, rows in zip(tables, before):
+        assert_same_rows(table(), rows)

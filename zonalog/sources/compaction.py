@@ -1,12 +1,13 @@
 """Packing the many small files of a long-lived output into a few large ones, while its writer goes on.
 
-Files are assigned to bins by their size, and one Spark job per output rewrites the bins, a task each. Text is
-copied line by line without being parsed, so no value can change. The new files count only once a manifest names them
-in place of the old, so a crash at any point leaves readers with every record exactly once.
+Files are assigned to bins by their size, and each bin is rewritten by one task, which reads its files one after
+another. Only bins of tiny files go through a shuffle instead. Text is copied line by line without being parsed, so no
+value can change. The new files count only once a manifest names them in place of the old, so a crash at any point
+leaves readers with every record exactly once.
 """
 
 import logging
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonalog.functions.basics import divide_whole
+from zonalog.sources.formats import GZIP_OPTIONS
 from zonalog.sources.manifests import Manifest, Store
 from zonalog.workspace import side_by_side
 
@@ -26,6 +28,11 @@ logger = logging.getLogger(__name__)
 _INDIVISIBLE = "indivisible"
 # The columns that put the rows of a bin in the order of their files.
 _PLACE = ("_number", "_split", "_row")
+# Below this mean size, planning a scan for each file costs more than shuffling its rows.
+_BYTES_WORTH_A_SCAN = 256 * 2**10
+
+# The paths and bytes of the files that become one, in order.
+Bin = Mapping[str, int]
 
 
 @dataclass(frozen=True)
@@ -68,7 +75,32 @@ def pack_bins(files: Mapping[str, int], sizes: FileSizes) -> list[list[str]]:
     return [paths for paths in bins if len(paths) > 1]
 
 
-def _in_bins(read: Callable[[list[str]], DataFrame], bins: list[list[str]]) -> DataFrame:
+def _in_turn(frames: Sequence[DataFrame]) -> DataFrame:
+    """Put frames one after another. Uniting halves keeps the planning of hundreds of them cheap."""
+    half = len(frames) // 2
+    return _in_turn(frames[:half]).union(_in_turn(frames[half:])) if half else frames[0]
+
+
+def _merge_bins(
+    spark: SparkSession,
+    bins: list[Bin],
+    path: str,
+    copy: Callable[[SparkSession, Bin, str], None],
+    shuffle: Callable[[SparkSession, list[Bin], str], None],
+) -> None:
+    """Run a job of one task to ``copy`` each bin, and one job to ``shuffle`` all bins of tiny files."""
+    tiny, jobs = [], []
+    for number, files in enumerate(bins):
+        if sum(files.values()) < len(files) * _BYTES_WORTH_A_SCAN:
+            tiny.append(files)
+        else:
+            jobs.append(partial(copy, spark, files, f"{path}/{number:06d}"))
+    if tiny:
+        jobs.append(partial(shuffle, spark, tiny, f"{path}/gathered"))
+    side_by_side(spark, jobs, spark.sparkContext.defaultParallelism)
+
+
+def _in_bins(read: Callable[[list[str]], DataFrame], bins: Sequence[Collection[str]]) -> DataFrame:
     """Read files, and send the rows of each bin to a task of its own, with ``_bin`` and their place in it."""
     paths = [path for paths in bins for path in paths]
     rows = read(paths)
@@ -100,7 +132,14 @@ class ParquetFiles:
 
     schema: str
 
-    def merge(self, spark: SparkSession, bins: list[list[str]], path: str) -> None:
+    def merge(self, spark: SparkSession, bins: list[Bin], path: str) -> None:
+        _merge_bins(spark, bins, path, self._copy, self._shuffle)
+
+    def _copy(self, spark: SparkSession, files: Bin, path: str) -> None:
+        rows = _in_turn([spark.read.schema(self.schema).parquet(file) for file in files])
+        rows.coalesce(1).write.option("maxRecordsPerFile", 0).parquet(path)
+
+    def _shuffle(self, spark: SparkSession, bins: list[Bin], path: str) -> None:
         rows = _in_bins(lambda paths: spark.read.schema(self.schema).parquet(*paths), bins)
         rows.sortWithinPartitions(*_PLACE).drop("_bin", *_PLACE).write.option("maxRecordsPerFile", 0).parquet(path)
 
@@ -113,7 +152,7 @@ class TextFiles:
     header: str | None = None
     compression: str | None = None
 
-    def _lines(self, spark: SparkSession, bins: list[list[str]]) -> DataFrame:
+    def _lines(self, spark: SparkSession, bins: Sequence[Collection[str]]) -> DataFrame:
         """Return the lines of all bins, and whether each ``_opens`` a record or header or continues a quoted value."""
         lines, text = _in_bins(lambda paths: spark.read.text(paths, lineSep="\n"), bins), F.col("value")
         if self.quote is None:
@@ -126,10 +165,24 @@ class TextFiles:
 
     def _write(self, writer: DataFrameWriter, path: str) -> None:
         # A session's limit on the rows of a file could cut a record between two of its lines.
-        writer.option("maxRecordsPerFile", 0).text(path, self.compression, "\n")
+        writer.options(**GZIP_OPTIONS, maxRecordsPerFile=0).text(path, self.compression, "\n")
 
-    def merge(self, spark: SparkSession, bins: list[list[str]], path: str) -> None:
+    def merge(self, spark: SparkSession, bins: list[Bin], path: str) -> None:
         """Write each bin as one file, without any header but its first."""
+        _merge_bins(spark, bins, path, self._copy, self._shuffle)
+
+    def _copy(self, spark: SparkSession, files: Bin, path: str) -> None:
+        # A scan of one file yields its splits in order, which a scan of several does not.
+        parts = [spark.read.text(file, lineSep="\n") for file in files]
+        if self.header is not None:
+            # The lower 33 bits of the id count the rows of a partition.
+            is_first = (F.col("_metadata.file_block_start") == 0) & (F.monotonically_increasing_id() % 2**33 == 0)
+            stays = ~(is_first & (F.col("value") == self.header))
+            header = spark.range(1, numPartitions=1).select(F.lit(self.header).alias("value"))
+            parts = [header, *(lines.where(stays) for lines in parts)]
+        self._write(_in_turn(parts).coalesce(1).write, path)
+
+    def _shuffle(self, spark: SparkSession, bins: list[Bin], path: str) -> None:
         is_spare = self._is_header() & (F.row_number().over(_so_far(*_PLACE)) > 1)
         lines = self._lines(spark, bins).withColumn("_spare", is_spare).where(~F.col("_spare"))
         self._write(lines.sortWithinPartitions("_bin", *_PLACE).select("value").write, path)
@@ -191,7 +244,7 @@ def _step(store: Store, layouts: Mapping[str, Layout], sizes: FileSizes, through
     rewrites, replaced, staying = [], [], {}
     for output in {output for manifest in manifests for output in manifest.paths}:
         layout, files = layouts[output], store.files(output, manifests)
-        bins = pack_bins(files, sizes)
+        bins = [{file: files[file] for file in paths} for paths in pack_bins(files, sizes)]
         too_large = [
             file for file, size in files.items()
             if isinstance(layout, TextFiles) and size > sizes.largest and store.inside(file) not in indivisible

@@ -92,9 +92,11 @@ def settled(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
-def side_by_side(spark: SparkSession, tasks: Iterable[Callable[[], _Outcome]]) -> list[_Outcome]:
+def side_by_side(
+    spark: SparkSession, tasks: Iterable[Callable[[], _Outcome]], at_once: int = _TASKS_AT_ONCE
+) -> list[_Outcome]:
     """Run independent Spark actions at the same time. All run to their end; then the first failure is raised."""
-    with ThreadPoolExecutor(_TASKS_AT_ONCE) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         # Each thread gets the caller's folder for stages and its job group, so stopping a query cancels these too.
         runs = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
     return [run.result() for run in runs]
