@@ -1,5 +1,6 @@
 """A scrub finds exactly what is wrong with an archive, and restoring it brings every record back once."""
 
+import gzip
 import random
 from collections import Counter
 from pathlib import Path
@@ -12,7 +13,7 @@ from zonalog.cli import main
 from zonalog.operators.comparing import compare_bags
 from zonalog.sources.folders import Folder
 from zonalog.sources.logs import FolderLog
-from zonalog.streaming.archiver import Archive, Subscriber
+from zonalog.streaming.archiver import PLAIN_MESSAGES_SETTING, Archive, Subscriber
 from zonalog.streaming.running import wait_for
 from zonalog.streaming.scrubbing import restore, scrub
 from zonalog.streaming.subscribers import SharedArchiver
@@ -119,3 +120,16 @@ def test_nothing_is_restored_from_a_ledger_that_has_lost_entries(odd, archive_of
 
 def test_an_archive_without_batches_has_nothing_to_report(spark, tmp_path):
     assert restore(Archive(spark, str(tmp_path), ANA)).collect() == []
+
+
+def test_a_large_archive_is_scrubbed_and_restored_in_gzip(spark, odd, archive_of, settings):
+    settings({PLAIN_MESSAGES_SETTING: "100"})
+    messages = odd.rows("zone_messages")[:300]
+    archive = archive_of("all", messages)
+    (file,) = archive.files("json")
+    # The damage is made up for the test.
+    _, _, rest = gzip.decompress(Path(file).read_bytes()).partition(b"\n")
+    Folder(spark, file).write_bytes(gzip.compress(rest), overwrite=True)
+    assert faults(restore(archive)) == {"json": (1, 0)}
+    assert [Path(path).suffix for path in archive.files("json")] == [".gz"]
+    assert_same_rows(archive.read_formats(), brute_force.in_all_formats(messages, ANA.label))

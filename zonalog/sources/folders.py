@@ -68,10 +68,13 @@ class Folder:
                 yield from (self / name)._files(inner)
 
     def write_text(self, text: str, overwrite: bool = False) -> None:
+        self.write_bytes(text.encode(), overwrite)
+
+    def write_bytes(self, data: bytes, overwrite: bool = False) -> None:
         """Write a small file at this path."""
         stream = self._system.create(self._location, overwrite)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(data))
         finally:
             stream.close()
 
