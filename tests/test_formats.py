@@ -155,3 +155,19 @@ def test_repaired_archives_hold_the_same_records_in_all_three_formats(spark, odd
     definitions = list((tmp_path / "out" / "sql").glob("*/*/part=1-table/part-*"))
     assert len(definitions) == len(counts) and all("CREATE TABLE" in file.read_text() for file in definitions)
     assert spark.read.parquet(f"{tmp_path}/out/quarantine").where("line_text IS NOT NULL").count() > 0
+
+
+def test_a_small_archive_takes_four_files_and_one_task_makes_each_folder(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [
+        {**dict.fromkeys(FIELD_NAMES), "label": f"run {label}", "name": name, "id_persona": number}
+        for label in range(4) for name in ("ana", "luis", "eva") for number in range(3)
+    ]
+    records = frame(spark, rows, f"label string, name string, {person_schema()}")
+    formats.write_archives(records, str(tmp_path), ["label", "name"])
+    assert sum(path.is_file() for path in tmp_path.glob("*/label=*/**/*")) == 12 * 4
+    for folder in tmp_path.glob("*/label=*"):
+        assert len({path.name.split("-")[1] for path in parts(folder)}) == 1
+    for folder in tmp_path.glob("sql/*/*"):
+        definition, inserts = map(text_of, parts(folder))
+        assert definition.count("CREATE TABLE") == 1 and inserts.count("INSERT INTO") == 3

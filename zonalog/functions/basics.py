@@ -41,7 +41,7 @@ def digest(names: Sequence[str], seed: int = 0) -> list[Column]:
     return [F.xxhash64(F.lit(f"{seed}/{half}"), *values).alias(half) for half in DIGEST]
 
 
-def sort_prefix(*names: str) -> Column:
+def sort_prefix(*names: Column | str) -> Column:
     """Return a hash of some keys to put in front of them where Spark groups by sorting.
 
     Spark sorts by the first eight bytes of the first key and compares whole rows only on a tie. Labels and ids

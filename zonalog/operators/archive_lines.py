@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonalog.functions.basics import DIGEST, all_of, array_of, digest
+from zonalog.functions.basics import DIGEST, all_of, array_of, digest, sort_prefix
 from zonalog.functions.literals import AMOUNT, FLAG, WHOLE, quoted_pattern, unquote
 from zonalog.functions.sql_text import INSERT_CLOSING, INSERT_OPENING
 from zonalog.functions.text import without_ends
@@ -154,7 +154,8 @@ def best_copies(loaded: DataFrame) -> DataFrame:
         if name != "activo"
     ]
     faithfulness = F.array_position(array_of(FILE_FORMATS), F.col("file_format"))
-    ranked = records.withColumn("rank", F.rank().over(Window.partitionBy(*blurred, *ARCHIVE).orderBy(faithfulness)))
+    alike = Window.partitionBy(sort_prefix(*blurred, *ARCHIVE), *blurred, *ARCHIVE)
+    ranked = records.withColumn("rank", F.rank().over(alike.orderBy(faithfulness)))
     return ranked.where(F.col("rank") == 1).select(
         *ARCHIVE, F.col("file_format").alias("source_format"), "line_no", *FIELD_NAMES
     )
