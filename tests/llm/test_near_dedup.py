@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -67,6 +68,56 @@ def test_pages_of_one_template_are_not_paired_and_their_links_are_kept(spark, se
     assert sum(not row.kept for row in found) == 20 and sum(tiled) < 3 * len(rows)
 
 
+def chained_copies(count):
+    """Return windows that slide over one made-up text, so that each is a near copy of its neighbours alone."""
+    words = invented_words(random.Random(8), 100 + 10 * count)
+    return [(number, " ".join(words[10 * number : 10 * number + 100])) for number in range(count)]
+
+
+def test_a_long_chain_of_near_copies_takes_few_shuffles(spark, settings):
+    partitions, rows, context = 23, chained_copies(300), spark.sparkContext
+    settings({"spark.sql.shuffle.partitions": str(partitions)})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    context.setLocalProperty("spark.jobGroup.id", "chain")
+    try:
+        found = near_duplicate_classes(frame(spark, rows).coalesce(2)).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert {doc_id: tuple(rest) for doc_id, *rest in found} == exact_classes(rows)
+    tracker = context.statusTracker()
+    jobs = tracker.getJobIdsForGroup("chain")
+    stages = [tracker.getStageInfo(number) for job in jobs for number in tracker.getJobInfo(job).stageIds]
+    assert 0 < sum(stage.numCompletedTasks >= partitions for stage in stages if stage) <= 16
+
+
+@pytest.mark.parametrize("links_per_task", [40, 5000])
+def test_links_too_many_for_a_task_are_contracted_first(spark, settings, monkeypatch, links_per_task):
+    settings({HOT_KEY_SETTING: str(links_per_task)})
+    nodes = random.Random(9).sample(range(-500, 500), 400)
+    chain, hub, leaves = nodes[:300], nodes[300], nodes[301:]
+    links = [*pairwise(chain), *((leaf, hub) for leaf in leaves * 2), (7000, 7000)]
+    least_connected = near_dedup._least_connected
+
+    def bounded(batches):
+        batches = list(batches)
+        assert sum(map(len, batches)) <= links_per_task
+        return least_connected(iter(batches))
+
+    monkeypatch.setattr(near_dedup, "_least_connected", bounded)
+    members = defaultdict(list)
+    for node, component in near_dedup._components(frame(spark, links, "one long, other long")).collect():
+        members[component].append(node)
+    assert sorted(map(sorted, members.values())) == sorted([sorted(chain), sorted([hub, *leaves])])
+    assert all(component in nodes for component, nodes in members.items())
+
+
+def test_documents_stored_twice_keep_their_rows_and_links_when_nothing_is_broadcast(spark, settings):
+    settings({BROADCAST_LIMIT_SETTING: "0"})
+    rows = chained_copies(20)
+    found = near_duplicate_classes(frame(spark, rows * 2)).collect()
+    assert Counter(map(tuple, found)) == {(doc_id, *rest): 2 for doc_id, rest in exact_classes(rows).items()}
+
+
 def test_the_sequential_test_prunes_early_and_spares_the_threshold():
     settings, random_numbers = MinHash(), np.random.default_rng(0)
     pairs = np.arange(20_000)

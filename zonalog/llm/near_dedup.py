@@ -32,7 +32,7 @@ from zonalog.functions.basics import DIGEST, divide_up, or_zero
 from zonalog.llm.columns import document_key, scratch_name
 from zonalog.llm.words import blocks, chain, distinct, find, mix, per_text, release_memory, split_words, valid_text
 from zonalog.operators.components import connected_components
-from zonalog.operators.joining import as_lookup, join_salted
+from zonalog.operators.joining import as_lookup, join_salted, join_semi
 from zonalog.workspace import settled, stage
 
 # Signatures keep 16 bits of each minimum. Chance agreements can only add candidates, never lose one.
@@ -146,11 +146,46 @@ def _similar(one: pa.Scalar, other: pa.Scalar, settings: MinHash) -> bool:
     return 100 * shared >= settings.threshold_percent * (len(own) + len(others) - shared)
 
 
+def _least_connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Name for each end of the links (one, other) the least node that it is connected to."""
+    links = pa.Table.from_batches(batches)
+    nodes, ends = np.unique(np.append(links["one"].to_numpy(), links["other"].to_numpy()), return_inverse=True)
+    ends, least = ends.reshape(2, -1), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(least, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(least, further := least[least]):
+            least = further
+        ends = least[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    yield pa.record_batch({"node": nodes, "component": nodes[least]})
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """Return (node, component) as a lookup. Links are contracted by shuffle until the rest fits a task."""
+
+    def finish(rest: DataFrame) -> DataFrame:
+        return rest.coalesce(1).mapInArrow(_least_connected, "node long, component long")
+
+    return as_lookup(connected_components(links, finish))
+
+
 def _texts(nodes: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
     """Fetch (node, content) for some sets, from the first document of each."""
-    wanted = as_lookup(sets.select("doc", "node").join(nodes.distinct(), "node"))
+    wanted = as_lookup(join_semi(sets.select("doc", "node"), nodes))
     contents = documents.select(document_key().alias("doc"), valid_text().alias("content"))
-    return stage(contents.join(wanted, "doc").select("node", "content").dropDuplicates(["node"]))
+    texts = stage(contents.join(wanted, "doc").select("node", "content"))
+    # Only a document that is stored twice gives its set a second row, so the texts are rarely shuffled.
+    return texts if texts.count() == wanted.count() else stage(texts.dropDuplicates(["node"]))
+
+
+def _with_both_ends(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Add to a lookup of pairs (one, other) their ``own`` and ``central`` value, from a table of (node, value).
+
+    While the pairs and their centres' values are small enough to broadcast, that table is not shuffled.
+    """
+    centres = join_semi(values.toDF("other", "central"), pairs.select("other"))
+    # ``other`` may be the centre of a huge group. Joined last, its partition is large enough to be split as skewed.
+    return values.toDF("one", "own").join(pairs, "one").join(as_lookup(centres), "other")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, documents: DataFrame, settings: MinHash) -> DataFrame:
@@ -159,11 +194,10 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, documents: DataFrame, settings
     def similar(ones: pa.Array, others: pa.Array) -> pa.Array:
         return pa.array([_similar(one, other, settings) for one, other in zip(ones, others)], pa.bool_())
 
-    pairs = stage(pairs)
+    pairs = as_lookup(pairs)
     texts = _texts(pairs.select(F.explode(F.array("one", "other")).alias("node")), sets, documents)
-    # ``other`` may be the centre of a huge group. Joined last, its partition is large enough to be split as skewed.
-    both = pairs.join(texts.toDF("one", "one_text"), "one").join(texts.toDF("other", "other_text"), "other")
-    return both.where(F.arrow_udf(similar, "boolean")("one_text", "other_text")).select("one", "other")
+    both = _with_both_ends(pairs, texts)
+    return both.where(F.arrow_udf(similar, "boolean")("own", "central")).select("one", "other")
 
 
 def _shared_buckets(sets: DataFrame, settings: MinHash) -> DataFrame:
@@ -196,8 +230,7 @@ def _central_pairs(buckets: DataFrame, sets: DataFrame, settings: MinHash) -> Da
         .groupBy(F.col("node").alias("one"))
         .agg(F.max("centre")["node"].alias("other"))
     )
-    signatures = sets.select("node", "signature")
-    both = pairs.join(signatures.toDF("one", "own"), "one").join(signatures.toDF("other", "central"), "other")
+    both = _with_both_ends(as_lookup(pairs), sets.select("node", "signature"))
     return both.where(F.arrow_udf(survives, "boolean")("own", "central")).select("one", "other")
 
 
@@ -364,7 +397,7 @@ def _tile_merges(members: DataFrame, sets: DataFrame, documents: DataFrame, sett
 
     def merges(mixed: DataFrame) -> DataFrame:
         entries = _tile_entries(mixed, sets, settings)
-        return connected_components(_remaining_links(entries, sets, documents, settings))
+        return _components(_remaining_links(entries, sets, documents, settings))
 
     members = _in_mixed_buckets(members.withColumn("may_be_smaller", F.lit(True)))
     is_crowded = F.col("probe_places") > settings.tile_sets
@@ -396,7 +429,7 @@ def _classes(documents: DataFrame, settings: MinHash) -> DataFrame:
     buckets = _shared_buckets(sets, settings)
 
     links = _confirmed(_central_pairs(buckets, sets, settings), sets, documents, settings)
-    labels = stage(connected_components(links))
+    labels = _components(links)
     labelled = _with_label(sets.select(*DIGEST, "doc", "node", "copies"), labels)
     for merged in _tile_merges(_with_label(buckets, labels), sets, documents, settings):
         labelled = _with_label(labelled, merged, "label")

@@ -1,8 +1,11 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonalog.operators.joining import hot_key_rows
 from zonalog.workspace import stage
 
 
@@ -29,26 +32,32 @@ def _renamed(rows: DataFrame, column: str, representatives: DataFrame) -> DataFr
     return replaced.select(*rows.columns)
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Given links (one, other), return (node, component), naming each component by one of its nodes.
 
     Every step merges nodes into a neighbour and drops the links that became loops, so the work shrinks
     geometrically and the number of steps grows with the logarithm of the largest component. Each step is
     stored as a table, because a checkpoint would hand its ever larger size estimates on to the next.
+
+    A step takes several shuffles however few links are left. With ``finish``, the steps therefore end at
+    ``spark.zonalog.hotKeyRows`` links or fewer, and that function gives (node, component) for this rest, in
+    which a link may come twice.
     """
 
     def proper(pairs: DataFrame) -> DataFrame:
         ordered = pairs.select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
-        return stage(ordered.where(F.col("one") != F.col("other")).distinct())
+        return ordered.where(F.col("one") != F.col("other"))
 
-    links = proper(links)
-    steps = []
-    while not links.isEmpty():
+    links = stage(proper(links) if finish else proper(links).distinct())
+    steps, rest = [], hot_key_rows(links.sparkSession) if finish else 0
+    while (left := links.count()) > rest:
         representatives = stage(_representatives(links, len(steps)))
         steps.append(representatives)
         # Renaming one end turns the many links of a hub into copies, which are dropped before the hub is joined.
         half_renamed = _renamed(links, "other", representatives).distinct()
-        links = proper(_renamed(half_renamed, "one", representatives))
+        links = stage(proper(_renamed(half_renamed, "one", representatives)).distinct())
+    if left:
+        steps.append(stage(finish(links)))
 
     # Composing from the last and smallest step backwards touches each step's nodes only once.
     components = steps.pop() if steps else links.toDF("node", "component")

@@ -53,6 +53,15 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return join_null_safe(rows, as_lookup(lookup), keys, how)
 
 
+def join_semi(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep the rows whose key is among ``keys``, which are read twice and may repeat any number of times.
+
+    Few keys are broadcast as they are. Only many are made distinct, so that no task gets all copies of one.
+    """
+    size = keys.agg(_total_bytes(keys)).first()[0]
+    return rows.join(F.broadcast(keys) if _may_broadcast(keys, size) else keys.distinct(), keys.columns, "semi")
+
+
 def join_salted(
     rows: DataFrame,
     lookup: DataFrame,
